@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from densefit.errors import InvalidInputError
 
+MAX_HELD_BACK_BYTES = 256 << 20
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A list column as a matrix with one row per vector. Fails unless each holds ``dim`` finite values."""
@@ -45,3 +47,19 @@ def positions_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def held_back(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Release a task's results in few, large bursts. For results that are as large as the input.
+
+    Sent batch by batch, they would keep the worker's socket full in both directions, a state in which one
+    dropped loopback packet can stall the connection for good.
+    """
+    held, size = [], 0
+    for batch in results:
+        held.append(batch)
+        size += batch.nbytes
+        if size > MAX_HELD_BACK_BYTES:
+            yield from held
+            held, size = [], 0
+    yield from held

@@ -8,6 +8,8 @@ exactly 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,12 +32,15 @@ def pair_moments(x: Column | str, y: Column | str) -> Column:
     min_x, max_x = F.min(x), F.max(x)
     constant_x, constant_y = min_x == max_x, F.min(y) == F.max(y)
 
-    def shifted(statistic) -> Column:
+    grids = []
+    for stagger in (0.5, 0.0):
+        origin = _grid_point(min_x, stagger)
+        grids.append((origin == _grid_point(max_x, stagger), x - _grid_point(x, stagger), min_x - origin))
+
+    def shifted(statistic: Callable[[Column, Column], Column]) -> Column:
         result = statistic(x, min_x)
-        for stagger in (0.5, 0.0):
-            origin = _grid_point(min_x, stagger)
-            reduced = statistic(x - _grid_point(x, stagger), min_x - origin)
-            result = F.when(origin == _grid_point(max_x, stagger), reduced).otherwise(result)
+        for is_shared, reduced_x, reduced_min in grids:
+            result = F.when(is_shared, statistic(reduced_x, reduced_min)).otherwise(result)
         return result
 
     return F.struct(

@@ -7,7 +7,7 @@ with the tasks, so the points are never shuffled and streams can be assigned too
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -53,10 +53,10 @@ def point_errors(points: DataFrame, centers: Centers, strict: bool = True) -> Da
     return assign_clusters(points, centers, strict).drop("cluster_no")
 
 
-def clustering_cost(points: DataFrame, centers: Centers) -> DataFrame:
-    """One row: ``n`` points, their ``sum_distance`` to the nearest center and ``sum_squared_distance``."""
-    error = F.col("distance")
-    return point_errors(points.select("features"), centers).agg(
+def clustering_cost(points: DataFrame, centers: Centers, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: ``n`` points, their ``sum_distance`` to the nearest center and ``sum_squared_distance``."""
+    errors, error = point_errors(points.select(*by, "features"), centers), F.col("distance")
+    return errors.groupBy(*by).agg(
         F.count("*").alias("n"),
         F.coalesce(F.sum(error), F.lit(0.0)).alias("sum_distance"),
         F.coalesce(F.sum(error * error), F.lit(0.0)).alias("sum_squared_distance"),

@@ -6,6 +6,7 @@ NumPy matrix without copying it.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -17,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from densefit.frames import MAX_MODEL_VALUES
-from densefit.functions.matrices import positions_by_label, to_matrix
+from densefit.functions.matrices import held_back, positions_by_label, to_matrix
 
 # Adds what it learns from one block, given with its tag, to the task's running totals.
 Kernel = Callable[[np.ndarray, int, np.ndarray], None]
 
+# About as many objects as a Python worker's imports create, and far more than a task does.
+MANY_OBJECTS = 50_000
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -45,6 +49,7 @@ class Blocks:
         dim, cells = self.dim, int(np.prod(shape))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_loaded_modules_from_collection()
             totals = np.zeros(shape)
             for batch in batches:
                 for tag, block in zip(batch["tag"].to_pylist(), batch["block"]):
@@ -73,13 +78,21 @@ def cached_blocks(
         for batch in batches:
             matrix = to_matrix(batch["vector"], dim)
             for value, members in positions_by_label(batch["tag"].to_numpy()):
-                yield pa.record_batch({"tag": [value], "n": [len(members)], "block": [matrix[members].tobytes()]})
+                block = matrix if len(members) == len(matrix) else matrix[members]
+                yield pa.record_batch({"tag": [value], "n": [len(block)], "block": [block.tobytes()]})
 
     tagged = rows.select(tag or F.lit(0), vector).toDF("tag", "vector")
-    frame = tagged.mapInArrow(pack, "tag long, n long, block binary").persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    frame = tagged.mapInArrow(lambda batches: held_back(pack(batches)), "tag long, n long, block binary")
+    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         located = frame.select("n", F.spark_partition_id().alias("partition"))
         count, last_partition = located.agg(F.sum("n"), F.max("partition")).first()
         yield Blocks(frame, dim, count or 0, (last_partition or 0) + 1)
     finally:
         frame.unpersist()
+
+
+def _exempt_loaded_modules_from_collection() -> None:
+    """Spark's Python worker collects garbage after each task, which otherwise outlasts a short pass."""
+    if len(gc.get_objects()) > MANY_OBJECTS:
+        gc.freeze()

@@ -23,7 +23,7 @@ def fit_codebook(
 ) -> np.ndarray:
     """``k`` finite centers: a spread-out start, improved by k-means rounds over all points."""
     check_stopping_rule(tol, max_iter)
-    centers = spread_out_centers(points, dim, k, seed, id_col).features
+    centers = spread_out_centers(points, dim, k, seed, id_col, passes=1).features
     with point_blocks(points, dim) as blocks:
         for _ in range(max_iter):
             moved = _round(blocks, centers, tol)

@@ -37,10 +37,15 @@ def in_row_order(rows: DataFrame, id_col: str, presorted: bool = False) -> DataF
     return rows if presorted else rows.orderBy(id_col)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, where: Column | None = None) -> DataFrame:
-    """Number the rows that satisfy ``where`` from 0 by the unique key ``order``. The others get null."""
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, where: Column | None = None, in_ranges: bool = False
+) -> DataFrame:
+    """Number the rows that satisfy ``where`` from 0 by the unique key ``order``. The others get null.
+
+    ``in_ranges`` skips the shuffle for rows that are already range-partitioned by that key.
+    """
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
-    ranged = rows.withColumn("_counted", counted).repartitionByRange(*order)
+    ranged = (rows if in_ranges else rows.repartitionByRange(*order)).withColumn("_counted", counted)
     position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
     local = ranged.sortWithinPartitions(F.desc("_counted"), *order).withColumns(
         {"_range": F.spark_partition_id(), name: position}

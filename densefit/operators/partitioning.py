@@ -50,6 +50,7 @@ def join_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) ->
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
         return frame.select("*", key).join(hot, "_group", "left").withColumn("_salt", salt).drop("_shards")
 
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), shards))
+    # The partition number tells apart even rows that are exact copies.
+    left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
     right = salted(groups, F.explode(F.sequence(F.lit(0), shards - 1))).drop(*by)
     return left.join(right, ["_group", "_salt"]).drop("_group", "_salt")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from densefit.functions.moments import Line, pair_moments
 from densefit.functions.vectors import as_column, is_finite
 
+LINE_REPORT = ("slope", "intercept", "r2", "se_slope", "se_intercept", "sst", "sse", "ssr")
+
 
 def summarize_pairs(
     pairs: DataFrame,

@@ -24,10 +24,9 @@ from densefit.functions.factors import centered_squares, reduce_stacks, solve, t
 from densefit.models import LinearModel
 from densefit.operators.features import valid_samples
 
-# A group that has this many samples in one task may be in all of them. Its factors are first merged in
-# several lanes, so that no single task receives them all.
-HEAVY_GROUP_SAMPLES = 1000
-MERGE_LANES = 64
+# A huge group has factors in every partition. They are first merged in lanes of this many partitions, so
+# that what one task receives doesn't grow with the data.
+PARTITIONS_PER_LANE = 4096
 
 
 @dataclass(frozen=True)
@@ -129,7 +128,7 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType
 def _merged_in_lanes(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
     row = F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>"), F.array("label"))
     stacks = valid_samples(samples, dim).select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
-    lane = F.when(F.col("n") >= HEAVY_GROUP_SAMPLES, F.spark_partition_id() % MERGE_LANES).otherwise(0)
+    lane = F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE)
     partials = _reduce(stacks, dim, by).withColumn("_lane", lane).repartition(*by, "_lane").drop("_lane")
     return _reduce(partials.sortWithinPartitions(*by) if by else partials, dim, by)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.frames import double_columns, local_frame
@@ -46,7 +46,8 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measurement's own class name next to the majority name of its cluster, to expose wrong names."""
-    points = _measurements(spark, data_dir)
+    class_name = F.nullif(F.lower(strip(F.get("fields", MEASURE_DIM))), F.lit("")).alias("class_name")
+    points = _measurements(spark, data_dir, class_name)
     assigned = kmeans.Clustering(points, kmeans.best_run(_restarts(points)).model).assignments.drop("features")
     counts = assigned.groupBy("cluster_no", "class_name").agg(F.count("*").alias("n_points"))
     counts = write_table(counts, new_folder(spark, "cluster_class_agreement"))
@@ -57,10 +58,9 @@ def cluster_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("line_id", "class_name", "cluster_no", "cluster_class")
 
 
-def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+def _measurements(spark: SparkSession, data_dir: str, *also: Column) -> DataFrame:
     """The measurements parsed once, since a fit with restarts reads them more than once."""
-    class_name = F.nullif(F.lower(strip(F.get("fields", MEASURE_DIM))), F.lit("")).alias("class_name")
-    parsed = inputs.measurements(spark, data_dir).select("line_id", class_name, "features")
+    parsed = inputs.measurements(spark, data_dir).select("line_id", "features", *also)
     return materialize(parsed, "measurements")
 
 

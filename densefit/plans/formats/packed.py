@@ -1,4 +1,4 @@
-"""Packed point sets: checked, converted to text, and exported from a table."""
+"""Packed point sets: checked, converted to and from text, and exported from a table."""
 
 from __future__ import annotations
 
@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from densefit.frames import collect_bounded
 from densefit.functions.matrices import to_matrix
 from densefit.functions.text import join_fixed_decimals
+from densefit.functions.vectors import components
 from densefit.jobs.convert import convert_packed_to_text
-from densefit.operators.assignment import compare_center_sets
-from densefit.operators.features import valid_points
+from densefit.operators.assignment import assign_clusters, compare_center_sets
+from densefit.operators.features import euclidean_distance, valid_points
+from densefit.operators.ordering import number_rows
+from densefit.operators.partitioning import spread
+from densefit.operators.seeding import first_k_points
 from densefit.plans import inputs
-from densefit.plans.inputs import PACKED_DIM, POINT_DIM
-from densefit.sources.packed import PackedSet, decode_payloads
-from densefit.sources.packed_writer import write_binary_copies
+from densefit.plans.inputs import MEASURE_DIM, PACKED_DIM, POINT_DIM
+from densefit.sources.packed import PackedSet, decode_payloads, read_binary_points
+from densefit.sources.packed_writer import write_binary_copies, write_binary_points
+from densefit.sources.parsers import parse_delimited
+from densefit.sources.quarantine import write_screened
 from densefit.sources.tables import read_table
+from densefit.sources.text import read_text_points
 from densefit.sources.workspace import new_folder
 
 K = 10
@@ -28,6 +35,40 @@ def packed_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select(F.col("id").alias("row_no"), join_fixed_decimals("features").alias("line"))
 
 
+def text_rounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a round trip through four-decimal text does to the packed points, before text replaces them.
+
+    Per cluster around the first ten points: how far a point moves at most, and how many change cluster.
+    """
+    folder = new_folder(spark, "text_rounding_check")
+    packed = PackedSet.from_payloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
+    exact = number_rows(convert_packed_to_text(packed, folder), ["id"], "line_no", in_ranges=True)
+    rounded = read_text_points(spark, f"{folder}/points.txt", PACKED_DIM, with_id=True)
+
+    centers = first_k_points(exact, PACKED_DIM, K)
+    reread = assign_clusters(rounded, centers).select("id", "features", "cluster_no")
+    paired = assign_clusters(exact, centers).join(reread.toDF("line_no", "rounded", "rounded_no"), "line_no")
+    return (
+        euclidean_distance(paired, "features", "rounded", "move")
+        .groupBy("cluster_no")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.max("move").alias("max_move"),
+            F.count_if(F.col("cluster_no") != F.col("rounded_no")).alias("reassigned"),
+        )
+    )
+
+
+def measurements_to_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurement lines converted, in reading order, to packed input for k-means; as read back."""
+    folder = new_folder(spark, "measurements_to_packed")
+    parsed = parse_delimited(spread(read_table(spark, data_dir, "measure_lines")), MEASURE_DIM)
+    points = write_screened(parsed.drop("fields"), f"{folder}/lines").clean
+    write_binary_points(points, f"{folder}/points.bin", MEASURE_DIM, big_endian=True, id_col="line_id")
+    records = read_binary_points(spark, f"{folder}/points.bin", MEASURE_DIM, big_endian=True)
+    return records.select(F.col("id").alias("row_no"), *components("features", MEASURE_DIM))
+
+
 def export_packed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid points exported in id order in both byte orders; each record's bytes as read back."""
     folder = new_folder(spark, "export_packed_points")
@@ -36,10 +77,10 @@ def export_packed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     write_binary_copies(points, {big: True, little: False}, POINT_DIM, "point_id", overwrite=True)
 
     def read_back(path: str, big_endian: bool, name: str) -> DataFrame:
-        records = PackedSet.open(spark, path, POINT_DIM, big_endian).records()
-        return records.select(F.col("id").alias("row_no"), F.lower(F.hex("record")).alias(name))
+        return PackedSet.open(spark, path, POINT_DIM, big_endian).records().toDF("row_no", name)
 
-    return read_back(big, True, "big_hex").join(read_back(little, False, "little_hex").hint("merge"), "row_no")
+    copies = read_back(big, True, "big").join(read_back(little, False, "little"), "row_no")
+    return copies.select("row_no", *[F.lower(F.hex(name)).alias(f"{name}_hex") for name in ("big", "little")])
 
 
 def compare_center_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +91,8 @@ def compare_center_files(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = collect_bounded(per_file.where(F.array_size("values") == K * PACKED_DIM), K * PACKED_DIM, "center files")
     centers = to_matrix(usable["values"], K * PACKED_DIM).reshape(-1, K, PACKED_DIM)
 
-    points = valid_points(decode_payloads(read_table(spark, data_dir, "point_files"), PACKED_DIM), PACKED_DIM)
+    records = decode_payloads(spread(read_table(spark, data_dir, "point_files")), PACKED_DIM)
+    points = valid_points(records, PACKED_DIM)
     costs = compare_center_sets(points, dict(zip(usable["file_name"].to_pylist(), centers)))
     return files.join(costs, F.col("file_name") == F.col("center_set"), "left").select(
         "file_name", F.isnotnull("center_set").alias("usable"), "n", "sum_distance", "sum_squared_distance"

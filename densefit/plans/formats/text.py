@@ -32,9 +32,11 @@ def ingest_wide_lines(spark: SparkSession, data_dir: str, dim: int = WIDE_DIM) -
 
 def ingest_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement line with its status and values. Good lines get gapless numbers in reading order."""
-    parsed = parse_delimited(read_table(spark, data_dir, "measure_lines"), MEASURE_DIM)
+    # Choosing ranges takes a pass of its own, so it comes before the parse.
+    lines = read_table(spark, data_dir, "measure_lines").repartitionByRange("line_id")
+    parsed = parse_delimited(lines, MEASURE_DIM)
     counted = parsed.withColumn("n_fields", F.coalesce(F.array_size("fields"), F.lit(0))).drop("fields")
-    numbered = number_rows(counted, ["line_id"], "row_no", where=F.col("status") == OK)
+    numbered = number_rows(counted, ["line_id"], "row_no", where=F.col("status") == OK, in_ranges=True)
     table = write_screened(numbered, new_folder(spark, "ingest_measure_lines"))
     return table.rows.select("line_id", "n_fields", "status", "row_no", *components("features", MEASURE_DIM, "f"))
 

@@ -12,6 +12,7 @@ from densefit.models import LinearModel
 from densefit.operators.assignment import assign_clusters
 from densefit.operators.features import valid_points, valid_samples
 from densefit.operators.labels import latest_labels
+from densefit.operators.partitioning import spread
 from densefit.sources.parsers import parse_delimited
 from densefit.sources.quarantine import good_rows
 from densefit.sources.tables import read_table
@@ -56,7 +57,7 @@ def stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """``line_id``, ``features`` and ``fields`` of the measurement lines that start with four numbers."""
-    parsed = parse_delimited(read_table(spark, data_dir, "measure_lines"), MEASURE_DIM)
+    parsed = parse_delimited(spread(read_table(spark, data_dir, "measure_lines")), MEASURE_DIM)
     return good_rows(parsed).select("line_id", "features", "fields")
 
 

@@ -16,7 +16,7 @@ from densefit.operators.series import (
     rolling_lines,
     valid_pairs,
 )
-from densefit.operators.simple_ols import describe_pairs, line_statistics, summarize_pairs
+from densefit.operators.simple_ols import LINE_REPORT, describe_pairs, line_statistics, summarize_pairs
 from densefit.plans import inputs
 from densefit.sources.keyed_table import KeyedTable
 from densefit.sources.tables import read_table
@@ -38,6 +38,11 @@ def series_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_pairs(valid_pairs(inputs.pairs(spark, data_dir)), by=SERIES)
 
 
+def series_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' least-squares line with its sums of squares, R² and standard errors."""
+    return line_statistics(valid_pairs(inputs.pairs(spark, data_dir)), LINE_REPORT, by=SERIES)
+
+
 def predict_missing_y(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing response from its series' own line, with the standard error of the prediction."""
     pairs = inputs.pairs(spark, data_dir).where(is_finite("x"))

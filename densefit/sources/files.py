@@ -11,9 +11,7 @@ import uuid
 from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
-
-from densefit.frames import local_frame
+from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -46,10 +44,10 @@ def data_files(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
     return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
 
 
-def list_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The qualified folder of an input, and ``file_name`` and ``size`` of its files, empty ones included.
+def list_files(spark: SparkSession, path: str) -> tuple[str, dict[str, int]]:
+    """The qualified folder of an input, and the size of each of its files in order of their names.
 
-    ``path`` names a folder or a single file.
+    ``path`` names a folder or a single file. Unlike Spark's own listing, this one includes empty files.
     """
     uri = qualify(spark, path)
     system, inner = locate(uri)
@@ -57,7 +55,7 @@ def list_files(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     if entry.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
     folder, files = (uri.rpartition("/")[0], [entry]) if entry.is_file else (uri, data_files(system, inner))
-    return folder, local_frame(spark, ((f.base_name, f.size) for f in files), "file_name string, size long")
+    return folder, dict(sorted((file.base_name, file.size) for file in files))
 
 
 def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:

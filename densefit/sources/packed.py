@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.functions.matrices import to_vectors
+from densefit.frames import local_frame
+from densefit.functions.matrices import held_back, to_vectors
 from densefit.functions.vectors import OK, vector_status
 from densefit.operators.ordering import running_total
 from densefit.sources.files import list_files, locate, read_whole
-from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows_or_fail
+from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
 
 BYTES_PER_VALUE = 8
 MAX_BYTES_PER_TASK = 128 << 20
@@ -34,6 +36,7 @@ ROWS_PER_BATCH = 10_000
 # While a writer swaps a folder's parts, this file in the folder holds this text.
 STATE_FILE, BEING_REPLACED = "_STATE", b"being replaced\n"
 
+LISTING_SCHEMA = "file_name string, size long, first_id long"
 POINTS_SCHEMA = "id long, file_name string, features array<double>"
 
 
@@ -59,23 +62,27 @@ class PackedSet:
         """Open a file or a folder of files.
 
         ``big_endian`` is the byte order of all files, or a manifest of ``file_name`` and ``big_endian``.
-        Files that are only in the manifest or only in the folder are rejected.
+        A file that is only in the manifest is rejected, and reading one that is only in the folder fails.
         """
-        folder, files = list_files(spark, path)
+        folder, sizes = list_files(spark, path)
         if read_whole(*locate(f"{folder}/{STATE_FILE}")) == BEING_REPLACED:
             raise InvalidInputError(f"a write to {path} has not finished")
+        divided = (divmod(size, _record_bytes(dim)) for size in sizes.values())
+        *first_ids, count = accumulate((0 if rest else records for records, rest in divided), initial=0)
+        files = local_frame(spark, zip(sizes, sizes.values(), first_ids), LISTING_SCHEMA)
         if isinstance(big_endian, DataFrame):
+            unlisted = F.raise_error(F.format_string("the manifest has no byte order for %s", "file_name"))
             files = files.join(big_endian.select("file_name", "big_endian"), "file_name", "full")
+            files = files.withColumn("big_endian", F.coalesce("big_endian", unlisted))
         else:
             files = files.withColumn("big_endian", F.lit(big_endian))
-        numbered, count = _number_files(files, dim)
-        return cls(numbered, dim, count, folder=folder)
+        return cls(_check_files(files, dim), dim, count, folder=folder)
 
     @classmethod
     def from_payloads(cls, payloads: DataFrame, dim: int) -> PackedSet:
         """Open files that are kept as rows of ``file_name``, ``big_endian`` and ``payload``."""
         sizes = payloads.select("file_name", "big_endian", F.length("payload").cast("long").alias("size"))
-        numbered, count = _number_files(sizes, dim)
+        numbered, count = running_total(_check_files(sizes, dim), ["file_name"], "records", "first_id")
         return cls(numbered, dim, count, payloads=payloads.select("file_name", "payload"))
 
     @property
@@ -98,18 +105,21 @@ class PackedSet:
         pieces = self._pieces(start, max(start, stop))
         folder = self.folder
         if folder is None:
-            return pieces.mapInArrow(decode, schema)
+            return pieces.mapInArrow(lambda batches: held_back(decode(batches)), schema)
+        # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
+        # Coming from an RDD, their size counts as unknown.
+        pieces = pieces.sparkSession.createDataFrame(pieces.rdd, pieces.schema, verifySchema=False)
         return pieces.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
 
     def _pieces(self, start: int, stop: int) -> DataFrame:
         """The byte ranges that hold rows ``start`` to ``stop``, dealt to tasks in row order."""
-        record_bytes = BYTES_PER_VALUE * self.dim
+        record_bytes = _record_bytes(self.dim)
         even_share = math.ceil((stop - start) / self.files.sparkSession.sparkContext.defaultParallelism)
         per_task = min(max(even_share, MIN_ROWS_PER_TASK), max(MAX_BYTES_PER_TASK // record_bytes, 1))
 
         low = F.greatest("first_id", F.lit(start))
         high = F.least(F.col("first_id") + F.col("records"), F.lit(stop))
-        files = self.files.where(low < high)
+        files = good_rows(self.files).where(low < high)
         if self.payloads is not None:
             files = files.join(self.payloads, "file_name")
         tasks = F.sequence(F.floor((low - start) / per_task), F.floor((high - 1 - start) / per_task))
@@ -162,16 +172,19 @@ def decode_payloads(payloads: DataFrame, dim: int) -> DataFrame:
     """The records of each readable payload, with ``id`` counted per file. Needs no shuffle."""
     files = _check_files(payloads.withColumn("size", F.length("payload")), dim).where(F.col("records") > 0)
     pieces = files.select("file_name", "big_endian", "payload", "records", F.lit(0).alias("first_id"))
-    return pieces.mapInArrow(partial(_decode_points, dim=dim), POINTS_SCHEMA)
+    return pieces.mapInArrow(lambda batches: held_back(_decode_points(batches, dim)), POINTS_SCHEMA)
 
 
-def _check_files(files: DataFrame, dim: int) -> DataFrame:
+def _record_bytes(dim: int) -> int:
     if dim < 1:
         raise ValueError("dim must be at least 1")
-    record_bytes = BYTES_PER_VALUE * dim
+    return BYTES_PER_VALUE * dim
+
+
+def _check_files(files: DataFrame, dim: int) -> DataFrame:
+    record_bytes = _record_bytes(dim)
     status = (
         F.when(F.isnull("size"), "missing")
-        .when(F.isnull("big_endian"), "unknown_byte_order")
         .when(F.col("size") % record_bytes != 0, "partial_record")
         .otherwise(OK)
     )
@@ -179,10 +192,6 @@ def _check_files(files: DataFrame, dim: int) -> DataFrame:
     return files.withColumn("status", status).withColumn("records", records)
 
 
-def _number_files(files: DataFrame, dim: int) -> tuple[DataFrame, int]:
-    return running_total(_check_files(files, dim), ["file_name"], "records", "first_id")
-
-
 def _fetch_payloads(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     system, inner = locate(folder)
 
@@ -210,7 +219,7 @@ def _decode_points(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.R
 def _split_records(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
     for pieces in batches:
         ids, _, content = _flatten(pieces)
-        fixed = pa.Array.from_buffers(pa.binary(BYTES_PER_VALUE * dim), len(ids), [None, pa.py_buffer(content)])
+        fixed = pa.Array.from_buffers(pa.binary(_record_bytes(dim)), len(ids), [None, pa.py_buffer(content)])
         yield from pa.table({"id": ids, "record": fixed.cast(pa.binary())}).to_batches(ROWS_PER_BATCH)
 
 

@@ -80,7 +80,8 @@ def test_clusters_of_copies_have_no_spread_and_no_outliers(spark):
 def test_the_latest_label_wins_and_then_the_lowest(spark):
     early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
     log = [(1, 0, early), (1, 7, late), (1, 5, late), (1, 5, late), (2, 3, early)]
-    assert_rows(latest_labels(spark.createDataFrame(log, "id long, cluster_no int, assigned_at timestamp")), [(1, 5), (2, 3)])
+    labels = latest_labels(spark.createDataFrame(log, "id long, cluster_no int, assigned_at timestamp"))
+    assert_rows(labels, [(1, 5), (2, 3)])
 
 
 def test_merging_a_batch_twice_changes_nothing(spark):

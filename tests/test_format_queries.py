@@ -24,6 +24,17 @@ def test_packed_to_text(spark, data):
     assert_rows(packed.packed_to_text(spark, data.path), lines)
 
 
+def test_text_rounding_check(spark, data):
+    _, records = brute.packed_records(data.rows("SELECT * FROM point_files"))
+    exact = records[np.isfinite(records).all(axis=1)]
+    rounded = np.char.mod("%.4f", exact).astype(float)
+    before, after = (brute.distances(points, exact[:10]).argmin(axis=1) for points in (exact, rounded))
+    moves = np.linalg.norm(exact - rounded, axis=1)
+    members = {cluster: before == cluster for cluster in np.unique(before)}
+    expected = [(c, own.sum(), moves[own].max(), (after[own] != c).sum()) for c, own in members.items()]
+    assert_rows(packed.text_rounding_check(spark, data.path), expected)
+
+
 def test_export_packed_points(spark, data):
     _, points = data.points()
     expected = [(i, struct.pack(">16d", *p).hex(), struct.pack("<16d", *p).hex()) for i, p in enumerate(points)]

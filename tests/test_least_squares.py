@@ -94,7 +94,8 @@ def test_models_are_scored_only_if_usable_and_ties_go_to_the_first_name(spark, c
     models = spark.createDataFrame(rows, "model_name string, weights array<double>, intercept double")
     errors = [("b", 4, 1), ("B", 4, 1), ("zero", 4, 75), *[(name, None, None) for name, *_ in rows[3:]]]
     assert_rows(score_models(corners, models, 2).select("model_name", "n", "sse"), errors)
-    assert_rows(score_models(corners.limit(0), models, 2).where("usable").select("n", "sse", "sst"), [(0, None, None)] * 3)
+    without_samples = score_models(corners.limit(0), models, 2).where("usable")
+    assert_rows(without_samples.select("n", "sse", "sst"), [(0, None, None)] * 3)
     assert_rows(best_model_by_group(corners, models, 2, ["g"], "zero"), [(0, 4, "B", 0.25, 18.75)])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import densefit
 from densefit.sources import packed
 from densefit.sources.packed import PackedSet
-from tests.support import assert_rows, folder_bytes, points_frame
+from tests.support import assert_rows, folder_bytes, plan_of, points_frame
 
 VALUES = np.arange(120.0).reshape(60, 2)
 FILES = [
@@ -50,6 +50,19 @@ def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(packed_set):
     assert [(row.id, row.features) for row in rows] == list(enumerate(VALUES.tolist()))
 
 
+def test_packed_points_are_never_mistaken_for_a_small_table(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(bytes(16))
+    points = densefit.read_binary_points(spark, str(tmp_path), 2, True)
+    assert "Broadcast" not in plan_of(points.join(spark.range(10**9), "id"))
+
+
+def test_a_file_without_a_known_byte_order_fails(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(bytes(16))
+    manifest = spark.createDataFrame([], "file_name string, big_endian boolean")
+    with pytest.raises(PySparkException, match="no byte order for a.bin"):
+        densefit.read_binary_points(spark, str(tmp_path), 2, manifest).collect()
+
+
 @pytest.mark.parametrize(
     "big_endian, expected", [(True, "3ff0000000000000c004000000000000"), (False, "000000000000f03f00000000000004c0")]
 )
@@ -116,7 +129,8 @@ def test_centers_are_the_first_records_and_must_be_usable(spark, tmp_path):
 
 def test_generated_points_depend_on_the_seed_alone(spark):
     few, many, other = (
-        densefit.generate_points(spark, 200, 3, seed, partitions).collect() for seed, partitions in [(1, 1), (1, 7), (2, 1)]
+        densefit.generate_points(spark, 200, 3, seed, partitions).collect()
+        for seed, partitions in [(1, 1), (1, 7), (2, 1)]
     )
     assert few == many != other
     assert densefit.generate_points(spark, 5, 3, 1).collect() == few[:5]

@@ -69,10 +69,9 @@ def test_each_line_is_parsed_or_quarantined_once_with_its_text(spark, data, feed
     feed.run("labeled_lines", lambda stream: append_screened(screen_labeled_lines(stream, 8), feed.output))
     table = ScreenedTable.read(spark, feed.output)
     lines = f"({STATEMENTS['stream_ingest_labeled_lines']}) JOIN labeled_lines USING (line_id)"
-    assert_rows(table.clean.select("line_id", "label"), data.rows(f"SELECT line_id, label FROM {lines} WHERE status = 'ok'"))
-    assert_rows(
-        table.quarantined.select("line_id", "line"), data.rows(f"SELECT line_id, line FROM {lines} WHERE status = 'bad'")
-    )
+    for part, status, kept in ((table.clean, "ok", "label"), (table.quarantined, "bad", "line")):
+        expected = data.rows(f"SELECT line_id, {kept} FROM {lines} WHERE status = '{status}'")
+        assert_rows(part.select("line_id", kept), expected)
 
 
 def test_lines_ignore_pairs_repeated_in_later_batches(spark, data, feed):
