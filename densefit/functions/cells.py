@@ -2,7 +2,7 @@
 
 The centers are grouped into cells around pivots. A point is first compared with the centers of its home
 cell, the one with the nearest pivot. Another cell is opened only if a center in it could be as near as what
-was found there, judged along the line between the two pivots.
+was found there, measured along the line between the two pivots.
 """
 
 from __future__ import annotations

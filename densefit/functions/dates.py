@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from densefit.functions.vectors import as_column
+from densefit.functions.columns import as_column
 
 
 def day_of(moment: Column | str) -> Column:

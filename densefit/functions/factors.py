@@ -57,9 +57,8 @@ def solve(inputs: np.ndarray, target: np.ndarray) -> Solution:
     Columns are scaled to equal length first, so units of measure don't affect the test for uniqueness. If
     there are many solutions, the shortest in those scaled units is given; ``sse`` is the same for all.
     """
-    lengths = np.linalg.norm(inputs, axis=-2)
-    lengths = np.where(lengths > 0, lengths, 1.0)
-    left, singular, right = np.linalg.svd(inputs / lengths[..., None, :], full_matrices=False)
+    units, lengths = unit_columns(inputs)
+    left, singular, right = np.linalg.svd(units, full_matrices=False)
     kept = singular > RANK_TOLERANCE
     along = np.where(kept, np.einsum("...ij,...i->...j", left, target), 0.0)
     coefficients = np.einsum("...ji,...j->...i", right, along / np.where(kept, singular, 1.0)) / lengths
@@ -67,6 +66,14 @@ def solve(inputs: np.ndarray, target: np.ndarray) -> Solution:
     return Solution(coefficients, _squares_beyond_noise(residual, target), kept.sum(axis=-1) == inputs.shape[-1])
 
 
+def unit_columns(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns scaled to length 1, and what each was divided by. One that is 0 or overflowed becomes 0."""
+    lengths = np.hypot.reduce(matrix, axis=-2)
+    usable = (lengths > 0) & np.isfinite(lengths)
+    lengths = np.where(usable, lengths, 1.0)
+    return np.where(usable[..., None, :], matrix / lengths[..., None, :], 0.0), lengths
+
+
 def centered_squares(column: np.ndarray) -> np.ndarray:
     """Σ(v − mean v)² from a column of a triangular factor; exactly 0 for a constant."""
     return _squares_beyond_noise(column[..., 1:], column)

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from densefit.functions.vectors import as_column
+from densefit.functions.columns import as_column
 
 # A sum of squared residuals below this share of the total is rounding noise and counts as 0.
 EXACT_FIT = 1e-9

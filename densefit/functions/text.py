@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.functions.vectors import as_column
+from densefit.functions.columns import as_column
 
 ASCII_SPACE = " \t\n\x0b\f\r"
 

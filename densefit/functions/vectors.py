@@ -10,16 +10,14 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from densefit.functions.columns import as_column
+
 OK = "ok"
 
 # A longer sum, written out term by term, outgrows the method size that the JVM compiles.
 MAX_UNROLLED_TERMS = 32
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def is_finite(value: Column | str) -> Column:
     """True unless the value is null, NaN or infinite. Spark orders NaN above infinity."""
     value = as_column(value)

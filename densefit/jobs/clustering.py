@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from densefit.frames import local_frame
 from densefit.jobs.convert import screen_packed
 from densefit.models import CENTERS_SCHEMA, center_lists, center_matrix
 from densefit.operators.assignment import Centers
+from densefit.operators.features import valid_points
 from densefit.operators.kmeans import Clustering, best_run, check_stopping_rule, fit_kmeans, fit_kmeans_restarts
 from densefit.operators.ordering import preview
+from densefit.operators.seeding import first_k_centers
 from densefit.sources.model_files import save_model_table
 from densefit.sources.packed import PackedSet, read_binary_centers
 from densefit.sources.parsers import non_blank, parse_delimited
 from densefit.sources.quarantine import write_screened
 from densefit.sources.text import read_delimited, write_assignments
-from densefit.sources.workspace import write_table
+from densefit.sources.workspace import materialize, write_table
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +105,14 @@ def resumable_kmeans(
         write_table(clustering.assignments.select(id_col, "cluster_no"), f"{output_path}/assignments")
         save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)
     return clustering
+
+
+def seed_each_set(points: DataFrame, output_path: str, dim: int, k: int, by: str, id_col: str = "id") -> DataFrame:
+    """Write and return each set's first ``k`` valid points as ``centers``. Sets with fewer go to ``short_sets``."""
+    first = first_k_centers(valid_points(points, dim), k, id_col, [by])
+    first = materialize(first.withColumn("n_points", F.count("*").over(Window.partitionBy(by))), "first-points")
+
+    sizes = first.where(F.col("cluster_no") == 0).select(by, "n_points")
+    all_sizes = points.select(by).distinct().join(sizes, by, "left").fillna(0, "n_points")
+    write_table(all_sizes.where(F.col("n_points") < k), f"{output_path}/short_sets")
+    return write_table(first.where(F.col("n_points") == k).drop("n_points"), f"{output_path}/centers")

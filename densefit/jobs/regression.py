@@ -17,29 +17,30 @@ from densefit.operators.gradient_descent import Descent, fit_gradient_descent
 from densefit.operators.least_squares import fit_multiple_ols
 from densefit.operators.scoring import mean_squared_error
 from densefit.operators.simple_ols import LINE_REPORT, summarize_pairs
+from densefit.settings import preferring
 from densefit.sources.files import list_files
 from densefit.sources.model_files import load_linear_model, save_linear_model, save_model_table
 from densefit.sources.quarantine import write_screened
 from densefit.sources.text import read_labeled_points, read_wide_text, read_xy_text
 from densefit.sources.workspace import write_table
 
-BYTES_PER_TASK = 64 << 20
+# By default a task gets only a few dozen small files, however little they hold.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
 
 
 def simple_regression(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Fit a line to each x-y text file, and write one row per file, empty ones too, to ``report``."""
-    _, sizes = list_files(spark, input_path)
-    # Spark gives a task only a few dozen small files, and each task would write small files of its own.
-    tasks = max(sum(sizes.values()) // BYTES_PER_TASK, 2 * spark.sparkContext.defaultParallelism)
-    parsed = read_xy_text(spark, input_path, strict=False).coalesce(tasks)
-    lines = write_screened(parsed, f"{output_path}/lines", strict)
+    with preferring(spark, SMALL_FILE_SETTINGS):
+        lines = write_screened(read_xy_text(spark, input_path, strict=False), f"{output_path}/lines", strict)
 
     bad_lines = F.count_if(F.col("status") != OK).alias("bad_lines")
     n, *statistics = Line().columns("n", *LINE_REPORT)
     fits = summarize_pairs(lines.rows, by=["file_name"], also=[bad_lines])
     fits = fits.select("file_name", n, "bad_lines", *statistics)
-    files = local_frame(spark, zip(sizes), "file_name string")
-    report = files.join(fits, "file_name", "left").fillna(0, ["n", "bad_lines"])
+
+    _, sizes = list_files(spark, input_path)
+    files = local_frame(spark, [(name,) for name in sizes], "file_name string")
+    report = files.join(fits, "file_name", "full").fillna(0, ["n", "bad_lines"])
     return write_table(report, f"{output_path}/report")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -117,12 +118,14 @@ def center_matrix(centers: DataFrame | np.ndarray) -> np.ndarray:
     return _by_cluster_no(collect_bounded(centers.select("cluster_no", "center"), dim, "centers"), dim)
 
 
-def center_matrices(centers: DataFrame, by: str) -> dict[object, np.ndarray]:
+def center_matrices(centers: DataFrame, by: str, dim: int) -> dict[object, np.ndarray]:
     """Several center sets that share a table, as one matrix per value of ``by``."""
-    dim = center_dimension(centers)
-    table = collect_bounded(centers.select(by, "cluster_no", "center"), dim, "centers")
-    order, bounds = group_rows(table, [by])
-    center_sets = (table.take(rows) for rows in np.split(order, bounds[1:-1]))
+    return split_center_sets(collect_bounded(centers.select(by, "cluster_no", "center"), dim, "centers"), by, dim)
+
+
+def split_center_sets(centers: pa.Table, by: str, dim: int) -> dict[object, np.ndarray]:
+    order, bounds = group_rows(centers, [by])
+    center_sets = (centers.take(order[start:stop]) for start, stop in pairwise(bounds))
     return {center_set[by][0].as_py(): _by_cluster_no(center_set, dim) for center_set in center_sets}
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from densefit.errors import InvalidInputError, ModelTooLargeError
 from densefit.frames import local_frame, max_model_rows
 from densefit.functions.cells import CenterCells
+from densefit.functions.columns import computed_once
 from densefit.functions.matrices import to_matrix
 from densefit.functions.nearest import nearest_centers
 from densefit.functions.vectors import is_valid_vector, vector_status
@@ -120,7 +121,7 @@ def _nearest(centers: np.ndarray, strict: bool, **places: str) -> Column:
 
 def _with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
     fields = {name: F.col("_nearest")[name] for name in names}
-    return rows.withColumn("_nearest", struct).withColumns(fields).drop("_nearest")
+    return rows.withColumn("_nearest", computed_once(struct)).withColumns(fields).drop("_nearest")
 
 
 def _assign_page_by_page(points: DataFrame, centers: DataFrame, strict: bool) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from densefit.frames import MAX_MODEL_VALUES
 from densefit.functions.matrices import held_back, positions_by_label, to_matrix
@@ -23,6 +24,8 @@ from densefit.functions.matrices import held_back, positions_by_label, to_matrix
 # Adds what it learns from one block, given with its tag, to the task's running totals.
 Kernel = Callable[[np.ndarray, int, np.ndarray], None]
 
+TOTALS_SCHEMA = StructType().add("cell", "long").add("total", "double")
+
 # About as many objects as a Python worker's imports create, and far more than a task does.
 MANY_OBJECTS = 50_000
 
@@ -57,7 +60,7 @@ class Blocks:
             touched = np.flatnonzero(totals)
             yield pa.record_batch({"cell": touched, "total": totals.ravel()[touched]})
 
-        partials = self.frame.mapInArrow(run, "cell long, total double")
+        partials = self.frame.mapInArrow(run, TOTALS_SCHEMA)
         if self.partitions * cells > MAX_MODEL_VALUES // 16:
             partials = partials.groupBy("cell").agg(F.sum("total").alias("total"))
         fetched = partials.toArrow()

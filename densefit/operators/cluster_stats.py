@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from densefit.frames import collect_bounded
 from densefit.functions.matrices import to_matrix
-from densefit.functions.vectors import per_position
+from densefit.functions.vectors import distance, per_position
 from densefit.operators.features import deviation, euclidean_distance
 from densefit.operators.partitioning import join_group_values, top_per_group
+from densefit.sources.workspace import materialize
 
 
 def cluster_totals(
@@ -56,19 +57,14 @@ def describe_clusters(assigned: DataFrame, dim: int) -> DataFrame:
     Reads ``assigned`` twice.
     """
     shapes = assigned.groupBy("cluster_no").agg(
-        F.count("*").alias("n"), per_position(F.avg, "features", dim).alias("center")
-    )
-    members = join_group_values(assigned.select("cluster_no", "features"), shapes, ["cluster_no"])
-    return (
-        euclidean_distance(members, "features", "center")
-        .groupBy("cluster_no")
-        .agg(
-            F.count("*").alias("n_points"),
-            per_position(F.max, "center", dim).alias("center"),
-            per_position(deviation, "features", dim).alias("deviations"),
-            F.avg("distance").alias("mean_distance"),
-        )
+        F.count("*").alias("n"),
+        per_position(F.avg, "features", dim).alias("center"),
+        per_position(F.stddev_pop, "features", dim).alias("deviations"),
     )
+    shapes = materialize(shapes, "cluster-shapes")
+    members = join_group_values(assigned.select("cluster_no", "features"), shapes.drop("deviations"), ["cluster_no"])
+    radii = members.groupBy("cluster_no").agg(F.avg(distance("features", "center")).alias("mean_distance"))
+    return shapes.withColumnRenamed("n", "n_points").join(radii, "cluster_no")
 
 
 def closest_members(assigned: DataFrame, count: int, id_col: str = "id") -> DataFrame:

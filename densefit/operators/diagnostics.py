@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.functions.factors import solve
+from densefit.functions.columns import computed_once
+from densefit.functions.factors import solve, unit_columns
 from densefit.functions.matrices import to_matrix
 from densefit.functions.moments import EXACT_FIT
 from densefit.operators.features import valid_samples
@@ -54,10 +55,8 @@ def collinearity(summary: Summary) -> list[Collinearity]:
 
     A constant feature has neither. The factor is missing too where the other features explain it fully.
     """
-    columns = summary.centered[:, :-1]
-    lengths = np.linalg.norm(columns, axis=0)
-    varying = np.flatnonzero(lengths).tolist()
-    units = columns / np.where(lengths > 0, lengths, 1.0)
+    units, _ = unit_columns(summary.centered[:, :-1])
+    varying = np.flatnonzero(units.any(axis=0)).tolist()
 
     def describe(dim: int) -> Collinearity:
         others = [other for other in varying if other != dim]
@@ -94,7 +93,7 @@ def influential(samples: DataFrame, dim: int, cutoff: float = 4.0) -> DataFrame:
     influence = F.try_divide(F.col("residual") ** 2 * leverage, (dim + 1) * variance * (1 - leverage) ** 2)
     return (
         residuals(valid_samples(samples, dim), fit.model)
-        .withColumn("leverage", leverage_of("features"))
+        .withColumn("leverage", computed_once(leverage_of("features")))
         .withColumn("influence", F.when(leverage < FULL_LEVERAGE, influence))
         .where(F.col("influence") > cutoff / summary.n)
     )

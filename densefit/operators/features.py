@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.functions.vectors import as_column, distance, is_finite, is_valid_vector, per_position
+from densefit.functions.columns import as_column
+from densefit.functions.vectors import distance, is_finite, is_valid_vector, per_position
 
 
 def assemble_features(rows: DataFrame, cols: Sequence[Column | str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """K-means on each of many point sets, however unequal their sizes.
 
-Sets are counted first. One that is small enough is shuffled to a task that runs all its rounds in memory.
-The large ones stay spread over the cluster and advance together, one pass per round.
+Sets are counted first. Small ones are bundled, and a task runs all rounds of a bundle in memory. Large ones
+stay spread over the cluster and advance together, one pass per round.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from densefit.errors import InvalidInputError
 from densefit.frames import local_frame, max_model_rows
 from densefit.functions.matrices import positions_by_label, to_matrix
 from densefit.functions.nearest import nearest_center, sums_by_nearest
+from densefit.functions.small_sets import cluster_sets
 from densefit.models import KMeansModel, center_lists, center_matrices
 from densefit.operators.blocks import Blocks, cached_blocks
 from densefit.operators.kmeans import check_stopping_rule
@@ -26,9 +27,11 @@ from densefit.operators.seeding import first_k_centers
 from densefit.sources.workspace import new_folder
 
 # A set is large if it holds more than half a core's fair share of all values, within these bounds.
-MIN_VALUES_IN_ONE_TASK = 1 << 20
+MIN_VALUES_IN_ONE_TASK = 1 << 19
 MAX_VALUES_IN_ONE_TASK = 1 << 24
 
+VALUES_PER_BUNDLE = 1 << 16
+
 # A result row has all or some of a set's labels. One row per set has its centers.
 RESULT_SCHEMA = "set long, rounds int, centers array<array<double>>, ids array<long>, labels array<int>"
 RESULT_TYPES = pa.schema(
@@ -53,6 +56,8 @@ class _Settings:
     k: int
     tol: float
     max_iter: int
+    max_small_set: int
+    bundles: int
 
 
 def fit_kmeans_by_group(
@@ -71,18 +76,19 @@ def fit_kmeans_by_group(
     ``cluster_no``, the final ``center`` and ``rounds``. The rules are those of ``fit_kmeans``.
     """
     check_stopping_rule(tol, max_iter)
-    spark, settings = points.sparkSession, _Settings(dim, k, tol, max_iter)
+    spark = points.sparkSession
     rows = points.select(F.col(by).cast("long").alias("set"), F.col(id_col).cast("long").alias("id"), "features")
     folder = new_folder(spark, "grouped-kmeans")
 
     sizes = rows.groupBy("set").count().persist()
     try:
-        total, unnamed = sizes.agg(F.sum("count"), F.count_if(F.isnull("set"))).first()
+        total, unnamed = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.isnull("set"))).first()
         if unnamed:
             raise InvalidInputError(f"{by} must not be null")
-        limit = max_points_in_one_task or _task_limit(total or 0, dim, spark.sparkContext.defaultParallelism)
+        limit = max_points_in_one_task or _task_limit(total, dim, spark.sparkContext.defaultParallelism)
+        settings = _Settings(dim, k, tol, max_iter, limit, bundles=total * dim // VALUES_PER_BUNDLE + 1)
         for members, large in _waves(rows, sizes.where(F.col("count") > limit), max_model_rows(k * dim)):
-            _cluster_wave(members, large, limit, settings).write.mode("append").parquet(folder)
+            _cluster_wave(members, large, settings).write.mode("append").parquet(folder)
     finally:
         sizes.unpersist()
 
@@ -99,7 +105,10 @@ def _task_limit(points: int, dim: int, cores: int) -> int:
 
 
 def _waves(rows: DataFrame, large: DataFrame, sets_per_wave: int) -> Iterator[tuple[DataFrame, dict[int, int]]]:
-    """Split the sets into key ranges with no more large sets than the application can hold centers for."""
+    """Split the sets into key ranges with no more large sets than the application can hold centers for.
+
+    Yields the rows of each range with the sizes of its large sets.
+    """
     while True:
         sizes = dict(large.orderBy("set").take(sets_per_wave))
         if len(sizes) < sets_per_wave:
@@ -110,42 +119,43 @@ def _waves(rows: DataFrame, large: DataFrame, sets_per_wave: int) -> Iterator[tu
         rows, large = rows.where(~in_wave), large.where(~in_wave)
 
 
-def _cluster_wave(rows: DataFrame, large: dict[int, int], limit: int, settings: _Settings) -> DataFrame:
+def _cluster_wave(rows: DataFrame, large: dict[int, int], settings: _Settings) -> DataFrame:
     if not large:
         return _cluster_small_sets(rows, settings)
-    shards = [(key, 4 * size // limit) for key, size in large.items()]
-    listed = F.broadcast(local_frame(rows.sparkSession, shards, "set long, shards long"))
+    listed = F.broadcast(local_frame(rows.sparkSession, large.items(), "set long, size long"))
     small = _cluster_small_sets(rows.join(listed, "set", "left_anti"), settings)
-
-    # Shards bring a set's points together in blocks without bringing them to one task.
-    shard = F.pmod(F.xxhash64("id"), F.col("shards"))
-    tasks = max(sum(large.values()) // (2 * limit), rows.sparkSession.sparkContext.defaultParallelism)
     members = rows.join(listed, "set")
-    sharded = members.repartition(tasks, "set", shard).sortWithinPartitions("set")
-    starts = center_matrices(first_k_centers(members, settings.k, by=["set"]), "set")
-    with cached_blocks(sharded, settings.dim, tag="set") as blocks:
-        models = _fit_large_sets(blocks, starts, settings)
+    models = _fit_large_sets(members, sum(large.values()), settings)
     return small.union(_label_large_sets(members, models, settings.dim))
 
 
 def _cluster_small_sets(rows: DataFrame, settings: _Settings) -> DataFrame:
-    def cluster(members: pa.Table) -> pa.Table:
-        members = members.sort_by("id")
+    def cluster_bundle(members: pa.Table) -> pa.Table:
+        members = members.sort_by([("set", "ascending"), ("id", "ascending")])
+        keys, sizes = np.unique(members["set"].to_numpy(), return_counts=True)
         points = to_matrix(members["features"], settings.dim)
-        model = KMeansModel.starting_at(points[: settings.k])
-        while not model.is_finished(settings.max_iter):
-            model = model.moved(sums_by_nearest(points, model.centers[None])[0], settings.tol)
-        result = _labeled(members["set"][0].as_py(), model, members["id"].to_numpy(), points)
-        return pa.Table.from_pylist([result | {"centers": center_lists(model.centers)}], RESULT_TYPES)
+        fits = cluster_sets(points, sizes, settings.k, settings.tol, settings.max_iter)
+        bounds = np.append(0, np.cumsum(sizes))
+        ids, labels = (pa.ListArray.from_arrays(bounds, own) for own in (members["id"].to_numpy(), fits.labels))
+        centers = [center_lists(own[:size]) for own, size in zip(fits.centers, sizes)]
+        return pa.table([keys, fits.rounds, centers, ids, labels], schema=RESULT_TYPES)
 
-    return rows.groupBy("set").applyInArrow(cluster, RESULT_SCHEMA)
+    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64("set"), F.lit(settings.bundles)))
+    return bundled.groupBy("bundle").applyInArrow(cluster_bundle, RESULT_SCHEMA)
 
 
-def _fit_large_sets(blocks: Blocks, starts: dict[int, np.ndarray], settings: _Settings) -> dict[int, KMeansModel]:
+def _fit_large_sets(members: DataFrame, count: int, settings: _Settings) -> dict[int, KMeansModel]:
+    starts = center_matrices(first_k_centers(members, settings.k, by=["set"]), "set", settings.dim)
     models = {key: KMeansModel.starting_at(centers) for key, centers in starts.items()}
-    while active := {key: m.centers for key, m in models.items() if not m.is_finished(settings.max_iter)}:
-        for key, sums in zip(active, _sums_per_set(blocks, active, settings.k)):
-            models[key] = models[key].moved(sums[: len(active[key])], settings.tol)
+
+    # Shards bring a set's points together in full blocks without bringing them to one task.
+    shard = F.pmod(F.xxhash64("id"), F.ceil(16 * F.col("size") / settings.max_small_set))
+    tasks = max(count // settings.max_small_set, members.sparkSession.sparkContext.defaultParallelism)
+    sharded = members.repartition(tasks, "set", shard).sortWithinPartitions("set")
+    with cached_blocks(sharded, settings.dim, tag="set") as blocks:
+        while active := {key: m.centers for key, m in models.items() if not m.is_finished(settings.max_iter)}:
+            for key, sums in zip(active, _sums_per_set(blocks, active, settings.k)):
+                models[key] = models[key].moved(sums[: len(active[key])], settings.tol)
     return models
 
 
@@ -162,14 +172,11 @@ def _sums_per_set(blocks: Blocks, centers: dict[int, np.ndarray], k: int) -> np.
 def _label_large_sets(members: DataFrame, models: dict[int, KMeansModel], dim: int) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, points = batch["id"].to_numpy(), to_matrix(batch["features"], dim)
-            sets = positions_by_label(batch["set"].to_numpy())
-            results = [_labeled(key, models[key], ids[own], points[own]) for key, own in sets]
+            ids, points, results = batch["id"].to_numpy(), to_matrix(batch["features"], dim), []
+            for key, own in positions_by_label(batch["set"].to_numpy()):
+                labels, _ = nearest_center(points[own], models[key].assigned_by)
+                results.append({"set": key, "rounds": models[key].rounds, "ids": ids[own], "labels": labels})
             yield pa.RecordBatch.from_pylist(results, RESULT_TYPES)
 
     centers = [(key, model.rounds, center_lists(model.centers), None, None) for key, model in models.items()]
     return members.mapInArrow(label, RESULT_SCHEMA).union(local_frame(members.sparkSession, centers, RESULT_SCHEMA))
-
-
-def _labeled(key: int, model: KMeansModel, ids: np.ndarray, points: np.ndarray) -> dict:
-    return {"set": key, "rounds": model.rounds, "ids": ids, "labels": nearest_center(points, model.assigned_by)[0]}

@@ -47,3 +47,9 @@ def merge_labels(stored: DataFrame, batch: DataFrame, existing: DataFrame, id_co
     outcome = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise(F.col("outcome"))
     labels = merged.select(id_col, F.coalesce(new, old).alias("cluster_no"), outcome.alias("outcome"))
     return labels.join(existing.select(id_col), id_col, "left_semi")
+
+
+def majority_names(counts: DataFrame, name_col: str) -> DataFrame:
+    """Each cluster's ``majority``: the name with most ``n_points``, the first in byte order if several."""
+    majority = F.min_by(name_col, F.struct(-F.col("n_points"), name_col)).alias("majority")
+    return counts.where(F.isnotnull(name_col)).groupBy("cluster_no").agg(majority)

@@ -35,6 +35,15 @@ class Trial(NamedTuple):
     mean_residual: float | None = None
 
 
+class LocalFit(NamedTuple):
+    """A group's own model and its error, next to the error of the overall model on the same samples."""
+
+    model: LinearModel
+    n: int
+    local_mse: float | None
+    global_mse: float
+
+
 class SelectionStep(NamedTuple):
     step_no: int
     dim: int
@@ -81,6 +90,23 @@ def backtest(periods: Mapping[object, Summary], dim: int) -> dict[object, Trial]
     return trials
 
 
+def compare_local_fits(groups: Mapping[object, Summary], dim: int) -> dict[object, LocalFit]:
+    """Least squares with an intercept per group against one fit to all groups.
+
+    A group with no more samples than coefficients has no error of its own and keeps the overall model.
+    """
+    overall = sum(groups.values(), Summary.empty(dim)).fit(fit_intercept=True).model
+
+    def compare(group: Summary) -> LocalFit:
+        global_mse = group.mse(overall)
+        if group.n <= dim + 1:
+            return LocalFit(overall, group.n, None, global_mse)
+        own = group.fit(fit_intercept=True)
+        return LocalFit(own.model, group.n, min(own.mse, global_mse), global_mse)
+
+    return {key: compare(groups[key]) for key in sorted(groups)}
+
+
 def fit_ridge(summary: Summary, penalty: float) -> LinearModel:
     """Minimize the mean squared error plus ``penalty · |weights|²``. The intercept isn't penalized."""
     if not summary.n:

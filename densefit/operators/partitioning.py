@@ -2,27 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from densefit.functions.matrices import held_back
 from densefit.sources.workspace import materialize
 
 ROWS_PER_SHARD = 1_000_000
 MAX_SALTED_GROUPS = 10_000
+PARTITIONS_PER_LANE = 2048
+
+
+def lane() -> Column:
+    """A key that bundles neighboring partitions, for merging partial results in two steps.
+
+    A huge group has a partial result in every partition. Merging each lane first keeps what one task
+    receives from growing with the data.
+    """
+    return F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE)
+
+
+def needs_lanes(rows: DataFrame) -> bool:
+    return rows.rdd.getNumPartitions() > PARTITIONS_PER_LANE
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input evenly to all cores ahead of heavy arithmetic. A large one is left unshuffled.
 
     Spark cuts an input into more partitions than there are cores only when each is full-sized. Below that,
-    Parquet row groups often leave most of the partitions empty.
+    Parquet row groups often leave most of the partitions empty. Meant for scans: counting the partitions of
+    a plan with shuffles runs those shuffles.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
 
 
+def without_nearby_copies(rows: DataFrame, id_col: str) -> DataFrame:
+    """Drop rows that repeat an id within the same Arrow batch, without a shuffle.
+
+    Unlike its batch form, ``dropDuplicates`` on a stream doesn't pre-aggregate, and would send every copy of
+    a much-repeated row to one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[id_col]), batch[id_col]))
+
+    return rows.mapInArrow(lambda batches: held_back(first_copies(batches)), rows.schema)
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:
@@ -35,6 +67,13 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of all, in order."""
+    if needs_lanes(rows):
+        rows = top_per_group(rows.withColumn("_lane", lane()), ["_lane"], order, count, "_place")
+    return rows.orderBy(*order).drop("_lane", "_place").limit(count)
+
+
 def join_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Inner-join each row with its group's one row of ``groups``, in which ``n`` is the group's size.
 

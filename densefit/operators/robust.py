@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from densefit.errors import InvalidInputError
-from densefit.functions.factors import RANK_TOLERANCE
+from densefit.functions.factors import RANK_TOLERANCE, unit_columns
 from densefit.models import LinearModel
 from densefit.operators.blocks import Blocks
 from densefit.operators.gradient_descent import sample_blocks
@@ -73,10 +73,8 @@ def fit_huber(
 
 def _orthonormalizer(summary: Summary) -> np.ndarray:
     """The matrix that turns the columns ``[1, features]`` into orthonormal ones with the same span."""
-    inputs = summary.factor[:, :-1]
-    lengths = np.linalg.norm(inputs, axis=0)
-    lengths = np.where(lengths > 0, lengths, 1.0)
-    _, singular, directions = np.linalg.svd(inputs / lengths, full_matrices=False)
+    units, lengths = unit_columns(summary.factor[:, :-1])
+    _, singular, directions = np.linalg.svd(units, full_matrices=False)
     kept = singular > RANK_TOLERANCE
     return directions[kept].T / singular[kept] / lengths[:, None]
 

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from densefit.errors import InvalidInputError
-from densefit.frames import collect_bounded, local_frame
+from densefit.errors import InvalidInputError, ModelTooLargeError
+from densefit.frames import local_frame, max_model_rows
 from densefit.functions.matrices import to_matrix
-from densefit.functions.randomness import seeded_hash, uniform
+from densefit.functions.randomness import uniform
 from densefit.operators.assignment import assign_clusters, point_errors
-from densefit.operators.partitioning import top_per_group
+from densefit.operators.partitioning import top_per_group, top_rows
 
 
 class Draw(NamedTuple):
@@ -58,7 +58,9 @@ def draw_points(points: DataFrame, dim: int, k: int, runs: int, seed: int, id_co
     slot_of: dict[int, int] = {}
     tickets = (np.random.default_rng([seed, run]).choice(n, k, replace=False).tolist() for run in range(runs))
     slots = np.array([[slot_of.setdefault(ticket, len(slot_of)) for ticket in drawn] for drawn in tickets])
-    pool = _lowest(points, seeded_hash(seed, id_col), len(slot_of), dim, id_col)
+    # The odds that fewer than the wanted points fall below this bound are less than one in 10^40.
+    chance = uniform(seed, id_col)
+    pool = _lowest(points.where(chance < (2 * len(slot_of) + 200) / n), chance, len(slot_of), dim, id_col)
     return Draw(pool.ids[slots], pool.features[slots])
 
 
@@ -72,13 +74,13 @@ def spread_out_centers(
     Centers repeat only if there are fewer than ``k`` different points.
     """
     points = points.select(id_col, "features")
-    pool = _lowest(points, seeded_hash(seed, id_col), k, dim, id_col)
+    pool = _lowest(points, uniform(seed, id_col), k, dim, id_col)
     _require_points(len(pool.ids), k)
     for number in range(passes):
         apart = point_errors(points, pool.features)
         # The lowest of these keys are a weighted draw without replacement (Efraimidis and Spirakis, 2006).
         key = F.try_divide(-F.log1p(-uniform(seed, F.lit(number), id_col)), F.col("distance") ** 2)
-        drawn = _lowest(apart, key.asc_nulls_last(), 2 * k, dim, id_col)
+        drawn = _lowest(apart, key, 2 * k, dim, id_col)
         fresh = ~np.isin(drawn.ids, pool.ids)
         pool = Draw(np.append(pool.ids, drawn.ids[fresh]), np.vstack([pool.features, drawn.features[fresh]]))
 
@@ -105,9 +107,11 @@ def _thin_out(candidates: np.ndarray, weights: np.ndarray, k: int, random: np.ra
     return (chosen + sorted(set(range(len(candidates))) - set(chosen)))[:k]
 
 
-def _lowest(points: DataFrame, key, count: int, dim: int, id_col: str) -> Draw:
-    first = points.orderBy(key, id_col).select(id_col, "features").limit(count)
-    table = collect_bounded(first, dim + 1, "starting centers")
+def _lowest(points: DataFrame, key: Column, count: int, dim: int, id_col: str) -> Draw:
+    if count > max_model_rows(dim + 1):
+        raise ModelTooLargeError(f"{count:,} starting centers are too many to hold")
+    keyed = points.select(id_col, "features", key.alias("_key"))
+    table = top_rows(keyed, [F.asc_nulls_last("_key"), id_col], count).toArrow()
     return Draw(table[id_col].to_numpy(), to_matrix(table["features"], dim))
 
 

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.columns import as_column
 from densefit.functions.moments import Line, pair_moments
-from densefit.functions.vectors import as_column, is_finite
+from densefit.functions.vectors import is_finite
 
 LINE_REPORT = ("slope", "intercept", "r2", "se_slope", "se_intercept", "sst", "sse", "ssr")
 

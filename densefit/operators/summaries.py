@@ -23,10 +23,7 @@ from densefit.frames import collect_bounded
 from densefit.functions.factors import centered_squares, reduce_stacks, solve, triangular_factors
 from densefit.models import LinearModel
 from densefit.operators.features import valid_samples
-
-# A huge group has factors in every partition. They are first merged in lanes of this many partitions, so
-# that what one task receives doesn't grow with the data.
-PARTITIONS_PER_LANE = 4096
+from densefit.operators.partitioning import lane
 
 
 @dataclass(frozen=True)
@@ -128,8 +125,7 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType
 def _merged_in_lanes(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
     row = F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>"), F.array("label"))
     stacks = valid_samples(samples, dim).select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
-    lane = F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE)
-    partials = _reduce(stacks, dim, by).withColumn("_lane", lane).repartition(*by, "_lane").drop("_lane")
+    partials = _reduce(stacks, dim, by).withColumn("_lane", lane()).repartition(*by, "_lane").drop("_lane")
     return _reduce(partials.sortWithinPartitions(*by) if by else partials, dim, by)
 
 
@@ -142,7 +138,7 @@ def _collect(samples: DataFrame, dim: int, by: Sequence[str]) -> dict[tuple, Sum
     lanes = collect_bounded(_merged_in_lanes(samples, dim, by), (dim + 2) ** 2, "regression summaries")
     factors = triangular_factors(lanes["factor"].combine_chunks(), dim + 2)
     summaries: dict[tuple, Summary] = {}
-    for lane, factor in zip(lanes.drop_columns("factor").to_pylist(), factors):
-        key = tuple(lane[name] for name in by)
-        summaries[key] = summaries.get(key, Summary.empty(dim)) + Summary(lane["n"], factor)
+    for row, factor in zip(lanes.drop_columns("factor").to_pylist(), factors):
+        key = tuple(row[name] for name in by)
+        summaries[key] = summaries.get(key, Summary.empty(dim)) + Summary(row["n"], factor)
     return summaries

@@ -1,6 +1,6 @@
 -- Every point's nearest live center; null for an invalid point.
 WITH valid AS MATERIALIZED (
-    SELECT * FROM points
+    SELECT * REPLACE (list_filter(features, lambda v: isfinite(v)) AS features) FROM points
     WHERE len(features) = 16 AND len(list_filter(features, lambda v: isfinite(v))) = 16
 ), assigned AS (
     SELECT valid.*, cluster_no, center, list_distance(features, center) AS distance

@@ -1,6 +1,6 @@
 -- Every valid point's two nearest codebook centers.
 WITH valid AS MATERIALIZED (
-    SELECT * FROM points
+    SELECT * REPLACE (list_filter(features, lambda v: isfinite(v)) AS features) FROM points
     WHERE len(features) = 16 AND len(list_filter(features, lambda v: isfinite(v))) = 16
 ), measured AS (
     SELECT point_id, {'distance': list_distance(features, center), 'cluster_no': cluster_no} AS candidate

@@ -1,6 +1,6 @@
 -- The center and spread of each stored cluster.
 WITH valid AS MATERIALIZED (
-    SELECT * FROM points
+    SELECT * REPLACE (list_filter(features, lambda v: isfinite(v)) AS features) FROM points
     WHERE len(features) = 16 AND len(list_filter(features, lambda v: isfinite(v))) = 16
 ), stored AS (
     SELECT point_id, cluster_no FROM assignment_log

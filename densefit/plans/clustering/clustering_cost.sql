@@ -1,6 +1,6 @@
 -- The total distance of the valid points to each center set.
 WITH valid AS MATERIALIZED (
-    SELECT * FROM points
+    SELECT * REPLACE (list_filter(features, lambda v: isfinite(v)) AS features) FROM points
     WHERE len(features) = 16 AND len(list_filter(features, lambda v: isfinite(v))) = 16
 ), nearest AS (
     SELECT center_set, unnest(min({'distance': list_distance(features, center), 'cluster_no': cluster_no}))

@@ -1,6 +1,6 @@
 -- The first ten valid points of each set that has ten.
 WITH valid AS MATERIALIZED (
-    SELECT * FROM points
+    SELECT * REPLACE (list_filter(features, lambda v: isfinite(v)) AS features) FROM points
     WHERE len(features) = 16 AND len(list_filter(features, lambda v: isfinite(v))) = 16
 ), leading_points AS (
     SELECT *, row_number() OVER (PARTITION BY set_id ORDER BY point_id) AS place

@@ -14,8 +14,9 @@ from densefit.operators.codebook import fit_codebook, fit_minibatch_kmeans
 from densefit.operators.features import Standardizer, by_dimension, valid_points
 from densefit.operators.grouped_kmeans import fit_kmeans_by_group
 from densefit.operators.kmeans import fit_kmeans, trace_kmeans
+from densefit.operators.model_selection import compare_local_fits
 from densefit.operators.seeding import first_k_points
-from densefit.operators.summaries import Summary, summarize_by
+from densefit.operators.summaries import summarize_by
 from densefit.plans import inputs
 from densefit.plans.inputs import POINT_DIM, SAMPLE_DIM, SEED
 from densefit.sources.model_files import save_model_table
@@ -75,21 +76,13 @@ def cluster_then_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one regression per cluster of samples beats a single regression on them all."""
     samples = inputs.samples(spark, data_dir)
     clustering = fit_kmeans(samples, first_k_points(samples, SAMPLE_DIM, 4, "sample_id"))
-    summaries = summarize_by(clustering.assignments, SAMPLE_DIM, "cluster_no")
-    overall = sum(summaries.values(), Summary.empty(SAMPLE_DIM)).fit(fit_intercept=True).model
-
-    def describe(number: int, summary: Summary) -> tuple:
-        local, global_mse = summary.fit(fit_intercept=True), summary.mse(overall)
-        # With no more samples than coefficients, a cluster's own fit says nothing, and the overall one stands in.
-        model, local_mse = (local.model, min(local.mse, global_mse)) if local.n > SAMPLE_DIM + 1 else (overall, None)
-        center = clustering.model.centers[number]
-        return number, center, model.weights, model.intercept, summary.n, local_mse, global_mse
-
-    clusters = local_frame(
-        spark,
-        [describe(number, summary) for number, summary in sorted(summaries.items())],
-        f"{CENTERS_SCHEMA}, {MODEL_SCHEMA}, n long, local_mse double, global_mse double",
-    )
+    fits = compare_local_fits(summarize_by(clustering.assignments, SAMPLE_DIM, "cluster_no"), SAMPLE_DIM)
+    rows = [
+        (number, clustering.model.centers[number], model.weights, model.intercept, *errors)
+        for number, (model, *errors) in fits.items()
+    ]
+    schema = f"{CENTERS_SCHEMA}, {MODEL_SCHEMA}, n long, local_mse double, global_mse double"
+    clusters = local_frame(spark, rows, schema)
     save_model_table(clusters, new_folder(spark, "cluster_then_regress"))
     return clusters.select("cluster_no", "n", "local_mse", "global_mse")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from densefit.frames import double_columns, local_frame
 from densefit.functions.text import strip
 from densefit.operators import kmeans
+from densefit.operators.labels import majority_names
 from densefit.plans import inputs
 from densefit.plans.inputs import MEASURE_DIM, SEED
 from densefit.sources.model_files import save_centers
@@ -51,9 +52,7 @@ def cluster_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned = kmeans.Clustering(points, kmeans.best_run(_restarts(points)).model).assignments.drop("features")
     counts = assigned.groupBy("cluster_no", "class_name").agg(F.count("*").alias("n_points"))
     counts = write_table(counts, new_folder(spark, "cluster_class_agreement"))
-
-    majority = F.min_by("class_name", F.struct(-F.col("n_points"), "class_name")).alias("cluster_class")
-    one_name_per_cluster = counts.where(F.isnotnull("class_name")).groupBy("cluster_no").agg(majority)
+    one_name_per_cluster = majority_names(counts, "class_name").withColumnRenamed("majority", "cluster_class")
     named = assigned.join(F.broadcast(one_name_per_cluster), "cluster_no", "left")
     return named.select("line_id", "class_name", "cluster_no", "cluster_class")
 

@@ -2,31 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from densefit.frames import local_frame
+from densefit.jobs.clustering import seed_each_set
 from densefit.operators import seeding
 from densefit.operators.features import by_dimension
 from densefit.plans import inputs
 from densefit.plans.inputs import POINT_DIM, SEED
 from densefit.sources.tables import read_table
-from densefit.sources.workspace import materialize, new_folder, write_table
+from densefit.sources.workspace import new_folder
 
 K = 10
 
 
 def first_k_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten valid points of every set as its centers. Sets with fewer are listed in ``short_sets``."""
-    folder = new_folder(spark, "first_k_centers")
-    first = seeding.first_k_centers(inputs.points(spark, data_dir), K, "point_id", ["set_id"])
-    first = materialize(first.withColumn("n_points", F.count("*").over(Window.partitionBy("set_id"))), "first-points")
-
-    sets = read_table(spark, data_dir, "points").select("set_id").distinct()
-    sizes = sets.join(first.where(F.col("cluster_no") == 0).select("set_id", "n_points"), "set_id", "left")
-    write_table(sizes.fillna(0).where(F.col("n_points") < K), f"{folder}/short_sets")
-
-    centers = write_table(first.where(F.col("n_points") == K).drop("n_points"), f"{folder}/centers")
+    points, folder = read_table(spark, data_dir, "points"), new_folder(spark, "first_k_centers")
+    centers = seed_each_set(points, folder, POINT_DIM, K, "set_id", "point_id")
     coordinates = by_dimension(centers, POINT_DIM, coordinate="center")
     return coordinates.select("set_id", "cluster_no", "dim", "point_id", "coordinate")
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from densefit.frames import collect_bounded
-from densefit.functions.matrices import to_matrix
 from densefit.functions.text import join_fixed_decimals
 from densefit.functions.vectors import components
 from densefit.jobs.convert import convert_packed_to_text
@@ -17,7 +15,7 @@ from densefit.operators.partitioning import spread
 from densefit.operators.seeding import first_k_points
 from densefit.plans import inputs
 from densefit.plans.inputs import MEASURE_DIM, PACKED_DIM, POINT_DIM
-from densefit.sources.packed import PackedSet, decode_payloads, read_binary_points
+from densefit.sources.packed import PackedSet, centers_of_payloads, decode_payloads, read_binary_points
 from densefit.sources.packed_writer import write_binary_copies, write_binary_points
 from densefit.sources.parsers import parse_delimited
 from densefit.sources.quarantine import write_screened
@@ -86,14 +84,8 @@ def export_packed_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_center_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each center file starts with ten usable centers, and how well those fit the packed points."""
     files = read_table(spark, data_dir, "center_files")
-    leading = valid_points(decode_payloads(files, PACKED_DIM), PACKED_DIM).where(F.col("id") < K)
-    per_file = leading.groupBy("file_name").agg(F.flatten(F.collect_list("features")).alias("values"))
-    usable = collect_bounded(per_file.where(F.array_size("values") == K * PACKED_DIM), K * PACKED_DIM, "center files")
-    centers = to_matrix(usable["values"], K * PACKED_DIM).reshape(-1, K, PACKED_DIM)
-
     records = decode_payloads(spread(read_table(spark, data_dir, "point_files")), PACKED_DIM)
-    points = valid_points(records, PACKED_DIM)
-    costs = compare_center_sets(points, dict(zip(usable["file_name"].to_pylist(), centers)))
+    costs = compare_center_sets(valid_points(records, PACKED_DIM), centers_of_payloads(files, K, PACKED_DIM))
     return files.join(costs, F.col("file_name") == F.col("center_set"), "left").select(
         "file_name", F.isnotnull("center_set").alias("usable"), "n", "sum_distance", "sum_squared_distance"
     )

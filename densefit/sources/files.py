@@ -1,4 +1,4 @@
-"""Direct file access, for the byte ranges and small state files that Spark has no reader for.
+"""Direct file access, for the listings, byte ranges and raw files that Spark has no source or sink for.
 
 It goes through ``pyarrow.fs``, which works the same in the application and in tasks.
 """

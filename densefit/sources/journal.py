@@ -4,44 +4,60 @@ from __future__ import annotations
 
 import json
 import logging
-import re
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 from densefit.errors import ProgressMismatchError
-from densefit.sources.files import data_files, locate, qualify, read_whole, write_whole
 
 log = logging.getLogger(__name__)
 
 
 class Journal:
-    """An append-only list of records with one writer at a time. A half-written record doesn't count."""
+    """An append-only list of records with one writer at a time. A half-written record doesn't count.
+
+    It uses the session's Hadoop file system, and so works wherever Spark itself can write.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._system, self._folder = locate(qualify(spark, path))
+        self._folder, self._path = path, spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._known_length: int | None = None
 
     def append(self, record: dict) -> None:
-        self._system.create_dir(self._folder)
-        number = max(self._numbers(), default=0) + 1
-        write_whole(self._system, self._folder, f"{number:09d}.json", json.dumps(record).encode())
+        draft = self._path(f"{self._folder}/_draft-{uuid.uuid4().hex}")
+        with closing(self._system.create(draft)) as stream:
+            stream.write(json.dumps(record).encode())
+        if not self._system.rename(draft, self._record(self._length() + 1)):
+            raise OSError(f"could not add a record to {self._folder}")
 
     def newest_first(self) -> Iterator[dict]:
-        for number in sorted(self._numbers(), reverse=True):
-            path = f"{self._folder}/{number:09d}.json"
+        for number in range(self._length(), 0, -1):
+            with closing(self._system.open(self._record(number))) as stream:
+                content = stream.readAllBytes()
             try:
-                record = json.loads(read_whole(self._system, path))
+                record = json.loads(content)
             except ValueError:
-                log.warning("ignoring the incomplete record %s", path)
+                log.warning("ignoring the incomplete record %d in %s", number, self._folder)
             else:
                 yield record
 
     def latest(self) -> dict | None:
         return next(self.newest_first(), None)
 
-    def _numbers(self) -> list[int]:
-        names = (file.base_name for file in data_files(self._system, self._folder))
-        return [int(name[:9]) for name in names if re.fullmatch(r"\d{9}\.json", name)]
+    def _record(self, number: int):
+        return self._path(f"{self._folder}/{number:09d}.json")
+
+    def _length(self) -> int:
+        """The last record's number. The folder is listed only once; later records follow without gaps."""
+        if self._known_length is None:
+            records = self._system.globStatus(self._path(f"{self._folder}/{'[0-9]' * 9}.json"))
+            self._known_length = int(records[-1].getPath().getName()[:9]) if records else 0
+        while self._system.exists(self._record(self._known_length + 1)):
+            self._known_length += 1
+        return self._known_length
 
 
 class Progress:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyarrow.fs import FileType
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
-from densefit.models import CENTERS_SCHEMA, MODEL_SCHEMA, LinearModel, centers_frame
-from densefit.sources.files import locate, qualify
+from densefit.models import CENTERS_SCHEMA, LinearModel, centers_frame
 
 
 def save_linear_model(spark: SparkSession, model: LinearModel, path: str, overwrite: bool = False) -> None:
@@ -17,11 +16,10 @@ def save_linear_model(spark: SparkSession, model: LinearModel, path: str, overwr
 
 def load_linear_model(spark: SparkSession, path: str) -> LinearModel:
     """Load a folder written by :func:`save_linear_model` or by MLlib's ``LinearRegressionModel.save``."""
-    system, inner = locate(qualify(spark, path))
-    if system.get_file_info(f"{inner}/data").type == FileType.Directory:
-        saved = spark.read.parquet(f"{path}/data")
-        return LinearModel.from_frame(saved.withColumn("weights", vector_to_array("weights")))
-    return LinearModel.from_frame(spark.read.schema(MODEL_SCHEMA).parquet(path))
+    saved = spark.read.parquet(path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    if not isinstance(saved.schema["weights"].dataType, ArrayType):
+        saved = saved.withColumn("weights", vector_to_array("weights"))
+    return LinearModel.from_frame(saved)
 
 
 def save_centers(spark: SparkSession, centers: np.ndarray, path: str, overwrite: bool = False) -> None:

@@ -21,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.frames import local_frame
+from densefit.frames import collect_bounded, local_frame
 from densefit.functions.matrices import held_back, to_vectors
-from densefit.functions.vectors import OK, vector_status
+from densefit.functions.vectors import OK, is_valid_vector, vector_status
+from densefit.models import split_center_sets
 from densefit.operators.ordering import running_total
 from densefit.sources.files import list_files, locate, read_whole
 from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
+from densefit.sources.workspace import checkpoint
 
 BYTES_PER_VALUE = 8
 MAX_BYTES_PER_TASK = 128 << 20
+MAX_FILES_PER_TASK = 4096
 MIN_ROWS_PER_TASK = 4096
 ROWS_PER_BATCH = 10_000
 
@@ -48,13 +51,14 @@ def double_type(big_endian: bool) -> str:
 class PackedSet:
     """The files of a packed point set with their row numbers; ``count`` records in all.
 
-    The bytes lie in the files of ``folder``, or else in a ``payload`` column of ``payloads``.
+    The bytes lie in the ``file_count`` files of ``folder``, or else in a ``payload`` column of ``payloads``.
     """
 
     files: DataFrame
     dim: int
     count: int
     folder: str | None = None
+    file_count: int = 0
     payloads: DataFrame | None = None
 
     @classmethod
@@ -76,7 +80,7 @@ class PackedSet:
             files = files.withColumn("big_endian", F.coalesce("big_endian", unlisted))
         else:
             files = files.withColumn("big_endian", F.lit(big_endian))
-        return cls(_check_files(files, dim), dim, count, folder=folder)
+        return cls(_check_files(files, dim), dim, count, folder=folder, file_count=len(sizes))
 
     @classmethod
     def from_payloads(cls, payloads: DataFrame, dim: int) -> PackedSet:
@@ -105,18 +109,21 @@ class PackedSet:
         pieces = self._pieces(start, max(start, stop))
         folder = self.folder
         if folder is None:
-            return pieces.mapInArrow(lambda batches: held_back(decode(batches)), schema)
+            return checkpoint(pieces).mapInArrow(lambda batches: held_back(decode(batches)), schema)
         # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
         # Coming from an RDD, their size counts as unknown.
         pieces = pieces.sparkSession.createDataFrame(pieces.rdd, pieces.schema, verifySchema=False)
         return pieces.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
 
+    def _rows_per_task(self, rows: int) -> int:
+        even_share = math.ceil(rows / self.files.sparkSession.sparkContext.defaultParallelism)
+        by_bytes = MAX_BYTES_PER_TASK // _record_bytes(self.dim)
+        by_files = MAX_FILES_PER_TASK * self.count // max(self.file_count, 1)
+        return max(min(max(even_share, MIN_ROWS_PER_TASK), by_bytes, by_files), 1)
+
     def _pieces(self, start: int, stop: int) -> DataFrame:
         """The byte ranges that hold rows ``start`` to ``stop``, dealt to tasks in row order."""
-        record_bytes = _record_bytes(self.dim)
-        even_share = math.ceil((stop - start) / self.files.sparkSession.sparkContext.defaultParallelism)
-        per_task = min(max(even_share, MIN_ROWS_PER_TASK), max(MAX_BYTES_PER_TASK // record_bytes, 1))
-
+        record_bytes, per_task = _record_bytes(self.dim), self._rows_per_task(stop - start)
         low = F.greatest("first_id", F.lit(start))
         high = F.least(F.col("first_id") + F.col("records"), F.lit(stop))
         files = good_rows(self.files).where(low < high)
@@ -175,6 +182,14 @@ def decode_payloads(payloads: DataFrame, dim: int) -> DataFrame:
     return pieces.mapInArrow(lambda batches: held_back(_decode_points(batches, dim)), POINTS_SCHEMA)
 
 
+def centers_of_payloads(payloads: DataFrame, k: int, dim: int) -> dict[str, np.ndarray]:
+    """The first ``k`` records of each center file that is readable and starts with that many finite ones."""
+    leading = decode_payloads(payloads, dim).where((F.col("id") < k) & is_valid_vector("features", dim))
+    centers = collect_bounded(leading.toDF("cluster_no", "file_name", "center"), dim, "centers")
+    found = split_center_sets(centers, "file_name", dim)
+    return {name: matrix for name, matrix in found.items() if np.isfinite(matrix).sum() == k * dim}
+
+
 def _record_bytes(dim: int) -> int:
     if dim < 1:
         raise ValueError("dim must be at least 1")

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.columns import computed_once
 from densefit.functions.text import is_blank, parse_decimals, split_fields, split_tokens, strip
 from densefit.functions.vectors import OK, is_valid_vector
 
@@ -62,8 +63,7 @@ def parse_delimited(lines: DataFrame, dim: int, sep: str = ",") -> DataFrame:
 def _parse_numbers(
     lines: DataFrame, tokens: Column, count: int, exact: bool = False, padded: bool = False
 ) -> DataFrame:
-    # Exploding a one-element array keeps later filters above the parse; pushed below, they would repeat it.
-    numbers = F.explode(F.array(parse_decimals(F.slice("_tokens", 1, count), padded)))
+    numbers = computed_once(parse_decimals(F.slice("_tokens", 1, count), padded))
     found = F.array_size("_tokens")
     status = (
         F.when(F.lit(exact) & (found > count), "too_many")

@@ -18,6 +18,7 @@ from densefit.models import LinearModel, center_matrix, centers_frame
 from densefit.operators.assignment import Centers, assign_clusters
 from densefit.operators.cluster_stats import cluster_totals
 from densefit.operators.features import valid_points, valid_samples
+from densefit.operators.partitioning import without_nearby_copies
 from densefit.operators.scoring import residuals
 from densefit.operators.series import valid_pairs
 from densefit.operators.simple_ols import line_statistics
@@ -55,8 +56,8 @@ def daily_model_error(
 
 def running_lines(pairs: DataFrame, by: Sequence[str], id_col: str = "id") -> DataFrame:
     """Each series' ``slope``, ``intercept`` and ``r2`` so far. A pair that is delivered again counts once."""
-    first_deliveries = valid_pairs(pairs).select(id_col, *by, "x", "y").dropDuplicates([id_col])
-    return line_statistics(first_deliveries, ["slope", "intercept", "r2"], by=by)
+    deliveries = without_nearby_copies(valid_pairs(pairs).select(id_col, *by, "x", "y"), id_col)
+    return line_statistics(deliveries.dropDuplicates([id_col]), ["slope", "intercept", "r2"], by=by)
 
 
 def _dated(rows: DataFrame) -> DataFrame:

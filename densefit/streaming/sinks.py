@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from densefit.settings import preferring
 from densefit.sources.keyed_table import KeyedTable
 from densefit.sources.quarantine import VERDICT, with_verdict
 
@@ -35,18 +33,5 @@ def append_screened(rows: DataFrame, path: str, every: str | None = None) -> Str
 def upsert_updates(aggregate: DataFrame, table: KeyedTable, every: str | None = None) -> StreamingQuery:
     """Upsert the groups that each batch changes. A replayed batch writes the same values again."""
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    with _defaults(aggregate.sparkSession, DISK_STATE_SETTINGS):
+    with preferring(aggregate.sparkSession, DISK_STATE_SETTINGS):
         return start(writer, table.path, every)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream keeps those it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

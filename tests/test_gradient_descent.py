@@ -57,7 +57,7 @@ def test_a_restart_carries_on_from_the_last_whole_record(corners, tmp_path):
         train(step=0.5)
     resumed = train()
     assert (resumed.iterations, resumed.weights) == (22, pytest.approx([3.057445309, 3.939236383]))
-    assert len(list(tmp_path.iterdir())) == 23
+    assert len(list(tmp_path.glob("*.json"))) == 23
 
 
 def test_a_step_that_overflows_has_no_error(corners):

@@ -9,6 +9,7 @@ import pytest
 
 import densefit
 from densefit.cli import main
+from densefit.jobs.clustering import seed_each_set
 from densefit.jobs.convert import convert_packed_to_text, export_assignments, ingest_packed
 from densefit.sources.packed import PackedSet
 from densefit.sources.quarantine import ScreenedTable
@@ -123,3 +124,10 @@ def test_an_export_counts_what_it_could_not_pair(spark, output):
     coverage = export_assignments(points_frame(spark, [[0.5], [1.5], [2.5]]), labels, str(output))
     assert_rows(coverage, [(1, 2, 1)])
     assert folder_bytes(output / "assignments") == b"1\t1.5\t7\n"
+
+
+def test_sets_with_too_few_valid_points_are_listed_instead_of_seeded(spark, output):
+    rows = [(5, 1, [5.0]), (3, 1, None), (4, 1, [4.0]), (9, 1, [9.0]), (6, 2, [6.0]), (7, 3, [math.nan])]
+    points = spark.createDataFrame(rows, "id long, g long, features array<double>")
+    assert_rows(seed_each_set(points, str(output), 1, 2, "g"), [(1, 0, 4, [4]), (1, 1, 5, [5])])
+    assert_rows(spark.read.parquet(f"{output}/short_sets"), [(2, 1), (3, 0)])

@@ -94,7 +94,7 @@ def test_a_restart_carries_on_after_the_last_whole_round(spark, tmp_path):
             fit(**changed)
     resumed, unbroken = fit(), brute.kmeans(points, start, max_iter=6)
     np.testing.assert_allclose(resumed.centers, unbroken.centers)
-    assert resumed.rounds == unbroken.rounds == len(list(tmp_path.iterdir())) - 1
+    assert resumed.rounds == unbroken.rounds == len(list(tmp_path.glob("*.json"))) - 1
 
 
 @pytest.mark.parametrize("limit, sets_per_wave", [(None, 100), (50, 100), (50, 2), (1, 100)])

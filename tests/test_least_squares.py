@@ -88,6 +88,12 @@ def test_groups_of_any_size_are_fitted_alone(spark, configure):
     assert_rows(fits.select("g", "n", "status", "weights", "r2"), expected)
 
 
+def test_extreme_values_in_one_group_do_not_fail_the_others(spark):
+    x = [[1e200], [2e200], [1e-200], [2e-200], *[[1.7e308]] * 9]
+    fits = densefit.fit_ols_by_group(samples_frame(spark, x, [1, 2, 1, 2] + [1] * 9, [0, 0, 1, 1] + [2] * 9), 1, ["g"])
+    assert_rows(fits.select("g", "weights"), [(0, [1e-200]), (1, [1e200]), (2, None)], absolute=0)
+
+
 def test_models_are_scored_only_if_usable_and_ties_go_to_the_first_name(spark, corners):
     rows = [("b", [3.0, 4.0], 0.0), ("B", [3.0, 4.0], 0.0), ("zero", [0.0, 0.0], 0.0)]
     rows += [("short", [1.0], 0.0), ("wild", [math.nan, 1.0], 0.0), ("off", [2.5, 3.5], math.inf)]

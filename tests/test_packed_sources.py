@@ -127,6 +127,14 @@ def test_centers_are_the_first_records_and_must_be_usable(spark, tmp_path):
         densefit.read_binary_points(spark, str(file), 4, True)
 
 
+def test_only_center_files_that_start_with_enough_finite_records_count(spark):
+    payloads = {"good": [1, 2, math.nan], "short": [1], "gap": [math.inf, 2, 3], "empty": []}
+    rows = [(name, False, np.array(values, "<f8").tobytes()) for name, values in payloads.items()]
+    files = spark.createDataFrame([*rows, *FILES[1:4]], "file_name string, big_endian boolean, payload binary")
+    assert {name: own.tolist() for name, own in packed.centers_of_payloads(files, 2, 1).items()} == {"good": [[1], [2]]}
+    assert packed.centers_of_payloads(files.limit(0), 2, 1) == {}
+
+
 def test_generated_points_depend_on_the_seed_alone(spark):
     few, many, other = (
         densefit.generate_points(spark, 200, 3, seed, partitions).collect()

@@ -7,18 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import densefit
 from densefit.operators import ordering, partitioning
+from densefit.operators.quantiles import group_percentiles
 from densefit.plans import inputs
 from densefit.plans.clustering import quality
 from densefit.plans.formats import text
 from densefit.plans.regression import series
 from densefit.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
-from tests.support import assert_rows, plan_of
+from tests import brute_force as brute
+from tests.support import assert_rows, plan_of, samples_frame
 
 
 def test_assignment_needs_no_shuffle_and_one_trip_to_python(spark, data):
     recent = inputs.live_assignments(spark, data.path).where(inputs.in_second_load())
-    plan = plan_of(recent.select("cluster_no", "distance"))
+    plan = plan_of(recent.where("cluster_no > 1").select("cluster_no", "distance"))
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
     assert "GreaterThanOrEqual(arrived_at" in plan
@@ -50,6 +53,31 @@ def test_a_hot_group_is_joined_in_many_tasks(spark, monkeypatch, configure):
     assert np.bincount([row.task for row in joined if row.g is None]).max() < 2000
 
 
+def test_copies_are_thinned_out_without_a_shuffle(spark):
+    rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 1000 = 1, id, 0) AS id")
+    thinned = partitioning.without_nearby_copies(rows, "id")
+    assert_rows(thinned, zip([0, 0, 0, *range(1, 9000, 1000)]))
+    assert "Exchange" not in plan_of(thinned)
+
+
+def test_merging_lane_by_lane_gives_the_same_results(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "PARTITIONS_PER_LANE", 2)
+    random = np.random.default_rng(0)
+    groups = random.permutation(np.repeat(np.arange(5), [1, 7, 300, 1700, 30_000]))
+    x, y = random.normal(size=(len(groups), 2)), np.sort(random.exponential(size=len(groups)))
+    samples = samples_frame(spark, x, y, groups.tolist()).repartitionByRange(7, "id")
+
+    for row in group_percentiles(samples, "label", ["g"], [50, 90, 99]).collect():
+        own = y[groups == row.g]
+        assert (row.n, row.maximum) == (len(own), own.max())
+        for percent in (50, 90, 99):
+            brute.assert_percentile(own, row[f"p{percent}"], percent / 100)
+    assert [row.label for row in partitioning.top_rows(samples, [F.desc("label")], 5).collect()] == list(y[:-6:-1])
+    assert densefit.fit_multiple_ols(samples, 2).model.weights == pytest.approx(brute.least_squares(x, y))
+    fits = densefit.fit_ols_by_group(samples, 2, ["g"]).where("g > 0").select("g", "weights")
+    assert_rows(fits, [(g, brute.least_squares(x[groups == g], y[groups == g])) for g in range(1, 5)])
+
+
 def test_rows_are_numbered_without_gaps_whatever_their_keys(spark):
     keys = sorted({-(2**63), 2**63 - 1, *np.random.default_rng(0).integers(-(10**15), 10**15, 700).tolist()})
     rows = spark.createDataFrame([(key, place % 3) for place, key in enumerate(keys)][::-1], "key long, w long")

@@ -3,7 +3,6 @@ from datetime import date, timedelta
 from fractions import Fraction
 
 import numpy as np
-import pytest
 
 import densefit
 from densefit.operators.series import compare_with_parabola, line_outliers, predict_from_lines, rolling_lines
