@@ -14,6 +14,7 @@ import numpy as np
 from densefit.functions.matrices import positions_by_label
 from densefit.functions.nearest import (
     SCORE_ERROR,
+    live_clusters,
     nearest_center,
     nearest_centers,
     paired_distances,
@@ -25,7 +26,7 @@ PIVOT_ROUNDS = 6
 
 class CenterCells:
     def __init__(self, centers: np.ndarray):
-        numbers = np.flatnonzero(~np.isnan(centers[:, 0]))
+        numbers = live_clusters(centers)
         self._origin = centers[numbers].mean(axis=0)
         shifted = centers[numbers] - self._origin
         self._pivots, cell_of = _cluster(shifted, max(math.isqrt(len(numbers) // 3), 1))

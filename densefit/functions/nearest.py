@@ -20,9 +20,17 @@ SCORES_PER_CHUNK = 1 << 17
 # A generous bound on a score's rounding error, relative to the squared lengths that went into it.
 SCORE_ERROR = 1e-10
 
+# A squared distance below this share of those lengths has lost too many digits to be taken from a score.
+CANCELLED = 1e-5
+
 UNREACHABLE_SCORE = np.finfo(np.float64).max / 4
 
 
+def live_clusters(centers: np.ndarray) -> np.ndarray:
+    """The numbers of the clusters that have a center."""
+    return np.flatnonzero(~np.isnan(centers[:, 0]))
+
+
 def paired_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Distances along the last axis, added up in dimension order so that equal inputs give equal bits."""
     with np.errstate(over="ignore"):
@@ -38,7 +46,7 @@ def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray,
 
 def nearest_centers(points: np.ndarray, centers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's ``count`` nearest cluster numbers and their distances, nearest first."""
-    eligible = np.flatnonzero(~np.isnan(centers[:, 0]))
+    eligible = live_clusters(centers)
     if count == 1:
         eligible = eligible[_first_copies(centers[eligible])]
     centers = centers[eligible]
@@ -76,6 +84,21 @@ def sums_by_nearest(points: np.ndarray, center_sets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def distance_totals(points: np.ndarray, center_sets: np.ndarray) -> np.ndarray:
+    """For each of a stack of center sets, the sum of the distances to its nearest center and of their squares."""
+    sets, k, dim = center_sets.shape
+    totals = np.zeros((sets, 2))
+    with np.errstate(over="ignore", invalid="ignore"):
+        lifted, weights, norms = _scoring_terms(points, center_sets.swapaxes(0, 1).reshape(-1, dim))
+        for chunk in _chunks(len(points), k * sets):
+            squares = (weights @ lifted[chunk].T).reshape(k, sets, -1).min(axis=0) + norms[chunk]
+            number, row = np.nonzero(~(squares > CANCELLED * norms[chunk]))
+            measured = paired_distances(points[chunk][row, None], center_sets[number])
+            squares[number, row] = np.square(np.fmin.reduce(measured, axis=1))
+            totals += np.column_stack([np.sqrt(squares).sum(axis=1), squares.sum(axis=1)])
+    return totals
+
+
 def _pick(scores: np.ndarray, norms: np.ndarray, points: np.ndarray, centers: np.ndarray, count: int):
     """The positions of each point's nearest centers, from their scores where those leave no doubt."""
     rows = np.arange(len(scores))

@@ -86,15 +86,14 @@ def resumable_gradient_descent(
     iterations: int = 100,
     pause_after: int | None = None,
 ) -> DataFrame | None:
-    """Train with every iteration saved to ``progress``, carrying on from what an earlier run left there.
+    """Train while saving to ``progress``, carrying on from what an earlier run left there.
 
     Once training has ended it publishes like :func:`gradient_descent`. While it is paused, returns ``None``.
     """
     descent = fit_gradient_descent(
         samples, dim, iterations, step, progress_path=f"{output_path}/progress", pause_after=pause_after
     )
-    has_ended = descent.converged or descent.diverged or descent.iterations == iterations
-    return _publish(descent, samples, output_path) if has_ended else None
+    return _publish(descent, samples, output_path) if descent.is_finished(iterations) else None
 
 
 def _publish(descent: Descent, samples: DataFrame, output_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from densefit.frames import local_frame, max_model_rows
 from densefit.functions.cells import CenterCells
 from densefit.functions.columns import computed_once
 from densefit.functions.matrices import to_matrix
-from densefit.functions.nearest import nearest_centers
+from densefit.functions.nearest import live_clusters, nearest_centers
 from densefit.functions.vectors import is_valid_vector, vector_status
 from densefit.models import center_dimension, center_matrix
 from densefit.sources.workspace import checkpoint
@@ -87,7 +87,7 @@ def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]
         F.sum("squared").alias("sum_squared_distance"),
         F.count_distinct("cluster_no").cast("int").alias("used"),
     )
-    sizes = [(name, len(centers)) for name, centers in center_sets.items()]
+    sizes = [(name, len(live_clusters(centers))) for name, centers in center_sets.items()]
     sets = local_frame(points.sparkSession, sizes, "center_set string, k int")
     complete = sets.join(costs, "center_set", "left").fillna(0)
     return complete.withColumn("empty_clusters", F.col("k") - F.col("used")).drop("used")
@@ -101,7 +101,7 @@ def _search(centers: np.ndarray):
 
 def _nearest(centers: np.ndarray, strict: bool, **places: str) -> Column:
     """A struct with the number and the distance of the nearest centers, under each pair of field names."""
-    if np.count_nonzero(~np.isnan(centers[:, 0])) < len(places):
+    if len(live_clusters(centers)) < len(places):
         raise InvalidInputError(f"there are fewer than {len(places)} centers")
     search, dim = _search(centers), centers.shape[1]
 

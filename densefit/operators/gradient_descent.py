@@ -51,6 +51,9 @@ class Descent:
     def diverged(self) -> bool:
         return not np.isfinite(self.weights).all()
 
+    def is_finished(self, limit: int) -> bool:
+        return self.converged or self.diverged or self.iterations >= limit
+
 
 def fit_gradient_descent(
     samples: DataFrame,
@@ -59,45 +62,43 @@ def fit_gradient_descent(
     step: float = 1e-8,
     tol: float = 1e-3,
     progress_path: str | None = None,
+    save_every: int = 10,
     pause_after: int | None = None,
 ) -> Descent:
     """Descend from zero weights over the valid samples, for at most ``iterations`` iterations.
 
-    With ``progress_path`` every iteration is saved, and a later call with the same arguments carries on
-    where this one stopped. ``pause_after`` stops early at that iteration.
+    With ``progress_path`` the state is saved every ``save_every`` iterations and at the end, and a later call
+    with the same arguments carries on from there. ``pause_after`` stops early at that iteration.
     """
-    if iterations < 1:
-        raise ValueError("iterations must be at least 1")
+    if iterations < 1 or save_every < 1:
+        raise ValueError("iterations and save_every must be at least 1")
+    last = iterations if pause_after is None else min(iterations, pause_after)
+    state = Descent([0.0] * dim)
     with _gradient_over(samples, dim) as (gradient, n):
         if not n:
             raise InvalidInputError("there are no samples to train on")
-        state, save = Descent([0.0] * dim), None
-        if progress_path is not None:
-            parameters = {"dim": dim, "iterations": iterations, "step": step, "tol": tol, "samples": n}
-            progress = Progress(samples.sparkSession, progress_path, **parameters)
-            state, save = Descent(**(progress.latest() or asdict(state))), progress.save
-        last = iterations if pause_after is None else min(iterations, pause_after)
-        return descend(gradient, state, last, step, tol, save)
-
-
-def descend(
-    gradient: Gradient,
-    state: Descent,
-    iterations: int,
-    step: float,
-    tol: float,
-    save: Callable[[dict], None] | None = None,
-) -> Descent:
+        if progress_path is None:
+            return descend(gradient, state, last, step, tol)
+
+        parameters = {"dim": dim, "iterations": iterations, "step": step, "tol": tol, "samples": n}
+        progress = Progress(samples.sparkSession, progress_path, **parameters)
+        if saved := progress.latest():
+            state = Descent(**saved)
+        while not state.is_finished(last):
+            state = descend(gradient, state, min(last, state.iterations + save_every), step, tol)
+            progress.save(asdict(state))
+        return state
+
+
+def descend(gradient: Gradient, state: Descent, iterations: int, step: float, tol: float) -> Descent:
     """Continue from a state until it converges, diverges or reaches iteration ``iterations``."""
-    while state.iterations < iterations and not (state.converged or state.diverged):
+    while not state.is_finished(iterations):
         t, weights = state.iterations + 1, np.array(state.weights)
         with np.errstate(over="ignore", invalid="ignore"):
             change = step / math.sqrt(t) * gradient(weights)
             weights = weights - change
         settled = t >= 2 and math.hypot(*change) < tol * max(math.hypot(*weights), 1.0)
         state = Descent(weights.tolist(), t, settled)
-        if save is not None:
-            save(asdict(state))
     return state
 
 

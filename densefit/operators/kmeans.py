@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.functions.nearest import nearest_center, sums_by_label, sums_by_nearest
+from densefit.functions.nearest import distance_totals, nearest_center, sums_by_label, sums_by_nearest
 from densefit.models import KMeansModel, center_matrix, centers_frame
 from densefit.operators.assignment import Centers, assign_clusters
 from densefit.operators.blocks import Blocks, cached_blocks
@@ -170,28 +170,38 @@ def run_to_end(blocks: Blocks, starts: Sequence[np.ndarray], tol: float, max_ite
 
 def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[KMeansModel]:
     """One round of each model, in a single pass."""
-    with_k = defaultdict(list)
-    for number, model in enumerate(models):
-        with_k[len(model.centers)].append(number)
-    stacks = [(numbers, np.stack([models[number].centers for number in numbers])) for numbers in with_k.values()]
+    center_sets = [model.centers for model in models]
+    stacks = _stack_by_size(center_sets)
 
     def add_sums(points: np.ndarray, _: int, totals: np.ndarray) -> None:
         for numbers, stack in stacks:
             totals[numbers, : stack.shape[1]] += sums_by_nearest(points, stack)
 
-    sums = blocks.accumulate(add_sums, (len(models), max(with_k), blocks.dim + 1))
+    sums = blocks.accumulate(add_sums, (len(models), max(map(len, center_sets)), blocks.dim + 1))
     return [model.moved(own[: len(model.centers)], tol) for model, own in zip(models, sums)]
 
 
-def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[tuple[float, float]]:
-    """For each center set, the sum of all points' distances to its nearest center and of their squares."""
+def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[list[float]]:
+    """For each center set, the sum of all points' distances to its nearest center and of their squares.
+
+    Digits that depend on the order of addition are rounded away, so that runs that agree tie exactly.
+    """
+    stacks = _stack_by_size(center_sets)
 
     def add_distances(points: np.ndarray, _: int, totals: np.ndarray) -> None:
-        for number, centers in enumerate(center_sets):
-            distances = nearest_center(points, centers)[1]
-            totals[number] += distances.sum(), np.square(distances).sum()
+        for numbers, stack in stacks:
+            totals[numbers] += distance_totals(points, stack)
+
+    totals = blocks.accumulate(add_distances, (len(center_sets), 2))
+    return [[float(f"{total:.12g}") for total in own] for own in totals]
+
 
-    return [tuple(sums) for sums in blocks.accumulate(add_distances, (len(center_sets), 2)).tolist()]
+def _stack_by_size(center_sets: Sequence[np.ndarray]) -> list[tuple[list[int], np.ndarray]]:
+    """The center sets of each size as one array, with their positions in the list."""
+    with_size = defaultdict(list)
+    for number, centers in enumerate(center_sets):
+        with_size[len(centers)].append(number)
+    return [(numbers, np.stack([center_sets[number] for number in numbers])) for numbers in with_size.values()]
 
 
 def _restarts(

@@ -25,8 +25,11 @@ def fit_multiple_ols(samples: DataFrame, dim: int, fit_intercept: bool = False)
 def fit_on_random_share(
     samples: DataFrame, dim: int, share: float, seed: int, id_col: str = "id"
 ) -> LeastSquaresFit:
-    """Fit with an intercept on samples drawn independently, each with probability ``share``."""
-    return fit_multiple_ols(samples.where(uniform(seed, id_col) < share), dim, fit_intercept=True)
+    """Fit with an intercept on samples drawn independently, each with probability ``share``.
+
+    The draw may miss a rare feature altogether, so a fit that isn't unique is marked rather than refused.
+    """
+    return summarize(samples.where(uniform(seed, id_col) < share), dim).fit(fit_intercept=True)
 
 
 def fit_ols_by_group(samples: DataFrame, dim: int, by: Sequence[str], fit_intercept: bool = False) -> DataFrame:

@@ -61,7 +61,7 @@ def test_one_step_keeps_a_row_for_an_empty_cluster(spark):
 def test_costs_are_zero_without_points(spark):
     nothing = points_frame(spark, [])
     assert_rows(densefit.clustering_cost(nothing, column(1)), [(0, 0, 0)])
-    assert_rows(compare_center_sets(nothing, {"pair": column(1, 2)}), [("pair", 2, 0, 0, 0, 2)])
+    assert_rows(compare_center_sets(nothing, {"pair": column(1, math.nan, 2)}), [("pair", 2, 0, 0, 0, 2)])
 
 
 def test_silhouettes_of_lone_points_and_lone_clusters(spark):

@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
@@ -46,18 +48,20 @@ def test_weights_equal_mllibs_and_both_model_folders_load(spark, corners, tmp_pa
     assert densefit.load_linear_model(spark, str(tmp_path / "mllib")).weights == pytest.approx(model.weights)
 
 
-def test_a_restart_carries_on_from_the_last_whole_record(corners, tmp_path):
+@pytest.mark.parametrize("save_every, records", [(1, 23), (4, 7)])
+def test_a_restart_carries_on_from_the_last_whole_record(corners, tmp_path, save_every, records):
     def train(**changes):
-        return densefit.fit_gradient_descent(corners, 2, **{"step": 1.0, "progress_path": str(tmp_path)} | changes)
+        options = {"step": 1.0, "progress_path": str(tmp_path), "save_every": save_every}
+        return densefit.fit_gradient_descent(corners, 2, **options | changes)
 
     assert train(pause_after=10).iterations == 10
     # A record cut off on purpose, as a crash would leave it.
-    (tmp_path / "000000011.json").write_text('{"parameters": {"dim"')
+    (tmp_path / f"{math.ceil(10 / save_every) + 1:09d}.json").write_text('{"parameters": {"dim"')
     with pytest.raises(densefit.ProgressMismatchError, match="step"):
         train(step=0.5)
     resumed = train()
     assert (resumed.iterations, resumed.weights) == (22, pytest.approx([3.057445309, 3.939236383]))
-    assert len(list(tmp_path.glob("*.json"))) == 23
+    assert len(list(tmp_path.glob("*.json"))) == records
 
 
 def test_a_step_that_overflows_has_no_error(corners):

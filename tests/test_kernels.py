@@ -11,7 +11,7 @@ from densefit.errors import InvalidInputError
 from densefit.functions import factors
 from densefit.functions.cells import CenterCells
 from densefit.functions.matrices import group_rows, to_matrix, to_vectors
-from densefit.functions.nearest import nearest_centers, sums_by_label, sums_by_nearest
+from densefit.functions.nearest import distance_totals, nearest_centers, sums_by_label, sums_by_nearest
 from densefit.functions.text import format_fixed
 from tests import brute_force as brute
 
@@ -49,6 +49,9 @@ def test_sums_of_many_runs_agree_with_labeling_each(points, centers, offset, sca
         expected = sums_by_label(points, brute.distances(points, own).argmin(axis=1), 4)
         assert (found[:, -1] == expected[:, -1]).all()
         assert found == pytest.approx(expected, rel=1e-12, abs=1e-12 * scale)
+    for found, own in zip(distance_totals(points, stack), stack):
+        nearest = brute.distances(points, own).min(axis=1)
+        assert found == pytest.approx([nearest.sum(), (nearest**2).sum()], rel=1e-10, abs=0)
 
 
 @pytest.mark.filterwarnings("ignore:overflow:RuntimeWarning:tests.brute_force")
