@@ -1,4 +1,4 @@
-"""The command line: ``python -m densefit JOB ...``, or this file given to ``spark-submit``."""
+"""The command line: ``python -m densefit JOB ...``."""
 
 from __future__ import annotations
 
@@ -52,6 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name and print the start of its result."""
     arguments = vars(build_parser().parse_args(argv))
     job = arguments.pop("job")
     logging.basicConfig(format="%(message)s")
@@ -59,7 +60,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = job(SparkSession.builder.appName(f"densefit {job.__name__}").getOrCreate(), **arguments)
     if result is not None:
         (result.centers if isinstance(result, Clustering) else result).show(truncate=False)
-
-
-if __name__ == "__main__":
-    main()

@@ -30,6 +30,7 @@ def double_columns(prefix: str, count: int) -> str:
 
 
 def max_model_rows(values_per_row: int) -> int:
+    """How many rows of this width still count as model-sized."""
     return max(1, MAX_MODEL_VALUES // values_per_row)
 
 

@@ -25,6 +25,8 @@ PIVOT_ROUNDS = 6
 
 
 class CenterCells:
+    """A center set grouped into cells. It is built once and then travels with the tasks."""
+
     def __init__(self, centers: np.ndarray):
         numbers = live_clusters(centers)
         self._origin = centers[numbers].mean(axis=0)

@@ -22,6 +22,8 @@ MAX_HELD_BYTES = 4 << 20
 
 
 class Solution(NamedTuple):
+    """Least-squares coefficients, their squared error, and whether no others reach it."""
+
     coefficients: np.ndarray
     sse: np.ndarray
     unique: np.ndarray

@@ -16,7 +16,7 @@ from densefit.operators.kmeans import Clustering, best_run, check_stopping_rule,
 from densefit.operators.ordering import preview
 from densefit.operators.seeding import first_k_centers
 from densefit.sources.model_files import save_model_table
-from densefit.sources.packed import PackedSet, read_binary_centers
+from densefit.sources.packed import PackedFolder, read_binary_centers
 from densefit.sources.parsers import non_blank, parse_delimited
 from densefit.sources.quarantine import write_screened
 from densefit.sources.text import read_delimited, write_assignments
@@ -48,7 +48,7 @@ def packed_kmeans(
     check_stopping_rule(tol, max_iter)
     center_order = big_endian if centers_big_endian is None else centers_big_endian
     start = center_matrix(read_binary_centers(spark, centers_path, k, dim, center_order))
-    points = screen_packed(PackedSet.open(spark, points_path, dim, big_endian), output_path, strict, n)
+    points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict, n)
     clustering = fit_kmeans(points, start, tol, max_iter)
     write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=True, overwrite=True)
     save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)

@@ -100,10 +100,12 @@ def center_lists(centers: np.ndarray) -> list[list[float] | None]:
 
 
 def centers_frame(spark: SparkSession, centers: np.ndarray) -> DataFrame:
+    """A center matrix as a table of ``cluster_no`` and ``center``."""
     return local_frame(spark, enumerate(center_lists(centers)), CENTERS_SCHEMA)
 
 
 def center_dimension(centers: DataFrame) -> int:
+    """The length of the vectors in a table of centers."""
     first = centers.where(F.col("center").isNotNull()).select(F.array_size("center")).first()
     if first is None or not first[0]:
         raise InvalidInputError("there are no centers")
@@ -124,6 +126,7 @@ def center_matrices(centers: DataFrame, by: str, dim: int) -> dict[object, np.nd
 
 
 def split_center_sets(centers: pa.Table, by: str, dim: int) -> dict[object, np.ndarray]:
+    """:func:`center_matrices` for centers that have already been fetched."""
     order, bounds = group_rows(centers, [by])
     center_sets = (centers.take(order[start:stop]) for start, stop in pairwise(bounds))
     return {center_set[by][0].as_py(): _by_cluster_no(center_set, dim) for center_set in center_sets}

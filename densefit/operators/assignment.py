@@ -7,7 +7,7 @@ with the tasks, so the points are never shuffled and streams can be assigned too
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,9 @@ from densefit.sources.workspace import checkpoint
 # From this many centers on, grouping them into cells beats measuring every one.
 MIN_CENTERS_FOR_CELLS = 768
 
+# The columns for the number and the distance of the nearest center, and of the runner-up.
+PLACES = [("cluster_no", "distance"), ("second_no", "second_distance")]
+
 Centers = DataFrame | np.ndarray
 
 
@@ -40,12 +43,12 @@ def assign_clusters(points: DataFrame, centers: Centers, strict: bool = True) ->
         matrix = center_matrix(centers)
     except ModelTooLargeError:
         return _assign_page_by_page(points, centers, strict)
-    return _with_fields(points, _nearest(matrix, strict, cluster_no="distance"), "cluster_no", "distance")
+    return _with_fields(points, _nearest(matrix, strict), "cluster_no", "distance")
 
 
 def assign_two_nearest(points: DataFrame, centers: Centers, strict: bool = True) -> DataFrame:
     """:func:`assign_clusters` with the runner-up as ``second_no`` and ``second_distance``."""
-    nearest = _nearest(center_matrix(centers), strict, cluster_no="distance", second_no="second_distance")
+    nearest = _nearest(center_matrix(centers), strict, count=2)
     return _with_fields(points, nearest, "cluster_no", "distance", "second_no", "second_distance")
 
 
@@ -93,23 +96,23 @@ def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]
     return complete.withColumn("empty_clusters", F.col("k") - F.col("used")).drop("used")
 
 
-def _search(centers: np.ndarray):
+def _search(centers: np.ndarray) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
     if len(centers) >= MIN_CENTERS_FOR_CELLS:
         return CenterCells(centers).nearest
     return partial(nearest_centers, centers=centers)
 
 
-def _nearest(centers: np.ndarray, strict: bool, **places: str) -> Column:
-    """A struct with the number and the distance of the nearest centers, under each pair of field names."""
-    if len(live_clusters(centers)) < len(places):
-        raise InvalidInputError(f"there are fewer than {len(places)} centers")
-    search, dim = _search(centers), centers.shape[1]
+def _nearest(centers: np.ndarray, strict: bool, count: int = 1) -> Column:
+    """A struct with the number and the distance of the ``count`` centers nearest to ``features``."""
+    if len(live_clusters(centers)) < count:
+        raise InvalidInputError(f"there are fewer than {count} centers")
+    search, dim, places = _search(centers), centers.shape[1], PLACES[:count]
 
-    @F.arrow_udf(", ".join(f"{number} int, {distance} double" for number, distance in places.items()))
+    @F.arrow_udf(", ".join(f"{number} int, {distance} double" for number, distance in places))
     def nearest(features: pa.Array) -> pa.Array:
-        numbers, distances = search(to_matrix(features.drop_null(), dim), count=len(places))
+        numbers, distances = search(to_matrix(features.drop_null(), dim), count=count)
         fields = {}
-        for place, (number, distance) in enumerate(places.items()):
+        for place, (number, distance) in enumerate(places):
             fields |= {number: numbers[:, place], distance: distances[:, place]}
         present = features.is_valid().to_numpy(zero_copy_only=False)
         return pa.record_batch(fields).to_struct_array().take(pa.array(np.cumsum(present) - 1, mask=~present))
@@ -133,7 +136,7 @@ def _assign_page_by_page(points: DataFrame, centers: DataFrame, strict: bool) ->
     )
     best = points.withColumn("_nearest", F.lit(None).cast("struct<distance: double, cluster_no: int>"))
     for (first,) in paged.select("_first").distinct().collect():
-        found = _nearest(center_matrix(paged.where(F.col("_first") == first)), strict, cluster_no="distance")
+        found = _nearest(center_matrix(paged.where(F.col("_first") == first)), strict)
         ranked = F.struct(F.col("_found.distance"), (F.col("_found.cluster_no") + first).alias("cluster_no"))
         best = best.withColumn("_found", found).withColumn("_nearest", F.least("_nearest", ranked))
         best = checkpoint(best.drop("_found"))

@@ -103,6 +103,7 @@ def descend(gradient: Gradient, state: Descent, iterations: int, step: float, to
 
 
 def summary_gradient(summary: Summary) -> Gradient:
+    """The gradient over all summarized samples as a function of the weights."""
     features, labels = summary.factor[:, 1:-1], summary.factor[:, -1]
     return lambda weights: (features @ weights - labels) @ features / summary.n
 

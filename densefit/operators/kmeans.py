@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -72,13 +73,15 @@ class RoundReport(NamedTuple):
 
 
 def check_stopping_rule(tol: float, max_iter: int) -> None:
+    """Refuse limits under which k-means would run no round or never settle."""
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     if not tol >= 0:
         raise ValueError("tol must not be negative")
 
 
-def point_blocks(points: DataFrame, dim: int):
+def point_blocks(points: DataFrame, dim: int) -> AbstractContextManager[Blocks]:
+    """The points as cached blocks, spread over all cores, for a ``with`` statement."""
     return cached_blocks(spread(points.select("features")), dim)
 
 
@@ -157,6 +160,7 @@ def kmeans_cost_by_k(
 
 
 def best_run(runs: Sequence[Run]) -> Run:
+    """The run with the least sum of squared distances, the first if several."""
     return min(runs, key=lambda run: (run.sum_squared_distance, run.run_no))
 
 

@@ -71,6 +71,7 @@ def hold_out(folds: Sequence[Summary], fold: int) -> tuple[Summary, Summary]:
 
 
 def try_model(model: LinearModel | None, train: Summary, test: Summary) -> Trial:
+    """A model's errors on the samples it was fitted on and on others."""
     if model is None:
         return Trial(train.n, test.n)
     return Trial(train.n, test.n, model, train.mse(model), test.mse(model), test.mean_residual(model))

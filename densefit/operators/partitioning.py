@@ -27,6 +27,7 @@ def lane() -> Column:
 
 
 def needs_lanes(rows: DataFrame) -> bool:
+    """Whether a scan has too many partitions to merge their results in one step."""
     return rows.rdd.getNumPartitions() > PARTITIONS_PER_LANE
 
 

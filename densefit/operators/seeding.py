@@ -55,12 +55,12 @@ def draw_points(points: DataFrame, dim: int, k: int, runs: int, seed: int, id_co
     points of a random order. That is as good as drawing the points themselves, and hashes each only once.
     """
     _require_points(n, k)
-    slot_of: dict[int, int] = {}
-    tickets = (np.random.default_rng([seed, run]).choice(n, k, replace=False).tolist() for run in range(runs))
-    slots = np.array([[slot_of.setdefault(ticket, len(slot_of)) for ticket in drawn] for drawn in tickets])
+    tickets = [np.random.default_rng([seed, run]).choice(n, k, replace=False) for run in range(runs)]
+    distinct, slots = np.unique(tickets, return_inverse=True)
+
     # The odds that fewer than the wanted points fall below this bound are less than one in 10^40.
     chance = uniform(seed, id_col)
-    pool = _lowest(points.where(chance < (2 * len(slot_of) + 200) / n), chance, len(slot_of), dim, id_col)
+    pool = _lowest(points.where(chance < (2 * len(distinct) + 200) / n), chance, len(distinct), dim, id_col)
     return Draw(pool.ids[slots], pool.features[slots])
 
 

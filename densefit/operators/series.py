@@ -14,6 +14,7 @@ from densefit.operators.simple_ols import summarize_pairs
 
 
 def valid_pairs(pairs: DataFrame) -> DataFrame:
+    """The rows whose x and y are both finite."""
     return pairs.where(is_finite("x") & is_finite("y"))
 
 

@@ -15,7 +15,13 @@ from densefit.operators.partitioning import spread
 from densefit.operators.seeding import first_k_points
 from densefit.plans import inputs
 from densefit.plans.inputs import MEASURE_DIM, PACKED_DIM, POINT_DIM
-from densefit.sources.packed import PackedSet, centers_of_payloads, decode_payloads, read_binary_points
+from densefit.sources.packed import (
+    PackedFolder,
+    PackedPayloads,
+    centers_of_payloads,
+    decode_payloads,
+    read_binary_points,
+)
 from densefit.sources.packed_writer import write_binary_copies, write_binary_points
 from densefit.sources.parsers import parse_delimited
 from densefit.sources.quarantine import write_screened
@@ -28,7 +34,7 @@ K = 10
 
 def packed_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packed points converted to text with four decimals; each row number with the line written for it."""
-    packed = PackedSet.from_payloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
+    packed = PackedPayloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
     points = convert_packed_to_text(packed, new_folder(spark, "packed_to_text"))
     return points.select(F.col("id").alias("row_no"), join_fixed_decimals("features").alias("line"))
 
@@ -39,7 +45,7 @@ def text_rounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Per cluster around the first ten points: how far a point moves at most, and how many change cluster.
     """
     folder = new_folder(spark, "text_rounding_check")
-    packed = PackedSet.from_payloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
+    packed = PackedPayloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
     exact = number_rows(convert_packed_to_text(packed, folder), ["id"], "line_no", in_ranges=True)
     rounded = read_text_points(spark, f"{folder}/points.txt", PACKED_DIM, with_id=True)
 
@@ -75,7 +81,7 @@ def export_packed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     write_binary_copies(points, {big: True, little: False}, POINT_DIM, "point_id", overwrite=True)
 
     def read_back(path: str, big_endian: bool, name: str) -> DataFrame:
-        return PackedSet.open(spark, path, POINT_DIM, big_endian).records().toDF("row_no", name)
+        return PackedFolder(spark, path, POINT_DIM, big_endian).records().toDF("row_no", name)
 
     copies = read_back(big, True, "big").join(read_back(little, False, "little"), "row_no")
     return copies.select("row_no", *[F.lower(F.hex(name)).alias(f"{name}_hex") for name in ("big", "little")])

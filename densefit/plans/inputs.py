@@ -42,6 +42,7 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def center_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``cluster_no`` and ``center`` of one named set."""
     return read_table(spark, data_dir, "centers").where(F.col("center_set") == name).drop("center_set")
 
 
@@ -67,6 +68,7 @@ def samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    """The linear model in use, which is the one named ``current``."""
     models = read_table(spark, data_dir, "linear_models")
     return LinearModel.from_frame(models.where(F.col("model_name") == "current"))
 
@@ -77,4 +79,5 @@ def pairs(spark: SparkSession, data_dir: str, *times: str) -> DataFrame:
 
 
 def in_second_load() -> Column:
+    """True for the rows that arrived on or after ``SECOND_LOAD_START``."""
     return F.col("arrived_at") >= midnight(SECOND_LOAD_START)

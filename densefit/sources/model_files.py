@@ -11,6 +11,7 @@ from densefit.models import CENTERS_SCHEMA, LinearModel, centers_frame
 
 
 def save_linear_model(spark: SparkSession, model: LinearModel, path: str, overwrite: bool = False) -> None:
+    """Write a model as one row of ``weights`` and ``intercept``."""
     save_model_table(model.to_frame(spark), path, overwrite)
 
 
@@ -23,10 +24,12 @@ def load_linear_model(spark: SparkSession, path: str) -> LinearModel:
 
 
 def save_centers(spark: SparkSession, centers: np.ndarray, path: str, overwrite: bool = False) -> None:
+    """Write a center matrix as rows of ``cluster_no`` and ``center``."""
     save_model_table(centers_frame(spark, centers), path, overwrite)
 
 
 def load_centers(spark: SparkSession, path: str) -> DataFrame:
+    """The centers that :func:`save_centers` or a k-means job wrote."""
     return spark.read.schema(CENTERS_SCHEMA).parquet(path)
 
 

@@ -10,10 +10,11 @@ tiny ones share a task.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,17 @@ from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
 from densefit.frames import collect_bounded, local_frame
-from densefit.functions.matrices import held_back, to_vectors
+from densefit.functions.matrices import held_back, positions_by_label, to_vectors
 from densefit.functions.vectors import OK, is_valid_vector, vector_status
 from densefit.models import split_center_sets
-from densefit.operators.ordering import running_total
+from densefit.operators.ordering import MAX_ORDERED_PARTS, running_total
 from densefit.sources.files import list_files, locate, read_whole
 from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
 from densefit.sources.workspace import checkpoint
 
 BYTES_PER_VALUE = 8
 MAX_BYTES_PER_TASK = 128 << 20
+MAX_BYTES_PER_CHUNK = 16 << 20
 MAX_FILES_PER_TASK = 4096
 MIN_ROWS_PER_TASK = 4096
 ROWS_PER_BATCH = 10_000
@@ -41,53 +43,19 @@ STATE_FILE, BEING_REPLACED = "_STATE", b"being replaced\n"
 
 LISTING_SCHEMA = "file_name string, size long, first_id long"
 POINTS_SCHEMA = "id long, file_name string, features array<double>"
+RECORDS_SCHEMA = "id long, record binary"
 
 
 def double_type(big_endian: bool) -> str:
+    """The NumPy type of a stored double."""
     return ">f8" if big_endian else "<f8"
 
 
-@dataclass(frozen=True)
-class PackedSet:
-    """The files of a packed point set with their row numbers; ``count`` records in all.
+class PackedSet(ABC):
+    """The ``files`` of a packed point set with their row numbers; ``count`` records in all."""
 
-    The bytes lie in the ``file_count`` files of ``folder``, or else in a ``payload`` column of ``payloads``.
-    """
-
-    files: DataFrame
-    dim: int
-    count: int
-    folder: str | None = None
-    file_count: int = 0
-    payloads: DataFrame | None = None
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str, dim: int, big_endian: bool | DataFrame) -> PackedSet:
-        """Open a file or a folder of files.
-
-        ``big_endian`` is the byte order of all files, or a manifest of ``file_name`` and ``big_endian``.
-        A file that is only in the manifest is rejected, and reading one that is only in the folder fails.
-        """
-        folder, sizes = list_files(spark, path)
-        if read_whole(*locate(f"{folder}/{STATE_FILE}")) == BEING_REPLACED:
-            raise InvalidInputError(f"a write to {path} has not finished")
-        divided = (divmod(size, _record_bytes(dim)) for size in sizes.values())
-        *first_ids, count = accumulate((0 if rest else records for records, rest in divided), initial=0)
-        files = local_frame(spark, zip(sizes, sizes.values(), first_ids), LISTING_SCHEMA)
-        if isinstance(big_endian, DataFrame):
-            unlisted = F.raise_error(F.format_string("the manifest has no byte order for %s", "file_name"))
-            files = files.join(big_endian.select("file_name", "big_endian"), "file_name", "full")
-            files = files.withColumn("big_endian", F.coalesce("big_endian", unlisted))
-        else:
-            files = files.withColumn("big_endian", F.lit(big_endian))
-        return cls(_check_files(files, dim), dim, count, folder=folder, file_count=len(sizes))
-
-    @classmethod
-    def from_payloads(cls, payloads: DataFrame, dim: int) -> PackedSet:
-        """Open files that are kept as rows of ``file_name``, ``big_endian`` and ``payload``."""
-        sizes = payloads.select("file_name", "big_endian", F.length("payload").cast("long").alias("size"))
-        numbered, count = running_total(_check_files(sizes, dim), ["file_name"], "records", "first_id")
-        return cls(numbered, dim, count, payloads=payloads.select("file_name", "payload"))
+    def __init__(self, files: DataFrame, dim: int, count: int):
+        self.files, self.dim, self.count = files, dim, count
 
     @property
     def rejected_files(self) -> DataFrame:
@@ -96,55 +64,104 @@ class PackedSet:
 
     def points(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id``, ``file_name`` and ``features`` of a range of rows, in id order. Only its bytes are read."""
-        return self._scan(start, count, partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
+        return self._read(self._pieces(start, count), partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
 
     def records(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id`` and the undecoded bytes, ``record``, of a range of rows."""
-        return self._scan(start, count, partial(_split_records, dim=self.dim), "id long, record binary")
+        return self._read(self._pieces(start, count), partial(_split_records, dim=self.dim), RECORDS_SCHEMA)
+
+    @abstractmethod
+    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
+        """Give each piece its bytes as ``payload``, and decode them in the piece's task."""
 
-    def _scan(self, start: int, count: int | None, decode: Callable, schema: str) -> DataFrame:
+    def _max_rows_per_task(self) -> int:
+        return MAX_BYTES_PER_TASK // _record_bytes(self.dim)
+
+    def _pieces(self, start: int, count: int | None) -> _Pieces:
+        """Cut a range of rows into equal chunks, and the files where chunks begin."""
         if start < 0 or (count is not None and count < 0):
             raise ValueError("start and count must not be negative")
         stop = self.count if count is None else min(start + count, self.count)
-        pieces = self._pieces(start, max(start, stop))
-        folder = self.folder
-        if folder is None:
-            return checkpoint(pieces).mapInArrow(lambda batches: held_back(decode(batches)), schema)
-        # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
-        # Coming from an RDD, their size counts as unknown.
-        pieces = pieces.sparkSession.createDataFrame(pieces.rdd, pieces.schema, verifySchema=False)
-        return pieces.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
-
-    def _rows_per_task(self, rows: int) -> int:
-        even_share = math.ceil(rows / self.files.sparkSession.sparkContext.defaultParallelism)
-        by_bytes = MAX_BYTES_PER_TASK // _record_bytes(self.dim)
-        by_files = MAX_FILES_PER_TASK * self.count // max(self.file_count, 1)
-        return max(min(max(even_share, MIN_ROWS_PER_TASK), by_bytes, by_files), 1)
-
-    def _pieces(self, start: int, stop: int) -> DataFrame:
-        """The byte ranges that hold rows ``start`` to ``stop``, dealt to tasks in row order."""
-        record_bytes, per_task = _record_bytes(self.dim), self._rows_per_task(stop - start)
+        rows, record_bytes = max(stop - start, 1), _record_bytes(self.dim)
+        even_share = max(math.ceil(rows / self.files.sparkSession.sparkContext.defaultParallelism), MIN_ROWS_PER_TASK)
+        per_task = max(min(even_share, self._max_rows_per_task()), math.ceil(rows / MAX_ORDERED_PARTS))
+        chunks_per_task = math.ceil(per_task * record_bytes / MAX_BYTES_PER_CHUNK)
+        per_chunk = math.ceil(per_task / chunks_per_task)
+
         low = F.greatest("first_id", F.lit(start))
         high = F.least(F.col("first_id") + F.col("records"), F.lit(stop))
-        files = good_rows(self.files).where(low < high)
-        if self.payloads is not None:
-            files = files.join(self.payloads, "file_name")
-        tasks = F.sequence(F.floor((low - start) / per_task), F.floor((high - 1 - start) / per_task))
-        piece_low = F.greatest(low, F.col("task") * per_task + start)
-        piece_high = F.least(high, (F.col("task") + 1) * per_task + start)
-        pieces = files.withColumn("task", F.explode(tasks)).withColumns(
-            {
-                "first_id": piece_low,
-                "records": piece_high - piece_low,
-                "offset": (piece_low - F.col("first_id")) * record_bytes,
-                "size": (piece_high - piece_low) * record_bytes,
-            }
-        )
-        if self.payloads is not None:
-            cut = F.substring("payload", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
-            pieces = pieces.withColumn("payload", cut)
-        task_count = max(math.ceil((stop - start) / per_task), 1)
-        return pieces.repartitionById(task_count, F.col("task").cast("int")).sortWithinPartitions("first_id")
+        chunks = F.sequence(F.floor((low - start) / per_chunk), F.floor((high - 1 - start) / per_chunk))
+        piece_low = F.greatest(low, F.col("chunk") * per_chunk + start)
+        piece_high = F.least(high, (F.col("chunk") + 1) * per_chunk + start)
+        piece = {
+            "task": (F.col("chunk") / chunks_per_task).cast("int"),
+            "first_id": piece_low,
+            "records": piece_high - piece_low,
+            "offset": (piece_low - F.col("first_id")) * record_bytes,
+            "size": (piece_high - piece_low) * record_bytes,
+        }
+        pieces = good_rows(self.files).where(low < high).withColumn("chunk", F.explode(chunks)).withColumns(piece)
+        return _Pieces(pieces, math.ceil(rows / (per_chunk * chunks_per_task)))
+
+
+class _Pieces(NamedTuple):
+    """Byte ranges of files, each with the number of the task that decodes it."""
+
+    frame: DataFrame
+    tasks: int
+
+    def dealt(self) -> DataFrame:
+        return self.frame.repartitionById(self.tasks, "task").sortWithinPartitions("first_id")
+
+
+class PackedFolder(PackedSet):
+    """A folder of packed files, or a single one.
+
+    ``big_endian`` is the byte order of all files, or a manifest of ``file_name`` and ``big_endian``. A file
+    that is only in the manifest is rejected, and reading one that is only in the folder fails.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dim: int, big_endian: bool | DataFrame):
+        self._folder, sizes = list_files(spark, path)
+        self._file_count = len(sizes)
+        if read_whole(*locate(f"{self._folder}/{STATE_FILE}")) == BEING_REPLACED:
+            raise InvalidInputError(f"a write to {path} has not finished")
+        divided = (divmod(size, _record_bytes(dim)) for size in sizes.values())
+        *first_ids, count = accumulate((0 if rest else records for records, rest in divided), initial=0)
+        files = local_frame(spark, zip(sizes, sizes.values(), first_ids), LISTING_SCHEMA)
+        if isinstance(big_endian, DataFrame):
+            unlisted = F.raise_error(F.format_string("the manifest has no byte order for %s", "file_name"))
+            files = files.join(big_endian.select("file_name", "big_endian"), "file_name", "full")
+            files = files.withColumn("big_endian", F.coalesce("big_endian", unlisted))
+        else:
+            files = files.withColumn("big_endian", F.lit(big_endian))
+        super().__init__(_check_files(files, dim), dim, count)
+
+    def _max_rows_per_task(self) -> int:
+        return min(super()._max_rows_per_task(), MAX_FILES_PER_TASK * self.count // max(self._file_count, 1))
+
+    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
+        folder, dealt = self._folder, pieces.dealt()
+        # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
+        # Coming from an RDD, their size counts as unknown.
+        unsized = dealt.sparkSession.createDataFrame(dealt.rdd, dealt.schema, verifySchema=False)
+        return unsized.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
+
+
+class PackedPayloads(PackedSet):
+    """Packed files that are kept as table rows of ``file_name``, ``big_endian`` and ``payload``."""
+
+    def __init__(self, payloads: DataFrame, dim: int):
+        self._payloads = payloads.select("file_name", "payload")
+        sizes = payloads.select("file_name", "big_endian", F.length("payload").cast("long").alias("size"))
+        files, count = running_total(_check_files(sizes, dim), ["file_name"], "records", "first_id")
+        super().__init__(files, dim, count)
+
+    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
+        own_bytes = F.substring("payload", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
+        filled = pieces.frame.join(self._payloads, "file_name").withColumn("payload", own_bytes)
+        dealt = checkpoint(_Pieces(filled, pieces.tasks).dealt())
+        return dealt.mapInArrow(lambda batches: held_back(decode(batches)), schema)
 
 
 def read_binary_points(
@@ -156,7 +173,7 @@ def read_binary_points(
     count: int | None = None,
 ) -> DataFrame:
     """``id`` and ``features`` of ``count`` rows from row ``start`` on. A rejected file is an error."""
-    packed = PackedSet.open(spark, path, dim, big_endian)
+    packed = PackedFolder(spark, path, dim, big_endian)
     fail_on_bad_rows(packed.rejected_files)
     return packed.points(start, count).drop("file_name")
 
@@ -165,7 +182,7 @@ def read_binary_centers(
     spark: SparkSession, path: str, k: int, dim: int, big_endian: bool | DataFrame
 ) -> DataFrame:
     """The first ``k`` records as centers 0 to ``k - 1``. They must exist and be finite."""
-    packed = PackedSet.open(spark, path, dim, big_endian)
+    packed = PackedFolder(spark, path, dim, big_endian)
     fail_on_bad_rows(packed.rejected_files)
     if not 1 <= k <= packed.count:
         raise InvalidInputError(f"cannot take {k} centers from the {packed.count} records of {path}")
@@ -208,6 +225,7 @@ def _check_files(files: DataFrame, dim: int) -> DataFrame:
 
 
 def _fetch_payloads(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Read the bytes of the pieces, one chunk at a time."""
     system, inner = locate(folder)
 
     def fetch(piece: dict) -> bytes:
@@ -217,8 +235,10 @@ def _fetch_payloads(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
             raise InvalidInputError(f"{piece['file_name']} has shrunk since it was listed")
         return payload
 
-    for pieces in batches:
-        yield pieces.append_column("payload", pa.array([fetch(p) for p in pieces.to_pylist()], pa.binary()))
+    for batch in batches:
+        for _, rows in positions_by_label(batch["chunk"].to_numpy()):
+            pieces = batch.take(rows)
+            yield pieces.append_column("payload", pa.array(map(fetch, pieces.to_pylist()), pa.binary()))
 
 
 def _decode_points(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:

@@ -60,10 +60,12 @@ def write_screened(rows: DataFrame, path: str, strict: bool = False) -> Screened
 
 
 def bad_rows(rows: DataFrame) -> DataFrame:
+    """The rows with a fault, which their ``status`` names."""
     return rows.where(F.col("status") != OK)
 
 
 def good_rows(rows: DataFrame) -> DataFrame:
+    """The rows without a fault, less their ``status``."""
     return rows.where(F.col("status") == OK).drop("status")
 
 

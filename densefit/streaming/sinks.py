@@ -20,6 +20,7 @@ DISK_STATE_SETTINGS = {
 
 
 def start(writer: DataStreamWriter, output_path: str, every: str | None) -> StreamingQuery:
+    """Start a stream with its checkpoint inside its output folder."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.option("checkpointLocation", f"{output_path}/_checkpoint").trigger(**trigger).start()
 

@@ -11,7 +11,7 @@ import densefit
 from densefit.cli import main
 from densefit.jobs.clustering import seed_each_set
 from densefit.jobs.convert import convert_packed_to_text, export_assignments, ingest_packed
-from densefit.sources.packed import PackedSet
+from densefit.sources.packed import PackedFolder
 from densefit.sources.quarantine import ScreenedTable
 from tests import brute_force as brute
 from tests.support import assert_rows, folder_bytes, points_frame
@@ -113,7 +113,7 @@ def test_packed_jobs_list_what_they_leave_out(spark, source, output):
     assert_rows(spark.read.parquet(f"{output}/rejected_files"), [("b.bin", 3, "partial_record")])
     assert_rows(spark.read.parquet(f"{output}/skipped_records").drop("features"), [(1, "a.bin", "not_finite")])
 
-    packed = PackedSet.open(spark, str(source), 1, True)
+    packed = PackedFolder(spark, str(source), 1, True)
     convert_packed_to_text(packed, str(output))
     assert folder_bytes(output / "points.txt") == b"1.0000\n0.0312\n"
     assert_rows(ingest_packed(packed, str(output)).clean.select("id", "features"), [(0, [1]), (2, [0.03125])])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import densefit
 from densefit.sources import packed
-from densefit.sources.packed import PackedSet
+from densefit.sources.packed import PackedFolder, PackedPayloads, PackedSet
 from tests.support import assert_rows, folder_bytes, plan_of, points_frame
 
 VALUES = np.arange(120.0).reshape(60, 2)
@@ -30,11 +30,11 @@ def packed_set(request, spark, tmp_path, monkeypatch) -> PackedSet:
     monkeypatch.setattr(packed, "MAX_BYTES_PER_TASK", 7 * 16)
     table = spark.createDataFrame(FILES[::-1], "file_name string, big_endian boolean, payload binary")
     if request.param == "payloads":
-        return PackedSet.from_payloads(table, 2)
+        return PackedPayloads(table, 2)
     for name, _, payload in FILES:
         if payload is not None:
             (tmp_path / name).write_bytes(payload)
-    return PackedSet.open(spark, str(tmp_path), 2, table)
+    return PackedFolder(spark, str(tmp_path), 2, table)
 
 
 def test_rows_are_numbered_across_files_and_a_long_file_is_shared_out(packed_set):
@@ -44,7 +44,9 @@ def test_rows_are_numbered_across_files_and_a_long_file_is_shared_out(packed_set
     assert_rows(packed_set.rejected_files, [("a cut.bin", 17, "partial_record"), ("a gone.bin", None, "missing")])
 
 
-def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(packed_set):
+@pytest.mark.parametrize("chunk_bytes", [10, 3 * 16, 1000])
+def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(packed_set, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(packed, "MAX_BYTES_PER_CHUNK", chunk_bytes)
     ranges = [(0, 2), (2, 0), (2, 30), (32, 100), (70, 5)]
     rows = [row for start, count in ranges for row in packed_set.points(start, count).collect()]
     assert [(row.id, row.features) for row in rows] == list(enumerate(VALUES.tolist()))
