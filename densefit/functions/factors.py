@@ -96,7 +96,8 @@ def _merge(table: pa.Table, keys: Sequence[str], width: int) -> pa.Table:
     kept = np.ones(len(rows), dtype=bool)
     for group in np.flatnonzero(heights > width):
         top, bottom = edges[group], edges[group + 1]
-        rows[top : top + width] = np.linalg.qr(rows[top:bottom], mode="r")
+        # Backwards, so that sums take in the light new rows before the heavy factor so far and round less.
+        rows[top : top + width] = np.linalg.qr(rows[top:bottom][::-1], mode="r")
         kept[top + width : bottom] = False
 
     offsets = np.append(0, np.cumsum(np.minimum(heights, width) * width)).astype(np.int32)

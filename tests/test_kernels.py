@@ -93,3 +93,11 @@ def test_sorted_stacks_reduce_to_one_factor_per_key_in_bounded_memory(monkeypatc
     assert reduced["n"].to_pylist() == [1, 50, 2, 3, 4, 40]
     for key, factor in enumerate(factors.triangular_factors(reduced["factor"].combine_chunks(), 3)):
         assert factor.T @ factor == pytest.approx(rows[keys == key].T @ rows[keys == key])
+
+
+def test_a_constant_stays_far_below_the_rank_tolerance_over_many_batches():
+    rows = np.tile([1.0, 0.1, 0.7], (10_000, 1))
+    batch = pa.record_batch({"n": np.ones(len(rows), dtype=int), "factor": to_vectors(rows)})
+    (reduced,) = factors.reduce_stacks([batch] * 500, [], 3)
+    (factor,) = factors.triangular_factors(reduced["factor"], 3)
+    assert np.linalg.norm(factor[1:]) < factors.RANK_TOLERANCE / 100 * np.linalg.norm(factor)
