@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from densefit.functions.matrices import held_back
-from densefit.sources.workspace import materialize
+from densefit.sources.workspace import checkpoint, materialize
 
 ROWS_PER_SHARD = 1_000_000
 MAX_SALTED_GROUPS = 10_000
@@ -34,12 +34,19 @@ def needs_lanes(rows: DataFrame) -> bool:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input evenly to all cores ahead of heavy arithmetic. A large one is left unshuffled.
 
-    Spark cuts an input into more partitions than there are cores only when each is full-sized. Below that,
+    Spark cuts files into more partitions than there are cores only when each is full-sized. Below that,
     Parquet row groups often leave most of the partitions empty. Meant for scans: counting the partitions of
     a plan with shuffles runs those shuffles.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    is_even = partitions > cores or (partitions == cores and not rows.inputFiles())
+    return rows if is_even else rows.repartition(cores)
+
+
+def spread_for_reuse(rows: DataFrame) -> DataFrame:
+    """:func:`spread` for rows that will be read several times. A small input is dealt out only once."""
+    dealt = spread(rows)
+    return rows if dealt is rows else checkpoint(dealt)
 
 
 def without_nearby_copies(rows: DataFrame, id_col: str) -> DataFrame:

@@ -28,7 +28,7 @@ EMBEDDING_DIM = 64
 
 def kmeans_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fit from the set ``start`` in two sittings, paused after round 3, that ends like an unbroken one."""
-    points, start = inputs.points(spark, data_dir), inputs.center_set(spark, data_dir, "start")
+    points, start = inputs.points_for_fitting(spark, data_dir), inputs.center_set(spark, data_dir, "start")
     folder = new_folder(spark, "kmeans_resume_job")
     resumable_kmeans(points, start, folder, id_col="point_id", pause_after=3)
     clustering = resumable_kmeans(points, start, folder, id_col="point_id")
@@ -89,7 +89,7 @@ def cluster_then_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set ``fine`` improved by rounds that each see a tenth of the points, or about 1,000 if that is more."""
-    points, fine = inputs.points(spark, data_dir), inputs.center_set(spark, data_dir, "fine")
+    points, fine = inputs.points_for_fitting(spark, data_dir), inputs.center_set(spark, data_dir, "fine")
     share = min(1.0, max(0.1, 1000 / max(points.count(), 1)))
     centers = fit_minibatch_kmeans(points, fine, share, SEED, id_col="point_id")
     return _publish_center_set(points, centers, "minibatch_kmeans")
@@ -97,7 +97,7 @@ def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """128 centers learned from the points alone, as a compact summary of them."""
-    points = inputs.points(spark, data_dir)
+    points = inputs.points_for_fitting(spark, data_dir)
     return _publish_center_set(points, fit_codebook(points, POINT_DIM, 128, SEED, "point_id"), "train_codebook")
 
 

@@ -32,7 +32,8 @@ def random_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spread_out_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten random starting points that lie far apart, so that k-means needs fewer restarts."""
-    ids, features = seeding.spread_out_centers(inputs.points(spark, data_dir), POINT_DIM, K, SEED, "point_id")
+    points = inputs.points_for_fitting(spark, data_dir)
+    ids, features = seeding.spread_out_centers(points, POINT_DIM, K, SEED, "point_id")
     centers = local_frame(spark, zip(range(K), ids, features), "cluster_no int, point_id long, center array<double>")
     coordinates = by_dimension(centers, POINT_DIM, coordinate="center")
     return coordinates.select("cluster_no", "dim", "point_id", "coordinate")

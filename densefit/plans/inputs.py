@@ -12,7 +12,7 @@ from densefit.models import LinearModel
 from densefit.operators.assignment import assign_clusters
 from densefit.operators.features import valid_points, valid_samples
 from densefit.operators.labels import latest_labels
-from densefit.operators.partitioning import spread
+from densefit.operators.partitioning import spread, spread_for_reuse
 from densefit.sources.parsers import parse_delimited
 from densefit.sources.quarantine import good_rows
 from densefit.sources.tables import read_table
@@ -41,6 +41,11 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_points(read_table(spark, data_dir, "points"), POINT_DIM)
 
 
+def points_for_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and features of the valid points, ready to be read several times."""
+    return spread_for_reuse(points(spark, data_dir).select("point_id", "features"))
+
+
 def center_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``cluster_no`` and ``center`` of one named set."""
     return read_table(spark, data_dir, "centers").where(F.col("center_set") == name).drop("center_set")
