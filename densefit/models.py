@@ -112,11 +112,14 @@ def center_dimension(centers: DataFrame) -> int:
     return first[0]
 
 
-def center_matrix(centers: DataFrame | np.ndarray) -> np.ndarray:
-    """A table of ``cluster_no`` and ``center`` as a matrix, with NaN for null centers and unused numbers."""
+def center_matrix(centers: DataFrame | np.ndarray, dim: int | None = None) -> np.ndarray:
+    """A table of ``cluster_no`` and ``center`` as a matrix, with NaN for null centers and unused numbers.
+
+    Giving ``dim`` saves the job that looks it up.
+    """
     if not isinstance(centers, DataFrame):
         return np.asarray(centers, dtype=np.float64)
-    dim = center_dimension(centers)
+    dim = dim or center_dimension(centers)
     return _by_cluster_no(collect_bounded(centers.select("cluster_no", "center"), dim, "centers"), dim)
 
 
@@ -133,6 +136,8 @@ def split_center_sets(centers: pa.Table, by: str, dim: int) -> dict[object, np.n
 
 
 def _by_cluster_no(table: pa.Table, dim: int) -> np.ndarray:
+    if table["center"].null_count == table.num_rows:
+        raise InvalidInputError("there are no centers")
     numbers = table["cluster_no"].to_numpy()
     if not (numbers >= 0).all() or len(np.unique(numbers)) < len(numbers):
         raise InvalidInputError("cluster numbers must be distinct and not negative")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.functions.dates import midnight
-from densefit.models import LinearModel
+from densefit.models import LinearModel, center_matrix
 from densefit.operators.assignment import assign_clusters
 from densefit.operators.features import valid_points, valid_samples
 from densefit.operators.labels import latest_labels
@@ -46,9 +47,9 @@ def points_for_fitting(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_reuse(points(spark, data_dir).select("point_id", "features"))
 
 
-def center_set(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``cluster_no`` and ``center`` of one named set."""
-    return read_table(spark, data_dir, "centers").where(F.col("center_set") == name).drop("center_set")
+def center_set(spark: SparkSession, data_dir: str, name: str) -> np.ndarray:
+    """One named set of centers, with a row per cluster."""
+    return center_matrix(read_table(spark, data_dir, "centers").where(F.col("center_set") == name), POINT_DIM)
 
 
 def live_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

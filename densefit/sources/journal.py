@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from densefit.errors import ProgressMismatchError
@@ -24,6 +25,9 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._folder, self._path = path, spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        if is_instance_of(spark.sparkContext._gateway, self._system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            # Its checksum file would make a cut-off record unreadable instead of merely incomplete.
+            self._system = self._system.getRawFileSystem()
         self._known_length: int | None = None
 
     def append(self, record: dict) -> None:

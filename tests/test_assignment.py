@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 import densefit
 from densefit import frames
-from densefit.models import centers_frame
+from densefit.models import CENTERS_SCHEMA, centers_frame
 from densefit.operators.assignment import compare_center_sets
 from densefit.operators.cluster_stats import describe_clusters, distant_members, silhouettes
 from densefit.operators.labels import latest_labels, merge_labels
@@ -32,6 +32,14 @@ def test_invalid_points_get_nulls_or_fail(spark):
         densefit.assign_clusters(points, column(0)).collect()
 
 
+@pytest.mark.parametrize(
+    "rows", [[], [(0, None)], [(0, [1.0]), (0, [2.0])], [(-1, [1.0])], [(0, [1.0]), (1, [1.0, 2.0])], [(0, [math.nan])]]
+)
+def test_a_broken_center_table_is_refused(spark, rows):
+    with pytest.raises(densefit.InvalidInputError):
+        densefit.assign_clusters(points_frame(spark, [[1.0]]), spark.createDataFrame(rows, CENTERS_SCHEMA))
+
+
 def test_equal_centers_count_separately_for_the_runner_up(spark):
     nearest = densefit.assign_two_nearest(points_frame(spark, [[1.0], [9.0]]), column(2, 0, 8, 8, 8))
     assert_rows(nearest.drop("features"), [(0, 0, 1, 1, 1), (1, 2, 1, 3, 1)])

@@ -14,6 +14,7 @@ from densefit.plans import inputs
 from densefit.plans.clustering import quality
 from densefit.plans.formats import text
 from densefit.plans.regression import series
+from densefit.settings import preferring
 from densefit.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests import brute_force as brute
 from tests.support import assert_rows, plan_of, samples_frame
@@ -98,6 +99,13 @@ def test_too_many_parts_to_sort_by_name_are_merged_in_order(spark, monkeypatch):
     assert [row.id for row in ordered.collect()] == list(range(50))
 
 
+def test_preferred_settings_yield_to_the_users_and_do_not_linger(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with preferring(spark, {chosen: "99", unset: "1k"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1k")
+    assert spark.conf.get(unset, None) is None
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "test").inputFiles()
