@@ -111,7 +111,8 @@ class _Pieces(NamedTuple):
     tasks: int
 
     def dealt(self) -> DataFrame:
-        return self.frame.repartitionById(self.tasks, "task").sortWithinPartitions("first_id")
+        """The pieces with one partition per task, in row order."""
+        return checkpoint(self.frame.repartitionById(self.tasks, "task").sortWithinPartitions("first_id"))
 
 
 class PackedFolder(PackedSet):
@@ -143,8 +144,9 @@ class PackedFolder(PackedSet):
     def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
         folder, dealt = self._folder, pieces.dealt()
         # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
-        # Coming from an RDD, their size counts as unknown.
-        unsized = dealt.sparkSession.createDataFrame(dealt.rdd, dealt.schema, verifySchema=False)
+        # The size of an RDD counts as unknown, and so does that of a union with an empty one.
+        spark = dealt.sparkSession
+        unsized = dealt.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), dealt.schema))
         return unsized.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
 
 
@@ -160,7 +162,7 @@ class PackedPayloads(PackedSet):
     def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
         own_bytes = F.substring("payload", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
         filled = pieces.frame.join(self._payloads, "file_name").withColumn("payload", own_bytes)
-        dealt = checkpoint(_Pieces(filled, pieces.tasks).dealt())
+        dealt = _Pieces(filled, pieces.tasks).dealt()
         return dealt.mapInArrow(lambda batches: held_back(decode(batches)), schema)
 
 
