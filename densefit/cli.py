@@ -6,10 +6,9 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from densefit.jobs import clustering, generate, regression
-from densefit.operators.kmeans import Clustering
 
 OPTIONS = {
     "n": {"type": int, "help": "number of points"},
@@ -21,6 +20,7 @@ OPTIONS = {
     "max-iter": {"type": int, "help": "most k-means rounds"},
     "step": {"type": float, "help": "size of the first gradient step"},
     "iterations": {"type": int, "help": "most gradient steps"},
+    "progress-path": {"help": "folder in which every round is saved, and from which a restart carries on"},
     "little-endian": {"dest": "big_endian", "action": "store_false", "help": "default: big-endian"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
 }
@@ -44,7 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(regression.simple_regression, text, [], ["strict"])
     add(regression.multiple_regression, text, [], ["dim", "strict"])
     add(regression.gradient_descent, text, [], ["dim", "step", "iterations", "strict"])
-    add(clustering.packed_kmeans, packed, ["dim", "k"], ["n", "tol", "max-iter", "little-endian", "strict"])
+    fitting = ["n", "tol", "max-iter", "progress-path"]
+    add(clustering.packed_kmeans, packed, ["dim", "k"], [*fitting, "little-endian", "strict"])
     add(clustering.random_start_kmeans, text, [], ["dim", "k", "runs", "max-iter", "seed", "strict"])
     add(generate.generate_text, [], ["n", "dim", "k", "seed"], [])
     add(generate.generate_packed, [], ["n", "dim", "k", "seed"], ["little-endian"])
@@ -57,6 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = arguments.pop("job")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("densefit").setLevel(logging.INFO)
-    result = job(SparkSession.builder.appName(f"densefit {job.__name__}").getOrCreate(), **arguments)
+    builder = SparkSession.builder.appName(f"densefit {job.__name__}").config("spark.ui.enabled", "false")
+    result = job(builder.getOrCreate(), **arguments)
     if result is not None:
-        (result.centers if isinstance(result, Clustering) else result).show(truncate=False)
+        (result if isinstance(result, DataFrame) else result.centers).show(truncate=False)

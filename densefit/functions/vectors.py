@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -64,9 +64,25 @@ def dot(vector: Column | str, weights: Sequence[float]) -> Column:
     return reduce(add, (F.get(vector, position) * weight for position, weight in enumerate(weights)))
 
 
-def distance(a: Column | str, b: Column | str) -> Column:
-    """The Euclidean distance of two vectors; null if either is null or their lengths differ."""
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), _plus))
+def vector_of(value: Callable[[Column], Column], dim: int) -> Column:
+    """The vector with ``value(position)`` at each position. A short one stays inside generated code."""
+    if dim > MAX_UNROLLED_TERMS:
+        return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), value)
+    return F.array(*[value(F.lit(position)) for position in range(dim)])
+
+
+def distance(a: Column | str, b: Column | str, dim: int | None = None) -> Column:
+    """The Euclidean distance of two vectors; null if either is null or their lengths differ.
+
+    With ``dim``, both must have that length, and the sum for short ones stays inside generated code.
+    """
+    if dim is None or dim > MAX_UNROLLED_TERMS:
+        squares = F.aggregate(F.zip_with(a, b, lambda u, v: (u - v) * (u - v)), F.lit(0.0), _plus)
+    else:
+        squares = reduce(add, ((F.get(a, position) - F.get(b, position)) ** 2 for position in range(dim)))
+    if dim is None:
+        return F.sqrt(squares)
+    return F.when((F.array_size(a) == dim) & (F.array_size(b) == dim), F.sqrt(squares))
 
 
 def _plus(total: Column, term: Column) -> Column:

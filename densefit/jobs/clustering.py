@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from densefit.frames import local_frame
 from densefit.jobs.convert import screen_packed
-from densefit.models import CENTERS_SCHEMA, center_lists, center_matrix
-from densefit.operators.assignment import Centers
+from densefit.models import CENTERS_SCHEMA, center_lists
+from densefit.operators.assignment import Centers, fetched_if_small
 from densefit.operators.features import valid_points
 from densefit.operators.kmeans import Clustering, best_run, check_stopping_rule, fit_kmeans, fit_kmeans_restarts
+from densefit.operators.large_kmeans import StoredClustering
 from densefit.operators.ordering import preview
 from densefit.operators.seeding import first_k_centers
 from densefit.sources.model_files import save_model_table
@@ -38,18 +39,20 @@ def packed_kmeans(
     centers_big_endian: bool | DataFrame | None = None,
     n: int | None = None,
     strict: bool = False,
-) -> Clustering:
+    progress_path: str | None = None,
+) -> Clustering | StoredClustering:
     """Cluster packed points, all or the first ``n``, from the first ``k`` records of a packed center file.
 
     Writes tab-separated ``assignments`` in row order and the final ``centers``. Unreadable files and records
     that aren't finite are listed in ``rejected_files`` and ``skipped_records``, or fail the job if ``strict``.
-    The centers have the points' byte order unless ``centers_big_endian`` says otherwise.
+    The centers have the points' byte order unless ``centers_big_endian`` says otherwise. With ``progress_path``
+    every round is saved, and a job that was stopped carries on from there when it is started again.
     """
     check_stopping_rule(tol, max_iter)
     center_order = big_endian if centers_big_endian is None else centers_big_endian
-    start = center_matrix(read_binary_centers(spark, centers_path, k, dim, center_order))
+    start = fetched_if_small(read_binary_centers(spark, centers_path, k, dim, center_order), dim)
     points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict, n)
-    clustering = fit_kmeans(points, start, tol, max_iter)
+    clustering = fit_kmeans(points, start, tol, max_iter, progress_path)
     write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=True, overwrite=True)
     save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)
     return clustering
@@ -95,7 +98,7 @@ def resumable_kmeans(
     max_iter: int = 20,
     id_col: str = "id",
     pause_after: int | None = None,
-) -> Clustering:
+) -> Clustering | StoredClustering:
     """Run k-means with every round saved to ``progress``, carrying on from what an earlier run left there.
 
     ``centers`` and ``assignments`` are published only once the fit has ended, not when it is paused.

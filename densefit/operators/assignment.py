@@ -1,8 +1,8 @@
 """Matching points with their nearest centers.
 
 Distances are Euclidean and ties go to the lowest ``cluster_no``. The centers, whose size is checked, travel
-with the tasks, so the points are never shuffled and streams can be assigned too. ``centers`` is a table of
-``cluster_no`` and ``center``, or a matrix with one row per cluster.
+with the tasks, so the points are never shuffled and streams can be assigned too. A larger table of centers is
+taken page by page. ``centers`` is a table of ``cluster_no`` and ``center``, or a matrix with one row per cluster.
 """
 
 from __future__ import annotations
@@ -39,17 +39,20 @@ def assign_clusters(points: DataFrame, centers: Centers, strict: bool = True) ->
 
     A point without one finite value per dimension fails the job, or gets nulls if ``strict`` is off.
     """
-    try:
-        matrix = center_matrix(centers)
-    except ModelTooLargeError:
-        return _assign_page_by_page(points, centers, strict)
-    return _with_fields(points, _nearest(matrix, strict), "cluster_no", "distance")
+    return _assign(points, centers, strict, count=1)
 
 
 def assign_two_nearest(points: DataFrame, centers: Centers, strict: bool = True) -> DataFrame:
     """:func:`assign_clusters` with the runner-up as ``second_no`` and ``second_distance``."""
-    nearest = _nearest(center_matrix(centers), strict, count=2)
-    return _with_fields(points, nearest, "cluster_no", "distance", "second_no", "second_distance")
+    return _assign(points, centers, strict, count=2)
+
+
+def fetched_if_small(centers: Centers, dim: int | None = None) -> Centers:
+    """The centers as a matrix if every task can hold a copy, and otherwise still as a table."""
+    try:
+        return center_matrix(centers, dim)
+    except ModelTooLargeError:
+        return centers
 
 
 def point_errors(points: DataFrame, centers: Centers, strict: bool = True) -> DataFrame:
@@ -122,22 +125,36 @@ def _nearest(centers: np.ndarray, strict: bool, count: int = 1) -> Column:
     return nearest(checked.otherwise(F.raise_error(fault)) if strict else checked)
 
 
-def _with_fields(rows: DataFrame, struct: Column, *names: str) -> DataFrame:
-    fields = {name: F.col("_nearest")[name] for name in names}
-    return rows.withColumn("_nearest", computed_once(struct)).withColumns(fields).drop("_nearest")
+def _assign(points: DataFrame, centers: Centers, strict: bool, count: int) -> DataFrame:
+    centers = fetched_if_small(centers)
+    if isinstance(centers, DataFrame):
+        return _assign_page_by_page(points, centers, strict, count)
+    fields = {name: F.col("_nearest")[name] for place in PLACES[:count] for name in place}
+    found = points.withColumn("_nearest", computed_once(_nearest(centers, strict, count)))
+    return found.withColumns(fields).drop("_nearest")
 
 
-def _assign_page_by_page(points: DataFrame, centers: DataFrame, strict: bool) -> DataFrame:
+def _assign_page_by_page(points: DataFrame, centers: DataFrame, strict: bool, count: int) -> DataFrame:
     """For centers too many to hold at once: one pass per page of cluster numbers, keeping the best so far."""
-    size = max_model_rows(center_dimension(centers))
-    number = F.col("cluster_no").cast("int")
+    dim, number = center_dimension(centers), F.col("cluster_no").cast("int")
+    size = max_model_rows(dim)
     paged = centers.where(F.col("center").isNotNull()).withColumns(
         {"_first": number - number % size, "cluster_no": number % size}
     )
-    best = points.withColumn("_nearest", F.lit(None).cast("struct<distance: double, cluster_no: int>"))
-    for (first,) in paged.select("_first").distinct().collect():
-        found = _nearest(center_matrix(paged.where(F.col("_first") == first)), strict)
-        ranked = F.struct(F.col("_found.distance"), (F.col("_found.cluster_no") + first).alias("cluster_no"))
-        best = best.withColumn("_found", found).withColumn("_nearest", F.least("_nearest", ranked))
-        best = checkpoint(best.drop("_found"))
-    return _with_fields(best, F.col("_nearest"), "cluster_no", "distance")
+    pages = dict(paged.groupBy("_first").count().collect())
+    if sum(pages.values()) < count:
+        raise InvalidInputError(f"there are fewer than {count} centers")
+
+    best = points.withColumn("_best", F.array().cast("array<struct<distance: double, cluster_no: int>>"))
+    for first, on_page in pages.items():
+        page, places = center_matrix(paged.where(F.col("_first") == first), dim), PLACES[: min(count, on_page)]
+        ranked = [
+            F.struct(F.col("_found")[distance].alias("distance"), (F.col("_found")[no] + first).alias("cluster_no"))
+            for no, distance in places
+        ]
+        kept = F.slice(F.sort_array(F.concat("_best", F.array(*ranked))), 1, count)
+        found = best.withColumn("_found", _nearest(page, strict, len(places)))
+        best = checkpoint(found.withColumn("_best", kept).drop("_found"))
+    for place, (no, distance) in enumerate(PLACES[:count]):
+        best = best.withColumns({no: F.col("_best")[place]["cluster_no"], distance: F.col("_best")[place]["distance"]})
+    return best.drop("_best")

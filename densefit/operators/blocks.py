@@ -10,6 +10,7 @@ import gc
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,27 +45,15 @@ class Blocks:
         return replace(self, frame=self.frame.where(f"tag IN ({', '.join(map(str, tags))})"))
 
     def accumulate(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
-        """Run a kernel over all blocks and return the sum of all tasks' totals.
+        """Run a kernel over all blocks and return the sum of all tasks' totals."""
+        return _accumulate(self.frame, self.partitions, partial(_unpack, dim=self.dim), kernel, shape)
 
-        While they are few, the tasks' totals are fetched and added here, which makes a pass a single stage.
-        Beyond that, a shuffle adds them cell by cell and only the sum is fetched.
-        """
-        dim, cells = self.dim, int(np.prod(shape))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _exempt_loaded_modules_from_collection()
-            totals = np.zeros(shape)
-            for batch in batches:
-                for tag, block in zip(batch["tag"].to_pylist(), batch["block"]):
-                    kernel(np.frombuffer(block.as_buffer()).reshape(-1, dim), tag, totals)
-            touched = np.flatnonzero(totals)
-            yield pa.record_batch({"cell": touched, "total": totals.ravel()[touched]})
-
-        partials = self.frame.mapInArrow(run, TOTALS_SCHEMA)
-        if self.partitions * cells > MAX_MODEL_VALUES // 16:
-            partials = partials.groupBy("cell").agg(F.sum("total").alias("total"))
-        fetched = partials.toArrow()
-        return np.bincount(fetched["cell"].to_numpy(), fetched["total"].to_numpy(), cells).reshape(shape)
+def accumulate_once(rows: DataFrame, dim: int, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
+    """:meth:`Blocks.accumulate` straight over the ``features`` of a scan, with nothing cached."""
+    vectors = rows.select("features")
+    partitions = vectors.rdd.getNumPartitions()
+    return _accumulate(vectors, partitions, lambda batch: [(to_matrix(batch["features"], dim), 0)], kernel, shape)
 
 
 @contextmanager
@@ -95,6 +84,37 @@ def cached_blocks(
         frame.unpersist()
 
 
+def _unpack(batch: pa.RecordBatch, dim: int) -> Iterator[tuple[np.ndarray, int]]:
+    for block, tag in zip(batch["block"], batch["tag"].to_pylist()):
+        yield np.frombuffer(block.as_buffer()).reshape(-1, dim), tag
+
+
+def _accumulate(
+    frame: DataFrame, partitions: int, matrices: Callable, kernel: Kernel, shape: tuple[int, ...]
+) -> np.ndarray:
+    """Run a kernel over the tagged ``matrices`` of every batch, and add up the tasks' totals.
+
+    While they are few, the totals are fetched and added here, which makes a pass a single stage. Beyond
+    that, a shuffle adds them cell by cell and only the sum is fetched.
+    """
+    cells = int(np.prod(shape))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_loaded_modules_from_collection()
+        totals = np.zeros(shape)
+        for batch in batches:
+            for matrix, tag in matrices(batch):
+                kernel(matrix, tag, totals)
+        touched = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": touched, "total": totals.ravel()[touched]})
+
+    partials = frame.mapInArrow(run, TOTALS_SCHEMA)
+    if partitions * cells > MAX_MODEL_VALUES // 16:
+        partials = partials.groupBy("cell").agg(F.sum("total").alias("total"))
+    fetched = partials.toArrow()
+    return np.bincount(fetched["cell"].to_numpy(), fetched["total"].to_numpy(), cells).reshape(shape)
+
+
 def _exempt_loaded_modules_from_collection() -> None:
     """Spark's Python worker collects garbage after each task, which otherwise outlasts a short pass."""
     if len(gc.get_objects()) > MANY_OBJECTS:

@@ -63,7 +63,7 @@ def describe_clusters(assigned: DataFrame, dim: int) -> DataFrame:
     )
     shapes = materialize(shapes, "cluster-shapes")
     members = join_group_values(assigned.select("cluster_no", "features"), shapes.drop("deviations"), ["cluster_no"])
-    radii = members.groupBy("cluster_no").agg(F.avg(distance("features", "center")).alias("mean_distance"))
+    radii = members.groupBy("cluster_no").agg(F.avg(distance("features", "center", dim)).alias("mean_distance"))
     return shapes.withColumnRenamed("n", "n_points").join(radii, "cluster_no")
 
 

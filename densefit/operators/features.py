@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
 from densefit.functions.columns import as_column
-from densefit.functions.vectors import distance, is_finite, is_valid_vector, per_position
+from densefit.functions.vectors import distance, is_finite, is_valid_vector, per_position, vector_of
 
 
 def assemble_features(rows: DataFrame, cols: Sequence[Column | str]) -> DataFrame:
@@ -19,9 +19,9 @@ def assemble_features(rows: DataFrame, cols: Sequence[Column | str]) -> DataFram
     return rows.withColumn("features", F.array(*[as_column(col).cast("double") for col in cols]))
 
 
-def euclidean_distance(rows: DataFrame, a: str, b: str, name: str = "distance") -> DataFrame:
-    """Add the distance between two vector columns."""
-    return rows.withColumn(name, distance(a, b))
+def euclidean_distance(rows: DataFrame, a: str, b: str, name: str = "distance", dim: int | None = None) -> DataFrame:
+    """Add the distance between two vector columns. It is faster when their length ``dim`` is given."""
+    return rows.withColumn(name, distance(a, b, dim))
 
 
 def valid_points(points: DataFrame, dim: int) -> DataFrame:
@@ -60,9 +60,14 @@ class Standardizer:
         return cls(tuple(means), tuple(deviations))
 
     def transform(self, points: DataFrame) -> DataFrame:
-        divisors = np.array([value or np.inf for value in self.deviations])
-        centered = F.zip_with("features", F.lit(np.array(self.means)), lambda value, mean: value - mean)
-        return points.withColumn("features", F.zip_with(centered, F.lit(divisors), lambda v, d: v / d))
+        means = F.lit(np.array(self.means))
+        divisors = F.lit(np.array([value or np.inf for value in self.deviations]))
+
+        def standardized(position: Column) -> Column:
+            return (F.get("features", position) - F.get(means, position)) / F.get(divisors, position)
+
+        dim = len(self.means)
+        return points.withColumn("features", F.when(F.array_size("features") == dim, vector_of(standardized, dim)))
 
 
 def deviation(value: Column | str) -> Column:

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from densefit.functions.nearest import distance_totals, nearest_center, sums_by_label, sums_by_nearest
 from densefit.models import KMeansModel, center_matrix, centers_frame
-from densefit.operators.assignment import Centers, assign_clusters
-from densefit.operators.blocks import Blocks, cached_blocks
+from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
+from densefit.operators.blocks import Blocks, accumulate_once, cached_blocks
 from densefit.operators.features import euclidean_distance
+from densefit.operators.large_kmeans import StoredClustering, fit_large_kmeans
 from densefit.operators.partitioning import spread
 from densefit.operators.seeding import draw_points
 from densefit.sources.journal import Progress
@@ -52,7 +53,8 @@ class Clustering:
     def distances(self) -> DataFrame:
         """The assignments with each point's ``distance`` to the final center of its cluster."""
         final = F.broadcast(centers_frame(self.points.sparkSession, self.model.centers))
-        return euclidean_distance(self.assignments.join(final, "cluster_no"), "features", "center").drop("center")
+        paired = self.assignments.join(final, "cluster_no")
+        return euclidean_distance(paired, "features", "center", dim=self.model.centers.shape[1]).drop("center")
 
 
 class Run(NamedTuple):
@@ -92,14 +94,17 @@ def fit_kmeans(
     max_iter: int = 20,
     progress_path: str | None = None,
     pause_after: int | None = None,
-) -> Clustering:
+) -> Clustering | StoredClustering:
     """Run k-means from the given centers.
 
     With ``progress_path`` every round is saved, and a later call with the same arguments carries on after
-    the last completed one. ``pause_after`` stops early at that round.
+    the last completed one. ``pause_after`` stops early at that round. Centers too many to copy to every task
+    stay a table throughout, as :mod:`densefit.operators.large_kmeans` describes.
     """
     check_stopping_rule(tol, max_iter)
-    start = center_matrix(centers)
+    start, last_round = fetched_if_small(centers), max_iter if pause_after is None else min(max_iter, pause_after)
+    if isinstance(start, DataFrame):
+        return fit_large_kmeans(points, start, tol, max_iter, progress_path, last_round)
     model, progress = KMeansModel.starting_at(start), None
     with point_blocks(points, start.shape[1]) as blocks:
         if progress_path is not None:
@@ -108,7 +113,7 @@ def fit_kmeans(
             progress = Progress(points.sparkSession, progress_path, **parameters)
             if saved := progress.latest():
                 model = KMeansModel.from_dict(saved)
-        while not model.is_finished(max_iter if pause_after is None else min(max_iter, pause_after)):
+        while not model.is_finished(last_round):
             (model,) = advance(blocks, [model], tol)
             if progress is not None:
                 progress.save(model.to_dict())
@@ -185,6 +190,16 @@ def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[K
     return [model.moved(own[: len(model.centers)], tol) for model, own in zip(models, sums)]
 
 
+def nearest_sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Per center, the sum of the points nearest to it followed by their count, for points read only once."""
+
+    def add_sums(batch: np.ndarray, _: int, totals: np.ndarray) -> None:
+        totals += sums_by_nearest(batch, centers[None])[0]
+
+    k, dim = centers.shape
+    return accumulate_once(points, dim, add_sums, (k, dim + 1))
+
+
 def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[list[float]]:
     """For each center set, the sum of all points' distances to its nearest center and of their squares.
 

@@ -12,14 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from densefit.operators.partitioning import position_in_partition
 from densefit.sources.workspace import materialize
 
 # Spark pads part numbers to five digits, so more files than this no longer sort by name.
 MAX_ORDERED_PARTS = 100_000
 
-# monotonically_increasing_id() holds a row's position within its partition in the low 33 bits.
-POSITION_MASK = (1 << 33) - 1
-
 
 def preview(frame: DataFrame, n: int = 10, order_by: str | None = None) -> DataFrame:
     """The first ``n`` rows. With ``order_by`` this is a top-n per partition, not a sort."""
@@ -46,9 +44,8 @@ def number_rows(
     """
     counted = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
     ranged = (rows if in_ranges else rows.repartitionByRange(*order)).withColumn("_counted", counted)
-    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
     local = ranged.sortWithinPartitions(F.desc("_counted"), *order).withColumns(
-        {"_range": F.spark_partition_id(), name: position}
+        {"_range": F.spark_partition_id(), name: position_in_partition()}
     )
     numbered, _ = _add_range_offsets(local, F.col("_counted").cast("long"), name)
     return numbered.withColumn(name, F.when(F.col("_counted"), F.col(name))).drop("_counted")

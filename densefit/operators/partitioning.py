@@ -26,6 +26,11 @@ def lane() -> Column:
     return F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE)
 
 
+def position_in_partition() -> Column:
+    """A row's position within its partition, from 0: the low 33 bits of its increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def needs_lanes(rows: DataFrame) -> bool:
     """Whether a scan has too many partitions to merge their results in one step."""
     return rows.rdd.getNumPartitions() > PARTITIONS_PER_LANE
@@ -69,16 +74,22 @@ def top_per_group(
     """Each group's first ``count`` rows, with their place from 1.
 
     Spark trims every partition to ``count`` rows per group before the shuffle, so a huge group is no
-    burden, as long as ``count`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    burden. Where ``count`` is too high for that, groups are trimmed per partition and then per lane first.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
+    if not _is_trimmed_by_spark(rows, count):
+        rows = _first_rows(rows.withColumn("_share", F.spark_partition_id()), [*by, "_share"], order, count, name)
+        rows = rows.withColumn("_share", F.floor(F.col("_share") / PARTITIONS_PER_LANE))
+        rows = _first_rows(rows, [*by, "_share"], order, count, name).drop("_share")
+    return _first_rows(rows, by, order, count, name)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows of all, in order."""
+    """The first ``count`` rows of all, in order. No partition passes on more than that."""
     if needs_lanes(rows):
-        rows = top_per_group(rows.withColumn("_lane", lane()), ["_lane"], order, count, "_place")
+        if not _is_trimmed_by_spark(rows, count):
+            rows = rows.sortWithinPartitions(*order).withColumn("_place", position_in_partition())
+            rows = rows.where(F.col("_place") < count)
+        rows = _first_rows(rows.withColumn("_lane", lane()), ["_lane"], order, count, "_place")
     return rows.orderBy(*order).drop("_lane", "_place").limit(count)
 
 
@@ -101,3 +112,12 @@ def join_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) ->
     left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
     right = salted(groups, F.explode(F.sequence(F.lit(0), shards - 1))).drop(*by)
     return left.join(right, ["_group", "_salt"]).drop("_group", "_salt")
+
+
+def _is_trimmed_by_spark(rows: DataFrame, count: int) -> bool:
+    return count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def _first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)

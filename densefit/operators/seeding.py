@@ -27,7 +27,8 @@ class Draw(NamedTuple):
 
 def first_k_centers(points: DataFrame, k: int, id_col: str = "id", by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` points with the lowest ids, or all if there are fewer, as centers numbered from 0."""
-    first = top_per_group(points, by, [id_col], k, "_place")
+    candidates = points if by else top_rows(points.select(id_col, "features"), [id_col], k)
+    first = top_per_group(candidates, by, [id_col], k, "_place")
     return first.select(*by, (F.col("_place") - 1).alias("cluster_no"), id_col, F.col("features").alias("center"))
 
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from densefit.functions.randomness import uniform
+from densefit.functions.vectors import vector_of
 from densefit.operators.ordering import MAX_ORDERED_PARTS
 
 MAX_VALUES_PER_TASK = 1 << 24
@@ -25,6 +25,5 @@ def generate_points(
     if partitions is None:
         busy_cores = min(spark.sparkContext.defaultParallelism, n // MIN_ROWS_PER_TASK)
         partitions = min(max(busy_cores, n * dim // MAX_VALUES_PER_TASK + 1), MAX_ORDERED_PARTS)
-    positions = F.sequence(F.lit(0), F.lit(dim - 1))
-    features = F.transform(positions, lambda position: uniform(seed, "id", position))
+    features = vector_of(lambda position: uniform(seed, "id", position), dim)
     return spark.range(0, n, 1, partitions).select("id", features.alias("features"))

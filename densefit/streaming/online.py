@@ -16,11 +16,11 @@ from densefit.errors import InvalidInputError
 from densefit.frames import local_frame
 from densefit.functions.dates import week_of
 from densefit.models import CENTERS_SCHEMA, LinearModel, center_lists, center_matrix
-from densefit.operators.assignment import Centers, assign_clusters
-from densefit.operators.cluster_stats import cluster_totals
+from densefit.operators.assignment import Centers
 from densefit.operators.codebook import blend
 from densefit.operators.features import valid_points, valid_samples
 from densefit.operators.gradient_descent import Descent, descend, summary_gradient
+from densefit.operators.kmeans import nearest_sums
 from densefit.operators.summaries import summarize_by
 from densefit.sources.journal import Journal, Progress
 from densefit.streaming.sinks import start
@@ -109,9 +109,8 @@ class OnlineKMeans(WeeklyLearner):
         centers, masses = np.array(state["centers"]), np.array(state["masses"])
         for folders in weeks.values():
             points = self.spark.read.schema("features array<double>").parquet(*folders)
-            means, sizes = np.zeros(centers.shape), np.zeros(len(centers))
-            for number, size, total in cluster_totals(assign_clusters(points, centers), self.dim).collect():
-                means[number], sizes[number] = np.divide(total, size), size
+            sums = nearest_sums(points, centers)
+            means, sizes = sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
             centers, masses = blend(centers, self.decay * masses, means, sizes)
             yield {"centers": centers.tolist(), "masses": masses.tolist()}
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 import densefit
 from densefit import frames
-from densefit.models import CENTERS_SCHEMA, centers_frame
+from densefit.models import CENTERS_SCHEMA, center_matrix, centers_frame
 from densefit.operators.assignment import compare_center_sets
 from densefit.operators.cluster_stats import describe_clusters, distant_members, silhouettes
 from densefit.operators.labels import latest_labels, merge_labels
@@ -53,7 +53,30 @@ def test_centers_too_many_to_hold_are_taken_page_by_page(spark, monkeypatch):
     expected = [*zip(range(100), apart.argmin(axis=1), apart.min(axis=1)), (100, None, None)]
     assert_rows(densefit.assign_clusters(frame, table, strict=False).drop("features"), expected)
     with pytest.raises(densefit.ModelTooLargeError):
-        densefit.fit_kmeans(frame, table)
+        center_matrix(table)
+
+
+def test_the_runner_up_is_found_across_pages_even_on_a_page_of_one(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 20)
+    points, centers = np.split(np.random.default_rng(1).integers(0, 6, (121, 2)).astype(float), [100])
+    apart = brute.distances(points, centers)
+    order = np.argsort(apart, axis=1, kind="stable")[:, :2]
+    expected = [(i, a, apart[i, a], b, apart[i, b]) for i, (a, b) in enumerate(order)] + [(100, *[None] * 4)]
+    frame, table = points_frame(spark, [*points.tolist(), None]), centers_frame(spark, centers)
+    assert_rows(densefit.assign_two_nearest(frame, table, strict=False).drop("features"), expected)
+    with pytest.raises(densefit.InvalidInputError, match="fewer than 2"):
+        densefit.assign_two_nearest(frame, table.where("cluster_no = 20"))
+
+
+@pytest.mark.parametrize("dim", [3, 40])
+def test_a_known_length_changes_no_bit_of_a_distance(spark, dim):
+    pairs = np.random.default_rng(0).normal(size=(50, 2, dim)).tolist()
+    whole = [0.0] * dim
+    pairs += [[None, whole], [whole[1:], whole], [whole, [*whole, 0.0]], [[None, *whole[1:]], whole]]
+    rows = spark.createDataFrame(pairs, "a array<double>, b array<double>")
+    rows = densefit.euclidean_distance(densefit.euclidean_distance(rows, "a", "b"), "a", "b", "known", dim).collect()
+    assert [row.known for row in rows] == [row.distance for row in rows]
+    assert [row.known for row in rows] == [pytest.approx(math.dist(*pair)) for pair in pairs[:50]] + [None] * 4
 
 
 def test_one_step_keeps_a_row_for_an_empty_cluster(spark):

@@ -6,6 +6,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 import densefit
+from densefit import frames
 from densefit.models import centers_frame
 from densefit.operators import blocks, grouped_kmeans, kmeans
 from densefit.operators.codebook import fit_codebook, fit_minibatch_kmeans
@@ -149,3 +150,22 @@ def test_spread_out_centers_reach_rare_points_among_many_copies(spark):
 def test_a_minibatch_center_without_points_stays_put(spark):
     centers = fit_minibatch_kmeans(points_frame(spark, on_a_line([3] * 9)), on_a_line([0, 99]), 0.1, 0, rounds=8)
     assert centers.tolist() == [[3, 0], [99, 0]]
+
+
+def test_centers_too_many_to_hold_give_the_same_fit_and_can_be_resumed(spark, monkeypatch, tmp_path):
+    points = blobs(200)
+    start = np.array([[1, 1], [1, 1], [19, 0], [500, 500], [0, 19], [12, 12]], dtype=float)
+    frame, table = points_frame(spark, points).coalesce(2), centers_frame(spark, start)
+    held = densefit.fit_kmeans(frame, table)
+    centers, distances = held.centers.collect(), held.distances.select("id", "cluster_no", "distance").collect()
+
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 8)
+    paused = densefit.fit_kmeans(frame, table, progress_path=str(tmp_path), pause_after=1)
+    assert not isinstance(paused, kmeans.Clustering)
+    assert (paused.model.rounds, paused.model.converged) == (1, False)
+    stored = densefit.fit_kmeans(frame, table, progress_path=str(tmp_path))
+    assert len(list(tmp_path.glob("centers-*"))) == 1 + held.model.rounds
+    assert_rows(stored.centers, centers)
+    assert_rows(stored.distances.select("id", "cluster_no", "distance"), distances)
+    with pytest.raises(densefit.ProgressMismatchError, match="centers"):
+        densefit.fit_kmeans(frame, centers_frame(spark, start + 1), progress_path=str(tmp_path))

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import densefit
-from densefit.sources import packed
+from densefit.sources import packed, packed_writer
 from densefit.sources.packed import PackedFolder, PackedPayloads, PackedSet
 from tests.support import assert_rows, folder_bytes, plan_of, points_frame
 
@@ -111,6 +111,22 @@ def test_a_retried_task_writes_its_rows_once(spark, tmp_path, configure):
     assert folder_bytes(tmp_path) == np.array([row.features for row in points.collect()], "<f8").tobytes()
 
 
+def test_many_parts_are_put_in_place_by_tasks_that_may_be_retried(spark, tmp_path, monkeypatch):
+    move_batches = packed_writer._move_batches
+
+    def fail_once(batches, folder):
+        yield from move_batches(batches, folder)
+        if TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "retried").touch()
+            raise OSError("the executor is lost")
+
+    monkeypatch.setattr(packed_writer, "_move_batches", fail_once)
+    points = spark.range(0, 60, 1, 20).selectExpr("id", "array(2d * id, 2d * id + 1) AS features")
+    densefit.write_binary_points(points, str(tmp_path / "out"), 2, big_endian=True, presorted=True)
+    assert folder_bytes(tmp_path / "out") == VALUES.astype(">f8").tobytes()
+    assert (tmp_path / "retried").exists() and not list(tmp_path.glob("out/_draft-*"))
+
+
 def test_a_half_replaced_folder_is_refused(spark, tmp_path):
     (tmp_path / packed.STATE_FILE).write_bytes(packed.BEING_REPLACED)
     with pytest.raises(densefit.InvalidInputError, match="not finished"):

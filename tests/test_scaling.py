@@ -40,6 +40,28 @@ def test_top_rows_are_trimmed_before_any_shuffle(spark, data):
     assert "TakeOrderedAndProject" in plan_of(text.preview_records(spark, data.path))
 
 
+def test_thousands_of_first_points_never_put_a_whole_set_in_one_task(spark, monkeypatch):
+    shuffled_id = "id * 7919 % 9000"
+    points = spark.range(0, 9000, 1, 5).selectExpr(f"{shuffled_id} AS id", "array(double(id)) AS features")
+    points = points.withColumn("g", F.when(F.col("id") % 10 == 0, 1))
+    grouped = densefit.first_k_centers(points, 1500, by=["g"]).drop("center")
+    hot = [i for i in range(9000) if i % 10][:1500]
+    assert "_share" in re.findall(r"Exchange \w+\(.*", plan_of(grouped))[-1]
+    assert_rows(grouped, [(None, *place) for place in enumerate(hot)] + [(1, no, 10 * no) for no in range(900)])
+
+    for partitions_per_lane in (2048, 2):
+        monkeypatch.setattr(partitioning, "PARTITIONS_PER_LANE", partitions_per_lane)
+        first = densefit.first_k_centers(points, 1500).drop("center")
+        assert "TakeOrderedAndProject" in plan_of(first)
+        assert_rows(first, enumerate(range(1500)))
+
+
+def test_points_are_generated_inside_generated_code_and_alike_in_any_dimension(spark):
+    short, long = (densefit.generate_points(spark, 20, dim, seed=1) for dim in (8, 40))
+    assert "lambdafunction" not in plan_of(short)
+    assert [row.features for row in short.collect()] == [row.features[:8] for row in long.collect()]
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, data):
     assert plan_of(inputs.measurements(spark, data.path)).count("RLIKE") == 1
 
