@@ -8,6 +8,8 @@ was found there, measured along the line between the two pivots.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
@@ -21,7 +23,18 @@ from densefit.functions.nearest import (
     sums_by_label,
 )
 
+# From this many centers on, grouping them into cells beats measuring every one.
+MIN_CENTERS_FOR_CELLS = 768
+
 PIVOT_ROUNDS = 6
+CENTERS_PER_CHUNK = 4096
+
+
+def center_search(centers: np.ndarray) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
+    """``nearest_centers`` for fixed centers, as a function of the points and ``count``, by the faster method."""
+    if len(centers) >= MIN_CENTERS_FOR_CELLS:
+        return CenterCells(centers).nearest
+    return partial(nearest_centers, centers=centers)
 
 
 class CenterCells:
@@ -37,8 +50,7 @@ class CenterCells:
         self._extent = np.square(shifted).sum(axis=1).max()
 
         # lean[h, c]: by how much, at least, a center of cell c is nearer to its own pivot than to pivot h.
-        scores = self._scores(shifted)
-        self._lean = np.column_stack([(scores[r] - scores[r, c, None]).min(axis=0) for c, r in enumerate(members)])
+        self._lean = np.column_stack([self._least_lean(shifted[rows], cell) for cell, rows in enumerate(members)])
         self._gaps = np.array([paired_distances(self._pivots, pivot) for pivot in self._pivots])
 
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +80,10 @@ class CenterCells:
             open_cell(cell, np.flatnonzero(within_reach[:, cell]))
         return numbers, distances
 
+    def _least_lean(self, members: np.ndarray, cell: int) -> np.ndarray:
+        chunks = np.array_split(members, math.ceil(len(members) / CENTERS_PER_CHUNK))
+        return np.min([(scores - scores[:, cell, None]).min(axis=0) for scores in map(self._scores, chunks)], axis=0)
+
     def _scores(self, shifted: np.ndarray) -> np.ndarray:
         """Squared distances to the pivots, less a constant per row."""
         return np.square(self._pivots).sum(axis=1) - 2 * shifted @ self._pivots.T

@@ -19,6 +19,7 @@ from densefit.functions.matrices import group_rows
 RANK_TOLERANCE = 1e-11
 
 MAX_HELD_BYTES = 4 << 20
+MAX_UNPACKED_VALUES = 1 << 21
 
 
 class Solution(NamedTuple):
@@ -45,6 +46,18 @@ def reduce_stacks(
         yield from table.to_batches()
 
 
+def with_factors(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Slices of a reduced stack table with their ``triangular_factors``.
+
+    Even a group of one sample unpacks to a full square, so the wider the rows, the fewer go in a slice.
+    """
+    groups = max(MAX_UNPACKED_VALUES // width**2, 1)
+    for batch in batches:
+        for start in range(0, batch.num_rows, groups):
+            part = batch.slice(start, groups)
+            yield part, triangular_factors(part["factor"], width)
+
+
 def triangular_factors(stacks: pa.ListArray, width: int) -> np.ndarray:
     """Reduced stacks as a ``(groups, width, width)`` array of upper triangles."""
     heights = stacks.value_lengths().to_numpy() // width

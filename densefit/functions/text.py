@@ -14,6 +14,7 @@ from densefit.errors import InvalidInputError
 from densefit.functions.columns import as_column
 
 ASCII_SPACE = " \t\n\x0b\f\r"
+DECIMAL_CHARACTERS = "0123456789+-.eE"
 
 
 def strip(text: Column | str) -> Column:
@@ -42,8 +43,9 @@ def parse_decimals(tokens: Column | str, padded: bool = False) -> Column:
     alone would also accept ``1d`` and ``0x1p3``; limiting the characters first leaves just the decimals.
     With ``padded``, white space around a token is allowed.
     """
-    foreign_character = r"[^0-9eE+.\-\s]" if padded else r"[^0-9eE+.\-]"
-    plain = ~F.array_join(tokens, "").rlike(foreign_character)
+    allowed = re.escape(DECIMAL_CHARACTERS + (ASCII_SPACE if padded else ""))
+    # Anchored and without ranges, the pattern is one table lookup per character, several times faster than a search.
+    plain = F.array_join(tokens, "").rlike(rf"\A[{allowed}]*\z")
     return F.when(plain, as_column(tokens).try_cast("array<double>"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from densefit.functions.vectors import vector_status
 from densefit.operators.labels import attach_assignments
 from densefit.sources.packed import PackedSet
-from densefit.sources.quarantine import ScreenedTable, bad_rows, fail_on_bad_rows, good_rows, write_screened
+from densefit.sources.quarantine import ScreenedTable, fail_on_bad_rows, write_screened
 from densefit.sources.text import write_assignments, write_text_points
 from densefit.sources.workspace import write_table
 
@@ -16,15 +16,14 @@ from densefit.sources.workspace import write_table
 def ingest_packed(packed: PackedSet, output_path: str, strict: bool = False) -> ScreenedTable:
     """Decode packed files into ``records``, with non-finite ones in quarantine, and list ``rejected_files``."""
     _list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict)
-    return write_screened(_checked_records(packed), f"{output_path}/records", strict)
+    return write_screened(_with_status(packed.points(), packed.dim), f"{output_path}/records", strict)
 
 
 def screen_packed(packed: PackedSet, output_path: str, strict: bool = False, n: int | None = None) -> DataFrame:
     """The finite records in row order. The rest is listed in ``rejected_files`` and ``skipped_records``."""
-    records = _checked_records(packed, n)
     _list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict)
-    _list_faults(bad_rows(records), f"{output_path}/skipped_records", strict)
-    return good_rows(records).select("id", "features")
+    _list_faults(_with_status(packed.damaged_points(n), packed.dim), f"{output_path}/skipped_records", strict)
+    return packed.finite_points(n)
 
 
 def convert_packed_to_text(packed: PackedSet, output_path: str, strict: bool = False) -> DataFrame:
@@ -51,8 +50,8 @@ def export_assignments(points: DataFrame, labels: DataFrame, output_path: str, i
     return write_table(coverage, f"{output_path}/coverage")
 
 
-def _checked_records(packed: PackedSet, n: int | None = None) -> DataFrame:
-    return packed.points(count=n).withColumn("status", vector_status("features", packed.dim))
+def _with_status(records: DataFrame, dim: int) -> DataFrame:
+    return records.withColumn("status", vector_status("features", dim))
 
 
 def _list_faults(faults: DataFrame, path: str, strict: bool) -> None:

@@ -7,8 +7,7 @@ taken page by page. ``centers`` is a table of ``cluster_no`` and ``center``, or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError, ModelTooLargeError
 from densefit.frames import local_frame, max_model_rows
-from densefit.functions.cells import CenterCells
+from densefit.functions.cells import center_search
 from densefit.functions.columns import computed_once
 from densefit.functions.matrices import to_matrix
 from densefit.functions.nearest import live_clusters, nearest_centers
@@ -25,9 +24,6 @@ from densefit.functions.vectors import is_valid_vector, vector_status
 from densefit.models import center_dimension, center_matrix
 from densefit.sources.workspace import checkpoint
 
-# From this many centers on, grouping them into cells beats measuring every one.
-MIN_CENTERS_FOR_CELLS = 768
-
 # The columns for the number and the distance of the nearest center, and of the runner-up.
 PLACES = [("cluster_no", "distance"), ("second_no", "second_distance")]
 
@@ -72,7 +68,7 @@ def clustering_cost(points: DataFrame, centers: Centers, by: Sequence[str] = ())
 
 def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]) -> DataFrame:
     """:func:`clustering_cost` of several named sets in one pass, with ``k`` and the ``empty_clusters``."""
-    searches = {name: (_search(centers), centers.shape) for name, centers in center_sets.items()}
+    searches = {name: (center_search(centers), centers.shape) for name, centers in center_sets.items()}
 
     def totals_per_cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {name: np.zeros((3, k)) for name, (_, (k, _)) in searches.items()}
@@ -99,17 +95,11 @@ def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]
     return complete.withColumn("empty_clusters", F.col("k") - F.col("used")).drop("used")
 
 
-def _search(centers: np.ndarray) -> Callable[..., tuple[np.ndarray, np.ndarray]]:
-    if len(centers) >= MIN_CENTERS_FOR_CELLS:
-        return CenterCells(centers).nearest
-    return partial(nearest_centers, centers=centers)
-
-
 def _nearest(centers: np.ndarray, strict: bool, count: int = 1) -> Column:
     """A struct with the number and the distance of the ``count`` centers nearest to ``features``."""
     if len(live_clusters(centers)) < count:
         raise InvalidInputError(f"there are fewer than {count} centers")
-    search, dim, places = _search(centers), centers.shape[1], PLACES[:count]
+    search, dim, places = center_search(centers), centers.shape[1], PLACES[:count]
 
     @F.arrow_udf(", ".join(f"{number} int, {distance} double" for number, distance in places))
     def nearest(features: pa.Array) -> pa.Array:

@@ -27,6 +27,9 @@ Kernel = Callable[[np.ndarray, int, np.ndarray], None]
 
 TOTALS_SCHEMA = StructType().add("cell", "long").add("total", "double")
 
+# A prime so small that the remainders of nine million tasks add up exactly in a double.
+CHECKSUM_MODULUS = 1_000_000_007
+
 # About as many objects as a Python worker's imports create, and far more than a task does.
 MANY_OBJECTS = 50_000
 
@@ -44,6 +47,14 @@ class Blocks:
         """Only the blocks with these tags are sent to Python. ``count`` remains that of all."""
         return replace(self, frame=self.frame.where(f"tag IN ({', '.join(map(str, tags))})"))
 
+    def checksum(self) -> int:
+        """A number that tells one set of values from another, whatever their order and partitioning."""
+
+        def add_words(vectors: np.ndarray, _: int, total: np.ndarray) -> None:
+            total[0] = (int(total[0]) + int(vectors.view(np.uint32).sum(dtype=np.uint64))) % CHECKSUM_MODULUS
+
+        return int(self.accumulate(add_words, (1,))[0]) % CHECKSUM_MODULUS
+
     def accumulate(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
         """Run a kernel over all blocks and return the sum of all tasks' totals."""
         return _accumulate(self.frame, self.partitions, partial(_unpack, dim=self.dim), kernel, shape)

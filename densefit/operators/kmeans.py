@@ -12,15 +12,17 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.cells import MIN_CENTERS_FOR_CELLS, center_search
 from densefit.functions.nearest import distance_totals, nearest_center, sums_by_label, sums_by_nearest
 from densefit.models import KMeansModel, center_matrix, centers_frame
 from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
@@ -110,7 +112,7 @@ def fit_kmeans(
         if progress_path is not None:
             digest = hashlib.sha256(start.tobytes()).hexdigest()
             parameters = {"centers": digest, "tol": tol, "max_iter": max_iter, "points": blocks.count}
-            progress = Progress(points.sparkSession, progress_path, **parameters)
+            progress = Progress(points.sparkSession, progress_path, checksum=blocks.checksum(), **parameters)
             if saved := progress.latest():
                 model = KMeansModel.from_dict(saved)
         while not model.is_finished(last_round):
@@ -180,11 +182,11 @@ def run_to_end(blocks: Blocks, starts: Sequence[np.ndarray], tol: float, max_ite
 def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[KMeansModel]:
     """One round of each model, in a single pass."""
     center_sets = [model.centers for model in models]
-    stacks = _stack_by_size(center_sets)
+    stacks = [(numbers, stack.shape[1], _summation(stack)) for numbers, stack in _stack_by_size(center_sets)]
 
     def add_sums(points: np.ndarray, _: int, totals: np.ndarray) -> None:
-        for numbers, stack in stacks:
-            totals[numbers, : stack.shape[1]] += sums_by_nearest(points, stack)
+        for numbers, k, sums_of in stacks:
+            totals[numbers, :k] += sums_of(points)
 
     sums = blocks.accumulate(add_sums, (len(models), max(map(len, center_sets)), blocks.dim + 1))
     return [model.moved(own[: len(model.centers)], tol) for model, own in zip(models, sums)]
@@ -192,11 +194,11 @@ def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[K
 
 def nearest_sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
     """Per center, the sum of the points nearest to it followed by their count, for points read only once."""
+    (k, dim), sums_of = centers.shape, _summation(centers[None])
 
     def add_sums(batch: np.ndarray, _: int, totals: np.ndarray) -> None:
-        totals += sums_by_nearest(batch, centers[None])[0]
+        totals += sums_of(batch)[0]
 
-    k, dim = centers.shape
     return accumulate_once(points, dim, add_sums, (k, dim + 1))
 
 
@@ -215,6 +217,15 @@ def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[l
     return [[float(f"{total:.12g}") for total in own] for own in totals]
 
 
+def _summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``sums_by_nearest`` for fixed center sets. In large ones, most centers are never measured."""
+    k = stack.shape[1]
+    if k < MIN_CENTERS_FOR_CELLS:
+        return partial(sums_by_nearest, center_sets=stack)
+    searches = [center_search(centers) for centers in stack]
+    return lambda points: np.stack([sums_by_label(points, find(points, count=1)[0][:, 0], k) for find in searches])
+
+
 def _stack_by_size(center_sets: Sequence[np.ndarray]) -> list[tuple[list[int], np.ndarray]]:
     """The center sets of each size as one array, with their positions in the list."""
     with_size = defaultdict(list)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from densefit.functions.factors import centered_squares, solve, triangular_factors
+from densefit.functions.factors import centered_squares, solve, with_factors
 from densefit.functions.matrices import to_vectors
 from densefit.functions.randomness import uniform
 from densefit.operators.summaries import LeastSquaresFit, keyed_schema, summarize, summary_table
@@ -40,8 +40,7 @@ def fit_ols_by_group(samples: DataFrame, dim: int, by: Sequence[str], fit_interc
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            factors = triangular_factors(batch["factor"], dim + 2)
+        for batch, factors in with_factors(batches, dim + 2):
             inputs, labels = factors[:, :, 0 if fit_intercept else 1 : -1], factors[:, :, -1]
             coefficients, sse, unique = solve(inputs, labels)
             sst = centered_squares(labels)

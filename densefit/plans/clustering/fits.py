@@ -101,6 +101,14 @@ def train_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_center_set(points, fit_codebook(points, POINT_DIM, 128, SEED, "point_id"), "train_codebook")
 
 
+def refine_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thousands of stored codebook centers refitted to today's points; those that get none drop out."""
+    centers = fit_kmeans(inputs.points(spark, data_dir), inputs.center_set(spark, data_dir, "codebook")).centers
+    save_model_table(centers, new_folder(spark, "refine_codebook"))
+    coordinates = by_dimension(centers, POINT_DIM, coordinate="center")
+    return coordinates.select("cluster_no", "dim", "coordinate", "n_points", "rounds", "converged")
+
+
 def _publish_center_set(points: DataFrame, centers: np.ndarray, name: str) -> DataFrame:
     """Save centers in the layout of the centers table, and list them with their squared cost on all points."""
     spark = points.sparkSession

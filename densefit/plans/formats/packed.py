@@ -53,7 +53,7 @@ def text_rounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     reread = assign_clusters(rounded, centers).select("id", "features", "cluster_no")
     paired = assign_clusters(exact, centers).join(reread.toDF("line_no", "rounded", "rounded_no"), "line_no")
     return (
-        euclidean_distance(paired, "features", "rounded", "move")
+        euclidean_distance(paired, "features", "rounded", "move", PACKED_DIM)
         .groupBy("cluster_no")
         .agg(
             F.count("*").alias("n_points"),

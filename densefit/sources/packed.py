@@ -66,6 +66,15 @@ class PackedSet(ABC):
         """``id``, ``file_name`` and ``features`` of a range of rows, in id order. Only its bytes are read."""
         return self._read(self._pieces(start, count), partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
 
+    def finite_points(self, count: int | None = None) -> DataFrame:
+        """``id`` and ``features`` of those of the first ``count`` rows that hold no NaN or infinity."""
+        decode = partial(_decode_points, dim=self.dim, finite=True)
+        return self._read(self._pieces(0, count), decode, "id long, features array<double>")
+
+    def damaged_points(self, count: int | None = None) -> DataFrame:
+        """The other :meth:`points` among them. Only these leave the decoder, so this costs little but the read."""
+        return self._read(self._pieces(0, count), partial(_decode_points, dim=self.dim, finite=False), POINTS_SCHEMA)
+
     def records(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id`` and the undecoded bytes, ``record``, of a range of rows."""
         return self._read(self._pieces(start, count), partial(_split_records, dim=self.dim), RECORDS_SCHEMA)
@@ -243,14 +252,18 @@ def _fetch_payloads(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[
             yield pieces.append_column("payload", pa.array(map(fetch, pieces.to_pylist()), pa.binary()))
 
 
-def _decode_points(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
+def _decode_points(batches: Iterator[pa.RecordBatch], dim: int, finite: bool | None = None) -> Iterator[pa.RecordBatch]:
+    """All records, or those that are or aren't ``finite``. The finite ones alone come without file names."""
     for pieces in batches:
         ids, piece_of, content = _flatten(pieces)
         bits = np.frombuffer(content, "<u8").reshape(-1, dim)
         big_endian = pieces["big_endian"].to_numpy(zero_copy_only=False)[piece_of]
         values = np.where(big_endian[:, None], bits.byteswap(), bits).view(np.float64)
-        points = {"id": ids, "file_name": pieces["file_name"].take(piece_of), "features": to_vectors(values)}
-        yield from pa.table(points).to_batches(ROWS_PER_BATCH)
+        if finite is not None:
+            wanted = np.isfinite(values).all(axis=1) == finite
+            ids, piece_of, values = ids[wanted], piece_of[wanted], values[wanted]
+        names = {} if finite else {"file_name": pieces["file_name"].take(piece_of)}
+        yield from pa.table({"id": ids, **names, "features": to_vectors(values)}).to_batches(ROWS_PER_BATCH)
 
 
 def _split_records(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:

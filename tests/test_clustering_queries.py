@@ -31,6 +31,11 @@ def test_approximate_codebook_search(spark, data):
     assert_rows(assignment.approximate_codebook_search(spark, data.path), expected)
 
 
+def test_refine_codebook(spark, data):
+    fit = brute.kmeans(data.points()[1], data.centers("codebook"))
+    assert_rows(fits.refine_codebook(spark, data.path), center_rows(fit, fit.rounds, fit.converged))
+
+
 def test_cluster_radius_quantiles(spark, data):
     apart = brute.distances(data.points()[1], data.centers("live"))
     labels = apart.argmin(axis=1)

@@ -131,3 +131,14 @@ def test_sets_with_too_few_valid_points_are_listed_instead_of_seeded(spark, outp
     points = spark.createDataFrame(rows, "id long, g long, features array<double>")
     assert_rows(seed_each_set(points, str(output), 1, 2, "g"), [(1, 0, 4, [4]), (1, 1, 5, [5])])
     assert_rows(spark.read.parquet(f"{output}/short_sets"), [(2, 1), (3, 0)])
+
+
+def test_a_packed_fit_that_is_started_again_repeats_no_round(spark, source, output):
+    run("generate-packed", source, "--n", 300, "--dim", 2, "--k", 3, "--seed", 1)
+    options = ["--dim", 2, "--k", 3, "--max-iter", 3, "--progress-path", output / "progress"]
+    written = []
+    for _ in range(2):
+        run("packed-kmeans", source / "points.bin", source / "centers.bin", output, *options)
+        written.append(folder_bytes(output / "assignments"))
+        assert len(list(output.glob("progress/*.json"))) == 3
+    assert written[0] == written[1]

@@ -169,3 +169,12 @@ def test_centers_too_many_to_hold_give_the_same_fit_and_can_be_resumed(spark, mo
     assert_rows(stored.distances.select("id", "cluster_no", "distance"), distances)
     with pytest.raises(densefit.ProgressMismatchError, match="centers"):
         densefit.fit_kmeans(frame, centers_frame(spark, start + 1), progress_path=str(tmp_path))
+
+
+def test_progress_is_refused_for_other_points_but_not_for_another_order(spark, tmp_path):
+    points, start, path = blobs(100), blobs(3, seed=1), str(tmp_path)
+    densefit.fit_kmeans(points_frame(spark, points), start, progress_path=path, pause_after=1)
+    with pytest.raises(densefit.ProgressMismatchError, match="checksum"):
+        densefit.fit_kmeans(points_frame(spark, blobs(100, seed=2)), start, progress_path=path)
+    resumed = densefit.fit_kmeans(points_frame(spark, points[::-1]).repartition(11), start, progress_path=path)
+    np.testing.assert_allclose(resumed.model.centers, brute.kmeans(points, start).centers)

@@ -1,13 +1,17 @@
 """The properties that let the operators run on large and skewed data."""
 
 import re
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import densefit
+from densefit.functions import factors
+from densefit.functions.cells import CenterCells
 from densefit.operators import ordering, partitioning
 from densefit.operators.quantiles import group_percentiles
 from densefit.plans import inputs
@@ -66,6 +70,23 @@ def test_filtering_parsed_lines_does_not_parse_them_again(spark, data):
     assert plan_of(inputs.measurements(spark, data.path)).count("RLIKE") == 1
 
 
+def test_indexing_many_centers_takes_memory_in_proportion_to_them():
+    points, centers = np.split(np.random.default_rng(0).random((100_020, 2)), [20])
+    tracemalloc.start()
+    cells = CenterCells(centers)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 20 * centers.nbytes
+    assert (cells.nearest(points, 1)[0][:, 0] == brute.distances(points, centers).argmin(axis=1)).all()
+
+
+def test_tiny_groups_of_wide_samples_are_unpacked_a_few_at_a_time():
+    rows = np.random.default_rng(0).normal(size=(120, 200))
+    slices = list(factors.with_factors([pa.record_batch({"factor": rows.tolist()})], 200))
+    assert max(squares.size for _, squares in slices) <= factors.MAX_UNPACKED_VALUES
+    np.testing.assert_array_equal(np.concatenate([squares[:, 0] for _, squares in slices]), rows)
+
+
 def test_a_hot_group_is_joined_in_many_tasks(spark, monkeypatch, configure):
     monkeypatch.setattr(partitioning, "ROWS_PER_SHARD", 100)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
