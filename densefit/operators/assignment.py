@@ -19,7 +19,7 @@ from densefit.frames import local_frame, max_model_rows
 from densefit.functions.cells import center_search
 from densefit.functions.columns import computed_once
 from densefit.functions.matrices import to_matrix
-from densefit.functions.nearest import live_clusters, nearest_centers
+from densefit.functions.nearest import live_clusters
 from densefit.functions.vectors import is_valid_vector, vector_status
 from densefit.models import center_dimension, center_matrix
 from densefit.sources.workspace import checkpoint
