@@ -13,7 +13,8 @@ from densefit.functions.matrices import held_back
 from densefit.sources.workspace import checkpoint, materialize
 
 ROWS_PER_SHARD = 1_000_000
-MAX_SALTED_GROUPS = 10_000
+MAX_COPIED_GROUPS = 10_000
+SHARD_SLOTS = 1 << 22
 PARTITIONS_PER_LANE = 2048
 
 
@@ -96,17 +97,22 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> Data
 def join_group_values(rows: DataFrame, groups: DataFrame, by: Sequence[str]) -> DataFrame:
     """Inner-join each row with its group's one row of ``groups``, in which ``n`` is the group's size.
 
-    The rows of the largest groups are salted into shards, and only those groups' values are repeated. Both
-    sides reach the join straight from a shuffle, so adaptive execution can still split what is left.
+    A few groups are copied to every task, and no row moves. Among many, the rows of every large group are salted
+    into shards, and only those groups' values are repeated. Tasks look the number of shards up in a table of fixed
+    size, by a hash of the group; a small group that shares its slot with a large one is split needlessly.
     """
     groups = materialize(groups, "group-values")
-    largest = groups.where(F.col("n") > ROWS_PER_SHARD).orderBy(F.desc("n"), *by).limit(MAX_SALTED_GROUPS)
     key = F.struct(*by).alias("_group")
-    hot = F.broadcast(largest.select(key, F.ceil(F.col("n") / ROWS_PER_SHARD).alias("_shards")))
+    if groups.count() <= MAX_COPIED_GROUPS:
+        return rows.select("*", key).join(F.broadcast(groups.select("*", key).drop(*by)), "_group").drop("_group")
+
+    slot = F.pmod(F.xxhash64(*by), F.lit(SHARD_SLOTS)).alias("_slot")
+    large = groups.where(F.col("n") > ROWS_PER_SHARD)
+    slots = F.broadcast(large.groupBy(slot).agg(F.ceil(F.max("n") / ROWS_PER_SHARD).alias("_shards")))
     shards = F.coalesce("_shards", F.lit(1))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        return frame.select("*", key).join(hot, "_group", "left").withColumn("_salt", salt).drop("_shards")
+        return frame.select("*", key, slot).join(slots, "_slot", "left").withColumn("_salt", salt).drop(*slots.columns)
 
     # The partition number tells apart even rows that are exact copies.
     left = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), shards))
