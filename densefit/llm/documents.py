@@ -23,6 +23,7 @@ LARGE_CHUNK_BYTES = 1 << 22
 
 # The columns that name a row. Two rows share them only if both doc_id and text are equal.
 ROW_KEY = ["row_id", "row_hash"]
+NO_ID = (1 << 63) - 1
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -41,17 +42,14 @@ def text_bytes() -> Column:
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    """``ROW_KEY``, ``doc_id`` and the bytes of ``text``. ``row_id`` is the doc_id, or the largest long for null."""
+    """``ROW_KEY``, ``doc_id`` and the bytes of ``text``. ``row_id`` is the doc_id, or ``NO_ID`` for null."""
     return documents.select(*row_key(), F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
 
 def row_key() -> list[Column]:
     """The ``ROW_KEY`` of a document."""
     doc_id = F.col("doc_id").cast("long")
-    return [
-        F.coalesce(doc_id, F.lit(np.iinfo(np.int64).max)).alias("row_id"),
-        F.xxhash64(doc_id, text_bytes()).alias("row_hash"),
-    ]
+    return [F.coalesce(doc_id, F.lit(NO_ID)).alias("row_id"), F.xxhash64(doc_id, text_bytes()).alias("row_hash")]
 
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:

@@ -5,10 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densefit.llm.decontamination import find_contamination
+from densefit.llm.jaccard_join import jaccard_classes
+from densefit.llm.language import identify_languages, train_language_model
+from densefit.llm.license_scan import scan_licenses
 from densefit.llm.pieces import encode_pieces
 from densefit.llm.quality import judge_quality
 from densefit.llm.secret_scan import PATTERNS, scan_secrets
-from densefit.llm.tables import read_documents
+from densefit.llm.substring_dedup import remove_repeated_words
+from densefit.llm.suffix_dedup import remove_repeated_bytes
+from densefit.llm.tables import read_corpus_table, read_documents
+from densefit.llm.toxicity import score_toxicity, train_toxicity_model
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and with how many others it shares 0.8 of its five-word shingles."""
+    return jaccard_classes(read_documents(spark, sf_dir))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, under a model that never saw the labels of the fifth that is ``held_out``."""
+    documents, held_out = read_documents(spark, sf_dir), _in_fold(0, 5)
+    model = train_toxicity_model(documents, read_corpus_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every 200-byte string that occurs twice is removed, and a digest of the rest."""
+    n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    return remove_repeated_bytes(read_documents(spark, sf_dir)).select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,8 +64,50 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_quality(read_documents(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", "outliers")
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document is ``contaminated``, by which benchmark items, and the similarity of the closest."""
+    found = find_contamination(read_documents(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the packed ids and of the text they decode to."""
     return encode_pieces(read_documents(spark, sf_dir), packed=True, decode=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's main language and number of language spans, under a model that never saw the ``held_out``."""
+    documents, held_out = read_documents(spark, sf_dir), _in_fold(2, 4)
+    identified = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    n_spans = F.size("lang_spans").cast("long").alias("n_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many license notices each document holds, their ``licenses`` joined by commas, and the best containment."""
+    return scan_licenses(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("containment"),
+    )
+
+
+def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses when every 50 words that an earlier one has are removed, and a digest of the rest."""
+    kept_words = F.trim(F.regexp_replace("kept", r"\s{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_words(read_documents(spark, sf_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the doc_id as text leaves this remainder. A null doc_id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

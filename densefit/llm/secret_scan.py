@@ -60,14 +60,18 @@ def scan_secrets(
     return annotate(documents, "secrets array<struct<kind: string, start: int, end: int>>", scanner.scan)
 
 
-def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", **options) -> DataFrame:
+def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", length_col: str | None = None, **options) -> DataFrame:
     """The documents with ``mask`` in place of each secret that :func:`scan_secrets` finds under these options.
 
-    Overlapping secrets share one mask. Other texts, null ones included, and all other columns stay as they are.
+    Overlapping secrets share one mask, and a changed text gets its new length in ``length_col``. Other rows, those
+    with null texts included, and all other columns stay as they are.
     """
     scanned = scan_secrets(documents.select(F.struct("*").alias("row"), "text"), **options)
-    redacted = F.when(F.size("secrets") > 0, _masked(whole_text(), F.col("secrets"), mask)).otherwise(F.col("text"))
-    return scanned.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+    scanned = scanned.withColumn("masked", F.when(F.size("secrets") > 0, _masked(whole_text(), F.col("secrets"), mask)))
+    row = F.col("row").withField("text", F.coalesce("masked", "text"))
+    if length_col:
+        row = row.withField(length_col, F.coalesce(F.length("masked"), F.col("row")[length_col]))
+    return scanned.select(row.alias("row")).select("row.*")
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

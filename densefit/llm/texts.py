@@ -57,6 +57,12 @@ class Texts:
         """The strings between consecutive byte positions, without a copy."""
         return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.data))
 
+    def spellings(self, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Reduce the strings between word starts to their letters in lower case: the distinct ones, and which is whose."""
+        written = self.cut(np.append(starts, len(self.data))).dictionary_encode()
+        letters = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"\PL+", "").dictionary_encode()
+        return letters.dictionary.cast(pa.string()), letters.indices.take(written.indices).to_numpy()
+
     def code_points_before(self, positions: np.ndarray) -> np.ndarray:
         """Byte positions as positions in code points."""
         return positions - np.searchsorted(np.flatnonzero(self.data & 0xC0 == 0x80), positions)
@@ -85,12 +91,6 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(padded[self.starts[word] : self.ends[word]])
         return hashes
 
-    def spellings(self) -> tuple[pa.Array, np.ndarray]:
-        """The distinct words, reduced to their letters in lower case, and each word's place among them."""
-        written = self.texts.cut(np.append(self.starts, len(self.texts.data))).dictionary_encode()
-        letters = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"\PL+", "").dictionary_encode()
-        return letters.dictionary.cast(pa.string()), letters.indices.take(written.indices).to_numpy()
-
 
 def plain_words(column: pa.Array) -> Words:
     """The runs of letters and digits in lower case, for comparisons that ignore case and punctuation."""
@@ -160,10 +160,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
-def equal_run_bounds(values: np.ndarray) -> np.ndarray:
-    """The bounds of the runs of equal neighbors."""
-    is_edge = np.ones(len(values) + 1, bool)
-    is_edge[1:-1] = values[1:] != values[:-1]
+def equal_run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of neighbors that are equal in all columns."""
+    is_edge = np.zeros(len(columns[0]) + 1, bool)
+    is_edge[[0, -1]] = True
+    for values in columns:
+        is_edge[1:-1] |= values[1:] != values[:-1]
     return np.flatnonzero(is_edge)
 
 
