@@ -1,33 +1,28 @@
 """The gap-weighted subsequence kernel on words (Lodhi et al., 2002), and a support vector machine over it.
 
-A word's features are its subsequences of three characters, word ends included. An occurrence counts ``DECAY`` to the
-power of the characters it skips, up to ``MAX_SKIPPED``. The kernel is the cosine of two words' features, so a word
-stays close to itself with characters inserted or left out.
+A word's features are its subsequences of ``LENGTH`` characters, word ends included. An occurrence counts ``DECAY`` to
+the power of the characters it skips, up to ``MAX_SKIPPED``. The kernel is the cosine of two words' features, so a
+word stays close to itself with characters inserted or left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-from densefit.llm.texts import (
-    HashIndex,
-    equal_run_bounds,
-    padded_code_points,
-    portions,
-    row_numbers,
-    run_starts,
-    scramble,
-)
-
-DECAY = 0.7
-MAX_SKIPPED = 3
-
-# A character takes seven bits: a to z have their own codes, and other letters share a hundred.
-_FEATURE_BITS = 21
+from densefit.llm.texts import HashIndex, equal_run_bounds, padded_code_points, portions, row_numbers, run_starts, scramble
+
+LENGTH = 4
+DECAY = 0.8
+MAX_SKIPPED = 2
+
+# Subsequences are told apart by a hash of so many bits.
+_FEATURE_BITS = 22
 _PORTION_CHARACTERS = 1 << 14
 
 
@@ -41,9 +36,9 @@ class KernelMachine:
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """The decision value of each word. Landmarks are first summed per feature, so their number costs nothing."""
-        weights = np.zeros(1 << _FEATURE_BITS)
+        weights = np.zeros(1 << _FEATURE_BITS, np.float32)
         for part, rows, features, values in _features(self.landmarks):
-            np.add.at(weights, features, values * self.coefficients[part][rows])
+            np.add.at(weights, features, np.float32(values * self.coefficients[part][rows]))
         margins = np.full(len(words), self.bias)
         for part, rows, features, values in _features(words):
             margins[part] += np.bincount(rows, values * weights[features], part.stop - part.start)
@@ -77,13 +72,16 @@ def _features(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
     """Portions of the words with their sparse unit vectors: row within the portion, feature and value."""
     points, word_bounds = padded_code_points(words)
     for first, last in portions(word_bounds, _PORTION_CHARACTERS):
-        characters = points[word_bounds[first] : word_bounds[last]].astype(np.int64)
-        codes = np.where(characters < 128, characters & 31, 28 + characters % 100)
+        characters = points[word_bounds[first] : word_bounds[last]].astype(np.uint64)
+        codes = [(scramble(characters * LENGTH + place) >> 64 - _FEATURE_BITS).view(np.int64) for place in range(LENGTH)]
         occurrences = []
         for skipped in range(MAX_SKIPPED + 1):
-            starts, bounds = run_starts(word_bounds[first : last + 1] - word_bounds[first], 3 + skipped)
-            ends = row_numbers(bounds) << _FEATURE_BITS | codes[starts] << 14 | codes[starts + 2 + skipped]
-            occurrences += [(ends | codes[starts + 1 + before] << 7) << 3 | skipped for before in range(skipped + 1)]
+            reach = LENGTH + skipped - 1
+            starts, bounds = run_starts(word_bounds[first : last + 1] - word_bounds[first], reach + 1)
+            ends = row_numbers(bounds) << _FEATURE_BITS | codes[0][starts] ^ codes[-1][starts + reach]
+            for offsets in combinations(range(1, reach), LENGTH - 2):
+                inner = (code[offset:][starts] for code, offset in zip(codes[1:], offsets))
+                occurrences.append(reduce(np.bitwise_xor, inner, ends) << 3 | skipped)
         occurrences = np.sort(np.concatenate(occurrences))
         distinct = equal_run_bounds(occurrences >> 3)
         rows, features = np.divmod(occurrences[distinct[:-1]] >> 3, 1 << _FEATURE_BITS)
@@ -94,16 +92,18 @@ def _features(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
 def _squared_hinge_minimum(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """Minimize ``|w|² + sum(costs * max(0, 1 - signs * points @ w)²)`` by Newton steps, until none gains anything."""
 
-    def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - signs * (points @ weights), 0) ** 2
+    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
+        return weights @ weights + costs @ np.maximum(1 - margins, 0) ** 2
 
-    weights = np.zeros(points.shape[1])
+    weights, margins = np.zeros(points.shape[1]), np.zeros(len(points))
     while True:
-        active = signs * (points @ weights) < 1
-        scaled = points[active] * np.sqrt(costs[active, None])
+        roots = np.sqrt(costs[margins < 1])
+        scaled = points[margins < 1] * roots[:, None]
         gram = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(gram, scaled.T @ (signs * np.sqrt(costs))[active]) - weights
-        moved = min((weights + step / 2**halvings for halvings in range(10)), key=loss)
-        if loss(moved) >= loss(weights) * (1 - 1e-6):
-            return weights
-        weights = moved
+        step = np.linalg.solve(gram, scaled.T @ (signs[margins < 1] * roots)) - weights
+        gain = signs * (points @ step)
+        trials = [(weights + step / 2**halvings, margins + gain / 2**halvings) for halvings in range(10)]
+        best = min(trials, key=lambda trial: loss(*trial))
+        if loss(*best) >= loss(weights, margins) * (1 - 1e-4):
+            return best[0]
+        weights, margins = best

@@ -38,8 +38,8 @@ MIN_SPACED_LETTERS = 4
 # A longer run without white space is scored in parts of this size.
 MAX_WORD_BYTES = 48
 # The clean words that each round of training adds: those that the machine so far finds most toxic.
-HARD_WORDS_PER_ROUND = 2000
-_GRAM_BITS = 20
+HARD_WORDS_PER_ROUND = 1500
+SUSPICION_LENGTHS = (4, 5, 6)
 
 
 def train_toxicity_model(
@@ -83,7 +83,7 @@ def score_toxicity(documents: DataFrame, model: KernelMachine) -> DataFrame:
 
 
 def fit_sentences(
-    texts: Sequence[str], toxic: np.ndarray, landmarks: int = 768, cost: float = 10.0, rounds: int = 5, seed: int = 0
+    texts: Sequence[str], toxic: np.ndarray, landmarks: int = 512, cost: float = 10.0, rounds: int = 4, seed: int = 0
 ) -> KernelMachine:
     """Train on labelled sentences, or longer texts, that fit in memory.
 
@@ -101,9 +101,11 @@ def fit_sentences(
         return machine
 
     random = np.random.default_rng(seed)
-    margins, clean = _first_suspicion(spellings, spelled, text_bounds, toxic), np.zeros(0, np.int64)
+    margins, evident = _first_suspicion(spellings, spelled, text_bounds, toxic)
+    clean = np.zeros(0, np.int64)
     for _ in range(rounds):
-        bad, uses = np.unique(_worst_words(margins, spelled, text_bounds)[is_toxic_text], return_counts=True)
+        worst = _worst_words(margins, spelled, text_bounds)[is_toxic_text]
+        bad, uses = np.unique(np.append(worst, evident), return_counts=True)
         fresh = random.permutation(np.setdiff1d(_worst_words(margins, spelled, bounds)[is_clean_sentence], clean))
         clean = np.append(clean, _highest(fresh, margins[fresh], HARD_WORDS_PER_ROUND))
         chosen = _highest(bad, uses, landmarks // 2)
@@ -146,17 +148,36 @@ def _worst_words(margins: np.ndarray, spelled: np.ndarray, bounds: np.ndarray) -
     return spelled[highest[np.searchsorted(highest, starts)]]
 
 
-def _first_suspicion(spellings: pa.Array, spelled: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """A start for training: per word, the log-ratio of toxic to clean texts that hold its most telling four letters."""
-    points, word_bounds = padded_code_points(spellings)
-    starts, gram_bounds = run_starts(word_bounds, 4)
-    grams, sizes = (run_hashes(points, 4)[starts] >> 64 - _GRAM_BITS).view(np.int64), np.diff(gram_bounds)
-    holders = np.ones((2, 1 << _GRAM_BITS))
+def _first_suspicion(
+    spellings: pa.Array, spelled: np.ndarray, bounds: np.ndarray, toxic: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A start for training: each word's suspicion, and the words that the labels alone show to be toxic.
+
+    Suspicion is the mean, over runs of several lengths, of the highest log-ratio of toxic to clean texts that hold a
+    run of the word's letters. Texts that agree in their lowest shingle count once, or all words of a much-copied one
+    would look toxic.
+    """
+    texts = {}
     for label, (first, last) in zip(toxic.astype(int), pairwise(bounds)):
-        holders[label, grams[ranges(gram_bounds[spelled[first:last]], sizes[spelled[first:last]])]] += 1
-    suspicion = np.full(len(spellings), -np.inf)
-    np.maximum.at(suspicion, row_numbers(gram_bounds), np.log(holders[1] / holders[0])[grams])
-    return suspicion
+        if first < last:
+            texts[label, run_hashes(spelled[first:last], min(last - first, 4)).min()] = np.unique(spelled[first:last])
+
+    def holders(features: np.ndarray, feature_bounds: np.ndarray) -> np.ndarray:
+        counts, sizes = np.ones((2, features.max(initial=0) + 1)), np.diff(feature_bounds)
+        for (label, _), words in texts.items():
+            counts[label, features[ranges(feature_bounds[words], sizes[words])]] += 1
+        return counts[:, features]
+
+    points, word_bounds = padded_code_points(spellings)
+    prior = np.log(np.mean(toxic) / np.mean(~toxic))
+    suspicion = np.zeros((len(SUSPICION_LENGTHS), len(spellings)))
+    for highest, length in zip(suspicion, SUSPICION_LENGTHS):
+        starts, run_bounds = run_starts(word_bounds, length)
+        in_clean, in_toxic = holders(np.unique(run_hashes(points, length)[starts], return_inverse=True)[1], run_bounds)
+        np.maximum.at(highest, row_numbers(run_bounds), np.log(in_toxic / in_clean) - prior)
+    in_clean, in_toxic = holders(np.arange(len(spellings)), np.arange(len(spellings) + 1))
+    by_chance = np.mean(toxic) ** (in_toxic / in_clean - 1)
+    return suspicion.mean(axis=0), np.flatnonzero(by_chance < 0.01 / len(spellings))
 
 
 def _highest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
