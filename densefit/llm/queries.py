@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from densefit.llm.suffix_dedup import remove_repeated_bytes
 from densefit.llm.tables import read_corpus_table, read_documents
 from densefit.llm.toxicity import score_toxicity, train_toxicity_model
 
+# The results of two queries in DuckDB's SQL, for tables with distinct doc_ids.
+NEAR_DUPLICATE_CLASSES_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text(encoding="utf-8")
+REPEATED_WORDS_SQL = Path(__file__).with_name("repeated_words.sql").read_text(encoding="utf-8")
+
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near copies, and with how many others it shares 0.8 of its five-word shingles."""
