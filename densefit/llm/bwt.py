@@ -153,7 +153,7 @@ def _merge(
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """The least value of each closed range. From right to left, ``reduceat`` spends nothing on the gaps between them."""
+    """The least value of each closed range. From right to left, ``reduceat`` spends nothing on the gaps."""
     order = np.argsort(-lasts)
     minima = np.empty(len(order), np.int64)
     minima[order] = np.minimum.reduceat(values, np.column_stack([firsts[order], lasts[order]]).ravel())[::2]

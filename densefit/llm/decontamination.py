@@ -135,7 +135,8 @@ class _ItemIndex:
         hashes = words.hashes()
         best = [{} for _ in range(len(column))]
         for row, item, first, last in self._seeded_passages(hashes, words.bounds):
-            score, start, end = local_alignment(self.words[self.bounds[item] : self.bounds[item + 1]], hashes[first:last])
+            item_words = self.words[self.bounds[item] : self.bounds[item + 1]]
+            score, start, end = local_alignment(item_words, hashes[first:last])
             similarity, offset = score / (MATCH * self.lengths[item]), first - words.bounds[row]
             if score >= self.min_scores[item] and (item not in best[row] or similarity > best[row][item][1]):
                 best[row][item] = self.item_ids[item], similarity, offset + start, offset + end
@@ -146,7 +147,8 @@ class _ItemIndex:
         positions, seeds = self.seeds.find(run_hashes(hashes, self.seed_words))
         rows = rows_at(bounds, positions)
         inside = positions + self.seed_words <= bounds[rows + 1]
-        rows, items, origins = rows[inside], self.seed_items[seeds[inside]], (positions - self.seed_offsets[seeds])[inside]
+        rows, positions, seeds = rows[inside], positions[inside], seeds[inside]
+        items, origins = self.seed_items[seeds], positions - self.seed_offsets[seeds]
         order = np.lexsort((origins, items, rows))
         rows, items, origins = rows[order], items[order], origins[order]
         first = np.maximum(origins - self.lengths[items], bounds[rows])

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from densefit.frames import collect_bounded
 from densefit.llm.documents import LARGE_CHUNK_BYTES, annotate, text_chunks, whole_text
-from densefit.llm.texts import Texts, equal_run_bounds, padded_code_points, row_numbers, row_sums, run_hashes, run_starts
+from densefit.llm.texts import (
+    Texts,
+    equal_run_bounds,
+    padded_code_points,
+    row_numbers,
+    row_sums,
+    run_hashes,
+    run_starts,
+)
 
 UNDETERMINED = "und"
 
@@ -180,8 +188,8 @@ def _identify(column: pa.Array, model: LanguageModel, penalty: float) -> list:
     names = pa.array([*model.languages, UNDETERMINED])
     edges = np.stack([texts.bounds[rows[first]], words.starts[lettered[first]], words.ends[lettered[last]]])
     origin, start, end = texts.code_points_before(edges).astype(np.int32)
-    fields = pa.StructArray.from_arrays([names.take(labels[first]), start - origin, end - origin], ["lang", "start", "end"])
-    listed = pa.ListArray.from_arrays(np.searchsorted(first, bounds).astype(np.int32), fields)
+    fields = pa.record_batch({"lang": names.take(labels[first]), "start": start - origin, "end": end - origin})
+    listed = pa.ListArray.from_arrays(np.searchsorted(first, bounds).astype(np.int32), fields.to_struct_array())
     return [names.take(np.where(total > 0, best, languages)), score, listed]
 
 
@@ -191,7 +199,7 @@ def _count_features(column: pa.Array) -> np.ndarray:
     spellings, spelled = texts.spellings(texts.words().starts)
     points, bounds = padded_code_points(spellings)
     uses = np.bincount(spelled, minlength=len(spellings)) * (np.diff(bounds) > 2)
-    grams = sum(np.bincount(cells, np.repeat(uses, np.diff(rows)), GRAM_CELLS) for cells, rows in _grams(points, bounds))
+    grams = sum(np.bincount(cells, uses[row_numbers(rows)], GRAM_CELLS) for cells, rows in _grams(points, bounds))
     return np.append(grams, np.bincount(_word_scripts(points, bounds), uses, SCRIPTS))
 
 

@@ -29,10 +29,10 @@ CC_VERSIONS = ("2.0", "3.0", "4.0")
 
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
-    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
-    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
-    "distribution."
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 # Passages of the licenses' own texts.
 PASSAGES = {
@@ -43,8 +43,8 @@ PASSAGES = {
         "endorse or promote products derived from this software without specific prior written permission."
     ),
     "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
     ),
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "

@@ -91,7 +91,9 @@ def _shared_passages(pieces: DataFrame, rule: RepeatRule, anchor_length: int) ->
         passages = _sift(routed.drop_columns("route"), rule)
         yield passages.filter(np.asarray(passages["repeated"]) | np.asarray(passages["contested"])).columns
 
-    return map_groups(pieces.mapInArrow(fingerprint, routed_ddl), "route", shared, _PASSAGES).drop("digest", "stands_in")
+    # Routes depend on what shares a batch. The sort lets a task that is run again send every row the same way.
+    routed = pieces.sortWithinPartitions(*_PIECE_KEY).mapInArrow(fingerprint, routed_ddl)
+    return map_groups(routed, "route", shared, _PASSAGES).drop("digest", "stands_in")
 
 
 def _passages(pieces: pa.RecordBatch, rule: RepeatRule, anchor_length: int) -> list:

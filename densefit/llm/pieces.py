@@ -83,7 +83,7 @@ def load_model(path: str | None = None) -> tuple[Encoder, Decoder]:
         or normalizer.remove_extra_whitespaces
         or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
     ):
-        raise ValueError("only BPE models with byte fallback, no normalization and no user-defined pieces are supported")
+        raise ValueError("only BPE with byte fallback, no normalization and no user-defined pieces is supported")
 
     ids, scores, byte_ids, surfaces = {}, {}, {}, []
     for number, piece in enumerate(model.pieces):

@@ -8,6 +8,7 @@ a tail percentile, reject nothing where nothing stands out.
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -39,28 +40,38 @@ _DIGITS = bytes(chr(byte) in string.digits for byte in range(256))
 _STARTS_A_WORD_CHARACTER = bytes(chr(byte) not in string.whitespace and byte & 0xC0 != 0x80 for byte in range(256))
 
 
-def judge_quality(
-    documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, reach: float = 4.0, min_peers: int = 30
-) -> DataFrame:
-    """Per row: ``doc_id``, ``lang``, ``source``, the ``COUNTS``, ``base_failed``, ``outliers`` and ``kept``.
+@dataclass(frozen=True)
+class QualityRules:
+    """What a document must meet to be kept.
 
-    A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them
-    repeated. ``outliers`` names its ``SIGNALS`` that lie more than ``reach`` interquartile ranges outside the quartiles
-    of its peers; a value exactly on a fence is inside. It is kept if it has neither fault.
+    It fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them repeated.
+    It is an outlier in each of the ``SIGNALS`` that lies more than ``reach`` interquartile ranges outside the quartiles
+    of its peers; a value exactly on a fence is inside.
 
     The peers are the documents of the same language and source that pass the base rules. If they are fewer than
-    ``min_peers``, those of the language stand in, and then those of the corpus. A null language or source is a
-    group like any other, a null text has no words, and repeated rows each count and agree.
+    ``min_peers``, those of the language stand in, and then those of the corpus.
+    """
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+    reach: float = 4.0
+    min_peers: int = 30
+
+
+def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Per row: ``doc_id``, ``lang``, ``source``, the ``COUNTS``, ``base_failed``, ``outliers`` and ``kept``.
+
+    A null language or source is a group like any other, a null text has no words, and repeated rows each count and
+    agree. The texts are read once, and only their counts are stored.
     """
-    labels = [F.col(name).cast("string") for name in GROUP]
-    repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    counts = text_counts(documents.select("doc_id", *labels, "text")).drop("text")
-    counts = stored(counts.withColumn("base_failed", (F.col("n_words") < min_words) | repetitive), "quality-counts")
+    counts = stored(_measured(documents, rules, F.col("doc_id")), "quality-counts")
+    return _judged(counts, peer_quartiles(counts, rules.min_peers), rules)
+
 
-    judged = join_group_values(counts, peer_quartiles(counts, min_peers), GROUP)
-    outliers = F.array_compact(F.array(*(F.when(_is_outlier(name, reach), F.lit(name)) for name in SIGNALS)))
-    kept = ~F.col("base_failed") & (F.size("outliers") == 0)
-    return judged.select(*counts.columns, outliers.alias("outliers")).withColumn("kept", kept)
+def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The documents, unchanged, that :func:`judge_quality` keeps. Counting them twice spares a shuffle of the texts."""
+    counts = _measured(documents, rules, F.struct("*").alias("row"))
+    return _judged(counts, peer_quartiles(counts, rules.min_peers), rules).where("kept").select("row.*")
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
@@ -95,6 +106,18 @@ def peer_quartiles(counts: DataFrame, min_peers: int) -> DataFrame:
     return joined.select(*GROUP, "n", quartiles.alias("quartiles"))
 
 
+def _measured(documents: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
+    counts = text_counts(documents.select(carried, *(F.col(name).cast("string") for name in GROUP), "text"))
+    repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return counts.drop("text").withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+
+
+def _judged(counts: DataFrame, quartiles: DataFrame, rules: QualityRules) -> DataFrame:
+    outliers = F.array_compact(F.array(*(F.when(_is_outlier(name, rules.reach), F.lit(name)) for name in SIGNALS)))
+    judged = join_group_values(counts, quartiles, GROUP).select(*counts.columns, outliers.alias("outliers"))
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
+
+
 def _signal(name: str) -> Column:
     return F.try_divide(*SIGNALS[name][:2])
 

@@ -40,7 +40,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses when every 200-byte string that occurs twice is removed, and a digest of the rest."""
     n_spans, digest = F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
-    return remove_repeated_bytes(read_documents(spark, sf_dir)).select("doc_id", "n_bytes", "n_removed", n_spans, digest)
+    cleaned = remove_repeated_bytes(read_documents(spark, sf_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, digest)
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

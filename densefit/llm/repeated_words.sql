@@ -11,7 +11,8 @@ WITH texts AS (
     SELECT doc_id, place, word, content IS NOT NULL AND min(doc_id) OVER (PARTITION BY content) < doc_id AS is_repeat
     FROM windows
 ), judged AS (
-    SELECT doc_id, place, word, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
+    SELECT doc_id, place, word,
+        bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed
     FROM repeats
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,

@@ -77,7 +77,7 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", length_col: str
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     def copy_up_to(done: Column, span: Column) -> Column:
         before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        output = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], before, F.lit(mask)))
+        output = F.concat_ws("", done["text"], F.when(span["start"] >= done["end"], F.concat(before, F.lit(mask))))
         return F.struct(output.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
@@ -109,7 +109,9 @@ class _Scanner:
         if KNOWN_FORMATS.fullmatch(candidate) or all(map(_is_harmless_part, parts)):
             return False
         if self.encoding is None:
-            self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+            self.encoding = tiktoken.Encoding(
+                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            )
         return len(candidate) < self.max_chars_per_token * len(self.encoding.encode_ordinary(candidate))
 
 

@@ -30,7 +30,8 @@ def shingle_sets(column: pa.Array, length: int) -> list[np.ndarray]:
 
 def sample_multipliers(count: int, seed: int) -> np.ndarray:
     """Odd 32-bit numbers, each of which puts all shingles in a random order."""
-    return scramble(np.arange(count, dtype=np.uint64) + scramble(np.array([seed]).view(np.uint64))).astype(np.uint32) | 1
+    first = scramble(np.array([seed]).view(np.uint64))
+    return scramble(first + np.arange(count, dtype=np.uint64)).astype(np.uint32) | 1
 
 
 def sample_tokens(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:

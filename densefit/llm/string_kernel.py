@@ -15,7 +15,15 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from densefit.llm.texts import HashIndex, equal_run_bounds, padded_code_points, portions, row_numbers, run_starts, scramble
+from densefit.llm.texts import (
+    HashIndex,
+    equal_run_bounds,
+    padded_code_points,
+    portions,
+    row_numbers,
+    run_starts,
+    scramble,
+)
 
 LENGTH = 4
 DECAY = 0.8
@@ -73,7 +81,8 @@ def _features(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
     points, word_bounds = padded_code_points(words)
     for first, last in portions(word_bounds, _PORTION_CHARACTERS):
         characters = points[word_bounds[first] : word_bounds[last]].astype(np.uint64)
-        codes = [(scramble(characters * LENGTH + place) >> 64 - _FEATURE_BITS).view(np.int64) for place in range(LENGTH)]
+        hashes = np.stack([scramble(characters * LENGTH + place) for place in range(LENGTH)])
+        codes = (hashes >> 64 - _FEATURE_BITS).view(np.int64)
         occurrences = []
         for skipped in range(MAX_SKIPPED + 1):
             reach = LENGTH + skipped - 1

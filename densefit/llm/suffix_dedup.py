@@ -38,7 +38,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200) -> DataFra
 
 
 def _repeated_ranges(passages: Texts, min_bytes: int, folder: str | None) -> tuple[np.ndarray, ...]:
-    """The passages with a repeated window, and the bytes from the first to the last: a passage's windows all overlap."""
+    """The passages with repeated windows, and the bytes from the first to the last; those of a passage all overlap."""
     index = build_index(passages, min_bytes, folder)
     equals_previous = index.common >= min_bytes
     has_twin = equals_previous | np.append(equals_previous[1:], False)

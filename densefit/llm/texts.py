@@ -58,7 +58,7 @@ class Texts:
         return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(self.data))
 
     def spellings(self, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """Reduce the strings between word starts to their letters in lower case: the distinct ones, and which is whose."""
+        """The distinct words that start at these bytes, reduced to lower-case letters, and each word's number."""
         written = self.cut(np.append(starts, len(self.data))).dictionary_encode()
         letters = pc.replace_substring_regex(pc.utf8_lower(written.dictionary), r"\PL+", "").dictionary_encode()
         return letters.dictionary.cast(pa.string()), letters.indices.take(written.indices).to_numpy()

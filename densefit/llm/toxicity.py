@@ -51,7 +51,8 @@ def train_toxicity_model(
     whole texts. Null labels and ids are ignored, repeated rows count once, and a document with both labels is toxic.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
-    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
+    known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
+    known = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
     clean, toxic = (top_rows(known.where(F.col("toxic") == label), [draw], max_rows // 2) for label in (False, True))
     sample = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = stored(sample.select(F.xxhash64(draw, "text").alias("draw"), "text", "toxic").distinct(), "toxic-sample")
@@ -144,7 +145,8 @@ def _spelled_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _worst_words(margins: np.ndarray, spelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each row with words, the first of those with the highest margin."""
     starts, values = bounds[:-1][np.diff(bounds) > 0], margins[spelled]
-    highest = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values))))
+    row_maxima = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    highest = np.flatnonzero(values == row_maxima)
     return spelled[highest[np.searchsorted(highest, starts)]]
 
 

@@ -39,10 +39,11 @@ def test_copies_and_edited_copies_leak_and_fragments_do_not(spark, monkeypatch,
 
 
 def test_an_item_that_most_documents_hold_is_still_caught(spark):
-    frame = documents(spark, [(i, within_prose(ITEMS[0][1], i)) for i in range(200)] + [(None, prose(60, 7)), (0, None)])
+    clean = [(None, prose(60, 7)), (0, None)]
+    frame = documents(spark, [(i, within_prose(ITEMS[0][1], i)) for i in range(200)] + clean)
     kept = drop_contaminated(frame, spark.createDataFrame(ITEMS, SCHEMA))
     assert kept.columns == frame.columns
-    assert_same_rows(kept.select("doc_id", "text"), [(None, prose(60, 7)), (0, None)])
+    assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])

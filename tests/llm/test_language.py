@@ -32,7 +32,7 @@ def test_held_out_texts_get_their_language(spark, model):
 def test_a_passage_opens_a_span_and_a_single_word_only_in_another_script(spark, model):
     parts = [f"{prose(20, 7, 'cc')} {prose(1, 7, 'aa')} {prose(20, 8, 'cc')}", prose(10, 7, "bb"), prose(1, 7, "ru")]
     (row,) = identified(spark, model, [" 12 ".join(parts)])
-    assert [(span.lang, row.text[span.start : span.end]) for span in row.lang_spans] == [*zip(["cc", "bb", "ru"], parts)]
+    assert [(lang, row.text[start:end]) for lang, start, end in row.lang_spans] == [*zip(["cc", "bb", "ru"], parts)]
     assert row.lang_pred == "cc"
     assert 0.6 < row.score < 0.85
 

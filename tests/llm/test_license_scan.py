@@ -29,7 +29,11 @@ def test_odd_rows(spark):
 
 def test_edited_copies_match_exactly_when_their_containment_suffices(spark):
     templates = [(f"size {size}", prose(size, size)) for size in (6, 11, 16, 20, 21, 41, 120)]
-    cases = [(name, text, edited(text, 1 + seed % (1 + len(text) // 40), seed)) for name, text in templates for seed in range(40)]
+    cases = [
+        (name, text, edited(text, 1 + seed % (1 + len(text) // 40), seed))
+        for name, text in templates
+        for seed in range(40)
+    ]
     expected = []
     for name, text, copy in cases:
         wanted, present = ({*windows(tuple(words.split()), 2)} for words in (text, copy))

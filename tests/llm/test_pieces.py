@@ -43,7 +43,8 @@ def test_any_ids_decode_as_in_the_library(rows):
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_make_the_round_trip(spark, packed):
-    texts = [None, "", " ", "a▁b", "<s>\r\n", "日本語 𓀀", "same", "same", prose(20_000, 1, "cc"), "ab" * 20_000, " " * 5000]
+    texts = [None, "", " ", "a▁b", "<s>\r\n", "日本語 𓀀", "same", "same"]
+    texts += [prose(20_000, 1, "cc"), "ab" * 20_000, " " * 5000]
     encoded = decode_pieces(encode_pieces(documents(spark, [(None, text) for text in texts]), packed=packed))
     rows = encoded.select("text", "n_tokens", "ids", "decoded").collect()
     actual = [(text, n, *(np.frombuffer(ids, "<u4") if packed else ids), decoded) for text, n, ids, decoded in rows]

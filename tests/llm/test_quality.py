@@ -1,4 +1,4 @@
-from densefit.llm.quality import judge_quality, text_counts
+from densefit.llm.quality import drop_low_quality, judge_quality, text_counts
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, documents, prose, words
 
@@ -10,7 +10,8 @@ def table_like(seed: int) -> str:
 
 
 def test_counts_equal_plain_counting(spark):
-    texts = [None, "", " \n\n", "a a a", "a a a a", "a b c\na b c\n \n \na b c \n", "é\xa0😀 #*$\x0b%&|<>\x1c!", "a b", "c a b c"]
+    texts = [None, "", " \n\n", "a a a", "a a a a", "a b c\na b c\n \n \na b c \n"]
+    texts += ["é\xa0😀 #*$\x0b%&|<>\x1c!", "a b", "c a b c"]
     texts += ["x" * 30 + "1 y z " + "x" * 30 + "2 y z", prose(30_000, 1, "cc"), "a a a a"]
     counted = text_counts(documents(spark, [(None, text) for text in texts]))
     actual = counted.select("text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -23,9 +24,12 @@ def test_limits_follow_the_peers_and_small_groups_borrow_them(spark):
     rows += [(180 + i, table_like(i), None, f"sheet{i}") for i in range(30)]
     rows += [(210 + i, prose(80, i), "bb", "news") for i in range(60)]
     odd = [(-1, table_like(0), "aa", "news"), (-2, table_like(0), "aa", "tiny"), (-3, table_like(0), "zz", "tiny")]
-    odd += [(-4, prose(80, 0).upper(), "aa", "news"), (-5, prose(49, 0), "aa", "news"), (-6, "spam " * 90, "aa", "news")]
+    odd += [(-4, prose(80, 0).upper(), "aa", "news"), (-5, prose(49, 0), "aa", "news")]
+    odd += [(-6, "spam " * 90, "aa", "news")]
     odd += [(None, None, None, None), (None, None, None, None), (500, prose(50, 0), "aa", "news")]
-    judged = judge_quality(documents(spark, rows + odd, SCHEMA)).collect()
+    frame = documents(spark, rows + odd, SCHEMA)
+    assert_same_rows(drop_low_quality(frame), frame.where("doc_id >= 0").collect())
+    judged = judge_quality(frame).collect()
     assert len(judged) == len(rows + odd)
     assert {row.doc_id: (row.base_failed, row.outliers) for row in judged if not row.kept} == {
         -1: (False, ["symbols"]),

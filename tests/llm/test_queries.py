@@ -58,7 +58,8 @@ def test_quality_verdicts(spark, data, texts):
     assert_same_rows([row[:6] for row in rows], [(doc_id, *brute_force.quality_counts(text)) for doc_id, text in texts])
     assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
     labels = dict(data.rows("SELECT doc_id, quality FROM labels WHERE quality IS NOT NULL"))
-    assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and row.n_words >= 50]) > 0.98
+    labelled = [row for row in rows if row.doc_id in labels and row.n_words >= 50]
+    assert np.mean([row.kept == labels[row.doc_id] for row in labelled]) > 0.98
 
 
 def test_benchmark_leaks(spark, data):
@@ -71,7 +72,10 @@ def test_benchmark_leaks(spark, data):
 def test_piece_round_trip(spark, data, texts):
     library = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = ((doc_id, library.encode(text or "", add_bos=True, add_eos=True)) for doc_id, text in texts)
-    expected = [(i, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(library.decode(ids))) for i, ids in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(library.decode(ids)))
+        for doc_id, ids in encoded
+    ]
     assert_same_rows(queries.piece_round_trip(spark, data.path), expected)
 
 
@@ -79,7 +83,8 @@ def test_document_languages(spark, data):
     languages = dict(data.rows("SELECT doc_id, lang FROM documents WHERE lang IS NOT NULL AND text <> ''"))
     rows = queries.document_languages(spark, data.path).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
-    assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out and row.doc_id in languages]) > 0.98
+    held_out = [row for row in rows if row.held_out and row.doc_id in languages]
+    assert np.mean([row.lang_pred == languages[row.doc_id] for row in held_out]) > 0.98
 
 
 def test_license_notices(spark, data, texts):
