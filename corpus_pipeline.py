@@ -37,7 +37,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` of the changed texts up to date. No row goes, and null texts stay null."""
+    """Mask every secret and bring ``n_chars`` of the changed texts up to date. No row goes; null texts stay null."""
     return redact_secrets(docs, length_col="n_chars")
 
 
