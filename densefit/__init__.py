@@ -4,7 +4,13 @@ import sys
 
 from pyspark import cloudpickle
 
-from densefit.errors import InvalidInputError, ModelTooLargeError, NoUniqueFitError, ProgressMismatchError
+from densefit.errors import (
+    InvalidInputError,
+    ModelTooLargeError,
+    NotConvergedError,
+    NoUniqueFitError,
+    ProgressMismatchError,
+)
 from densefit.models import KMeansModel, LinearModel
 from densefit.operators.assignment import assign_clusters, assign_two_nearest, clustering_cost, point_errors
 from densefit.operators.cluster_stats import center_shifts, cluster_totals, update_centers
@@ -13,7 +19,7 @@ from densefit.operators.gradient_descent import fit_gradient_descent
 from densefit.operators.grouped_kmeans import fit_kmeans_by_group
 from densefit.operators.kmeans import best_run, fit_kmeans, fit_kmeans_restarts, kmeans_cost_by_k
 from densefit.operators.labels import attach_assignments
-from densefit.operators.least_squares import fit_multiple_ols, fit_ols_by_group
+from densefit.operators.least_squares import fit_fixed_effects, fit_multiple_ols, fit_ols_by_group
 from densefit.operators.ordering import preview
 from densefit.operators.scoring import mean_squared_error, predict_linear, regression_score, residuals
 from densefit.operators.seeding import first_k_centers, random_centers
@@ -48,6 +54,7 @@ __all__ = [
     "LinearModel",
     "ModelTooLargeError",
     "NoUniqueFitError",
+    "NotConvergedError",
     "ProgressMismatchError",
     "assemble_features",
     "assign_clusters",
@@ -60,6 +67,7 @@ __all__ = [
     "clustering_cost",
     "euclidean_distance",
     "first_k_centers",
+    "fit_fixed_effects",
     "fit_gradient_descent",
     "fit_kmeans",
     "fit_kmeans_by_group",

@@ -14,6 +14,8 @@ OPTIONS = {
     "n": {"type": int, "help": "number of points"},
     "dim": {"type": int, "help": "number of features or coordinates"},
     "k": {"type": int, "help": "number of centers"},
+    "min-k": {"type": int, "help": "least number of centers to try"},
+    "max-k": {"type": int, "help": "greatest number of centers to try"},
     "seed": {"type": int, "help": "seed of all random choices"},
     "runs": {"type": int, "help": "number of random starts"},
     "tol": {"type": float, "help": "stop once no center moves farther than this"},
@@ -21,6 +23,8 @@ OPTIONS = {
     "step": {"type": float, "help": "size of the first gradient step"},
     "iterations": {"type": int, "help": "most gradient steps"},
     "progress-path": {"help": "folder in which every round is saved, and from which a restart carries on"},
+    "no-assignments": {"dest": "assignments", "action": "store_false", "help": "write only the centers"},
+    "assignments-path": {"help": "folder for the best run's assignments; default: none are written"},
     "little-endian": {"dest": "big_endian", "action": "store_false", "help": "default: big-endian"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
 }
@@ -44,9 +48,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(regression.simple_regression, text, [], ["strict"])
     add(regression.multiple_regression, text, [], ["dim", "strict"])
     add(regression.gradient_descent, text, [], ["dim", "step", "iterations", "strict"])
-    fitting = ["n", "tol", "max-iter", "progress-path"]
-    add(clustering.packed_kmeans, packed, ["dim", "k"], [*fitting, "little-endian", "strict"])
+    add(regression.gradient_descent_by_file, text, [], ["step", "iterations", "strict"])
+    fitting = ["tol", "max-iter", "little-endian", "strict"]
+    add(clustering.packed_kmeans, packed, ["dim", "k"], [*fitting, "n", "progress-path", "no-assignments"])
+    add(clustering.packed_best_start, packed, ["dim", "k"], [*fitting, "assignments-path"])
     add(clustering.random_start_kmeans, text, [], ["dim", "k", "runs", "max-iter", "seed", "strict"])
+    add(clustering.choose_k, text, [], ["dim", "min-k", "max-k", "runs", "max-iter", "seed", "strict"])
     add(generate.generate_text, [], ["n", "dim", "k", "seed"], [])
     add(generate.generate_packed, [], ["n", "dim", "k", "seed"], ["little-endian"])
     return parser

@@ -9,6 +9,10 @@ class NoUniqueFitError(ValueError):
     """Least squares has many solutions: the features are linearly dependent or the samples too few."""
 
 
+class NotConvergedError(ArithmeticError):
+    """An iterative fit ended short of the accuracy that was asked for."""
+
+
 class ModelTooLargeError(ValueError):
     """A table that every task needs a copy of is too large to copy."""
 

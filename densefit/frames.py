@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -41,3 +42,19 @@ def collect_bounded(frame: DataFrame, values_per_row: int, what: str) -> pa.Tabl
     if table.num_rows > limit:
         raise ModelTooLargeError(f"more than {limit:,} {what}")
     return table
+
+
+def collect_in_turns(frame: DataFrame, key: str, values_per_row: int, what: str) -> Iterator[pa.Table]:
+    """Any number of independent models, told apart by ``key``, as one or more model-sized tables of whole models."""
+    shares = [(0, 1)]
+    while shares:
+        remainder, modulus = shares.pop()
+        share = frame.where(F.pmod(F.xxhash64(key), F.lit(modulus)) == remainder)
+        try:
+            table = collect_bounded(share, values_per_row, what)
+        except ModelTooLargeError:
+            if share.select(key).distinct().limit(2).count() == 1:
+                raise
+            shares += [(remainder, 2 * modulus), (remainder + modulus, 2 * modulus)]
+        else:
+            yield table

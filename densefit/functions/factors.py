@@ -2,7 +2,11 @@
 
 Any number of rows ``[1, features, label]`` can be replaced by their square R factor without changing any
 least-squares result, and stacked factors can be reduced again. A *stack table* has group keys, the sample
-count ``n``, and ``factor``: some such rows, laid end to end. A raw sample is a stack of one row.
+count ``n``, and ``factor``: some such rows, laid end to end, with the values taken relative to ``origin``. A raw
+sample is a stack of one row with a null origin.
+
+The origin is one of the group's own samples. So a feature keeps its digits however far from 0 it lies, and a
+constant one is exactly 0.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from densefit.functions.matrices import group_rows
+from densefit.functions.matrices import group_rows, to_vectors
 
 # A column is dependent on others if, scaled to length 1, it lies within this distance of their span.
 RANK_TOLERANCE = 1e-11
@@ -66,6 +71,28 @@ def triangular_factors(stacks: pa.ListArray, width: int) -> np.ndarray:
     return np.linalg.qr(squares, mode="r")
 
 
+def origins_of(stacks: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    """The origin of each reduced stack as a row ``[0, features, label]``."""
+    return pc.list_flatten(stacks["origin"]).to_numpy().reshape(-1, width)
+
+
+def translated(rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Rows of a stack or factor as they would be with ``offsets`` added to each of their samples."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        return rows + rows[..., :1] * offsets
+
+
+def fit_factors(factors: np.ndarray, origins: np.ndarray, fit_intercept: bool) -> Solution:
+    """Least squares for one factor or many. The coefficients are the intercept, perhaps 0, and the weights."""
+    if not fit_intercept:
+        factors = translated(factors, origins[..., None, :])
+        weights, sse, unique = solve(factors[..., 1:-1], factors[..., -1])
+        return Solution(np.insert(weights, 0, 0.0, axis=-1), sse, unique)
+    solution = solve(factors[..., :-1], factors[..., -1])
+    solution.coefficients[..., 0] += origins[..., -1] - np.vecdot(solution.coefficients, origins[..., :-1])
+    return solution
+
+
 def solve(inputs: np.ndarray, target: np.ndarray) -> Solution:
     """Least squares of a column on other columns, for one factor or along the leading axes of many.
 
@@ -102,10 +129,18 @@ def _squares_beyond_noise(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
 def _merge(table: pa.Table, keys: Sequence[str], width: int) -> pa.Table:
     order, bounds = group_rows(table, keys)
     stacks = table["factor"].take(order).combine_chunks()
-    rows = stacks.flatten().to_numpy().reshape(-1, width).copy()
-    edges = stacks.offsets.to_numpy()[bounds] // width
+    rows, stack_edges = stacks.flatten().to_numpy().reshape(-1, width), stacks.offsets.to_numpy() // width
+    edges = stack_edges[bounds]
     heights = np.diff(edges)
 
+    is_raw = table["origin"].is_null().to_numpy()[order]
+    offsets = np.zeros((len(order), width))
+    offsets[~is_raw] = origins_of(table.select(["origin"]).take(order[~is_raw]), width)
+    origins = np.where(is_raw[bounds[:-1], None], rows[edges[:-1]], offsets[bounds[:-1]])
+    origins[:, 0] = 0
+    offsets -= np.repeat(origins, np.diff(bounds), axis=0)
+    rows = translated(rows, np.repeat(offsets, np.diff(stack_edges), axis=0))
+
     kept = np.ones(len(rows), dtype=bool)
     for group in np.flatnonzero(heights > width):
         top, bottom = edges[group], edges[group + 1]
@@ -113,8 +148,9 @@ def _merge(table: pa.Table, keys: Sequence[str], width: int) -> pa.Table:
         rows[top : top + width] = np.linalg.qr(rows[top:bottom][::-1], mode="r")
         kept[top + width : bottom] = False
 
-    offsets = np.append(0, np.cumsum(np.minimum(heights, width) * width)).astype(np.int32)
+    starts = np.append(0, np.cumsum(np.minimum(heights, width) * width)).astype(np.int32)
     merged = {key: table[key].take(order[bounds[:-1]]) for key in keys}
     merged["n"] = np.add.reduceat(table["n"].to_numpy()[order], bounds[:-1])
-    merged["factor"] = pa.ListArray.from_arrays(offsets, rows[kept].ravel())
+    merged["factor"] = pa.ListArray.from_arrays(starts, rows[kept].ravel())
+    merged["origin"] = to_vectors(origins)
     return pa.table(merged)

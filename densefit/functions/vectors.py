@@ -24,7 +24,7 @@ def is_finite(value: Column | str) -> Column:
     return value.isNotNull() & (value > -math.inf) & (value < math.inf)
 
 
-def is_valid_vector(vector: Column | str, dim: int) -> Column:
+def is_valid_vector(vector: Column | str, dim: int | Column) -> Column:
     """True if the vector holds exactly ``dim`` finite values; never null.
 
     Built without a lambda so that it stays inside generated code: ``array_max`` exposes NaN and infinity,

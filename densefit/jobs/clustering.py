@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from densefit.frames import local_frame
-from densefit.jobs.convert import screen_packed
+from densefit.functions.vectors import OK
+from densefit.jobs.convert import list_faults, screen_packed
 from densefit.models import CENTERS_SCHEMA, center_lists
-from densefit.operators.assignment import Centers, fetched_if_small
+from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
 from densefit.operators.features import valid_points
-from densefit.operators.kmeans import Clustering, best_run, check_stopping_rule, fit_kmeans, fit_kmeans_restarts
+from densefit.operators.kmeans import (
+    Clustering,
+    best_run,
+    check_stopping_rule,
+    compare_starts,
+    fit_kmeans,
+    fit_kmeans_restarts,
+    kmeans_cost_by_k,
+)
 from densefit.operators.large_kmeans import StoredClustering
 from densefit.operators.ordering import preview
 from densefit.operators.seeding import first_k_centers
-from densefit.sources.model_files import save_model_table
-from densefit.sources.packed import PackedFolder, read_binary_centers
-from densefit.sources.parsers import non_blank, parse_delimited
-from densefit.sources.quarantine import write_screened
-from densefit.sources.text import read_delimited, write_assignments
+from densefit.sources.model_files import save_centers, save_model_table
+from densefit.sources.packed import PackedFolder, centers_of_files, read_binary_centers
+from densefit.sources.quarantine import ScreenedTable, write_screened
+from densefit.sources.text import read_text_points, write_assignments
 from densefit.sources.workspace import materialize, write_table
 
 log = logging.getLogger(__name__)
@@ -40,24 +49,64 @@ def packed_kmeans(
     n: int | None = None,
     strict: bool = False,
     progress_path: str | None = None,
+    assignments: bool = True,
 ) -> Clustering | StoredClustering:
     """Cluster packed points, all or the first ``n``, from the first ``k`` records of a packed center file.
 
-    Writes tab-separated ``assignments`` in row order and the final ``centers``. Unreadable files and records
-    that aren't finite are listed in ``rejected_files`` and ``skipped_records``, or fail the job if ``strict``.
-    The centers have the points' byte order unless ``centers_big_endian`` says otherwise. With ``progress_path``
-    every round is saved, and a job that was stopped carries on from there when it is started again.
+    Writes the final ``centers`` and, unless turned off, tab-separated ``assignments`` in row order. Unreadable files
+    and records that aren't finite are listed in ``rejected_files`` and ``skipped_records``, or fail the job if
+    ``strict``. The centers have the points' byte order unless ``centers_big_endian`` says otherwise. With
+    ``progress_path`` every round is saved, and a job that was stopped carries on from there when it is started again.
     """
     check_stopping_rule(tol, max_iter)
     center_order = big_endian if centers_big_endian is None else centers_big_endian
     start = fetched_if_small(read_binary_centers(spark, centers_path, k, dim, center_order), dim)
-    points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict, n)
+    points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict, n, overwrite=True)
     clustering = fit_kmeans(points, start, tol, max_iter, progress_path)
-    write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=True, overwrite=True)
+    if assignments:
+        write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=True, overwrite=True)
     save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)
     return clustering
 
 
+def packed_best_start(
+    spark: SparkSession,
+    points_path: str,
+    centers_path: str,
+    output_path: str,
+    dim: int,
+    k: int,
+    tol: float = 1e-4,
+    max_iter: int = 1000,
+    big_endian: bool | DataFrame = True,
+    centers_big_endian: bool | DataFrame | None = None,
+    strict: bool = False,
+    assignments_path: str | None = None,
+) -> DataFrame:
+    """Cluster packed points from every center file that starts with ``k`` finite records, and keep the best run.
+
+    Writes to a new output folder all ``runs``, which are returned, the best run's ``centers``, and what was left out:
+    ``rejected_files``, ``skipped_records`` and ``unusable_center_files``. The best run's assignments are written only
+    if there is an ``assignments_path``.
+    """
+    check_stopping_rule(tol, max_iter)
+    starts = PackedFolder(spark, centers_path, dim, big_endian if centers_big_endian is None else centers_big_endian)
+    leading = materialize(valid_points(starts.leading_points(k), dim), "leading-centers")
+    usable = leading.groupBy("file_name").count().where(F.col("count") == k)
+    reason = F.coalesce(F.nullif("status", F.lit(OK)), F.when(F.col("records") < k, "too_few").otherwise("not_finite"))
+    unusable = starts.files.join(usable, "file_name", "left_anti").select("file_name", "size", reason.alias("status"))
+    list_faults(unusable, f"{output_path}/unusable_center_files", strict)
+
+    points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict)
+    runs = compare_starts(points, centers_of_files(leading, k, dim), dim, tol, max_iter)
+    runs = write_table(runs.withColumnRenamed("start", "file_name"), f"{output_path}/runs")
+    save_model_table(runs.where("is_best").drop("is_best", "assigned_by"), f"{output_path}/centers")
+    if assignments_path:
+        last_round = runs.where("is_best").select("cluster_no", F.col("assigned_by").alias("center"))
+        write_assignments(assign_clusters(points, last_round), assignments_path, presorted=True)
+    return runs
+
+
 def random_start_kmeans(
     spark: SparkSession,
     input_path: str,
@@ -74,11 +123,7 @@ def random_start_kmeans(
     Logs the first ten records, writes the parsed ``lines`` with their quarantine, and writes and returns the
     best run's ``centers`` with its costs.
     """
-    records = non_blank(read_delimited(spark, input_path, with_id=True))
-    lines = write_screened(parse_delimited(records, dim), f"{output_path}/lines", strict)
-    for record in preview(lines.rows.select("id", "fields"), order_by="id").collect():
-        log.info("record %d: %s", record.id, record.fields)
-
+    lines = _read_measurements(spark, input_path, output_path, dim, strict, overwrite=True)
     best = best_run(fit_kmeans_restarts(lines.clean, dim, k, runs, max_iter, seed=seed))
     totals = (best.model.sizes.sum(), lines.quarantined.count(), best.sum_distance, best.sum_squared_distance)
     centers = local_frame(
@@ -90,6 +135,41 @@ def random_start_kmeans(
     return centers
 
 
+def choose_k(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    dim: int = 4,
+    min_k: int = 1,
+    max_k: int = 7,
+    runs: int = 100,
+    max_iter: int = 100,
+    seed: int = 0,
+    min_gain: float = 0.2,
+    strict: bool = False,
+) -> DataFrame:
+    """Cluster comma-separated lines for a range of k, and choose the k at which gains level off.
+
+    That is the lowest k from which one more cluster saves no more than ``min_gain`` of the squared cost, or else
+    ``max_k``. Writes to a new output folder the parsed ``lines``, the chosen ``centers``, and the best centers of
+    every k with their ``costs``, which are returned.
+    """
+    lines = _read_measurements(spark, input_path, output_path, dim, strict)
+    best = kmeans_cost_by_k(lines.clean, dim, range(min_k, max_k + 1), runs, max_iter, seed=seed)
+    costs = {k: run.sum_squared_distance for k, run in best.items()}
+    chosen = next((k for k, more in pairwise(costs) if costs[more] >= (1 - min_gain) * costs[k]), max_k)
+    save_centers(spark, best[chosen].model.centers, f"{output_path}/centers")
+
+    counts = best[chosen].model.sizes.sum(), lines.quarantined.count()
+    rows = [
+        (k, *center, *counts, run.sum_distance, costs[k], chosen)
+        for k, run in best.items()
+        for center in enumerate(center_lists(run.model.centers))
+    ]
+    schema = f"k int, {CENTERS_SCHEMA}, n long, bad_lines long, sum_distance double, cost double, chosen_k int"
+    return write_table(local_frame(spark, rows, schema).coalesce(1), f"{output_path}/costs")
+
+
 def resumable_kmeans(
     points: DataFrame,
     centers: Centers,
@@ -105,7 +185,7 @@ def resumable_kmeans(
     """
     clustering = fit_kmeans(points, centers, tol, max_iter, f"{output_path}/progress", pause_after)
     if clustering.model.is_finished(max_iter):
-        write_table(clustering.assignments.select(id_col, "cluster_no"), f"{output_path}/assignments")
+        write_table(clustering.assignments.select(id_col, "cluster_no"), f"{output_path}/assignments", overwrite=True)
         save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)
     return clustering
 
@@ -119,3 +199,15 @@ def seed_each_set(points: DataFrame, output_path: str, dim: int, k: int, by: str
     all_sizes = points.select(by).distinct().join(sizes, by, "left").fillna(0, "n_points")
     write_table(all_sizes.where(F.col("n_points") < k), f"{output_path}/short_sets")
     return write_table(first.where(F.col("n_points") == k).drop("n_points"), f"{output_path}/centers")
+
+
+def _read_measurements(
+    spark: SparkSession, input_path: str, output_path: str, dim: int, strict: bool, overwrite: bool = False
+) -> ScreenedTable:
+    """Parse the lines in one pass, and log the first ten. Their ids rise within each file split, and have gaps."""
+    parsed = read_text_points(spark, input_path, dim, strict=False).withColumn("id", F.monotonically_increasing_id())
+    lines = write_screened(parsed, f"{output_path}/lines", strict, overwrite)
+    records = lines.rows.select(F.struct("file_name", "id").alias("place"), "fields")
+    for number, record in enumerate(preview(records, order_by="place").collect()):
+        log.info("record %d: %s", number, record.fields)
+    return lines

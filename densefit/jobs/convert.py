@@ -10,25 +10,34 @@ from densefit.operators.labels import attach_assignments
 from densefit.sources.packed import PackedSet
 from densefit.sources.quarantine import ScreenedTable, fail_on_bad_rows, write_screened
 from densefit.sources.text import write_assignments, write_text_points
-from densefit.sources.workspace import write_table
+from densefit.sources.workspace import materialize, write_table
 
 
 def ingest_packed(packed: PackedSet, output_path: str, strict: bool = False) -> ScreenedTable:
     """Decode packed files into ``records``, with non-finite ones in quarantine, and list ``rejected_files``."""
-    _list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict)
+    list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict)
     return write_screened(_with_status(packed.points(), packed.dim), f"{output_path}/records", strict)
 
 
-def screen_packed(packed: PackedSet, output_path: str, strict: bool = False, n: int | None = None) -> DataFrame:
+def screen_packed(
+    packed: PackedSet, output_path: str, strict: bool = False, n: int | None = None, overwrite: bool = False
+) -> DataFrame:
     """The finite records in row order. The rest is listed in ``rejected_files`` and ``skipped_records``."""
-    _list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict)
-    _list_faults(_with_status(packed.damaged_points(n), packed.dim), f"{output_path}/skipped_records", strict)
+    list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict, overwrite)
+    list_faults(_with_status(packed.damaged_points(n), packed.dim), f"{output_path}/skipped_records", strict, overwrite)
     return packed.finite_points(n)
 
 
+def list_faults(faults: DataFrame, path: str, strict: bool, overwrite: bool = False) -> None:
+    """Write what a job leaves out. In strict mode, any such row then fails the job."""
+    listed = write_table(faults, path, overwrite)
+    if strict:
+        fail_on_bad_rows(listed)
+
+
 def convert_packed_to_text(packed: PackedSet, output_path: str, strict: bool = False) -> DataFrame:
     """Write the finite records, in order, to ``points.txt`` with four decimals, and return them."""
-    points = screen_packed(packed, output_path, strict)
+    points = screen_packed(packed, output_path, strict, overwrite=True)
     write_text_points(points, f"{output_path}/points.txt", presorted=True, overwrite=True)
     return points
 
@@ -38,23 +47,17 @@ def export_assignments(points: DataFrame, labels: DataFrame, output_path: str, i
 
     Writes and returns ``coverage``, which counts the lines, the points without label and the reverse.
     """
-    labeled = attach_assignments(points.select(id_col, "features"), labels, id_col)
+    points = points.select(id_col, "features", F.lit(True).alias("is_point"))
+    paired = materialize(attach_assignments(points, labels, id_col, "full"), "paired-labels")
+    labeled = paired.dropna(subset=["is_point", "cluster_no"])
     write_assignments(labeled, f"{output_path}/assignments", id_col, overwrite=True)
-
-    paired = attach_assignments(points.select(id_col, F.lit(True).alias("is_point")), labels, id_col, "full")
     coverage = paired.agg(
         F.count_if(F.isnotnull("is_point") & F.isnotnull("cluster_no")).alias("lines"),
         F.count_if(F.isnull("cluster_no")).alias("points_without_label"),
         F.count_if(F.isnull("is_point")).alias("labels_without_point"),
     )
-    return write_table(coverage, f"{output_path}/coverage")
+    return write_table(coverage, f"{output_path}/coverage", overwrite=True)
 
 
 def _with_status(records: DataFrame, dim: int) -> DataFrame:
     return records.withColumn("status", vector_status("features", dim))
-
-
-def _list_faults(faults: DataFrame, path: str, strict: bool) -> None:
-    listed = write_table(faults, path)
-    if strict:
-        fail_on_bad_rows(listed)

@@ -6,23 +6,27 @@ line fails the job instead.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densefit.errors import InvalidInputError
 from densefit.frames import local_frame
 from densefit.functions.moments import Line
 from densefit.functions.vectors import OK
-from densefit.operators.features import by_dimension
-from densefit.operators.gradient_descent import Descent, fit_gradient_descent
+from densefit.operators.features import by_dimension, usual_dimension
+from densefit.operators.gradient_descent import Descent, fit_descent_by_group, fit_gradient_descent
 from densefit.operators.least_squares import fit_multiple_ols
+from densefit.operators.partitioning import join_group_values
 from densefit.operators.scoring import mean_squared_error
 from densefit.operators.simple_ols import LINE_REPORT, summarize_pairs
 from densefit.settings import preferring
-from densefit.sources.files import list_files
 from densefit.sources.model_files import load_linear_model, save_linear_model, save_model_table
+from densefit.sources.parsers import parse_labeled, parse_xy
 from densefit.sources.quarantine import write_screened
-from densefit.sources.text import read_labeled_points, read_wide_text, read_xy_text
-from densefit.sources.workspace import write_table
+from densefit.sources.text import TextFiles, read_labeled_points, read_wide_text
+from densefit.sources.workspace import new_folder, write_table
 
 # By default a task gets only a few dozen small files, however little they hold.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
@@ -31,17 +35,16 @@ SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
 def simple_regression(spark: SparkSession, input_path: str, output_path: str, strict: bool = False) -> DataFrame:
     """Fit a line to each x-y text file, and write one row per file, empty ones too, to ``report``."""
     with preferring(spark, SMALL_FILE_SETTINGS):
-        lines = write_screened(read_xy_text(spark, input_path, strict=False), f"{output_path}/lines", strict)
+        files = TextFiles(spark, input_path)
+        lines = write_screened(files.parsed(parse_xy), f"{output_path}/lines", strict, overwrite=True)
 
     bad_lines = F.count_if(F.col("status") != OK).alias("bad_lines")
     n, *statistics = Line().columns("n", *LINE_REPORT)
     fits = summarize_pairs(lines.rows, by=["file_name"], also=[bad_lines])
-    fits = fits.select("file_name", n, "bad_lines", *statistics)
-
-    _, sizes = list_files(spark, input_path)
-    files = local_frame(spark, [(name,) for name in sizes], "file_name string")
-    report = files.join(fits, "file_name", "full").fillna(0, ["n", "bad_lines"])
-    return write_table(report, f"{output_path}/report")
+    report = fits.select("file_name", n, "bad_lines", *statistics)
+    if files.listing:
+        report = files.listing.files.select("file_name").join(report, "file_name", "full").fillna(0, ["n", "bad_lines"])
+    return write_table(report, f"{output_path}/report", overwrite=True)
 
 
 def multiple_regression(
@@ -52,7 +55,7 @@ def multiple_regression(
     ``model`` gets the weights with the fit's statistics; the result has them as one row per feature.
     """
     parsed = read_wide_text(spark, input_path, dim, strict=False)
-    lines = write_screened(parsed, f"{output_path}/lines", strict)
+    lines = write_screened(parsed, f"{output_path}/lines", strict, overwrite=True)
     fit = fit_multiple_ols(lines.clean, dim)
     model = local_frame(
         spark,
@@ -67,17 +70,55 @@ def gradient_descent(
     spark: SparkSession,
     input_path: str,
     output_path: str,
-    dim: int = 8,
+    dim: int | None = None,
     step: float = 1e-8,
     iterations: int = 100,
     strict: bool = False,
 ) -> DataFrame:
-    """Train on ``label,f0 f1 ...`` lines, save to ``model``, and report the reloaded model's training error."""
-    parsed = read_labeled_points(spark, input_path, dim, strict=False)
-    samples = write_screened(parsed, f"{output_path}/lines", strict).clean
+    """Train on ``label,f0 f1 ...`` lines, save to ``model``, and report the reloaded model's training error.
+
+    Without ``dim``, one more pass takes the number of features that most lines have.
+    """
+    files = TextFiles(spark, input_path)
+    dim = dim or usual_dimension(files.parsed(parse_labeled)).first().dim
+    if dim is None:
+        raise InvalidInputError(f"no line of {input_path} has the form label,f0 f1 ...")
+    parsed = files.parsed(partial(parse_labeled, dim=dim))
+    samples = write_screened(parsed, f"{output_path}/lines", strict, overwrite=True).clean
     return _publish(fit_gradient_descent(samples, dim, iterations, step), samples, output_path)
 
 
+def gradient_descent_by_file(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    step: float = 1e-8,
+    iterations: int = 100,
+    strict: bool = False,
+) -> DataFrame:
+    """Train one model per file of ``label,f0 f1 ...`` lines, with as many features as most of its lines have.
+
+    Lines with another number go to the quarantine as ``too_few`` or ``too_many``. Writes ``models`` into a new output
+    folder, with a row per file that has samples, and returns it as read back.
+    """
+    with preferring(spark, SMALL_FILE_SETTINGS):
+        parsed = read_labeled_points(spark, input_path, strict=False)
+        sized = join_group_values(parsed, usual_dimension(parsed, ["file_name"]), ["file_name"])
+        surplus = F.array_size("features") - F.col("dim")
+        status = F.when(surplus < 0, "too_few").when(surplus > 0, "too_many").otherwise(F.col("status"))
+        lines = write_screened(sized.withColumn("status", status).drop("n"), f"{output_path}/lines", strict)
+
+    # A folder per number of features lets the fit for each number read only its own samples.
+    folder = new_folder(spark, "samples-by-dimension")
+    lines.clean.write.partitionBy("dim").parquet(folder)
+    samples = spark.read.schema(lines.clean.schema).parquet(folder)
+    dims = [dim for (dim,) in samples.select("dim").distinct().collect()] or [1]
+    fits = (fit_descent_by_group(samples.where(f"dim = {dim}"), dim, ["file_name"], iterations, step) for dim in dims)
+    bad_lines = lines.quarantined.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
+    models = reduce(DataFrame.union, fits).join(bad_lines, "file_name", "left").fillna(0, "bad_lines")
+    return write_table(models.withColumn("intercept", F.lit(0.0)), f"{output_path}/models")
+
+
 def resumable_gradient_descent(
     samples: DataFrame,
     output_path: str,

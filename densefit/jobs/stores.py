@@ -39,7 +39,7 @@ def refresh_models(store: KeyedTable, samples: DataFrame, dim: int, new_samples:
     """Refit the groups that occur in ``new_samples``, or else all, on all their ``samples``, and upsert them.
 
     The store has ``revision``, ``n``, ``weights`` and ``intercept`` for each group with a unique fit. Samples
-    are only ever added, so a model that was fitted on as many as there are now is current and stays as it is.
+    are only ever added, so a model that was fitted on at least as many as are given stays as it is.
     """
     keys = store.keys
     if new_samples is None:
@@ -55,6 +55,6 @@ def refresh_models(store: KeyedTable, samples: DataFrame, dim: int, new_samples:
     models, revision = good_rows(fits), F.lit(1)
     if store.exists():
         stored = store.read().select(*keys, "revision", F.col("n").alias("_stored_n"))
-        models = models.join(stored, keys, "left").where(~F.col("n").eqNullSafe(F.col("_stored_n")))
+        models = models.join(stored, keys, "left").where(F.col("n") > F.zeroifnull("_stored_n"))
         revision = F.coalesce(F.col("revision") + 1, revision)
     store.upsert(models.select(*keys, revision.alias("revision"), "n", "weights", "intercept"))

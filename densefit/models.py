@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError, ModelTooLargeError
-from densefit.frames import collect_bounded, local_frame, max_model_rows
+from densefit.frames import collect_bounded, collect_in_turns, local_frame, max_model_rows
 from densefit.functions.matrices import group_rows, to_matrix
 from densefit.functions.nearest import paired_distances
 
@@ -125,11 +126,16 @@ def center_matrix(centers: DataFrame | np.ndarray, dim: int | None = None) -> np
 
 def center_matrices(centers: DataFrame, by: str, dim: int) -> dict[object, np.ndarray]:
     """Several center sets that share a table, as one matrix per value of ``by``."""
-    return split_center_sets(collect_bounded(centers.select(by, "cluster_no", "center"), dim, "centers"), by, dim)
+    return _split_center_sets(collect_bounded(centers.select(by, "cluster_no", "center"), dim, "centers"), by, dim)
 
 
-def split_center_sets(centers: pa.Table, by: str, dim: int) -> dict[object, np.ndarray]:
-    """:func:`center_matrices` for centers that have already been fetched."""
+def center_sets_in_turns(centers: DataFrame, by: str, dim: int) -> Iterator[dict[object, np.ndarray]]:
+    """:func:`center_matrices` for any number of sets, with as many at a time as every task can hold."""
+    for table in collect_in_turns(centers.select(by, "cluster_no", "center"), by, dim, "centers"):
+        yield _split_center_sets(table, by, dim)
+
+
+def _split_center_sets(centers: pa.Table, by: str, dim: int) -> dict[object, np.ndarray]:
     order, bounds = group_rows(centers, [by])
     center_sets = (centers.take(order[start:stop]) for start, stop in pairwise(bounds))
     return {center_set[by][0].as_py(): _by_cluster_no(center_set, dim) for center_set in center_sets}

@@ -1,8 +1,8 @@
 """Matching points with their nearest centers.
 
 Distances are Euclidean and ties go to the lowest ``cluster_no``. The centers, whose size is checked, travel
-with the tasks, so the points are never shuffled and streams can be assigned too. A larger table of centers is
-taken page by page. ``centers`` is a table of ``cluster_no`` and ``center``, or a matrix with one row per cluster.
+with the tasks, so the points are never shuffled and streams can be assigned too. Tasks read a larger table of
+centers page by page. ``centers`` is a table of ``cluster_no`` and ``center``, or a matrix with one row per cluster.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError, ModelTooLargeError
@@ -22,11 +22,15 @@ from densefit.functions.matrices import to_matrix
 from densefit.functions.nearest import live_clusters
 from densefit.functions.vectors import is_valid_vector, vector_status
 from densefit.models import center_dimension, center_matrix
-from densefit.sources.workspace import checkpoint
+from densefit.sources.files import locate, qualify, read_whole, write_whole
+from densefit.sources.workspace import new_folder
 
 # The columns for the number and the distance of the nearest center, and of the runner-up.
 PLACES = [("cluster_no", "distance"), ("second_no", "second_distance")]
 
+# The coordinates (64 MiB) that a task gathers before it goes through all pages of centers.
+VALUES_PER_PAGE_READ = 1 << 23
+
 Centers = DataFrame | np.ndarray
 
 
@@ -95,56 +99,76 @@ def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]
     return complete.withColumn("empty_clusters", F.col("k") - F.col("used")).drop("used")
 
 
-def _nearest(centers: np.ndarray, strict: bool, count: int = 1) -> Column:
-    """A struct with the number and the distance of the ``count`` centers nearest to ``features``."""
-    if len(live_clusters(centers)) < count:
+def _assign(points: DataFrame, centers: Centers, strict: bool, count: int) -> DataFrame:
+    centers = fetched_if_small(centers)
+    if isinstance(centers, DataFrame):
+        pages = _CenterPages(centers)
+        search, dim, available = pages.nearest, pages.dim, pages.count
+        rows_at_once = VALUES_PER_PAGE_READ // dim
+    else:
+        search, dim, available = center_search(centers), centers.shape[1], len(live_clusters(centers))
+        rows_at_once = 1
+    if available < count:
         raise InvalidInputError(f"there are fewer than {count} centers")
-    search, dim, places = center_search(centers), centers.shape[1], PLACES[:count]
+    places = PLACES[:count]
 
     @F.arrow_udf(", ".join(f"{number} int, {distance} double" for number, distance in places))
-    def nearest(features: pa.Array) -> pa.Array:
-        numbers, distances = search(to_matrix(features.drop_null(), dim), count=count)
-        fields = {}
-        for place, (number, distance) in enumerate(places):
-            fields |= {number: numbers[:, place], distance: distances[:, place]}
-        present = features.is_valid().to_numpy(zero_copy_only=False)
-        return pa.record_batch(fields).to_struct_array().take(pa.array(np.cumsum(present) - 1, mask=~present))
+    def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for features in _joined(columns, rows_at_once):
+            numbers, distances = search(to_matrix(features.drop_null(), dim), count=count)
+            fields = {}
+            for place, (number, distance) in enumerate(places):
+                fields |= {number: numbers[:, place], distance: distances[:, place]}
+            present = features.is_valid().to_numpy(zero_copy_only=False)
+            yield pa.record_batch(fields).to_struct_array().take(pa.array(np.cumsum(present) - 1, mask=~present))
 
     fault = F.format_string("bad point (%s): %s", vector_status("features", dim), F.col("features").cast("string"))
     checked = F.when(is_valid_vector("features", dim), F.col("features"))
-    return nearest(checked.otherwise(F.raise_error(fault)) if strict else checked)
+    checked = checked.otherwise(F.raise_error(fault)) if strict else checked
+    found = points.withColumn("_nearest", computed_once(nearest(checked)))
+    return found.withColumns({name: F.col("_nearest")[name] for place in places for name in place}).drop("_nearest")
 
 
-def _assign(points: DataFrame, centers: Centers, strict: bool, count: int) -> DataFrame:
-    centers = fetched_if_small(centers)
-    if isinstance(centers, DataFrame):
-        return _assign_page_by_page(points, centers, strict, count)
-    fields = {name: F.col("_nearest")[name] for place in PLACES[:count] for name in place}
-    found = points.withColumn("_nearest", computed_once(_nearest(centers, strict, count)))
-    return found.withColumns(fields).drop("_nearest")
-
-
-def _assign_page_by_page(points: DataFrame, centers: DataFrame, strict: bool, count: int) -> DataFrame:
-    """For centers too many to hold at once: one pass per page of cluster numbers, keeping the best so far."""
-    dim, number = center_dimension(centers), F.col("cluster_no").cast("int")
-    size = max_model_rows(dim)
-    paged = centers.where(F.col("center").isNotNull()).withColumns(
-        {"_first": number - number % size, "cluster_no": number % size}
-    )
-    pages = dict(paged.groupBy("_first").count().collect())
-    if sum(pages.values()) < count:
-        raise InvalidInputError(f"there are fewer than {count} centers")
+def _joined(columns: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
+    """Consecutive columns put together until they have so many rows."""
+    held = []
+    for column in columns:
+        held.append(column)
+        if sum(map(len, held)) >= rows:
+            yield pa.concat_arrays(held) if len(held) > 1 else column
+            held = []
+    if held:
+        yield pa.concat_arrays(held)
+
+
+class _CenterPages:
+    """Centers too many to hold at once, as one shared file per range of cluster numbers.
+
+    A task holds one page at a time against a large batch of its points, so the points are read once and never stored.
+    """
 
-    best = points.withColumn("_best", F.array().cast("array<struct<distance: double, cluster_no: int>>"))
-    for first, on_page in pages.items():
-        page, places = center_matrix(paged.where(F.col("_first") == first), dim), PLACES[: min(count, on_page)]
-        ranked = [
-            F.struct(F.col("_found")[distance].alias("distance"), (F.col("_found")[no] + first).alias("cluster_no"))
-            for no, distance in places
-        ]
-        kept = F.slice(F.sort_array(F.concat("_best", F.array(*ranked))), 1, count)
-        found = best.withColumn("_found", _nearest(page, strict, len(places)))
-        best = checkpoint(found.withColumn("_best", kept).drop("_found"))
-    for place, (no, distance) in enumerate(PLACES[:count]):
-        best = best.withColumns({no: F.col("_best")[place]["cluster_no"], distance: F.col("_best")[place]["distance"]})
-    return best.drop("_best")
+    def __init__(self, centers: DataFrame):
+        spark, number = centers.sparkSession, F.col("cluster_no").cast("int")
+        self.dim, self._folder = center_dimension(centers), qualify(spark, new_folder(spark, "center-pages"))
+        size = max_model_rows(self.dim)
+        paged = centers.where(F.col("center").isNotNull()).withColumns(
+            {"_first": number - number % size, "cluster_no": number % size}
+        )
+        self._sizes = dict(sorted(paged.groupBy("_first").count().collect()))
+        self.count = sum(self._sizes.values())
+        system, inner = locate(self._folder)
+        system.create_dir(inner)
+        for first in self._sizes:
+            page = center_matrix(paged.where(F.col("_first") == first), self.dim)
+            write_whole(system, inner, str(first), page.astype("<f8").tobytes())
+
+    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        system, inner = locate(self._folder)
+        numbers, distances = np.empty((len(points), 0), np.int32), np.empty((len(points), 0))
+        for first, on_page in self._sizes.items():
+            page = np.frombuffer(read_whole(system, f"{inner}/{first}"), "<f8").reshape(-1, self.dim)
+            found, apart = center_search(page)(points, count=min(count, on_page))
+            numbers, distances = np.hstack([numbers, found + first]), np.hstack([distances, apart])
+            best = np.argsort(distances, axis=1, kind="stable")[:, :count]
+            numbers, distances = np.take_along_axis(numbers, best, 1), np.take_along_axis(distances, best, 1)
+        return numbers, distances

@@ -7,9 +7,9 @@ NumPy matrix without copying it.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from densefit.frames import MAX_MODEL_VALUES
-from densefit.functions.matrices import held_back, positions_by_label, to_matrix
+from densefit.functions.matrices import positions_by_label, to_matrix
 
 # Adds what it learns from one block, given with its tag, to the task's running totals.
 Kernel = Callable[[np.ndarray, int, np.ndarray], None]
@@ -43,10 +43,6 @@ class Blocks:
     count: int
     partitions: int
 
-    def tagged(self, tags: Iterable[int]) -> Blocks:
-        """Only the blocks with these tags are sent to Python. ``count`` remains that of all."""
-        return replace(self, frame=self.frame.where(f"tag IN ({', '.join(map(str, tags))})"))
-
     def checksum(self) -> int:
         """A number that tells one set of values from another, whatever their order and partitioning."""
 
@@ -85,7 +81,7 @@ def cached_blocks(
                 yield pa.record_batch({"tag": [value], "n": [len(block)], "block": [block.tobytes()]})
 
     tagged = rows.select(tag or F.lit(0), vector).toDF("tag", "vector")
-    frame = tagged.mapInArrow(lambda batches: held_back(pack(batches)), "tag long, n long, block binary")
+    frame = tagged.mapInArrow(pack, "tag long, n long, block binary")
     frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         located = frame.select("n", F.spark_partition_id().alias("partition"))

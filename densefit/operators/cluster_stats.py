@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from densefit.frames import collect_bounded
@@ -45,9 +45,8 @@ def center_shifts(old: DataFrame, new: DataFrame, tol: float) -> DataFrame:
     A center that is null has no shift and doesn't stand in the way of convergence.
     """
     paired = new.join(old.select("cluster_no", F.col("center").alias("_old")), "cluster_no")
-    shifts = euclidean_distance(paired, "_old", "center", "shift").drop("_old")
-    # The window holds one row per center.
-    largest = F.max("shift").over(Window.partitionBy())
+    shifts = materialize(euclidean_distance(paired, "_old", "center", "shift").drop("_old"), "center-shifts")
+    largest = shifts.agg(F.max("shift")).scalar()
     return shifts.withColumn("converged", F.coalesce(largest <= tol, F.lit(True)))
 
 

@@ -9,14 +9,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.columns import computed_once
 from densefit.functions.randomness import uniform
 from densefit.models import KMeansModel, center_matrix
 from densefit.operators.assignment import Centers
 from densefit.operators.blocks import Blocks, cached_blocks
-from densefit.operators.kmeans import advance, check_stopping_rule, point_blocks
+from densefit.operators.kmeans import advance, check_stopping_rule, point_blocks, summation
 from densefit.operators.partitioning import spread
 from densefit.operators.seeding import spread_out_centers
 
+# A mask travels as one more coordinate of its point, and a double holds this many bits with ease.
+BITS_PER_MASK = 32
+
 
 def fit_codebook(
     points: DataFrame, dim: int, k: int, seed: int, id_col: str = "id", tol: float = 1e-4, max_iter: int = 10
@@ -26,7 +30,7 @@ def fit_codebook(
     centers = spread_out_centers(points, dim, k, seed, id_col, passes=1).features
     with point_blocks(points, dim) as blocks:
         for _ in range(max_iter):
-            moved = _round(blocks, centers, tol)
+            (moved,) = advance(blocks, [KMeansModel.starting_at(centers)], tol)
             centers = np.where(np.isnan(moved.centers), centers, moved.centers)
             if moved.converged:
                 break
@@ -43,20 +47,22 @@ def fit_minibatch_kmeans(
 ) -> np.ndarray:
     """Improve the centers for some rounds, each on a fresh random ``share`` of the points.
 
-    One pass draws the batches of all rounds. Early rounds move each center all the way to its batch mean,
-    which is fastest. The last quarter of them average their means, which cancels the noise of sampling.
+    One pass draws the batches of all rounds, and caches each drawn point once with a bit per round. Early rounds move
+    each center all the way to its batch mean, which is fastest. The last quarter of them average their means, which
+    cancels the noise of sampling.
     """
     check_stopping_rule(0.0, rounds)
     centers = center_matrix(centers)
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(rounds - 1)))
-    drawn = spread(points.select(id_col, "features")).withColumn("_round", numbers)
-    drawn = drawn.where(uniform(seed, id_col, "_round") < share)
-    masses = np.zeros(len(centers))
-    with cached_blocks(drawn, centers.shape[1], tag="_round") as blocks:
+    draws = [(uniform(seed, id_col, F.lit(number)) < share).cast("double") for number in range(rounds)]
+    bits = [draw * 2 ** (number % BITS_PER_MASK) for number, draw in enumerate(draws)]
+    masks = [sum(bits[first : first + BITS_PER_MASK]) for first in range(0, rounds, BITS_PER_MASK)]
+    drawn = spread(points.select(id_col, "features")).withColumn("_masks", computed_once(F.array(*masks)))
+    masses, width = np.zeros(len(centers)), centers.shape[1] + len(masks)
+    with cached_blocks(drawn.where(F.array_max("_masks") > 0), width, F.concat("features", "_masks")) as blocks:
         for number in range(rounds):
-            moved = _round(blocks.tagged([number]), centers, 0.0)
+            sums = _batch_sums(blocks, centers, number)
             kept = 1 - share if number >= rounds * 3 // 4 else 0.0
-            centers, masses = blend(centers, kept * masses, np.nan_to_num(moved.centers), moved.sizes)
+            centers, masses = blend(centers, kept * masses, sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1])
     return centers
 
 
@@ -68,5 +74,11 @@ def blend(
     return centers + (means - centers) * (sizes / np.where(sizes > 0, total, 1))[:, None], total
 
 
-def _round(blocks: Blocks, centers: np.ndarray, tol: float) -> KMeansModel:
-    return advance(blocks, [KMeansModel.starting_at(centers)], tol)[0]
+def _batch_sums(blocks: Blocks, centers: np.ndarray, round_no: int) -> np.ndarray:
+    """Per center, the sum and then the count of the round's points that are nearest to it."""
+    (k, dim), (mask, bit), sums_of = centers.shape, divmod(round_no, BITS_PER_MASK), summation(centers[None])
+
+    def add_sums(rows: np.ndarray, _: int, totals: np.ndarray) -> None:
+        totals += sums_of(rows[rows[:, dim + mask].astype(np.int64) >> bit & 1 == 1, :dim])[0]
+
+    return blocks.accumulate(add_sums, (k, dim + 1))

@@ -42,7 +42,7 @@ def coefficient_errors(summary: Summary) -> list[Term]:
     names = ["intercept", *(f"f{position}" for position in range(summary.dim))]
     coefficients = [fit.model.intercept, *fit.model.weights]
     dof = summary.n - len(names)
-    scales = np.linalg.norm(_inverse_factor(summary), axis=1)
+    scales = np.linalg.norm(np.linalg.inv(summary.factor[:-1, :-1]), axis=1)
     errors = [float(scale * np.sqrt(fit.sse / dof)) if dof > 0 else None for scale in scales]
     return [
         Term(name, coefficient, error, coefficient / error if error else None)
@@ -81,13 +81,13 @@ def influential(samples: DataFrame, dim: int, cutoff: float = 4.0) -> DataFrame:
     """
     summary = summarize(samples, dim)
     fit = summary.fit(fit_intercept=True).or_fail()
-    inverse = _inverse_factor(summary)
+    inverse, origin = np.linalg.inv(summary.relative[:-1, :-1]), summary.origin[1:-1]
     dof = summary.n - (dim + 1)
     variance = fit.sse / dof if dof > 0 else 0.0
 
     @F.arrow_udf("double")
     def leverage_of(features: pa.Array) -> pa.Array:
-        return pa.array(np.square(inverse[0] + to_matrix(features, dim) @ inverse[1:]).sum(axis=1))
+        return pa.array(np.square(inverse[0] + (to_matrix(features, dim) - origin) @ inverse[1:]).sum(axis=1))
 
     leverage = F.col("leverage")
     influence = F.try_divide(F.col("residual") ** 2 * leverage, (dim + 1) * variance * (1 - leverage) ** 2)
@@ -97,8 +97,3 @@ def influential(samples: DataFrame, dim: int, cutoff: float = 4.0) -> DataFrame:
         .withColumn("influence", F.when(leverage < FULL_LEVERAGE, influence))
         .where(F.col("influence") > cutoff / summary.n)
     )
-
-
-def _inverse_factor(summary: Summary) -> np.ndarray:
-    """The matrix A with (XᵀX)⁻¹ = A·Aᵀ, where X is ``[1, features]``."""
-    return np.linalg.inv(summary.factor[:-1, :-1])

@@ -34,6 +34,13 @@ def valid_samples(samples: DataFrame, dim: int) -> DataFrame:
     return valid_points(samples, dim).where(is_finite("label"))
 
 
+def usual_dimension(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group, its ``n`` rows and the commonest length ``dim`` of their features, the largest if several."""
+    lengths = points.groupBy(*by, F.array_size("features").alias("dim")).count()
+    commonest = F.max(F.when(F.isnotnull("dim"), F.struct("count", "dim")))["dim"]
+    return lengths.groupBy(*by).agg(F.sum("count").alias("n"), commonest.alias("dim"))
+
+
 def by_dimension(rows: DataFrame, dim: int, **vectors: str) -> DataFrame:
     """Repeat each row for every position ``dim``, with the named vectors' values there.
 

@@ -17,21 +17,25 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.errors import InvalidInputError
+from densefit.errors import InvalidInputError, NotConvergedError
+from densefit.functions.factors import RANK_TOLERANCE, origins_of
 from densefit.functions.randomness import seeded_hash
 from densefit.models import LinearModel
 from densefit.operators.blocks import Blocks, cached_blocks
 from densefit.operators.features import valid_samples
 from densefit.operators.partitioning import spread
-from densefit.operators.summaries import Summary, summarize, summarize_by
-from densefit.sources.journal import Progress
+from densefit.operators.summaries import Summary, keyed_schema, summarize, summarize_by, summary_table
+from densefit.sources.journal import Progress, content_checksum
 
 # A summary costs dim² per sample, which beyond this outweighs the passes it saves.
 MAX_SUMMARIZED_DIM = 400
 
+GROUP_DESCENT_TYPES = {"weights": pa.list_(pa.float64()), "iterations": pa.int32(), "mse": pa.float64()}
+
 Gradient = Callable[[np.ndarray], np.ndarray]
 
 
@@ -68,7 +72,8 @@ def fit_gradient_descent(
     """Descend from zero weights over the valid samples, for at most ``iterations`` iterations.
 
     With ``progress_path`` the state is saved every ``save_every`` iterations and at the end, and a later call
-    with the same arguments carries on from there. ``pause_after`` stops early at that iteration.
+    with the same arguments and samples, in any order, carries on from there. ``pause_after`` stops early at that
+    iteration.
     """
     if iterations < 1 or save_every < 1:
         raise ValueError("iterations and save_every must be at least 1")
@@ -80,7 +85,8 @@ def fit_gradient_descent(
         if progress_path is None:
             return descend(gradient, state, last, step, tol)
 
-        parameters = {"dim": dim, "iterations": iterations, "step": step, "tol": tol, "samples": n}
+        checksum = content_checksum(valid_samples(samples, dim).select("features", "label"))
+        parameters = {"dim": dim, "iterations": iterations, "step": step, "tol": tol, "checksum": checksum}
         progress = Progress(samples.sparkSession, progress_path, **parameters)
         if saved := progress.latest():
             state = Descent(**saved)
@@ -123,34 +129,67 @@ def try_steps(
     return outcomes
 
 
+def fit_descent_by_group(
+    samples: DataFrame, dim: int, by: Sequence[str], iterations: int = 100, step: float = 1e-8, tol: float = 1e-3
+) -> DataFrame:
+    """A descent of its own for each group: ``n``, ``weights``, ``iterations`` and the training ``mse``.
+
+    Tasks descend on the groups' summaries, so groups may be many or huge. Weights that overflow fail the job.
+    """
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = []
+            for n, stack, origin in zip(batch["n"].to_pylist(), batch["factor"], origins_of(batch, dim + 2)):
+                summary = Summary(n, stack.values.to_numpy().reshape(-1, dim + 2), origin)
+                ((descent, mse),) = try_steps(summary, [step], iterations, tol)
+                if mse is None:
+                    raise OverflowError(f"the weights overflowed in iteration {descent.iterations}; use a smaller step")
+                fits.append((descent.weights, descent.iterations, mse))
+            fitted = pa.array(fits, pa.struct(GROUP_DESCENT_TYPES)).flatten()
+            yield pa.record_batch([*batch.select([*by, "n"]).columns, *fitted], [*by, "n", *GROUP_DESCENT_TYPES])
+
+    schema = keyed_schema(samples, by, "n long, weights array<double>, iterations int, mse double")
+    return summary_table(samples, dim, by).mapInArrow(train, schema)
+
+
 def fit_minibatch_descent(
-    samples: DataFrame, dim: int, seed: int, id_col: str = "id", batches: int = 16, epochs: int = 200
+    samples: DataFrame, dim: int, seed: int, id_col: str = "id", batches: int = 16, tol: float = 1e-6
 ) -> LinearModel:
-    """Learn weights and an intercept by steps on random batches of features in any units.
+    """Learn weights and an intercept by steps on random batches, until the error is within ``tol`` of the least.
 
-    One pass deals the samples into batches and summarizes each. An epoch then steps through all batches in
-    random order. Steps are taken in standardized units, at a falling rate that no batch can overshoot with.
+    One pass deals the samples into batches and summarizes each. An epoch steps through all batches in random order,
+    correcting each gradient by how far the batch was off at the epoch's start (Johnson and Zhang, 2013). Steps are
+    taken in whitened units. There, correlated features don't slow them, and the squared gradient is exactly the error
+    that can still be gained.
     """
     dealt = samples.withColumn("_batch", F.pmod(seeded_hash(seed, id_col), F.lit(batches)))
     parts = [summary for _, summary in sorted(summarize_by(dealt, dim, "_batch").items())]
     if not parts:
         raise InvalidInputError("there are no samples to train on")
     whole = sum(parts, Summary.empty(dim))
+    factors, whitening = np.array([part.relative_to(whole.origin) for part in parts]), whole.whitening()
+    inputs, labels = factors[:, :, :-1] @ whitening, factors[:, :, -1]
+
+    def gradients(coefficients: np.ndarray) -> np.ndarray:
+        return np.einsum("bi,bij->bj", inputs @ coefficients - labels, inputs)
 
-    deviations = np.linalg.norm(whole.centered[:, :-1], axis=0) / math.sqrt(whole.n)
-    scales = 1 / np.where(deviations > 0, deviations, np.inf)
-    to_stored_units = np.diag([1.0, *scales])
-    to_stored_units[0, 1:] = -whole.means[:-1] * scales
-    inputs = [part.factor[:, :-1] @ to_stored_units for part in parts]
-    safe_rate = 1 / max(np.linalg.norm(matrix, 2) ** 2 for matrix in inputs)
+    def gainable(coefficients: np.ndarray) -> float:
+        return np.square(gradients(coefficients).sum(axis=0)).sum()
 
-    random, coefficients = np.random.default_rng(seed), np.zeros(dim + 1)
-    for epoch in range(epochs):
+    # Starting from the mean label makes the course independent of the origin.
+    coefficients = whole.relative[0, -1] * (whole.relative[0, :-1] @ whitening)
+    random, rate, noise = np.random.default_rng(seed), 1.0, RANK_TOLERANCE**2 * np.square(labels).sum()
+    while gainable(coefficients) > tol * np.square(inputs @ coefficients - labels).sum() + noise:
+        moved, corrections = coefficients.copy(), gradients(coefficients)
+        corrections -= corrections.mean(axis=0)
         for batch in random.permutation(len(parts)):
-            errors = inputs[batch] @ coefficients - parts[batch].factor[:, -1]
-            coefficients -= safe_rate * (1 - epoch / epochs) * (errors @ inputs[batch])
-    intercept, *weights = to_stored_units @ coefficients
-    return LinearModel.of(weights, intercept)
+            moved -= rate * ((inputs[batch] @ moved - labels[batch]) @ inputs[batch] - corrections[batch])
+        if gainable(moved) < gainable(coefficients):
+            coefficients = moved
+        elif (rate := rate / 2) < RANK_TOLERANCE:
+            raise NotConvergedError("no step lowers the error any further")
+    return whole.model_of(whitening @ coefficients)
 
 
 @contextmanager

@@ -12,19 +12,29 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.errors import InvalidInputError
+from densefit.frames import local_frame
 from densefit.functions.cells import MIN_CENTERS_FOR_CELLS, center_search
-from densefit.functions.nearest import distance_totals, nearest_center, sums_by_label, sums_by_nearest
-from densefit.models import KMeansModel, center_matrix, centers_frame
+from densefit.functions.nearest import (
+    distance_totals,
+    live_clusters,
+    nearest_center,
+    paired_distances,
+    sums_by_label,
+    sums_by_nearest,
+)
+from densefit.models import CENTERS_SCHEMA, KMeansModel, center_lists, center_matrix, centers_frame
 from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
 from densefit.operators.blocks import Blocks, accumulate_once, cached_blocks
 from densefit.operators.features import euclidean_distance
@@ -32,6 +42,7 @@ from densefit.operators.large_kmeans import StoredClustering, fit_large_kmeans
 from densefit.operators.partitioning import spread
 from densefit.operators.seeding import draw_points
 from densefit.sources.journal import Progress
+from densefit.sources.workspace import union_of_turns
 
 
 @dataclass(frozen=True)
@@ -166,6 +177,35 @@ def kmeans_cost_by_k(
     return {k: best_run(found) for k, found in restarts.items()}
 
 
+def compare_starts(
+    points: DataFrame, turns: Iterable[Mapping[str, np.ndarray]], dim: int, tol: float, max_iter: int
+) -> DataFrame:
+    """Run k-means from named center sets, with those of a turn in the same passes. One row per ``start`` and cluster.
+
+    Next to the columns of ``Clustering.centers`` are the center that the last round ``assigned_by``, the run's squared
+    ``cost``, and ``is_best`` for the least cost. Of runs within a billionth of that, the first by name is best.
+    """
+
+    def fit(blocks: Blocks, starts: Mapping[str, np.ndarray]) -> DataFrame:
+        models = run_to_end(blocks, list(starts.values()), tol, max_iter)
+        costs = total_distances(blocks, [model.centers for model in models])
+        rows = [
+            (name, number, *cluster, model.rounds, model.converged, cost)
+            for name, model, (_, cost) in zip(starts, models, costs)
+            for number, cluster in enumerate(zip(*map(center_lists, (model.centers, model.assigned_by)), model.sizes))
+        ]
+        outcome = "assigned_by array<double>, n_points long, rounds int, converged boolean, cost double"
+        return local_frame(points.sparkSession, rows, f"start string, {CENTERS_SCHEMA}, {outcome}")
+
+    turns = filter(None, turns)
+    with point_blocks(points, dim) as blocks:
+        if not blocks.count or not (first := next(turns, None)):
+            raise InvalidInputError(f"there are no {'starting centers' if blocks.count else 'points'}")
+        runs = union_of_turns(fit(blocks, starts) for starts in chain([first], turns))
+    best = runs.where(F.col("cost") <= runs.agg(F.min("cost")).first()[0] * (1 + 1e-9)).agg(F.min("start")).first()[0]
+    return runs.withColumn("is_best", F.col("start") == best)
+
+
 def best_run(runs: Sequence[Run]) -> Run:
     """The run with the least sum of squared distances, the first if several."""
     return min(runs, key=lambda run: (run.sum_squared_distance, run.run_no))
@@ -182,7 +222,7 @@ def run_to_end(blocks: Blocks, starts: Sequence[np.ndarray], tol: float, max_ite
 def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[KMeansModel]:
     """One round of each model, in a single pass."""
     center_sets = [model.centers for model in models]
-    stacks = [(numbers, stack.shape[1], _summation(stack)) for numbers, stack in _stack_by_size(center_sets)]
+    stacks = [(numbers, stack.shape[1], summation(stack)) for numbers, stack in _stack_by_size(center_sets)]
 
     def add_sums(points: np.ndarray, _: int, totals: np.ndarray) -> None:
         for numbers, k, sums_of in stacks:
@@ -194,7 +234,7 @@ def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[K
 
 def nearest_sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
     """Per center, the sum of the points nearest to it followed by their count, for points read only once."""
-    (k, dim), sums_of = centers.shape, _summation(centers[None])
+    (k, dim), sums_of = centers.shape, summation(centers[None])
 
     def add_sums(batch: np.ndarray, _: int, totals: np.ndarray) -> None:
         totals += sums_of(batch)[0]
@@ -217,7 +257,7 @@ def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[l
     return [[float(f"{total:.12g}") for total in own] for own in totals]
 
 
-def _summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+def summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """``sums_by_nearest`` for fixed center sets. In large ones, most centers are never measured."""
     k = stack.shape[1]
     if k < MIN_CENTERS_FOR_CELLS:
@@ -254,10 +294,14 @@ def _restarts(
 def _traced_round(blocks: Blocks, model: KMeansModel, tol: float) -> tuple[KMeansModel, float, int]:
     centers, k = model.centers, len(model.centers)
     earlier = model.assigned_by if model.rounds else None
+    radii = _safe_radii(earlier, centers) if model.rounds else None
 
     def add_round(points: np.ndarray, _: int, totals: np.ndarray) -> None:
         labels, distances = nearest_center(points, centers)
-        changed = np.ones(len(points)) if earlier is None else labels != nearest_center(points, earlier)[0]
+        changed = np.ones(len(points), bool)
+        if earlier is not None:
+            changed = distances >= radii[labels]
+            changed[changed] = labels[changed] != nearest_center(points[changed], earlier)[0]
         totals += sums_by_label(np.column_stack([distances**2, changed, points]), labels, k)
 
     totals = blocks.accumulate(add_round, (k, blocks.dim + 3))
@@ -266,3 +310,11 @@ def _traced_round(blocks: Blocks, model: KMeansModel, tol: float) -> tuple[KMean
         # The same members have the same means; any difference would come from the order of addition.
         return replace(model, rounds=model.rounds + 1, max_shift=0.0, converged=True), cost, 0
     return model.moved(totals[:, 2:], tol), cost, reassigned
+
+
+def _safe_radii(earlier: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Per center, a distance within which a point had the same label under the earlier centers, and needs no search."""
+    live, gaps = live_clusters(earlier), np.full(len(earlier), np.inf)
+    if len(live) > 1:
+        gaps[live] = center_search(earlier)(earlier[live], count=2)[1][:, 1]
+    return 0.499 * gaps - paired_distances(centers, earlier)

@@ -18,7 +18,7 @@ from densefit.models import CENTERS_SCHEMA, center_dimension
 from densefit.operators.assignment import assign_clusters
 from densefit.operators.cluster_stats import update_centers
 from densefit.operators.partitioning import join_group_values
-from densefit.sources.journal import Progress
+from densefit.sources.journal import Progress, content_checksum
 from densefit.sources.workspace import new_folder
 
 
@@ -68,8 +68,8 @@ def fit_large_kmeans(
     start = centers.select(F.col("cluster_no").cast("int"), F.col("center").cast("array<double>"))
     progress, saved = None, None
     if progress_path is not None:
-        (digest,) = start.agg(F.bit_xor(F.xxhash64("cluster_no", "center"))).first()
-        progress = Progress(spark, progress_path, centers=digest, tol=tol, max_iter=max_iter, points=points.count())
+        inputs = {"centers": content_checksum(start), "checksum": content_checksum(points.select("features"))}
+        progress = Progress(spark, progress_path, tol=tol, max_iter=max_iter, **inputs)
         saved = progress.latest()
     if saved:
         model = StoredModel(**saved)

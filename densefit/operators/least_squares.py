@@ -1,4 +1,4 @@
-"""Multiple regression by least squares: on all samples, per group, or on a random share."""
+"""Multiple regression by least squares: on all samples, per group, with an intercept per group, or on a share."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from densefit.functions.factors import centered_squares, solve, with_factors
+from densefit.functions.factors import centered_squares, fit_factors, origins_of, with_factors
 from densefit.functions.matrices import to_vectors
 from densefit.functions.randomness import uniform
+from densefit.functions.vectors import dot
 from densefit.operators.summaries import LeastSquaresFit, keyed_schema, summarize, summary_table
+from densefit.sources.workspace import materialize
 
 GROUP_FIT_COLUMNS = "n long, status string, weights array<double>, intercept double, sse double, r2 double"
 
@@ -41,17 +44,45 @@ def fit_ols_by_group(samples: DataFrame, dim: int, by: Sequence[str], fit_interc
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, factors in with_factors(batches, dim + 2):
-            inputs, labels = factors[:, :, 0 if fit_intercept else 1 : -1], factors[:, :, -1]
-            coefficients, sse, unique = solve(inputs, labels)
-            sst = centered_squares(labels)
-            too_few = batch["n"].to_numpy() < inputs.shape[-1]
+            coefficients, sse, unique = fit_factors(factors, origins_of(batch, dim + 2), fit_intercept)
+            sst = centered_squares(factors[:, :, -1])
+            too_few = batch["n"].to_numpy() < dim + fit_intercept
             fits = {
                 "status": np.select([too_few, ~unique], ["too_few", "dependent"], "ok"),
                 "weights": pc.if_else(unique, to_vectors(coefficients[:, -dim:]), None),
-                "intercept": pa.array(np.where(fit_intercept, coefficients[:, 0], 0.0), mask=~unique),
+                "intercept": pa.array(coefficients[:, 0], mask=~unique),
                 "sse": pa.array(sse, mask=~unique),
                 "r2": pa.array(1 - sse / np.where(sst > 0, sst, np.nan), mask=~unique | (sst == 0)),
             }
             yield pa.record_batch({name: batch[name] for name in [*by, "n"]} | fits)
 
     return summary_table(samples, dim, by).mapInArrow(fit, keyed_schema(samples, by, GROUP_FIT_COLUMNS))
+
+
+def fit_fixed_effects(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
+    """Per group, ``n`` and its own ``intercept``, with the ``weights`` and ``r2_within`` that all groups share.
+
+    The first row of a group's factor holds its means, and the other rows stand for its samples less those means. The
+    weights are least squares over these rows of all groups, so the samples are read once. Fails if they aren't unique.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, factors in with_factors(batches, dim + 2):
+            means = origins_of(batch, dim + 2)[:, 1:] + factors[:, 0, 1:] / factors[:, 0, :1]
+            heights = np.minimum(batch["n"].to_numpy() - 1, dim + 1)
+            rows = to_vectors(factors[:, 1:, 1:][np.arange(dim + 1) < heights[:, None]])
+            within = pa.ListArray.from_arrays(np.append(0, np.cumsum(heights)).astype(np.int32), rows)
+            yield batch.select([*by, "n"]).append_column("means", to_vectors(means)).append_column("within", within)
+
+    schema = keyed_schema(samples, by, "n long, means array<double>, within array<array<double>>")
+    groups = materialize(summary_table(samples, dim, by).mapInArrow(split, schema), "group-factors")
+    rows = groups.select(F.explode("within").alias("row"))
+    pooled = summarize(rows.select(F.slice("row", 1, dim).alias("features"), F.get("row", dim).alias("label")), dim)
+    fit, total = pooled.fit(fit_intercept=False).or_fail(), float(np.square(pooled.factor[:, -1]).sum())
+    return groups.select(
+        *by,
+        "n",
+        (F.get("means", dim) - dot(F.slice("means", 1, dim), fit.model.weights)).alias("intercept"),
+        F.lit(np.array(fit.model.weights)).alias("weights"),
+        F.lit(1 - fit.sse / total if total else None).cast("double").alias("r2_within"),
+    )

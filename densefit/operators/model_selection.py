@@ -137,8 +137,12 @@ def screen_features(samples: DataFrame, dim: int) -> DataFrame:
     """A line of the label on each feature alone, with the feature's ``place`` by R², best first."""
     pairs = valid_samples(samples, dim).select("label", F.posexplode("features").alias("dim", "x"))
     lines = line_statistics(pairs, ["slope", "intercept", "r2"], y="label", by=["dim"])
-    # The window holds one row per feature.
-    return lines.withColumn("place", F.row_number().over(Window.orderBy(F.desc_nulls_last("r2"), "dim")))
+    # The windows hold one row per feature. Scores that differ by mere rounding share a tier.
+    best_first = Window.orderBy(F.desc_nulls_last("r2"))
+    is_worse = F.lag("r2").over(best_first) - F.col("r2") > TIE_TOLERANCE
+    tiers = lines.withColumn("_worse", is_worse).withColumn("_tier", F.count_if("_worse").over(best_first))
+    place = F.row_number().over(Window.orderBy(F.isnull("r2"), "_tier", "dim"))
+    return tiers.select(*lines.columns, place.alias("place"))
 
 
 def _try_least_squares(train: Summary, test: Summary, fit_intercept: bool) -> Trial:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from densefit.operators.partitioning import position_in_partition
+from densefit.operators.partitioning import ROWS_PER_SHARD, position_in_partition
 from densefit.sources.workspace import materialize
 
 # Spark pads part numbers to five digits, so more files than this no longer sort by name.
@@ -51,13 +51,16 @@ def number_rows(
     return numbered.withColumn(name, F.when(F.col("_counted"), F.col(name))).drop("_counted")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> tuple[DataFrame, int]:
+def running_total(
+    rows: DataFrame, order: Sequence[str], weight: str, name: str, count: int | None = None
+) -> tuple[DataFrame, int]:
     """Give each row the sum of ``weight`` over the rows before it by the unique key ``order``.
 
-    Also returns the sum over all rows.
+    Also returns the sum over all rows. A rough ``count`` of the rows spares a few of them the sampling of ranges.
     """
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = [] if count is None else [count // ROWS_PER_SHARD + 1]
+    ranged = rows.repartitionByRange(*ranges, *order).withColumn("_range", F.spark_partition_id())
     local = ranged.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
     return _add_range_offsets(local, F.col(weight), name)
 

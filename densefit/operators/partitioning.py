@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from densefit.functions.matrices import held_back
 from densefit.sources.workspace import checkpoint, materialize
 
 ROWS_PER_SHARD = 1_000_000
@@ -66,7 +65,7 @@ def without_nearby_copies(rows: DataFrame, id_col: str) -> DataFrame:
         for batch in batches:
             yield batch.take(pc.index_in(pc.unique(batch[id_col]), batch[id_col]))
 
-    return rows.mapInArrow(lambda batches: held_back(first_copies(batches)), rows.schema)
+    return rows.mapInArrow(first_copies, rows.schema)
 
 
 def top_per_group(

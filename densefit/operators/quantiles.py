@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from densefit.functions.columns import as_column
-from densefit.operators.partitioning import lane, needs_lanes
+from densefit.operators.partitioning import lane
 
 SKETCH_ACCURACY = 5000
 POINTS_PER_LANE = 1000
@@ -18,25 +18,17 @@ POINTS_PER_LANE = 1000
 def group_percentiles(rows: DataFrame, value: Column | str, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Per group with a value: the exact ``n`` and ``maximum``, and a column such as ``p50`` per percent.
 
-    Each percentile is one of the group's values, and its rank is off by at most ``n / 1000 + 1``.
+    Each percentile is one of the group's values, and its rank is off by at most ``n / 1000 + 1``. Each lane of
+    partitions stands for its values by evenly ranked points, whose weights add up to ranks in the group.
     """
-    values = rows.select(*by, as_column(value).alias("_value"))
-    if needs_lanes(values):
-        return _percentiles_over_lanes(values, by, percents)
-    percentiles = [F.get("_points", place).alias(f"p{percent}") for place, percent in enumerate(percents)]
-    return _sketch(values, by, np.divide(percents, 100)).select(*by, "n", *percentiles, "maximum")
-
-
-def _sketch(values: DataFrame, keys: Sequence[str], shares: np.ndarray) -> DataFrame:
-    points = F.percentile_approx("_value", F.lit(shares), SKETCH_ACCURACY).alias("_points")
-    groups = values.groupBy(*keys).agg(F.count("_value").alias("n"), points, F.max("_value").alias("maximum"))
-    return groups.where(F.col("n") > 0)
-
-
-def _percentiles_over_lanes(values: DataFrame, by: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Each lane stands for its values by evenly ranked points, whose weights add up to ranks in the group."""
-    midpoints = (np.arange(POINTS_PER_LANE) + 0.5) / POINTS_PER_LANE
-    lanes = _sketch(values.withColumn("_lane", lane()), [*by, "_lane"], midpoints)
+    midpoints = F.lit((np.arange(POINTS_PER_LANE) + 0.5) / POINTS_PER_LANE)
+    values = rows.select(*by, as_column(value).alias("_value"), lane().alias("_lane"))
+    lanes = values.groupBy(*by, "_lane").agg(
+        F.count("_value").alias("n"),
+        F.percentile_approx("_value", midpoints, SKETCH_ACCURACY).alias("_points"),
+        F.max("_value").alias("maximum"),
+    )
+    lanes = lanes.where(F.col("n") > 0)
     kept = F.least("n", F.lit(POINTS_PER_LANE))
     point = F.get("_points", ((F.col("_step") - 0.5) * POINTS_PER_LANE / kept).cast("int"))
     weight = F.floor(F.col("_step") * F.col("n") / kept) - F.floor((F.col("_step") - 1) * F.col("n") / kept)

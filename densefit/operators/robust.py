@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from densefit.errors import InvalidInputError
-from densefit.functions.factors import RANK_TOLERANCE, unit_columns
+from densefit.errors import InvalidInputError, NotConvergedError
 from densefit.models import LinearModel
 from densefit.operators.blocks import Blocks
 from densefit.operators.gradient_descent import sample_blocks
-from densefit.operators.summaries import Summary, summarize
+from densefit.operators.summaries import summarize
 
-MIN_DAMPING = 1e-12
+MIN_DAMPING, MAX_DAMPING = 1e-12, 10.0
 
 
 class HuberFit(NamedTuple):
@@ -22,7 +22,6 @@ class HuberFit(NamedTuple):
     n: int
     mean_loss: float
     passes: int
-    converged: bool
 
 
 class _Surface(NamedTuple):
@@ -38,51 +37,44 @@ class _Surface(NamedTuple):
 
 
 def fit_huber(
-    samples: DataFrame, dim: int, delta: float = 2.0, tol: float = 1e-9, max_passes: int = 200
+    samples: DataFrame, dim: int, delta: float = 2.0, tol: float = 1e-9, max_passes: int | None = None
 ) -> HuberFit:
     """Minimize the mean loss, which is r²/2 for a residual up to ``delta`` and grows linearly beyond.
 
     Starts from least squares and takes damped Newton steps, one pass each. With full damping a step is one
     of reweighted least squares, which can't raise the loss; without, it is Newton's, which lands on the
-    minimum once the outliers are known. Stops when that would gain less than ``tol`` of the loss.
+    minimum once the outliers are known. Goes on until that would gain less than ``tol`` of the loss. An unfinished
+    fit is never returned: if rounding stalls it or ``max_passes`` are used up, it raises ``NotConvergedError``.
     """
     summary = summarize(samples, dim)
     if not summary.n:
         raise InvalidInputError("there are no samples to fit")
     start = summary.fit(fit_intercept=True)
     if start.sse == 0:
-        return HuberFit(start.model, summary.n, 0.0, 0, True)
-    coefficients, basis = np.array([start.model.intercept, *start.model.weights]), _orthonormalizer(summary)
+        return HuberFit(start.model, summary.n, 0.0, 0)
+    basis = summary.whitening()
+    coefficients = basis @ (summary.relative[:, -1] @ (summary.relative[:, :-1] @ basis))
 
     with sample_blocks(samples, dim) as blocks:
-        here, damping, passes = _measure(blocks, coefficients, basis, delta), 0.01, 1
-        while not (converged := -here.gradient @ here.step(MIN_DAMPING) <= tol * here.loss):
-            if passes == max_passes:
-                break
+        measure = partial(_measure, blocks, summary.origin[1:], basis, delta)
+        here, damping, passes = measure(coefficients), 0.01, 1
+        while (gain := -here.gradient @ here.step(MIN_DAMPING)) > tol * here.loss:
+            if passes == max_passes or damping > MAX_DAMPING:
+                raise NotConvergedError(f"after {passes} passes, {gain / here.loss:.1e} of the loss may still go")
             candidate = coefficients + basis @ here.step(damping)
-            there, passes = _measure(blocks, candidate, basis, delta), passes + 1
+            there, passes = measure(candidate), passes + 1
             if there.loss < here.loss:
                 coefficients, here, damping = candidate, there, max(damping / 10, MIN_DAMPING)
-            elif damping < 1:
-                damping = min(damping * 10, 1.0)
             else:
-                break
-    model = LinearModel.of(coefficients[1:], coefficients[0])
-    return HuberFit(model, summary.n, here.loss / summary.n, passes, bool(converged))
+                damping *= 10
+    return HuberFit(summary.model_of(coefficients), summary.n, here.loss / summary.n, passes)
 
 
-def _orthonormalizer(summary: Summary) -> np.ndarray:
-    """The matrix that turns the columns ``[1, features]`` into orthonormal ones with the same span."""
-    units, lengths = unit_columns(summary.factor[:, :-1])
-    _, singular, directions = np.linalg.svd(units, full_matrices=False)
-    kept = singular > RANK_TOLERANCE
-    return directions[kept].T / singular[kept] / lengths[:, None]
-
-
-def _measure(blocks: Blocks, coefficients: np.ndarray, basis: np.ndarray, delta: float) -> _Surface:
+def _measure(blocks: Blocks, origin: np.ndarray, basis: np.ndarray, delta: float, coefficients: np.ndarray) -> _Surface:
     rank = basis.shape[1]
 
     def add_surface(rows: np.ndarray, _: int, totals: np.ndarray) -> None:
+        rows = rows - origin
         inputs = basis[0] + rows[:, :-1] @ basis[1:]
         residual = coefficients[0] + rows[:, :-1] @ coefficients[1:] - rows[:, -1]
         pull = np.clip(residual, -delta, delta)

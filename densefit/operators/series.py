@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from densefit.functions.moments import Line, merge_moments
+from densefit.functions.matrices import group_rows
+from densefit.functions.moments import EXACT_FIT, Line, merge_moments
 from densefit.functions.vectors import is_finite
 from densefit.operators.partitioning import join_group_values
 from densefit.operators.simple_ols import summarize_pairs
+from densefit.operators.summaries import keyed_schema
+from densefit.sources.workspace import materialize
 
 
 def valid_pairs(pairs: DataFrame) -> DataFrame:
@@ -94,3 +99,47 @@ def compare_with_parabola(pairs: DataFrame, by: Sequence[str], min_pairs: int =
     return sums.where("has_three_x").select(
         *by, "n", curvature.alias("curvature"), "r2_line", r2_parabola.alias("r2_parabola")
     )
+
+
+def residual_checks(pairs: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per series, ``n`` and two tests of its line's residuals, taken in the unique ``order``. Reads the pairs twice.
+
+    ``durbin_watson`` is far from 2 if neighbors are correlated, and ``breusch_pagan`` is large if the spread changes
+    with x. Both are null where the line is undefined or fits exactly.
+    """
+    pairs, line, x, e = valid_pairs(pairs), Line(), F.col("x"), F.col("e")
+    lines = summarize_pairs(pairs, by=by).withColumn("n", line.n)
+    residual = F.when(line.variance > 0, line.slope * line.from_mean(x) - (F.col("y") - line.mean_y))
+    terms = join_group_values(pairs, lines, by).select(*by, *order, line.from_mean(x).alias("u"), residual.alias("e"))
+    terms = materialize(terms, "residuals")
+
+    moments = F.regr_sxy(e * e, "u") ** 2, F.regr_sxx(e * e, "u") * F.regr_syy(e * e, "u")
+    statistic = F.count("*") * F.try_divide(*moments)
+    is_noise = (F.var_pop(e * e) < EXACT_FIT * F.avg(e * e) ** 2) | (statistic < EXACT_FIT)
+    statistic = F.when(is_noise, 0.0).otherwise(statistic).alias("breusch_pagan")
+    sums = terms.groupBy(*by).agg(F.count("*").alias("n"), F.sum(e * e).alias("sse"), statistic)
+    steps = _squared_steps(terms.where(e.isNotNull()), by, order).select(F.struct(*by).alias("_series"), "steps")
+    return sums.join(steps, F.struct(*by) == F.col("_series"), "left").select(
+        *by, "n", F.try_divide("steps", "sse").alias("durbin_watson"), "breusch_pagan"
+    )
+
+
+def _squared_steps(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per series, the sum of squared differences between consecutive ``e``.
+
+    A range sort cuts a long series into stretches that tasks sum up alone. Only their ends meet in a window.
+    """
+    keys = [*by, *order]
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, (_, bounds) = batch["e"].to_numpy(), group_rows(pa.table(batch), by)
+            steps, starts = np.diff(values, prepend=0) ** 2, bounds[:-1]
+            steps[starts] = 0
+            ends = {"first": values[starts], "last": values[bounds[1:] - 1], "steps": np.add.reduceat(steps, starts)}
+            yield pa.record_batch({key: batch[key].take(starts) for key in keys} | ends)
+
+    schema = keyed_schema(rows, keys, "first double, last double, steps double")
+    parts = rows.select(*keys, "e").orderBy(*keys).mapInArrow(stretches, schema)
+    gap = F.zeroifnull(F.col("first") - F.lag("last").over(Window.partitionBy(*by).orderBy(*order)))
+    return parts.withColumn("steps", F.col("steps") + gap**2).groupBy(*by).agg(F.sum("steps").alias("steps"))

@@ -20,7 +20,16 @@ from pyspark.sql.types import StructType
 
 from densefit.errors import NoUniqueFitError
 from densefit.frames import collect_bounded
-from densefit.functions.factors import centered_squares, reduce_stacks, solve, triangular_factors
+from densefit.functions.factors import (
+    RANK_TOLERANCE,
+    centered_squares,
+    fit_factors,
+    origins_of,
+    reduce_stacks,
+    translated,
+    triangular_factors,
+    unit_columns,
+)
 from densefit.models import LinearModel
 from densefit.operators.features import valid_samples
 from densefit.operators.partitioning import lane
@@ -54,41 +63,62 @@ class LeastSquaresFit:
 
 @dataclass(frozen=True, eq=False)
 class Summary:
-    """``n`` samples as the R factor of their matrix ``[1, features, label]``. Adding two merges them."""
+    """``n`` samples as ``relative``: the R factor of ``[1, features, label] - origin``. Adding two merges them."""
 
     n: int
-    factor: np.ndarray
+    relative: np.ndarray
+    origin: np.ndarray
 
     @classmethod
     def empty(cls, dim: int) -> Summary:
-        return cls(0, np.zeros((dim + 2, dim + 2)))
+        return cls(0, np.zeros((dim + 2, dim + 2)), np.zeros(dim + 2))
 
     def __add__(self, other: Summary) -> Summary:
-        return Summary(self.n + other.n, np.linalg.qr(np.vstack([self.factor, other.factor]), mode="r"))
+        origin = self.origin if self.n else other.origin
+        stacked = np.vstack([self.relative, other.relative_to(origin)])
+        return Summary(self.n + other.n, np.linalg.qr(stacked, mode="r"), origin)
+
+    def relative_to(self, origin: np.ndarray) -> np.ndarray:
+        """The factor of the samples less another origin."""
+        return translated(self.relative, self.origin - origin)
+
+    @property
+    def factor(self) -> np.ndarray:
+        """The factor of the samples as they are."""
+        return translated(self.relative, self.origin)
 
     @property
     def dim(self) -> int:
-        return len(self.factor) - 2
+        return len(self.origin) - 2
 
     @property
     def means(self) -> np.ndarray:
         """The means of the features and then of the label."""
-        return self.factor[0, 1:] / self.factor[0, 0]
+        return self.origin[1:] + self.relative[0, 1:] / self.relative[0, 0]
 
     @property
     def centered(self) -> np.ndarray:
         """The factor of ``[features, label]`` less their means. A constant's column is exactly 0."""
-        return self.factor[1:, 1:] * (centered_squares(self.factor.T[1:]) > 0)
+        return self.relative[1:, 1:]
 
     @property
     def sst(self) -> float:
-        return float(centered_squares(self.factor[:, -1]))
+        return float(centered_squares(self.relative[:, -1]))
+
+    def whitening(self) -> np.ndarray:
+        """The matrix that turns the columns ``[1, features] - origin`` into orthonormal ones with the same span."""
+        units, lengths = unit_columns(self.relative[:, :-1])
+        _, singular, directions = np.linalg.svd(units, full_matrices=False)
+        kept = singular > RANK_TOLERANCE
+        return directions[kept].T / singular[kept] / lengths[:, None]
+
+    def model_of(self, coefficients: np.ndarray) -> LinearModel:
+        """The model for an intercept and weights that apply relative to the origin."""
+        return LinearModel.of(coefficients[1:], coefficients[0] + self.origin[-1] - coefficients @ self.origin[:-1])
 
     def fit(self, fit_intercept: bool) -> LeastSquaresFit:
-        inputs = self.factor[:, :-1] if fit_intercept else self.factor[:, 1:-1]
-        coefficients, sse, unique = solve(inputs, self.factor[:, -1])
-        model = LinearModel.of(coefficients[-self.dim :], coefficients[0] if fit_intercept else 0.0)
-        return LeastSquaresFit(model, self.n, float(sse), self.sst, bool(unique))
+        (intercept, *weights), sse, unique = fit_factors(self.relative, self.origin, fit_intercept)
+        return LeastSquaresFit(LinearModel.of(weights, intercept), self.n, float(sse), self.sst, bool(unique))
 
     def mse(self, model: LinearModel) -> float | None:
         """The mean of (prediction − label)²."""
@@ -99,7 +129,9 @@ class Summary:
         return float(self._residuals(model)[0] / self.factor[0, 0]) if self.n else None
 
     def _residuals(self, model: LinearModel) -> np.ndarray:
-        return self.factor @ np.array([model.intercept, *model.weights, -1.0])
+        terms = np.array([model.intercept, *model.weights, -1.0])
+        terms[0] += terms @ self.origin
+        return self.relative @ terms
 
 
 def summarize(samples: DataFrame, dim: int) -> Summary:
@@ -113,8 +145,9 @@ def summarize_by(samples: DataFrame, dim: int, key: str) -> dict[object, Summary
 
 
 def summary_table(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
-    """For any number of groups, a row of ``n`` and ``factor``, which ``triangular_factors`` unpacks."""
-    return _reduce(_merged_in_lanes(samples, dim, by).repartition(*by).sortWithinPartitions(*by), dim, by)
+    """For any number of groups, a row of ``n``, ``origin`` and ``factor``, which ``triangular_factors`` unpacks."""
+    lanes = _merged_in_lanes(samples, dim, by)
+    return _reduce(lanes.repartition(*by).sortWithinPartitions(*by) if by else lanes.repartition(1), dim, by)
 
 
 def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType:
@@ -125,20 +158,18 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType
 def _merged_in_lanes(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
     row = F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>"), F.array("label"))
     stacks = valid_samples(samples, dim).select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
+    stacks = stacks.withColumn("origin", F.lit(None).cast("array<double>"))
     partials = _reduce(stacks, dim, by).withColumn("_lane", lane()).repartition(*by, "_lane").drop("_lane")
     return _reduce(partials.sortWithinPartitions(*by) if by else partials, dim, by)
 
 
 def _reduce(stacks: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
-    schema = keyed_schema(stacks, by, "n long, factor array<double>")
+    schema = keyed_schema(stacks, by, "n long, factor array<double>, origin array<double>")
     return stacks.mapInArrow(partial(reduce_stacks, keys=list(by), width=dim + 2), schema)
 
 
 def _collect(samples: DataFrame, dim: int, by: Sequence[str]) -> dict[tuple, Summary]:
-    lanes = collect_bounded(_merged_in_lanes(samples, dim, by), (dim + 2) ** 2, "regression summaries")
-    factors = triangular_factors(lanes["factor"].combine_chunks(), dim + 2)
-    summaries: dict[tuple, Summary] = {}
-    for row, factor in zip(lanes.drop_columns("factor").to_pylist(), factors):
-        key = tuple(row[name] for name in by)
-        summaries[key] = summaries.get(key, Summary.empty(dim)) + Summary(row["n"], factor)
-    return summaries
+    table = collect_bounded(summary_table(samples, dim, by), (dim + 2) ** 2, "regression summaries")
+    factors, origins = triangular_factors(table["factor"].combine_chunks(), dim + 2), origins_of(table, dim + 2)
+    rows = table.select([*by, "n"]).to_pylist()
+    return {tuple(map(row.get, by)): Summary(row["n"], *parts) for row, *parts in zip(rows, factors, origins)}

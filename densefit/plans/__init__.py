@@ -1,6 +1,7 @@
 """Ready-made queries over a folder of the tables in :mod:`densefit.sources.tables`.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. What it saves on the way goes to a new
-folder, named after the query, under ``spark.checkpoint.dir``. Where a ``.sql`` file of the same name lies
-beside a query, it states the same result in DuckDB's dialect, and the tests hold the two together.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. What it saves on the way goes to
+``output_path``, by default a new folder under ``spark.checkpoint.dir``. Queries that resume, upsert or stream carry on
+from what that path holds. Where a ``.sql`` file of the same name lies beside a query, it states the same result in
+DuckDB's dialect, and the tests hold the two together.
 """

@@ -26,10 +26,10 @@ from densefit.sources.workspace import new_folder, write_table
 EMBEDDING_DIM = 64
 
 
-def kmeans_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_resume_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A fit from the set ``start`` in two sittings, paused after round 3, that ends like an unbroken one."""
     points, start = inputs.points_for_fitting(spark, data_dir), inputs.center_set(spark, data_dir, "start")
-    folder = new_folder(spark, "kmeans_resume_job")
+    folder = output_path or new_folder(spark, "kmeans_resume_job")
     resumable_kmeans(points, start, folder, id_col="point_id", pause_after=3)
     clustering = resumable_kmeans(points, start, folder, id_col="point_id")
     centers = by_dimension(clustering.centers, POINT_DIM, coordinate="center")
@@ -43,36 +43,39 @@ def kmeans_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, reports, schema)
 
 
-def kmeans_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_by_set(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Three clusters within every point set, each set fitted alone from its first three points."""
     fitted = fit_kmeans_by_group(inputs.points(spark, data_dir), POINT_DIM, 3, "set_id", id_col="point_id")
-    write_table(fitted.centers, new_folder(spark, "kmeans_by_set"))
+    folder = output_path or new_folder(spark, "kmeans_by_set")
+    write_table(fitted.centers, folder)
     return fitted.assignments
 
 
-def kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_embeddings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Ten clusters of embedding vectors, fitted from the first ten until they settle or for 100 rounds."""
     features = F.col("embedding").cast("array<double>").alias("features")
     points = valid_points(read_table(spark, data_dir, "embeddings").select("vec_id", features), EMBEDDING_DIM)
     clustering = fit_kmeans(points, first_k_points(points, EMBEDDING_DIM, 10, "vec_id"), tol=1e-9, max_iter=100)
-    save_model_table(clustering.centers, new_folder(spark, "kmeans_embeddings"))
+    folder = output_path or new_folder(spark, "kmeans_embeddings")
+    save_model_table(clustering.centers, folder)
     rounds = F.lit(clustering.model.rounds).alias("rounds")
     return clustering.distances.select("vec_id", "cluster_no", "distance", rounds)
 
 
-def kmeans_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_standardized(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Four clusters of the samples' features in standard units, so that no unit of measure dominates."""
     raw = valid_points(read_table(spark, data_dir, "labeled_points"), SAMPLE_DIM)
     scaler = Standardizer.fit(raw, SAMPLE_DIM)
     points = scaler.transform(raw)
     centers = fit_kmeans(points, first_k_points(points, SAMPLE_DIM, 4, "sample_id")).centers
     scaling = {"means": F.lit(np.array(scaler.means)), "deviations": F.lit(np.array(scaler.deviations))}
-    save_model_table(centers.withColumns(scaling), new_folder(spark, "kmeans_standardized"))
+    folder = output_path or new_folder(spark, "kmeans_standardized")
+    save_model_table(centers.withColumns(scaling), folder)
     coordinates = by_dimension(centers, SAMPLE_DIM, coordinate="center")
     return coordinates.select("cluster_no", "dim", "coordinate", "n_points", "rounds")
 
 
-def cluster_then_regress(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_then_regress(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Whether one regression per cluster of samples beats a single regression on them all."""
     samples = inputs.samples(spark, data_dir)
     clustering = fit_kmeans(samples, first_k_points(samples, SAMPLE_DIM, 4, "sample_id"))
@@ -83,37 +86,42 @@ def cluster_then_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     schema = f"{CENTERS_SCHEMA}, {MODEL_SCHEMA}, n long, local_mse double, global_mse double"
     clusters = local_frame(spark, rows, schema)
-    save_model_table(clusters, new_folder(spark, "cluster_then_regress"))
+    folder = output_path or new_folder(spark, "cluster_then_regress")
+    save_model_table(clusters, folder)
     return clusters.select("cluster_no", "n", "local_mse", "global_mse")
 
 
-def minibatch_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def minibatch_kmeans(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The set ``fine`` improved by rounds that each see a tenth of the points, or about 1,000 if that is more."""
     points, fine = inputs.points_for_fitting(spark, data_dir), inputs.center_set(spark, data_dir, "fine")
     share = min(1.0, max(0.1, 1000 / max(points.count(), 1)))
     centers = fit_minibatch_kmeans(points, fine, share, SEED, id_col="point_id")
-    return _publish_center_set(points, centers, "minibatch_kmeans")
+    folder = output_path or new_folder(spark, "minibatch_kmeans")
+    return _publish_center_set(points, centers, "minibatch_kmeans", folder)
 
 
-def train_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_codebook(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """128 centers learned from the points alone, as a compact summary of them."""
     points = inputs.points_for_fitting(spark, data_dir)
-    return _publish_center_set(points, fit_codebook(points, POINT_DIM, 128, SEED, "point_id"), "train_codebook")
+    centers = fit_codebook(points, POINT_DIM, 128, SEED, "point_id")
+    folder = output_path or new_folder(spark, "train_codebook")
+    return _publish_center_set(points, centers, "train_codebook", folder)
 
 
-def refine_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_codebook(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The thousands of stored codebook centers refitted to today's points; those that get none drop out."""
     centers = fit_kmeans(inputs.points(spark, data_dir), inputs.center_set(spark, data_dir, "codebook")).centers
-    save_model_table(centers, new_folder(spark, "refine_codebook"))
+    folder = output_path or new_folder(spark, "refine_codebook")
+    save_model_table(centers, folder)
     coordinates = by_dimension(centers, POINT_DIM, coordinate="center")
     return coordinates.select("cluster_no", "dim", "coordinate", "n_points", "rounds", "converged")
 
 
-def _publish_center_set(points: DataFrame, centers: np.ndarray, name: str) -> DataFrame:
+def _publish_center_set(points: DataFrame, centers: np.ndarray, name: str, path: str) -> DataFrame:
     """Save centers in the layout of the centers table, and list them with their squared cost on all points."""
     spark = points.sparkSession
     center_set = centers_frame(spark, centers)
-    save_model_table(center_set.select(F.lit(name).alias("center_set"), "*"), new_folder(spark, name))
+    save_model_table(center_set.select(F.lit(name).alias("center_set"), "*"), path)
     n, _, cost = clustering_cost(points, centers).first()
     coordinates = by_dimension(center_set, POINT_DIM, coordinate="center")
     return coordinates.withColumns({"n": F.lit(n).cast("long"), "cost": F.lit(cost)})

@@ -32,18 +32,20 @@ def centers_from_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.select("cluster_no", "dim", "n_points", "coordinate", "deviation", "mean_distance")
 
 
-def export_stored_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_stored_assignments(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The labeled points, exported as tab-separated text in id order and read back."""
-    folder = new_folder(spark, "export_stored_assignments")
+    folder = output_path or new_folder(spark, "export_stored_assignments")
     export_assignments(inputs.points(spark, data_dir), inputs.stored_labels(spark, data_dir), folder, "point_id")
     exported = read_assignments(spark, f"{folder}/assignments", POINT_DIM, "point_id")
     return exported.select("point_id", *components("features", POINT_DIM), "cluster_no")
 
 
-def upsert_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_assignments(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The table of current labels after recent points were relabeled and removed points deleted from it."""
-    table = KeyedTable(spark, new_folder(spark, "upsert_assignments"), ["point_id"])
-    table.replace(inputs.stored_labels(spark, data_dir).withColumn("outcome", F.lit("kept")))
+    folder = output_path or new_folder(spark, "upsert_assignments")
+    table = KeyedTable(spark, folder, ["point_id"])
+    if not table.exists():
+        table.replace(inputs.stored_labels(spark, data_dir).withColumn("outcome", F.lit("kept")))
     batch = inputs.live_assignments(spark, data_dir).where(inputs.in_second_load())
     table.replace(merge_labels(table.read(), batch, read_table(spark, data_dir, "points"), "point_id"))
     return table.read()

@@ -20,11 +20,12 @@ CLASSES = 5
 CENTER_COLUMNS = f"cluster_no int, {double_columns('c', MEASURE_DIM)}"
 
 
-def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_restarts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The five centers, rounds and squared cost of every run. The best is marked and its centers saved."""
     runs = _restarts(_measurements(spark, data_dir))
     best = kmeans.best_run(runs)
-    save_centers(spark, best.model.centers, new_folder(spark, "kmeans_restarts"))
+    folder = output_path or new_folder(spark, "kmeans_restarts")
+    save_centers(spark, best.model.centers, folder)
     rows = [
         (run.run_no, *center, run.model.rounds, run.sum_squared_distance, run is best)
         for run in runs
@@ -45,13 +46,14 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, f"k int, {CENTER_COLUMNS}, sum_distance double, sum_squared_distance double")
 
 
-def cluster_class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_class_agreement(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each measurement's own class name next to the majority name of its cluster, to expose wrong names."""
     class_name = F.nullif(F.lower(strip(F.get("fields", MEASURE_DIM))), F.lit("")).alias("class_name")
     points = _measurements(spark, data_dir, class_name)
     assigned = kmeans.Clustering(points, kmeans.best_run(_restarts(points)).model).assignments.drop("features")
     counts = assigned.groupBy("cluster_no", "class_name").agg(F.count("*").alias("n_points"))
-    counts = write_table(counts, new_folder(spark, "cluster_class_agreement"))
+    folder = output_path or new_folder(spark, "cluster_class_agreement")
+    counts = write_table(counts, folder)
     one_name_per_cluster = majority_names(counts, "class_name").withColumnRenamed("majority", "cluster_class")
     named = assigned.join(F.broadcast(one_name_per_cluster), "cluster_no", "left")
     return named.select("line_id", "class_name", "cluster_no", "cluster_class")

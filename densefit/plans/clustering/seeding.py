@@ -16,9 +16,10 @@ from densefit.sources.workspace import new_folder
 K = 10
 
 
-def first_k_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_k_centers(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The first ten valid points of every set as its centers. Sets with fewer are listed in ``short_sets``."""
-    points, folder = read_table(spark, data_dir, "points"), new_folder(spark, "first_k_centers")
+    points = read_table(spark, data_dir, "points")
+    folder = output_path or new_folder(spark, "first_k_centers")
     centers = seed_each_set(points, folder, POINT_DIM, K, "set_id", "point_id")
     coordinates = by_dimension(centers, POINT_DIM, coordinate="center")
     return coordinates.select("set_id", "cluster_no", "dim", "point_id", "coordinate")

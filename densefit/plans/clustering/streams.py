@@ -18,9 +18,9 @@ from densefit.streaming.online import OnlineKMeans
 from densefit.streaming.sinks import append_screened, upsert_updates
 
 
-def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assign_clusters(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Arriving points labeled with their nearest live center, exactly once; invalid ones are quarantined."""
-    folder = new_folder(spark, "stream_assign_clusters")
+    folder = output_path or new_folder(spark, "stream_assign_clusters")
     points = stream_table(spark, data_dir, "points", FILES_PER_BATCH)
     dated = points.select("point_id", "set_id", day_of("arrived_at").alias("arrived_on"), "features")
     labeled = screen_and_label_points(dated, inputs.center_set(spark, data_dir, "live"))
@@ -28,23 +28,25 @@ def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return ScreenedTable.read(spark, folder, labeled.schema).clean.drop("features")
 
 
-def stream_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_drift(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Each live cluster's daily size, spread and offset from its center, revised when late points come."""
     points = stream_table(spark, data_dir, "points", FILES_PER_BATCH)
     drift = daily_cluster_drift(points, inputs.center_set(spark, data_dir, "live"))
-    table = KeyedTable(spark, new_folder(spark, "stream_cluster_drift"), ["measured_on", "cluster_no"])
+    folder = output_path or new_folder(spark, "stream_cluster_drift")
+    table = KeyedTable(spark, folder, ["measured_on", "cluster_no"])
     upsert_updates(drift, table).awaitTermination()
     return table.read()
 
 
-def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_kmeans(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The live centers after following the points week by week, with older points fading by half each week.
 
-    The table's files aren't in arrival order, so all that are there go into one batch.
+    The table's files aren't in arrival order, so no week is closed until all of them have been read.
     """
     live = inputs.center_set(spark, data_dir, "live")
-    learner = OnlineKMeans(spark, new_folder(spark, "stream_online_kmeans"), live, decay=0.5)
-    learner.start(stream_table(spark, data_dir, "points")).awaitTermination()
-    learner.finish()
+    folder = output_path or new_folder(spark, "stream_online_kmeans")
+    learner = OnlineKMeans(spark, folder, live, decay=0.5)
+    learner.start(stream_table(spark, data_dir, "points", FILES_PER_BATCH)).awaitTermination()
+    learner.close_weeks()
     centers = by_dimension(learner.centers(), POINT_DIM, coordinate="center")
     return centers.select("cluster_no", "dim", "coordinate", "mass")

@@ -13,30 +13,34 @@ from densefit.jobs.generate import generate_packed, generate_text
 from densefit.plans.inputs import SEED
 from densefit.sources.packed import read_binary_points
 from densefit.sources.tables import read_table
-from densefit.sources.text import read_assignments, read_lines
+from densefit.sources.text import read_assignments, read_written_lines
 from densefit.sources.workspace import new_folder
 
 K = 10
 KINDS = ("points", "centers")
 
 
-def generate_text_points_job(spark: SparkSession, data_dir: str, dim: int = 8) -> DataFrame:
+def generate_text_points_job(
+    spark: SparkSession, data_dir: str, dim: int = 8, output_path: str | None = None
+) -> DataFrame:
     """Every line of a generated point set and of its ten starting centers, with its position."""
-    folder = new_folder(spark, "generate_text_points_job")
+    folder = output_path or new_folder(spark, "generate_text_points_job")
     generate_text(spark, folder, _size(spark, data_dir), dim, K, SEED)
 
     def read_back(kind: str) -> DataFrame:
-        lines = read_lines(spark, f"{folder}/{kind}.txt", with_id=True)
+        lines = read_written_lines(spark, f"{folder}/{kind}.txt")
         return lines.select(F.lit(kind).alias("kind"), F.col("id").alias("row_no"), "line")
 
     return reduce(DataFrame.union, map(read_back, KINDS))
 
 
-def generate_packed_points_job(spark: SparkSession, data_dir: str, dim: int = 8) -> DataFrame:
+def generate_packed_points_job(
+    spark: SparkSession, data_dir: str, dim: int = 8, output_path: str | None = None
+) -> DataFrame:
     """Every record of a generated point set and of its ten starting centers, in both byte orders."""
     n, outputs = _size(spark, data_dir), []
-    for big_endian in (True, False):
-        folder = new_folder(spark, "generate_packed_points_job")
+    parent = output_path or new_folder(spark, "generate_packed_points_job")
+    for big_endian, folder in ((True, f"{parent}/big_endian"), (False, f"{parent}/little_endian")):
         generate_packed(spark, folder, n, dim, K, SEED, big_endian)
         for kind in KINDS:
             records = read_binary_points(spark, f"{folder}/{kind}.bin", dim, big_endian)
@@ -45,9 +49,11 @@ def generate_packed_points_job(spark: SparkSession, data_dir: str, dim: int = 8)
     return records.select("big_endian", "kind", F.col("id").alias("row_no"), *components("features", dim))
 
 
-def generate_and_cluster_job(spark: SparkSession, data_dir: str, dim: int = 4) -> DataFrame:
+def generate_and_cluster_job(
+    spark: SparkSession, data_dir: str, dim: int = 4, output_path: str | None = None
+) -> DataFrame:
     """Packed points generated and then clustered from their files; the written assignments as read back."""
-    folder = new_folder(spark, "generate_and_cluster_job")
+    folder = output_path or new_folder(spark, "generate_and_cluster_job")
     generate_packed(spark, folder, _size(spark, data_dir), dim, K, SEED)
     clustering = packed_kmeans(spark, f"{folder}/points.bin", f"{folder}/centers.bin", folder, dim, K)
     assigned = read_assignments(spark, f"{folder}/assignments", dim, "row_no")

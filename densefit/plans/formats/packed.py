@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from densefit.functions.text import join_fixed_decimals
 from densefit.functions.vectors import components
 from densefit.jobs.convert import convert_packed_to_text
 from densefit.operators.assignment import assign_clusters, compare_center_sets
@@ -18,7 +17,7 @@ from densefit.plans.inputs import MEASURE_DIM, PACKED_DIM, POINT_DIM
 from densefit.sources.packed import (
     PackedFolder,
     PackedPayloads,
-    centers_of_payloads,
+    centers_of_files,
     decode_payloads,
     read_binary_points,
 )
@@ -26,25 +25,27 @@ from densefit.sources.packed_writer import write_binary_copies, write_binary_poi
 from densefit.sources.parsers import parse_delimited
 from densefit.sources.quarantine import write_screened
 from densefit.sources.tables import read_table
-from densefit.sources.text import read_text_points
-from densefit.sources.workspace import new_folder
+from densefit.sources.text import read_text_points, read_written_lines
+from densefit.sources.workspace import new_folder, union_of_turns
 
 K = 10
 
 
-def packed_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_to_text(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The packed points converted to text with four decimals; each row number with the line written for it."""
     packed = PackedPayloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
-    points = convert_packed_to_text(packed, new_folder(spark, "packed_to_text"))
-    return points.select(F.col("id").alias("row_no"), join_fixed_decimals("features").alias("line"))
+    folder = output_path or new_folder(spark, "packed_to_text")
+    row_nos = convert_packed_to_text(packed, folder).select(F.col("id").alias("row_no"))
+    lines = read_written_lines(spark, f"{folder}/points.txt")
+    return number_rows(row_nos, ["row_no"], "id", in_ranges=True).join(lines, "id").select("row_no", "line")
 
 
-def text_rounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_rounding_check(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """What a round trip through four-decimal text does to the packed points, before text replaces them.
 
     Per cluster around the first ten points: how far a point moves at most, and how many change cluster.
     """
-    folder = new_folder(spark, "text_rounding_check")
+    folder = output_path or new_folder(spark, "text_rounding_check")
     packed = PackedPayloads(read_table(spark, data_dir, "point_files"), PACKED_DIM)
     exact = number_rows(convert_packed_to_text(packed, folder), ["id"], "line_no", in_ranges=True)
     rounded = read_text_points(spark, f"{folder}/points.txt", PACKED_DIM, with_id=True)
@@ -63,9 +64,9 @@ def text_rounding_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measurements_to_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurements_to_packed(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The measurement lines converted, in reading order, to packed input for k-means; as read back."""
-    folder = new_folder(spark, "measurements_to_packed")
+    folder = output_path or new_folder(spark, "measurements_to_packed")
     parsed = parse_delimited(spread(read_table(spark, data_dir, "measure_lines")), MEASURE_DIM)
     points = write_screened(parsed.drop("fields"), f"{folder}/lines").clean
     write_binary_points(points, f"{folder}/points.bin", MEASURE_DIM, big_endian=True, id_col="line_id")
@@ -73,9 +74,9 @@ def measurements_to_packed(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(F.col("id").alias("row_no"), *components("features", MEASURE_DIM))
 
 
-def export_packed_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_packed_points(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The valid points exported in id order in both byte orders; each record's bytes as read back."""
-    folder = new_folder(spark, "export_packed_points")
+    folder = output_path or new_folder(spark, "export_packed_points")
     big, little = f"{folder}/big_endian", f"{folder}/little_endian"
     points = inputs.points(spark, data_dir)
     write_binary_copies(points, {big: True, little: False}, POINT_DIM, "point_id", overwrite=True)
@@ -91,7 +92,8 @@ def compare_center_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each center file starts with ten usable centers, and how well those fit the packed points."""
     files = read_table(spark, data_dir, "center_files")
     records = decode_payloads(spread(read_table(spark, data_dir, "point_files")), PACKED_DIM)
-    costs = compare_center_sets(valid_points(records, PACKED_DIM), centers_of_payloads(files, K, PACKED_DIM))
+    turns = centers_of_files(decode_payloads(files, PACKED_DIM), K, PACKED_DIM)
+    costs = union_of_turns(compare_center_sets(valid_points(records, PACKED_DIM), centers) for centers in turns)
     return files.join(costs, F.col("file_name") == F.col("center_set"), "left").select(
         "file_name", F.isnotnull("center_set").alias("usable"), "n", "sum_distance", "sum_squared_distance"
     )

@@ -16,28 +16,33 @@ from densefit.sources.tables import read_table
 from densefit.sources.workspace import new_folder
 
 
-def ingest_xy_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_xy_files(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every non-blank line of the x-y files with its position, status and values."""
     lines = spread(non_blank(split_lines(read_table(spark, data_dir, "xy_files"))))
-    table = write_screened(parse_xy(lines), new_folder(spark, "ingest_xy_files"))
+    folder = output_path or new_folder(spark, "ingest_xy_files")
+    table = write_screened(parse_xy(lines), folder)
     return table.rows.select("file_name", "line_no", "status", "x", "y")
 
 
-def ingest_wide_lines(spark: SparkSession, data_dir: str, dim: int = WIDE_DIM) -> DataFrame:
+def ingest_wide_lines(
+    spark: SparkSession, data_dir: str, dim: int = WIDE_DIM, output_path: str | None = None
+) -> DataFrame:
     """Every line of ``dim`` features and a label with its status and values."""
     parsed = parse_wide(spread(read_table(spark, data_dir, "wide_lines")), dim)
-    table = write_screened(parsed, new_folder(spark, "ingest_wide_lines"))
+    folder = output_path or new_folder(spark, "ingest_wide_lines")
+    table = write_screened(parsed, folder)
     return table.rows.select("line_id", "status", *components("features", dim, "f"), "label")
 
 
-def ingest_measure_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_measure_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every measurement line with its status and values. Good lines get gapless numbers in reading order."""
     # Choosing ranges takes a pass of its own, so it comes before the parse.
     lines = read_table(spark, data_dir, "measure_lines").repartitionByRange("line_id")
     parsed = parse_delimited(lines, MEASURE_DIM)
     counted = parsed.withColumn("n_fields", F.coalesce(F.array_size("fields"), F.lit(0))).drop("fields")
     numbered = number_rows(counted, ["line_id"], "row_no", where=F.col("status") == OK, in_ranges=True)
-    table = write_screened(numbered, new_folder(spark, "ingest_measure_lines"))
+    folder = output_path or new_folder(spark, "ingest_measure_lines")
+    table = write_screened(numbered, folder)
     return table.rows.select("line_id", "n_fields", "status", "row_no", *components("features", MEASURE_DIM, "f"))
 
 

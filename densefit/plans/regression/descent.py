@@ -18,21 +18,23 @@ from densefit.sources.workspace import new_folder
 STEP_EXPONENTS = (-8, -4, -3, -2, -1, 0)
 
 
-def gradient_descent_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_descent_resume_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Training in two sittings, paused after iteration 10, that ends with the model of an unbroken run."""
-    samples, folder = inputs.samples(spark, data_dir), new_folder(spark, "gradient_descent_resume_job")
+    samples = inputs.samples(spark, data_dir)
+    folder = output_path or new_folder(spark, "gradient_descent_resume_job")
     resumable_gradient_descent(samples, folder, SAMPLE_DIM, step=0.1, pause_after=10)
     return resumable_gradient_descent(samples, folder, SAMPLE_DIM, step=0.1)
 
 
-def gradient_step_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_step_search(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The training error that each of six step sizes reaches. The best model is saved."""
     summary = summarize(inputs.samples(spark, data_dir), SAMPLE_DIM)
     outcomes = dict(zip(STEP_EXPONENTS, try_steps(summary, [10.0**power for power in STEP_EXPONENTS])))
     errors = {power: mse for power, (_, mse) in outcomes.items() if mse is not None}
     best = min(errors, key=errors.get, default=None)
     if best is not None:
-        save_linear_model(spark, outcomes[best][0].model, new_folder(spark, "gradient_step_search"))
+        folder = output_path or new_folder(spark, "gradient_step_search")
+        save_linear_model(spark, outcomes[best][0].model, folder)
     rows = [
         (power, descent.iterations if power in errors else None, mse, power == best)
         for power, (descent, mse) in outcomes.items()
@@ -40,11 +42,12 @@ def gradient_step_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "step_exponent int, iterations int, mse double, is_best boolean")
 
 
-def minibatch_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+def minibatch_gradient_descent(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A model trained by steps on random batches, with its error on them and on a held-out fifth."""
     samples = inputs.samples(spark, data_dir).withColumn("held_out", F.col("sample_id") % FOLDS == 0)
     model = fit_minibatch_descent(samples.where(~F.col("held_out")), SAMPLE_DIM, SEED, "sample_id")
-    save_linear_model(spark, model, new_folder(spark, "minibatch_gradient_descent"))
+    folder = output_path or new_folder(spark, "minibatch_gradient_descent")
+    save_linear_model(spark, model, folder)
     errors = {held_out: (n, mse) for held_out, n, mse in mean_squared_error(samples, model, ["held_out"]).collect()}
     (n_train, train_mse), (n_test, test_mse) = errors[False], errors.get(True, (0, None))
     row = (n_train, n_test, *model.weights, model.intercept, train_mse, test_mse)

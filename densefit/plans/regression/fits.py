@@ -9,7 +9,7 @@ from densefit.functions.vectors import components
 from densefit.jobs.stores import refresh_models
 from densefit.operators.diagnostics import coefficient_errors
 from densefit.operators.features import assemble_features
-from densefit.operators.least_squares import fit_ols_by_group, fit_on_random_share
+from densefit.operators.least_squares import fit_fixed_effects, fit_ols_by_group, fit_on_random_share
 from densefit.operators.robust import fit_huber
 from densefit.operators.scoring import mean_squared_error
 from densefit.operators.summaries import summarize
@@ -36,11 +36,12 @@ def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, f"has_intercept boolean, n long, {coefficients}, mse double, r2 double")
 
 
-def least_squares_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_squares_with_errors(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """One fit with an intercept to all samples, with each coefficient's standard error and t value."""
     summary = summarize(inputs.samples(spark, data_dir), SAMPLE_DIM)
     fit = summary.fit(fit_intercept=True).or_fail()
-    save_linear_model(spark, fit.model, new_folder(spark, "least_squares_with_errors"))
+    folder = output_path or new_folder(spark, "least_squares_with_errors")
+    save_linear_model(spark, fit.model, folder)
     return local_frame(
         spark,
         [(*term, fit.n, fit.r2) for term in coefficient_errors(summary)],
@@ -48,17 +49,25 @@ def least_squares_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def least_squares_by_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def least_squares_by_dataset(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A separate fit without intercept for every dataset, flagging those that have no unique one."""
     fits = fit_ols_by_group(inputs.samples(spark, data_dir), SAMPLE_DIM, ["dataset_id"])
-    models = write_table(fits, new_folder(spark, "least_squares_by_dataset"))
+    folder = output_path or new_folder(spark, "least_squares_by_dataset")
+    models = write_table(fits, folder)
     return models.select("dataset_id", "n", "status", *components("weights", SAMPLE_DIM, "w"), "r2")
 
 
-def refresh_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_effects_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights that all datasets share, with an intercept of its own for each, so that even tiny ones get a model."""
+    fits = fit_fixed_effects(inputs.samples(spark, data_dir), SAMPLE_DIM, ["dataset_id"])
+    return fits.select("dataset_id", "n", "intercept", *components("weights", SAMPLE_DIM, "w"), "r2_within")
+
+
+def refresh_model_store(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The per-dataset model store after two loads, the second refitting only the datasets it touched."""
     samples = inputs.samples(spark, data_dir)
-    store = KeyedTable(spark, new_folder(spark, "refresh_model_store"), ["dataset_id"])
+    folder = output_path or new_folder(spark, "refresh_model_store")
+    store = KeyedTable(spark, folder, ["dataset_id"])
     refresh_models(store, samples.where(~inputs.in_second_load()), SAMPLE_DIM)
     refresh_models(store, samples, SAMPLE_DIM, new_samples=samples.where(inputs.in_second_load()))
     return store.read().select("dataset_id", "revision", "n", *components("weights", SAMPLE_DIM, "w"))
@@ -74,9 +83,10 @@ def sampled_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, [row], f"n long, n_drawn long, {WEIGHT_COLUMNS}, intercept double, mse double")
 
 
-def robust_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_regression(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The model with the least Huber loss, in which a residual beyond 2 counts only linearly."""
     fit = fit_huber(inputs.samples(spark, data_dir), SAMPLE_DIM, delta=2.0)
-    save_linear_model(spark, fit.model, new_folder(spark, "robust_regression"))
+    folder = output_path or new_folder(spark, "robust_regression")
+    save_linear_model(spark, fit.model, folder)
     row = (fit.n, *fit.model.weights, fit.model.intercept, fit.mean_loss)
     return local_frame(spark, [row], f"n long, {WEIGHT_COLUMNS}, intercept double, mean_loss double")

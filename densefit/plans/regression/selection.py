@@ -73,14 +73,15 @@ def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def ridge_path(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Ridge fits with penalties from 0.0001 to 10. The best on a held-out fifth of the samples is saved."""
     train, test = hold_out(summarize_folds(inputs.samples(spark, data_dir), SAMPLE_DIM, FOLDS, "sample_id"), 0)
     if not test.n:
         raise InvalidInputError("no samples are held out")
     trials = {power: try_model(fit_ridge(train, 10.0**power), train, test) for power in PENALTY_EXPONENTS}
     best = min(trials, key=lambda power: trials[power].test_mse)
-    save_linear_model(spark, trials[best].model, new_folder(spark, "ridge_path"))
+    folder = output_path or new_folder(spark, "ridge_path")
+    save_linear_model(spark, trials[best].model, folder)
     rows = [
         (power, *trial.model.weights, trial.model.intercept, trial.train_mse, trial.test_mse, power == best)
         for power, trial in trials.items()

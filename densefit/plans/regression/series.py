@@ -13,6 +13,7 @@ from densefit.operators.series import (
     compare_with_parabola,
     line_outliers,
     predict_from_lines,
+    residual_checks,
     rolling_lines,
     valid_pairs,
 )
@@ -20,7 +21,7 @@ from densefit.operators.simple_ols import LINE_REPORT, describe_pairs, line_stat
 from densefit.plans import inputs
 from densefit.sources.keyed_table import KeyedTable
 from densefit.sources.tables import read_table
-from densefit.sources.workspace import new_folder
+from densefit.sources.workspace import materialize, new_folder
 
 SERIES = ["series_id"]
 
@@ -45,9 +46,9 @@ def series_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_missing_y(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each missing response from its series' own line, with the standard error of the prediction."""
-    pairs = inputs.pairs(spark, data_dir).where(is_finite("x"))
-    predictions = predict_from_lines(pairs.where(~is_finite("y")), summarize_pairs(pairs, by=SERIES), SERIES)
-    return predictions.drop("x", "y")
+    summaries = summarize_pairs(inputs.pairs(spark, data_dir).where(is_finite("x")), by=SERIES)
+    deliveries = read_table(spark, data_dir, "xy_pairs").where(is_finite("x") & ~is_finite("y"))
+    return predict_from_lines(deliveries.select("pair_id", "series_id", "x").distinct(), summaries, SERIES).drop("x")
 
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +67,20 @@ def rolling_series_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quadratic_fit_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line and a parabola side by side for each series, to find those where a line is the wrong shape."""
-    return compare_with_parabola(inputs.pairs(spark, data_dir), SERIES)
+    return compare_with_parabola(materialize(valid_pairs(inputs.pairs(spark, data_dir)), "pairs"), SERIES)
 
 
-def merge_series_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_residual_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' residuals tested for serial correlation and unequal spread, which undermine its standard errors."""
+    pairs = valid_pairs(inputs.pairs(spark, data_dir, "measured_at")).where(F.isnotnull("measured_at"))
+    return residual_checks(materialize(pairs, "pairs"), SERIES, ["measured_at", "pair_id"])
+
+
+def merge_series_fits(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every series' line after two loads, the second merged into the stored summaries of the first."""
     pairs = inputs.pairs(spark, data_dir, "arrived_at")
-    store = KeyedTable(spark, new_folder(spark, "merge_series_fits"), SERIES)
+    folder = output_path or new_folder(spark, "merge_series_fits")
+    store = KeyedTable(spark, folder, SERIES)
     merge_series_load(store, pairs.where(~inputs.in_second_load()), "first")
     merge_series_load(store, pairs.where(inputs.in_second_load()), "second")
     n, *line = Line().columns("n", "slope", "intercept", "r2")

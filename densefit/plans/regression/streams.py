@@ -18,9 +18,9 @@ from densefit.streaming.online import OnlineGradientDescent
 from densefit.streaming.sinks import append_screened, upsert_updates
 
 
-def stream_ingest_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_labeled_lines(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Labeled text parsed as it arrives, with good samples appended to a table and bad lines quarantined."""
-    folder = new_folder(spark, "stream_ingest_labeled_lines")
+    folder = output_path or new_folder(spark, "stream_ingest_labeled_lines")
     parsed = screen_labeled_lines(stream_table(spark, data_dir, "labeled_lines", FILES_PER_BATCH), LABELED_DIM)
     append_screened(parsed, folder).awaitTermination()
     status = F.when(F.col("status") == OK, OK).otherwise("bad").alias("status")
@@ -28,29 +28,32 @@ def stream_ingest_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame
     return lines.select("line_id", status, "label", *components("features", LABELED_DIM, "f"))
 
 
-def stream_series_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_series_regression(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A line per series, kept current over a stream with repeated and late deliveries."""
     lines = running_lines(stream_table(spark, data_dir, "xy_pairs", FILES_PER_BATCH), ["series_id"], "pair_id")
-    table = KeyedTable(spark, new_folder(spark, "stream_series_regression"), ["series_id"])
+    folder = output_path or new_folder(spark, "stream_series_regression")
+    table = KeyedTable(spark, folder, ["series_id"])
     upsert_updates(lines, table).awaitTermination()
     return table.read()
 
 
-def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_error(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The current model's daily error and bias in each dataset, revised when late samples come."""
     samples = stream_table(spark, data_dir, "labeled_points", FILES_PER_BATCH)
     errors = daily_model_error(samples, inputs.current_model(spark, data_dir), ["dataset_id"])
-    table = KeyedTable(spark, new_folder(spark, "stream_model_error"), ["dataset_id", "measured_on"])
+    folder = output_path or new_folder(spark, "stream_model_error")
+    table = KeyedTable(spark, folder, ["dataset_id", "measured_on"])
     upsert_updates(errors, table).awaitTermination()
     return table.read()
 
 
-def stream_online_gradient_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_online_gradient_descent(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """A model trained week by week, with each week's error before and after learning from it.
 
-    The table's files aren't in arrival order, so all that are there go into one batch.
+    The table's files aren't in arrival order, so no week is closed until all of them have been read.
     """
-    learner = OnlineGradientDescent(spark, new_folder(spark, "stream_online_gradient_descent"), SAMPLE_DIM)
-    learner.start(stream_table(spark, data_dir, "labeled_points")).awaitTermination()
-    learner.finish()
+    folder = output_path or new_folder(spark, "stream_online_gradient_descent")
+    learner = OnlineGradientDescent(spark, folder, SAMPLE_DIM)
+    learner.start(stream_table(spark, data_dir, "labeled_points", FILES_PER_BATCH)).awaitTermination()
+    learner.close_weeks()
     return learner.history()

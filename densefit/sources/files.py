@@ -8,14 +8,63 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from densefit.frames import local_frame
+from densefit.sources.workspace import materialize
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# What Spark and this library leave beside the data that they write.
+BOOKKEEPING = re.compile(r"_SUCCESS|_STATE|_temporary|_spark_metadata|_draft-[0-9a-f]{32}|\..+\.crc")
+
+FILES_PER_TASK = 4096
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ``count`` files below a qualified ``folder``: their ``file_name`` relative to it, and their ``size``."""
+
+    folder: str
+    files: DataFrame
+    count: int
+    has_hidden: bool
+    is_nested: bool = False
+
+    def starting_with(self, prefix: bytes) -> DataFrame:
+        """The ``file_name`` of each file whose content starts with these bytes."""
+        folder = self.folder
+
+        def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, inner = locate(folder)
+
+            def matches(name: str) -> bool:
+                with system.open_input_file(f"{inner}/{name}") as file:
+                    return file.read(len(prefix)) == prefix
+
+            for batch in batches:
+                yield batch.filter(list(map(matches, batch["file_name"].to_pylist())))
+
+        names = self.files.select("file_name")
+        if self.count > FILES_PER_TASK:
+            names = names.repartition(self.count // FILES_PER_TASK + 1)
+        return names.mapInArrow(peek, names.schema)
+
+
+def is_hidden() -> Column:
+    """Whether Spark's readers pass over a ``file_name``, as they do if any part of it starts with ``_`` or ``.``."""
+    return F.col("file_name").rlike(r"(^|/)(\.|_[^=/]*(/|$))")
+
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Name the file system of a bare path as Spark would, so that every machine finds the same file."""
@@ -44,18 +93,52 @@ def data_files(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
     return [entry for entry in entries if entry.is_file and not entry.base_name.startswith(("_", "."))]
 
 
-def list_files(spark: SparkSession, path: str) -> tuple[str, dict[str, int]]:
-    """The qualified folder of an input, and the size of each of its files in order of their names.
+def is_reachable(spark: SparkSession, path: str) -> bool:
+    """Whether Arrow can use the file system of a path. Some only Spark can."""
+    try:
+        system, inner = locate(qualify(spark, path))
+        system.get_file_info(inner)
+    except (OSError, ValueError):
+        return False
+    return True
+
+
+def list_files(spark: SparkSession, path: str) -> Listing:
+    """All files below a folder, or a single file. Unlike Spark's listing, this includes empty and hidden ones.
 
-    ``path`` names a folder or a single file. Unlike Spark's own listing, this one includes empty files.
+    Tasks list one level of folders at a time, and the result is a table on shared storage.
     """
     uri = qualify(spark, path)
     system, inner = locate(uri)
-    entry = system.get_file_info(inner)
-    if entry.type == fs.FileType.NotFound:
+    root = system.get_file_info(inner)
+    if root.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
-    folder, files = (uri.rpartition("/")[0], [entry]) if entry.is_file else (uri, data_files(system, inner))
-    return folder, dict(sorted((file.base_name, file.size) for file in files))
+    if root.is_file:
+        file = local_frame(spark, [(root.base_name, root.size)], "file_name string, size long")
+        return Listing(uri.rpartition("/")[0], file, 1, root.base_name.startswith(("_", ".")))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, inner = locate(uri)
+        for prefix in (prefix for batch in batches for prefix in batch["file_name"].to_pylist()):
+            found = system.get_file_info(fs.FileSelector(f"{inner}/{prefix}"))
+            found = [entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)]
+            names = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in found]
+            sizes = [entry.size for entry in found]
+            table = pa.table({"file_name": pa.array(names, pa.string()), "size": pa.array(sizes, pa.int64())})
+            yield from table.to_batches(FILES_PER_TASK)
+
+    is_folder = F.col("file_name").endswith("/")
+    counts = {"folders": is_folder, "files": ~is_folder, "hidden": ~is_folder & is_hidden()}
+    folders, levels, totals = local_frame(spark, [("",)], "file_name string"), [], Counter()
+    while True:
+        seen, entries = Observation(), folders.mapInArrow(list_folders, "file_name string, size long")
+        entries = entries.observe(seen, *(F.count_if(condition).alias(name) for name, condition in counts.items()))
+        levels.append(materialize(entries, "listing"))
+        totals.update(seen.get)
+        if not seen.get["folders"]:
+            files = reduce(DataFrame.union, levels).where(~is_folder)
+            return Listing(uri, files, totals["files"], totals["hidden"] > 0, len(levels) > 1)
+        folders = levels[-1].where(is_folder).repartition(spark.sparkContext.defaultParallelism)
 
 
 def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:

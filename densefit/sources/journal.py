@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import closing
 
 from py4j.java_gateway import is_instance_of
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from densefit.errors import ProgressMismatchError
 
@@ -84,3 +85,8 @@ class Progress:
 
     def latest(self) -> dict | None:
         return next(self.newest_first(), None)
+
+
+def content_checksum(rows: DataFrame) -> str:
+    """The count and the summed hashes of some rows: equal for the same rows in any order and partitioning."""
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38)"))).first())

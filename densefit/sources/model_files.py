@@ -34,5 +34,6 @@ def load_centers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_model_table(model: DataFrame, path: str, overwrite: bool = False) -> None:
-    """Write the few rows that describe a model as a single file."""
-    model.coalesce(1).write.mode("overwrite" if overwrite else "error").parquet(path)
+    """Write the rows that describe a model: as one file if the application holds them, and else in parallel."""
+    parts = model if model.inputFiles() else model.coalesce(1)
+    parts.write.mode("overwrite" if overwrite else "error").parquet(path)

@@ -1,7 +1,8 @@
 """Reading packed point sets: headerless files of records, each ``dim`` IEEE-754 doubles in either byte order.
 
 Ids aren't stored. A record's id is its row number, counted from 0 over all files in bytewise order of their
-names. A file that ends inside a record is rejected whole and takes no numbers.
+names, subfolders included. A file that ends inside a record, or has a hidden name, is rejected whole and takes no
+numbers.
 
 Work is divided by row number rather than by file, so one huge file is read by many tasks and thousands of
 tiny ones share a task.
@@ -13,7 +14,6 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,26 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.frames import collect_bounded, local_frame
-from densefit.functions.matrices import held_back, positions_by_label, to_vectors
+from densefit.functions.matrices import positions_by_label, to_vectors
 from densefit.functions.vectors import OK, is_valid_vector, vector_status
-from densefit.models import split_center_sets
+from densefit.models import center_sets_in_turns
 from densefit.operators.ordering import MAX_ORDERED_PARTS, running_total
-from densefit.sources.files import list_files, locate, read_whole
+from densefit.sources.files import FILES_PER_TASK, is_hidden, list_files, locate, read_whole
 from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
 from densefit.sources.workspace import checkpoint
 
 BYTES_PER_VALUE = 8
 MAX_BYTES_PER_TASK = 128 << 20
 MAX_BYTES_PER_CHUNK = 16 << 20
-MAX_FILES_PER_TASK = 4096
 MIN_ROWS_PER_TASK = 4096
 ROWS_PER_BATCH = 10_000
 
 # While a writer swaps a folder's parts, this file in the folder holds this text.
 STATE_FILE, BEING_REPLACED = "_STATE", b"being replaced\n"
 
-LISTING_SCHEMA = "file_name string, size long, first_id long"
 POINTS_SCHEMA = "id long, file_name string, features array<double>"
 RECORDS_SCHEMA = "id long, record binary"
 
@@ -56,6 +53,7 @@ class PackedSet(ABC):
 
     def __init__(self, files: DataFrame, dim: int, count: int):
         self.files, self.dim, self.count = files, dim, count
+        self._dealt: dict[tuple, DataFrame] = {}
 
     @property
     def rejected_files(self) -> DataFrame:
@@ -64,24 +62,33 @@ class PackedSet(ABC):
 
     def points(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id``, ``file_name`` and ``features`` of a range of rows, in id order. Only its bytes are read."""
-        return self._read(self._pieces(start, count), partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
+        return self._read(start, count, partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
 
     def finite_points(self, count: int | None = None) -> DataFrame:
         """``id`` and ``features`` of those of the first ``count`` rows that hold no NaN or infinity."""
         decode = partial(_decode_points, dim=self.dim, finite=True)
-        return self._read(self._pieces(0, count), decode, "id long, features array<double>")
+        return self._read(0, count, decode, "id long, features array<double>")
 
     def damaged_points(self, count: int | None = None) -> DataFrame:
         """The other :meth:`points` among them. Only these leave the decoder, so this costs little but the read."""
-        return self._read(self._pieces(0, count), partial(_decode_points, dim=self.dim, finite=False), POINTS_SCHEMA)
+        return self._read(0, count, partial(_decode_points, dim=self.dim, finite=False), POINTS_SCHEMA)
 
     def records(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id`` and the undecoded bytes, ``record``, of a range of rows."""
-        return self._read(self._pieces(start, count), partial(_split_records, dim=self.dim), RECORDS_SCHEMA)
+        return self._read(start, count, partial(_split_records, dim=self.dim), RECORDS_SCHEMA)
+
+    def _read(self, start: int, count: int | None, decode: Callable, schema: str) -> DataFrame:
+        """Decode a range of rows. Its pieces are dealt out once, however often it is read."""
+        if (start, count) not in self._dealt:
+            self._dealt[start, count] = self._deal(self._pieces(start, count))
+        return self._decode(self._dealt[start, count], decode, schema)
 
     @abstractmethod
-    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
-        """Give each piece its bytes as ``payload``, and decode them in the piece's task."""
+    def _deal(self, pieces: _Pieces) -> DataFrame:
+        """The pieces in their tasks, with whatever :meth:`_decode` needs."""
+
+    def _decode(self, pieces: DataFrame, decode: Callable, schema: str) -> DataFrame:
+        return pieces.mapInArrow(decode, schema)
 
     def _max_rows_per_task(self) -> int:
         return MAX_BYTES_PER_TASK // _record_bytes(self.dim)
@@ -132,31 +139,39 @@ class PackedFolder(PackedSet):
     """
 
     def __init__(self, spark: SparkSession, path: str, dim: int, big_endian: bool | DataFrame):
-        self._folder, sizes = list_files(spark, path)
-        self._file_count = len(sizes)
+        listing = list_files(spark, path)
+        self._folder, self._file_count, files = listing.folder, listing.count, listing.files
         if read_whole(*locate(f"{self._folder}/{STATE_FILE}")) == BEING_REPLACED:
             raise InvalidInputError(f"a write to {path} has not finished")
-        divided = (divmod(size, _record_bytes(dim)) for size in sizes.values())
-        *first_ids, count = accumulate((0 if rest else records for records, rest in divided), initial=0)
-        files = local_frame(spark, zip(sizes, sizes.values(), first_ids), LISTING_SCHEMA)
         if isinstance(big_endian, DataFrame):
             unlisted = F.raise_error(F.format_string("the manifest has no byte order for %s", "file_name"))
             files = files.join(big_endian.select("file_name", "big_endian"), "file_name", "full")
-            files = files.withColumn("big_endian", F.coalesce("big_endian", unlisted))
+            files = files.withColumn("big_endian", F.coalesce("big_endian", F.when(~is_hidden(), unlisted)))
         else:
             files = files.withColumn("big_endian", F.lit(big_endian))
-        super().__init__(_check_files(files, dim), dim, count)
+        checked = _check_files(files, dim, is_hidden())
+        files, count = running_total(checked, ["file_name"], "records", "first_id", listing.count)
+        super().__init__(files, dim, count)
+
+    def leading_points(self, k: int) -> DataFrame:
+        """The first ``k`` :meth:`points` of each file that has so many, with ``id`` counted per file."""
+        piece = {"first_id": 0, "records": k, "offset": 0, "size": k * _record_bytes(self.dim)}
+        pieces = self.files.where(F.col("records") >= k).withColumn("chunk", F.monotonically_increasing_id())
+        pieces = pieces.withColumns({name: F.lit(value) for name, value in piece.items()})
+        return self._decode(pieces, partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
 
     def _max_rows_per_task(self) -> int:
-        return min(super()._max_rows_per_task(), MAX_FILES_PER_TASK * self.count // max(self._file_count, 1))
+        return min(super()._max_rows_per_task(), FILES_PER_TASK * self.count // max(self._file_count, 1))
 
-    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
-        folder, dealt = self._folder, pieces.dealt()
+    def _deal(self, pieces: _Pieces) -> DataFrame:
         # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
         # The size of an RDD counts as unknown, and so does that of a union with an empty one.
-        spark = dealt.sparkSession
-        unsized = dealt.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), dealt.schema))
-        return unsized.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
+        spark, dealt = self.files.sparkSession, pieces.dealt()
+        return dealt.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), dealt.schema))
+
+    def _decode(self, pieces: DataFrame, decode: Callable, schema: str) -> DataFrame:
+        folder = self._folder
+        return pieces.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
 
 
 class PackedPayloads(PackedSet):
@@ -168,11 +183,10 @@ class PackedPayloads(PackedSet):
         files, count = running_total(_check_files(sizes, dim), ["file_name"], "records", "first_id")
         super().__init__(files, dim, count)
 
-    def _read(self, pieces: _Pieces, decode: Callable, schema: str) -> DataFrame:
+    def _deal(self, pieces: _Pieces) -> DataFrame:
         own_bytes = F.substring("payload", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
         filled = pieces.frame.join(self._payloads, "file_name").withColumn("payload", own_bytes)
-        dealt = _Pieces(filled, pieces.tasks).dealt()
-        return dealt.mapInArrow(lambda batches: held_back(decode(batches)), schema)
+        return _Pieces(filled, pieces.tasks).dealt()
 
 
 def read_binary_points(
@@ -207,15 +221,14 @@ def decode_payloads(payloads: DataFrame, dim: int) -> DataFrame:
     """The records of each readable payload, with ``id`` counted per file. Needs no shuffle."""
     files = _check_files(payloads.withColumn("size", F.length("payload")), dim).where(F.col("records") > 0)
     pieces = files.select("file_name", "big_endian", "payload", "records", F.lit(0).alias("first_id"))
-    return pieces.mapInArrow(lambda batches: held_back(_decode_points(batches, dim)), POINTS_SCHEMA)
+    return pieces.mapInArrow(partial(_decode_points, dim=dim), POINTS_SCHEMA)
 
 
-def centers_of_payloads(payloads: DataFrame, k: int, dim: int) -> dict[str, np.ndarray]:
-    """The first ``k`` records of each center file that is readable and starts with that many finite ones."""
-    leading = decode_payloads(payloads, dim).where((F.col("id") < k) & is_valid_vector("features", dim))
-    centers = collect_bounded(leading.toDF("cluster_no", "file_name", "center"), dim, "centers")
-    found = split_center_sets(centers, "file_name", dim)
-    return {name: matrix for name, matrix in found.items() if np.isfinite(matrix).sum() == k * dim}
+def centers_of_files(records: DataFrame, k: int, dim: int) -> Iterator[dict[str, np.ndarray]]:
+    """From records numbered per file: the first ``k`` of each file that starts with so many finite ones, in turns."""
+    leading = records.where((F.col("id") < k) & is_valid_vector("features", dim))
+    for found in center_sets_in_turns(leading.toDF("cluster_no", "file_name", "center"), "file_name", dim):
+        yield {name: matrix for name, matrix in found.items() if np.isfinite(matrix).sum() == k * dim}
 
 
 def _record_bytes(dim: int) -> int:
@@ -224,10 +237,11 @@ def _record_bytes(dim: int) -> int:
     return BYTES_PER_VALUE * dim
 
 
-def _check_files(files: DataFrame, dim: int) -> DataFrame:
+def _check_files(files: DataFrame, dim: int, hidden: Column | bool = False) -> DataFrame:
     record_bytes = _record_bytes(dim)
     status = (
         F.when(F.isnull("size"), "missing")
+        .when(F.lit(hidden), "hidden_file")
         .when(F.col("size") % record_bytes != 0, "partial_record")
         .otherwise(OK)
     )

@@ -45,12 +45,16 @@ def parse_wide(lines: DataFrame, dim: int) -> DataFrame:
     return parsed.withColumns(sample).drop("_numbers")
 
 
-def parse_labeled(lines: DataFrame, dim: int) -> DataFrame:
-    """``label,f0 f1 ...`` with exactly ``dim`` features and single spaces. A second comma starts a note."""
+def parse_labeled(lines: DataFrame, dim: int | None = None) -> DataFrame:
+    """``label,f0 f1 ...`` with single spaces and exactly ``dim`` features, or else one or more.
+
+    A second comma starts a note.
+    """
     halves = lines.withColumn("_halves", split_fields(strip(F.substring_index("line", ",", 2))))
     features = F.coalesce(split_fields(F.get("_halves", 1), " "), F.array())
-    parsed = _parse_numbers(halves, F.concat(F.slice("_halves", 1, 1), features), dim + 1, exact=True)
-    sample = {"label": F.get("_numbers", 0), "features": F.slice("_numbers", 2, dim)}
+    count = F.greatest(F.array_size("_tokens"), F.lit(2)) if dim is None else dim + 1
+    parsed = _parse_numbers(halves, F.concat(F.slice("_halves", 1, 1), features), count, exact=True)
+    sample = {"label": F.get("_numbers", 0), "features": F.slice("_numbers", 2, F.array_size("_numbers"))}
     return parsed.withColumns(sample).drop("_halves", "_numbers")
 
 
@@ -61,7 +65,7 @@ def parse_delimited(lines: DataFrame, dim: int, sep: str = ",") -> DataFrame:
 
 
 def _parse_numbers(
-    lines: DataFrame, tokens: Column, count: int, exact: bool = False, padded: bool = False
+    lines: DataFrame, tokens: Column, count: int | Column, exact: bool = False, padded: bool = False
 ) -> DataFrame:
     numbers = computed_once(parse_decimals(F.slice("_tokens", 1, count), padded))
     found = F.array_size("_tokens")

@@ -50,12 +50,12 @@ def with_verdict(rows: DataFrame) -> DataFrame:
     return routed.withColumn("line", F.when(~good, F.col("line"))) if "line" in rows.columns else routed
 
 
-def write_screened(rows: DataFrame, path: str, strict: bool = False) -> ScreenedTable:
+def write_screened(rows: DataFrame, path: str, strict: bool = False, overwrite: bool = False) -> ScreenedTable:
     """Store good and bad rows apart. In strict mode a bad row fails the job before anything is replaced."""
     if strict:
         fail_on_bad_rows(rows)
     writer = with_verdict(rows).write.partitionBy(VERDICT)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer.mode("overwrite" if overwrite else "error").option("partitionOverwriteMode", "static").parquet(path)
     return ScreenedTable.read(rows.sparkSession, path, rows.schema)
 
 

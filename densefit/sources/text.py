@@ -1,64 +1,91 @@
-"""Reading and writing text files. A path names one file or a folder of them.
+"""Reading and writing text files. A path names one file, or a folder of them with its subfolders.
 
 Readers skip blank lines and, being strict by default, fail on a bad one. With ``strict=False`` they keep
-bad lines, with the ``line`` and the ``status`` that :mod:`densefit.sources.parsers` describes.
+bad lines, with the ``line`` and the ``status`` that :mod:`densefit.sources.parsers` describes. A file with a hidden
+name isn't read, and counts as one bad line with the status ``hidden_file``. U+FEFF is data wherever it stands.
 """
 
 from __future__ import annotations
 
+import codecs
+import re
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.functions.text import join_fixed_decimals, split_fields
 from densefit.operators.ordering import in_row_order, running_total
+from densefit.sources.files import is_hidden, is_reachable, list_files
 from densefit.sources.parsers import non_blank, parse_delimited, parse_labeled, parse_wide, parse_xy
 from densefit.sources.quarantine import good_rows_or_fail
+from densefit.sources.workspace import materialize
+
+_SPLIT = ["file_name", "file_block_start"]
+_URI_PREFIX = "^[^/]*(?://[^/]*)?"
+
+
+class TextFiles:
+    """The text files at a path. Where only Spark can reach them, there is no ``listing`` and Spark's rules apply."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.listing = list_files(spark, path) if is_reachable(spark, path) else None
+        self._lines = _scan(spark, path, self.listing.folder if self.listing and self.listing.is_nested else None)
+        if self.listing and (marked := self.listing.starting_with(codecs.BOM_UTF8)).take(1):
+            self._lines = _with_byte_order_marks(self._lines, marked)
+
+    def lines(self, with_id: bool = False) -> DataFrame:
+        """``file_name`` and ``line`` of every line, whether it ends in LF, CR or CRLF.
+
+        ``with_id`` adds ``id``, which numbers all lines from 0 by file name and position. It costs one more
+        pass, to count the lines of each file split, but no sort of the lines.
+        """
+        return _numbered(self._lines) if with_id else self._lines.select("file_name", "line")
+
+    def parsed(self, parse: Callable[[DataFrame], DataFrame], strict: bool = False, with_id: bool = False) -> DataFrame:
+        """The lines that aren't blank, as a parser reads them."""
+        rows = parse(non_blank(self.lines(with_id)))
+        if self.listing and self.listing.has_hidden:
+            hidden = self.listing.files.where(is_hidden()).select("file_name", F.lit("hidden_file").alias("status"))
+            rows = rows.unionByName(hidden, allowMissingColumns=True)
+        return good_rows_or_fail(rows).drop("line") if strict else rows
 
 
 def read_lines(spark: SparkSession, path: str, with_id: bool = False) -> DataFrame:
-    """``file_name`` and ``line`` of every line, whether it ends in LF, CR or CRLF.
+    """:meth:`TextFiles.lines` of a path."""
+    return TextFiles(spark, path).lines(with_id)
 
-    ``with_id`` adds ``id``, which numbers all lines from 0 by file name and position. It costs one more
-    pass, to count the lines of each file split, but no sort of the lines.
-    """
-    scan = spark.read.schema("line string").text(path)
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
-    if not with_id:
-        return scan.select(file_name, "line")
-
-    split = ["file_name", "file_path", "file_block_start"]
-    serial = F.monotonically_increasing_id().alias("serial")
-    lines = scan.select(file_name, "_metadata.file_path", "_metadata.file_block_start", serial, "line")
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
-    splits, _ = running_total(splits, split, "lines", "first_id")
-    line_id = F.col("first_id") + (F.col("serial") - F.col("first_serial"))
-    return lines.join(splits, split).select(line_id.alias("id"), "file_name", "line")
+
+def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of a folder that this library wrote, which needs no listing."""
+    return _numbered(_scan(spark, path))
 
 
 def read_xy_text(spark: SparkSession, path: str, strict: bool = True, with_id: bool = False) -> DataFrame:
     """Pairs ``x`` and ``y`` from lines that hold them separated by white space."""
-    return _checked(parse_xy(non_blank(read_lines(spark, path, with_id))), strict)
+    return TextFiles(spark, path).parsed(parse_xy, strict, with_id)
 
 
 def read_wide_text(
     spark: SparkSession, path: str, dim: int = 10, strict: bool = True, with_id: bool = False
 ) -> DataFrame:
     """``label`` and ``features`` from lines of ``dim`` features followed by the label."""
-    return _checked(parse_wide(non_blank(read_lines(spark, path, with_id)), dim), strict)
+    return TextFiles(spark, path).parsed(partial(parse_wide, dim=dim), strict, with_id)
 
 
 def read_labeled_points(
-    spark: SparkSession, path: str, dim: int, strict: bool = True, with_id: bool = False
+    spark: SparkSession, path: str, dim: int | None = None, strict: bool = True, with_id: bool = False
 ) -> DataFrame:
-    """``label`` and ``features`` from lines of the form ``label,f0 f1 ...``."""
-    return _checked(parse_labeled(non_blank(read_lines(spark, path, with_id)), dim), strict)
+    """``label`` and ``features`` from lines of the form ``label,f0 f1 ...``, with ``dim`` features or any number."""
+    return TextFiles(spark, path).parsed(partial(parse_labeled, dim=dim), strict, with_id)
 
 
 def read_text_points(
     spark: SparkSession, path: str, dim: int, sep: str = ",", strict: bool = True, with_id: bool = False
 ) -> DataFrame:
     """``features`` from the first ``dim`` fields of delimited lines, next to all ``fields`` as text."""
-    return _checked(parse_delimited(non_blank(read_lines(spark, path, with_id)), dim, sep), strict)
+    return TextFiles(spark, path).parsed(partial(parse_delimited, dim=dim, sep=sep), strict, with_id)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", with_id: bool = False) -> DataFrame:
@@ -94,8 +121,30 @@ def write_assignments(
     _write_lines(in_row_order(assigned, id_col, presorted), checked, path, overwrite)
 
 
-def _checked(parsed: DataFrame, strict: bool) -> DataFrame:
-    return good_rows_or_fail(parsed).drop("line") if strict else parsed
+def _scan(spark: SparkSession, path: str, nested_in: str | None = None) -> DataFrame:
+    """Each ``line`` with its split and a ``serial`` that rises by one within the split."""
+    encoded = F.col("_metadata.file_name")
+    if nested_in:
+        depth = re.sub(_URI_PREFIX, "", nested_in).count("/")
+        encoded = F.regexp_replace("_metadata.file_path", f"{_URI_PREFIX}(?:/[^/]+){{{depth}}}/", "")
+    file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    scan = spark.read.schema("line string").text(path, recursiveFileLookup=True)
+    return scan.select(file_name, "_metadata.file_block_start", F.monotonically_increasing_id().alias("serial"), "line")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
+    splits, _ = running_total(splits, _SPLIT, "lines", "first_id")
+    line_id = F.col("first_id") + (F.col("serial") - F.col("first_serial"))
+    return lines.join(splits, _SPLIT).select(line_id.alias("id"), "file_name", "line")
+
+
+def _with_byte_order_marks(lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """Spark drops U+FEFF from the start of a file, which would make the meaning of a line depend on its place."""
+    openings = lines.where(F.col("file_block_start") == 0).groupBy("file_name").agg(F.min("serial").alias("serial"))
+    marks = openings.join(marked, "file_name").select("serial", F.lit("\ufeff").alias("mark"))
+    restored = lines.join(materialize(marks, "byte-order-marks"), "serial", "left")
+    return restored.withColumn("line", F.concat_ws("", "mark", "line")).drop("mark")
 
 
 def _write_lines(rows: DataFrame, line: Column, path: str, overwrite: bool) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,12 +37,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table in place of any older one, and return a scan of it."""
-    frame.write.mode("overwrite").parquet(path)
+def write_table(frame: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write a Parquet table and return a scan of it."""
+    frame.write.mode("overwrite" if overwrite else "error").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a DataFrame once into a new shared table, whose readers get column pruning and a true size."""
     return write_table(frame, new_folder(frame.sparkSession, purpose))
+
+
+def union_of_turns(results: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all results. Each but the last is stored in its turn, which frees the models that its plan holds."""
+    return reduce(lambda done, result: materialize(done, "turns").unionByName(result), results)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from densefit.errors import InvalidInputError
 from densefit.frames import local_frame
 from densefit.functions.dates import week_of
 from densefit.models import CENTERS_SCHEMA, LinearModel, center_lists, center_matrix
@@ -29,11 +28,13 @@ from densefit.streaming.sinks import start
 class WeeklyLearner(ABC):
     """Learns from each week of ``arrived_at`` exactly once, in order.
 
-    Batches are first stored in an inbox, split by week. A week is complete once a later one has begun; it is
-    then learned from and the new state is published. Rows within a batch may be in any order, but a row for
-    a week that is already complete fails the stream rather than be left out.
+    Batches are first stored in an inbox, split by week, so rows and files may come in any order. When a week is
+    closed, it is learned from and the new state is published. A row for a closed week is set aside among the
+    :meth:`stragglers`, and the stream goes on.
     """
 
+    COLUMNS: str
+
     def __init__(self, spark: SparkSession, path: str, initial: dict, **parameters):
         self.spark, self.path, self._initial = spark, path, initial
         self._published = Progress(spark, f"{path}/models", **parameters)
@@ -47,13 +48,30 @@ class WeeklyLearner(ABC):
     def _learn(self, state: dict, weeks: dict[str, list[str]]) -> Iterator[dict]:
         """The state after each of these weeks, given the folders that hold their rows."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, open_weeks: int | None = None) -> StreamingQuery:
+        """Fill the inbox. With ``open_weeks``, each batch also closes all weeks but so many of the latest."""
+
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            stored = self._inbox.latest()
+            if stored is None or stored["batch_id"] != batch_id:
+                self._store(batch, batch_id)
+            if open_weeks:
+                self._learn_from(dict(list(self._open_weeks().items())[:-open_weeks]))
+
         rows = self._usable(stream).withColumn("week", week_of("arrived_at").cast("string")).drop("arrived_at")
-        return start(rows.writeStream.foreachBatch(self._take_batch), self.path, every)
+        return start(rows.writeStream.foreachBatch(take_batch), self.path, every)
+
+    def close_weeks(self, before: date = date.max) -> None:
+        """Learn from the stored weeks that begin before a day, by default all. For when the stream isn't running."""
+        self._learn_from({week: own for week, own in self._open_weeks().items() if week < before.isoformat()})
 
-    def finish(self) -> None:
-        """Learn from the last week too. For when the stream has been stopped and that week is over."""
-        self._learn_from(self._open_weeks())
+    def stragglers(self) -> DataFrame:
+        """The rows that came after their ``week`` was closed, with that reason as ``status``."""
+        folders = [folder for batch in self._inbox.newest_first() for folder in batch.get("late", [])]
+        return self._read(folders).withColumn("status", F.lit("week_closed"))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(f"week string, {self.COLUMNS}").parquet(*folders)
 
     def _state(self) -> dict:
         return self._published.latest() or self._initial | {"week": ""}
@@ -62,21 +80,13 @@ class WeeklyLearner(ABC):
         stored, learned = self._inbox.latest() or {"weeks": {}}, self._state()["week"]
         return {week: folders for week, folders in sorted(stored["weeks"].items()) if week > learned}
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._inbox.latest()
-        if stored is None or stored["batch_id"] != batch_id:
-            self._store(batch, batch_id)
-        self._learn_from(dict(list(self._open_weeks().items())[:-1]))
-
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         folder = f"{self.path}/inbox/{uuid.uuid4().hex}"
         batch.withColumn("week_start", F.col("week")).write.partitionBy("week_start").parquet(folder)
-        weeks, learned = self._open_weeks(), self._state()["week"]
-        for (week,) in self.spark.read.schema("week string").parquet(folder).select("week").distinct().collect():
-            if week <= learned:
-                raise InvalidInputError(f"rows for the week of {week} came after it was complete")
-            weeks.setdefault(week, []).append(f"{folder}/week_start={week}")
-        self._inbox.append({"batch_id": batch_id, "weeks": weeks})
+        weeks, learned, late = self._open_weeks(), self._state()["week"], []
+        for (week,) in self._read([folder]).select("week").distinct().collect():
+            (late if week <= learned else weeks.setdefault(week, [])).append(f"{folder}/week_start={week}")
+        self._inbox.append({"batch_id": batch_id, "weeks": weeks, "late": late})
 
     def _learn_from(self, weeks: dict[str, list[str]]) -> None:
         for week, state in zip(weeks, self._learn(self._state(), weeks)):
@@ -90,6 +100,8 @@ class OnlineKMeans(WeeklyLearner):
     weighted by that mass, and its new points. A center without new points stays where it is.
     """
 
+    COLUMNS = "features array<double>"
+
     def __init__(self, spark: SparkSession, path: str, centers: Centers, decay: float = 0.5):
         centers = center_matrix(centers)
         self.dim, self.decay = centers.shape[1], decay
@@ -108,8 +120,7 @@ class OnlineKMeans(WeeklyLearner):
     def _learn(self, state: dict, weeks: dict[str, list[str]]) -> Iterator[dict]:
         centers, masses = np.array(state["centers"]), np.array(state["masses"])
         for folders in weeks.values():
-            points = self.spark.read.schema("features array<double>").parquet(*folders)
-            sums = nearest_sums(points, centers)
+            sums = nearest_sums(self._read(folders), centers)
             means, sizes = sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
             centers, masses = blend(centers, self.decay * masses, means, sizes)
             yield {"centers": centers.tolist(), "masses": masses.tolist()}
@@ -121,6 +132,8 @@ class OnlineGradientDescent(WeeklyLearner):
     Every week takes ``iterations`` gradient steps from the weights so far, with the step size starting over.
     """
 
+    COLUMNS = "label double, features array<double>"
+
     def __init__(self, spark: SparkSession, path: str, dim: int, step: float = 0.1, iterations: int = 10):
         self.dim, self.step, self.iterations = dim, step, iterations
         super().__init__(spark, path, {"weights": [0.0] * dim}, dim=dim, step=step, iterations=iterations)
@@ -138,8 +151,7 @@ class OnlineGradientDescent(WeeklyLearner):
         return valid_samples(stream, self.dim).select("arrived_at", "label", "features")
 
     def _learn(self, state: dict, weeks: dict[str, list[str]]) -> Iterator[dict]:
-        folders = [folder for own in weeks.values() for folder in own]
-        samples = self.spark.read.schema("week string, label double, features array<double>").parquet(*folders)
+        samples = self._read([folder for own in weeks.values() for folder in own])
         summaries, model = summarize_by(samples, self.dim, "week"), LinearModel.of(state["weights"])
         for summary in map(summaries.get, weeks):
             before = summary.mse(model)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+import pkgutil
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+import densefit.plans
+
 
 class DataFolder:
     """A folder of tables, seen through DuckDB."""
@@ -62,6 +66,13 @@ def assert_matches_sql(result: DataFrame, data: DataFolder, statement: str) -> N
     assert_rows(result, expected.fetchall(), rel=1e-7, absolute=1e-9)
 
 
+def find_query(name: str):
+    listed = pkgutil.walk_packages(densefit.plans.__path__, "densefit.plans.")
+    found = {getattr(importlib.import_module(module.name), name, None) for module in listed}
+    (query,) = [function for function in found if function and function.__module__.startswith("densefit.plans")]
+    return query
+
+
 def points_frame(spark: SparkSession, vectors, ids=None) -> DataFrame:
     vectors = vectors.tolist() if isinstance(vectors, np.ndarray) else vectors
     ids = range(len(vectors)) if ids is None else map(int, ids)

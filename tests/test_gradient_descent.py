@@ -83,3 +83,21 @@ def test_random_batches_cope_with_unscaled_and_constant_features(spark):
     assert model.weights == pytest.approx(again.weights)
     error = brute.mse(brute.with_ones(x), y, np.array([model.intercept, *model.weights]))
     assert error <= 1.001 * brute.mse(brute.with_ones(x[:, :3]), y)
+
+
+@pytest.mark.parametrize("gap, noise", [(0.01, 0.3), (1e-6, 0.3), (0.01, 0)])
+def test_random_batches_reach_the_least_error_on_nearly_equal_features(spark, gap, noise):
+    base, z, other, errors = np.random.default_rng(0).normal(size=(4, 2000))
+    x, y = np.column_stack([base, base + gap * z, other]), z + other + noise * errors
+    model = gradient_descent.fit_minibatch_descent(samples_frame(spark, x, y), 3, seed=1)
+    error = brute.mse(brute.with_ones(x), y, np.array([model.intercept, *model.weights]))
+    assert error <= 1.001 * brute.mse(brute.with_ones(x), y) + 1e-18
+
+
+def test_progress_is_refused_for_other_samples_but_not_for_another_order(spark, corners, tmp_path):
+    options = {"step": 1.0, "progress_path": str(tmp_path)}
+    densefit.fit_gradient_descent(corners, 2, pause_after=10, **options)
+    with pytest.raises(densefit.ProgressMismatchError, match="checksum"):
+        densefit.fit_gradient_descent(samples_frame(spark, CORNERS, LABELS[::-1]), 2, **options)
+    reordered = samples_frame(spark, CORNERS[::-1], LABELS[::-1])
+    assert densefit.fit_gradient_descent(reordered, 2, **options).iterations == 22

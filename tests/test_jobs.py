@@ -62,7 +62,7 @@ def test_multiple_regression_saves_a_model_or_names_dependent_features(spark, so
 
 def test_gradient_descent_saves_its_model_and_prints_the_error(spark, source, output, capsys):
     (source / "labeled.txt").write_text("1,0 0\n3,1 0\n4,0 1\n7,1 1\n")
-    run("gradient-descent", source, output, "--dim", 2, "--step", 1, "--iterations", 1, "--strict")
+    run("gradient-descent", source, output, "--step", 1, "--iterations", 1, "--strict")
     assert densefit.load_linear_model(spark, f"{output}/model").weights == pytest.approx([2.5, 2.75])
     assert "1.4687" in capsys.readouterr().out
 
@@ -116,7 +116,7 @@ def test_packed_jobs_list_what_they_leave_out(spark, source, output):
     packed = PackedFolder(spark, str(source), 1, True)
     convert_packed_to_text(packed, str(output))
     assert folder_bytes(output / "points.txt") == b"1.0000\n0.0312\n"
-    assert_rows(ingest_packed(packed, str(output)).clean.select("id", "features"), [(0, [1]), (2, [0.03125])])
+    assert_rows(ingest_packed(packed, f"{output}/new").clean.select("id", "features"), [(0, [1]), (2, [0.03125])])
 
 
 def test_an_export_counts_what_it_could_not_pair(spark, output):
@@ -142,3 +142,46 @@ def test_a_packed_fit_that_is_started_again_repeats_no_round(spark, source, outp
         written.append(folder_bytes(output / "assignments"))
         assert len(list(output.glob("progress/*.json"))) == 3
     assert written[0] == written[1]
+
+
+def test_assignments_can_be_left_out(spark, source, output):
+    (source / "a.bin").write_bytes(struct.pack(">2d", 1, 3))
+    run("packed-kmeans", source, source / "a.bin", output, "--dim", 1, "--k", 1, "--no-assignments")
+    assert_rows(densefit.load_centers(spark, f"{output}/centers"), [(0, [2])])
+    assert not (output / "assignments").exists()
+
+
+def test_the_best_center_file_wins_and_unusable_ones_are_listed(spark, source, output, tmp_path):
+    files = {"a twins": [0, 0], "b": [0, 2], "c": [12, 0, 5], "nan": [math.nan, 1], "short": [1]}
+    for name, values in files.items():
+        (source / name).write_bytes(struct.pack(f">{len(values)}d", *values))
+    (source / "cut").write_bytes(b"cut")
+    (tmp_path / "points").write_bytes(struct.pack(">4d", 0, 2, 10, 12))
+    options = ["--dim", 1, "--k", 2, "--assignments-path", tmp_path / "labels"]
+    run("packed-best-start", tmp_path / "points", source, output, *options)
+
+    runs = spark.read.parquet(f"{output}/runs").where("cluster_no = 1").select("file_name", "center", "cost", "is_best")
+    assert_rows(runs, [("a twins", None, 104, False), ("b", [11], 4, True), ("c", [1], 4, False)])
+    assert_rows(densefit.load_centers(spark, f"{output}/centers"), [(0, [1]), (1, [11])])
+    unusable = [("cut", 3, "partial_record"), ("nan", 16, "not_finite"), ("short", 8, "too_few")]
+    assert_rows(spark.read.parquet(f"{output}/unusable_center_files"), unusable)
+    assert folder_bytes(tmp_path / "labels") == b"0\t0.0\t0\n1\t2.0\t0\n2\t10.0\t1\n3\t12.0\t1\n"
+
+
+def test_each_file_is_trained_with_its_own_number_of_features(spark, source, output):
+    for name, text in {"one": "2,1\n4,2\n9,1 1\n\n", "tie": "1,1\n3,1 2,note\nNA,1 1 1\n", "none": "1,\n"}.items():
+        (source / name).write_text(text)
+    run("gradient-descent-by-file", source, output, "--step", 0.1, "--iterations", 1)
+    models = spark.read.parquet(f"{output}/models").select("file_name", "weights", "n", "bad_lines", "mse")
+    assert_rows(models, [("one", [0.5], 2, 1, 5.625), ("tie", [0.3, 0.6], 1, 2, 2.25)])
+    quarantined = ScreenedTable.read(spark, f"{output}/lines").quarantined.select("line", "status")
+    reasons = {"9,1 1": "too_many", "1,1": "too_few", "NA,1 1 1": "not_number", "1,": "not_number"}
+    assert_rows(quarantined, reasons.items())
+
+
+def test_k_is_chosen_where_gains_level_off(spark, source, output):
+    (source / "values.csv").write_text("0\n0\n10\n10\nNA\n")
+    run("choose-k", source, output, "--dim", 1, "--max-k", 3, "--runs", 20)
+    costs = spark.read.parquet(f"{output}/costs").select("k", "n", "bad_lines", "cost", "chosen_k").distinct()
+    assert_rows(costs, [(1, 4, 1, 100, 2), (2, 4, 1, 0, 2), (3, 4, 1, 0, 2)])
+    assert_rows(densefit.load_centers(spark, f"{output}/centers").select("center"), [([0],), ([10],)])

@@ -169,6 +169,8 @@ def test_centers_too_many_to_hold_give_the_same_fit_and_can_be_resumed(spark, mo
     assert_rows(stored.distances.select("id", "cluster_no", "distance"), distances)
     with pytest.raises(densefit.ProgressMismatchError, match="centers"):
         densefit.fit_kmeans(frame, centers_frame(spark, start + 1), progress_path=str(tmp_path))
+    with pytest.raises(densefit.ProgressMismatchError, match="checksum"):
+        densefit.fit_kmeans(points_frame(spark, points + 1), table, progress_path=str(tmp_path))
 
 
 def test_progress_is_refused_for_other_points_but_not_for_another_order(spark, tmp_path):

@@ -6,9 +6,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
 import densefit
-from densefit import LinearModel
+from densefit import LinearModel, frames
+from densefit.operators import partitioning
 from densefit.operators.diagnostics import coefficient_errors, collinearity, influential
-from densefit.operators.model_selection import cross_validate, select_forward, summarize_folds
+from densefit.operators.model_selection import cross_validate, screen_features, select_forward, summarize_folds
 from densefit.operators.robust import fit_huber
 from densefit.operators.scoring import best_model_by_group, score_models
 from densefit.operators.summaries import summarize
@@ -141,5 +142,50 @@ def test_huber_reaches_the_least_loss_despite_gross_errors_and_a_copied_feature(
     x, y = noisy(400, 3)
     y = noise * y + gross * (np.arange(400) < 40)
     fit = fit_huber(samples_frame(spark, np.column_stack([x * [1, 1e4, 1e-3], x[:, 0]]), y), 4)
-    assert fit.converged and fit.passes < 40
+    assert fit.passes < 40
     assert fit.mean_loss == pytest.approx(brute.least_huber_loss(brute.with_ones(x), y, iterations=3000), rel=1e-8)
+
+
+def test_an_unfinished_huber_fit_is_not_returned(spark):
+    x, y = noisy(400, 3)
+    with pytest.raises(densefit.NotConvergedError, match="after 2 passes"):
+        fit_huber(samples_frame(spark, x, y + 1e7 * (np.arange(400) < 40)), 3, max_passes=2)
+
+
+def test_a_huge_shift_of_a_feature_changes_only_the_intercept(spark):
+    x, y = noisy(2000, 2)
+    x = np.column_stack([np.rint(5 * x[:, 0]), x[:, 0] + 0.2 * x[:, 1]])
+    plain, shifted = (summarize(samples_frame(spark, x + [shift, 0], y), 2) for shift in (0, 1.7e12))
+    assert_rows(collinearity(shifted), collinearity(plain), rel=1e-12)
+    assert_rows(coefficient_errors(shifted)[1:], coefficient_errors(plain)[1:], rel=1e-12)
+
+
+def test_rescaled_copies_of_a_feature_keep_their_places(spark):
+    x, y = noisy(500, 2)
+    features = np.column_stack([np.ones(500), x[:, :1] * [1, 3, 0.7, 1e6, 1e-5, 11, 0.3], x[:, 1]])
+    places = screen_features(samples_frame(spark, features, y), 9).select("dim", "place")
+    assert_rows(places, enumerate([9, 2, 3, 4, 5, 6, 7, 8, 1]))
+
+
+def test_more_lanes_than_the_application_could_hold_are_merged_by_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "PARTITIONS_PER_LANE", 1)
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 402**2)
+    x, y = noisy(450, 400)
+    fit = densefit.fit_multiple_ols(samples_frame(spark, x, y), 400)
+    assert fit.model.weights == pytest.approx(brute.least_squares(x, y))
+
+
+def test_models_too_many_to_hold_are_compared_in_turns(spark, corners, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 8)
+    rows = [(f"m{number}", [float(number % 4), 4.0], 0.0) for number in range(2, 8)]
+    models = spark.createDataFrame(rows, "model_name string, weights array<double>, intercept double").coalesce(1)
+    assert_rows(best_model_by_group(corners, models, 2, ["g"], "m4"), [(0, 4, "m3", 0.25, 4.75)])
+
+
+def test_fixed_effects_share_the_slope_and_refuse_a_feature_that_only_tells_groups_apart(spark):
+    x, y, groups = [[0], [2], [10], [11], [5]], [1, 5, 100, 107, 0], [1, 1, 2, 2, None]
+    shared = ([3], 1 - 10 / 32.5)
+    fits = densefit.fit_fixed_effects(samples_frame(spark, x, y, groups), 1, ["g"])
+    assert_rows(fits, [(1, 2, 0, *shared), (2, 2, 72, *shared), (None, 1, -15, *shared)])
+    with pytest.raises(densefit.NoUniqueFitError):
+        densefit.fit_fixed_effects(samples_frame(spark, [[0.1], [0.1], [0.7], [0.7], [5]], y, groups), 1, ["g"])

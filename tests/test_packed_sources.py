@@ -149,8 +149,26 @@ def test_only_center_files_that_start_with_enough_finite_records_count(spark):
     payloads = {"good": [1, 2, math.nan], "short": [1], "gap": [math.inf, 2, 3], "empty": []}
     rows = [(name, False, np.array(values, "<f8").tobytes()) for name, values in payloads.items()]
     files = spark.createDataFrame([*rows, *FILES[1:4]], "file_name string, big_endian boolean, payload binary")
-    assert {name: own.tolist() for name, own in packed.centers_of_payloads(files, 2, 1).items()} == {"good": [[1], [2]]}
-    assert packed.centers_of_payloads(files.limit(0), 2, 1) == {}
+    (found,) = packed.centers_of_files(packed.decode_payloads(files, 1), 2, 1)
+    assert {name: own.tolist() for name, own in found.items()} == {"good": [[1], [2]]}
+    assert list(packed.centers_of_files(packed.decode_payloads(files.limit(0), 1), 2, 1)) == [{}]
+
+
+def test_nested_files_are_read_and_hidden_ones_rejected(spark, tmp_path):
+    for value, name in enumerate(["a.bin", "_b.bin", "day2/c.bin", "day2/x/d.bin", ".old/e.bin", "_SUCCESS"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(struct.pack(">d", value))
+    folder = PackedFolder(spark, str(tmp_path), 1, True)
+    assert_rows(folder.points(), [(0, "a.bin", [0]), (1, "day2/c.bin", [2]), (2, "day2/x/d.bin", [3])])
+    assert_rows(folder.rejected_files, [("_b.bin", 8, "hidden_file"), (".old/e.bin", 8, "hidden_file")])
+    with pytest.raises(densefit.InvalidInputError, match="hidden_file"):
+        densefit.read_binary_points(spark, str(tmp_path), 1, True)
+
+
+def test_a_range_is_dealt_out_once_however_it_is_read(packed_set, monkeypatch):
+    assert packed_set.damaged_points().count() == 0
+    monkeypatch.setattr(packed, "checkpoint", None)
+    assert packed_set.finite_points().count() == 60
 
 
 def test_generated_points_depend_on_the_seed_alone(spark):

@@ -184,3 +184,14 @@ def test_stream_online_gradient_descent(spark, data):
     rows, x, y = data.samples()
     expected = brute.online_descent(x, y, brute.mondays(rows.arrived_at))
     assert_rows(streams.stream_online_gradient_descent(spark, data.path), expected)
+
+
+def test_fixed_effects_regression(spark, data):
+    rows, x, y = data.samples()
+    datasets, members, sizes = np.unique(rows.dataset_id, return_inverse=True, return_counts=True)
+    values = np.column_stack([x, y])
+    means = np.array([values[members == number].mean(axis=0) for number in range(len(datasets))])
+    within_x, within_y = np.hsplit(values - means[members], [10])
+    weights, r2 = brute.least_squares(within_x, within_y[:, 0]), 1 - brute.sse(within_x, within_y) / np.sum(within_y**2)
+    expected = [(*own, *weights, r2) for own in zip(datasets, sizes, means[:, -1] - means[:, :-1] @ weights)]
+    assert_rows(fits.fixed_effects_regression(spark, data.path), expected)

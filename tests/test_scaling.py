@@ -10,18 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 import densefit
+from densefit import frames
 from densefit.functions import factors
 from densefit.functions.cells import CenterCells
 from densefit.operators import ordering, partitioning
 from densefit.operators.quantiles import group_percentiles
 from densefit.plans import inputs
-from densefit.plans.clustering import quality
+from densefit.plans.clustering import assignment, labels, quality
 from densefit.plans.formats import text
 from densefit.plans.regression import series
+from densefit.plans.statements import sql_statements
 from densefit.settings import preferring
 from densefit.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests import brute_force as brute
-from tests.support import assert_rows, plan_of, samples_frame
+from tests.support import assert_matches_sql, assert_rows, plan_of, samples_frame
 
 
 def test_assignment_needs_no_shuffle_and_one_trip_to_python(spark, data):
@@ -89,6 +91,8 @@ def test_tiny_groups_of_wide_samples_are_unpacked_a_few_at_a_time():
 
 def test_a_hot_group_is_joined_in_many_tasks(spark, monkeypatch, configure):
     monkeypatch.setattr(partitioning, "ROWS_PER_SHARD", 100)
+    monkeypatch.setattr(partitioning, "MAX_COPIED_GROUPS", 100)
+    monkeypatch.setattr(partitioning, "SHARD_SLOTS", 16)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(9000).selectExpr("id", "if(id < 6000, NULL, id % 500) AS g")
     groups = rows.groupBy("g").agg(F.count("*").alias("n"))
@@ -97,6 +101,19 @@ def test_a_hot_group_is_joined_in_many_tasks(spark, monkeypatch, configure):
     assert np.bincount([row.task for row in joined if row.g is None]).max() < 2000
 
 
+def test_a_few_clusters_are_copied_to_their_points(spark, data, monkeypatch, configure):
+    monkeypatch.setattr(partitioning, "ROWS_PER_SHARD", 100)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert "Exchange hash" not in plan_of(quality.cluster_outliers(spark, data.path))
+    plan = plan_of(labels.centers_from_stored_labels(spark, data.path))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"cluster_no"}
+
+
+def test_center_sets_too_many_to_hold_are_taken_in_turns(spark, data, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 2060 * inputs.POINT_DIM)
+    assert_matches_sql(assignment.clustering_cost(spark, data.path), data, sql_statements()["clustering_cost"])
+
+
 def test_copies_are_thinned_out_without_a_shuffle(spark):
     rows = spark.range(0, 9000, 1, 3).selectExpr("if(id % 1000 = 1, id, 0) AS id")
     thinned = partitioning.without_nearby_copies(rows, "id")

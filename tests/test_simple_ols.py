@@ -5,7 +5,13 @@ from fractions import Fraction
 import numpy as np
 
 import densefit
-from densefit.operators.series import compare_with_parabola, line_outliers, predict_from_lines, rolling_lines
+from densefit.operators.series import (
+    compare_with_parabola,
+    line_outliers,
+    predict_from_lines,
+    residual_checks,
+    rolling_lines,
+)
 from densefit.operators.simple_ols import line_statistics, summarize_pairs
 from tests.support import assert_rows
 
@@ -96,3 +102,11 @@ def test_outliers_and_predictions_come_from_the_own_series(spark):
     wanted = series_frame(spark, {"exact": [(60, None)], "few": [(3, None)]})
     expected = [("exact", 60, None, 20, 0), ("few", 3, None, 6, None)]
     assert_rows(predict_from_lines(wanted, summaries, ["name"]), expected)
+
+
+def test_residuals_are_compared_in_order_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(None, time, 1.7e9 + time, time + error) for time, error in enumerate([1.0, -1.0, -1.0, 1.0])]
+    rows += [(1, time, float(time), 2.0 * time) for time in range(5)] + [(2, 0, 1.0, 1.0)]
+    pairs = spark.createDataFrame(rows[::-1], "g long, time long, x double, y double")
+    assert_rows(residual_checks(pairs, ["g"], ["time"]), [(None, 4, 2, 0), (1, 5, None, None), (2, 1, None, None)])

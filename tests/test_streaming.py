@@ -1,20 +1,20 @@
 """Streams fed in several deliveries, with a stop after each and a batch that has to be replayed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from densefit import ProgressMismatchError
 from densefit.plans import inputs
+from densefit.plans.regression import streams
 from densefit.plans.statements import sql_statements
 from densefit.sources.keyed_table import KeyedTable
 from densefit.sources.quarantine import ScreenedTable
-from densefit.sources.tables import stream_table
+from densefit.sources.tables import read_table, stream_table
 from densefit.streaming.ingest import screen_and_label_points, screen_labeled_lines
 from densefit.streaming.monitors import daily_cluster_drift, daily_model_error, running_lines
 from densefit.streaming.online import OnlineGradientDescent, OnlineKMeans
@@ -92,31 +92,43 @@ def test_late_samples_revise_their_day(spark, data, feed):
     assert_matches_sql(table.read(), data, STATEMENTS["stream_model_error"])
 
 
-def test_centers_take_each_week_once_though_weeks_span_batches(spark, data, feed):
+def test_centers_take_each_week_once_though_files_come_in_any_order(spark, data, feed):
     live = data.centers("live")
-    feed.run("points", lambda stream: OnlineKMeans(spark, feed.output, live).start(stream), "arrived_at")
+    feed.run("points", lambda stream: OnlineKMeans(spark, feed.output, live).start(stream))
     learner = OnlineKMeans(spark, feed.output, live)
-    learner.finish()
-    learner.finish()
+    learner.close_weeks(before=date(2025, 2, 1))
+    learner.close_weeks()
+    learner.close_weeks()
     rows, points = data.points()
     assert_rows(learner.centers(), zip(range(12), *brute.online_kmeans(points, brute.mondays(rows.arrived_at), live)))
     with pytest.raises(ProgressMismatchError, match="decay"):
         OnlineKMeans(spark, feed.output, live, decay=0.9).centers()
 
 
-def test_weights_take_each_week_once_and_refuse_rows_for_a_finished_week(spark, data, feed):
+def test_weights_take_each_week_once_and_the_stream_goes_on_after_a_straggler(spark, data, feed):
     def start(stream):
-        return OnlineGradientDescent(spark, feed.output, 10).start(stream)
+        return OnlineGradientDescent(spark, feed.output, 10).start(stream, open_weeks=1)
 
     feed.run("labeled_points", start, "arrived_at")
     rows, x, y = data.samples()
     expected = brute.online_descent(x, y, brute.mondays(rows.arrived_at))
     learner = OnlineGradientDescent(spark, feed.output, 10)
     assert_rows(learner.history(), expected[:-1])
-    learner.finish()
-    learner.finish()
+    learner.close_weeks()
+    learner.close_weeks()
     assert_rows(learner.history(), expected)
 
-    straggler = pa.table({"label": [1.0], "features": [[0.0] * 10], "arrived_at": [datetime(2025, 1, 8)]})
-    with pytest.raises(StreamingQueryException, match="week of 2025-01-06"):
-        feed.deliver("labeled_points", straggler, start)
+    assert learner.stragglers().count() == 0
+    for day in (datetime(2025, 1, 8), datetime(2025, 6, 4), datetime(2025, 7, 2)):
+        feed.deliver("labeled_points", pa.table({"label": [2.0], "features": [[0.0] * 10], "arrived_at": [day]}), start)
+    assert_rows(learner.stragglers().drop("features"), [("2025-01-06", 2, "week_closed")])
+    assert_rows(learner.history(), [*expected, (date(2025, 6, 2), 1, 4, 4)])
+
+
+def test_a_weekly_query_reads_unordered_files_in_bounded_batches(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    read_table(spark, data.path, "labeled_points").repartition(5).write.parquet(f"{tmp_path}/labeled_points.parquet")
+    rows, x, y = data.samples()
+    history = streams.stream_online_gradient_descent(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_rows(history, brute.online_descent(x, y, brute.mondays(rows.arrived_at)))
+    assert len(list(tmp_path.glob("output/inbox/*.json"))) == 3

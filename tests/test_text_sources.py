@@ -109,3 +109,22 @@ def test_assignments_round_trip_exactly_in_id_order(spark, tmp_path):
     assert lines[0] == "2\t10.0\t0.0\t1"
     assert [int(line.split("\t")[0]) for line in lines[1:]] == sorted(row[0] for row in rows)
     assert_rows(densefit.read_assignments(spark, str(tmp_path / "out"), 2), assigned.collect(), rel=0, absolute=0)
+
+
+def test_a_line_with_a_byte_order_mark_is_bad_wherever_it_stands(spark, tmp_path):
+    lines = ["\ufeff9 9", "1 2"]
+    for name, own in {"first": lines, "last": lines[::-1]}.items():
+        (tmp_path / name).write_text("\n".join(own), encoding="utf-8")
+    parsed = densefit.read_xy_text(spark, str(tmp_path), strict=False).select("line", "status")
+    assert_rows(parsed, [*zip(lines, ["not_number", "ok"])] * 2)
+
+
+def test_nested_files_are_read_and_hidden_ones_count_as_bad(spark, tmp_path):
+    folder = tmp_path / "in put"
+    (folder / "day=2 x").mkdir(parents=True)
+    for name in ("a", "_b", "day=2 x/a", "_SUCCESS"):
+        (folder / name).write_text("1 2")
+    parsed = densefit.read_xy_text(spark, str(folder), strict=False).select("file_name", "status")
+    assert_rows(parsed, [("a", "ok"), ("_b", "hidden_file"), ("day=2 x/a", "ok")])
+    with pytest.raises(PySparkException, match="hidden_file"):
+        densefit.read_xy_text(spark, str(folder)).collect()
