@@ -186,8 +186,9 @@ def _verify(candidates: DataFrame, texts: DataFrame, threshold: float, shingle_w
         linked = n_links > 0
         yield [*keys.filter(linked).columns, n_links[linked], keys.take(by_key[roots[linked]]).to_struct_array()]
 
-    # The distinct step, which uses the join's partitioning, undoes the effect of repeated rows.
-    members = candidates.join(texts.drop("doc_id"), ROW_KEY).distinct()
+    # Stored bitmaps look far smaller than they are, so they must not be broadcast. The distinct step, which uses the
+    # join's partitioning, undoes the effect of repeated rows.
+    members = candidates.hint("merge").join(texts.drop("doc_id"), ROW_KEY).distinct()
     ddl = "row_id long, row_hash long, n_links long, root struct<row_id: long, row_hash: long>"
     return map_groups(members, "tile", verify, ddl)
 
