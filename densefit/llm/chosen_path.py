@@ -2,7 +2,8 @@
 
 A run starts with all sets in one bucket. A bucket that is too heavy samples ``1 / threshold`` token positions on
 average, and for each the sets that share the token there form a child. Two sets at the threshold thus expect one common
-child, while less similar ones soon part. A bucket that is light enough is compared by brute force.
+child, while less similar ones soon part. A bucket is compared by brute force once it is light enough, or so dense
+that splitting would hand most of its pairs on to its children.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import math
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from densefit.llm.documents import ROW_KEY, stored
@@ -21,7 +22,10 @@ PATH_TOKENS = 64
 MAX_DEPTH = 4
 # A set weighs its text's bytes, but no less than MIN_LOAD; so a part of a bucket is bounded in bytes and in sets.
 MIN_LOAD = 1 << 13
-PART_LOAD = 1 << 22
+PART_LOAD = 1 << 23
+# A bucket is dense if the mean similarity of its sets reaches this share of the threshold.
+DENSE_SHARE = 0.75
+DENSITY_TOKENS = 24
 
 
 def runs_for_recall(threshold: float, recall: float) -> int:
@@ -48,8 +52,8 @@ def binomial(trials: int, chance: float) -> np.ndarray:
 def leaf_buckets(sets: DataFrame, threshold: float, runs: int, seed: int) -> DataFrame:
     """For sets with ``tokens`` and ``load``: a row per set and final bucket, with its ``path`` and number of ``parts``.
 
-    All runs descend together, one level per step. Sets that are alone drop out. A bucket that is still heavy at the
-    full depth holds near copies, which no token parts; it stays whole, to be compared part against part.
+    All runs descend together, one level per step. Sets that are alone drop out. A heavy bucket that is dense, or at
+    the full depth, stays whole and is compared part against part.
     """
     members = sets.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs))))
     members = members.withColumn("path", F.xxhash64(F.lit(seed), "run"))
@@ -59,14 +63,26 @@ def leaf_buckets(sets: DataFrame, threshold: float, runs: int, seed: int) -> Dat
         parts = F.least(F.ceil(F.sum("load") / PART_LOAD), F.count("*")).cast("int").alias("parts")
         buckets = children.groupBy("path").agg(F.count("*").alias("n"), parts).where(F.col("n") > 1)
         placed = stored(join_group_values(children.drop("load"), buckets, ["path"]).drop("n"), "path-buckets")
-        is_leaf = (F.col("parts") == 1) | F.lit(depth == MAX_DEPTH)
-        leaves.append(placed.where(is_leaf))
-        if placed.where(~is_leaf).isEmpty():
+        is_light = (F.col("parts") == 1) | F.lit(depth == MAX_DEPTH)
+        leaves.append(placed.where(is_light))
+        if placed.where(~is_light).isEmpty():
+            break
+        heavy = stored(placed.where(~is_light).join(sets.select(*ROW_KEY, "load", "tokens"), ROW_KEY), "heavy-buckets")
+        is_dense = (_mean_similarity() >= DENSE_SHARE * threshold).alias("is_dense")
+        heavy = join_group_values(heavy, heavy.groupBy("path").agg(F.count("*").alias("n"), is_dense), ["path"])
+        leaves.append(heavy.where("is_dense").select(*placed.columns))
+        members = heavy.where("NOT is_dense")
+        if members.isEmpty():
             break
-        members = placed.where(~is_leaf).join(sets, ROW_KEY)
     return reduce(DataFrame.unionByName, leaves)
 
 
+def _mean_similarity() -> Column:
+    """An aggregate. Unequal tokens share their last bit by chance, so its bias tells how often tokens are equal."""
+    biases = (2 * F.avg(F.bit_get(F.get("tokens", place), F.lit(0))) - 1 for place in range(DENSITY_TOKENS))
+    return sum(bias**2 for bias in biases) / DENSITY_TOKENS
+
+
 def _children(members: DataFrame, threshold: float) -> DataFrame:
     """What a bucket samples follows from its path, so its sets agree on it without meeting."""
     draw = F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30)
