@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from densefit.operators.partitioning import ROWS_PER_SHARD, position_in_partition
@@ -56,13 +56,18 @@ def running_total(
 ) -> tuple[DataFrame, int]:
     """Give each row the sum of ``weight`` over the rows before it by the unique key ``order``.
 
-    Also returns the sum over all rows. A rough ``count`` of the rows spares a few of them the sampling of ranges.
+    Also returns the sum over all rows. Rows whose rough ``count`` shows that they fit one task take a single job.
     """
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = [] if count is None else [count // ROWS_PER_SHARD + 1]
-    ranged = rows.repartitionByRange(*ranges, *order).withColumn("_range", F.spark_partition_id())
-    local = ranged.withColumn(name, F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
-    return _add_range_offsets(local, F.col(weight), name)
+    are_few = count is not None and count <= ROWS_PER_SHARD
+    ranged = rows.coalesce(1) if are_few else rows.repartitionByRange(*order)
+    local = ranged.withColumn("_range", F.spark_partition_id())
+    local = local.withColumn(name, F.zeroifnull(F.sum(weight).over(earlier)))
+    if not are_few:
+        return _add_range_offsets(local, F.col(weight), name)
+    seen = Observation()
+    stored = materialize(local.drop("_range").observe(seen, F.sum(weight).alias("total")), "row-numbers")
+    return stored, seen.get["total"] or 0
 
 
 def _add_range_offsets(local: DataFrame, weight: Column, name: str) -> tuple[DataFrame, int]:

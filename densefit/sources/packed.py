@@ -33,7 +33,7 @@ from densefit.sources.workspace import checkpoint
 BYTES_PER_VALUE = 8
 MAX_BYTES_PER_TASK = 128 << 20
 MAX_BYTES_PER_CHUNK = 16 << 20
-MIN_ROWS_PER_TASK = 4096
+MIN_BYTES_PER_TASK = 1 << 20
 ROWS_PER_BATCH = 10_000
 
 # While a writer swaps a folder's parts, this file in the folder holds this text.
@@ -99,7 +99,8 @@ class PackedSet(ABC):
             raise ValueError("start and count must not be negative")
         stop = self.count if count is None else min(start + count, self.count)
         rows, record_bytes = max(stop - start, 1), _record_bytes(self.dim)
-        even_share = max(math.ceil(rows / self.files.sparkSession.sparkContext.defaultParallelism), MIN_ROWS_PER_TASK)
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        even_share = max(math.ceil(rows / cores), MIN_BYTES_PER_TASK // record_bytes)
         per_task = max(min(even_share, self._max_rows_per_task()), math.ceil(rows / MAX_ORDERED_PARTS))
         chunks_per_task = math.ceil(per_task * record_bytes / MAX_BYTES_PER_CHUNK)
         per_chunk = math.ceil(per_task / chunks_per_task)
@@ -127,7 +128,9 @@ class _Pieces(NamedTuple):
     tasks: int
 
     def dealt(self) -> DataFrame:
-        """The pieces with one partition per task, in row order."""
+        """The pieces with one partition per task, in row order. The ranges of a single task need no shuffle."""
+        if self.tasks == 1 and "payload" not in self.frame.columns:
+            return self.frame.coalesce(1).sortWithinPartitions("first_id")
         return checkpoint(self.frame.repartitionById(self.tasks, "task").sortWithinPartitions("first_id"))
 
 
