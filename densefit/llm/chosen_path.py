@@ -25,7 +25,7 @@ MIN_LOAD = 1 << 13
 PART_LOAD = 1 << 23
 # A bucket is dense if the mean similarity of its sets reaches this share of the threshold.
 DENSE_SHARE = 0.75
-DENSITY_TOKENS = 24
+DENSITY_TOKENS = 30
 
 
 def runs_for_recall(threshold: float, recall: float) -> int:
@@ -59,27 +59,25 @@ def leaf_buckets(sets: DataFrame, threshold: float, runs: int, seed: int) -> Dat
     members = members.withColumn("path", F.xxhash64(F.lit(seed), "run"))
     leaves = []
     for depth in range(1, MAX_DEPTH + 1):
+        # The first level has a bucket for nearly every set and run, too many to store or to measure for density.
         children = _children(members, threshold)
-        parts = F.least(F.ceil(F.sum("load") / PART_LOAD), F.count("*")).cast("int").alias("parts")
-        buckets = children.groupBy("path").agg(F.count("*").alias("n"), parts).where(F.col("n") > 1)
-        placed = stored(join_group_values(children.drop("load"), buckets, ["path"]).drop("n"), "path-buckets")
-        is_light = (F.col("parts") == 1) | F.lit(depth == MAX_DEPTH)
-        leaves.append(placed.where(is_light))
-        if placed.where(~is_light).isEmpty():
-            break
-        heavy = stored(placed.where(~is_light).join(sets.select(*ROW_KEY, "load", "tokens"), ROW_KEY), "heavy-buckets")
-        is_dense = (_mean_similarity() >= DENSE_SHARE * threshold).alias("is_dense")
-        heavy = join_group_values(heavy, heavy.groupBy("path").agg(F.count("*").alias("n"), is_dense), ["path"])
-        leaves.append(heavy.where("is_dense").select(*placed.columns))
-        members = heavy.where("NOT is_dense")
-        if members.isEmpty():
+        children = children.drop("probe") if depth == 1 else stored(children, "path-children")
+        is_dense = F.lit(False) if depth == 1 else _mean_similarity() >= DENSE_SHARE * threshold
+        parts = F.least(F.ceil(F.sum("load") / PART_LOAD), F.count("*")).cast("int")
+        is_leaf = (parts == 1) | is_dense | F.lit(depth == MAX_DEPTH)
+        buckets = children.groupBy("path").agg(F.count("*").alias("n"), parts.alias("parts"), is_leaf.alias("is_leaf"))
+        placed = join_group_values(children.select(*ROW_KEY, "path"), buckets.where("n > 1"), ["path"]).drop("n")
+        placed = stored(placed, "path-buckets")
+        leaves.append(placed.where("is_leaf"))
+        if placed.where("NOT is_leaf").isEmpty():
             break
+        members = placed.where("NOT is_leaf").join(sets, ROW_KEY)
     return reduce(DataFrame.unionByName, leaves)
 
 
 def _mean_similarity() -> Column:
     """An aggregate. Unequal tokens share their last bit by chance, so its bias tells how often tokens are equal."""
-    biases = (2 * F.avg(F.bit_get(F.get("tokens", place), F.lit(0))) - 1 for place in range(DENSITY_TOKENS))
+    biases = (2 * F.avg(F.bit_get("probe", F.lit(place))) - 1 for place in range(DENSITY_TOKENS))
     return sum(bias**2 for bias in biases) / DENSITY_TOKENS
 
 
@@ -88,4 +86,6 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
     draw = F.pmod(F.xxhash64("path"), F.lit(1 << 30)) / (1 << 30)
     branches = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.floor(1 / threshold + draw))))
     position = F.pmod(F.xxhash64("path", "branch"), F.lit(PATH_TOKENS)).cast("int")
-    return branches.select(*ROW_KEY, "load", F.xxhash64("path", "branch", F.get("tokens", position)).alias("path"))
+    path = F.xxhash64("path", "branch", F.get("tokens", position))
+    last_bits = F.aggregate(F.slice("tokens", 1, DENSITY_TOKENS), F.lit(0), lambda bits, t: 2 * bits + t.bitwiseAND(1))
+    return branches.select(*ROW_KEY, "load", path.alias("path"), last_bits.alias("probe"))

@@ -73,14 +73,16 @@ def _classify(documents: DataFrame, threshold: float, shingle_words: int, recall
 
     tiles = _tiles(chosen_path.leaf_buckets(sets, threshold, runs, seed), sets)
     candidates = stored(_screen(tiles, threshold, max_differences), "link-candidates")
-    links = stored(_verify(candidates, texts, threshold, shingle_words), "link-counts")
-
-    node = F.struct(*ROW_KEY).alias("node")
-    roots = component_roots(links.select(node, "root").where("node != root")).select("node.*", "root")
-    counts = links.groupBy(*ROW_KEY).agg(F.sum("n_links").alias("n_links"))
-    classes = sets.join(counts, ROW_KEY, "left").join(roots, ROW_KEY, "left")
+    links = _verify(candidates, texts, threshold, shingle_words).groupBy(*ROW_KEY)
+    links = stored(links.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "link-counts")
+
+    # Tiles have connected their own sets. What is left is the far smaller graph of roots that share a set.
+    node, first_root = F.struct(*ROW_KEY), F.array_min("roots")
+    merged = component_roots(links.select(F.explode("roots"), first_root).toDF("node", "root").where("node != root"))
+    links = links.withColumn("node", first_root).join(merged, "node", "left")
+    classes = sets.join(links, ROW_KEY, "left")
     n_links = (F.col("n") - 1 + F.zeroifnull("n_links")).alias("n_links")
-    classes = classes.select("digest", "n", n_links, F.coalesce("root", node).alias("root"))
+    classes = classes.select("digest", "n", n_links, F.coalesce("root", "node", node).alias("root"))
     linked = join_group_values(rows.where("size > 0").select(*ROW_KEY, "doc_id", "digest"), classes, ["digest"])
     wordless = rows.where("size = 0").select(*ROW_KEY, "doc_id", F.lit(0).alias("n_links"), node.alias("root"))
     return linked.select(*wordless.columns).union(wordless)
@@ -146,7 +148,8 @@ def _screen(tiles: DataFrame, threshold: float, max_differences: int) -> DataFra
                 bitmaps.extend(map(bytes, np.packbits(partners[needed][:, needed], axis=1)))
         yield [*members.select(["tile", *ROW_KEY, "n"]).take(np.array(rows, np.int64)).columns, places, bitmaps]
 
-    return map_groups(tiles, "tile", screen, "tile long, row_id long, row_hash long, n long, place int, partners binary")
+    ddl = "tile long, row_id long, row_hash long, n long, place int, partners binary"
+    return map_groups(tiles, "tile", screen, ddl)
 
 
 def _close_pairs(
