@@ -84,20 +84,27 @@ def test_rows_are_grouped_in_order_of_appearance_with_null_as_a_key():
     assert (order.tolist(), bounds.tolist()) == ([0, 3, 1, 4, 2], [0, 2, 4, 5])
 
 
+def raw_stacks(rows: np.ndarray) -> dict:
+    stacks = to_vectors(rows)
+    return {"n": np.ones(len(rows), dtype=int), "factor": stacks, "origin": pa.nulls(len(rows), stacks.type)}
+
+
 def test_sorted_stacks_reduce_to_one_factor_per_key_in_bounded_memory(monkeypatch):
     monkeypatch.setattr(factors, "MAX_HELD_BYTES", 0)
     keys = np.repeat(np.arange(6), [1, 50, 2, 3, 4, 40])
     rows = np.random.default_rng(0).normal(size=(100, 3))
-    stacks = pa.table({"key": keys, "n": np.ones(100, dtype=int), "factor": to_vectors(rows)})
+    rows[:, 0] = 1
+    stacks = pa.table({"key": keys} | raw_stacks(rows))
     reduced = pa.Table.from_batches(factors.reduce_stacks(stacks.to_batches(7), ["key"], 3))
     assert reduced["n"].to_pylist() == [1, 50, 2, 3, 4, 40]
-    for key, factor in enumerate(factors.triangular_factors(reduced["factor"].combine_chunks(), 3)):
+    relative = factors.triangular_factors(reduced["factor"].combine_chunks(), 3)
+    for key, factor in enumerate(factors.translated(relative, factors.origins_of(reduced, 3)[:, None])):
         assert factor.T @ factor == pytest.approx(rows[keys == key].T @ rows[keys == key])
 
 
-def test_a_constant_stays_far_below_the_rank_tolerance_over_many_batches():
+def test_a_constant_has_no_spread_at_all_over_many_batches():
     rows = np.tile([1.0, 0.1, 0.7], (10_000, 1))
-    batch = pa.record_batch({"n": np.ones(len(rows), dtype=int), "factor": to_vectors(rows)})
+    batch = pa.record_batch(raw_stacks(rows))
     (reduced,) = factors.reduce_stacks([batch] * 500, [], 3)
     (factor,) = factors.triangular_factors(reduced["factor"], 3)
-    assert np.linalg.norm(factor[1:]) < factors.RANK_TOLERANCE / 100 * np.linalg.norm(factor)
+    assert not factor[1:].any()
