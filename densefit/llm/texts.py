@@ -116,12 +116,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(units: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` units, by the position at which it starts. Takes log(length) steps."""
+    """A 64-bit hash of every run of ``length`` units, by the position at which it starts.
+
+    Each step doubles the length that is covered. Up to eight bytes fit side by side, and need no hashing yet.
+    """
     hashes, covered = units.astype(np.uint64), 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = scramble(hashes[:-step]) + hashes[step:]
         covered += step
+        if units.itemsize == 1 and covered <= 8:
+            hashes = hashes[:-step] << 8 * step | hashes[step:]
+        else:
+            hashes = scramble(hashes[:-step]) + hashes[step:]
     return scramble(hashes)
 
 
