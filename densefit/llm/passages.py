@@ -176,8 +176,9 @@ def _cut_out(contested: DataFrame, pieces: DataFrame) -> DataFrame:
     """Passages as pieces of their own, with their ``anchor``. Blocks in which all is removed already are left out."""
     blocks = contested.groupBy("anchor").agg(F.count("*").alias("n"), F.bool_and("repeated").alias("settled"))
     wanted = join_group_values(contested, blocks.where("NOT settled").drop("settled"), ["anchor"])
-    # Repeated rows would multiply in the join. Both distinct steps use its partitioning.
-    located = wanted.repartition(*_PIECE_KEY).distinct().join(pieces, _PIECE_KEY)
+    # Repeated rows would multiply in the join; both distinct steps use its partitioning. On the left side, a long text
+    # is unpacked once and not once per passage.
+    located = pieces.join(wanted.repartition(*_PIECE_KEY).distinct(), _PIECE_KEY)
     text = F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin"))
     return (
         located.withColumn("text", text)
