@@ -3,7 +3,7 @@
 Any number of rows ``[1, features, label]`` can be replaced by their square R factor without changing any
 least-squares result, and stacked factors can be reduced again. A *stack table* has group keys, the sample
 count ``n``, and ``factor``: some such rows, laid end to end, with the values taken relative to ``origin``. A raw
-sample is a stack of one row with a null origin.
+sample is a stack of one row without an origin.
 
 The origin is one of the group's own samples. So a feature keeps its digits however far from 0 it lies, and a
 constant one is exactly 0.
@@ -41,6 +41,9 @@ def reduce_stacks(
     """Merge the stacks of equal keys in bounded memory. Input sorted by key gives one stack per key."""
     held: list[pa.Table] = []
     for batch in batches:
+        if "origin" not in batch.column_names:
+            # Spark is many times slower at sending a column of null lists than at sending the samples.
+            batch = batch.append_column("origin", pa.nulls(batch.num_rows, pa.list_(pa.float64())))
         if batch.num_rows:
             merged = _merge(pa.concat_tables([*held, pa.table(batch)], promote_options="permissive"), keys, width)
             if merged.nbytes > MAX_HELD_BYTES:

@@ -158,7 +158,6 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType
 def _merged_in_lanes(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
     row = F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>"), F.array("label"))
     stacks = valid_samples(samples, dim).select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
-    stacks = stacks.withColumn("origin", F.lit(None).cast("array<double>"))
     partials = _reduce(stacks, dim, by).withColumn("_lane", lane()).repartition(*by, "_lane").drop("_lane")
     return _reduce(partials.sortWithinPartitions(*by) if by else partials, dim, by)
 
