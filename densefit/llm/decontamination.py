@@ -7,14 +7,15 @@ seeds. Tasks join their documents' n-grams to the seeds, and align the passage a
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.llm.documents import annotate, text_chunks, whole_text
+from densefit.llm.documents import annotate, stored, text_chunks, whole_text
 from densefit.llm.texts import HashIndex, equal_run_bounds, plain_words, row_numbers, rows_at, run_hashes, run_starts
 
 # Alignment scores per word.
@@ -23,6 +24,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_SEEDS = 16
 # Tasks get a copy of about this much benchmark text at once. A larger benchmark is taken in turns.
 PAGE_BYTES = 1 << 22
+# The copies of one text are joined with their leaks in up to so many tasks.
+SALTS = 1 << 20
 
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: int, end_word: int>>"
 
@@ -43,18 +46,21 @@ def find_contamination(
     part of an item must score as ``min_words`` words do, and items of fewer than ``seed_words`` words match nothing.
 
     Null and empty texts have and cause no leaks, and repeated items count once. Repeated documents stay and agree.
-    The corpus is read twice per page of the benchmark and never shuffled.
+    The corpus is read twice per page of the benchmark. With one page it is never shuffled; with more, the leaks of
+    each are stored before the next is loaded, and joined to the documents at the end.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     pages = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PAGE_BYTES)
-    texts = documents.select(whole_text().alias("text"))
-    found = documents.select(F.struct("*").alias("row"), "text", F.array().cast(_MATCHES).alias("leaks"))
-    for page in range(pages):
+
+    def with_leaks(rows: DataFrame, page: int) -> DataFrame:
         on_page = (F.pmod(F.xxhash64("item_id", "text"), F.lit(pages)) == page) & (F.col("text") != "")
         index = _ItemIndex(items.where(on_page).distinct().toArrow(), seed_words)
-        index.choose_seeds(_corpus_counts(texts, index.vocabulary))
+        index.choose_seeds(_corpus_counts(documents.select(whole_text().alias("text")), index.vocabulary))
         index.require(min_similarity, min_words, enough_words)
-        found = annotate(found, f"more {_MATCHES}", index.search).withColumn("leaks", F.concat("leaks", "more"))
+        return annotate(rows, f"leaks {_MATCHES}", index.search)
+
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    found = with_leaks(rows, 0) if pages == 1 else _page_by_page(rows, pages, with_leaks)
     return found.select(F.col("row").withField("leaks", F.array_sort("leaks")).alias("row")).select("row.*")
 
 
@@ -84,6 +90,22 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return *divmod(int(best[end]), scale), end
 
 
+def _page_by_page(rows: DataFrame, pages: int, with_leaks: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Add the ``leaks`` of all pages, with no more than one page in any plan.
+
+    Leaks find their rows again by the digest of the text. A salt from the other columns spreads much-copied texts.
+    """
+    no_leaks = F.array().cast(_MATCHES)
+    if not pages:
+        return rows.withColumn("leaks", no_leaks)
+    key = {"digest": F.sha2(whole_text(), 256), "salt": F.pmod(F.xxhash64(F.to_json("row")), F.lit(SALTS))}
+    rows = rows.withColumns(key)
+    found = (with_leaks(rows, page).select(*key, F.explode("leaks").alias("leak")) for page in range(pages))
+    leaks = reduce(DataFrame.union, (stored(page, "page-leaks") for page in found))
+    leaks = leaks.groupBy(*key).agg(F.collect_set("leak").alias("leaks"))
+    return rows.join(leaks, list(key), "left").withColumn("leaks", F.coalesce("leaks", no_leaks))
+
+
 def _corpus_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     """How often each of these words occurs in all texts."""
     index, size = HashIndex(vocabulary), len(vocabulary)

@@ -7,6 +7,7 @@ from densefit.llm import decontamination
 from densefit.llm.decontamination import drop_contaminated, find_contamination, local_alignment
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, documents, edited, prose, words
+from tests.support import plan_of
 
 ITEMS = [(1, prose(40, 1)), (2, prose(16, 2, "cc")), (3, prose(300, 3)), (4, "too short"), (5, None), (1, prose(40, 1))]
 SCHEMA = "item_id long, text string"
@@ -38,6 +39,15 @@ def test_copies_and_edited_copies_leak_and_fragments_do_not(spark, monkeypatch,
     assert tuple(rows[0].leaks[0]) == (1, 1.0, 30_000, 30_040)
 
 
+def test_no_plan_holds_several_pages_and_repeated_rows_stay(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PAGE_BYTES", 2000)
+    leaky = f"{ITEMS[0][1]} {ITEMS[1][1]}"
+    rows = [(1, leaky), (1, leaky), (None, leaky), (1, prose(30, 8)), (None, None)]
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(ITEMS, SCHEMA))
+    assert "Python" not in plan_of(found)
+    assert_same_rows(found.selectExpr("doc_id", "size(leaks)"), [(1, 2), (1, 2), (None, 2), (1, 0), (None, 0)])
+
+
 def test_an_item_that_most_documents_hold_is_still_caught(spark):
     clean = [(None, prose(60, 7)), (0, None)]
     frame = documents(spark, [(i, within_prose(ITEMS[0][1], i)) for i in range(200)] + clean)
