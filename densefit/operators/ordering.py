@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from densefit.operators.partitioning import ROWS_PER_SHARD, position_in_partition
+from densefit.operators.partitioning import position_in_partition
 from densefit.sources.workspace import materialize
 
 # Spark pads part numbers to five digits, so more files than this no longer sort by name.
 MAX_ORDERED_PARTS = 100_000
+MAX_FETCHED_ROWS = 10_000
 
 
 def preview(frame: DataFrame, n: int = 10, order_by: str | None = None) -> DataFrame:
@@ -56,18 +58,20 @@ def running_total(
 ) -> tuple[DataFrame, int]:
     """Give each row the sum of ``weight`` over the rows before it by the unique key ``order``.
 
-    Also returns the sum over all rows. Rows whose rough ``count`` shows that they fit one task take a single job.
+    Also returns the sum over all rows. If their rough ``count`` is right that there are ``MAX_FETCHED_ROWS`` at most,
+    this takes a single job and stores nothing.
     """
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    are_few = count is not None and count <= ROWS_PER_SHARD
-    ranged = rows.coalesce(1) if are_few else rows.repartitionByRange(*order)
-    local = ranged.withColumn("_range", F.spark_partition_id())
-    local = local.withColumn(name, F.zeroifnull(F.sum(weight).over(earlier)))
-    if not are_few:
-        return _add_range_offsets(local, F.col(weight), name)
-    seen = Observation()
-    stored = materialize(local.drop("_range").observe(seen, F.sum(weight).alias("total")), "row-numbers")
-    return stored, seen.get["total"] or 0
+
+    def within(ranges: DataFrame) -> DataFrame:
+        before = F.zeroifnull(F.sum(weight).over(earlier))
+        return ranges.withColumn("_range", F.spark_partition_id()).withColumn(name, before)
+
+    if count is not None and count <= MAX_FETCHED_ROWS:
+        summed = within(rows.limit(MAX_FETCHED_ROWS + 1).coalesce(1)).drop("_range")
+        if len(table := summed.toArrow()) <= MAX_FETCHED_ROWS:
+            return rows.sparkSession.createDataFrame(table, summed.schema), pc.sum(table[weight], min_count=0).as_py()
+    return _add_range_offsets(within(rows.repartitionByRange(*order)), F.col(weight), name)
 
 
 def _add_range_offsets(local: DataFrame, weight: Column, name: str) -> tuple[DataFrame, int]:

@@ -9,9 +9,10 @@ import os
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,36 +30,33 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 BOOKKEEPING = re.compile(r"_SUCCESS|_STATE|_temporary|_spark_metadata|_draft-[0-9a-f]{32}|\..+\.crc")
 
 FILES_PER_TASK = 4096
+FILES_SCHEMA = "file_name string, size long"
 
 
 @dataclass(frozen=True)
 class Listing:
-    """The ``count`` files below a qualified ``folder``: their ``file_name`` relative to it, and their ``size``."""
+    """The ``count`` files below a qualified ``folder``: their ``file_name`` relative to it, and their ``size``.
+
+    ``few`` holds the same rows if they were too few to list in tasks, which is at most ``FILES_PER_TASK``.
+    """
 
     folder: str
     files: DataFrame
     count: int
     has_hidden: bool
     is_nested: bool = False
+    few: pa.Table | None = None
 
-    def starting_with(self, prefix: bytes) -> DataFrame:
-        """The ``file_name`` of each file whose content starts with these bytes."""
-        folder = self.folder
-
-        def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, inner = locate(folder)
-
-            def matches(name: str) -> bool:
-                with system.open_input_file(f"{inner}/{name}") as file:
-                    return file.read(len(prefix)) == prefix
-
-            for batch in batches:
-                yield batch.filter(list(map(matches, batch["file_name"].to_pylist())))
-
+    def starting_with(self, prefix: bytes) -> DataFrame | None:
+        """The ``file_name`` of each file whose content starts with these bytes, or ``None`` if there is none."""
+        peek = partial(_starting_with, folder=self.folder, prefix=prefix)
+        if self.few is not None and not any(map(len, peek(self.few.to_batches()))):
+            return None
         names = self.files.select("file_name")
         if self.count > FILES_PER_TASK:
             names = names.repartition(self.count // FILES_PER_TASK + 1)
-        return names.mapInArrow(peek, names.schema)
+        found = names.mapInArrow(peek, names.schema)
+        return found if found.take(1) else None
 
 
 def is_hidden() -> Column:
@@ -106,7 +104,8 @@ def is_reachable(spark: SparkSession, path: str) -> bool:
 def list_files(spark: SparkSession, path: str) -> Listing:
     """All files below a folder, or a single file. Unlike Spark's listing, this includes empty and hidden ones.
 
-    Tasks list one level of folders at a time, and the result is a table on shared storage.
+    Tasks list one level of folders at a time, and the result is a table on shared storage. Only a single file, or a
+    folder that is known to hold less than one task's share, is listed on the spot.
     """
     uri = qualify(spark, path)
     system, inner = locate(uri)
@@ -114,24 +113,41 @@ def list_files(spark: SparkSession, path: str) -> Listing:
     if root.type == fs.FileType.NotFound:
         raise FileNotFoundError(path)
     if root.is_file:
-        file = local_frame(spark, [(root.base_name, root.size)], "file_name string, size long")
-        return Listing(uri.rpartition("/")[0], file, 1, root.base_name.startswith(("_", ".")))
+        return _listing_of_few(spark, uri.rpartition("/")[0], _entry_table([root]))
+    if _is_small_and_flat(system, inner):
+        return _listing_of_few(spark, uri, _folder_entries(system, inner))
+    return _list_in_tasks(spark, uri)
+
+
+def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
+    """Write a file under a hidden name and rename it, so that nobody sees it half written."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    system.move(draft, f"{folder}/{name}")
+
+
+def read_whole(system: fs.FileSystem, path: str) -> bytes | None:
+    """A small file's content, or ``None`` if there is no such file."""
+    try:
+        with system.open_input_file(path) as file:
+            return file.read()
+    except FileNotFoundError:
+        return None
 
+
+def _list_in_tasks(spark: SparkSession, uri: str) -> Listing:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, inner = locate(uri)
-        for prefix in (prefix for batch in batches for prefix in batch["file_name"].to_pylist()):
-            found = system.get_file_info(fs.FileSelector(f"{inner}/{prefix}"))
-            found = [entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)]
-            names = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in found]
-            sizes = [entry.size for entry in found]
-            table = pa.table({"file_name": pa.array(names, pa.string()), "size": pa.array(sizes, pa.int64())})
-            yield from table.to_batches(FILES_PER_TASK)
+        for batch in batches:
+            for prefix in batch["file_name"].to_pylist():
+                yield from _folder_entries(system, inner, prefix).to_batches(FILES_PER_TASK)
 
     is_folder = F.col("file_name").endswith("/")
     counts = {"folders": is_folder, "files": ~is_folder, "hidden": ~is_folder & is_hidden()}
     folders, levels, totals = local_frame(spark, [("",)], "file_name string"), [], Counter()
     while True:
-        seen, entries = Observation(), folders.mapInArrow(list_folders, "file_name string, size long")
+        seen, entries = Observation(), folders.mapInArrow(list_folders, FILES_SCHEMA)
         entries = entries.observe(seen, *(F.count_if(condition).alias(name) for name, condition in counts.items()))
         levels.append(materialize(entries, "listing"))
         totals.update(seen.get)
@@ -141,18 +157,38 @@ def list_files(spark: SparkSession, path: str) -> Listing:
         folders = levels[-1].where(is_folder).repartition(spark.sparkContext.defaultParallelism)
 
 
-def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:
-    """Write a file under a hidden name and rename it, so that nobody sees it half written."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    system.move(draft, f"{folder}/{name}")
+def _listing_of_few(spark: SparkSession, folder: str, entries: pa.Table) -> Listing:
+    has_hidden = any(name.startswith(("_", ".")) for name in entries["file_name"].to_pylist())
+    return Listing(folder, spark.createDataFrame(entries), len(entries), has_hidden, few=entries)
 
 
-def read_whole(system: fs.FileSystem, path: str) -> bytes | None:
-    """A small file's content, or ``None`` if there is no such file."""
-    try:
-        with system.open_input_file(path) as file:
-            return file.read()
-    except FileNotFoundError:
-        return None
+def _is_small_and_flat(system: fs.FileSystem, folder: str) -> bool:
+    """Only a mounted file system can tell: the others offer no listing that can be broken off."""
+    if not isinstance(system, fs.LocalFileSystem):
+        return False
+    with os.scandir(folder) as scan:
+        first = list(islice(scan, FILES_PER_TASK + 1))
+    return len(first) <= FILES_PER_TASK and all(entry.is_file() for entry in first)
+
+
+def _folder_entries(system: fs.FileSystem, root: str, prefix: str = "") -> pa.Table:
+    found = system.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
+    return _entry_table([entry for entry in found if not BOOKKEEPING.fullmatch(entry.base_name)], prefix)
+
+
+def _entry_table(entries: list[fs.FileInfo], prefix: str = "") -> pa.Table:
+    """The name of a subfolder ends in a slash."""
+    names = [prefix + entry.base_name + ("" if entry.is_file else "/") for entry in entries]
+    sizes = [entry.size for entry in entries]
+    return pa.table({"file_name": pa.array(names, pa.string()), "size": pa.array(sizes, pa.int64())})
+
+
+def _starting_with(batches: Iterable[pa.RecordBatch], folder: str, prefix: bytes) -> Iterator[pa.RecordBatch]:
+    system, inner = locate(folder)
+
+    def matches(name: str) -> bool:
+        with system.open_input_file(f"{inner}/{name}") as file:
+            return file.read(len(prefix)) == prefix
+
+    for batch in batches:
+        yield batch.filter(pa.array(map(matches, batch["file_name"].to_pylist()), pa.bool_()))

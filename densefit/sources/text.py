@@ -32,7 +32,7 @@ class TextFiles:
     def __init__(self, spark: SparkSession, path: str):
         self.listing = list_files(spark, path) if is_reachable(spark, path) else None
         self._lines = _scan(spark, path, self.listing.folder if self.listing and self.listing.is_nested else None)
-        if self.listing and (marked := self.listing.starting_with(codecs.BOM_UTF8)).take(1):
+        if self.listing and (marked := self.listing.starting_with(codecs.BOM_UTF8)) is not None:
             self._lines = _with_byte_order_marks(self._lines, marked)
 
     def lines(self, with_id: bool = False) -> DataFrame:

@@ -21,6 +21,7 @@ from densefit.plans.formats import text
 from densefit.plans.regression import series
 from densefit.plans.statements import sql_statements
 from densefit.settings import preferring
+from densefit.sources import files
 from densefit.sources.workspace import CHECKPOINT_SETTING, materialize, shared_root
 from tests import brute_force as brute
 from tests.support import assert_matches_sql, assert_rows, plan_of, samples_frame
@@ -145,11 +146,29 @@ def test_rows_are_numbered_without_gaps_whatever_their_keys(spark):
     numbered = ordering.number_rows(rows, ["key"], "no", where=F.col("w") == 0)
     assert_rows(numbered.drop("w"), [(key, None if place % 3 else place // 3) for place, key in enumerate(keys)])
 
+
+@pytest.mark.parametrize(("count", "max_fetched"), [(None, 1000), (700, 1000), (5, 10)])
+def test_running_totals_are_right_whatever_the_rough_count(spark, monkeypatch, count, max_fetched):
+    monkeypatch.setattr(ordering, "MAX_FETCHED_ROWS", max_fetched)
+    keys = sorted({-(2**63), 2**63 - 1, *np.random.default_rng(0).integers(-(10**15), 10**15, 700).tolist()})
+    rows = spark.createDataFrame([(key, place % 3) for place, key in enumerate(keys)][::-1], "key long, w long")
     totals = np.cumsum([0] + [place % 3 for place in range(len(keys))])
-    summed, total = ordering.running_total(rows, ["key"], "w", "before")
+    summed, total = ordering.running_total(rows, ["key"], "w", "before", count)
     assert_rows(summed.drop("w"), zip(keys, totals))
     assert total == totals[-1]
-    assert ordering.running_total(rows.limit(0), ["key"], "w", "before")[1] == 0
+    assert ordering.running_total(rows.limit(0), ["key"], "w", "before", count)[1] == 0
+
+
+@pytest.mark.parametrize(("files_per_task", "in_tasks"), [(5, False), (4, True), (1, True)])
+def test_a_folder_is_listed_alike_on_the_spot_and_in_tasks(spark, tmp_path, monkeypatch, files_per_task, in_tasks):
+    monkeypatch.setattr(files, "FILES_PER_TASK", files_per_task)
+    for name, content in {"a": b"xy", "b c": b"yx", "empty": b"", "_hidden": b"x", "_SUCCESS": b"x"}.items():
+        (tmp_path / name).write_bytes(content)
+    listing = files.list_files(spark, str(tmp_path))
+    assert (listing.count, listing.has_hidden, listing.few is None) == (4, True, in_tasks)
+    assert_rows(listing.files, [("a", 2), ("b c", 2), ("empty", 0), ("_hidden", 1)])
+    assert_rows(listing.starting_with(b"x"), [("a",), ("_hidden",)])
+    assert listing.starting_with(b"z") is None
 
 
 def test_too_many_parts_to_sort_by_name_are_merged_in_order(spark, monkeypatch):
@@ -168,8 +187,8 @@ def test_preferred_settings_yield_to_the_users_and_do_not_linger(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    files = materialize(spark.range(3), "test").inputFiles()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    written = materialize(spark.range(3), "test").inputFiles()
+    assert written and all(shared.removeprefix("file:") in file for file in written)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
