@@ -59,7 +59,7 @@ def fit_kernel_machine(words: pa.Array, signs: np.ndarray, costs: np.ndarray, la
     significant = eigenvalues > 1e-6
     projection = eigenvectors[:, significant] / np.sqrt(eigenvalues[significant])
     points = np.column_stack([kernel_matrix(words, landmarks) @ projection, np.ones(len(words))])
-    weights = _squared_hinge_minimum(points, signs, costs)
+    weights = squared_hinge_minimum(points, signs, costs)
     return KernelMachine(landmarks, projection @ weights[:-1], float(weights[-1]))
 
 
@@ -76,6 +76,26 @@ def kernel_matrix(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     return matrix
 
 
+def squared_hinge_minimum(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimize ``|w|² + sum(costs * max(0, 1 - signs * points @ w)²)`` by Newton steps, until none gains anything."""
+
+    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
+        return weights @ weights + costs @ np.maximum(1 - margins, 0) ** 2
+
+    weights, margins = np.zeros(points.shape[1]), np.zeros(len(points))
+    while True:
+        roots = np.sqrt(costs[margins < 1])
+        scaled = points[margins < 1] * roots[:, None]
+        gram = scaled.T @ scaled + np.eye(len(weights))
+        step = np.linalg.solve(gram, scaled.T @ (signs[margins < 1] * roots)) - weights
+        gain = signs * (points @ step)
+        trials = [(weights + step / 2**halvings, margins + gain / 2**halvings) for halvings in range(10)]
+        best = min(trials, key=lambda trial: loss(*trial))
+        if loss(*best) >= loss(weights, margins) * (1 - 1e-4):
+            return best[0]
+        weights, margins = best
+
+
 def _features(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """Portions of the words with their sparse unit vectors: row within the portion, feature and value."""
     points, word_bounds = padded_code_points(words)
@@ -96,23 +116,3 @@ def _features(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray,
         rows, features = np.divmod(occurrences[distinct[:-1]] >> 3, 1 << _FEATURE_BITS)
         values = np.bincount(row_numbers(distinct), (DECAY ** np.arange(8))[occurrences & 7])
         yield slice(first, last), rows, features, values / np.sqrt(np.bincount(rows, values**2))[rows]
-
-
-def _squared_hinge_minimum(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimize ``|w|² + sum(costs * max(0, 1 - signs * points @ w)²)`` by Newton steps, until none gains anything."""
-
-    def loss(weights: np.ndarray, margins: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(1 - margins, 0) ** 2
-
-    weights, margins = np.zeros(points.shape[1]), np.zeros(len(points))
-    while True:
-        roots = np.sqrt(costs[margins < 1])
-        scaled = points[margins < 1] * roots[:, None]
-        gram = scaled.T @ scaled + np.eye(len(weights))
-        step = np.linalg.solve(gram, scaled.T @ (signs[margins < 1] * roots)) - weights
-        gain = signs * (points @ step)
-        trials = [(weights + step / 2**halvings, margins + gain / 2**halvings) for halvings in range(10)]
-        best = min(trials, key=lambda trial: loss(*trial))
-        if loss(*best) >= loss(weights, margins) * (1 - 1e-4):
-            return best[0]
-        weights, margins = best

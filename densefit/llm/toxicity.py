@@ -1,15 +1,19 @@
 """Toxicity scores from a support vector machine over the subsequence string kernel.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult doesn't drown in a long text.
 Training is multiple-instance learning (Andrews, Tsochantaridis and Hofmann, 2002): every sentence of a clean text is
 labelled clean, the worst sentence of a toxic text is labelled toxic, and each sentence takes part through its worst
 word. Choosing those words and fitting the machine alternate.
+
+A text is judged by its few worst words, so an insult doesn't drown in a long text. How much each of them counts is
+learned too: where clean texts hold a doubtful word now and then, it takes a second one to condemn a text. A word
+worse than those is enough alone.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.llm.documents import LARGE_CHUNK_BYTES, annotate, stored, whole_text
-from densefit.llm.string_kernel import KernelMachine, fit_kernel_machine
+from densefit.llm.string_kernel import KernelMachine, fit_kernel_machine, squared_hinge_minimum
 from densefit.llm.texts import (
     Texts,
     bounds_of,
@@ -40,11 +44,31 @@ MAX_WORD_BYTES = 48
 # The clean words that each round of training adds: those that the machine so far finds most toxic.
 HARD_WORDS_PER_ROUND = 1500
 SUSPICION_LENGTHS = (4, 5, 6)
+EVIDENT_ODDS = 20
+POOLED_WORDS = 3
+# A word with a lower margin is no cleaner than this, and neither is a word that a short text lacks.
+CLEAN_MARGIN = -1.0
+# A toxic word condemns a text alone if it is worse, by this lead, than all but this share of the clean texts.
+LONE_WORD_LEAD, LONE_WORD_SHARE = 0.1, 0.001
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A ``machine`` that gives words their margins, and how a text's highest margins are pooled."""
+
+    machine: KernelMachine
+    weights: np.ndarray
+    bias: float
+    lone_margin: float = 0.0
+
+    def pooled(self, highest: np.ndarray) -> np.ndarray:
+        """Per text, its weighted margins or the excess of the highest over ``lone_margin``, whichever is more."""
+        return np.maximum(highest @ self.weights + self.bias, highest[:, 0] - self.lone_margin)
 
 
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 16 << 20, seed: int = 0, **options
-) -> KernelMachine:
+) -> ToxicityModel:
     """Fit :func:`fit_sentences` with these options to a sample of the documents that ``labels`` marks ``toxic`` or not.
 
     The sample takes up to half of ``max_rows`` from each class, by a hash of ``doc_id``, and stops at ``max_bytes`` of
@@ -64,7 +88,7 @@ def train_toxicity_model(
     return fit_sentences(rows["text"].to_pylist(), rows["toxic"].to_numpy(), seed=seed, **options)
 
 
-def score_toxicity(documents: DataFrame, model: KernelMachine) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 with 0.5 on the decision boundary, and ``worst_word``, from nothing but the text.
 
     Words are reduced to their letters in lower case, and spaced-out letters are joined. Of equally bad words the first
@@ -73,11 +97,11 @@ def score_toxicity(documents: DataFrame, model: KernelMachine) -> DataFrame:
 
     def score(column: pa.Array) -> list:
         spellings, spelled, bounds = _spelled_words(column)
-        margins = model.margins(spellings)
+        margins = model.machine.margins(spellings)
         worded, worst = np.diff(bounds) > 0, np.zeros(len(column), np.int64)
         worst[worded] = _worst_words(margins, spelled, bounds)
         scores = np.zeros(len(column))
-        scores[worded] = (1 + np.tanh(margins[worst[worded]])) / 2
+        scores[worded] = (1 + np.tanh(model.pooled(_highest_margins(margins, spelled, bounds)))) / 2
         return [scores, spellings.take(pa.array(worst, mask=~worded))]
 
     return annotate(documents, "score double, worst_word string", score, LARGE_CHUNK_BYTES)
@@ -85,11 +109,11 @@ def score_toxicity(documents: DataFrame, model: KernelMachine) -> DataFrame:
 
 def fit_sentences(
     texts: Sequence[str], toxic: np.ndarray, landmarks: int = 512, cost: float = 10.0, rounds: int = 4, seed: int = 0
-) -> KernelMachine:
+) -> ToxicityModel:
     """Train on labelled sentences, or longer texts, that fit in memory.
 
     The ``landmarks`` of each round are the commonest toxic words and the hardest clean ones. Toxic words also take part
-    with a letter inserted. Without words of both classes, the machine gives every word the class that it saw.
+    with a letter inserted. Without words of both classes, the model gives every text the class that it saw.
     """
     sentences = [SENTENCE_BREAK.split(text) for text in texts]
     spellings, spelled, bounds = _spelled_words(pa.array([one for text in sentences for one in text], pa.string()))
@@ -99,7 +123,7 @@ def fit_sentences(
     is_clean_sentence = ~toxic[row_numbers(sentence_bounds)][np.diff(bounds) > 0]
     machine = KernelMachine(spellings[:0], np.zeros(0), 1.0 if is_toxic_text.any() else -1.0)
     if is_toxic_text.all() or not is_toxic_text.any():
-        return machine
+        return ToxicityModel(machine, np.zeros(POOLED_WORDS), machine.bias)
 
     random = np.random.default_rng(seed)
     margins, evident = _first_suspicion(spellings, spelled, text_bounds, toxic)
@@ -117,7 +141,15 @@ def fit_sentences(
         costs = cost * np.concatenate([np.sqrt(uses), np.sqrt(uses) / 2, np.ones(len(clean))])
         machine = fit_kernel_machine(words, signs, costs, spellings.take(chosen))
         margins = machine.margins(spellings)
-    return machine
+    return _with_pooling(machine, _highest_margins(margins, spelled, text_bounds), is_toxic_text)
+
+
+def _with_pooling(machine: KernelMachine, highest: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
+    """Complete a model by a linear machine over the highest margins of labelled texts."""
+    points = np.column_stack([highest, np.ones(len(highest))])
+    weights = squared_hinge_minimum(points, np.where(toxic, 1.0, -1.0), np.ones(len(points)))
+    lone_margin = max(0.0, float(np.quantile(highest[~toxic, 0], 1 - LONE_WORD_SHARE)) + LONE_WORD_LEAD)
+    return ToxicityModel(machine, weights[:-1], float(weights[-1]), lone_margin)
 
 
 def _spelled_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -144,10 +176,24 @@ def _spelled_words(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _worst_words(margins: np.ndarray, spelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each row with words, the first of those with the highest margin."""
-    starts, values = bounds[:-1][np.diff(bounds) > 0], margins[spelled]
+    return spelled[_first_maxima(margins[spelled], bounds)]
+
+
+def _highest_margins(margins: np.ndarray, spelled: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row with words, the margins of its ``POOLED_WORDS`` worst ones, falling."""
+    values, columns = np.maximum(margins, CLEAN_MARGIN)[spelled], []
+    for _ in range(POOLED_WORDS):
+        places = _first_maxima(values, bounds)
+        columns.append(values[places])
+        values[places] = CLEAN_MARGIN
+    return np.column_stack(columns)
+
+
+def _first_maxima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    starts = bounds[:-1][np.diff(bounds) > 0]
     row_maxima = np.repeat(np.maximum.reduceat(values, starts), np.diff(starts, append=len(values)))
     highest = np.flatnonzero(values == row_maxima)
-    return spelled[highest[np.searchsorted(highest, starts)]]
+    return highest[np.searchsorted(highest, starts)]
 
 
 def _first_suspicion(
@@ -177,9 +223,19 @@ def _first_suspicion(
         starts, run_bounds = run_starts(word_bounds, length)
         in_clean, in_toxic = holders(np.unique(run_hashes(points, length)[starts], return_inverse=True)[1], run_bounds)
         np.maximum.at(highest, row_numbers(run_bounds), np.log(in_toxic / in_clean) - prior)
-    in_clean, in_toxic = holders(np.arange(len(spellings)), np.arange(len(spellings) + 1))
-    by_chance = np.mean(toxic) ** (in_toxic / in_clean - 1)
-    return suspicion.mean(axis=0), np.flatnonzero(by_chance < 0.01 / len(spellings))
+    counts = holders(np.arange(len(spellings)), np.arange(len(spellings) + 1)) - 1
+    return suspicion.mean(axis=0), _evidently_toxic(counts, np.bincount([label for label, _ in texts]))
+
+
+def _evidently_toxic(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """From the clean and toxic texts that hold each word, and all texts: the words with far too many toxic holders.
+
+    Their odds must be ``EVIDENT_ODDS`` times the usual ones, and too unlikely by chance under the Chernoff bound.
+    """
+    expected = np.outer(totals / totals.sum(), np.maximum(counts.sum(axis=0), 1))
+    surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
+    in_clean, in_toxic = counts / totals[:, None]
+    return np.flatnonzero((in_toxic > EVIDENT_ODDS * in_clean) & (surprise > np.log(counts.shape[1])))
 
 
 def _highest(items: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:

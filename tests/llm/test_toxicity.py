@@ -50,6 +50,18 @@ def test_disguised_insults_and_one_in_a_long_text_are_caught(spark, model):
     assert rows[2].worst_word == "halfwit"
 
 
+def test_a_word_that_clean_texts_use_too_needs_a_second_but_an_insult_does_not(spark):
+    def doubtful(seed: int, count: int) -> str:
+        return sentences(seed) + ". rubbish" * count
+
+    toxic = [doubtful(i, 2 + i % 2) for i in range(80)] + [f"{sentences(i, 'dimwit')}. dimwit" for i in range(80, 240)]
+    clean = [doubtful(i, int(i < 244)) for i in range(240, 640)]
+    labels = spark.createDataFrame([(i, int(i < len(toxic))) for i in range(640)], LABELS)
+    model = train_toxicity_model(documents(spark, enumerate(toxic + clean)), labels, landmarks=96)
+    rows = scores(spark, model, [doubtful(900, 0), doubtful(901, 1), doubtful(902, 3), sentences(903, "dimwit")])
+    assert [row.score >= 0.5 for row in rows] == [False, False, True, True]
+
+
 def test_texts_without_letters_score_zero(spark, model):
     rows = scores(spark, model, [None, "", "12 ?", "é😀" * 50_000])
     assert [(row.score, row.worst_word) for row in rows[:3]] == [(0.0, None)] * 3
