@@ -7,6 +7,8 @@ whole texts would never collide with it. Windows of a few shingles do, with the
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,12 +19,24 @@ from densefit.errors import ModelTooLargeError
 from densefit.frames import MAX_MODEL_VALUES
 from densefit.llm.documents import annotate
 from densefit.llm.license_templates import standard_templates
-from densefit.llm.texts import HashIndex, bounds_of, plain_words, row_numbers, rows_at, run_hashes, run_starts, scramble
+from densefit.llm.texts import (
+    HashIndex,
+    bounds_of,
+    equal_run_bounds,
+    plain_words,
+    row_numbers,
+    rows_at,
+    run_hashes,
+    run_starts,
+    scramble,
+)
 
 SHINGLE_WORDS = 2
 # A template is indexed by the widest of these windows that it fills.
 WINDOW_WIDTHS = (10, 5, 2, 1)
 BAND_ROWS = 3
+# Where the recall would take more bands than this, they get fewer rows: it is then reached with a smaller index.
+_MANY_BANDS = 64
 _WINDOWS_AT_ONCE = 512
 
 
@@ -34,10 +48,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``notices``: each ``license`` with its ``containment``, ``first_word`` and exclusive ``end_word``, in order.
 
-    ``templates`` are pairs of license and text, by default the standard ones. A notice is a stretch of text, about as
-    long as a template, that holds at least ``min_containment`` of its shingles. The number of bands is set so that a
-    copy with that many shingles left in place is retrieved with a chance of ``recall`` or more. Of notices that mostly
-    overlap, the one with most shingles found less those missing stays; then the more complete, then the first by name.
+    ``templates`` are pairs of license and text, by default the standard ones. A notice is a stretch of text, up to half
+    as long again as a template, that holds at least ``min_containment`` of its shingles. The bands are set so that any
+    such copy, with words replaced, dropped or inserted, is retrieved with a chance of ``recall`` or more. Of notices
+    that mostly overlap, the one with most shingles found less those missing stays; then the more complete, the first
+    by name, and the shortest.
 
     A null or empty text has no notices. Rows are scanned independently, so repeated rows stay and agree.
     """
@@ -46,50 +61,73 @@ def scan_licenses(
     return annotate(documents, ddl, scanner.scan)
 
 
-def bands_for_recall(similarity: float, recall: float) -> int:
+def bands_for_recall(similarity: float, recall: float, rows: int = BAND_ROWS) -> int:
     """The fewest bands with which two windows of this Jaccard similarity collide with a chance of ``recall``."""
-    return 1 if similarity == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(similarity**BAND_ROWS)))
+    return 1 if similarity == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(similarity**rows)))
+
+
+def _longest_notice(length: int) -> int:
+    """Over how many shingles a copy of a template of this length may be spread."""
+    return length + 2 * (length // 4)
+
+
+def _least_shared(template: np.ndarray, width: int, min_containment: float) -> int:
+    """How many shingles the best window of any edited copy shares with a window of the template.
+
+    The shingles that a copy keeps are parted by gaps: lost shingles in the template, foreign ones in the text. A run
+    of ``shared`` kept ones fits both windows unless it has over ``width - shared`` gaps on one side, and there are
+    gaps to spoil only so many runs.
+    """
+    kept = max(1, math.ceil(min_containment * len(np.unique(template)) - 1e-9))
+    gaps = len(template) - kept, _longest_notice(len(template)) - kept
+    for shared in range(width, 1, -1):
+        if (kept - 1) // (shared - 1) > sum(count // (width - shared + 1) for count in gaps):
+            return shared
+    return 1
 
 
 class _WindowIndex:
     """The band keys of all windows of one width, for the templates that use that width."""
 
     def __init__(self, width: int, templates: dict[int, np.ndarray], min_containment: float, recall: float):
-        # The missing shingles can't crowd into all of a template's disjoint windows, so the best one keeps this many.
         sizes = np.array(list(map(len, templates.values())))
-        missing = np.floor((1 - min_containment) * sizes + 1e-9) // (sizes // width)
-        self.width, self.least_shared = width, max(1, width - int(missing.max()))
-        bands = bands_for_recall(self.least_shared / (2 * width - self.least_shared), recall)
-        self.salts = scramble(np.arange(bands * BAND_ROWS, dtype=np.uint64))
+        self.width = width
+        self.least_shared = min(_least_shared(own, width, min_containment) for own in templates.values())
+        similarity = self.least_shared / (2 * width - self.least_shared)
+        self.band_rows = BAND_ROWS
+        while (bands := bands_for_recall(similarity, recall, self.band_rows)) > _MANY_BANDS and self.band_rows > 1:
+            self.band_rows -= 1
+        self.salts = scramble(np.arange(bands * self.band_rows, dtype=np.uint64))
 
         starts, bounds = run_starts(bounds_of(sizes), width)
         if 2 * len(starts) * bands > MAX_MODEL_VALUES:
             raise ModelTooLargeError("the license templates are too long to copy to every task; scan them in turns")
-        rows = row_numbers(bounds)
-        self.templates, self.offsets = np.array(list(templates))[rows], starts - bounds_of(sizes)[rows]
+        self.templates = np.array(list(templates))[row_numbers(bounds)]
         keys = [keys for _, keys in self._band_keys(np.concatenate(list(templates.values())), starts)]
         self.bands, self.index = bands, HashIndex(np.concatenate(keys))
 
-    def candidates(self, shingles: np.ndarray, known_before: np.ndarray, bounds: np.ndarray) -> set[tuple[int, ...]]:
-        """Text, template and the shingle at which the template would start, for all colliding windows.
+    def candidates(self, shingles: np.ndarray, known_before: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Text, template and a range of that text's shingles, for each run of windows that collide with the template.
 
-        A window with too few shingles of any template can't be that best window, and needs no signature.
+        A window with too few shingles of any template can't be a copy's best window, and needs no signature.
         """
         starts = np.flatnonzero(known_before[self.width :] - known_before[: -self.width] >= self.least_shared)
-        found = set()
         for some, keys in self._band_keys(shingles, starts):
             own, theirs = self.index.find(keys)
-            own, theirs = np.divmod(np.unique(own // self.bands << 32 | theirs // self.bands), 1 << 32)
-            rows, origins = rows_at(bounds, some[own] + self.width - 1), some[own] - self.offsets[theirs]
-            found.update(zip(rows.tolist(), self.templates[theirs].tolist(), origins.tolist()))
-        return found
+            pairs = np.sort(self.templates[theirs // self.bands] << 32 | some[own // self.bands])
+            templates, places = np.divmod(pairs[equal_run_bounds(pairs)[:-1]], 1 << 32)
+            rows = rows_at(bounds, places + self.width - 1)
+            runs = equal_run_bounds(templates, rows, np.cumsum(places > np.roll(places, 1) + self.width))
+            first, last, places = runs[:-1], runs[1:] - 1, places - bounds[rows]
+            columns = rows[first], templates[first], places[first], places[last] + self.width
+            yield from zip(*(column.tolist() for column in columns))
 
     def _band_keys(self, shingles: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             some = starts[first : first + _WINDOWS_AT_ONCE]
             used, places = np.unique(some[:, None] + np.arange(self.width), return_inverse=True)
             signatures = scramble(shingles[used, None] ^ self.salts)[places].min(axis=1)
-            yield some, scramble(signatures).reshape(-1, BAND_ROWS).sum(axis=1)
+            yield some, scramble(signatures).reshape(-1, self.band_rows).sum(axis=1)
 
 
 class _Scanner:
@@ -101,7 +139,9 @@ class _Scanner:
             raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
         shingles = [run_hashes(hashes, SHINGLE_WORDS) for hashes in np.split(words.hashes(), words.bounds[1:])[:-1]]
         self.licenses, self.min_containment = [name for name, _ in templates], min_containment
-        self.lengths, self.sets = list(map(len, shingles)), [frozenset(own.tolist()) for own in shingles]
+        self.spans = [_longest_notice(len(own)) for own in shingles]
+        self.counts = [Counter(own.tolist()) for own in shingles]
+        self.sets = list(map(frozenset, self.counts))
         self.known = HashIndex(np.array(sorted(frozenset().union(*self.sets)), np.uint64))
 
         by_width: dict[int, dict[int, np.ndarray]] = {}
@@ -118,26 +158,47 @@ class _Scanner:
 
         verified = [set() for _ in range(len(column))]
         for index in self.indexes:
-            for row, template, origin in index.candidates(shingles, known_before, bounds):
+            for row, template, start, end in index.candidates(shingles, known_before, bounds):
                 text = shingles[bounds[row] : bounds[row + 1] - filler]
-                verified[row].update(self._verify(text, template, origin - int(bounds[row])))
+                verified[row].update(self._verify(text, template, start, end))
         return [list(map(_without_rivals, verified))]
 
-    def _verify(self, text: np.ndarray, template: int, origin: int) -> Iterator[tuple]:
-        """The match around ``origin``, if there is one, led by the values that rank it against its rivals."""
-        wanted, slack = self.sets[template], self.lengths[template] // 4
-        first = max(0, origin - slack)
-        stretch = text[first : origin + self.lengths[template] + slack].tolist()
-        found = len(wanted.intersection(stretch))
-        if found / len(wanted) >= self.min_containment:
-            places = [place for place, shingle in enumerate(stretch, first) if shingle in wanted]
-            extent = places[0], places[-1] + SHINGLE_WORDS
-            yield len(wanted) - 2 * found, -found / len(wanted), self.licenses[template], *extent
+    def _verify(self, text: np.ndarray, template: int, start: int, end: int) -> Iterator[tuple]:
+        """The matches in all stretches that touch this range, led by the values that rank them against their rivals."""
+        wanted, span = self.sets[template], self.spans[template]
+        first = max(0, start - span + 1)
+        around = text[first : end + span - 1].tolist()
+        if len(wanted.intersection(around)) / len(wanted) < self.min_containment:
+            return
+        places, shingles = zip(*(hit for hit in enumerate(around, first) if hit[1] in wanted))
+        high = 0
+        for low, place in enumerate(places):
+            reached, high = high, bisect_left(places, place + span)
+            # A stretch that reaches no further hit is only a part of the one before it.
+            if high > reached and (found := len(set(shingles[low:high]))) / len(wanted) >= self.min_containment:
+                extent = _shortest_extent(places[low:high], shingles[low:high], self.counts[template])
+                yield len(wanted) - 2 * found, -found / len(wanted), self.licenses[template], *extent
+
+
+def _shortest_extent(places: Sequence[int], shingles: Sequence[int], template: Counter) -> tuple[int, int]:
+    """Length and first word of a stretch, less the shingles at its ends that it has more often than the template."""
+    lacking = Counter(shingles) & template
+    total, low, extents = lacking.total(), 0, []
+    for place, shingle in zip(places, shingles):
+        total -= lacking[shingle] > 0
+        lacking[shingle] -= 1
+        while lacking[shingles[low]] < 0:
+            lacking[shingles[low]] += 1
+            low += 1
+        if not total:
+            extents.append((place + SHINGLE_WORDS - places[low], places[low]))
+    return min(extents)
 
 
 def _without_rivals(matches: set[tuple]) -> list[tuple]:
     notices, taken = [], set()
-    for _, negated_containment, name, first, end in sorted(matches):
+    for _, negated_containment, name, length, first in sorted(matches):
+        end = first + length
         if 2 * len(taken.intersection(range(first, end))) < end - first:
             taken.update(range(first, end))
             notices.append((name, -negated_containment, first, end))

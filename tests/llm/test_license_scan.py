@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from densefit.llm.license_scan import BAND_ROWS, bands_for_recall, scan_licenses
@@ -44,6 +46,36 @@ def test_edited_copies_match_exactly_when_their_containment_suffices(spark):
     assert 50 < expected.count([]) < 230
 
 
+def test_a_word_inserted_into_a_short_notice(spark):
+    texts = ["Licensed under the Apache Software License, Version 2.0", "Licensed under the new BSD 3-Clause License"]
+    assert notices(spark, texts) == [[("Apache-2.0", 6 / 7, 0, 9)], [("BSD-3-Clause", 5 / 6, 0, 8)]]
+
+
+def test_copies_with_inserted_words_match_exactly_when_some_stretch_holds_enough(spark):
+    # Made-up templates, and copies of them in which runs of words are inserted, some in place of a word.
+    templates = {f"size {size}": [f"t{size}w{i}" for i in range(size)] for size in (*range(5, 14), 16, 21, 41, 120)}
+    draw, texts, expected = random.Random(0), [], []
+    for name, template in [*templates.items()] * 60:
+        copy = list(template)
+        for _ in range(draw.randint(1, 1 + len(template) // 7)):
+            place = draw.randrange(len(copy))
+            copy[place : place + (draw.random() < 0.2)] = ["extra"] * draw.randint(1, 4)
+        texts.append(" ".join([prose(draw.randrange(9), 1), *copy, prose(draw.randrange(9), 2)]))
+        wanted, present = set(windows(tuple(template), 2)), windows(tuple(texts[-1].split()), 2)
+        span = len(wanted) + 2 * (len(wanted) // 4)
+        found = max(len(wanted.intersection(present[i : i + span])) for i in range(len(present)))
+        expected.append([(name, found / len(wanted))] if found / len(wanted) >= 0.8 else [])
+    found = notices(spark, texts, templates=[(name, " ".join(template)) for name, template in templates.items()])
+    assert [[notice[:2] for notice in own] for own in found] == expected
+    assert 100 < expected.count([]) < len(expected) - 100
+
+
+def test_neighboring_notices_keep_their_own_words(spark):
+    text = "Released under the MIT License. " * 2 + f"{PASSAGES['MIT']}. All rights reserved. End of the file."
+    [found] = notices(spark, [text])
+    assert found == [("MIT", 1, 0, 5), ("MIT", 1, 5, 10), ("MIT", 1, 10, 59), ("All-Rights-Reserved", 1, 59, 62)]
+
+
 @pytest.mark.parametrize("similarity", [0.5, 2 / 3, 0.9, 1.0])
 def test_the_bands_are_the_fewest_that_reach_the_recall(similarity):
     bands, miss = bands_for_recall(similarity, 0.9999), 1 - similarity**BAND_ROWS
