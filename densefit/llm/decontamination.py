@@ -1,7 +1,8 @@
-"""Test items that leaked into training text, also in edited form: found by rare n-grams, confirmed by alignment.
+"""Test items that leaked into training text, also in edited form: found by shared n-grams, confirmed by alignment.
 
-Case and punctuation are ignored. The rarer half of each item's n-grams, by word counts over the whole corpus, are its
-seeds. Tasks join their documents' n-grams to the seeds, and align the passage around each hit with the item.
+Case and punctuation are ignored. All n-grams of an item are its seeds, since an edit may spare only the common ones.
+Tasks join their documents' n-grams to the seeds, and align the passage around each hit with the item, unless it has
+too few of the item's words to reach the score.
 """
 
 from __future__ import annotations
@@ -15,18 +16,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.llm.documents import annotate, stored, text_chunks, whole_text
-from densefit.llm.texts import HashIndex, equal_run_bounds, plain_words, row_numbers, rows_at, run_hashes, run_starts
+from densefit.llm.documents import annotate, stored, whole_text
+from densefit.llm.texts import (
+    HashIndex,
+    bounds_of,
+    equal_run_bounds,
+    plain_words,
+    portions,
+    ranges,
+    row_numbers,
+    rows_at,
+    run_hashes,
+    run_starts,
+    scramble,
+)
 
 # Alignment scores per word.
 MATCH, MISMATCH, GAP = 2, -1, -1
-# An item seeds with at least so many n-grams, if it has them.
-MIN_SEEDS = 16
 # Tasks get a copy of about this much benchmark text at once. A larger benchmark is taken in turns.
 PAGE_BYTES = 1 << 22
 # The copies of one text are joined with their leaks in up to so many tasks.
 SALTS = 1 << 20
 
+# Seed hits, and the words of their passages, are handled about so many at a time.
+_ENTRIES_AT_ONCE = 1 << 17
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: int, end_word: int>>"
 
 
@@ -43,10 +56,10 @@ def find_contamination(
     A leak has the ``similarity`` of its best Smith-Waterman alignment, which is the score over that of a verbatim copy,
     and that alignment's ``first_word`` and exclusive ``end_word``; of equal ones the earliest counts. An item has
     leaked if the similarity is ``min_similarity`` or more, or the score is that of ``enough_words`` copied words. A
-    part of an item must score as ``min_words`` words do, and items of fewer than ``seed_words`` words match nothing.
+    part of an item must score as ``min_words`` words do, and a copy must keep ``seed_words`` consecutive words.
 
     Null and empty texts have and cause no leaks, and repeated items count once. Repeated documents stay and agree.
-    The corpus is read twice per page of the benchmark. With one page it is never shuffled; with more, the leaks of
+    The corpus is read once per page of the benchmark. With one page it is never shuffled; with more, the leaks of
     each are stored before the next is loaded, and joined to the documents at the end.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
@@ -55,7 +68,6 @@ def find_contamination(
     def with_leaks(rows: DataFrame, page: int) -> DataFrame:
         on_page = (F.pmod(F.xxhash64("item_id", "text"), F.lit(pages)) == page) & (F.col("text") != "")
         index = _ItemIndex(items.where(on_page).distinct().toArrow(), seed_words)
-        index.choose_seeds(_corpus_counts(documents.select(whole_text().alias("text")), index.vocabulary))
         index.require(min_similarity, min_words, enough_words)
         return annotate(rows, f"leaks {_MATCHES}", index.search)
 
@@ -106,20 +118,6 @@ def _page_by_page(rows: DataFrame, pages: int, with_leaks: Callable[[DataFrame,
     return rows.join(leaks, list(key), "left").withColumn("leaks", F.coalesce("leaks", no_leaks))
 
 
-def _corpus_counts(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """How often each of these words occurs in all texts."""
-    index, size = HashIndex(vocabulary), len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(size, np.int64)
-        for chunk in text_chunks(batches):
-            totals += np.bincount(index.find(plain_words(chunk["text"]).hashes())[1], minlength=size)
-        yield pa.record_batch({"word": np.flatnonzero(totals), "total": totals[totals > 0]})
-
-    totals = texts.mapInArrow(count, "word long, total long").groupBy("word").sum("total").toArrow()
-    return np.bincount(*(column.to_numpy() for column in totals.columns), size)
-
-
 class _ItemIndex:
     """The words and seeds of a page of items."""
 
@@ -127,24 +125,15 @@ class _ItemIndex:
         words = plain_words(items["text"].combine_chunks())
         self.item_ids, self.seed_words = items["item_id"].to_pylist(), seed_words
         self.words, self.bounds, self.lengths = words.hashes(), words.bounds, np.diff(words.bounds)
-        self.vocabulary = np.unique(self.words)
-
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        """An n-gram is as rare as its words are. Its own count would hide just the items that leaked most."""
-        starts, bounds = run_starts(self.bounds, self.seed_words)
-        grams, items = run_hashes(self.words, self.seed_words)[starts], row_numbers(bounds)
-        _, distinct = np.unique(grams + items.view(np.uint64), return_index=True)
-        starts, grams, items = starts[distinct], grams[distinct], items[distinct]
-
-        commonness = np.log1p(counts)[np.searchsorted(self.vocabulary, self.words)]
-        commonness = commonness[starts[:, None] + np.arange(self.seed_words)].mean(axis=1)
-        _, gram_numbers, holders = np.unique(grams, return_inverse=True, return_counts=True)
-        order = np.lexsort((starts, commonness + np.log(holders[gram_numbers]), items))
-        per_item = equal_run_bounds(items[order])
-        rows = row_numbers(per_item)
-        seeds = order[np.arange(len(order)) - per_item[rows] < np.maximum(np.diff(per_item) / 2, MIN_SEEDS)[rows]]
-        self.seeds, self.seed_items = HashIndex(grams[seeds]), items[seeds]
+        held, self.repeats = np.unique(self.words + row_numbers(self.bounds).view(np.uint64), return_counts=True)
+        self.held = HashIndex(scramble(held))
+
+        starts, bounds = run_starts(self.bounds, seed_words)
+        grams, items = run_hashes(self.words, seed_words)[starts], row_numbers(bounds)
+        seeds = np.sort(np.unique(grams + items.view(np.uint64), return_index=True)[1])
+        self.seeds, self.seed_items = grams[seeds], items[seeds]
         self.seed_offsets = starts[seeds] - self.bounds[items[seeds]]
+        self.known = HashIndex(np.unique(grams))
 
     def require(self, min_similarity: float, min_words: int, enough_words: int) -> None:
         """Set the score from which each item has leaked."""
@@ -164,16 +153,50 @@ class _ItemIndex:
                 best[row][item] = self.item_ids[item], similarity, offset + start, offset + end
         return [[list(leaks.values()) for leaks in best]]
 
-    def _seeded_passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _seeded_passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
         """Text, item and word range around the hits, with room for insertions. Overlapping ranges are joined."""
-        positions, seeds = self.seeds.find(run_hashes(hashes, self.seed_words))
+        for rows, items, origins in self._hits(hashes, bounds):
+            order = np.lexsort((origins, items, rows))
+            rows, items, origins = rows[order], items[order], origins[order]
+            first = np.maximum(origins - self.lengths[items], bounds[rows])
+            last = np.minimum(origins + 2 * self.lengths[items], bounds[rows + 1])
+            joined = equal_run_bounds(rows, items, np.cumsum(first > np.roll(last, 1)))
+            passages = np.stack([rows[joined[:-1]], items[joined[:-1]], first[joined[:-1]], last[joined[1:] - 1]])
+            for low, high in portions(bounds_of(passages[3] - passages[2]), _ENTRIES_AT_ONCE):
+                some = passages[:, low:high]
+                yield from some.T[self._score_limits(hashes, *some[1:]) >= self.min_scores[some[1]]].tolist()
+
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Text, item and the word at which the item would start, for all seeds found; some whole items at a time."""
+        grams = run_hashes(hashes, self.seed_words)
+        positions = self.known.find(grams)[0]
         rows = rows_at(bounds, positions)
         inside = positions + self.seed_words <= bounds[rows + 1]
-        rows, positions, seeds = rows[inside], positions[inside], seeds[inside]
-        items, origins = self.seed_items[seeds], positions - self.seed_offsets[seeds]
-        order = np.lexsort((origins, items, rows))
-        rows, items, origins = rows[order], items[order], origins[order]
-        first = np.maximum(origins - self.lengths[items], bounds[rows])
-        last = np.minimum(origins + 2 * self.lengths[items], bounds[rows + 1])
-        joined = equal_run_bounds(rows, items, np.cumsum(first > np.roll(last, 1)))
-        return zip(rows[joined[:-1]], items[joined[:-1]], first[joined[:-1]], last[joined[1:] - 1])
+        order = np.flatnonzero(inside)[np.argsort(grams[positions[inside]])]
+        rows, positions = rows[order], positions[order]
+        per_gram = equal_run_bounds(grams[positions])
+        seeds, found = HashIndex(grams[positions[per_gram[:-1]]]).find(self.seeds)
+        counts, per_item = np.diff(per_gram)[found], equal_run_bounds(self.seed_items[seeds])
+        for low, high in portions(bounds_of(counts)[per_item], _ENTRIES_AT_ONCE):
+            some = slice(per_item[low], per_item[high])
+            hits, own = ranges(per_gram[found[some]], counts[some]), np.repeat(seeds[some], counts[some])
+            yield rows[hits], self.seed_items[own], positions[hits] - self.seed_offsets[own]
+
+    def _score_limits(self, hashes: np.ndarray, items: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """For each passage, a score that no alignment with its item exceeds.
+
+        A word matches at most as often as both hold it. And between two words of the item, each word that the item
+        lacks costs a mismatch or a gap.
+        """
+        passages = row_numbers(bounds_of(last - first))
+        places, words = self.held.find(scramble(hashes[ranges(first, last - first)] + items[passages].view(np.uint64)))
+        passages = passages[places]
+        pairs, counts = np.unique(passages << 32 | words, return_counts=True)
+        matches = np.bincount(pairs >> 32, np.minimum(counts, self.repeats[pairs & 0xFFFFFFFF]), len(items))
+
+        # The running total falls so far from one passage to the next that no rise spans two of them.
+        before = np.arange(len(places))
+        totals = MATCH * (before - len(places) * passages) + max(MISMATCH, GAP) * (places - before)
+        rises = np.zeros(len(items), np.int64)
+        np.maximum.at(rises, passages, totals - np.minimum.accumulate(totals) + MATCH)
+        return np.minimum(MATCH * matches, rises)

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,34 @@ def test_an_item_that_most_documents_hold_is_still_caught(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_copy_that_keeps_only_the_common_n_grams_leaks(spark):
+    # A made-up item whose second half has a rare word in every n-gram, and a copy with just those words swapped.
+    item = [f"rare{i}" if i >= 18 and i % 3 == 0 else f"common{i}" for i in range(40)]
+    copy = ["swapped" if word.startswith("rare") else word for word in item]
+    frame = documents(spark, [(1, within_prose(" ".join(copy)))])
+    found = find_contamination(frame, spark.createDataFrame([(1, " ".join(item))], SCHEMA))
+    assert found.first().leaks == [(1, brute_force.alignment_score(item, copy) / 80, 50, 89)]
+
+
+@pytest.mark.parametrize("entries_at_once", [1 << 17, 5])
+def test_the_search_equals_aligning_every_pair_that_shares_an_n_gram(monkeypatch, entries_at_once):
+    monkeypatch.setattr(decontamination, "_ENTRIES_AT_ONCE", entries_at_once)
+    draw = np.random.default_rng(0)
+    items = [tuple(draw.choice([*"abcd"], draw.integers(16, 24))) for _ in range(20)]
+    texts = [tuple(draw.choice([*"abcd" * 3, "e"], draw.integers(14, 20))) for _ in range(150)]
+
+    def is_leak(item: tuple, text: tuple) -> bool:
+        shared = {*brute_force.windows(item, 3)} & {*brute_force.windows(text, 3)}
+        return bool(shared) and brute_force.alignment_score(item, text) >= len(item)
+
+    index = decontamination._ItemIndex(pa.table({"item_id": range(20), "text": list(map(" ".join, items))}), 3)
+    index.require(0.5, 8, 25)
+    [found] = index.search(pa.array(map(" ".join, texts)))
+    expected = [[number for number, item in enumerate(items) if is_leak(item, text)] for text in texts]
+    assert [sorted(leak[0] for leak in leaks) for leaks in found] == expected
+    assert 20 < expected.count([]) < 130
+
+
 @pytest.mark.parametrize("items", [[], [(1, "?!")]])
 def test_empty_tables(spark, items):
     benchmark = spark.createDataFrame(items, SCHEMA)
