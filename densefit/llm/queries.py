@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a data folder, with one result row per document."""
+"""Each corpus operator applied to the whole ``documents`` table of a data folder."""
 
 from __future__ import annotations
 
@@ -7,21 +7,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densefit.llm.collocations import mine_collocations
 from densefit.llm.decontamination import find_contamination
 from densefit.llm.jaccard_join import jaccard_classes
 from densefit.llm.language import identify_languages, train_language_model
 from densefit.llm.license_scan import scan_licenses
+from densefit.llm.periodic_runs import RUN_FIELDS, find_periodic_runs, most_repeated
 from densefit.llm.pieces import encode_pieces
 from densefit.llm.quality import judge_quality
 from densefit.llm.secret_scan import PATTERNS, scan_secrets
 from densefit.llm.substring_dedup import remove_repeated_words
 from densefit.llm.suffix_dedup import remove_repeated_bytes
 from densefit.llm.tables import read_corpus_table, read_documents
+from densefit.llm.token_counts import count_tokens
 from densefit.llm.toxicity import score_toxicity, train_toxicity_model
 
-# The results of two queries in DuckDB's SQL, for tables with distinct doc_ids.
+# The results of three queries in DuckDB's SQL, for tables with distinct doc_ids.
 NEAR_DUPLICATE_CLASSES_SQL = Path(__file__).with_name("near_duplicate_classes.sql").read_text(encoding="utf-8")
 REPEATED_WORDS_SQL = Path(__file__).with_name("repeated_words.sql").read_text(encoding="utf-8")
+TOP_COLLOCATIONS_SQL = Path(__file__).with_name("top_collocations.sql").read_text(encoding="utf-8")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,6 +119,30 @@ def repeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's bytes and SentencePiece tokens, and whether it overflows a context of 4,096 tokens."""
+    return count_tokens(read_documents(spark, sf_dir)).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words whose parts occur least often without each other."""
+    return mine_collocations(read_documents(spark, sf_dir))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated run, and digests of all runs and of the collapsed text."""
+    found = find_periodic_runs(documents.select("doc_id", "text")).withColumn("best", most_repeated("runs"))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[field] for field in RUN_FIELDS)))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the doc_id as text leaves this remainder. A null doc_id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -77,6 +77,11 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def coded(self) -> pa.DictionaryArray:
+        """The words as numbers in a list of the distinct ones, which unlike hashes can't collide."""
+        with_gaps = self.texts.cut(np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data)))
+        return with_gaps.take(np.arange(0, len(with_gaps), 2)).cast(pa.string()).dictionary_encode()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Short words are hashed side by side, eight bytes at a time."""
         padded = self.texts.data.tobytes() + bytes(8)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, groupby
 
 
@@ -95,3 +96,60 @@ def alignment_score(item, passage) -> int:
             paired = table[i - 1, j - 1] + (2 if a == b else -1)
             table[i, j] = max(0, paired, table[i - 1, j] - 1, table[i, j - 1] - 1)
     return max(table.values(), default=0)
+
+
+def periodic_runs(words: list[str], min_repeats: int = 4, min_words: int = 6) -> list[tuple[int, int, int]]:
+    """Start, length and smallest period of every run, by start and then period."""
+    runs = []
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for holds, places in groupby(map(str.__eq__, words, words[period:])):
+            length = len(list(places)) + period
+            if holds and length >= max(min_words, min_repeats * period):
+                stretch = words[start : start + length]
+                if not any(stretch[shorter:] == stretch[:-shorter] for shorter in range(1, period)):
+                    runs.append((start, length, period))
+            start += length - period
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def collapsed(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def run_report(doc_id: int | None, words: list[str]) -> tuple:
+    """doc_id, number of runs, the most repeated one with its exponent, and digests of all runs and the kept words."""
+    runs = periodic_runs(words)
+    best = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    described = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    listed = "".join("{},{},{}\n".format(*run) for run in runs)
+    return doc_id, len(runs), *described, sha256(listed), sha256(collapsed(words, runs))
+
+
+def phrase_counts(rows, max_words: int = 4) -> dict[str, Counter]:
+    """From pairs of lang and text: per language, how often each tuple of words occurs."""
+    counts = defaultdict(Counter)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            for size in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(windows(words, size))
+    return counts
+
+
+def collocations(rows, min_count: int, top: int) -> list[tuple]:
+    """From pairs of lang and text: lang, rank, phrase, a, l, r, n, score."""
+    result = []
+    for lang, f in phrase_counts(rows).items():
+        n = sum(count for words, count in f.items() if len(words) == 1)
+        candidates, scored = [words for words in f if len(words) > 1 and f[words] >= min_count], []
+        for words in candidates:
+            holders = [other for other in candidates if other != words and words in windows(other, len(words))]
+            if all(100 * f[other] < 80 * f[words] for other in holders):
+                cuts = [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+                scores = [2_000_000 * f[words] // sum(cut) for cut in cuts]
+                scored.append((" ".join(words), f[words], *cuts[scores.index(min(scores))], n, min(scores)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return result

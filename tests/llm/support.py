@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 CLASHING_NAMES = [
     "row_id", "row_hash", "row", "n", "anchor", "base", "spans", "kept", "digest", "root", "place", "size", "score",
     "secrets", "masked", "leaks", "more", "document", "notices", "ids", "n_tokens", "n_words", "lang_pred", "a.b c",
+    "n_bytes", "over_limit", "runs", "collapsed", "best", "block", "phrase", "count", "rank",
 ]
 SYLLABLES = {
     "aa": ["th", "er", "an", "ing", "ou", "st", "he"],

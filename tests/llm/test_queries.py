@@ -98,3 +98,13 @@ def test_license_notices(spark, data, texts):
     plain = ((doc_id, " ".join(re.findall(r"\w+", (text or "").lower()))) for doc_id, text in texts)
     expected = [(doc_id, ",".join(name for name in phrases if phrases[name] in text)) for doc_id, text in plain]
     assert_same_rows(queries.license_notices(spark, data.path).select("doc_id", "licenses"), expected)
+
+
+def test_token_counts(spark, data, texts):
+    library = sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    counts = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in texts]
+    assert_same_rows(queries.token_counts(spark, data.path), [(*row, row[-1] > 4096) for row in counts])
+
+
+def test_top_collocations(spark, data):
+    assert_matches_sql(queries.top_collocations(spark, data.path), data, queries.TOP_COLLOCATIONS_SQL)
