@@ -96,11 +96,16 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = SMALL_CHUNK_BYTES
 
 
 def map_groups(
-    rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]], ddl: str
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
+    ddl: str,
+    in_turn_by: Column | None = None,
 ) -> DataFrame:
     """Apply ``compute`` to many whole groups at a time: it gets their rows and bounds, and yields result columns.
 
     For millions of small groups, where a call per group would cost more than the work. The caller bounds their size.
+    Groups too few to spread evenly by hash can be dealt to the tasks in turn, by a number that follows from the key.
     """
     schema = arrow_schema(ddl)
 
@@ -111,7 +116,11 @@ def map_groups(
 
     # An explicit count keeps Spark from merging partitions that are small in bytes but heavy in work.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key).mapInArrow(grouped, ddl)
+    if in_turn_by is None:
+        dealt = rows.repartition(partitions, key)
+    else:
+        dealt = rows.repartitionById(partitions, in_turn_by.cast("int"))
+    return dealt.sortWithinPartitions(key).mapInArrow(grouped, ddl)
 
 
 def _chunk_rows(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:

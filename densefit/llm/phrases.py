@@ -6,15 +6,15 @@ Nearly all sequences are rare, so none is spelled out before it is known to be f
 2. A prefix polynomial gives the fingerprint of every sequence in a block. Occurrences with equal fingerprints are
    compared word by word, and those that agree become one *entry*: a fingerprint, a count and a pointer to one of them.
 3. A shuffle adds the counts per fingerprint, and the entries of the frequent ones go back to their blocks.
-4. There the pointers are followed, and the counts are added once more, now per actual text.
+4. There the pointers are followed, and a second shuffle adds the counts once more, now per actual text.
 
 A collision can only send a rare sequence on to the last step, which drops it. So the result never depends on a hash.
+Entries travel packed, in one row per block and *shard* of fingerprints. Only a frequent phrase gets a row of its own.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import pairwise
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.llm.documents import map_groups, stored, text_chunks, whole_text
-from densefit.llm.texts import Texts, bounds_of, equal_run_bounds, scramble
+from densefit.llm.texts import Texts, bounds_of, equal_run_bounds, ranges, scramble
 
 # No phrase reaches across one of these bytes. Spaces and tabs only end a word.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -47,8 +47,9 @@ ENTRIES_PER_SHARD = 1 << 21
 BASE = 0x9E3779B97F4A7C15
 
 BLOCKS_SCHEMA = "lang string, n long, vocabulary binary, codes binary"
-POINTERS_SCHEMA = "block long, places binary, counts binary"
-ENTRIES_SCHEMA = f"shard long, {POINTERS_SCHEMA}, fingerprints binary"
+POINTERS_SCHEMA = "shard long, block long, places binary, counts binary"
+ENTRIES_SCHEMA = f"{POINTERS_SCHEMA}, fingerprints binary"
+SPELLED_SCHEMA = "shard long, lang string, lines string, counts binary"
 PHRASES_SCHEMA = "lang string, phrase string, count long"
 
 
@@ -75,19 +76,24 @@ def count_phrases(documents: DataFrame, min_count: int = 30, max_words: int = 4)
 
     n_words = blocks.agg(F.sum("n")).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(n_words / ENTRIES_PER_SHARD), 4 * partitions)
+    shards = partitions * (n_words // (partitions * ENTRIES_PER_SHARD) + 1)
+
+    def per_shard(rows: DataFrame, keep: Callable, ddl: str) -> DataFrame:
+        def each_shard(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[list]:
+            return (keep(batch[first:last], min_count) for first, last in pairwise(bounds))
+
+        return map_groups(rows, "shard", each_shard, ddl, in_turn_by=F.col("shard"))
 
     # One length at a time, so that only its shuffle files take up the disks.
-    def frequent_of(size: int) -> DataFrame:
+    def pointers_of(size: int) -> DataFrame:
         entries = blocks.mapInArrow(partial(_list_entries, size=size, shards=shards), ENTRIES_SCHEMA)
-        frequent = map_groups(entries, "shard", partial(_keep_frequent, min_count=min_count), POINTERS_SCHEMA)
+        frequent = per_shard(entries, _frequent_entries, POINTERS_SCHEMA)
         return stored(frequent, "phrase-pointers").withColumn("size", F.lit(size))
 
-    pointers = reduce(DataFrame.union, map(frequent_of, range(1, max_words + 1)))
-    by_block = [rows.repartition(partitions, "block").groupBy("block") for rows in (blocks, pointers)]
-    spelled = by_block[0].cogroup(by_block[1]).applyInArrow(_spell, PHRASES_SCHEMA)
-    counted = spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    phrases = stored(counted.where(F.col("count") >= min_count), "phrases")
+    pointers = reduce(DataFrame.union, map(pointers_of, range(1, max_words + 1)))
+    with_pointers, written_by = blocks.unionByName(pointers, allowMissingColumns=True), F.shiftright("block", 33)
+    spelled = map_groups(with_pointers, "block", _spell, SPELLED_SCHEMA, in_turn_by=written_by)
+    phrases = stored(per_shard(spelled, _frequent_phrases, PHRASES_SCHEMA), "phrases")
     return PhraseCounts(phrases, blocks.groupBy("lang").agg(F.sum("n").alias("n")))
 
 
@@ -121,13 +127,13 @@ class _Block:
         return cls(lang, coded.dictionary, coded.indices.to_numpy(), is_last[1:])
 
     @classmethod
-    def of_row(cls, rows: pa.RecordBatch | pa.Table, row: int) -> _Block:
+    def of_row(cls, rows: pa.RecordBatch, row: int) -> _Block:
         codes = np.frombuffer(rows["codes"][row].as_buffer(), "<i4")
         vocabulary = pc.split_pattern(rows["vocabulary"][row], " ").values.cast(pa.string())
         return cls(rows["lang"][row].as_py(), vocabulary, codes >> 1, (codes & 1).astype(bool))
 
     def to_row(self) -> pa.RecordBatch:
-        vocabulary = pc.binary_join(pa.ListArray.from_arrays([0, len(self.vocabulary)], self.vocabulary), " ")
+        vocabulary = _joined(self.vocabulary, [0, len(self.vocabulary)], " ")
         codes = (self.words << 1 | self.is_last).astype("<i4").tobytes()
         content = {"vocabulary": vocabulary.cast(pa.binary()), "codes": [codes]}
         return pa.record_batch({"lang": [self.lang], "n": [len(self.words)]} | content)
@@ -157,9 +163,8 @@ class _Block:
         places = places[bounds[:-1]]
         return prints[places], places, np.diff(bounds)
 
-    def phrases_at(self, places: np.ndarray, size: int) -> pa.Array:
-        words = (self.vocabulary.take(self.words[offset:][places]) for offset in range(size))
-        return pc.binary_join_element_wise(*words, " ")
+    def phrases_at(self, places: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        return _joined(self.vocabulary.take(self.words[ranges(places, sizes)]), bounds_of(sizes), " ")
 
 
 def _encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,28 +194,45 @@ def _list_entries(batches: Iterator[pa.RecordBatch], size: int, shards: int) ->
             yield pa.record_batch(keys | {name: _pack(values, bounds) for name, values in entries.items()})
 
 
-def _keep_frequent(rows: pa.RecordBatch, shard_bounds: np.ndarray, min_count: int) -> Iterator[list]:
-    for first, last in pairwise(shard_bounds):
-        shard = rows[first:last]
-        prints, places, counts = (_unpack(shard[name]) for name in ("fingerprints", "places", "counts"))
-        keys = prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64)
-        keys.sort()
-        order, groups = keys.astype(np.uint32), equal_run_bounds(keys >> 32)
-        totals = np.diff(bounds_of(counts[order])[groups])
-        kept = np.sort(order[np.repeat(totals >= min_count, np.diff(groups))])
-        bounds = np.searchsorted(kept, Texts.of(shard["counts"]).bounds // 4)
-        columns = shard["block"], _pack(places[kept], bounds), _pack(counts[kept], bounds)
-        yield [column.filter(np.diff(bounds) > 0) for column in columns]
-
-
-def _spell(blocks: pa.Table, pointers: pa.Table) -> pa.Table:
-    block, phrases, counts = _Block.of_row(blocks, 0), [], []
-    for size in pc.unique(pointers["size"]).to_pylist():
-        own = pointers.filter(pc.equal(pointers["size"], size))
-        phrases.append(block.phrases_at(_unpack(own["places"].combine_chunks()), size))
-        counts.append(_unpack(own["counts"].combine_chunks()).astype(np.int64))
-    phrases, counts = pa.chunked_array(phrases, pa.string()), pa.chunked_array(counts, pa.int64())
-    return pa.table({"lang": pa.repeat(block.lang, len(counts)), "phrase": phrases, "count": counts})
+def _frequent_entries(shard: pa.RecordBatch, min_count: int) -> list:
+    """The rows of a shard with just the entries whose fingerprint occurs often enough."""
+    prints, places, counts = (_unpack(shard[name]) for name in ("fingerprints", "places", "counts"))
+    keys = prints.astype(np.uint64) << 32 | np.arange(len(prints), dtype=np.uint64)
+    keys.sort()
+    order, groups = keys.astype(np.uint32), equal_run_bounds(keys >> 32)
+    totals = np.diff(bounds_of(counts[order])[groups])
+    kept = np.sort(order[np.repeat(totals >= min_count, np.diff(groups))])
+    bounds = np.searchsorted(kept, _entry_bounds(shard))
+    columns = shard["shard"], shard["block"], _pack(places[kept], bounds), _pack(counts[kept], bounds)
+    return [column.filter(np.diff(bounds) > 0) for column in columns]
+
+
+def _spell(rows: pa.RecordBatch, block_bounds: np.ndarray) -> Iterator[list]:
+    """For each block and shard, the phrases at its pointers as lines of text."""
+    for first, last in pairwise(block_bounds):
+        own = rows[first:last].sort_by("shard")
+        block, pointers = _Block.of_row(own, len(own) - 1), own[:-1]
+        bounds, shards = _entry_bounds(pointers), equal_run_bounds(pointers["shard"].to_numpy())
+        phrases = block.phrases_at(_unpack(pointers["places"]), pointers["size"].to_numpy().repeat(np.diff(bounds)))
+        lines, counts = _joined(phrases, bounds[shards], "\n"), _pack(_unpack(pointers["counts"]), bounds[shards])
+        yield [pointers["shard"].take(shards[:-1]), pa.repeat(block.lang, len(lines)), lines, counts]
+
+
+def _frequent_phrases(shard: pa.RecordBatch, min_count: int) -> list:
+    lines = pc.split_pattern(shard["lines"], "\n")
+    langs, counts = shard["lang"].take(lines.value_parent_indices()), _unpack(shard["counts"]).astype(np.int64)
+    entries = pa.table({"lang": langs, "phrase": lines.flatten(), "count": counts})
+    totals = entries.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+    frequent = totals.filter(pc.greater_equal(totals["count_sum"], min_count))
+    return [frequent[name].combine_chunks() for name in ("lang", "phrase", "count_sum")]
+
+
+def _entry_bounds(rows: pa.RecordBatch) -> np.ndarray:
+    return bounds_of(pc.binary_length(rows["counts"]).to_numpy() // 4)
+
+
+def _joined(strings: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(np.asarray(bounds, np.int32), strings), separator)
 
 
 def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
