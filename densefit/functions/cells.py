@@ -21,6 +21,7 @@ from densefit.functions.nearest import (
     nearest_centers,
     paired_distances,
     sums_by_label,
+    sums_by_nearest,
 )
 
 # From this many centers on, grouping them into cells beats measuring every one.
@@ -37,6 +38,31 @@ def center_search(centers: np.ndarray) -> Callable[..., tuple[np.ndarray, np.nda
     return partial(nearest_centers, centers=centers)
 
 
+def summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``sums_by_nearest`` for fixed center sets. In large ones, most centers are never measured."""
+    k = stack.shape[1]
+    if k < MIN_CENTERS_FOR_CELLS:
+        return partial(sums_by_nearest, center_sets=stack)
+    searches = [center_search(centers) for centers in stack]
+    return lambda points: np.stack([sums_by_label(points, find(points, count=1)[0][:, 0], k) for find in searches])
+
+
+class Shortlists:
+    """The ``numbers`` and ``distances`` of each point's nearest centers among those it was offered so far."""
+
+    def __init__(self, points: np.ndarray, count: int):
+        self._points, self._count = points, count
+        self.numbers = np.full((len(points), count), np.iinfo(np.int64).max)
+        self.distances = np.full((len(points), count), np.inf)
+
+    def offer(self, rows: np.ndarray, centers: np.ndarray, numbers: np.ndarray) -> None:
+        """Compare some of the points with centers that come in the order of their numbers."""
+        picks, found = nearest_centers(self._points[rows], centers, min(self._count, len(numbers)))
+        picks, found = np.hstack([self.numbers[rows], numbers[picks]]), np.hstack([self.distances[rows], found])
+        best = np.lexsort((picks, found))[:, : self._count]
+        self.numbers[rows], self.distances[rows] = (np.take_along_axis(values, best, 1) for values in (picks, found))
+
+
 class CenterCells:
     """A center set grouped into cells. It is built once and then travels with the tasks."""
 
@@ -46,7 +72,7 @@ class CenterCells:
         shifted = centers[numbers] - self._origin
         self._pivots, cell_of = _cluster(shifted, max(math.isqrt(len(numbers) // 3), 1))
         members = [rows for _, rows in positions_by_label(cell_of)]
-        self._cells = [(numbers[rows], centers[numbers[rows]]) for rows in members]
+        self._cells = [(centers[numbers[rows]], numbers[rows]) for rows in members]
         self._extent = np.square(shifted).sum(axis=1).max()
 
         # lean[h, c]: by how much, at least, a center of cell c is nearer to its own pivot than to pivot h.
@@ -55,30 +81,21 @@ class CenterCells:
 
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """What ``nearest_centers`` gives for the whole center set."""
-        numbers = np.full((len(points), count), np.iinfo(np.int32).max, dtype=np.int32)
-        distances = np.full((len(points), count), np.inf)
-
-        def open_cell(cell: int, rows: np.ndarray) -> None:
-            members, centers = self._cells[cell]
-            picks, found = nearest_centers(points[rows], centers, min(count, len(members)))
-            picks, found = np.hstack([numbers[rows], members[picks]]), np.hstack([distances[rows], found])
-            best = np.lexsort((picks, found))[:, :count]
-            numbers[rows], distances[rows] = np.take_along_axis(picks, best, 1), np.take_along_axis(found, best, 1)
-
+        best = Shortlists(points, count)
         with np.errstate(over="ignore", invalid="ignore"):
             shifted = points - self._origin
             scores = self._scores(shifted)
             home = scores.argmin(axis=1)
             for cell, rows in positions_by_label(home):
-                open_cell(cell, rows)
+                best.offer(rows, *self._cells[cell])
 
             error = SCORE_ERROR * (np.square(shifted).sum(axis=1) + self._extent)
             separation = scores - (scores.min(axis=1) + error)[:, None] + self._lean[home]
-            within_reach = ~(separation > 2 * self._gaps[home] * distances[:, -1:])
+            within_reach = ~(separation > 2 * self._gaps[home] * best.distances[:, -1:])
         within_reach[np.arange(len(points)), home] = False
         for cell in np.flatnonzero(within_reach.any(axis=0)):
-            open_cell(cell, np.flatnonzero(within_reach[:, cell]))
-        return numbers, distances
+            best.offer(np.flatnonzero(within_reach[:, cell]), *self._cells[cell])
+        return best.numbers.astype(np.int32), best.distances
 
     def _least_lean(self, members: np.ndarray, cell: int) -> np.ndarray:
         chunks = np.array_split(members, math.ceil(len(members) / CENTERS_PER_CHUNK))

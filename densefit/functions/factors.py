@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from densefit.functions.matrices import group_rows, to_vectors
+from densefit.functions.matrices import group_rows, positions_by_label, to_vectors
 
 # A column is dependent on others if, scaled to length 1, it lies within this distance of their span.
 RANK_TOLERANCE = 1e-11
@@ -36,16 +36,20 @@ class Solution(NamedTuple):
 
 
 def reduce_stacks(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], width: int
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], width: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Merge the stacks of equal keys in bounded memory. Input sorted by key gives one stack per key."""
+    """Merge the stacks of equal keys in bounded memory. Input sorted by key gives one stack per key.
+
+    Without a ``width``, stacks may differ in it, and the first key is their number of features.
+    """
     held: list[pa.Table] = []
     for batch in batches:
         if "origin" not in batch.column_names:
             # Spark is many times slower at sending a column of null lists than at sending the samples.
             batch = batch.append_column("origin", pa.nulls(batch.num_rows, pa.list_(pa.float64())))
         if batch.num_rows:
-            merged = _merge(pa.concat_tables([*held, pa.table(batch)], promote_options="permissive"), keys, width)
+            stacks = pa.concat_tables([*held, pa.table(batch)], promote_options="permissive")
+            merged = _merge(stacks, keys, width) if width else _merge_uneven(stacks, keys)
             if merged.nbytes > MAX_HELD_BYTES:
                 yield from merged[:-1].to_batches()
                 merged = merged[-1:]
@@ -129,6 +133,11 @@ def _squares_beyond_noise(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return np.where(squares > RANK_TOLERANCE**2 * np.square(whole).sum(axis=-1), squares, 0.0)
 
 
+def _merge_uneven(table: pa.Table, keys: Sequence[str]) -> pa.Table:
+    by_dim = positions_by_label(table[keys[0]].to_numpy())
+    return pa.concat_tables(_merge(table.take(rows), keys, dim + 2) for dim, rows in by_dim).combine_chunks()
+
+
 def _merge(table: pa.Table, keys: Sequence[str], width: int) -> pa.Table:
     order, bounds = group_rows(table, keys)
     stacks = table["factor"].take(order).combine_chunks()

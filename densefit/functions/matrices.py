@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence, Sized
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 from densefit.errors import InvalidInputError
 
+BLOCKS_SCHEMA = "tag long, n long, block binary"
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int) -> np.ndarray:
     """A list column as a matrix with one row per vector. Fails unless each holds ``dim`` finite values."""
@@ -26,6 +28,42 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * dim, matrix.ravel())
 
 
+def with_nulls_of(column: pa.Array, results: pa.Array) -> pa.Array:
+    """Results for the entries of a column that aren't null, with nulls put back between them."""
+    present = column.is_valid().to_numpy(zero_copy_only=False)
+    return results.take(pa.array(np.cumsum(present) - 1, mask=~present))
+
+
+def to_block(matrix: np.ndarray, tag: int = 0, n: int | None = None) -> pa.RecordBatch:
+    """A matrix as one row of ``BLOCKS_SCHEMA``. It stands for ``n`` vectors, by default one per row."""
+    return pa.record_batch({"tag": [tag], "n": [len(matrix) if n is None else n], "block": [matrix.tobytes()]})
+
+
+def from_blocks(batches: Iterable[pa.RecordBatch], dim: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The matrices that :func:`to_block` packed, with their tags and without a copy."""
+    for batch in batches:
+        for block, tag in zip(batch["block"], batch["tag"].to_pylist()):
+            yield np.frombuffer(block.as_buffer()).reshape(-1, dim), tag
+
+
+def split_ids(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and the 64-bit ids that ``vectors.with_id`` has put together."""
+    return rows[:, :-2], rows[:, -2].astype(np.int64) << 32 | rows[:, -1].astype(np.int64)
+
+
+def gathered(parts: Iterable[Sized], rows: int) -> Iterator[list]:
+    """Consecutive batches or matrices that aren't empty, in lists that end once they have so many rows."""
+    held, size = [], 0
+    for part in filter(len, parts):
+        held.append(part)
+        size += len(part)
+        if size >= rows:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def group_rows(table: pa.Table, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Row positions arranged group after group, and the bounds of each group among them.
 

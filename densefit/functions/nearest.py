@@ -23,7 +23,8 @@ SCORE_ERROR = 1e-10
 # A squared distance below this share of those lengths has lost too many digits to be taken from a score.
 CANCELLED = 1e-5
 
-UNREACHABLE_SCORE = np.finfo(np.float64).max / 4
+FARTHEST = np.finfo(np.float64).max
+UNREACHABLE_SCORE = FARTHEST / 4
 
 
 def live_clusters(centers: np.ndarray) -> np.ndarray:
@@ -74,14 +75,11 @@ def sums_by_nearest(points: np.ndarray, center_sets: np.ndarray) -> np.ndarray:
         for chunk in _chunks(len(points), k * sets):
             scores = (weights @ lifted[chunk].T).reshape(k, sets, -1)
             members = ~(scores > _reach(scores.min(axis=0), norms[chunk]))
+            if np.count_nonzero(members) > members[0].size:
+                _decide_close_calls(members, points[chunk], center_sets)
             np.copyto(scores, members)
             sums += scores.reshape(k * sets, -1) @ counted[chunk]
-    sums = sums.reshape(k, sets, dim + 1).swapaxes(0, 1)
-
-    # A close call was counted for each of its contenders.
-    for number in np.flatnonzero(sums[:, :, -1].sum(axis=1) != len(points)):
-        sums[number] = sums_by_label(points, nearest_center(points, center_sets[number])[0], k)
-    return sums
+    return sums.reshape(k, sets, dim + 1).swapaxes(0, 1)
 
 
 def distance_totals(points: np.ndarray, center_sets: np.ndarray) -> np.ndarray:
@@ -119,6 +117,15 @@ def _pick(scores: np.ndarray, norms: np.ndarray, points: np.ndarray, centers: np
     return picks[:, :count]
 
 
+def _decide_close_calls(members: np.ndarray, points: np.ndarray, center_sets: np.ndarray) -> None:
+    """Where ``(k, sets, points)`` flags give a point to several centers of a set, leave it to the nearest."""
+    number, row = np.nonzero(members.sum(axis=0) > 1)
+    center, call = np.nonzero(members[:, number, row] & ~np.isnan(center_sets[number, :, 0]).T)
+    apart = np.full((len(members), len(row)), np.inf)
+    apart[center, call] = paired_distances(points[row[call]], center_sets[number[call], center]).clip(max=FARTHEST)
+    members[:, number, row] = np.arange(len(members))[:, None] == apart.argmin(axis=0)
+
+
 def _scoring_terms(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Two matrices whose product is ``|x - c|² - |x|²``, and ``|x|²``, seen from amid the centers."""
     dropped = np.isnan(centers[:, 0])

@@ -46,6 +46,20 @@ def vector_status(vector: Column | str, dim: int) -> Column:
     )
 
 
+def checked_vector(vector: str, dim: int, strict: bool) -> Column:
+    """The vector if it is valid. Any other fails the job with its fault if ``strict``, and else becomes null."""
+    fault = F.format_string("bad point (%s): %s", vector_status(vector, dim), F.col(vector).cast("string"))
+    checked = F.when(is_valid_vector(vector, dim), F.col(vector))
+    return checked.otherwise(F.raise_error(fault)) if strict else checked
+
+
+def with_id(vector: Column | str, id_col: Column | str) -> Column:
+    """The vector followed by the two halves of a 64-bit id, each of which a double holds exactly."""
+    whole = as_column(id_col).cast("long")
+    halves = F.array(F.shiftright(whole, 32), whole.bitwiseAND((1 << 32) - 1))
+    return F.concat(as_column(vector).cast("array<double>"), halves.cast("array<double>"))
+
+
 def components(vector: Column | str, dim: int, prefix: str = "c") -> list[Column]:
     """One scalar column per position, named ``c0``, ``c1``, ...; null where the vector has no such value."""
     return [F.get(vector, position).alias(f"{prefix}{position}") for position in range(dim)]

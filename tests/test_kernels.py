@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from densefit.errors import InvalidInputError
-from densefit.functions import factors
+from densefit.functions import factors, point_tree
 from densefit.functions.cells import CenterCells
 from densefit.functions.matrices import group_rows, to_matrix, to_vectors
 from densefit.functions.nearest import distance_totals, nearest_centers, sums_by_label, sums_by_nearest
@@ -54,6 +54,22 @@ def test_sums_of_many_runs_agree_with_labeling_each(points, centers, offset, sca
         assert found == pytest.approx([nearest.sum(), (nearest**2).sum()], rel=1e-10, abs=0)
 
 
+@thorough
+@given(lattice(1, 60), lattice(12, 12), offsets, scales, st.integers(2, 4))
+def test_a_tree_gives_the_sums_of_labeling_each_point(points, centers, offset, scale, k):
+    points, stack = points * scale + offset, (centers * scale + offset).reshape(-1, k, 3)
+    stack[1, 0] = np.nan
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(point_tree, "LEAF_POINTS_PER_DIM", 1)
+        patch.setattr(point_tree, "MIN_DISTANCES_TO_DESCEND", 0)
+        tree = point_tree.PointTree.of(points)
+        sums = tree.from_matrix(tree.to_matrix(), len(tree.cells)).sums_by_nearest(stack)
+    for found, own in zip(sums, stack):
+        expected = sums_by_label(points, brute.distances(points, own).argmin(axis=1), k)
+        assert (found[:, -1] == expected[:, -1]).all()
+        assert found == pytest.approx(expected, rel=1e-12, abs=1e-12 * scale)
+
+
 @pytest.mark.filterwarnings("ignore:overflow:RuntimeWarning:tests.brute_force")
 def test_searches_survive_dropped_centers_far_outliers_and_overflow():
     random = np.random.default_rng(0)
@@ -61,6 +77,8 @@ def test_searches_survive_dropped_centers_far_outliers_and_overflow():
     points[:2], centers[5], centers[7], centers[9] = [[1e200] * 5, [-1e12] * 5], np.nan, 1e9, centers[8]
     assert_nearest(nearest_centers(points, centers, 2), points, centers, 2)
     assert_nearest(CenterCells(centers).nearest(points, 2), points, centers, 2)
+    counts = np.bincount(brute.distances(points, centers).argmin(axis=1), minlength=len(centers))
+    assert (point_tree.PointTree.of(points).sums_by_nearest(centers[None])[0, :, -1] == counts).all()
 
 
 midpoints = st.integers(-(10**6), 10**6).map(lambda units: (units + 0.5) / 10**4)
