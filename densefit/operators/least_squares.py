@@ -15,13 +15,19 @@ from densefit.functions.matrices import to_vectors
 from densefit.functions.randomness import uniform
 from densefit.functions.vectors import dot
 from densefit.operators.summaries import LeastSquaresFit, keyed_schema, summarize, summary_table
+from densefit.operators.wide_least_squares import fit_by_panels
 from densefit.sources.workspace import materialize
 
+# Beyond this many features, a square factor outgrows 2 MiB and travels in strips instead.
+MAX_DIM_OF_SQUARE_FACTOR = 510
+
 GROUP_FIT_COLUMNS = "n long, status string, weights array<double>, intercept double, sse double, r2 double"
 
 
 def fit_multiple_ols(samples: DataFrame, dim: int, fit_intercept: bool = False) -> LeastSquaresFit:
     """Minimize Σ(prediction − label)² over the valid samples. Fails if the minimum isn't unique."""
+    if dim > MAX_DIM_OF_SQUARE_FACTOR:
+        return fit_by_panels(samples, dim, fit_intercept).or_fail()
     return summarize(samples, dim).fit(fit_intercept).or_fail()
 
 
