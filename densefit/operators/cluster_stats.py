@@ -28,6 +28,12 @@ def cluster_totals(
     return assigned.groupBy(*by, "cluster_no").agg(*totals, *also)
 
 
+def cluster_costs(assigned: DataFrame, dim: int) -> DataFrame:
+    """Per cluster, ``n_points`` and their ``cost``: the sum of their squared distances to their mean, from one pass."""
+    variance = F.aggregate(per_position(F.var_pop, "features", dim), F.lit(0.0), lambda total, own: total + own)
+    return assigned.groupBy("cluster_no").agg(F.count("*").alias("n_points"), (F.count("*") * variance).alias("cost"))
+
+
 def update_centers(assigned: DataFrame, centers: DataFrame, dim: int) -> DataFrame:
     """For each given center, ``n_points``, ``total`` and the new ``center``, which is null without points."""
     totals = centers.select("cluster_no").join(cluster_totals(assigned, dim), "cluster_no", "left")

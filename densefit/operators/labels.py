@@ -20,7 +20,10 @@ def latest_labels(log: DataFrame, id_col: str = "id", time_col: str = "assigned_
 def attach_assignments(
     points: DataFrame, assignments: DataFrame, id_col: str = "id", how: str = "inner"
 ) -> DataFrame:
-    """Pair each point with its one stored ``cluster_no``. ``how`` says what becomes of unpaired rows."""
+    """Pair each point with its one stored ``cluster_no``. ``how`` says what becomes of unpaired rows.
+
+    Points from a ``BucketedStore`` stay where they are, and with labels from the same store nothing is shuffled at all.
+    """
     return points.join(assignments.select(id_col, "cluster_no"), id_col, how)
 
 
