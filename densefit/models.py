@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -78,6 +78,10 @@ class KMeansModel:
         shift = float(paired_distances(centers, self.centers)[sizes > 0].max(initial=0.0))
         return KMeansModel(centers, self.centers, sizes.astype(np.int64), self.rounds + 1, shift, shift <= tol)
 
+    def unmoved(self) -> KMeansModel:
+        """The state after a round that changed no label. The same members have the same means, in whatever order."""
+        return replace(self, assigned_by=self.centers, rounds=self.rounds + 1, max_shift=0.0, converged=True)
+
     def is_finished(self, max_iter: int) -> bool:
         return self.converged or self.rounds >= max_iter
 

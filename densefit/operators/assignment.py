@@ -1,8 +1,9 @@
 """Matching points with their nearest centers.
 
 Distances are Euclidean and ties go to the lowest ``cluster_no``. The centers, whose size is checked, travel
-with the tasks, so the points are never shuffled and streams can be assigned too. Tasks read a larger table of
-centers page by page. ``centers`` is a table of ``cluster_no`` and ``center``, or a matrix with one row per cluster.
+with the tasks, so the points are never shuffled and streams can be assigned too. A larger table of centers is
+joined by :mod:`densefit.operators.neighbors`, which gives the same rows in another order. ``centers`` is a table of
+``cluster_no`` and ``center``, or a matrix with one row per cluster.
 """
 
 from __future__ import annotations
@@ -14,23 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.errors import InvalidInputError, ModelTooLargeError
+from densefit.errors import InvalidInputError
 from densefit.frames import local_frame, max_model_rows
 from densefit.functions.cells import center_search
 from densefit.functions.columns import computed_once
-from densefit.functions.matrices import to_matrix
+from densefit.functions.matrices import to_matrix, with_nulls_of
 from densefit.functions.nearest import live_clusters
-from densefit.functions.vectors import is_valid_vector, vector_status
+from densefit.functions.vectors import checked_vector, is_valid_vector
 from densefit.models import center_dimension, center_matrix
-from densefit.sources.files import locate, qualify, read_whole, write_whole
-from densefit.sources.workspace import new_folder
+from densefit.operators.neighbors import nearest_neighbors
 
 # The columns for the number and the distance of the nearest center, and of the runner-up.
 PLACES = [("cluster_no", "distance"), ("second_no", "second_distance")]
 
-# The coordinates (64 MiB) that a task gathers before it goes through all pages of centers.
-VALUES_PER_PAGE_READ = 1 << 23
-
 Centers = DataFrame | np.ndarray
 
 
@@ -47,12 +44,12 @@ def assign_two_nearest(points: DataFrame, centers: Centers, strict: bool = True)
     return _assign(points, centers, strict, count=2)
 
 
-def fetched_if_small(centers: Centers, dim: int | None = None) -> Centers:
-    """The centers as a matrix if every task can hold a copy, and otherwise still as a table."""
-    try:
-        return center_matrix(centers, dim)
-    except ModelTooLargeError:
-        return centers
+def fetched_if_small(centers: Centers) -> Centers:
+    """The centers as a matrix if every task can hold a copy. Otherwise they stay a table, and none is fetched."""
+    if not isinstance(centers, DataFrame):
+        return center_matrix(centers)
+    last, dim = centers.agg(F.greatest(F.count("*") - 1, F.max("cluster_no")), F.max(F.array_size("center"))).first()
+    return centers if dim and last >= max_model_rows(dim) else center_matrix(centers, dim)
 
 
 def point_errors(points: DataFrame, centers: Centers, strict: bool = True) -> DataFrame:
@@ -100,75 +97,45 @@ def compare_center_sets(points: DataFrame, center_sets: Mapping[str, np.ndarray]
 
 
 def _assign(points: DataFrame, centers: Centers, strict: bool, count: int) -> DataFrame:
-    centers = fetched_if_small(centers)
+    centers, places = fetched_if_small(centers), PLACES[:count]
     if isinstance(centers, DataFrame):
-        pages = _CenterPages(centers)
-        search, dim, available = pages.nearest, pages.dim, pages.count
-        rows_at_once = VALUES_PER_PAGE_READ // dim
-    else:
-        search, dim, available = center_search(centers), centers.shape[1], len(live_clusters(centers))
-        rows_at_once = 1
-    if available < count:
-        raise InvalidInputError(f"there are fewer than {count} centers")
-    places = PLACES[:count]
+        return _assign_by_join(points, centers, strict, count)
+    search, dim = center_search(centers), centers.shape[1]
+    _require_centers(len(live_clusters(centers)), count)
 
     @F.arrow_udf(", ".join(f"{number} int, {distance} double" for number, distance in places))
-    def nearest(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features in _joined(columns, rows_at_once):
-            numbers, distances = search(to_matrix(features.drop_null(), dim), count=count)
-            fields = {}
-            for place, (number, distance) in enumerate(places):
-                fields |= {number: numbers[:, place], distance: distances[:, place]}
-            present = features.is_valid().to_numpy(zero_copy_only=False)
-            yield pa.record_batch(fields).to_struct_array().take(pa.array(np.cumsum(present) - 1, mask=~present))
-
-    fault = F.format_string("bad point (%s): %s", vector_status("features", dim), F.col("features").cast("string"))
-    checked = F.when(is_valid_vector("features", dim), F.col("features"))
-    checked = checked.otherwise(F.raise_error(fault)) if strict else checked
-    found = points.withColumn("_nearest", computed_once(nearest(checked)))
+    def nearest(features: pa.Array) -> pa.Array:
+        numbers, distances = search(to_matrix(features.drop_null(), dim), count=count)
+        fields = {}
+        for place, (number, distance) in enumerate(places):
+            fields |= {number: numbers[:, place], distance: distances[:, place]}
+        return with_nulls_of(features, pa.record_batch(fields).to_struct_array())
+
+    found = points.withColumn("_nearest", computed_once(nearest(checked_vector("features", dim, strict))))
     return found.withColumns({name: F.col("_nearest")[name] for place in places for name in place}).drop("_nearest")
 
 
-def _joined(columns: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
-    """Consecutive columns put together until they have so many rows."""
-    held = []
-    for column in columns:
-        held.append(column)
-        if sum(map(len, held)) >= rows:
-            yield pa.concat_arrays(held) if len(held) > 1 else column
-            held = []
-    if held:
-        yield pa.concat_arrays(held)
-
-
-class _CenterPages:
-    """Centers too many to hold at once, as one shared file per range of cluster numbers.
-
-    A task holds one page at a time against a large batch of its points, so the points are read once and never stored.
-    """
-
-    def __init__(self, centers: DataFrame):
-        spark, number = centers.sparkSession, F.col("cluster_no").cast("int")
-        self.dim, self._folder = center_dimension(centers), qualify(spark, new_folder(spark, "center-pages"))
-        size = max_model_rows(self.dim)
-        paged = centers.where(F.col("center").isNotNull()).withColumns(
-            {"_first": number - number % size, "cluster_no": number % size}
-        )
-        self._sizes = dict(sorted(paged.groupBy("_first").count().collect()))
-        self.count = sum(self._sizes.values())
-        system, inner = locate(self._folder)
-        system.create_dir(inner)
-        for first in self._sizes:
-            page = center_matrix(paged.where(F.col("_first") == first), self.dim)
-            write_whole(system, inner, str(first), page.astype("<f8").tobytes())
-
-    def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        system, inner = locate(self._folder)
-        numbers, distances = np.empty((len(points), 0), np.int32), np.empty((len(points), 0))
-        for first, on_page in self._sizes.items():
-            page = np.frombuffer(read_whole(system, f"{inner}/{first}"), "<f8").reshape(-1, self.dim)
-            found, apart = center_search(page)(points, count=min(count, on_page))
-            numbers, distances = np.hstack([numbers, found + first]), np.hstack([distances, apart])
-            best = np.argsort(distances, axis=1, kind="stable")[:, :count]
-            numbers, distances = np.take_along_axis(numbers, best, 1), np.take_along_axis(distances, best, 1)
-        return numbers, distances
+def _assign_by_join(points: DataFrame, centers: DataFrame, strict: bool, count: int) -> DataFrame:
+    dim, number = center_dimension(centers), F.col("cluster_no")
+    numbered, live, valid = centers.agg(
+        F.count_distinct(F.when(number >= 0, number)) == F.count("*"),
+        F.count("center"),
+        F.count_if(is_valid_vector("center", dim)),
+    ).first()
+    if not numbered:
+        raise InvalidInputError("cluster numbers must be distinct and not negative")
+    if valid < live:
+        raise InvalidInputError(f"every vector must hold exactly {dim} finite values")
+    _require_centers(live, count)
+
+    candidates = centers.where(F.isnotnull("center")).select(number, F.col("center").alias("features"))
+    found = nearest_neighbors(points, candidates, dim, count, "cluster_no", strict)
+    for place, (name, distance) in enumerate(PLACES[:count]):
+        found = found.withColumn(name, F.get("neighbor_ids", place).cast("int"))
+        found = found.withColumn(distance, F.get("neighbor_distances", place))
+    return found.drop("neighbor_ids", "neighbor_distances")
+
+
+def _require_centers(available: int, count: int) -> None:
+    if available < count:
+        raise InvalidInputError(f"there are fewer than {count} centers")

@@ -7,9 +7,10 @@ NumPy matrix without copying it.
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from densefit.frames import MAX_MODEL_VALUES
-from densefit.functions.matrices import positions_by_label, to_matrix
+from densefit.functions.hashing import row_hashes
+from densefit.functions.matrices import BLOCKS_SCHEMA, from_blocks, positions_by_label, to_block, to_matrix
 
 # Adds what it learns from one block, given with its tag, to the task's running totals.
 Kernel = Callable[[np.ndarray, int, np.ndarray], None]
 
+# The blocks of one task, each with its tag.
+Matrices = Iterable[tuple[np.ndarray, int]]
+
 TOTALS_SCHEMA = StructType().add("cell", "long").add("total", "double")
 
 # A prime so small that the remainders of nine million tasks add up exactly in a double.
@@ -33,6 +38,10 @@ CHECKSUM_MODULUS = 1_000_000_007
 # About as many objects as a Python worker's imports create, and far more than a task does.
 MANY_OBJECTS = 50_000
 
+# What it costs to start a task and to hand it a value, counted in multiplications.
+TASK_COST = 20_000_000
+VALUE_COST = 30
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -44,62 +53,86 @@ class Blocks:
     partitions: int
 
     def checksum(self) -> int:
-        """A number that tells one set of values from another, whatever their order and partitioning."""
+        """A number that tells one set of vectors from another, whatever their order and partitioning."""
 
-        def add_words(vectors: np.ndarray, _: int, total: np.ndarray) -> None:
-            total[0] = (int(total[0]) + int(vectors.view(np.uint32).sum(dtype=np.uint64))) % CHECKSUM_MODULUS
+        def add_hashes(vectors: np.ndarray, _: int, total: np.ndarray) -> None:
+            total[0] = (int(total[0]) + int((row_hashes(vectors) % CHECKSUM_MODULUS).sum())) % CHECKSUM_MODULUS
 
-        return int(self.accumulate(add_words, (1,))[0]) % CHECKSUM_MODULUS
+        return int(self.accumulate(add_hashes, (1,))[0]) % CHECKSUM_MODULUS
 
     def accumulate(self, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
         """Run a kernel over all blocks and return the sum of all tasks' totals."""
-        return _accumulate(self.frame, self.partitions, partial(_unpack, dim=self.dim), kernel, shape)
+        return _accumulate(self.frame, self.partitions, partial(from_blocks, dim=self.dim), kernel, shape)
+
+    def map(self, compute: Callable[[Matrices], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``compute`` makes of each task's blocks."""
+        dim = self.dim
+        return self.frame.mapInArrow(lambda batches: compute(from_blocks(batches, dim)), schema)
+
+    def for_work(self, multiplications_per_value: int) -> Blocks:
+        """The same blocks in fewer tasks, if a pass has too little to do to be worth one per partition."""
+        tasks = math.ceil(self.count * self.dim * (multiplications_per_value + VALUE_COST) / TASK_COST) or 1
+        return self if tasks >= self.partitions else replace(self, frame=self.frame.coalesce(tasks), partitions=tasks)
+
+    @contextmanager
+    def derived(self, rebuild: Callable[[Matrices], Matrices], dim: int, about: int) -> Iterator[Blocks]:
+        """Other blocks made of these, task by task, with ``about`` so many vectors. The first pass caches them."""
+        frame = self.map(lambda own: (to_block(*block) for block in rebuild(own) if len(block[0])), BLOCKS_SCHEMA)
+        with cached(frame):
+            yield Blocks(frame, dim, about, self.partitions)
 
 
 def accumulate_once(rows: DataFrame, dim: int, kernel: Kernel, shape: tuple[int, ...]) -> np.ndarray:
     """:meth:`Blocks.accumulate` straight over the ``features`` of a scan, with nothing cached."""
+
+    def matrices(batches: Iterator[pa.RecordBatch]) -> Matrices:
+        return ((to_matrix(batch["features"], dim), 0) for batch in batches)
+
     vectors = rows.select("features")
-    partitions = vectors.rdd.getNumPartitions()
-    return _accumulate(vectors, partitions, lambda batch: [(to_matrix(batch["features"], dim), 0)], kernel, shape)
+    return _accumulate(vectors, vectors.rdd.getNumPartitions(), matrices, kernel, shape)
 
 
-@contextmanager
 def cached_blocks(
     rows: DataFrame, dim: int, vector: Column | str = "features", tag: str | None = None
-) -> Iterator[Blocks]:
+) -> AbstractContextManager[Blocks]:
     """Pack and cache a vector column for the length of a ``with`` block. An invalid vector is an error.
 
-    Rows that differ in the integer column ``tag`` go to different blocks. Blocks keep their lineage, so
-    those of a lost executor are rebuilt.
+    Rows that differ in the integer column ``tag`` go to different blocks.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["vector"], dim)
             for value, members in positions_by_label(batch["tag"].to_numpy()):
-                block = matrix if len(members) == len(matrix) else matrix[members]
-                yield pa.record_batch({"tag": [value], "n": [len(block)], "block": [block.tobytes()]})
+                yield to_block(matrix if len(members) == len(matrix) else matrix[members], value)
 
     tagged = rows.select(tag or F.lit(0), vector).toDF("tag", "vector")
-    frame = tagged.mapInArrow(pack, "tag long, n long, block binary")
+    return cached_as_blocks(tagged.mapInArrow(pack, BLOCKS_SCHEMA), dim)
+
+
+@contextmanager
+def cached_as_blocks(packed: DataFrame, dim: int) -> Iterator[Blocks]:
+    """:func:`cached_blocks` for rows that are packed already."""
+    with cached(packed):
+        located = packed.select("n", F.spark_partition_id().alias("partition"))
+        count, last_partition = located.agg(F.sum("n"), F.max("partition")).first()
+        yield Blocks(packed.select("tag", "block"), dim, count or 0, (last_partition or 0) + 1)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a ``with`` block. They keep their lineage, so a lost executor's are rebuilt."""
     frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        located = frame.select("n", F.spark_partition_id().alias("partition"))
-        count, last_partition = located.agg(F.sum("n"), F.max("partition")).first()
-        yield Blocks(frame, dim, count or 0, (last_partition or 0) + 1)
+        yield frame
     finally:
         frame.unpersist()
 
 
-def _unpack(batch: pa.RecordBatch, dim: int) -> Iterator[tuple[np.ndarray, int]]:
-    for block, tag in zip(batch["block"], batch["tag"].to_pylist()):
-        yield np.frombuffer(block.as_buffer()).reshape(-1, dim), tag
-
-
 def _accumulate(
     frame: DataFrame, partitions: int, matrices: Callable, kernel: Kernel, shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Run a kernel over the tagged ``matrices`` of every batch, and add up the tasks' totals.
+    """Run a kernel over the tagged ``matrices`` of all batches, and add up the tasks' totals.
 
     While they are few, the totals are fetched and added here, which makes a pass a single stage. Beyond
     that, a shuffle adds them cell by cell and only the sum is fetched.
@@ -109,9 +142,8 @@ def _accumulate(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _exempt_loaded_modules_from_collection()
         totals = np.zeros(shape)
-        for batch in batches:
-            for matrix, tag in matrices(batch):
-                kernel(matrix, tag, totals)
+        for matrix, tag in matrices(batches):
+            kernel(matrix, tag, totals)
         touched = np.flatnonzero(totals)
         yield pa.record_batch({"cell": touched, "total": totals.ravel()[touched]})
 

@@ -1,7 +1,7 @@
 """Lloyd's k-means with more centers than the application or a task can hold.
 
-The centers stay a table on shared storage. Each round assigns the points against it page by page, shuffles
-only partial sums per cluster, and writes the moved centers as a new table. ``fit_kmeans`` switches to this by
+The centers stay a table on shared storage. Each round joins the points with their nearest center, adds
+them up per cluster, and writes the moved centers as a new table. ``fit_kmeans`` switches to this by
 itself, and the rules are the same.
 """
 
