@@ -13,14 +13,19 @@ from densefit.errors import (
 )
 from densefit.models import KMeansModel, LinearModel
 from densefit.operators.assignment import assign_clusters, assign_two_nearest, clustering_cost, point_errors
+from densefit.operators.categorical import CategoricalModel, fit_categorical
 from densefit.operators.cluster_stats import center_shifts, cluster_totals, update_centers
+from densefit.operators.cluster_tree import fit_cluster_tree
 from densefit.operators.features import assemble_features, euclidean_distance, valid_points, valid_samples
 from densefit.operators.gradient_descent import fit_gradient_descent
 from densefit.operators.grouped_kmeans import fit_kmeans_by_group
-from densefit.operators.kmeans import best_run, fit_kmeans, fit_kmeans_restarts, kmeans_cost_by_k
+from densefit.operators.kmeans import fit_kmeans
 from densefit.operators.labels import attach_assignments
 from densefit.operators.least_squares import fit_fixed_effects, fit_multiple_ols, fit_ols_by_group
+from densefit.operators.neighbors import nearest_neighbors
 from densefit.operators.ordering import preview
+from densefit.operators.principal_components import PrincipalAxes
+from densefit.operators.restarts import best_run, fit_kmeans_restarts, kmeans_cost_by_k
 from densefit.operators.scoring import mean_squared_error, predict_linear, regression_score, residuals
 from densefit.operators.seeding import first_k_centers, random_centers
 from densefit.operators.simple_ols import (
@@ -30,9 +35,12 @@ from densefit.operators.simple_ols import (
     simple_ols_std_errors,
     sums_and_means,
 )
+from densefit.sources.bucketed_store import BucketedStore
 from densefit.sources.generate import generate_points
+from densefit.sources.mllib_models import export_mllib_models, import_mllib_models, save_mllib_model
 from densefit.sources.model_files import load_centers, load_linear_model, save_centers, save_linear_model
 from densefit.sources.packed import read_binary_centers, read_binary_points
+from densefit.sources.packed_format import register_packed_format
 from densefit.sources.packed_writer import write_binary_points
 from densefit.sources.text import (
     read_assignments,
@@ -49,12 +57,15 @@ from densefit.sources.text import (
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "BucketedStore",
+    "CategoricalModel",
     "InvalidInputError",
     "KMeansModel",
     "LinearModel",
     "ModelTooLargeError",
     "NoUniqueFitError",
     "NotConvergedError",
+    "PrincipalAxes",
     "ProgressMismatchError",
     "assemble_features",
     "assign_clusters",
@@ -66,7 +77,10 @@ __all__ = [
     "cluster_totals",
     "clustering_cost",
     "euclidean_distance",
+    "export_mllib_models",
     "first_k_centers",
+    "fit_categorical",
+    "fit_cluster_tree",
     "fit_fixed_effects",
     "fit_gradient_descent",
     "fit_kmeans",
@@ -76,10 +90,12 @@ __all__ = [
     "fit_ols_by_group",
     "fit_simple_ols",
     "generate_points",
+    "import_mllib_models",
     "kmeans_cost_by_k",
     "load_centers",
     "load_linear_model",
     "mean_squared_error",
+    "nearest_neighbors",
     "point_errors",
     "predict_linear",
     "preview",
@@ -92,10 +108,12 @@ __all__ = [
     "read_text_points",
     "read_wide_text",
     "read_xy_text",
+    "register_packed_format",
     "regression_score",
     "residuals",
     "save_centers",
     "save_linear_model",
+    "save_mllib_model",
     "simple_ols_anova",
     "simple_ols_std_errors",
     "sums_and_means",

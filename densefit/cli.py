@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from densefit.jobs import clustering, generate, regression
+from densefit.jobs import clustering, exchange, exploration, generate, regression
 
 OPTIONS = {
     "n": {"type": int, "help": "number of points"},
@@ -26,6 +26,14 @@ OPTIONS = {
     "no-assignments": {"dest": "assignments", "action": "store_false", "help": "write only the centers"},
     "assignments-path": {"help": "folder for the best run's assignments; default: none are written"},
     "little-endian": {"dest": "big_endian", "action": "store_false", "help": "default: big-endian"},
+    "little-endian-output": {"dest": "output_big_endian", "action": "store_false", "help": "default: big-endian"},
+    "id-col": {"help": "column with the points' ids"},
+    "components": {"type": int, "help": "number of principal components"},
+    "center-set": {"help": "value of center_set in a table of several sets"},
+    "leaves": {"type": int, "help": "number of leaves of the tree"},
+    "label": {"help": "column to predict"},
+    "numeric": {"nargs": "+", "help": "predictors with one coefficient each"},
+    "categorical": {"nargs": "+", "help": "predictors with an effect per level"},
     "strict": {"action": "store_true", "help": "fail on bad input instead of setting it aside"},
 }
 
@@ -44,18 +52,24 @@ def build_parser() -> argparse.ArgumentParser:
         for name in [*required, *optional]:
             command.add_argument(f"--{name}", required=name in required, default=argparse.SUPPRESS, **OPTIONS[name])
 
-    text, packed = ["input_path"], ["points_path", "centers_path"]
-    add(regression.simple_regression, text, [], ["strict"])
-    add(regression.multiple_regression, text, [], ["dim", "strict"])
-    add(regression.gradient_descent, text, [], ["dim", "step", "iterations", "strict"])
-    add(regression.gradient_descent_by_file, text, [], ["step", "iterations", "strict"])
+    one_input, with_centers = ["input_path"], ["points_path", "centers_path"]
+    add(regression.simple_regression, one_input, [], ["strict"])
+    add(regression.multiple_regression, one_input, [], ["dim", "strict"])
+    add(regression.gradient_descent, one_input, [], ["dim", "step", "iterations", "strict"])
+    add(regression.gradient_descent_by_file, one_input, [], ["step", "iterations", "strict"])
     fitting = ["tol", "max-iter", "little-endian", "strict"]
-    add(clustering.packed_kmeans, packed, ["dim", "k"], [*fitting, "n", "progress-path", "no-assignments"])
-    add(clustering.packed_best_start, packed, ["dim", "k"], [*fitting, "assignments-path"])
-    add(clustering.random_start_kmeans, text, [], ["dim", "k", "runs", "max-iter", "seed", "strict"])
-    add(clustering.choose_k, text, [], ["dim", "min-k", "max-k", "runs", "max-iter", "seed", "strict"])
+    add(clustering.packed_kmeans, with_centers, ["dim", "k"], [*fitting, "n", "progress-path", "no-assignments"])
+    add(clustering.packed_best_start, with_centers, ["dim", "k"], [*fitting, "assignments-path"])
+    add(clustering.random_start_kmeans, one_input, [], ["dim", "k", "runs", "max-iter", "seed", "strict"])
+    add(clustering.choose_k, one_input, [], ["dim", "min-k", "max-k", "runs", "max-iter", "seed", "strict"])
     add(generate.generate_text, [], ["n", "dim", "k", "seed"], [])
     add(generate.generate_packed, [], ["n", "dim", "k", "seed"], ["little-endian"])
+    add(regression.categorical_regression, one_input, ["label"], ["numeric", "categorical"])
+    add(exploration.principal_components, with_centers, ["dim"], ["components", "id-col", "center-set"])
+    add(exploration.cluster_tree, ["points_path"], ["dim"], ["leaves", "tol", "max-iter", "id-col"])
+    add(exchange.merge_packed, one_input, ["dim", "k"], ["little-endian", "little-endian-output"])
+    add(exchange.export_models, one_input, [], [])
+    add(exchange.import_models, one_input, [], [])
     return parser
 
 

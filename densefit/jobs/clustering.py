@@ -10,24 +10,17 @@ from pyspark.sql import functions as F
 
 from densefit.frames import local_frame
 from densefit.functions.vectors import OK
-from densefit.jobs.convert import list_faults, screen_packed
+from densefit.jobs.convert import list_faults, screen_packed, screened_blocks
 from densefit.models import CENTERS_SCHEMA, center_lists
 from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
 from densefit.operators.features import valid_points
-from densefit.operators.kmeans import (
-    Clustering,
-    best_run,
-    check_stopping_rule,
-    compare_starts,
-    fit_kmeans,
-    fit_kmeans_restarts,
-    kmeans_cost_by_k,
-)
+from densefit.operators.kmeans import Clustering, check_stopping_rule, fit_kmeans
 from densefit.operators.large_kmeans import StoredClustering
 from densefit.operators.ordering import preview
+from densefit.operators.restarts import best_run, compare_starts, fit_kmeans_restarts, kmeans_cost_by_k
 from densefit.operators.seeding import first_k_centers
 from densefit.sources.model_files import save_centers, save_model_table
-from densefit.sources.packed import PackedFolder, centers_of_files, read_binary_centers
+from densefit.sources.packed import PackedFolder, centers_of_files, leading_points, read_binary_centers
 from densefit.sources.quarantine import ScreenedTable, write_screened
 from densefit.sources.text import read_text_points, write_assignments
 from densefit.sources.workspace import materialize, write_table
@@ -60,11 +53,13 @@ def packed_kmeans(
     """
     check_stopping_rule(tol, max_iter)
     center_order = big_endian if centers_big_endian is None else centers_big_endian
-    start = fetched_if_small(read_binary_centers(spark, centers_path, k, dim, center_order), dim)
-    points = screen_packed(PackedFolder(spark, points_path, dim, big_endian), output_path, strict, n, overwrite=True)
-    clustering = fit_kmeans(points, start, tol, max_iter, progress_path)
+    start = fetched_if_small(read_binary_centers(spark, centers_path, k, dim, center_order))
+    packed = PackedFolder(spark, points_path, dim, big_endian)
+    with screened_blocks(packed, output_path, strict, n, overwrite=True) as blocks:
+        clustering = fit_kmeans(packed.finite_points(n), start, tol, max_iter, progress_path, cached=blocks)
     if assignments:
-        write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=True, overwrite=True)
+        keeps_order = isinstance(clustering, Clustering)
+        write_assignments(clustering.assignments, f"{output_path}/assignments", presorted=keeps_order, overwrite=True)
     save_model_table(clustering.centers, f"{output_path}/centers", overwrite=True)
     return clustering
 
@@ -91,7 +86,7 @@ def packed_best_start(
     """
     check_stopping_rule(tol, max_iter)
     starts = PackedFolder(spark, centers_path, dim, big_endian if centers_big_endian is None else centers_big_endian)
-    leading = materialize(valid_points(starts.leading_points(k), dim), "leading-centers")
+    leading = materialize(valid_points(leading_points(starts, k), dim), "leading-centers")
     usable = leading.groupBy("file_name").count().where(F.col("count") == k)
     reason = F.coalesce(F.nullif("status", F.lit(OK)), F.when(F.col("records") < k, "too_few").otherwise("not_finite"))
     unusable = starts.files.join(usable, "file_name", "left_anti").select("file_name", "size", reason.alias("status"))

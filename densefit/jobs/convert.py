@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.functions.vectors import vector_status
+from densefit.operators.blocks import Blocks, cached_as_blocks
 from densefit.operators.labels import attach_assignments
 from densefit.sources.packed import PackedSet
 from densefit.sources.quarantine import ScreenedTable, fail_on_bad_rows, write_screened
@@ -28,6 +32,19 @@ def screen_packed(
     return packed.finite_points(n)
 
 
+@contextmanager
+def screened_blocks(
+    packed: PackedSet, output_path: str, strict: bool = False, n: int | None = None, overwrite: bool = False
+) -> Iterator[Blocks]:
+    """:func:`screen_packed` for a fit. The one read that caches the finite records also finds the others."""
+    list_faults(packed.rejected_files, f"{output_path}/rejected_files", strict, overwrite)
+    scanned = packed.blocks(n)
+    with cached_as_blocks(scanned, packed.dim) as blocks:
+        damaged = _with_status(scanned.select(F.inline("damaged")), packed.dim)
+        list_faults(damaged, f"{output_path}/skipped_records", strict, overwrite)
+        yield blocks
+
+
 def list_faults(faults: DataFrame, path: str, strict: bool, overwrite: bool = False) -> None:
     """Write what a job leaves out. In strict mode, any such row then fails the job."""
     listed = write_table(faults, path, overwrite)

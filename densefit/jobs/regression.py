@@ -6,7 +6,8 @@ line fails the job instead.
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from densefit.errors import InvalidInputError
 from densefit.frames import local_frame
 from densefit.functions.moments import Line
 from densefit.functions.vectors import OK
+from densefit.operators.blocks import cached
+from densefit.operators.categorical import fit_categorical
 from densefit.operators.features import by_dimension, usual_dimension
 from densefit.operators.gradient_descent import Descent, fit_descent_by_group, fit_gradient_descent
 from densefit.operators.least_squares import fit_multiple_ols
@@ -26,7 +29,7 @@ from densefit.sources.model_files import load_linear_model, save_linear_model, s
 from densefit.sources.parsers import parse_labeled, parse_xy
 from densefit.sources.quarantine import write_screened
 from densefit.sources.text import TextFiles, read_labeled_points, read_wide_text
-from densefit.sources.workspace import new_folder, write_table
+from densefit.sources.workspace import write_table
 
 # By default a task gets only a few dozen small files, however little they hold.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "16k"}
@@ -66,6 +69,23 @@ def multiple_regression(
     return by_dimension(model, dim, weight="weights").select("dim", "weight", "n", "bad_lines", "sse", "sst", "r2")
 
 
+def categorical_regression(
+    spark: SparkSession,
+    input_path: str | DataFrame,
+    output_path: str,
+    label: str,
+    numeric: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+) -> DataFrame:
+    """Fit a column of a Parquet table, or of given rows, on numeric columns and on the levels of categorical ones.
+
+    Writes to a new output folder the ``model``, with a row per term and level, and returns it as read back.
+    """
+    rows = input_path if isinstance(input_path, DataFrame) else spark.read.parquet(input_path)
+    model = fit_categorical(rows, label, numeric, categorical)
+    return write_table(model.to_frame(spark).coalesce(1), f"{output_path}/model")
+
+
 def gradient_descent(
     spark: SparkSession,
     input_path: str,
@@ -101,21 +121,15 @@ def gradient_descent_by_file(
     Lines with another number go to the quarantine as ``too_few`` or ``too_many``. Writes ``models`` into a new output
     folder, with a row per file that has samples, and returns it as read back.
     """
-    with preferring(spark, SMALL_FILE_SETTINGS):
-        parsed = read_labeled_points(spark, input_path, strict=False)
+    with preferring(spark, SMALL_FILE_SETTINGS), cached(read_labeled_points(spark, input_path, strict=False)) as parsed:
         sized = join_group_values(parsed, usual_dimension(parsed, ["file_name"]), ["file_name"])
         surplus = F.array_size("features") - F.col("dim")
         status = F.when(surplus < 0, "too_few").when(surplus > 0, "too_many").otherwise(F.col("status"))
         lines = write_screened(sized.withColumn("status", status).drop("n"), f"{output_path}/lines", strict)
 
-    # A folder per number of features lets the fit for each number read only its own samples.
-    folder = new_folder(spark, "samples-by-dimension")
-    lines.clean.write.partitionBy("dim").parquet(folder)
-    samples = spark.read.schema(lines.clean.schema).parquet(folder)
-    dims = [dim for (dim,) in samples.select("dim").distinct().collect()] or [1]
-    fits = (fit_descent_by_group(samples.where(f"dim = {dim}"), dim, ["file_name"], iterations, step) for dim in dims)
+    fits = fit_descent_by_group(lines.clean, ["file_name"], iterations, step)
     bad_lines = lines.quarantined.groupBy("file_name").agg(F.count("*").alias("bad_lines"))
-    models = reduce(DataFrame.union, fits).join(bad_lines, "file_name", "left").fillna(0, "bad_lines")
+    models = fits.join(bad_lines, "file_name", "left").fillna(0, "bad_lines")
     return write_table(models.withColumn("intercept", F.lit(0.0)), f"{output_path}/models")
 
 

@@ -9,12 +9,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.cells import summation
 from densefit.functions.columns import computed_once
 from densefit.functions.randomness import uniform
 from densefit.models import KMeansModel, center_matrix
 from densefit.operators.assignment import Centers
 from densefit.operators.blocks import Blocks, cached_blocks
-from densefit.operators.kmeans import advance, check_stopping_rule, point_blocks, summation
+from densefit.operators.kmeans import check_stopping_rule, nearest_sums, point_blocks
 from densefit.operators.partitioning import spread
 from densefit.operators.seeding import spread_out_centers
 
@@ -30,7 +31,7 @@ def fit_codebook(
     centers = spread_out_centers(points, dim, k, seed, id_col, passes=1).features
     with point_blocks(points, dim) as blocks:
         for _ in range(max_iter):
-            (moved,) = advance(blocks, [KMeansModel.starting_at(centers)], tol)
+            moved = KMeansModel.starting_at(centers).moved(nearest_sums(blocks, centers), tol)
             centers = np.where(np.isnan(moved.centers), centers, moved.centers)
             if moved.converged:
                 break

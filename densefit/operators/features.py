@@ -24,12 +24,12 @@ def euclidean_distance(rows: DataFrame, a: str, b: str, name: str = "distance",
     return rows.withColumn(name, distance(a, b, dim))
 
 
-def valid_points(points: DataFrame, dim: int) -> DataFrame:
+def valid_points(points: DataFrame, dim: int | Column) -> DataFrame:
     """The rows with exactly ``dim`` features, all finite."""
     return points.where(is_valid_vector("features", dim))
 
 
-def valid_samples(samples: DataFrame, dim: int) -> DataFrame:
+def valid_samples(samples: DataFrame, dim: int | Column) -> DataFrame:
     """The valid points that also have a finite label."""
     return valid_points(samples, dim).where(is_finite("label"))
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError, NotConvergedError
-from densefit.functions.factors import RANK_TOLERANCE, origins_of
+from densefit.functions.factors import RANK_TOLERANCE
 from densefit.functions.randomness import seeded_hash
 from densefit.models import LinearModel
 from densefit.operators.blocks import Blocks, cached_blocks
@@ -130,18 +130,19 @@ def try_steps(
 
 
 def fit_descent_by_group(
-    samples: DataFrame, dim: int, by: Sequence[str], iterations: int = 100, step: float = 1e-8, tol: float = 1e-3
+    samples: DataFrame, by: Sequence[str], iterations: int = 100, step: float = 1e-8, tol: float = 1e-3
 ) -> DataFrame:
     """A descent of its own for each group: ``n``, ``weights``, ``iterations`` and the training ``mse``.
 
-    Tasks descend on the groups' summaries, so groups may be many or huge. Weights that overflow fail the job.
+    Tasks descend on the groups' summaries, so groups may be many or huge. Each takes its number of features from its
+    samples, and one plan serves all numbers; a group with several gets a fit for each. Weights that overflow fail the job.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = []
-            for n, stack, origin in zip(batch["n"].to_pylist(), batch["factor"], origins_of(batch, dim + 2)):
-                summary = Summary(n, stack.values.to_numpy().reshape(-1, dim + 2), origin)
+            for n, stack, origin in zip(batch["n"].to_pylist(), batch["factor"], batch["origin"]):
+                summary = Summary(n, stack.values.to_numpy().reshape(-1, len(origin)), origin.values.to_numpy())
                 ((descent, mse),) = try_steps(summary, [step], iterations, tol)
                 if mse is None:
                     raise OverflowError(f"the weights overflowed in iteration {descent.iterations}; use a smaller step")
@@ -150,7 +151,7 @@ def fit_descent_by_group(
             yield pa.record_batch([*batch.select([*by, "n"]).columns, *fitted], [*by, "n", *GROUP_DESCENT_TYPES])
 
     schema = keyed_schema(samples, by, "n long, weights array<double>, iterations int, mse double")
-    return summary_table(samples, dim, by).mapInArrow(train, schema)
+    return summary_table(samples, None, by).mapInArrow(train, schema)
 
 
 def fit_minibatch_descent(

@@ -4,53 +4,41 @@ A round assigns every point to its nearest center and moves each center to the m
 that gets no points drops out for good. A run stops once no center has moved more than ``tol``, or after
 ``max_iter`` rounds.
 
-The points are cached once and each round is one pass over them, from which only a sum and a count per cluster
-come back. Runs from different starts share that pass. Every point must be finite and of the right length.
+The points are cached once and each round is one pass, from which only a sum and a count per cluster come back. Once
+the centers move slowly, a round reads only the points near a border. Every point must be finite and of the right length.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import chain
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.errors import InvalidInputError
-from densefit.frames import local_frame
-from densefit.functions.cells import MIN_CENTERS_FOR_CELLS, center_search
-from densefit.functions.nearest import (
-    distance_totals,
-    live_clusters,
-    nearest_center,
-    paired_distances,
-    sums_by_label,
-    sums_by_nearest,
-)
-from densefit.models import CENTERS_SCHEMA, KMeansModel, center_lists, center_matrix, centers_frame
+from densefit.functions.cells import center_search, summation
+from densefit.functions.nearest import live_clusters, nearest_center, paired_distances, sums_by_label
+from densefit.models import KMeansModel, center_matrix, centers_frame
 from densefit.operators.assignment import Centers, assign_clusters, fetched_if_small
 from densefit.operators.blocks import Blocks, accumulate_once, cached_blocks
+from densefit.operators.bounded_rounds import BoundedRounds
 from densefit.operators.features import euclidean_distance
 from densefit.operators.large_kmeans import StoredClustering, fit_large_kmeans
 from densefit.operators.partitioning import spread
-from densefit.operators.seeding import draw_points
 from densefit.sources.journal import Progress
-from densefit.sources.workspace import union_of_turns
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """A fitted model together with the points it was fitted on."""
+    """A fitted model with the points it was fitted on, and how many of them each round has ``measured``."""
 
     points: DataFrame
     model: KMeansModel
+    measured: Sequence[int] = ()
 
     @property
     def centers(self) -> DataFrame:
@@ -70,15 +58,6 @@ class Clustering:
         return euclidean_distance(paired, "features", "center", dim=self.model.centers.shape[1]).drop("center")
 
 
-class Run(NamedTuple):
-    """One of several restarts, with the distances of all points to its nearest final center."""
-
-    run_no: int
-    model: KMeansModel
-    sum_distance: float
-    sum_squared_distance: float
-
-
 class RoundReport(NamedTuple):
     round_no: int
     cost: float
@@ -107,19 +86,22 @@ def fit_kmeans(
     max_iter: int = 20,
     progress_path: str | None = None,
     pause_after: int | None = None,
+    cached: Blocks | None = None,
 ) -> Clustering | StoredClustering:
     """Run k-means from the given centers.
 
     With ``progress_path`` every round is saved, and a later call with the same arguments carries on after
-    the last completed one. ``pause_after`` stops early at that round. Centers too many to copy to every task
-    stay a table throughout, as :mod:`densefit.operators.large_kmeans` describes.
+    the last completed one. ``pause_after`` stops early at that round. ``cached`` are the same points, if the caller has
+    them as blocks already. Centers too many to copy to every task stay a table throughout, as
+    :mod:`densefit.operators.large_kmeans` describes.
     """
     check_stopping_rule(tol, max_iter)
     start, last_round = fetched_if_small(centers), max_iter if pause_after is None else min(max_iter, pause_after)
     if isinstance(start, DataFrame):
         return fit_large_kmeans(points, start, tol, max_iter, progress_path, last_round)
     model, progress = KMeansModel.starting_at(start), None
-    with point_blocks(points, start.shape[1]) as blocks:
+    caching = nullcontext(cached) if cached else point_blocks(points, start.shape[1])
+    with caching as blocks, BoundedRounds(blocks) as rounds:
         if progress_path is not None:
             digest = hashlib.sha256(start.tobytes()).hexdigest()
             parameters = {"centers": digest, "tol": tol, "max_iter": max_iter, "points": blocks.count}
@@ -127,10 +109,10 @@ def fit_kmeans(
             if saved := progress.latest():
                 model = KMeansModel.from_dict(saved)
         while not model.is_finished(last_round):
-            (model,) = advance(blocks, [model], tol)
+            model = rounds.advance(model, tol, last_round - model.rounds)
             if progress is not None:
                 progress.save(model.to_dict())
-    return Clustering(points, model)
+    return Clustering(points, model, rounds.measured)
 
 
 def trace_kmeans(points: DataFrame, centers: Centers, tol: float = 1e-4, max_iter: int = 20) -> list[RoundReport]:
@@ -148,149 +130,18 @@ def trace_kmeans(points: DataFrame, centers: Centers, tol: float = 1e-4, max_ite
     return reports
 
 
-def fit_kmeans_restarts(
-    points: DataFrame,
-    dim: int,
-    k: int,
-    runs: int = 100,
-    max_iter: int = 100,
-    tol: float = 1e-4,
-    seed: int = 0,
-    id_col: str = "id",
-) -> list[Run]:
-    """Run k-means from ``runs`` random choices of ``k`` points. :func:`best_run` picks the winner."""
-    return _restarts(points, dim, [k], runs, max_iter, tol, seed, id_col)[k]
-
-
-def kmeans_cost_by_k(
-    points: DataFrame,
-    dim: int,
-    ks: Sequence[int],
-    runs: int = 100,
-    max_iter: int = 100,
-    tol: float = 1e-4,
-    seed: int = 0,
-    id_col: str = "id",
-) -> dict[int, Run]:
-    """The best of ``runs`` random starts for each k. All of them advance in the same passes."""
-    restarts = _restarts(points, dim, ks, runs, max_iter, tol, seed, id_col)
-    return {k: best_run(found) for k, found in restarts.items()}
-
-
-def compare_starts(
-    points: DataFrame, turns: Iterable[Mapping[str, np.ndarray]], dim: int, tol: float, max_iter: int
-) -> DataFrame:
-    """Run k-means from named center sets, with those of a turn in the same passes. One row per ``start`` and cluster.
-
-    Next to the columns of ``Clustering.centers`` are the center that the last round ``assigned_by``, the run's squared
-    ``cost``, and ``is_best`` for the least cost. Of runs within a billionth of that, the first by name is best.
-    """
-
-    def fit(blocks: Blocks, starts: Mapping[str, np.ndarray]) -> DataFrame:
-        models = run_to_end(blocks, list(starts.values()), tol, max_iter)
-        costs = total_distances(blocks, [model.centers for model in models])
-        rows = [
-            (name, number, *cluster, model.rounds, model.converged, cost)
-            for name, model, (_, cost) in zip(starts, models, costs)
-            for number, cluster in enumerate(zip(*map(center_lists, (model.centers, model.assigned_by)), model.sizes))
-        ]
-        outcome = "assigned_by array<double>, n_points long, rounds int, converged boolean, cost double"
-        return local_frame(points.sparkSession, rows, f"start string, {CENTERS_SCHEMA}, {outcome}")
-
-    turns = filter(None, turns)
-    with point_blocks(points, dim) as blocks:
-        if not blocks.count or not (first := next(turns, None)):
-            raise InvalidInputError(f"there are no {'starting centers' if blocks.count else 'points'}")
-        runs = union_of_turns(fit(blocks, starts) for starts in chain([first], turns))
-    best = runs.where(F.col("cost") <= runs.agg(F.min("cost")).first()[0] * (1 + 1e-9)).agg(F.min("start")).first()[0]
-    return runs.withColumn("is_best", F.col("start") == best)
-
-
-def best_run(runs: Sequence[Run]) -> Run:
-    """The run with the least sum of squared distances, the first if several."""
-    return min(runs, key=lambda run: (run.sum_squared_distance, run.run_no))
-
-
-def run_to_end(blocks: Blocks, starts: Sequence[np.ndarray], tol: float, max_iter: int) -> list[KMeansModel]:
-    """Run k-means from several starts at once. A run that has finished drops out of later passes."""
-    models = dict(enumerate(map(KMeansModel.starting_at, starts)))
-    while active := [number for number, model in models.items() if not model.is_finished(max_iter)]:
-        models.update(zip(active, advance(blocks, [models[number] for number in active], tol)))
-    return list(models.values())
-
-
-def advance(blocks: Blocks, models: Sequence[KMeansModel], tol: float) -> list[KMeansModel]:
-    """One round of each model, in a single pass."""
-    center_sets = [model.centers for model in models]
-    stacks = [(numbers, stack.shape[1], summation(stack)) for numbers, stack in _stack_by_size(center_sets)]
-
-    def add_sums(points: np.ndarray, _: int, totals: np.ndarray) -> None:
-        for numbers, k, sums_of in stacks:
-            totals[numbers, :k] += sums_of(points)
-
-    sums = blocks.accumulate(add_sums, (len(models), max(map(len, center_sets)), blocks.dim + 1))
-    return [model.moved(own[: len(model.centers)], tol) for model, own in zip(models, sums)]
-
-
-def nearest_sums(points: DataFrame, centers: np.ndarray) -> np.ndarray:
-    """Per center, the sum of the points nearest to it followed by their count, for points read only once."""
+def nearest_sums(points: DataFrame | Blocks, centers: np.ndarray) -> np.ndarray:
+    """Per center, the sum of the points nearest to it followed by their count, from one pass."""
     (k, dim), sums_of = centers.shape, summation(centers[None])
 
     def add_sums(batch: np.ndarray, _: int, totals: np.ndarray) -> None:
         totals += sums_of(batch)[0]
 
+    if isinstance(points, Blocks):
+        return points.accumulate(add_sums, (k, dim + 1))
     return accumulate_once(points, dim, add_sums, (k, dim + 1))
 
 
-def total_distances(blocks: Blocks, center_sets: Sequence[np.ndarray]) -> list[list[float]]:
-    """For each center set, the sum of all points' distances to its nearest center and of their squares.
-
-    Digits that depend on the order of addition are rounded away, so that runs that agree tie exactly.
-    """
-    stacks = _stack_by_size(center_sets)
-
-    def add_distances(points: np.ndarray, _: int, totals: np.ndarray) -> None:
-        for numbers, stack in stacks:
-            totals[numbers] += distance_totals(points, stack)
-
-    totals = blocks.accumulate(add_distances, (len(center_sets), 2))
-    return [[float(f"{total:.12g}") for total in own] for own in totals]
-
-
-def summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """``sums_by_nearest`` for fixed center sets. In large ones, most centers are never measured."""
-    k = stack.shape[1]
-    if k < MIN_CENTERS_FOR_CELLS:
-        return partial(sums_by_nearest, center_sets=stack)
-    searches = [center_search(centers) for centers in stack]
-    return lambda points: np.stack([sums_by_label(points, find(points, count=1)[0][:, 0], k) for find in searches])
-
-
-def _stack_by_size(center_sets: Sequence[np.ndarray]) -> list[tuple[list[int], np.ndarray]]:
-    """The center sets of each size as one array, with their positions in the list."""
-    with_size = defaultdict(list)
-    for number, centers in enumerate(center_sets):
-        with_size[len(centers)].append(number)
-    return [(numbers, np.stack([center_sets[number] for number in numbers])) for numbers in with_size.values()]
-
-
-def _restarts(
-    points: DataFrame, dim: int, ks: Sequence[int], runs: int, max_iter: int, tol: float, seed: int, id_col: str
-) -> dict[int, list[Run]]:
-    check_stopping_rule(tol, max_iter)
-    if min(ks) < 1 or runs < 1:
-        raise ValueError("k and runs must be at least 1")
-    plan = [(k, run_no) for k in ks for run_no in range(runs)]
-    with point_blocks(points, dim) as blocks:
-        drawn = draw_points(points, dim, max(ks), runs, seed, id_col, blocks.count).features
-        models = run_to_end(blocks, [drawn[run_no, :k] for k, run_no in plan], tol, max_iter)
-        costs = total_distances(blocks, [model.centers for model in models])
-    found = defaultdict(list)
-    for (k, run_no), model, cost in zip(plan, models, costs):
-        found[k].append(Run(run_no, model, *cost))
-    return found
-
-
 def _traced_round(blocks: Blocks, model: KMeansModel, tol: float) -> tuple[KMeansModel, float, int]:
     centers, k = model.centers, len(model.centers)
     earlier = model.assigned_by if model.rounds else None
@@ -307,8 +158,7 @@ def _traced_round(blocks: Blocks, model: KMeansModel, tol: float) -> tuple[KMean
     totals = blocks.accumulate(add_round, (k, blocks.dim + 3))
     cost, reassigned = float(totals[:, 0].sum()), int(totals[:, 1].sum())
     if reassigned == 0:
-        # The same members have the same means; any difference would come from the order of addition.
-        return replace(model, rounds=model.rounds + 1, max_shift=0.0, converged=True), cost, 0
+        return model.unmoved(), cost, 0
     return model.moved(totals[:, 2:], tol), cost, reassigned
 
 

@@ -54,12 +54,12 @@ def number_rows(
 
 
 def running_total(
-    rows: DataFrame, order: Sequence[str], weight: str, name: str, count: int | None = None
+    rows: DataFrame, order: Sequence[str], weight: str, name: str, count: int | None = None, in_ranges: bool = False
 ) -> tuple[DataFrame, int]:
     """Give each row the sum of ``weight`` over the rows before it by the unique key ``order``.
 
     Also returns the sum over all rows. If their rough ``count`` is right that there are ``MAX_FETCHED_ROWS`` at most,
-    this takes a single job and stores nothing.
+    this takes a single job and stores nothing. ``in_ranges`` is as in :func:`number_rows`.
     """
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -71,7 +71,7 @@ def running_total(
         summed = within(rows.limit(MAX_FETCHED_ROWS + 1).coalesce(1)).drop("_range")
         if len(table := summed.toArrow()) <= MAX_FETCHED_ROWS:
             return rows.sparkSession.createDataFrame(table, summed.schema), pc.sum(table[weight], min_count=0).as_py()
-    return _add_range_offsets(within(rows.repartitionByRange(*order)), F.col(weight), name)
+    return _add_range_offsets(within(rows if in_ranges else rows.repartitionByRange(*order)), F.col(weight), name)
 
 
 def _add_range_offsets(local: DataFrame, weight: Column, name: str) -> tuple[DataFrame, int]:

@@ -144,8 +144,13 @@ def summarize_by(samples: DataFrame, dim: int, key: str) -> dict[object, Summary
     return {value: summary for (value,), summary in _collect(samples, dim, [key]).items()}
 
 
-def summary_table(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
-    """For any number of groups, a row of ``n``, ``origin`` and ``factor``, which ``triangular_factors`` unpacks."""
+def summary_table(samples: DataFrame, dim: int | None, by: Sequence[str]) -> DataFrame:
+    """For any number of groups, a row of ``n``, ``origin`` and ``factor``, which ``triangular_factors`` unpacks.
+
+    Without ``dim``, samples may have any number of features. That number becomes one more key, named ``dim``.
+    """
+    if dim is None:
+        samples, by = samples.withColumn("dim", F.array_size("features")), ["dim", *by]
     lanes = _merged_in_lanes(samples, dim, by)
     return _reduce(lanes.repartition(*by).sortWithinPartitions(*by) if by else lanes.repartition(1), dim, by)
 
@@ -155,16 +160,17 @@ def keyed_schema(frame: DataFrame, by: Sequence[str], values: str) -> StructType
     return StructType([frame.schema[key] for key in by] + StructType.fromDDL(values).fields)
 
 
-def _merged_in_lanes(samples: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
+def _merged_in_lanes(samples: DataFrame, dim: int | None, by: Sequence[str]) -> DataFrame:
     row = F.concat(F.array(F.lit(1.0)), F.col("features").cast("array<double>"), F.array("label"))
-    stacks = valid_samples(samples, dim).select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
+    valid = valid_samples(samples, F.col("dim") if dim is None else dim)
+    stacks = valid.select(*by, F.lit(1).cast("long").alias("n"), row.alias("factor"))
     partials = _reduce(stacks, dim, by).withColumn("_lane", lane()).repartition(*by, "_lane").drop("_lane")
     return _reduce(partials.sortWithinPartitions(*by) if by else partials, dim, by)
 
 
-def _reduce(stacks: DataFrame, dim: int, by: Sequence[str]) -> DataFrame:
+def _reduce(stacks: DataFrame, dim: int | None, by: Sequence[str]) -> DataFrame:
     schema = keyed_schema(stacks, by, "n long, factor array<double>, origin array<double>")
-    return stacks.mapInArrow(partial(reduce_stacks, keys=list(by), width=dim + 2), schema)
+    return stacks.mapInArrow(partial(reduce_stacks, keys=list(by), width=None if dim is None else dim + 2), schema)
 
 
 def _collect(samples: DataFrame, dim: int, by: Sequence[str]) -> dict[tuple, Summary]:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from densefit.functions.dates import midnight
 from densefit.functions.vectors import components
 from densefit.jobs.convert import export_assignments
-from densefit.operators.cluster_stats import describe_clusters
+from densefit.operators.cluster_stats import cluster_costs, describe_clusters
 from densefit.operators.features import by_dimension
-from densefit.operators.labels import attach_assignments, label_transitions, merge_labels
+from densefit.operators.labels import attach_assignments, label_transitions, latest_labels, merge_labels
 from densefit.plans import inputs
 from densefit.plans.inputs import POINT_DIM
+from densefit.sources.bucketed_store import BucketedStore
 from densefit.sources.keyed_table import KeyedTable
 from densefit.sources.tables import read_table
 from densefit.sources.text import read_assignments
@@ -32,6 +34,24 @@ def centers_from_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.select("cluster_no", "dim", "n_points", "coordinate", "deviation", "mean_distance")
 
 
+def stored_label_costs(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """How tight each stored cluster is by the labels of the first load and by the latest, to see what relabeling gained.
+
+    The points go into a bucketed store once, unless they are there already. No pairing with labels moves them again.
+    """
+    store = BucketedStore(spark, output_path or new_folder(spark, "stored_label_costs"), "point_id")
+    if "points" not in store:
+        store.write("points", inputs.points(spark, data_dir).select("point_id", "features"))
+    points, log = store.read("points"), read_table(spark, data_dir, "assignment_log")
+
+    def costs(name: str, entries: DataFrame) -> DataFrame:
+        members = attach_assignments(points, store.write(name, latest_labels(entries, "point_id")), "point_id")
+        return cluster_costs(members, POINT_DIM).select(F.lit(name).alias("labels"), "*")
+
+    early = log.where(F.col("assigned_at") < midnight(inputs.SECOND_LOAD_START))
+    return costs("first_load", early).union(costs("latest", log))
+
+
 def export_stored_assignments(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The labeled points, exported as tab-separated text in id order and read back."""
     folder = output_path or new_folder(spark, "export_stored_assignments")

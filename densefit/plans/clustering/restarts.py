@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from densefit.frames import double_columns, local_frame
 from densefit.functions.text import strip
-from densefit.operators import kmeans
+from densefit.operators import restarts
+from densefit.operators.kmeans import Clustering
 from densefit.operators.labels import majority_names
 from densefit.plans import inputs
 from densefit.plans.inputs import MEASURE_DIM, SEED
@@ -23,7 +24,7 @@ CENTER_COLUMNS = f"cluster_no int, {double_columns('c', MEASURE_DIM)}"
 def kmeans_restarts(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The five centers, rounds and squared cost of every run. The best is marked and its centers saved."""
     runs = _restarts(_measurements(spark, data_dir))
-    best = kmeans.best_run(runs)
+    best = restarts.best_run(runs)
     folder = output_path or new_folder(spark, "kmeans_restarts")
     save_centers(spark, best.model.centers, folder)
     rows = [
@@ -37,7 +38,7 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, output_path: str | None
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best centers and their costs for every k from 1 to 7, to choose the number of clusters."""
     points = _measurements(spark, data_dir)
-    best = kmeans.kmeans_cost_by_k(points, MEASURE_DIM, range(1, 8), seed=SEED, id_col="line_id")
+    best = restarts.kmeans_cost_by_k(points, MEASURE_DIM, range(1, 8), seed=SEED, id_col="line_id")
     rows = [
         (k, *center, run.sum_distance, run.sum_squared_distance)
         for k, run in best.items()
@@ -50,7 +51,7 @@ def cluster_class_agreement(spark: SparkSession, data_dir: str, output_path: str
     """Each measurement's own class name next to the majority name of its cluster, to expose wrong names."""
     class_name = F.nullif(F.lower(strip(F.get("fields", MEASURE_DIM))), F.lit("")).alias("class_name")
     points = _measurements(spark, data_dir, class_name)
-    assigned = kmeans.Clustering(points, kmeans.best_run(_restarts(points)).model).assignments.drop("features")
+    assigned = Clustering(points, restarts.best_run(_restarts(points)).model).assignments.drop("features")
     counts = assigned.groupBy("cluster_no", "class_name").agg(F.count("*").alias("n_points"))
     folder = output_path or new_folder(spark, "cluster_class_agreement")
     counts = write_table(counts, folder)
@@ -65,9 +66,9 @@ def _measurements(spark: SparkSession, data_dir: str, *also: Column) -> DataFram
     return materialize(parsed, "measurements")
 
 
-def _restarts(points: DataFrame) -> list[kmeans.Run]:
-    return kmeans.fit_kmeans_restarts(points, MEASURE_DIM, CLASSES, seed=SEED, id_col="line_id")
+def _restarts(points: DataFrame) -> list[restarts.Run]:
+    return restarts.fit_kmeans_restarts(points, MEASURE_DIM, CLASSES, seed=SEED, id_col="line_id")
 
 
-def _numbered_centers(run: kmeans.Run) -> Iterator[tuple]:
+def _numbered_centers(run: restarts.Run) -> Iterator[tuple]:
     return ((number, *center) for number, center in enumerate(run.model.centers.tolist()))

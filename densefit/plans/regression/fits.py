@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from densefit.frames import double_columns, local_frame
-from densefit.functions.vectors import components
+from densefit.functions.vectors import components, is_finite
+from densefit.jobs.regression import categorical_regression
 from densefit.jobs.stores import refresh_models
 from densefit.operators.diagnostics import coefficient_errors
 from densefit.operators.features import assemble_features
@@ -36,6 +38,25 @@ def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, f"has_intercept boolean, n long, {coefficients}, mse double, r2 double")
 
 
+def categorical_regression_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """What each priority, market segment and nation adds to an order's price, beyond the quantity ordered."""
+    items, orders, customers, nations = (
+        read_table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation")
+    )
+    quantities = items.where(is_finite("l_quantity")).groupBy("l_orderkey").agg(F.sum("l_quantity").alias("quantity"))
+    buyers = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+    samples = (
+        orders.join(buyers, F.col("o_custkey") == F.col("c_custkey"))
+        .join(quantities, F.col("o_orderkey") == F.col("l_orderkey"), "left")
+        .withColumn("quantity", F.zeroifnull("quantity"))
+        .withColumnsRenamed({"o_orderpriority": "priority", "c_mktsegment": "segment", "n_name": "nation"})
+    )
+    folder = output_path or new_folder(spark, "categorical_regression_job")
+    categories = ["priority", "segment", "nation"]
+    model = categorical_regression(spark, samples, folder, "o_totalprice", ["quantity"], categories)
+    return model.fillna("", "level").drop("term_no")
+
+
 def least_squares_with_errors(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """One fit with an intercept to all samples, with each coefficient's standard error and t value."""
     summary = summarize(inputs.samples(spark, data_dir), SAMPLE_DIM)

@@ -109,14 +109,18 @@ def list_files(spark: SparkSession, path: str) -> Listing:
     """
     uri = qualify(spark, path)
     system, inner = locate(uri)
+    if system.get_file_info(inner).type != fs.FileType.Directory or _is_small_and_flat(system, inner):
+        return _listing_of_few(spark, *flat_listing(uri))
+    return _list_in_tasks(spark, uri)
+
+
+def flat_listing(uri: str) -> tuple[str, pa.Table]:
+    """The folder at a qualified path with what lies directly in it, or a single file with the folder that it is in."""
+    system, inner = locate(uri)
     root = system.get_file_info(inner)
     if root.type == fs.FileType.NotFound:
-        raise FileNotFoundError(path)
-    if root.is_file:
-        return _listing_of_few(spark, uri.rpartition("/")[0], _entry_table([root]))
-    if _is_small_and_flat(system, inner):
-        return _listing_of_few(spark, uri, _folder_entries(system, inner))
-    return _list_in_tasks(spark, uri)
+        raise FileNotFoundError(uri)
+    return (uri.rpartition("/")[0], _entry_table([root])) if root.is_file else (uri, _folder_entries(system, inner))
 
 
 def write_whole(system: fs.FileSystem, folder: str, name: str, content: bytes) -> None:

@@ -2,19 +2,16 @@
 
 Ids aren't stored. A record's id is its row number, counted from 0 over all files in bytewise order of their
 names, subfolders included. A file that ends inside a record, or has a hidden name, is rejected whole and takes no
-numbers.
-
-Work is divided by row number rather than by file, so one huge file is read by many tasks and thousands of
-tiny ones share a task.
+numbers. Spark lists, checks and numbers the files; :mod:`densefit.sources.packed_format` then scans them.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import cached_property, partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.errors import InvalidInputError
-from densefit.functions.matrices import positions_by_label, to_vectors
+from densefit.frames import collect_bounded
+from densefit.functions.columns import computed_once
+from densefit.functions.matrices import to_vectors
 from densefit.functions.vectors import OK, is_valid_vector, vector_status
 from densefit.models import center_sets_in_turns
-from densefit.operators.ordering import MAX_ORDERED_PARTS, running_total
-from densefit.sources.files import FILES_PER_TASK, is_hidden, list_files, locate, read_whole
+from densefit.operators.ordering import MAX_FETCHED_ROWS, running_total
+from densefit.sources.files import is_hidden, list_files
+from densefit.sources.packed_commit import check_finished
+from densefit.sources.packed_format import INDEX_COLUMNS, FileIndex, register_packed_format
+from densefit.sources.packed_records import VIEWS, chunk_layout, record_bytes, row_range, values_of, with_payloads
 from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
-from densefit.sources.workspace import checkpoint
-
-BYTES_PER_VALUE = 8
-MAX_BYTES_PER_TASK = 128 << 20
-MAX_BYTES_PER_CHUNK = 16 << 20
-MIN_BYTES_PER_TASK = 1 << 20
-ROWS_PER_BATCH = 10_000
-
-# While a writer swaps a folder's parts, this file in the folder holds this text.
-STATE_FILE, BEING_REPLACED = "_STATE", b"being replaced\n"
-
-POINTS_SCHEMA = "id long, file_name string, features array<double>"
-RECORDS_SCHEMA = "id long, record binary"
+from densefit.sources.workspace import checkpoint, materialize
 
-
-def double_type(big_endian: bool) -> str:
-    """The NumPy type of a stored double."""
-    return ">f8" if big_endian else "<f8"
+# Wanted records with at most so many bytes between them are fetched by one request.
+MAX_SKIPPED_BYTES = 4096
 
 
 class PackedSet(ABC):
@@ -53,7 +41,6 @@ class PackedSet(ABC):
 
     def __init__(self, files: DataFrame, dim: int, count: int):
         self.files, self.dim, self.count = files, dim, count
-        self._dealt: dict[tuple, DataFrame] = {}
 
     @property
     def rejected_files(self) -> DataFrame:
@@ -62,80 +49,31 @@ class PackedSet(ABC):
 
     def points(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id``, ``file_name`` and ``features`` of a range of rows, in id order. Only its bytes are read."""
-        return self._read(start, count, partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
+        return self._scan("points", start, count)
 
     def finite_points(self, count: int | None = None) -> DataFrame:
         """``id`` and ``features`` of those of the first ``count`` rows that hold no NaN or infinity."""
-        decode = partial(_decode_points, dim=self.dim, finite=True)
-        return self._read(0, count, decode, "id long, features array<double>")
+        return self._scan("finite", 0, count)
 
     def damaged_points(self, count: int | None = None) -> DataFrame:
         """The other :meth:`points` among them. Only these leave the decoder, so this costs little but the read."""
-        return self._read(0, count, partial(_decode_points, dim=self.dim, finite=False), POINTS_SCHEMA)
+        return self._scan("damaged", 0, count)
+
+    def blocks(self, count: int | None = None) -> DataFrame:
+        """Both from one read: the finite ones packed for a fit to cache, each block with a list of the ``damaged``."""
+        return self._scan("blocks", 0, count)
 
     def records(self, start: int = 0, count: int | None = None) -> DataFrame:
         """``id`` and the undecoded bytes, ``record``, of a range of rows."""
-        return self._read(start, count, partial(_split_records, dim=self.dim), RECORDS_SCHEMA)
-
-    def _read(self, start: int, count: int | None, decode: Callable, schema: str) -> DataFrame:
-        """Decode a range of rows. Its pieces are dealt out once, however often it is read."""
-        if (start, count) not in self._dealt:
-            self._dealt[start, count] = self._deal(self._pieces(start, count))
-        return self._decode(self._dealt[start, count], decode, schema)
+        return self._scan("records", start, count)
 
     @abstractmethod
-    def _deal(self, pieces: _Pieces) -> DataFrame:
-        """The pieces in their tasks, with whatever :meth:`_decode` needs."""
-
-    def _decode(self, pieces: DataFrame, decode: Callable, schema: str) -> DataFrame:
-        return pieces.mapInArrow(decode, schema)
-
-    def _max_rows_per_task(self) -> int:
-        return MAX_BYTES_PER_TASK // _record_bytes(self.dim)
-
-    def _pieces(self, start: int, count: int | None) -> _Pieces:
-        """Cut a range of rows into equal chunks, and the files where chunks begin."""
-        if start < 0 or (count is not None and count < 0):
-            raise ValueError("start and count must not be negative")
-        stop = self.count if count is None else min(start + count, self.count)
-        rows, record_bytes = max(stop - start, 1), _record_bytes(self.dim)
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        even_share = max(math.ceil(rows / cores), MIN_BYTES_PER_TASK // record_bytes)
-        per_task = max(min(even_share, self._max_rows_per_task()), math.ceil(rows / MAX_ORDERED_PARTS))
-        chunks_per_task = math.ceil(per_task * record_bytes / MAX_BYTES_PER_CHUNK)
-        per_chunk = math.ceil(per_task / chunks_per_task)
-
-        low = F.greatest("first_id", F.lit(start))
-        high = F.least(F.col("first_id") + F.col("records"), F.lit(stop))
-        chunks = F.sequence(F.floor((low - start) / per_chunk), F.floor((high - 1 - start) / per_chunk))
-        piece_low = F.greatest(low, F.col("chunk") * per_chunk + start)
-        piece_high = F.least(high, (F.col("chunk") + 1) * per_chunk + start)
-        piece = {
-            "task": (F.col("chunk") / chunks_per_task).cast("int"),
-            "first_id": piece_low,
-            "records": piece_high - piece_low,
-            "offset": (piece_low - F.col("first_id")) * record_bytes,
-            "size": (piece_high - piece_low) * record_bytes,
-        }
-        pieces = good_rows(self.files).where(low < high).withColumn("chunk", F.explode(chunks)).withColumns(piece)
-        return _Pieces(pieces, math.ceil(rows / (per_chunk * chunks_per_task)))
-
-
-class _Pieces(NamedTuple):
-    """Byte ranges of files, each with the number of the task that decodes it."""
-
-    frame: DataFrame
-    tasks: int
-
-    def dealt(self) -> DataFrame:
-        """The pieces with one partition per task, in row order. The ranges of a single task need no shuffle."""
-        if self.tasks == 1 and "payload" not in self.frame.columns:
-            return self.frame.coalesce(1).sortWithinPartitions("first_id")
-        return checkpoint(self.frame.repartitionById(self.tasks, "task").sortWithinPartitions("first_id"))
+    def _scan(self, view: str, start: int, count: int | None) -> DataFrame:
+        """A range of rows in one of the ``VIEWS``."""
 
 
 class PackedFolder(PackedSet):
-    """A folder of packed files, or a single one.
+    """A ``folder`` of packed files, or a single one.
 
     ``big_endian`` is the byte order of all files, or a manifest of ``file_name`` and ``big_endian``. A file
     that is only in the manifest is rejected, and reading one that is only in the folder fails.
@@ -143,9 +81,8 @@ class PackedFolder(PackedSet):
 
     def __init__(self, spark: SparkSession, path: str, dim: int, big_endian: bool | DataFrame):
         listing = list_files(spark, path)
-        self._folder, self._file_count, files = listing.folder, listing.count, listing.files
-        if read_whole(*locate(f"{self._folder}/{STATE_FILE}")) == BEING_REPLACED:
-            raise InvalidInputError(f"a write to {path} has not finished")
+        self.folder, self.file_count, files = listing.folder, listing.count, listing.files
+        check_finished(self.folder)
         if isinstance(big_endian, DataFrame):
             unlisted = F.raise_error(F.format_string("the manifest has no byte order for %s", "file_name"))
             files = files.join(big_endian.select("file_name", "big_endian"), "file_name", "full")
@@ -156,40 +93,78 @@ class PackedFolder(PackedSet):
         files, count = running_total(checked, ["file_name"], "records", "first_id", listing.count)
         super().__init__(files, dim, count)
 
-    def leading_points(self, k: int) -> DataFrame:
-        """The first ``k`` :meth:`points` of each file that has so many, with ``id`` counted per file."""
-        piece = {"first_id": 0, "records": k, "offset": 0, "size": k * _record_bytes(self.dim)}
-        pieces = self.files.where(F.col("records") >= k).withColumn("chunk", F.monotonically_increasing_id())
-        pieces = pieces.withColumns({name: F.lit(value) for name, value in piece.items()})
-        return self._decode(pieces, partial(_decode_points, dim=self.dim), POINTS_SCHEMA)
-
-    def _max_rows_per_task(self) -> int:
-        return min(super()._max_rows_per_task(), FILES_PER_TASK * self.count // max(self._file_count, 1))
-
-    def _deal(self, pieces: _Pieces) -> DataFrame:
-        # Spark would take the records for as small as the list of their ranges, and broadcast them in joins.
-        # The size of an RDD counts as unknown, and so does that of a union with an empty one.
-        spark, dealt = self.files.sparkSession, pieces.dealt()
-        return dealt.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), dealt.schema))
-
-    def _decode(self, pieces: DataFrame, decode: Callable, schema: str) -> DataFrame:
-        folder = self._folder
-        return pieces.mapInArrow(lambda batches: decode(_fetch_payloads(batches, folder)), schema)
+    def pieces(self, start: int = 0, count: int | None = None) -> DataFrame:
+        """Where a range of rows lies, as pieces of bounded size. No file is opened."""
+        return self._scan("pieces", start, count)
+
+    def points_on_demand(self, start: int = 0, count: int | None = None) -> DataFrame:
+        """:meth:`points` for which a filter on ``id`` or ``file_name`` decides which bytes are read.
+
+        Ids follow from the files' sizes, and features are fetched by a function of a row's place. Spark moves every
+        filter that doesn't need the features below that function.
+        """
+        folder, dim = self.folder, self.dim
+
+        @F.arrow_udf("array<double>")
+        def fetch(file_names: pa.Array, big_endian: pa.Array, offsets: pa.Array) -> pa.Array:
+            return to_vectors(_values_at(folder, dim, file_names, big_endian, offsets.to_numpy()))
+
+        ids = F.explode(F.sequence("first_id", F.col("first_id") + F.col("records") - 1))
+        offset = F.col("offset") + (F.col("id") - F.col("first_id")) * record_bytes(dim)
+        features = computed_once(fetch("file_name", "big_endian", offset)).alias("features")
+        return self.pieces(start, count).withColumn("id", ids).select("id", "file_name", features)
+
+    def _scan(self, view: str, start: int, count: int | None) -> DataFrame:
+        spark, ids = self.files.sparkSession, row_range(start, count, self.count)
+        extent = {"start": ids.start, "count": len(ids), "minPartitions": spark.sparkContext.defaultParallelism}
+        reader = spark.read.format(register_packed_format(spark))
+        return reader.load(self.folder, dim=self.dim, view=view, index=self._index.to_option(), **extent)
+
+    @cached_property
+    def _index(self) -> FileIndex:
+        files = self.files.where(F.col("records") > 0).withColumn("end_id", F.col("first_id") + F.col("records"))
+        if self.file_count <= MAX_FETCHED_ROWS:
+            return FileIndex(files.select(INDEX_COLUMNS).toArrow(), self.file_count, self.count)
+        stored = materialize(files.select(INDEX_COLUMNS).orderBy("first_id"), "packed-index")
+        extents = F.min("first_id").alias("first_id"), F.max("end_id").alias("end_id")
+        parts = collect_bounded(stored.groupBy(F.col("_metadata.file_path")).agg(*extents), 32, "index parts")
+        names = pa.array(map(unquote, parts["file_path"].to_pylist()), pa.string())
+        return FileIndex(parts.set_column(0, "part", names), self.file_count, self.count)
 
 
 class PackedPayloads(PackedSet):
     """Packed files that are kept as table rows of ``file_name``, ``big_endian`` and ``payload``."""
 
     def __init__(self, payloads: DataFrame, dim: int):
-        self._payloads = payloads.select("file_name", "payload")
+        self._payloads, self._dealt = payloads.select("file_name", "payload"), {}
         sizes = payloads.select("file_name", "big_endian", F.length("payload").cast("long").alias("size"))
         files, count = running_total(_check_files(sizes, dim), ["file_name"], "records", "first_id")
         super().__init__(files, dim, count)
 
-    def _deal(self, pieces: _Pieces) -> DataFrame:
-        own_bytes = F.substring("payload", (F.col("offset") + 1).cast("int"), F.col("size").cast("int"))
-        filled = pieces.frame.join(self._payloads, "file_name").withColumn("payload", own_bytes)
-        return _Pieces(filled, pieces.tasks).dealt()
+    def _scan(self, view: str, start: int, count: int | None) -> DataFrame:
+        """The pieces of a range are dealt out once, however often it is read."""
+        ids = row_range(start, count, self.count)
+        if ids not in self._dealt:
+            self._dealt[ids] = self._deal(ids)
+        return _decoded(self._dealt[ids], view, self.dim)
+
+    def _deal(self, ids: range) -> DataFrame:
+        """Cut a range of rows into equal chunks, and the payloads where chunks begin. Tasks get them in row order."""
+        cores, size = self.files.sparkSession.sparkContext.defaultParallelism, record_bytes(self.dim)
+        per_chunk, chunks_per_task = chunk_layout(len(ids), self.dim, cores)
+        low = F.greatest("first_id", F.lit(ids.start))
+        high = F.least(F.col("first_id") + F.col("records"), F.lit(ids.stop))
+        chunks = F.sequence(F.floor((low - ids.start) / per_chunk), F.floor((high - 1 - ids.start) / per_chunk))
+        first_id = F.greatest(low, F.col("chunk") * per_chunk + ids.start)
+        records = F.least(high, (F.col("chunk") + 1) * per_chunk + ids.start) - first_id
+        offset = (first_id - F.col("first_id")) * size
+        own_bytes = F.substring("payload", (offset + 1).cast("int"), (records * size).cast("int"))
+
+        pieces = good_rows(self.files).where(low < high).withColumn("chunk", F.explode(chunks))
+        pieces = pieces.join(self._payloads, "file_name")
+        pieces = pieces.withColumns({"first_id": first_id, "records": records, "payload": own_bytes})
+        tasks, task = math.ceil(len(ids) / (per_chunk * chunks_per_task)), F.col("chunk") / chunks_per_task
+        return checkpoint(pieces.repartitionById(tasks or 1, task.cast("int")).sortWithinPartitions("first_id"))
 
 
 def read_binary_points(
@@ -200,10 +175,13 @@ def read_binary_points(
     start: int = 0,
     count: int | None = None,
 ) -> DataFrame:
-    """``id`` and ``features`` of ``count`` rows from row ``start`` on. A rejected file is an error."""
+    """``id`` and ``features`` of ``count`` rows from row ``start`` on. A rejected file is an error.
+
+    Rows that a later filter on ``id`` leaves out aren't read.
+    """
     packed = PackedFolder(spark, path, dim, big_endian)
     fail_on_bad_rows(packed.rejected_files)
-    return packed.points(start, count).drop("file_name")
+    return packed.points_on_demand(start, count).drop("file_name")
 
 
 def read_binary_centers(
@@ -220,11 +198,23 @@ def read_binary_centers(
     )
 
 
+def leading_points(packed: PackedFolder, k: int) -> DataFrame:
+    """The first ``k`` points of each file that has so many, with ``id`` counted per file."""
+    folder, dim, view = packed.folder, packed.dim, VIEWS["points"]
+
+    def fetch_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+        return view.decode((with_payloads(piece, folder, dim) for piece in pieces), dim)
+
+    extent = {"first_id": F.lit(0), "records": F.lit(k), "offset": F.lit(0)}
+    return packed.files.where(F.col("records") >= k).withColumns(extent).mapInArrow(fetch_and_decode, view.schema)
+
+
 def decode_payloads(payloads: DataFrame, dim: int) -> DataFrame:
     """The records of each readable payload, with ``id`` counted per file. Needs no shuffle."""
     files = _check_files(payloads.withColumn("size", F.length("payload")), dim).where(F.col("records") > 0)
     pieces = files.select("file_name", "big_endian", "payload", "records", F.lit(0).alias("first_id"))
-    return pieces.mapInArrow(partial(_decode_points, dim=dim), POINTS_SCHEMA)
+    return _decoded(pieces, "points", dim)
 
 
 def centers_of_files(records: DataFrame, k: int, dim: int) -> Iterator[dict[str, np.ndarray]]:
@@ -234,65 +224,30 @@ def centers_of_files(records: DataFrame, k: int, dim: int) -> Iterator[dict[str,
         yield {name: matrix for name, matrix in found.items() if np.isfinite(matrix).sum() == k * dim}
 
 
-def _record_bytes(dim: int) -> int:
-    if dim < 1:
-        raise ValueError("dim must be at least 1")
-    return BYTES_PER_VALUE * dim
+def _decoded(pieces: DataFrame, view: str, dim: int) -> DataFrame:
+    return pieces.mapInArrow(partial(VIEWS[view].decode, dim=dim), VIEWS[view].schema)
 
 
 def _check_files(files: DataFrame, dim: int, hidden: Column | bool = False) -> DataFrame:
-    record_bytes = _record_bytes(dim)
     status = (
         F.when(F.isnull("size"), "missing")
         .when(F.lit(hidden), "hidden_file")
-        .when(F.col("size") % record_bytes != 0, "partial_record")
+        .when(F.col("size") % record_bytes(dim) != 0, "partial_record")
         .otherwise(OK)
     )
-    records = F.when(F.col("status") == OK, F.expr(f"size div {record_bytes}")).otherwise(0)
+    records = F.when(F.col("status") == OK, F.expr(f"size div {record_bytes(dim)}")).otherwise(0)
     return files.withColumn("status", status).withColumn("records", records)
 
 
-def _fetch_payloads(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Read the bytes of the pieces, one chunk at a time."""
-    system, inner = locate(folder)
-
-    def fetch(piece: dict) -> bytes:
-        with system.open_input_file(f"{inner}/{piece['file_name']}") as file:
-            payload = file.read_at(piece["size"], piece["offset"])
-        if len(payload) != piece["size"]:
-            raise InvalidInputError(f"{piece['file_name']} has shrunk since it was listed")
-        return payload
-
-    for batch in batches:
-        for _, rows in positions_by_label(batch["chunk"].to_numpy()):
-            pieces = batch.take(rows)
-            yield pieces.append_column("payload", pa.array(map(fetch, pieces.to_pylist()), pa.binary()))
-
-
-def _decode_points(batches: Iterator[pa.RecordBatch], dim: int, finite: bool | None = None) -> Iterator[pa.RecordBatch]:
-    """All records, or those that are or aren't ``finite``. The finite ones alone come without file names."""
-    for pieces in batches:
-        ids, piece_of, content = _flatten(pieces)
-        bits = np.frombuffer(content, "<u8").reshape(-1, dim)
-        big_endian = pieces["big_endian"].to_numpy(zero_copy_only=False)[piece_of]
-        values = np.where(big_endian[:, None], bits.byteswap(), bits).view(np.float64)
-        if finite is not None:
-            wanted = np.isfinite(values).all(axis=1) == finite
-            ids, piece_of, values = ids[wanted], piece_of[wanted], values[wanted]
-        names = {} if finite else {"file_name": pieces["file_name"].take(piece_of)}
-        yield from pa.table({"id": ids, **names, "features": to_vectors(values)}).to_batches(ROWS_PER_BATCH)
-
-
-def _split_records(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[pa.RecordBatch]:
-    for pieces in batches:
-        ids, _, content = _flatten(pieces)
-        fixed = pa.Array.from_buffers(pa.binary(_record_bytes(dim)), len(ids), [None, pa.py_buffer(content)])
-        yield from pa.table({"id": ids, "record": fixed.cast(pa.binary())}).to_batches(ROWS_PER_BATCH)
-
-
-def _flatten(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bytes]:
-    """For all records of some pieces: their ids, the piece that each lies in, and their bytes."""
-    records = pieces["records"].to_numpy()
-    piece_of = np.repeat(np.arange(len(records)), records)
-    shift = pieces["first_id"].to_numpy() - (np.cumsum(records) - records)
-    return np.arange(len(piece_of)) + shift[piece_of], piece_of, b"".join(pieces["payload"].to_pylist())
+def _values_at(folder: str, dim: int, file_names: pa.Array, big_endian: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """The records at some places. Those that follow each other closely in one file are read as one piece."""
+    size, steps = record_bytes(dim), np.diff(offsets, prepend=offsets[:1] + 1)
+    is_other_file = np.diff(file_names.dictionary_encode().indices.to_numpy(), prepend=0) != 0
+    is_first = is_other_file | (steps < 0) | (steps > size + MAX_SKIPPED_BYTES)
+    firsts, piece_of = np.flatnonzero(is_first), np.cumsum(is_first) - 1
+    places = (offsets - offsets[firsts][piece_of]) // size
+    records = np.maximum.reduceat(places, firsts) + 1
+    before = np.cumsum(records) - records
+    pieces = {"file_name": file_names.take(firsts), "big_endian": big_endian.take(firsts), "offset": offsets[firsts]}
+    pieces = with_payloads(pa.record_batch(pieces | {"first_id": before, "records": records}), folder, dim)
+    return values_of(pieces, dim)[2][before[piece_of] + places]

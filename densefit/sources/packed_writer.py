@@ -1,35 +1,18 @@
 """Writing packed point sets as folders of part files that hold whole records and sort by name into id order.
 
-Each task attempt writes a hidden draft of its own. Drafts become parts only after all tasks have
-succeeded, so a retry can't double rows and a failed job leaves older output as it was.
+:mod:`densefit.sources.packed_commit` sees to it that a failed or retried task leaves no trace.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack
-from functools import partial
-from itertools import chain
+import json
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from densefit.frames import local_frame
-from densefit.functions.matrices import to_matrix
-from densefit.sources.files import data_files, locate, qualify, write_whole
-from densefit.sources.packed import BEING_REPLACED, STATE_FILE, double_type
-
-PART_NAME = "part-{:09d}.bin"
-PART_PATTERN = re.compile(r"part-\d{9}\.bin")
-
-DRAFTS_SCHEMA = "task long, name string, size long"
-MOVES_SCHEMA = "draft string, part string, size long"
-
-# An object store renames by copying, so more drafts than this are renamed by the executors.
-MAX_SERIAL_MOVES = 16
+from densefit.sources.files import qualify
+from densefit.sources.packed_commit import check_writable
+from densefit.sources.packed_format import register_packed_format
 
 
 def write_binary_points(
@@ -61,71 +44,9 @@ def write_binary_copies(
     """:func:`write_binary_points` to several paths in one pass. Each maps to whether it is big-endian."""
     folders = {qualify(points.sparkSession, path): big_endian for path, big_endian in byte_orders.items()}
     for folder in folders:
-        _prepare(folder, overwrite)
+        check_writable(folder, overwrite)
+    (folder, big_endian), *copies = folders.items()
     ordered = (points if presorted else points.orderBy(id_col)).select("features")
-    drafts = ordered.mapInArrow(partial(_write_drafts, folders=folders, dim=dim), DRAFTS_SCHEMA)
-    moves = [(draft.name, PART_NAME.format(no), draft.size) for no, draft in enumerate(sorted(drafts.collect()))]
-    for folder in folders:
-        _commit(points.sparkSession, folder, moves)
-
-
-def _prepare(folder: str, overwrite: bool) -> None:
-    system, inner = locate(folder)
-    for file in data_files(system, inner):
-        if not (overwrite and PART_PATTERN.fullmatch(file.base_name)):
-            raise FileExistsError(f"{folder} already holds {file.base_name}")
-    system.create_dir(inner)
-
-
-def _write_drafts(
-    batches: Iterator[pa.RecordBatch], folders: Mapping[str, bool], dim: int
-) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    name, size = f"_draft-{uuid.uuid4().hex}", 0
-    with ExitStack() as open_files:
-        outputs = []
-        for folder, big_endian in folders.items():
-            system, inner = locate(folder)
-            stream = open_files.enter_context(system.open_output_stream(f"{inner}/{name}", compression=None))
-            outputs.append((stream, double_type(big_endian)))
-        for batch in chain([first], batches):
-            matrix = to_matrix(batch["features"], dim)
-            size += matrix.nbytes
-            for stream, layout in outputs:
-                stream.write(matrix.astype(layout).tobytes())
-    yield pa.record_batch({"task": [TaskContext.get().partitionId()], "name": [name], "size": [size]})
-
-
-def _commit(spark: SparkSession, folder: str, moves: list[tuple[str, str, int]]) -> None:
-    system, inner = locate(folder)
-    parts = {part for _, part, _ in moves}
-    write_whole(system, inner, STATE_FILE, BEING_REPLACED)
-    for old in data_files(system, inner):
-        if old.size and old.base_name not in parts and PART_PATTERN.fullmatch(old.base_name):
-            write_whole(system, inner, old.base_name, b"")
-    if len(moves) <= MAX_SERIAL_MOVES:
-        _move_drafts(moves, folder)
-    else:
-        shared_out = local_frame(spark, moves, MOVES_SCHEMA).repartition(spark.sparkContext.defaultParallelism)
-        shared_out.mapInArrow(partial(_move_batches, folder=folder), "moved long").collect()
-    write_whole(system, inner, STATE_FILE, b"")
-
-
-def _move_batches(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _move_drafts(zip(*batch.to_pydict().values()), folder)
-        yield pa.record_batch({"moved": [batch.num_rows]})
-
-
-def _move_drafts(moves: Iterable[tuple[str, str, int]], folder: str) -> None:
-    """Turn drafts into parts. A draft may be gone only if an earlier attempt has put it in its place."""
-    system, inner = locate(folder)
-    for draft, part, size in moves:
-        try:
-            system.move(f"{inner}/{draft}", f"{inner}/{part}")
-        except OSError:
-            source, target = system.get_file_info([f"{inner}/{draft}", f"{inner}/{part}"])
-            if source.is_file or target.size != size:
-                raise
+    writer = ordered.write.format(register_packed_format(points.sparkSession))
+    writer = writer.options(dim=dim, bigEndian=big_endian, copies=json.dumps(dict(copies)))
+    writer.save(folder, mode="overwrite" if overwrite else "append")

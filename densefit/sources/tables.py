@@ -23,13 +23,20 @@ SCHEMAS = {
     "measure_lines": _LINES,
     "documents": "doc_id long, text string, lang string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>",
-    "lineitem": "l_quantity double, l_discount double, l_extendedprice double",
+    "lineitem": "l_orderkey long, l_quantity double, l_discount double, l_extendedprice double",
+    "orders": "o_orderkey long, o_custkey long, o_totalprice double, o_orderpriority string",
+    "customer": "c_custkey long, c_nationkey long, c_mktsegment string",
+    "nation": "n_nationkey long, n_name string",
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a data folder, be it one file or many."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(

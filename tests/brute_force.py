@@ -53,6 +53,18 @@ def best_of_restarts(points: np.ndarray, k: int, runs: int = 100) -> float:
     return min(squared_cost(points, kmeans(points, start, max_iter=100).centers) for start in starts)
 
 
+def cluster_tree(points: np.ndarray, leaves: int) -> list[tuple[int | None, np.ndarray]]:
+    """Each node's parent and the positions of its points, which come in id order."""
+    nodes, unsplit = [(None, np.arange(len(points)))], [0]
+    while len(unsplit) < leaves and (varied := [no for no in unsplit if np.ptp(points[nodes[no][1]], axis=0).any()]):
+        number = max(varied, key=lambda no: len(nodes[no][1]) * points[nodes[no][1]].var(axis=0).sum())
+        own = points[members := nodes[number][1]]
+        labels = kmeans(own, np.array([own[0], own[(own != own[0]).any(axis=1)][0]])).labels
+        unsplit = [*(no for no in unsplit if no != number), len(nodes), len(nodes) + 1]
+        nodes += [(number, members[labels == side]) for side in (0, 1)]
+    return nodes
+
+
 def with_ones(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), features])
 

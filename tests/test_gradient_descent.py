@@ -5,10 +5,11 @@ import pytest
 from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
 import densefit
+from densefit.functions import factors
 from densefit.operators import gradient_descent
 from densefit.operators.summaries import summarize
 from tests import brute_force as brute
-from tests.support import samples_frame
+from tests.support import assert_rows, plan_of, samples_frame
 
 CORNERS, LABELS = [[0, 0], [1, 0], [0, 1], [1, 1]], [1, 3, 4, 7]
 
@@ -101,3 +102,17 @@ def test_progress_is_refused_for_other_samples_but_not_for_another_order(spark,
         densefit.fit_gradient_descent(samples_frame(spark, CORNERS, LABELS[::-1]), 2, **options)
     reordered = samples_frame(spark, CORNERS[::-1], LABELS[::-1])
     assert densefit.fit_gradient_descent(reordered, 2, **options).iterations == 22
+
+
+def test_groups_of_any_number_of_widths_share_one_plan(spark, monkeypatch, configure):
+    monkeypatch.setattr(factors, "MAX_HELD_BYTES", 0)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
+    random = np.random.default_rng(0)
+    groups = {f"g{no}": random.normal(size=(random.integers(1, 60), no % 24 + 2)) for no in range(40)}
+    rows = [(name, row[:-1], row[-1]) for name, own in groups.items() for row in own.tolist()]
+    rows = [*(rows[at] for at in random.permutation(len(rows))), ("g0", None, 1.0), ("g0", [math.nan], 1.0)]
+    samples = spark.createDataFrame(rows, "g string, features array<double>, label double")
+    fits = gradient_descent.fit_descent_by_group(samples, ["g"], step=0.05)
+    assert plan_of(fits).count("Exchange") == 2 and "Union" not in plan_of(fits)
+    expected = [(name, len(own), *brute.gradient_descent(own[:, :-1], own[:, -1], 0.05)) for name, own in groups.items()]
+    assert_rows(fits.drop("mse"), expected)

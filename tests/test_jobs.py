@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 import densefit
+from densefit import frames
 from densefit.cli import main
-from densefit.jobs.clustering import seed_each_set
+from densefit.jobs.clustering import packed_kmeans, seed_each_set
 from densefit.jobs.convert import convert_packed_to_text, export_assignments, ingest_packed
+from densefit.sources import packed_format
 from densefit.sources.packed import PackedFolder
 from densefit.sources.quarantine import ScreenedTable
 from tests import brute_force as brute
@@ -144,6 +146,29 @@ def test_a_packed_fit_that_is_started_again_repeats_no_round(spark, source, outp
     assert written[0] == written[1]
 
 
+def test_a_packed_fit_reads_its_points_twice(spark, source, output, tmp_path, monkeypatch):
+    log, with_payloads = tmp_path / "log", packed_format.with_payloads
+
+    def logging_fetch(pieces, folder, dim):
+        with log.open("a") as file:
+            print(*pieces["file_name"].to_pylist(), file=file)
+        return with_payloads(pieces, folder, dim)
+
+    (source / "points").write_bytes(struct.pack(">5d", 0, 2, math.nan, 10, 12))
+    (source / "centers").write_bytes(struct.pack(">2d", 0, 2))
+    monkeypatch.setattr(packed_format, "with_payloads", logging_fetch)
+    packed_kmeans(spark.newSession(), f"{source}/points", f"{source}/centers", str(output), dim=1, k=2)
+    assert log.read_text().split().count("points") == 2
+
+
+def test_assignments_keep_their_order_among_centers_too_many_to_hold(source, output, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 2)
+    (source / "a.bin").write_bytes(struct.pack(">6d", 90, 0, 50, 1, 91, 51))
+    run("packed-kmeans", source, source, output, "--dim", 1, "--k", 3, "--max-iter", 1)
+    written = np.loadtxt(folder_bytes(output / "assignments").splitlines(), delimiter="\t")
+    assert written[:, [0, 2]].tolist() == [[0, 0], [1, 1], [2, 2], [3, 1], [4, 0], [5, 2]]
+
+
 def test_assignments_can_be_left_out(spark, source, output):
     (source / "a.bin").write_bytes(struct.pack(">2d", 1, 3))
     run("packed-kmeans", source, source / "a.bin", output, "--dim", 1, "--k", 1, "--no-assignments")

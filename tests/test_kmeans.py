@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 import densefit
 from densefit import frames
 from densefit.models import centers_frame
-from densefit.operators import blocks, grouped_kmeans, kmeans
+from densefit.operators import blocks, grouped_kmeans, kmeans, restarts
 from densefit.operators.codebook import fit_codebook, fit_minibatch_kmeans
 from densefit.operators.seeding import spread_out_centers
 from tests import brute_force as brute
@@ -71,10 +71,10 @@ def test_totals_added_by_a_shuffle_and_retried_tasks_give_the_same_fit(spark, mo
 
 def test_lost_blocks_are_rebuilt_and_none_stay_cached(spark):
     points = blobs(500)
-    with kmeans.point_blocks(points_frame(spark, points), 2) as cached:
-        (before,) = kmeans.total_distances(cached, [points[:3]])
-        cached.frame.unpersist(blocking=True)
-        (after,) = kmeans.total_distances(cached, [points[:3]])
+    with restarts.point_trees(points_frame(spark, points), 2) as cached:
+        (before,) = restarts.total_distances(cached, [points[:3]])
+        spark.catalog.clearCache()
+        (after,) = restarts.total_distances(cached, [points[:3]])
     assert after == pytest.approx(before)
     densefit.fit_kmeans(points_frame(spark, points), points[:3], max_iter=1)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -2,6 +2,7 @@
 
 import math
 import struct
+import time
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import densefit
-from densefit.sources import packed, packed_writer
+from densefit.operators import ordering
+from densefit.sources import files, packed, packed_commit, packed_records
 from densefit.sources.packed import PackedFolder, PackedPayloads, PackedSet
 from tests.support import assert_rows, folder_bytes, plan_of, points_frame
 
@@ -25,12 +27,15 @@ FILES = [
 ]
 
 
-@pytest.fixture(params=["folder", "payloads"])
+@pytest.fixture(params=["folder", "large folder", "payloads"])
 def packed_set(request, spark, tmp_path, monkeypatch) -> PackedSet:
-    monkeypatch.setattr(packed, "MAX_BYTES_PER_TASK", 7 * 16)
+    monkeypatch.setattr(packed_records, "MAX_BYTES_PER_TASK", 7 * 16)
     table = spark.createDataFrame(FILES[::-1], "file_name string, big_endian boolean, payload binary")
     if request.param == "payloads":
         return PackedPayloads(table, 2)
+    if request.param == "large folder":
+        for module, limit in ((files, "FILES_PER_TASK"), (ordering, "MAX_FETCHED_ROWS"), (packed, "MAX_FETCHED_ROWS")):
+            monkeypatch.setattr(module, limit, 2)
     for name, _, payload in FILES:
         if payload is not None:
             (tmp_path / name).write_bytes(payload)
@@ -46,7 +51,7 @@ def test_rows_are_numbered_across_files_and_a_long_file_is_shared_out(packed_set
 
 @pytest.mark.parametrize("chunk_bytes", [10, 3 * 16, 1000])
 def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(packed_set, monkeypatch, chunk_bytes):
-    monkeypatch.setattr(packed, "MAX_BYTES_PER_CHUNK", chunk_bytes)
+    monkeypatch.setattr(packed_records, "MAX_BYTES_PER_CHUNK", chunk_bytes)
     ranges = [(0, 2), (2, 0), (2, 30), (32, 100), (70, 5)]
     rows = [row for start, count in ranges for row in packed_set.points(start, count).collect()]
     assert [(row.id, row.features) for row in rows] == list(enumerate(VALUES.tolist()))
@@ -109,26 +114,71 @@ def test_a_retried_task_writes_its_rows_once(spark, tmp_path, configure):
     flaky = points.mapInArrow(fail_midway_once, points.schema)
     densefit.write_binary_points(flaky, str(tmp_path), 2, False, presorted=True)
     assert folder_bytes(tmp_path) == np.array([row.features for row in points.collect()], "<f8").tobytes()
+    assert not list(tmp_path.glob("_draft-*"))
 
 
-def test_many_parts_are_put_in_place_by_tasks_that_may_be_retried(spark, tmp_path, monkeypatch):
-    move_batches = packed_writer._move_batches
+def test_a_write_that_fails_midway_leaves_the_older_output_and_none_of_its_own(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
 
-    def fail_once(batches, folder):
-        yield from move_batches(batches, folder)
-        if TaskContext.get().attemptNumber() == 0:
-            (tmp_path / "retried").touch()
-            raise OSError("the executor is lost")
+    def fail_when_the_others_are_done(batches):
+        yield from batches
+        if TaskContext.get().partitionId() == 19:
+            while sum(draft.stat().st_size == 48 for draft in tmp_path.glob("_draft-*")) < 19:
+                time.sleep(0.05)
+            raise OSError("the disk is full")
 
-    monkeypatch.setattr(packed_writer, "_move_batches", fail_once)
     points = spark.range(0, 60, 1, 20).selectExpr("id", "array(2d * id, 2d * id + 1) AS features")
-    densefit.write_binary_points(points, str(tmp_path / "out"), 2, big_endian=True, presorted=True)
-    assert folder_bytes(tmp_path / "out") == VALUES.astype(">f8").tobytes()
-    assert (tmp_path / "retried").exists() and not list(tmp_path.glob("out/_draft-*"))
+    densefit.write_binary_points(points, str(tmp_path), 2, big_endian=True, presorted=True)
+    before = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+    with pytest.raises(PySparkException, match="disk is full"):
+        failing = points.mapInArrow(fail_when_the_others_are_done, points.schema)
+        densefit.write_binary_points(failing, str(tmp_path), 2, big_endian=False, presorted=True, overwrite=True)
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == before
+    assert folder_bytes(tmp_path) == VALUES.astype(">f8").tobytes()
+    assert_rows(densefit.read_binary_points(spark, str(tmp_path), 2, True), enumerate(VALUES))
+
+
+def test_the_format_serves_plain_writers_readers_and_sql(spark, tmp_path):
+    name, options = densefit.register_packed_format(spark), {"dim": 2, "bigEndian": False}
+    writer = points_frame(spark, VALUES).write.format(name).options(**options)
+    writer.save(str(tmp_path), mode="append")
+    with pytest.raises(PySparkException, match="already holds"):
+        writer.save(str(tmp_path), mode="append")
+    assert folder_bytes(tmp_path) == VALUES.astype("<f8").tobytes()
+    assert_rows(spark.read.load(str(tmp_path), name, **options).drop("file_name"), enumerate(VALUES))
+
+    extent = f"path '{tmp_path}', dim 2, bigEndian false, start 58, count 1"
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW some_points USING {name} OPTIONS ({extent})")
+    assert_rows(spark.sql("SELECT id, features FROM some_points"), [(58, VALUES[58])])
+    with pytest.raises(PySparkException, match="whole records"):
+        spark.read.load(str(tmp_path), name, dim=11).collect()
+
+
+def test_a_filter_on_id_reads_only_its_bytes_and_never_lingers(spark, tmp_path, monkeypatch):
+    values, log, with_payloads = np.arange(20_000.0).reshape(-1, 2), tmp_path / "log", packed.with_payloads
+
+    def logging_fetch(pieces, folder, dim):
+        with log.open("a") as file:
+            print(*pieces["records"].to_pylist(), file=file)
+        return with_payloads(pieces, folder, dim)
+
+    monkeypatch.setattr(packed, "with_payloads", logging_fetch)
+    (tmp_path / "in").mkdir()
+    for name, own in zip("abc", np.split(values, [3000, 3005])):
+        (tmp_path / "in" / name).write_bytes(own.astype(">f8").tobytes())
+    points = densefit.read_binary_points(spark, f"{tmp_path}/in", 2, True)
+    for chosen, ids, records_read in [
+        (points.where("id BETWEEN 2990 AND 3009"), range(2990, 3010), 20),
+        (points.where("id IN (7, 9, 9999) AND features[0] > 0").union(points.where("id = 5000")), [7, 9, 5000, 9999], 5),
+        (points, range(10_000), 10_000),
+    ]:
+        log.write_text("")
+        assert_rows(chosen, [(i, values[i]) for i in ids])
+        assert sum(map(int, log.read_text().split())) == records_read
 
 
 def test_a_half_replaced_folder_is_refused(spark, tmp_path):
-    (tmp_path / packed.STATE_FILE).write_bytes(packed.BEING_REPLACED)
+    (tmp_path / packed_commit.STATE_FILE).write_bytes(packed_commit.BEING_REPLACED)
     with pytest.raises(densefit.InvalidInputError, match="not finished"):
         densefit.read_binary_points(spark, str(tmp_path), 2, True)
 

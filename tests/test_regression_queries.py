@@ -195,3 +195,23 @@ def test_fixed_effects_regression(spark, data):
     weights, r2 = brute.least_squares(within_x, within_y[:, 0]), 1 - brute.sse(within_x, within_y) / np.sum(within_y**2)
     expected = [(*own, *weights, r2) for own in zip(datasets, sizes, means[:, -1] - means[:, :-1] @ weights)]
     assert_rows(fits.fixed_effects_regression(spark, data.path), expected)
+
+
+def test_categorical_regression_job(spark, data):
+    orders = data.sql(
+        """SELECT o_totalprice AS price, o_orderpriority AS priority, c_mktsegment AS segment, n_name AS nation,
+            (SELECT coalesce(sum(l_quantity), 0) FROM lineitem WHERE l_orderkey = o_orderkey AND isfinite(l_quantity)) q
+        FROM orders JOIN customer ON o_custkey = c_custkey JOIN nation ON c_nationkey = n_nationkey
+        WHERE isfinite(o_totalprice)"""
+    ).df().dropna()
+    columns, baselines = {("intercept", ""): np.ones(len(orders)), ("quantity", ""): orders.q}, []
+    sizes = dict.fromkeys(columns, len(orders))
+    for name in ("priority", "segment", "nation"):
+        (first, n), *others = sorted(orders[name].value_counts().items(), key=lambda own: (-own[1], own[0].encode()))
+        baselines.append((name, first, 0, n))
+        columns |= {(name, level): orders[name] == level for level, _ in others}
+        sizes |= {(name, level): n for level, n in others}
+    x, y = np.column_stack(list(columns.values())).astype(float), orders.price.to_numpy()
+    terms = [*baselines, *((*key, value, sizes[key]) for key, value in zip(columns, brute.least_squares(x, y)))]
+    r2 = brute.r2(x, y)
+    assert_rows(fits.categorical_regression_job(spark, data.path), [(*term, r2) for term in terms], rel=1e-7)
