@@ -37,6 +37,7 @@ def jaccard_classes(
 
     A text with fewer words is one shingle, and a null or wordless text is linked to nothing. Repeated rows are linked
     like other copies. A null doc_id counts as the largest, so only a class without any doc_id has a null name.
+    One task shingles a text of any length whole.
     """
     classes = _classify(documents, threshold, shingle_words, recall, seed)
     return classes.select("doc_id", F.nullif("root.row_id", F.lit(NO_ID)).alias("class_id"), "n_links")

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.hashing import scramble
 from densefit.llm.documents import ROW_KEY, arrow_schema, keyed, map_groups, stored, text_chunks
-from densefit.llm.texts import Texts, equal_run_bounds, ranges, row_numbers, row_sums, rows_at, run_hashes, scramble
+from densefit.llm.texts import Texts, equal_run_bounds, ranges, row_numbers, row_sums, rows_at, run_hashes
 from densefit.operators.partitioning import join_group_values
 
 MAX_BLOCK_PASSAGES = 1024

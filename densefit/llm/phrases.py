@@ -27,8 +27,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.functions.hashing import scramble
 from densefit.llm.documents import map_groups, stored, text_chunks, whole_text
-from densefit.llm.texts import Texts, bounds_of, equal_run_bounds, ranges, scramble
+from densefit.llm.texts import Texts, bounds_of, equal_run_bounds, ranges
 
 # No phrase reaches across one of these bytes. Spaces and tabs only end a word.
 BREAKS = b".,;:!?\n\v\f\r"

@@ -37,7 +37,7 @@ def encode_pieces(
     ``decoded`` holds what the ids decode to, which saves a second trip to Python.
 
     A null or empty text has just the begin and end ids. Rows are encoded independently, so repeated rows stay and
-    agree. A model that isn't plain BPE with byte fallback is refused.
+    agree. One task encodes a text of any length whole. A model that isn't plain BPE with byte fallback is refused.
     """
     encoder, decoder = load_model(model_path)
 

@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
-What is normal differs: German words are long, forum posts repeat lines. So a document isn't held against fixed
-cutoffs but against the quartiles of its peers, which come from mergeable sketches. Fences around the quartiles, unlike
-a tail percentile, reject nothing where nothing stands out.
+What is normal differs: German words are long, forum posts repeat lines. So a document is held against the quartiles of
+its peers, which come from mergeable sketches. Fences around the quartiles, unlike a tail percentile, reject nothing
+where nothing stands out. Among peers that hardly differ, the fences keep a fixed least distance from the quartiles.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     """Per row: ``doc_id``, ``lang``, ``source``, the ``COUNTS``, ``base_failed``, ``outliers`` and ``kept``.
 
     A null language or source is a group like any other, a null text has no words, and repeated rows each count and
-    agree. The texts are read once, and only their counts are stored.
+    agree. Texts of any length are read whole and once, and only their counts are stored.
     """
     counts = stored(_measured(documents, rules, F.col("doc_id")), "quality-counts")
     return _judged(counts, peer_quartiles(counts, rules.min_peers), rules)

@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from densefit.llm.texts import equal_run_bounds, scramble
+from densefit.functions.hashing import scramble
+from densefit.llm.texts import equal_run_bounds
 
 
 class Round(NamedTuple):

@@ -8,7 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from densefit.llm.texts import Texts, equal_run_bounds, portions, row_numbers, run_hashes, scramble
+from densefit.functions.hashing import scramble
+from densefit.llm.texts import Texts, equal_run_bounds, portions, row_numbers, run_hashes
 
 MAX_MATRIX_CELLS = 1 << 20
 

@@ -21,7 +21,8 @@ def remove_repeated_words(documents: DataFrame, min_words: int = 50) -> DataFram
     that hold all occurrences of a run, and tasks factor each passage against the earlier documents of its block.
 
     A null or empty text has no words, and a shorter text than ``min_words`` stays whole. Rows with equal doc_id,
-    repeated rows among them, never remove from each other, and a null doc_id counts as the largest.
+    repeated rows among them, never remove from each other, and a null doc_id counts as the largest. One task holds a
+    text of any length whole.
     """
     rule = RepeatRule(min_words, of_words=True, keep_first=True)
     result = remove_repeats(documents, rule, lambda passages, bounds: _factor_blocks(passages, bounds, min_words))

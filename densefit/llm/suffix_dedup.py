@@ -24,7 +24,7 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 200) -> DataFra
     suffixes by building its Burrows-Wheeler transform column by column.
 
     A null or empty text has no bytes, and a text shorter than ``min_bytes`` stays whole. ``doc_id`` plays no part and
-    may be null or repeated: a repeated row is a copy like any other.
+    may be null or repeated: a repeated row is a copy like any other. One task holds a text of any length whole.
     """
     folder = _mounted_shared_folder(documents.sparkSession)
 

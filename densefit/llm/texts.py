@@ -15,12 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from densefit.functions.hashing import scramble
+
 # Per byte value, whether it can be part of a word.
 NOT_WHITE_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 NOT_PUNCTUATION = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 
-# Odd multipliers of the SplitMix64 generator.
-_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 24
 
@@ -77,6 +80,12 @@ class Words:
     ends: np.ndarray
     bounds: np.ndarray
 
+    def cut_at(self, positions: np.ndarray) -> Words:
+        """The words divided at some ascending byte positions inside them."""
+        holders = rows_at(self.starts, positions)
+        starts, ends = np.insert(self.starts, holders + 1, positions), np.insert(self.ends, holders, positions)
+        return Words(self.texts, starts, ends, np.searchsorted(starts, self.texts.bounds))
+
     def coded(self) -> pa.DictionaryArray:
         """The words as numbers in a list of the distinct ones, which unlike hashes can't collide."""
         with_gaps = self.texts.cut(np.append(np.column_stack([self.starts, self.ends]), len(self.texts.data)))
@@ -98,8 +107,13 @@ class Words:
 
 
 def plain_words(column: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, for comparisons that ignore case and punctuation."""
+    """The runs of letters and digits in lower case, for comparisons that ignore case and punctuation.
+
+    In a script without spaces, each character is a word.
+    """
     spaced = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pN\pM]", " ")
+    if Texts.of(spaced).data.max(initial=0) >= 0xE0:
+        spaced = pc.replace_substring_regex(spaced, _UNSPACED, r" \0 ")
     return Texts.of(spaced).words(NOT_PUNCTUATION)
 
 
@@ -110,16 +124,6 @@ def padded_code_points(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, bounds_of(pc.utf8_length(padded).to_numpy())
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of 64-bit values in which every output bit depends on every input bit."""
-    values = values + _MULTIPLIERS[0]
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS[1:]):
-        values ^= values >> shift
-        values *= multiplier
-    values ^= values >> 31
-    return values
-
-
 def run_hashes(units: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of ``length`` units, by the position at which it starts.
 
