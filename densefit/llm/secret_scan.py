@@ -10,15 +10,16 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.llm.documents import annotate, whole_text
+from densefit.llm.documents import annotate
 from densefit.llm.vocabularies import read_vocabulary
 
 # Kind: its pattern, and the least length of the pattern's last group.
@@ -28,6 +29,7 @@ PATTERNS = {
     "hex": (r"([0-9a-f]{16,})", 16),
 }
 RANDOM_KIND = "random"
+MIN_LENGTH, RANDOM_RATIO = 20, 2.0
 
 # How the public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,12 +41,16 @@ KNOWN_FORMATS = re.compile(
     r"|(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
 )
-# One part of a name or path: a number, a word in one case, or camel case, perhaps with a short number behind.
-NAME_PART = re.compile(r"\d*|(?:[A-Z]+|[a-z]*(?:[A-Z]{1,5}[a-z]{2,})*)\d{0,4}")
+# One part of a name or path: a number, a word in one case, or camel case, perhaps with a short number behind. A longer
+# run of letters than these has to show by its tokens that it is a word.
+NAME_PART = re.compile(r"\d*|(?:[A-Z]{1,19}|[a-z]{0,19}(?:[A-Z]{1,5}[a-z]{2,19})*)\d{0,4}")
 
 
 def scan_secrets(
-    documents: DataFrame, ranks_path: str | None = None, min_length: int = 20, max_chars_per_token: float = 2.0
+    documents: DataFrame,
+    ranks_path: str | None = None,
+    min_length: int = MIN_LENGTH,
+    max_chars_per_token: float = RANDOM_RATIO,
 ) -> DataFrame:
     """Add ``secrets``: each ``kind``, ``start`` and exclusive ``end`` in code points, by start and then kind.
 
@@ -52,11 +58,10 @@ def scan_secrets(
     run of ``min_length`` or more base64 characters that lies in no such match, is no known digest or identifier,
     and has fewer than ``max_chars_per_token`` under the tiktoken ranks at ``ranks_path``.
 
-    A null or empty text has no secrets. Rows are scanned independently, so repeated rows stay and agree.
+    A null or empty text has no secrets, and a text of any length is scanned whole by one task. Rows are scanned
+    independently, so repeated rows stay and agree.
     """
-    lines = read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken").splitlines()
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    scanner = _Scanner(ranks, min_length, max_chars_per_token)
+    scanner = _Scanner(ranks_path, min_length, max_chars_per_token)
     return annotate(documents, "secrets array<struct<kind: string, start: int, end: int>>", scanner.scan)
 
 
@@ -66,27 +71,29 @@ def redact_secrets(documents: DataFrame, mask: str = "[SECRET]", length_col: str
     Overlapping secrets share one mask, and a changed text gets its new length in ``length_col``. Other rows, those
     with null texts included, and all other columns stay as they are.
     """
-    scanned = scan_secrets(documents.select(F.struct("*").alias("row"), "text"), **options)
-    scanned = scanned.withColumn("masked", F.when(F.size("secrets") > 0, _masked(whole_text(), F.col("secrets"), mask)))
+    rows, scanner = documents.select(F.struct("*").alias("row"), "text"), _Scanner(**options)
+    scanned = annotate(rows, "masked string", partial(scanner.redact, mask=mask))
     row = F.col("row").withField("text", F.coalesce("masked", "text"))
     if length_col:
         row = row.withField(length_col, F.coalesce(F.length("masked"), F.col("row")[length_col]))
     return scanned.select(row.alias("row")).select("row.*")
 
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    def copy_up_to(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        output = F.concat_ws("", done["text"], F.when(span["start"] >= done["end"], F.concat(before, F.lit(mask))))
-        return F.struct(output.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, copy_up_to, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
+    parts, done = [], 0
+    for _, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 class _Scanner:
-    def __init__(self, ranks: dict[bytes, int], min_length: int, max_chars_per_token: float):
-        self.ranks = ranks
+    def __init__(
+        self, ranks_path: str | None = None, min_length: int = MIN_LENGTH, max_chars_per_token: float = RANDOM_RATIO
+    ):
+        lines = read_vocabulary(ranks_path, "byte_bpe_50k.tiktoken").splitlines()
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.candidate = rf"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}"
         self.max_chars_per_token = max_chars_per_token
         self.encoding = None
@@ -104,6 +111,11 @@ class _Scanner:
             found[row] += [(RANDOM_KIND, *match.span()) for match in unknown if self.is_random(match[0])]
         return [[sorted(spans, key=lambda span: span[1]) for spans in found]]
 
+    def redact(self, texts: pa.Array, mask: str) -> list[list]:
+        """Each text with its secrets masked, or ``None`` if it has none."""
+        (found,) = self.scan(texts)
+        return [[_masked(text.as_py(), spans, mask) if spans else None for text, spans in zip(texts, found)]]
+
     def is_random(self, candidate: str) -> bool:
         parts = re.split("[-_/+=]", candidate)
         if KNOWN_FORMATS.fullmatch(candidate) or all(map(_is_harmless_part, parts)):

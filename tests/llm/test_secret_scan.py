@@ -1,5 +1,9 @@
 import base64
+import os
 import random
+from string import ascii_lowercase, ascii_uppercase
+
+from tokenizers import Tokenizer
 
 from densefit.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm import brute_force
@@ -57,3 +61,16 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert found(spark, []) == []
+
+
+def test_random_letters_of_one_case_are_found_exactly_when_they_tokenize_badly(spark):
+    library, draw = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), random.Random(1)
+    keys = ["".join(draw.choices(letters, k=32)) for letters in (ascii_lowercase, ascii_uppercase) for _ in range(200)]
+    expected = [[("random", 0, 32)] * (len(library.encode(key)) > 16) for key in keys]
+    assert found(spark, keys) == expected
+    assert expected.count([]) < 20
+
+
+def test_a_text_of_very_many_secrets_is_masked_in_one_pass(spark):
+    log = "".join(f"é {number:016x}\n" for number in range(100_000))
+    assert redact_secrets(documents(spark, [(1, log)]), "#").first().text == "é #\n" * 100_000
