@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from densefit.frames import local_frame
 from densefit.llm.documents import LARGE_CHUNK_BYTES, annotate, stored, whole_text
 from densefit.llm.string_kernel import KernelMachine, fit_kernel_machine, squared_hinge_minimum
 from densefit.llm.texts import (
@@ -43,6 +44,8 @@ MIN_SPACED_LETTERS = 4
 MAX_WORD_BYTES = 48
 # The clean words that each round of training adds: those that the machine so far finds most toxic.
 HARD_WORDS_PER_ROUND = 1500
+# A text that would take more than this share of the sample's bytes waits until the shorter ones are in.
+OVERSIZED_SHARE = 1 / 16
 SUSPICION_LENGTHS = (4, 5, 6)
 EVIDENT_ODDS = 20
 POOLED_WORDS = 3
@@ -71,8 +74,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit :func:`fit_sentences` with these options to a sample of the documents that ``labels`` marks ``toxic`` or not.
 
-    The sample takes up to half of ``max_rows`` from each class, by a hash of ``doc_id``, and stops at ``max_bytes`` of
-    whole texts. Null labels and ids are ignored, repeated rows count once, and a document with both labels is toxic.
+    The sample takes up to half of ``max_rows`` from each class, by a hash of ``doc_id``, and of those as many whole
+    texts as fit in ``max_bytes``. It is an error if that leaves none of a class. Null labels and ids are ignored,
+    repeated rows count once, and a document with both labels is toxic.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id")
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
@@ -81,10 +85,16 @@ def train_toxicity_model(
     sample = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = stored(sample.select(F.xxhash64(draw, "text").alias("draw"), "text", "toxic").distinct(), "toxic-sample")
 
-    sizes = sample.select("draw", F.octet_length("text").alias("size")).orderBy("draw").limit(max_rows).toArrow()
-    fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_bytes, "right"))
-    rows = sample.where(F.col("draw") <= sizes["draw"][fitting - 1].as_py() if fitting else F.lit(False))
-    rows = rows.toArrow().sort_by("draw")
+    drawn = sample.select("draw", "toxic", F.octet_length("text").alias("size")).orderBy("draw").take(max_rows)
+    taken, room = [], max_bytes
+    for row in sorted(drawn, key=lambda row: row.size > OVERSIZED_SHARE * max_bytes):
+        if row.size <= room:
+            taken.append(row)
+            room -= row.size
+    if {row.toxic for row in taken} != {row.toxic for row in drawn}:
+        raise ValueError(f"max_bytes={max_bytes} leaves no room for any text of one class")
+    draws = local_frame(documents.sparkSession, [(row.draw,) for row in taken], "draw long")
+    rows = sample.join(F.broadcast(draws), "draw", "left_semi").toArrow().sort_by("draw")
     return fit_sentences(rows["text"].to_pylist(), rows["toxic"].to_numpy(), seed=seed, **options)
 
 
@@ -92,7 +102,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 with 0.5 on the decision boundary, and ``worst_word``, from nothing but the text.
 
     Words are reduced to their letters in lower case, and spaced-out letters are joined. Of equally bad words the first
-    is named. A null text or one without letters scores 0 and has no worst word. Repeated rows stay and agree.
+    is named. A null text or one without letters scores 0 and has no worst word, and a text of any length is scored whole
+    by one task. Repeated rows stay and agree.
     """
 
     def score(column: pa.Array) -> list:

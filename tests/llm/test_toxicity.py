@@ -90,3 +90,13 @@ def test_the_kernel_and_the_margins_equal_their_definitions():
     np.testing.assert_allclose(string_kernel.kernel_matrix(column, column), expected)
     margins = string_kernel.KernelMachine(column, coefficients, -1.0).margins(column)
     np.testing.assert_allclose(margins, expected @ coefficients - 1, atol=1e-5)
+
+
+def test_oversized_texts_leave_the_model_intact_unless_a_class_has_no_other(spark, model):
+    rows = corpus(range(240)) + [(-1, None)] + [(i, prose(30_000, i)) for i in range(240, 250)]
+    frame, labels = documents(spark, rows), [(i, int(i % 3 == 0 or i < 0)) for i, _ in rows]
+    bounded = train_toxicity_model(frame, spark.createDataFrame(labels, LABELS), max_bytes=100_000, landmarks=96)
+    texts = [text for _, text in corpus(range(300, 330))]
+    assert scores(spark, bounded, texts) == scores(spark, model, texts)
+    with pytest.raises(ValueError, match="one class"):
+        train_toxicity_model(frame, spark.createDataFrame([(1, 0), (240, 1)], LABELS), max_bytes=100_000)
