@@ -1,11 +1,13 @@
 """Language identification that labels the spans of mixed texts.
 
-A word's script leaves only the languages that are written in it. Among those, character n-gram frequencies score the
-word, and the Viterbi algorithm picks the labels with the best total score after a penalty for each change of language.
+Words end at white space and where the script changes. A word's script leaves only the languages that are written in it.
+Among those, character n-gram frequencies score the word, and the Viterbi algorithm picks the labels with the best total
+score after a penalty for each change of language.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,14 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.frames import collect_bounded
+from densefit.frames import collect_bounded, max_model_rows
 from densefit.llm.documents import LARGE_CHUNK_BYTES, annotate, text_chunks, whole_text
 from densefit.llm.texts import (
     Texts,
+    Words,
     equal_run_bounds,
     padded_code_points,
+    ranges,
     row_numbers,
     row_sums,
+    rows_at,
     run_hashes,
     run_starts,
 )
@@ -55,8 +60,8 @@ SCRIPT_RANGES = {
 SCRIPTS = len(SCRIPT_RANGES) + 1
 
 GRAM_LENGTHS = (1, 2, 3, 4)
-GRAM_BITS = 16
-GRAM_CELLS = 1 << GRAM_BITS
+# N-grams are hashed to so many bits: fewer as the languages grow many, so that the model stays bounded.
+MIN_GRAM_BITS, MAX_GRAM_BITS = 10, 16
 # A language is written in the scripts of at least this share of its words.
 MIN_SCRIPT_SHARE = 0.02
 # The most that one word counts against a candidate, so that a name or loanword doesn't open a span.
@@ -75,7 +80,7 @@ class LanguageModel:
         """Per word and language, the log-probability of the language. It is minus infinity in a foreign script."""
         points, bounds = padded_code_points(spellings)
         scores = np.zeros((len(self.languages), len(spellings)), np.float32)
-        for cells, gram_bounds in _grams(points, bounds):
+        for cells, gram_bounds in _grams(points, bounds, self.log_frequencies.shape[1]):
             for total, frequencies in zip(scores, self.log_frequencies):
                 total += row_sums(frequencies[cells], gram_bounds, np.float32) / len(GRAM_LENGTHS)
         is_candidate = self.scripts[:, _word_scripts(points, bounds)]
@@ -86,27 +91,29 @@ class LanguageModel:
 def train_language_model(documents: DataFrame) -> LanguageModel:
     """Count n-grams and scripts per ``lang`` over all texts. Rows with a null lang or without letters teach nothing.
 
-    Each task adds up its own counts, so only model-sized tables are shuffled. More than 256 languages are refused.
+    Each task adds up its own counts, so only model-sized tables are shuffled. Over 16,384 languages are refused.
     """
     labelled = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    languages = sorted(collect_bounded(labelled.select("lang").distinct(), GRAM_CELLS, "languages")["lang"].to_pylist())
-    width = GRAM_CELLS + SCRIPTS
+    distinct = collect_bounded(labelled.select("lang").distinct(), 1 << MIN_GRAM_BITS, "languages")
+    languages = sorted(distinct["lang"].to_pylist())
+    gram_cells = 1 << min(max_model_rows(len(languages) or 1).bit_length() - 1, MAX_GRAM_BITS)
+    width = gram_cells + SCRIPTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), width))
         for batch in batches:
             for language in pc.unique(batch["lang"]):
                 for chunk in text_chunks([batch.filter(pc.equal(batch["lang"], language))], LARGE_CHUNK_BYTES):
-                    totals[languages.index(language.as_py())] += _count_features(chunk["text"])
+                    totals[languages.index(language.as_py())] += _count_features(chunk["text"], gram_cells)
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 
     totals = labelled.mapInArrow(count, "cell long, total double").groupBy("cell").sum("total").toArrow()
     counts = np.bincount(*(column.to_numpy() for column in totals.columns), len(languages) * width).reshape(-1, width)
     learned = counts.any(axis=1)
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts[learned], [GRAM_CELLS]))
+    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts[learned], [gram_cells]))
     # An unseen n-gram costs the same in every language, however much text each was learned from.
-    log_frequencies = np.log(grams + 0.01 / GRAM_CELLS).astype(np.float32)
+    log_frequencies = np.log(grams + 0.01 / gram_cells).astype(np.float32)
     names = tuple(language for language, is_learned in zip(languages, learned) if is_learned)
     return LanguageModel(names, log_frequencies, scripts >= MIN_SCRIPT_SHARE)
 
@@ -119,7 +126,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     probability of that language for its word; it is low for mixed text and 0 for an unknown script.
 
     A null text, one without a letter, and any text under a model without languages are ``und`` with score 0 and no
-    spans. Rows are labelled independently, so repeated rows stay and agree.
+    spans. One task labels a text of any length whole. Rows are independent, so repeated rows stay and agree.
     """
     ddl = "lang_pred string, score double, lang_spans array<struct<lang: string, start: int, end: int>>"
     return annotate(documents, ddl, lambda texts: _identify(texts, model, switch_penalty), LARGE_CHUNK_BYTES)
@@ -164,7 +171,7 @@ def _identify(column: pa.Array, model: LanguageModel, penalty: float) -> list:
     if not languages:
         return [[UNDETERMINED] * count, np.zeros(count), [[]] * count]
     texts = Texts.of(column)
-    words = texts.words()
+    words = _single_script_words(texts)
     spellings, spelled = texts.spellings(words.starts)
     letters = pc.utf8_length(spellings).to_numpy()
     lettered = np.flatnonzero(letters[spelled])
@@ -193,26 +200,42 @@ def _identify(column: pa.Array, model: LanguageModel, penalty: float) -> list:
     return [names.take(np.where(total > 0, best, languages)), score, listed]
 
 
-def _count_features(column: pa.Array) -> np.ndarray:
+def _count_features(column: pa.Array, gram_cells: int) -> np.ndarray:
     """How often each n-gram occurs in some texts, and then how many words each script has."""
     texts = Texts.of(column)
-    spellings, spelled = texts.spellings(texts.words().starts)
+    spellings, spelled = texts.spellings(_single_script_words(texts).starts)
     points, bounds = padded_code_points(spellings)
     uses = np.bincount(spelled, minlength=len(spellings)) * (np.diff(bounds) > 2)
-    grams = sum(np.bincount(cells, uses[row_numbers(rows)], GRAM_CELLS) for cells, rows in _grams(points, bounds))
-    return np.append(grams, np.bincount(_word_scripts(points, bounds), uses, SCRIPTS))
+    grams = (np.bincount(own, uses[row_numbers(rows)], gram_cells) for own, rows in _grams(points, bounds, gram_cells))
+    return np.append(sum(grams), np.bincount(_word_scripts(points, bounds), uses, SCRIPTS))
 
 
-def _grams(points: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _grams(points: np.ndarray, bounds: np.ndarray, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for length in GRAM_LENGTHS:
         starts, gram_bounds = run_starts(bounds, length)
-        yield (run_hashes(points, length)[starts] >> 64 - GRAM_BITS).view(np.int64), gram_bounds
+        yield (run_hashes(points, length)[starts] >> 65 - cells.bit_length()).view(np.int64), gram_bounds
+
+
+def _single_script_words(texts: Texts) -> Words:
+    """The words, cut before each letter whose script differs from that of the letter before it."""
+    words, beyond_latin = texts.words(), np.flatnonzero(texts.data >= chr(SCRIPT_RANGES["Greek"][0][0]).encode()[0])
+    if not len(beyond_latin):
+        return words
+    suspects = np.unique(rows_at(words.starts, beyond_latin))
+    places = ranges(words.starts[suspects], words.ends[suspects] - words.starts[suspects])
+    points = np.frombuffer(texts.data[places].tobytes().decode().encode("utf-32-le"), "<u4")
+    letters = [point for point in np.unique(points).tolist() if unicodedata.category(chr(point)) in ("Lu", "Ll", "Lo")]
+    is_letter = np.isin(points, letters)
+    places, scripts = places[texts.data[places] & 0xC0 != 0x80][is_letter], _scripts(points[is_letter])
+    return words.cut_at(places[1:][(np.diff(scripts) != 0) & (np.diff(rows_at(words.starts, places)) == 0)])
 
 
 def _word_scripts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The script of each word's middle letter."""
-    blocks = [(*block, script) for script, ranges in enumerate(SCRIPT_RANGES.values()) for block in ranges]
+    return _scripts(points[(bounds[:-1] + bounds[1:]) // 2])
+
+
+def _scripts(points: np.ndarray) -> np.ndarray:
+    blocks = [(*block, script) for script, own in enumerate(SCRIPT_RANGES.values()) for block in own]
     first, last, script = np.array(sorted(blocks)).T
-    middle = points[(bounds[:-1] + bounds[1:]) // 2]
-    block = np.searchsorted(first, middle, "right") - 1
-    return np.where((block >= 0) & (middle <= last[block]), script[block], SCRIPTS - 1)
+    block = np.searchsorted(first, points, "right") - 1
+    return np.where((block >= 0) & (points <= last[block]), script[block], SCRIPTS - 1)

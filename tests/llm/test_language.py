@@ -64,3 +64,20 @@ def test_the_viterbi_path_is_the_best_of_all_paths():
         paths = list(product(range(3), repeat=last - first))
         totals = [scores[words[first:last], list(path)].sum() - 1.5 * np.count_nonzero(np.diff(path)) for path in paths]
         assert totals[paths.index(tuple(labels[first:last]))] == pytest.approx(max(totals), abs=1e-4)
+
+
+def test_a_name_inside_unspaced_text_is_a_span_of_its_own(spark):
+    chinese = "今天的天气很好，我们一起去公园散步。" * 6
+    model = train_language_model(documents(spark, [(1, chinese, "zh"), (2, prose(200, 1), "aa")], SCHEMA))
+    mixed, tie = identified(spark, model, [f"{chinese}Windows{chinese}", "天气he"])
+    size = len(chinese)
+    assert mixed.lang_spans == [("zh", 0, size), ("aa", size, size + 7), ("zh", size + 7, 2 * size + 7)]
+    assert (mixed.lang_pred, tie.lang_pred, tie.score) == ("zh", "aa", 0.5)
+    assert mixed.score > 0.9
+
+
+def test_hundreds_of_languages_are_learned(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(map("".join, random.choice([*"abcdefghijklmnopqrstuvwxyz"], (9, 7)))) for _ in range(300)]
+    model = train_language_model(documents(spark, [(i, text, f"l{i}") for i, text in enumerate(texts)], SCHEMA))
+    assert [row.lang_pred for row in identified(spark, model, texts[::30])] == [f"l{i}" for i in range(0, 300, 30)]
