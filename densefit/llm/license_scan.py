@@ -7,9 +7,12 @@ whole texts would never collide with it. Windows of a few shingles do, with the
 from __future__ import annotations
 
 import math
+import re
+import string
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from densefit.errors import ModelTooLargeError
 from densefit.frames import MAX_MODEL_VALUES
+from densefit.functions.hashing import scramble
 from densefit.llm.documents import annotate
 from densefit.llm.license_templates import standard_templates
 from densefit.llm.texts import (
@@ -24,14 +28,16 @@ from densefit.llm.texts import (
     bounds_of,
     equal_run_bounds,
     plain_words,
+    ranges,
     row_numbers,
+    row_sums,
     rows_at,
     run_hashes,
     run_starts,
-    scramble,
 )
 
 SHINGLE_WORDS = 2
+NAMING_PART = re.compile(r"\[\[(.*?)\]\]")
 # A template is indexed by the widest of these windows that it fills.
 WINDOW_WIDTHS = (10, 5, 2, 1)
 BAND_ROWS = 3
@@ -52,9 +58,11 @@ def scan_licenses(
     as long again as a template, that holds at least ``min_containment`` of its shingles. The bands are set so that any
     such copy, with words replaced, dropped or inserted, is retrieved with a chance of ``recall`` or more. Of notices
     that mostly overlap, the one with most shingles found less those missing stays; then the more complete, the first
-    by name, and the shortest.
+    by name, and the shortest. What a template has in ``[[double brackets]]`` names its license: a notice must have all
+    those words in order, and the parts of a version number side by side.
 
-    A null or empty text has no notices. Rows are scanned independently, so repeated rows stay and agree.
+    A null or empty text has no notices, and a text of any length is scanned whole by one task. Rows are scanned
+    independently, so repeated rows stay and agree. Templates of more than about 250,000 words in all are refused.
     """
     scanner = _Scanner(standard_templates() if templates is None else templates, min_containment, recall)
     ddl = "notices array<struct<license: string, containment: double, first_word: int, end_word: int>>"
@@ -102,25 +110,31 @@ class _WindowIndex:
         starts, bounds = run_starts(bounds_of(sizes), width)
         if 2 * len(starts) * bands > MAX_MODEL_VALUES:
             raise ModelTooLargeError("the license templates are too long to copy to every task; scan them in turns")
-        self.templates = np.array(list(templates))[row_numbers(bounds)]
-        keys = [keys for _, keys in self._band_keys(np.concatenate(list(templates.values())), starts)]
-        self.bands, self.index = bands, HashIndex(np.concatenate(keys))
+        owners = np.array(list(templates))[row_numbers(bounds)].repeat(bands)
+        keys = np.concatenate([keys for _, keys in self._band_keys(np.concatenate(list(templates.values())), starts)])
+        distinct = np.unique(keys + owners.view(np.uint64), return_index=True)[1]
+        self.bands, self.templates, self.index = bands, owners[distinct], HashIndex(keys[distinct])
 
-    def candidates(self, shingles: np.ndarray, known_before: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Text, template and a range of that text's shingles, for each run of windows that collide with the template.
+    def candidates(
+        self, shingles: np.ndarray, known_before: np.ndarray, bounds: np.ndarray, may_name: Callable
+    ) -> Iterator[tuple]:
+        """Text, template and a range of that text's shingles, for each run of windows with one that collides.
 
         A window with too few shingles of any template can't be a copy's best window, and needs no signature.
         """
         starts = np.flatnonzero(known_before[self.width :] - known_before[: -self.width] >= self.least_shared)
         for some, keys in self._band_keys(shingles, starts):
-            own, theirs = self.index.find(keys)
-            pairs = np.sort(self.templates[theirs // self.bands] << 32 | some[own // self.bands])
-            templates, places = np.divmod(pairs[equal_run_bounds(pairs)[:-1]], 1 << 32)
-            rows = rows_at(bounds, places + self.width - 1)
-            runs = equal_run_bounds(templates, rows, np.cumsum(places > np.roll(places, 1) + self.width))
-            first, last, places = runs[:-1], runs[1:] - 1, places - bounds[rows]
-            columns = rows[first], templates[first], places[first], places[last] + self.width
-            yield from zip(*(column.tolist() for column in columns))
+            rows = rows_at(bounds, some + self.width - 1)
+            runs = equal_run_bounds(rows, np.cumsum(some > np.roll(some, 1) + self.width))
+            # Neighboring windows have most of their keys in common, and each is looked up once.
+            run_of = row_numbers(runs).repeat(self.bands)
+            distinct = np.unique(keys + run_of.view(np.uint64), return_index=True)[1]
+            own, theirs = self.index.find(keys[distinct])
+            pairs = np.sort(self.templates[theirs] << 32 | run_of[distinct[own]])
+            templates, run = np.divmod(pairs[equal_run_bounds(pairs)[:-1]], 1 << 32)
+            rows = rows[runs[run]]
+            extents = np.array([some[runs[run]], some[runs[run + 1] - 1] + self.width]) - bounds[rows]
+            yield from np.vstack([rows, templates, extents]).T[may_name(rows, templates)].tolist()
 
     def _band_keys(self, shingles: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
@@ -142,6 +156,12 @@ class _Scanner:
         self.spans = [_longest_notice(len(own)) for own in shingles]
         self.counts = [Counter(own.tolist()) for own in shingles]
         self.sets = list(map(frozenset, self.counts))
+        names = plain_words(pa.array([" ".join(NAMING_PART.findall(text)) for _, text in templates], pa.string()))
+        self.name_words, self.name_bounds = names.hashes(), names.bounds
+        self.known_name_words = HashIndex(np.unique(self.name_words))
+        is_digit = names.texts.marked(bytes(chr(byte) in string.digits for byte in range(256)))
+        parts = list(zip(self.name_words.tolist(), is_digit[names.starts] & np.roll(is_digit[names.ends - 1], 1)))
+        self.names = [parts[first:last] for first, last in pairwise(names.bounds)]
         self.known = HashIndex(np.array(sorted(frozenset().union(*self.sets)), np.uint64))
 
         by_width: dict[int, dict[int, np.ndarray]] = {}
@@ -152,18 +172,30 @@ class _Scanner:
     def scan(self, column: pa.Array) -> list[list]:
         # Filler words around each text let windows reach over its ends, but never into another text.
         words, filler = plain_words(column), max(WINDOW_WIDTHS)
-        shingles = run_hashes(np.insert(words.hashes(), np.repeat(words.bounds, filler), 0), SHINGLE_WORDS)
+        hashes = words.hashes()
+        shingles = run_hashes(np.insert(hashes, np.repeat(words.bounds, filler), 0), SHINGLE_WORDS)
         bounds = words.bounds + filler * np.arange(1, len(column) + 2)
         known_before = bounds_of(np.bincount(self.known.find(shingles)[0], minlength=len(shingles)))
 
+        places = self.known_name_words.find(hashes)[0]
+        named = HashIndex(np.unique(hashes[places] + scramble(rows_at(words.bounds, places).view(np.uint64))))
+
+        def may_name(rows: np.ndarray, templates: np.ndarray) -> np.ndarray:
+            """Whether each text has all words of its template's name somewhere."""
+            counts = np.diff(self.name_bounds)[templates]
+            wanted = self.name_words[ranges(self.name_bounds[templates], counts)]
+            found = named.find(wanted + scramble(rows.view(np.uint64)).repeat(counts))[0]
+            return row_sums(np.bincount(found, minlength=len(wanted)), bounds_of(counts)) == counts
+
         verified = [set() for _ in range(len(column))]
         for index in self.indexes:
-            for row, template, start, end in index.candidates(shingles, known_before, bounds):
+            for row, template, start, end in index.candidates(shingles, known_before, bounds, may_name):
+                own = hashes[words.bounds[row] : words.bounds[row + 1]]
                 text = shingles[bounds[row] : bounds[row + 1] - filler]
-                verified[row].update(self._verify(text, template, start, end))
+                verified[row].update(self._verify(own, text, template, start, end))
         return [list(map(_without_rivals, verified))]
 
-    def _verify(self, text: np.ndarray, template: int, start: int, end: int) -> Iterator[tuple]:
+    def _verify(self, words: np.ndarray, text: np.ndarray, template: int, start: int, end: int) -> Iterator[tuple]:
         """The matches in all stretches that touch this range, led by the values that rank them against their rivals."""
         wanted, span = self.sets[template], self.spans[template]
         first = max(0, start - span + 1)
@@ -176,8 +208,20 @@ class _Scanner:
             reached, high = high, bisect_left(places, place + span)
             # A stretch that reaches no further hit is only a part of the one before it.
             if high > reached and (found := len(set(shingles[low:high]))) / len(wanted) >= self.min_containment:
-                extent = _shortest_extent(places[low:high], shingles[low:high], self.counts[template])
-                yield len(wanted) - 2 * found, -found / len(wanted), self.licenses[template], *extent
+                length, begin = _shortest_extent(places[low:high], shingles[low:high], self.counts[template])
+                # An inserted word may have cut the end of the name off from the stretch.
+                slack = SHINGLE_WORDS * (found < len(wanted))
+                if _has_name(words[max(begin - slack, 0) : begin + length + slack].tolist(), self.names[template]):
+                    yield len(wanted) - 2 * found, -found / len(wanted), self.licenses[template], length, begin
+
+
+def _has_name(words: list[int], name: Sequence[tuple[int, bool]]) -> bool:
+    """Whether the words of a name occur in order, and those that are flagged right after the one before."""
+    ends = [0]
+    for number, (wanted, is_attached) in enumerate(name):
+        places = ends if is_attached and number else range(min(ends, default=len(words)), len(words))
+        ends = [place + 1 for place in places if words[place : place + 1] == [wanted]]
+    return bool(ends)
 
 
 def _shortest_extent(places: Sequence[int], shingles: Sequence[int], template: Counter) -> tuple[int, int]:

@@ -1,4 +1,4 @@
-"""The license notices that a scan looks for unless it is given its own."""
+"""The license notices that a scan looks for unless it is given its own. Double brackets mark what names a license."""
 
 from __future__ import annotations
 
@@ -7,25 +7,34 @@ GRANTS = ("licensed under", "released under", "distributed under", "available un
 
 # SPDX identifier, or family where no version is stated, and the license's usual names.
 NAMES = {
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC0-1.0": ["CC0 1.0"],
-    "EPL-2.0": ["the Eclipse Public License 2.0"],
-    "ISC": ["the ISC License"],
-    "MIT": ["the MIT License"],
-    "MPL-2.0": ["the Mozilla Public License, v. 2.0", "the Mozilla Public License 2.0"],
+    "Apache": ["the [[Apache License]]"],
+    "Apache-2.0": [
+        "the [[Apache]] License, Version [[2.0]]",
+        "the [[Apache]] License [[2.0]]",
+        "the [[Apache 2.0]] License",
+    ],
+    "BSD": ["the [[BSD License]]"],
+    "BSD-2-Clause": ["the [[BSD 2-Clause]] License"],
+    "BSD-3-Clause": ["the [[BSD 3-Clause]] License"],
+    "CC0-1.0": ["[[CC0 1.0]]"],
+    "EPL": ["the [[Eclipse Public License]]"],
+    "EPL-2.0": ["the [[Eclipse]] Public License [[2.0]]"],
+    "ISC": ["the [[ISC License]]"],
+    "MIT": ["the [[MIT License]]"],
+    "MPL": ["the [[Mozilla Public License]]"],
+    "MPL-2.0": ["the [[Mozilla]] Public License, v. [[2.0]]", "the [[Mozilla]] Public License [[2.0]]"],
 }
 # GNU license families with their names and versions.
-GNU_FAMILIES = {
-    "AGPL": ("the GNU Affero General Public License", ["3"]),
-    "GPL": ("the GNU General Public License", ["2", "3"]),
-    "LGPL": ("the GNU Lesser General Public License", ["2.1", "3"]),
-}
+GNU_FAMILIES = [
+    ("AGPL", "the GNU [[Affero General Public]] License", ["3"]),
+    ("GPL", "the GNU [[General Public]] License", ["1", "2", "3"]),
+    ("LGPL", "the GNU [[Lesser General Public]] License", ["2.1", "3"]),
+    ("LGPL", "the GNU [[Library General Public]] License", ["2"]),
+]
 # Creative Commons terms, the combinations in use, and their versions.
 CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_LICENSES = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
-CC_VERSIONS = ("2.0", "3.0", "4.0")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 _BSD_CLAUSES = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -40,7 +49,7 @@ PASSAGES = {
     "BSD-2-Clause": _BSD_CLAUSES,
     "BSD-3-Clause": (
         f"{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written permission."
+        "[[endorse or promote]] products derived from this software without specific prior written permission."
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
@@ -52,27 +61,27 @@ PASSAGES = {
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software"
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [[Mozilla]] Public License, v. [[2.0]].",
+    "Unlicense": "This is free and unencumbered software released into the [[public domain]].",
 }
 
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of license and text: each grant of each name, SPDX tags, GNU file headers, and the ``PASSAGES``."""
     names, templates = dict(NAMES), list(PASSAGES.items())
-    for family, (name, versions) in GNU_FAMILIES.items():
-        names[family] = [name]
+    for family, name, versions in GNU_FAMILIES:
+        names.setdefault(family, []).append(name)
         for version in versions:
-            identifier = f"{family}-{float(version)}"
-            names[identifier] = [f"{name}, version {version}", f"{name} v{version}", f"the {family}v{version}"]
-            header = f"under the terms of {name} as published by the Free Software Foundation, either version {version}"
-            templates.append((identifier, f"{header} of the License"))
+            identifier, short_name = f"{family}-{float(version)}", f"the [[{family}v{version}]]"
+            names[identifier] = [f"{name}, version [[{version}]]", f"{name} [[v{version}]]", short_name]
+            header = f"under the terms of {name} as published by the Free Software Foundation"
+            templates.append((identifier, f"{header}, either [[version {version}]] of the License"))
     for terms in CC_LICENSES:
         spelled_out = "-".join(CC_TERMS[term] for term in terms.split("-"))
-        for version in CC_VERSIONS:
-            full_names = [f"{article} Creative Commons {spelled_out} {version}" for article in ("a", "the")]
-            names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", *full_names]
+        for suffix in ("", *(f"-{version}" for version in CC_VERSIONS)):
+            full_names = [f"{article} [[Creative Commons {spelled_out}{suffix}]]" for article in ("a", "the")]
+            names[f"CC-{terms}{suffix}"] = [f"[[CC {terms}{suffix}]]", *full_names]
     for identifier, spellings in names.items():
-        templates.append((identifier, f"SPDX-License-Identifier: {identifier}"))
+        templates.append((identifier, f"SPDX-License-Identifier: [[{identifier}]]"))
         templates += [(identifier, f"{grant} {name}") for grant in GRANTS for name in spellings]
     return templates

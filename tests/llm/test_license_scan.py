@@ -80,3 +80,20 @@ def test_neighboring_notices_keep_their_own_words(spark):
 def test_the_bands_are_the_fewest_that_reach_the_recall(similarity):
     bands, miss = bands_for_recall(similarity, 0.9999), 1 - similarity**BAND_ROWS
     assert miss**bands <= 1e-4 < miss ** (bands - 1)
+
+
+def test_a_notice_needs_the_name_of_its_license_and_another_version_gives_the_family(spark):
+    header = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {}"
+    cases = {
+        "Under the terms of the lease, rent is due monthly.": [],
+        "Under the terms of the treaty, the prisoners were released under the flag. See also GPLv3.": [],
+        "Tuition is set under the terms of the MIT charter.": [],
+        "Licensed under CC BY-SA 2.5": ["CC-BY-SA-2.5"],
+        "Licensed under CC BY-SA 2.1 Japan, 0 changes": ["CC-BY-SA"],
+        "Licensed under the Apache License, Version 1.1": ["Apache"],
+        "under the terms of the GNU AGPLv3": ["AGPL-3.0"],
+        header.format("Library General", 2): ["LGPL-2.0"],
+        header.format("General", 3): ["GPL-3.0"],
+        header.format("General", 9): ["GPL"],
+    }
+    assert [[notice.license for notice in own] for own in notices(spark, cases)] == list(cases.values())
