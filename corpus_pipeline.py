@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near copies and leaked test items, mask secrets, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns they were given, extra ones included, and all give no rows for an empty table.
+the columns they were given, extra ones included, and all give no rows for an empty table. No stage cuts a text short:
+one task holds it whole, however long it is.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each group of near copies, and one of repeated rows."""
+    """Keep the document with the least doc_id of each group of near copies, and one of repeated rows.
+
+    Null and wordless texts are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
