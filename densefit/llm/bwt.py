@@ -3,6 +3,7 @@
 The construction is that of Bauer, Cox, Rosone and Sciortino (2012). Going from the last column to the first, each round
 inserts one suffix of every text: the one a symbol longer than in the round before. The partial transform lives in a
 file that is only ever read and written from front to back, so a round holds one segment of it and a position per text.
+A round is a single pass: it merges in the new suffixes, and running counts per symbol tell where the next ones go.
 """
 
 from __future__ import annotations
@@ -11,16 +12,14 @@ import io
 import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
 from densefit.llm.texts import Texts, bounds_of
 
 SEGMENT_ENTRIES = 1 << 17
-_OFFSET_BITS = 24
-_OFFSET_MASK = (1 << _OFFSET_BITS) - 1
-_FIRST_KEYS = np.arange(256, dtype=np.uint32) << _OFFSET_BITS
+_SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
 @dataclass(frozen=True)
@@ -52,16 +51,31 @@ def build_index(texts: Texts, max_common: int, folder: str | None) -> Collection
     record = np.min_scalar_type(max_common << 8 | 0xFF)
     with _working_file(folder) as one, _working_file(folder) as other:
         current, following = _Transform(one, record), _Transform(other, record)
-        places = np.empty(0, np.int64)
+        upcoming = _Suffixes(*np.empty((4, 0), np.int64))
         for column in range(lengths[0], -1, -1):
             # A text joins at its own last column with its empty suffix, so that all texts finish together.
-            joined = np.count_nonzero(lengths >= column)
-            places, changed, common = _extend(current, places, joined, max_common)
-            symbols = texts.data[starts[:joined] + column - 1] if column else np.zeros(joined, np.uint8)
-            following.write(_merge(current, places, symbols, changed, common))
-            current, following = following, current
+            new = upcoming.after_empty_ones(np.count_nonzero(lengths >= column))
+            symbols = texts.data[starts[new.texts] + column - 1] if column else np.zeros(len(new.texts), np.uint8)
+            counts = _RunningCounts(len(symbols), max_common)
+            following.write(counts.passed(*merged) for merged in _merge(current, new, symbols))
+            current, following, upcoming = following, current, counts.one_longer(new.texts, symbols)
         records = np.concatenate([segment for _, segment in current.segments()])
-    return CollectionIndex(records.astype(np.uint8), records >> 8, places[np.argsort(by_length)])
+    return CollectionIndex(records.astype(np.uint8), records >> 8, new.places[np.argsort(by_length[new.texts])])
+
+
+class _Suffixes(NamedTuple):
+    """The suffixes of one round by ascending ``places``, and what each shares with the ones ``before`` and ``after``."""
+
+    texts: np.ndarray
+    places: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    def after_empty_ones(self, texts: int) -> _Suffixes:
+        """With the empty suffixes of the texts that join now, and room in front for those of all so many texts."""
+        joining = np.arange(len(self.texts), texts)
+        empty = joining, joining, 0 * joining, 0 * joining
+        return _Suffixes(*map(np.append, empty, self._replace(places=self.places + texts)))
 
 
 class _Transform:
@@ -87,77 +101,93 @@ def _working_file(folder: str | None) -> BinaryIO:
     return tempfile.TemporaryFile(dir=folder) if folder else io.BytesIO()
 
 
-def _extend(transform: _Transform, places: np.ndarray, joined: int, max_common: int) -> tuple[np.ndarray, ...]:
-    """Where each text's next suffix goes, and the ascending places whose common prefix changes with their new values.
+class _RunningCounts:
+    """Follows a transform as it is written, to learn where each new suffix goes once its symbol is put before it.
 
-    Putting its symbol before the suffix at a place gives the suffix whose rank among those that start with the symbol
-    is the symbol's rank in the transform. It shares with its predecessor one symbol more than the least common prefix
-    since the symbol last occurred. That is worked out for the new suffixes and for those that come right after one.
+    Among the suffixes that start with that symbol, it then ranks by how often the symbol has been seen so far. With its
+    neighbors there, it shares one symbol more than the least common prefix since the symbol's last occurrence and up to
+    its next. Where there is none, the least counts as −1.
     """
-    texts = np.argsort(places)
-    ascending = places[texts]
-    seen, least_since, follows_new = np.zeros(256, np.int64), np.full(256, -1), np.zeros(256, bool)
-    offsets, changes = np.arange(min(transform.size, SEGMENT_ENTRIES), dtype=np.uint32), []
-    for first, segment in transform.segments():
-        # Sorted, a symbol with its offset behind it lies next to the occurrences before and after it.
-        keys = np.left_shift(segment, _OFFSET_BITS, dtype=np.uint32)
-        keys |= offsets[: len(keys)]
-        growing = ascending[slice(*np.searchsorted(ascending, [first, first + len(keys)]))] - first
-        growing = np.sort(keys[growing])
-        keys.sort()
-        piles = np.append(np.searchsorted(keys, _FIRST_KEYS), len(keys))
-        sizes, common = np.diff(piles), segment >> 8
-
-        new = np.searchsorted(keys, growing)
-        ranks = np.concatenate([new, new[new + 1 < len(keys)] + 1, piles[:-1][follows_new & (sizes > 0)]])
-        symbol, sources = np.divmod(keys[ranks].astype(np.int64), 1 << _OFFSET_BITS)
-        opens_pile = ranks == piles[symbol]
-        least = _range_minima(common, np.where(opens_pile, 0, (keys[ranks - 1] & _OFFSET_MASK) + 1), sources)
-        least = np.where(opens_pile, np.minimum(least, least_since[symbol]), least)
-        is_new = np.arange(len(ranks)) < len(new)
-        changes.append((symbol, seen[symbol] + ranks - piles[symbol], least, is_new, sources + first))
-        seen += sizes
-
-        if len(segment) == SEGMENT_ENTRIES:
-            present = sizes > 0
-            last = keys[piles[1:][present] - 1]
-            np.minimum(least_since, common.min(), out=least_since)
-            least_since[present] = _minima_after(np.append(common, common.dtype.type(max_common)), last & _OFFSET_MASK)
-            follows_new[present] = np.searchsorted(growing, last, "right") > np.searchsorted(growing, last)
-
-    symbol, rank, least, is_new, source = map(np.concatenate, zip(*changes))
-    changed = joined + bounds_of(seen)[symbol] + rank
-    new_places = np.arange(joined)
-    new_places[texts] = changed[is_new][np.argsort(source[is_new])]
-    order = np.argsort(changed)
-    return new_places, changed[order], np.minimum(least[order] + 1, max_common)
-
-
-def _merge(
-    transform: _Transform, places: np.ndarray, symbols: np.ndarray, changed: np.ndarray, common: np.ndarray
-) -> Iterator[np.ndarray]:
-    """The segments of the next transform: new symbols put in at their places, and changed prefixes overwritten."""
-    order = np.argsort(places)
-    places, symbols = places[order], symbols[order]
-    old_before = places - np.arange(len(places))
+
+    def __init__(self, suffixes: int, max_common: int):
+        self._done, self._max_common = 0, max_common
+        self._ranks, self._before, self._after = np.full((3, suffixes + 1), -1)
+        # Per symbol: its count, the least since it occurred, and the new suffix that it belonged to, or the spare last.
+        self._seen, (self._least_since, self._waiting) = np.zeros(256, np.int64), np.full((2, 256), -1)
+
+    def passed(self, segment: np.ndarray, is_old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """Take in the next segment with the positions of its ``new`` suffixes, and hand it on."""
+        symbols, common = segment.astype(np.uint8), np.empty(len(segment) + 1, segment.dtype)
+        np.right_shift(segment, 8, out=common[:-1])
+        common[-1] = self._max_common
+        occurrences = _piled(symbols)
+        piles = np.append(symbols.searchsorted(_SYMBOLS, sorter=occurrences), len(symbols))
+        own, at = symbols[new].astype(np.intp), np.empty(len(new), np.intp)
+        at[_piled(symbols[new])] = np.flatnonzero(~is_old.take(occurrences, mode="wrap"))
+
+        sizes = piles[1:] - piles[:-1]
+        present = np.flatnonzero(sizes)
+        firsts, lasts = occurrences[piles[present]], occurrences[piles[present + 1] - 1]
+        self._least_since[present] = np.minimum(self._least_since[present], _minima_up_to(common, firsts))
+        self._after[self._waiting[present]] = self._least_since[present]
+
+        here = slice(self._done, self._done + len(new))
+        opens_pile, closes_pile = at == piles[own], at + 1 == piles[own + 1]
+        since = _range_minima(common, np.where(opens_pile, new, occurrences[at - 1] + 1), new + 1)
+        until = _range_minima(common, new + 1, occurrences[at + ~closes_pile] + 1)
+        self._ranks[here] = self._seen[own] + at - piles[own]
+        self._before[here] = np.where(opens_pile, self._least_since[own], since)
+        self._after[here] = np.where(closes_pile, -1, until)
+
+        np.minimum(self._least_since, common.min(), out=self._least_since)
+        self._least_since[present], self._waiting[present] = _minima_after(common, lasts), -1
+        self._waiting[own[closes_pile]] = self._done + np.flatnonzero(closes_pile)
+        self._seen += sizes
+        self._done += len(new)
+        return segment
+
+    def one_longer(self, texts: np.ndarray, symbols: np.ndarray) -> _Suffixes:
+        """The next round's suffixes, with their places among those that aren't empty."""
+        order = _piled(symbols)
+        places = bounds_of(self._seen)[symbols[order]] + self._ranks[order]
+        shared = (np.minimum(least[order] + 1, self._max_common) for least in (self._before, self._after))
+        return _Suffixes(texts[order], places, *shared)
+
+
+def _merge(transform: _Transform, new: _Suffixes, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The segments of the next transform, each with flags for its old records and the positions of its new ones."""
+    records, next_old = new.before << 8 | symbols, new.places - np.arange(len(symbols))
+    precedes_old = next_old < np.append(next_old[1:], transform.size)
+    changed, common = next_old[precedes_old], new.after[precedes_old] << 8
     for first, segment in transform.segments():
-        low, high = np.searchsorted(old_before, [first, first + SEGMENT_ENTRIES])
-        merged, offset = np.empty(len(segment) + high - low, segment.dtype), first + low
+        here = slice(*np.searchsorted(changed, [first, first + SEGMENT_ENTRIES]))
+        segment[changed[here] - first] = segment[changed[here] - first] & 0xFF | common[here]
+        low, high = np.searchsorted(next_old, [first, first + SEGMENT_ENTRIES])
+        merged, positions = np.empty(len(segment) + high - low, segment.dtype), new.places[low:high] - first - low
         is_old = np.ones(len(merged), bool)
-        is_old[places[low:high] - offset] = False
-        merged[is_old] = segment
-        merged[places[low:high] - offset] = symbols[low:high]
-        here = slice(*np.searchsorted(changed, [offset, offset + len(merged)]))
-        merged[changed[here] - offset] = merged[changed[here] - offset] & 0xFF | common[here] << 8
-        yield merged
+        is_old[positions] = False
+        merged[is_old], merged[positions] = segment, records[low:high]
+        if len(merged):
+            yield merged, is_old, positions
 
 
-def _range_minima(values: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-    """The least value of each closed range. From right to left, ``reduceat`` spends nothing on the gaps."""
-    order = np.argsort(-lasts)
+def _piled(symbols: np.ndarray) -> np.ndarray:
+    """The positions of each byte value in turn. NumPy deals single bytes out by counting, without any comparison."""
+    return np.argsort(symbols, kind="stable")
+
+
+def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The least value in each of some ranges that go from left to right. Backwards, ``reduceat`` skips the gaps."""
+    edges = np.column_stack([firsts, ends])[::-1].ravel()
+    return np.minimum.reduceat(values, edges)[-2::-2].astype(np.int64)
+
+
+def _minima_up_to(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The least value up to and at each of some distinct positions."""
+    order = np.argsort(positions)
     minima = np.empty(len(order), np.int64)
-    minima[order] = np.minimum.reduceat(values, np.column_stack([firsts[order], lasts[order]]).ravel())[::2]
-    return np.minimum(minima, values[lasts])
+    minima[order] = np.minimum.accumulate(np.minimum.reduceat(values, np.append(0, positions[order] + 1))[:-1])
+    return minima
 
 
 def _minima_after(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
