@@ -1,14 +1,16 @@
-"""Test items that leaked into training text, also in edited form: found by shared n-grams, confirmed by alignment.
+"""Test items that leaked into training text, also in edited form: found by rare n-grams, confirmed by alignment.
 
-Case and punctuation are ignored. All n-grams of an item are its seeds, since an edit may spare only the common ones.
-Tasks join their documents' n-grams to the seeds, and align the passage around each hit with the item, unless it has
-too few of the item's words to reach the score.
+Case and punctuation are ignored. A first pass counts the benchmark's words in the corpus. An n-gram is rare if its words
+would seldom meet by chance, so an item stays rare however often it is copied. Its seeds are the shortest rare n-grams,
+down to single words, which even heavy editing is likely to spare. Tasks join their documents' n-grams to the seeds, and
+align the passage around each hit with the item, unless it has too few of the item's words to reach the score.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -16,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from densefit.llm.documents import annotate, stored, whole_text
+from densefit.functions.hashing import scramble
+from densefit.llm.documents import annotate, stored, text_chunks, whole_text
 from densefit.llm.texts import (
     HashIndex,
     bounds_of,
@@ -26,9 +29,7 @@ from densefit.llm.texts import (
     ranges,
     row_numbers,
     rows_at,
-    run_hashes,
     run_starts,
-    scramble,
 )
 
 # Alignment scores per word.
@@ -38,6 +39,11 @@ PAGE_BYTES = 1 << 22
 # The copies of one text are joined with their leaks in up to so many tasks.
 SALTS = 1 << 20
 
+# An n-gram is rare if chance puts it at no larger a share of the corpus's positions, or at no more than so many.
+RARE_SHARE, RARE_COUNT = 2e-7, 16
+# Words are counted in a table with a cell for each value of so many bits of their hashes.
+WORD_BITS = 22
+
 # Seed hits, and the words of their passages, are handled about so many at a time.
 _ENTRIES_AT_ONCE = 1 << 17
 _MATCHES = "array<struct<item_id: long, similarity: double, first_word: int, end_word: int>>"
@@ -56,18 +62,20 @@ def find_contamination(
     A leak has the ``similarity`` of its best Smith-Waterman alignment, which is the score over that of a verbatim copy,
     and that alignment's ``first_word`` and exclusive ``end_word``; of equal ones the earliest counts. An item has
     leaked if the similarity is ``min_similarity`` or more, or the score is that of ``enough_words`` copied words. A
-    part of an item must score as ``min_words`` words do, and a copy must keep ``seed_words`` consecutive words.
+    part of an item must score as ``min_words`` words do, and a copy must keep a seed: a rare n-gram of up to
+    ``seed_words`` words, or one of the rarer half of that full length. An item too short for that counts if it is rare.
 
-    Null and empty texts have and cause no leaks, and repeated items count once. Repeated documents stay and agree.
-    The corpus is read once per page of the benchmark. With one page it is never shuffled; with more, the leaks of
-    each are stored before the next is loaded, and joined to the documents at the end.
+    Null and empty texts have and cause no leaks, and repeated items count once. Repeated documents stay and agree, and
+    one task searches a text of any length whole. After counting, the corpus is read once per page of the benchmark.
+    With one page it is never shuffled; with more, the leaks of each are stored and joined to the documents at the end.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     pages = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PAGE_BYTES)
+    counts = WordCounts.of(documents, among=WordCounts.of(items).cells > 0)
 
     def with_leaks(rows: DataFrame, page: int) -> DataFrame:
         on_page = (F.pmod(F.xxhash64("item_id", "text"), F.lit(pages)) == page) & (F.col("text") != "")
-        index = _ItemIndex(items.where(on_page).distinct().toArrow(), seed_words)
+        index = _ItemIndex(items.where(on_page).distinct().toArrow(), seed_words, counts)
         index.require(min_similarity, min_words, enough_words)
         return annotate(rows, f"leaks {_MATCHES}", index.search)
 
@@ -102,6 +110,44 @@ def local_alignment(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, in
     return *divmod(int(best[end]), scale), end
 
 
+@dataclass(frozen=True)
+class WordCounts:
+    """How often the words of each of the ``cells`` occur among a ``total`` of words."""
+
+    cells: np.ndarray
+    total: int
+
+    @classmethod
+    def of(cls, documents: DataFrame, among: np.ndarray | None = None) -> WordCounts:
+        """Count in all texts, if wanted only the cells that are flagged. Each task adds up its own words first."""
+        size = 1 << WORD_BITS
+        packed_flags = np.packbits(np.ones(size + 1, bool) if among is None else np.append(among, True))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            is_wanted, totals = np.unpackbits(packed_flags).view(bool), np.zeros(size + 1, np.int64)
+            for chunk in text_chunks(batches):
+                cells = cls.cells_of(plain_words(chunk["text"]).hashes())
+                np.add.at(totals, cells[is_wanted[cells]], 1)
+                totals[size] += len(cells)
+            cells = np.flatnonzero(totals)
+            yield pa.record_batch({"cell": cells, "n": totals[cells]})
+
+        counted = documents.select(whole_text().alias("text")).mapInArrow(count, "cell long, n long")
+        sums = counted.groupBy("cell").sum("n").toArrow()
+        totals = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size + 1)
+        return cls(totals[:size], int(totals[size]))
+
+    @staticmethod
+    def cells_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - WORD_BITS).view(np.int64)
+
+    def shares(self, hashes: np.ndarray) -> np.ndarray:
+        return self.cells[self.cells_of(hashes)] / max(self.total, 1)
+
+    def rare_share(self) -> float:
+        return max(RARE_SHARE, RARE_COUNT / max(self.total, 1))
+
+
 def _page_by_page(rows: DataFrame, pages: int, with_leaks: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
     """Add the ``leaks`` of all pages, with no more than one page in any plan.
 
@@ -118,23 +164,46 @@ def _page_by_page(rows: DataFrame, pages: int, with_leaks: Callable[[DataFrame,
     return rows.join(leaks, list(key), "left").withColumn("leaks", F.coalesce("leaks", no_leaks))
 
 
+def _gram_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For the lengths from 1 on, the hash of the n-gram at each position."""
+    yield (grams := words)
+    for length in range(2, longest + 1):
+        yield (grams := scramble(grams[:-1]) + words[length - 1 :])
+
+
 class _ItemIndex:
     """The words and seeds of a page of items."""
 
-    def __init__(self, items: pa.Table, seed_words: int):
+    def __init__(self, items: pa.Table, seed_words: int, counts: WordCounts):
         words = plain_words(items["text"].combine_chunks())
         self.item_ids, self.seed_words = items["item_id"].to_pylist(), seed_words
         self.words, self.bounds, self.lengths = words.hashes(), words.bounds, np.diff(words.bounds)
         held, self.repeats = np.unique(self.words + row_numbers(self.bounds).view(np.uint64), return_counts=True)
         self.held = HashIndex(scramble(held))
 
-        starts, bounds = run_starts(self.bounds, seed_words)
-        grams, items = run_hashes(self.words, seed_words)[starts], row_numbers(bounds)
-        seeds = np.sort(np.unique(grams + items.view(np.uint64), return_index=True)[1])
+        grams, starts = map(np.concatenate, zip(*self._rare_grams(counts)))
+        items = rows_at(self.bounds, starts)
+        seeds = np.unique(grams + items.view(np.uint64), return_index=True)[1]
+        seeds = seeds[np.argsort(starts[seeds])]
         self.seeds, self.seed_items = grams[seeds], items[seeds]
         self.seed_offsets = starts[seeds] - self.bounds[items[seeds]]
         self.known = HashIndex(np.unique(grams))
 
+    def _rare_grams(self, counts: WordCounts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the hashes and places of the n-grams that are seeds and hold no shorter one."""
+        shares = counts.shares(self.words)
+        chance, holds_seed = np.ones(len(shares) + 1), np.zeros(len(shares) + 1, bool)
+        for length, grams in enumerate(_gram_hashes(self.words, self.seed_words), 1):
+            chance, holds_seed = chance[:-1] * shares[length - 1 :], holds_seed[:-1] | holds_seed[1:]
+            starts, bounds = run_starts(self.bounds, length)
+            is_rare, items = chance[starts] <= counts.rare_share(), row_numbers(bounds)
+            if length == self.seed_words:
+                rarest_first = np.lexsort((chance[starts], items))
+                is_rare[rarest_first[2 * np.arange(len(starts)) < (bounds[:-1] + bounds[1:])[items]]] = True
+            seeds = starts[is_rare & ~holds_seed[starts]]
+            holds_seed[seeds] = True
+            yield grams[seeds], seeds
+
     def require(self, min_similarity: float, min_words: int, enough_words: int) -> None:
         """Set the score from which each item has leaked."""
         words = np.minimum(np.clip(min_similarity * self.lengths, min_words, enough_words), self.lengths)
@@ -168,14 +237,16 @@ class _ItemIndex:
 
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Text, item and the word at which the item would start, for all seeds found; some whole items at a time."""
-        grams = run_hashes(hashes, self.seed_words)
-        positions = self.known.find(grams)[0]
-        rows = rows_at(bounds, positions)
-        inside = positions + self.seed_words <= bounds[rows + 1]
-        order = np.flatnonzero(inside)[np.argsort(grams[positions[inside]])]
-        rows, positions = rows[order], positions[order]
-        per_gram = equal_run_bounds(grams[positions])
-        seeds, found = HashIndex(grams[positions[per_gram[:-1]]]).find(self.seeds)
+        known = []
+        for length, grams in enumerate(_gram_hashes(hashes, self.seed_words), 1):
+            positions = self.known.find(grams)[0]
+            positions = positions[positions + length <= bounds[rows_at(bounds, positions) + 1]]
+            known.append((grams[positions], positions))
+        grams, positions = map(np.concatenate, zip(*known))
+        order = np.argsort(grams)
+        grams, positions = grams[order], positions[order]
+        rows, per_gram = rows_at(bounds, positions), equal_run_bounds(grams)
+        seeds, found = HashIndex(grams[per_gram[:-1]]).find(self.seeds)
         counts, per_item = np.diff(per_gram)[found], equal_run_bounds(self.seed_items[seeds])
         for low, high in portions(bounds_of(counts)[per_item], _ENTRIES_AT_ONCE):
             some = slice(per_item[low], per_item[high])

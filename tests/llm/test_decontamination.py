@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,7 +32,7 @@ def test_copies_and_edited_copies_leak_and_fragments_do_not(spark, monkeypatch,
         (within_prose(" ".join(words(300, 3)[100:130])), [3]),
         (within_prose(" ".join(first[:9])), []),
         (" ".join(sorted(first)), []),
-        ("too short", []),
+        ("too short", [4]),
         ("", []),
         (None, []),
     ]
@@ -67,17 +69,17 @@ def test_a_copy_that_keeps_only_the_common_n_grams_leaks(spark):
 
 
 @pytest.mark.parametrize("entries_at_once", [1 << 17, 5])
-def test_the_search_equals_aligning_every_pair_that_shares_an_n_gram(monkeypatch, entries_at_once):
+def test_the_search_equals_aligning_every_pair_where_all_words_are_rare(monkeypatch, entries_at_once):
     monkeypatch.setattr(decontamination, "_ENTRIES_AT_ONCE", entries_at_once)
     draw = np.random.default_rng(0)
     items = [tuple(draw.choice([*"abcd"], draw.integers(16, 24))) for _ in range(20)]
     texts = [tuple(draw.choice([*"abcd" * 3, "e"], draw.integers(14, 20))) for _ in range(150)]
 
     def is_leak(item: tuple, text: tuple) -> bool:
-        shared = {*brute_force.windows(item, 3)} & {*brute_force.windows(text, 3)}
-        return bool(shared) and brute_force.alignment_score(item, text) >= len(item)
+        return brute_force.alignment_score(item, text) >= len(item)
 
-    index = decontamination._ItemIndex(pa.table({"item_id": range(20), "text": list(map(" ".join, items))}), 3)
+    unseen = decontamination.WordCounts(np.zeros(1 << decontamination.WORD_BITS), 0)
+    index = decontamination._ItemIndex(pa.table({"item_id": range(20), "text": list(map(" ".join, items))}), 3, unseen)
     index.require(0.5, 8, 25)
     [found] = index.search(pa.array(map(" ".join, texts)))
     expected = [[number for number, item in enumerate(items) if is_leak(item, text)] for text in texts]
@@ -97,3 +99,32 @@ def test_empty_tables(spark, items):
 def test_alignment_equals_the_full_table(item, passage):
     score, start, end = local_alignment(np.array(item), np.array(passage))
     assert score == brute_force.alignment_score(item, passage) == brute_force.alignment_score(item, passage[start:end])
+
+
+def test_unspaced_items_and_rare_short_ones_leak_but_a_common_word_does_not(spark):
+    # The question is made up for the test.
+    question = "一个苹果三元，买五个要多少钱？"
+    items = spark.createDataFrame([(1, question), (2, "Zugzwang"), (3, "the")], SCHEMA)
+    texts = [f"今天的作业是{question}请写出过程", within_prose("a zugzwang"), "the " * 50]
+    rows = sorted(find_contamination(documents(spark, enumerate(texts)), items).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in rows] == [[1], [2], []]
+
+
+def test_of_two_equal_copies_the_earlier_is_reported(spark):
+    frame = documents(spark, [(1, within_prose(ITEMS[0][1]) * 2)])
+    assert find_contamination(frame, spark.createDataFrame(ITEMS[:1], SCHEMA)).first().leaks == [(1, 1.0, 50, 90)]
+
+
+def test_seeds_find_nine_in_ten_edited_copies_that_full_alignment_accepts(spark, data):
+    copies = []
+    for item_id, text in data.rows("SELECT item_id, text FROM benchmark"):
+        item = re.findall(r"\w+", text.lower())
+        every_third = ["x" if place % 3 == 2 else word for place, word in enumerate(item)]
+        for kind, copy in enumerate([every_third, edited(" ".join(item), len(item) // 3, item_id).split()]):
+            if brute_force.alignment_score(item, copy) >= min(len(item), 50):
+                copies.append((item_id, kind, " ".join(copy)))
+    corpus = spark.read.parquet(f"{data.path}/documents.parquet").select("text")
+    frame = spark.createDataFrame(copies, "origin long, kind int, text string").unionByName(corpus, True)
+    found = find_contamination(frame, spark.read.parquet(f"{data.path}/benchmark.parquet")).where("kind IS NOT NULL")
+    recalls = found.selectExpr("kind", "int(array_contains(leaks.item_id, origin)) AS hit").groupBy("kind").avg("hit")
+    assert [recall >= 0.9 for _, recall in recalls.collect()] == [True, True]
