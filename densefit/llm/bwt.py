@@ -64,7 +64,7 @@ def build_index(texts: Texts, max_common: int, folder: str | None) -> Collection
 
 
 class _Suffixes(NamedTuple):
-    """The suffixes of one round by ascending ``places``, and what each shares with the ones ``before`` and ``after``."""
+    """The suffixes of one round by ascending ``places``, and what each shares with those ``before`` and ``after``."""
 
     texts: np.ndarray
     places: np.ndarray

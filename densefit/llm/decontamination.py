@@ -1,6 +1,6 @@
 """Test items that leaked into training text, also in edited form: found by rare n-grams, confirmed by alignment.
 
-Case and punctuation are ignored. A first pass counts the benchmark's words in the corpus. An n-gram is rare if its words
+Case and punctuation are ignored. One pass counts the benchmark's words in the corpus. An n-gram is rare if its words
 would seldom meet by chance, so an item stays rare however often it is copied. Its seeds are the shortest rare n-grams,
 down to single words, which even heavy editing is likely to spare. Tasks join their documents' n-grams to the seeds, and
 align the passage around each hit with the item, unless it has too few of the item's words to reach the score.

@@ -28,7 +28,8 @@ WITH pieces AS (
     FROM frequent, range(1, 5) starts(i), range(1, 5) ends(j)
     WHERE i < j AND j <= len(words) AND j - i + 1 < len(words)
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored s JOIN totals USING (lang)
 WHERE NOT EXISTS (FROM held WHERE held.lang = s.lang AND held.phrase = s.phrase AND 100 * held.f >= 80 * s.a)
 QUALIFY rank <= 2000

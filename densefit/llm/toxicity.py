@@ -102,8 +102,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1 with 0.5 on the decision boundary, and ``worst_word``, from nothing but the text.
 
     Words are reduced to their letters in lower case, and spaced-out letters are joined. Of equally bad words the first
-    is named. A null text or one without letters scores 0 and has no worst word, and a text of any length is scored whole
-    by one task. Repeated rows stay and agree.
+    is named. A null text or one without letters scores 0 and has no worst word, and a text of any length is scored
+    whole by one task. Repeated rows stay and agree.
     """
 
     def score(column: pa.Array) -> list:

@@ -25,7 +25,7 @@ FIRST_LETTER = 5
 START = 1
 COUNT_BITS = 8
 
-# The characters read of a piece, a bit for each piece that starts so and may stand here, and the tokens not yet emitted.
+# The characters read of a piece, a bit for each piece that starts so and fits here, and the tokens not yet emitted.
 Guess = tuple[str, int, int]
 
 # If the text ended here: its last piece and the tokens not yet emitted. Then the guesses that need more characters.

@@ -83,7 +83,8 @@ def test_the_bands_are_the_fewest_that_reach_the_recall(similarity):
 
 
 def test_a_notice_needs_the_name_of_its_license_and_another_version_gives_the_family(spark):
-    header = "under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {}"
+    header = "under the terms of the GNU {} Public License as published by the Free Software Foundation;"
+    header += " either version {}"
     cases = {
         "Under the terms of the lease, rent is due monthly.": [],
         "Under the terms of the treaty, the prisoners were released under the flag. See also GPLv3.": [],

@@ -63,8 +63,9 @@ def test_runs_equal_brute_force(spark, monkeypatch, min_repeats, min_words):
 
 
 def test_odd_rows_ties_and_neighboring_texts(spark):
-    tie, near_tie = "a b " * 6 + "c " * 6, " ".join(words(1000, 1) * 4 + words(1, 1) + ["x"] + words(999, 2) * 4 + words(1, 2))
-    texts = [None, "", " \n", "a a a", "a a a", "a a a a a", "a a a a a a", "A a A a A a A", "é  " * 7, tie, near_tie]
+    tie = "a b " * 6 + "c " * 6
+    near_tie = " ".join(words(1000, 1) * 4 + words(1, 1) + ["x"] + words(999, 2) * 4 + words(1, 2))
+    texts = [None, "", " \n", "a a a", "a a a", "a a a a a", "a a a a a a", "A a A a A a A", "é\xa0 " * 7, near_tie]
     rows = [*enumerate(texts), (None, tie), (3, "a a a")]
     expected = [brute_force.run_report(doc_id, brute_force.words_of(text)) for doc_id, text in rows]
     assert_same_rows(periodic_run_report(documents(spark, rows)), expected)

@@ -44,3 +44,8 @@ def test_limits_follow_the_peers_and_small_groups_borrow_them(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert judge_quality(documents(spark, [], SCHEMA)).collect() == []
+
+
+def test_a_value_exactly_on_a_fence_is_inside(spark):
+    rows = [(i, prose(80, i) + "#" * {0: 8, 1: 9}.get(i, 0), "aa", "news") for i in range(40)]
+    assert_same_rows(judge_quality(documents(spark, rows, SCHEMA)).where("NOT kept").select("doc_id"), [(1,)])

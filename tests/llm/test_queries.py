@@ -5,14 +5,16 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 
 from densefit.llm import queries
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
-from tests.llm.support import assert_same_rows
-from tests.support import assert_matches_sql, plan_of
+from tests.llm.support import assert_same_rows, prose
+from tests.support import assert_matches_sql, assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +44,21 @@ def test_toxicity_scores(spark, data):
     assert np.mean([predicted for predicted, label in held_out if label]) >= 0.5
 
 
+@pytest.mark.parametrize("query, fold, folds", [(queries.toxicity_scores, 0, 5), (queries.document_languages, 2, 4)])
+def test_held_out_labels_change_nothing(spark, tmp_path, query, fold, folds):
+    # The insulting texts are made up for the test.
+    ids, results = range(60), []
+    texts = [prose(20, i, "bb") + " dimwit" if i % 2 else prose(20, i, "aa") for i in ids]
+    for flipped in (False, True):
+        labels = [i % 2 ^ (flipped and zlib.crc32(b"%d" % i) % folds == fold) for i in ids]
+        (folder := tmp_path / str(flipped)).mkdir()
+        langs = ["bb" if label else "aa" for label in labels]
+        pq.write_table(pa.table({"doc_id": ids, "text": texts, "lang": langs}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": ids, "toxic": pa.array(labels, pa.int32())}), folder / "labels.parquet")
+        results.append(query(spark, str(folder)).collect())
+    assert_rows(*results)
+
+
 def test_secret_spans(spark, data, texts):
     def describe(spans: list[tuple]) -> tuple:
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
