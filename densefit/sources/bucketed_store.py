@@ -19,8 +19,8 @@ from densefit.sources.journal import Journal
 class BucketedStore:
     """Named Parquet tables below a folder, listed in a journal, so that any session can open them without a metastore.
 
-    A new store has ``buckets`` buckets, by default one per shuffle partition, and keeps that number. A write counts once
-    the journal names its folder; superseded folders stay. There is one writer at a time.
+    A new store has ``buckets`` buckets, by default one per shuffle partition, and keeps that number. A write counts
+    once the journal names its folder; superseded folders stay. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_col: str = "id", buckets: int | None = None):
@@ -62,7 +62,7 @@ class BucketedStore:
 
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
-        """Spark takes buckets only from its catalog. Dropping an external table's entry leaves files and scans alone."""
+        """Spark takes buckets only from its catalog. Dropping an external table leaves files and scans alone."""
         table = f"densefit_{uuid.uuid4().hex}"
         try:
             yield table

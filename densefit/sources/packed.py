@@ -27,7 +27,7 @@ from densefit.models import center_sets_in_turns
 from densefit.operators.ordering import MAX_FETCHED_ROWS, running_total
 from densefit.sources.files import is_hidden, list_files
 from densefit.sources.packed_commit import check_finished
-from densefit.sources.packed_format import INDEX_COLUMNS, FileIndex, register_packed_format
+from densefit.sources.packed_format import INDEX_COLUMNS, FileIndex, PackedReader
 from densefit.sources.packed_records import VIEWS, chunk_layout, record_bytes, row_range, values_of, with_payloads
 from densefit.sources.quarantine import bad_rows, fail_on_bad_rows, good_rows, good_rows_or_fail
 from densefit.sources.workspace import checkpoint, materialize
@@ -116,9 +116,8 @@ class PackedFolder(PackedSet):
 
     def _scan(self, view: str, start: int, count: int | None) -> DataFrame:
         spark, ids = self.files.sparkSession, row_range(start, count, self.count)
-        extent = {"start": ids.start, "count": len(ids), "minPartitions": spark.sparkContext.defaultParallelism}
-        reader = spark.read.format(register_packed_format(spark))
-        return reader.load(self.folder, dim=self.dim, view=view, index=self._index.to_option(), **extent)
+        reader = PackedReader(self.folder, self.dim, self._index, ids, spark.sparkContext.defaultParallelism, view)
+        return reader.to_frame(spark)
 
     @cached_property
     def _index(self) -> FileIndex:

@@ -18,6 +18,7 @@ from itertools import chain
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSourceArrowWriter, WriterCommitMessage
 
 from densefit.errors import InvalidInputError
@@ -41,13 +42,6 @@ def check_finished(folder: str) -> None:
         raise InvalidInputError(f"a write to {folder} has not finished")
 
 
-def check_writable(folder: str, overwrite: bool) -> None:
-    """Refuse a qualified folder with data files, unless they are the parts of an earlier write and may be replaced."""
-    for file in data_files(*locate(folder)):
-        if not (overwrite and PART_PATTERN.fullmatch(file.base_name)):
-            raise FileExistsError(f"{folder} already holds {file.base_name}")
-
-
 @dataclass
 class Draft(WriterCommitMessage):
     """What one task wrote. A task without rows has no ``name``."""
@@ -62,10 +56,26 @@ class PackedWriter(DataSourceArrowWriter):
     def __init__(self, folders: Mapping[str, bool], dim: int, overwrite: bool):
         self._folders, self._dim, self._prefix = dict(folders), dim, f"_draft-{uuid.uuid4().hex[:16]}"
         for folder in folders:
-            check_writable(folder, overwrite)
             system, inner = locate(folder)
+            for file in data_files(system, inner):
+                if not (overwrite and PART_PATTERN.fullmatch(file.base_name)):
+                    raise FileExistsError(f"{folder} already holds {file.base_name}")
             system.create_dir(inner)
 
+    def save(self, rows: DataFrame) -> None:
+        """Go through the protocol for some rows, as Spark does for the format ``packed_points``."""
+
+        def write_draft(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if (draft := self.write(batches)).name:
+                yield pa.record_batch({"task": [draft.task], "name": [draft.name]})
+
+        try:
+            drafts = rows.mapInArrow(write_draft, "task long, name string").collect()
+        except BaseException:
+            self.abort([])
+            raise
+        self.commit([Draft(*draft) for draft in drafts])
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Draft:
         task, first = TaskContext.get().partitionId(), next(iterator, None)
         if first is None:

@@ -6,40 +6,48 @@ many tasks, and thousands of tiny ones share a task.
 The reader takes no filters from Spark. Spark 4.1 would keep the partitions of one query's filter for every later use
 of the same DataFrame, and lose rows without a word. Ranges are options instead, and ``read_binary_points`` skips the
 bytes of filtered rows in another way.
+
+Spark starts five Python processes per session to plan such a source, which takes longer than a small job. So the
+library's own functions run the same reader and writer directly, and the format serves SQL and ``spark.read``.
 """
 
 from __future__ import annotations
 
-import base64
-import json
 from collections.abc import Iterator
 from typing import NamedTuple
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import parquet
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 from densefit.errors import InvalidInputError
 from densefit.sources.files import flat_listing, locate
 from densefit.sources.packed_commit import PackedWriter, check_finished
-from densefit.sources.packed_records import PIECES_SCHEMA, VIEWS, chunk_layout, record_bytes, row_range, with_payloads
+from densefit.sources.packed_records import (
+    PIECES_SCHEMA,
+    POINTS_SCHEMA,
+    VIEWS,
+    chunk_layout,
+    record_bytes,
+    row_range,
+    with_payloads,
+)
 
 FORMAT = "packed_points"
 INDEX_COLUMNS = ["file_name", "big_endian", "first_id", "end_id"]
 
-_REGISTERED: WeakSet[SparkSession] = WeakSet()
+# A plan states at least so many values (32 MiB) per task, which is more than Spark broadcasts by default.
+MIN_STATED_VALUES = 1 << 22
 
 
 def register_packed_format(spark: SparkSession) -> str:
     """Make the format known to a session's readers, writers and SQL, and return its name."""
-    if spark not in _REGISTERED:
-        spark.dataSource.register(PackedPoints)
-        _REGISTERED.add(spark)
+    spark.dataSource.register(PackedPoints)
     return FORMAT
 
 
@@ -64,16 +72,6 @@ class FileIndex(NamedTuple):
         columns = [listing["file_name"], np.full(len(listing), big_endian), edges[:-1], edges[1:]]
         return cls(pa.table(columns, INDEX_COLUMNS), len(listing), int(edges[-1]))
 
-    @classmethod
-    def from_option(cls, text: str) -> FileIndex:
-        table, *counts = json.loads(text)
-        return cls(pa.ipc.open_stream(base64.b64decode(table)).read_all(), *counts)
-
-    def to_option(self) -> str:
-        with pa.ipc.new_stream(sink := pa.BufferOutputStream(), self.table.schema) as stream:
-            stream.write_table(self.table)
-        return json.dumps([base64.b64encode(sink.getvalue()).decode(), self.files, self.records])
-
     def chunks(self, ids: range, dim: int) -> Iterator[pa.RecordBatch]:
         """The pieces of a range of ids, in order and ``ids.step`` rows at a time."""
         files = self.table
@@ -106,25 +104,19 @@ class PackedPoints(DataSource):
         return FORMAT
 
     def schema(self) -> str:
-        view = self.options.get("view", "points")
-        return PIECES_SCHEMA if view == "pieces" else VIEWS[view].schema
-
-    def reader(self, schema: StructType) -> DataSourceReader:
-        (folder, dim, big_endian), options = self._layout(), self.options
-        if "index" in options:
-            index = FileIndex.from_option(options["index"])
-        else:
-            folder, listing = flat_listing(folder)
-            check_finished(folder)
-            index = FileIndex.of_listing(listing, dim, big_endian)
-        count = int(options["count"]) if options.get("count") else None
-        ids = row_range(int(options.get("start", 0)), count, index.records)
-        layout = chunk_layout(len(ids), dim, int(options.get("minPartitions", 1)), index.records / max(index.files, 1))
-        return _Reader(folder, dim, index, options.get("view", "points"), ids, *layout)
+        return POINTS_SCHEMA
+
+    def reader(self, schema: StructType) -> PackedReader:
+        (path, dim, big_endian), options = self._layout(), self.options
+        folder, listing = flat_listing(path)
+        check_finished(folder)
+        index = FileIndex.of_listing(listing, dim, big_endian)
+        ids = row_range(int(options.get("start", 0)), int(options.get("count", index.records)), index.records)
+        return PackedReader(folder, dim, index, ids, int(options.get("minPartitions", 1)))
 
     def writer(self, schema: StructType, overwrite: bool) -> PackedWriter:
         folder, dim, big_endian = self._layout()
-        return PackedWriter({folder: big_endian} | json.loads(self.options.get("copies", "{}")), dim, overwrite)
+        return PackedWriter({folder: big_endian}, dim, overwrite)
 
     def _layout(self) -> tuple[str, int, bool]:
         path, order = self.options.get("path", "").rstrip("/"), self.options.get("bigEndian", "true").lower()
@@ -133,17 +125,35 @@ class PackedPoints(DataSource):
         return f"file:{path}" if path.startswith("/") else path, int(self.options["dim"]), order == "true"
 
 
-class _Reader(DataSourceReader):
-    def __init__(self, folder: str, dim: int, index: FileIndex, view: str, ids: range, chunk: int, per_task: int):
-        self._folder, self._dim, self._index, self._view = folder, dim, index, view
-        self._ids, self._chunk, self._task = ids, chunk, chunk * per_task
+class PackedReader(DataSourceReader):
+    """Reads a range of ids from a qualified folder in one of the ``VIEWS``, or only lists its ``pieces``."""
+
+    def __init__(self, folder: str, dim: int, index: FileIndex, ids: range, cores: int, view: str = "points"):
+        self._folder, self._dim, self._index, self._ids, self._view = folder, dim, index, ids, view
+        self._chunk, chunks_per_task = chunk_layout(len(ids), dim, cores, index.records / max(index.files, 1))
+        self._firsts = ids[:: self._chunk * chunks_per_task] or range(ids.start, ids.start + 1)
 
     def partitions(self) -> list[InputPartition]:
-        firsts = self._ids[:: self._task] or [self._ids.start]
-        return [InputPartition(range(first, min(first + self._task, self._ids.stop), self._chunk)) for first in firsts]
+        return list(map(InputPartition, self._firsts))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        chunks = self._index.chunks(partition.value, self._dim)
+        end = min(partition.value + self._firsts.step, self._ids.stop)
+        chunks = self._index.chunks(range(partition.value, end, self._chunk), self._dim)
         if self._view == "pieces":
             return chunks
         return VIEWS[self._view].decode((with_payloads(own, self._folder, self._dim) for own in chunks), self._dim)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The same scan as a plain DataFrame, with one row per task to start it off.
+
+        Spark judges a plan's size by its source, and would broadcast the points in joins if that were tiny. So those
+        rows are picked from a range with a number for each value that the tasks read.
+        """
+        tasks, spacing = len(self._firsts), max(self._firsts.step * self._dim, MIN_STATED_VALUES)
+
+        def read_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in [number for batch in batches for number in batch["id"].to_pylist()]:
+                yield from self.read(InputPartition(self._firsts[number // spacing]))
+
+        starters = spark.range(0, tasks * spacing, 1, tasks).where(F.col("id") % spacing == 0)
+        return starters.mapInArrow(read_own, PIECES_SCHEMA if self._view == "pieces" else VIEWS[self._view].schema)

@@ -5,14 +5,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from densefit.sources.files import qualify
-from densefit.sources.packed_commit import check_writable
-from densefit.sources.packed_format import register_packed_format
+from densefit.sources.packed_commit import PackedWriter
 
 
 def write_binary_points(
@@ -43,10 +41,4 @@ def write_binary_copies(
 ) -> None:
     """:func:`write_binary_points` to several paths in one pass. Each maps to whether it is big-endian."""
     folders = {qualify(points.sparkSession, path): big_endian for path, big_endian in byte_orders.items()}
-    for folder in folders:
-        check_writable(folder, overwrite)
-    (folder, big_endian), *copies = folders.items()
-    ordered = (points if presorted else points.orderBy(id_col)).select("features")
-    writer = ordered.write.format(register_packed_format(points.sparkSession))
-    writer = writer.options(dim=dim, bigEndian=big_endian, copies=json.dumps(dict(copies)))
-    writer.save(folder, mode="overwrite" if overwrite else "append")
+    PackedWriter(folders, dim, overwrite).save((points if presorted else points.orderBy(id_col)).select("features"))

@@ -157,7 +157,7 @@ def test_a_packed_fit_reads_its_points_twice(spark, source, output, tmp_path, mo
     (source / "points").write_bytes(struct.pack(">5d", 0, 2, math.nan, 10, 12))
     (source / "centers").write_bytes(struct.pack(">2d", 0, 2))
     monkeypatch.setattr(packed_format, "with_payloads", logging_fetch)
-    packed_kmeans(spark.newSession(), f"{source}/points", f"{source}/centers", str(output), dim=1, k=2)
+    packed_kmeans(spark, f"{source}/points", f"{source}/centers", str(output), dim=1, k=2)
     assert log.read_text().split().count("points") == 2
 
 

@@ -117,7 +117,8 @@ def test_a_retried_task_writes_its_rows_once(spark, tmp_path, configure):
     assert not list(tmp_path.glob("_draft-*"))
 
 
-def test_a_write_that_fails_midway_leaves_the_older_output_and_none_of_its_own(spark, tmp_path, configure):
+@pytest.mark.parametrize("by_format", [False, True])
+def test_a_write_that_fails_midway_leaves_the_older_output_and_none_of_its_own(spark, tmp_path, configure, by_format):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
 
     def fail_when_the_others_are_done(batches):
@@ -130,9 +131,12 @@ def test_a_write_that_fails_midway_leaves_the_older_output_and_none_of_its_own(s
     points = spark.range(0, 60, 1, 20).selectExpr("id", "array(2d * id, 2d * id + 1) AS features")
     densefit.write_binary_points(points, str(tmp_path), 2, big_endian=True, presorted=True)
     before = {file.name: file.read_bytes() for file in tmp_path.iterdir()}
+    failing = points.mapInArrow(fail_when_the_others_are_done, points.schema)
     with pytest.raises(PySparkException, match="disk is full"):
-        failing = points.mapInArrow(fail_when_the_others_are_done, points.schema)
-        densefit.write_binary_points(failing, str(tmp_path), 2, big_endian=False, presorted=True, overwrite=True)
+        if by_format:
+            failing.write.save(str(tmp_path), densefit.register_packed_format(spark), "overwrite", dim=2)
+        else:
+            densefit.write_binary_points(failing, str(tmp_path), 2, big_endian=False, presorted=True, overwrite=True)
     assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == before
     assert folder_bytes(tmp_path) == VALUES.astype(">f8").tobytes()
     assert_rows(densefit.read_binary_points(spark, str(tmp_path), 2, True), enumerate(VALUES))
@@ -167,9 +171,10 @@ def test_a_filter_on_id_reads_only_its_bytes_and_never_lingers(spark, tmp_path,
     for name, own in zip("abc", np.split(values, [3000, 3005])):
         (tmp_path / "in" / name).write_bytes(own.astype(">f8").tobytes())
     points = densefit.read_binary_points(spark, f"{tmp_path}/in", 2, True)
+    scattered = points.where("id IN (7, 9, 9999) AND features[0] > 0").union(points.where("id = 5000"))
     for chosen, ids, records_read in [
         (points.where("id BETWEEN 2990 AND 3009"), range(2990, 3010), 20),
-        (points.where("id IN (7, 9, 9999) AND features[0] > 0").union(points.where("id = 5000")), [7, 9, 5000, 9999], 5),
+        (scattered, [7, 9, 5000, 9999], 5),
         (points, range(10_000), 10_000),
     ]:
         log.write_text("")
