@@ -8,7 +8,7 @@ was found there, measured along the line between the two pivots.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -38,12 +38,12 @@ def center_search(centers: np.ndarray) -> Callable[..., tuple[np.ndarray, np.nda
     return partial(nearest_centers, centers=centers)
 
 
-def summation(stack: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """``sums_by_nearest`` for fixed center sets. In large ones, most centers are never measured."""
+def summation(stack: np.ndarray, searches: Sequence[Callable] = ()) -> Callable[[np.ndarray], np.ndarray]:
+    """``sums_by_nearest`` for fixed center sets. Large ones use their ``searches``, which are built unless given."""
     k = stack.shape[1]
     if k < MIN_CENTERS_FOR_CELLS:
         return partial(sums_by_nearest, center_sets=stack)
-    searches = [center_search(centers) for centers in stack]
+    searches = searches or [center_search(centers) for centers in stack]
     return lambda points: np.stack([sums_by_label(points, find(points, count=1)[0][:, 0], k) for find in searches])
 
 

@@ -21,7 +21,7 @@ MIN_DISTANCES_TO_DESCEND = 400_000
 
 
 class _Contest(NamedTuple):
-    """For some center ``sets``, the ``(places, sets)`` cluster ``numbers`` and their ``(dim, places, sets)`` centers."""
+    """For some center ``sets``: ``(places, sets)`` cluster ``numbers`` and ``(dim, places, sets)`` centers."""
 
     sets: np.ndarray
     numbers: np.ndarray

@@ -35,7 +35,7 @@ OPEN, SETTLED = 0, 1
 
 
 class BoundedRounds(ExitStack):
-    """The rounds of one run over cached points, for a ``with`` block. ``measured`` counts the points searched in each."""
+    """The rounds of one run over cached points, for a ``with`` block. ``measured`` has the points searched in each."""
 
     def __init__(self, points: Blocks):
         super().__init__()
@@ -68,17 +68,17 @@ class BoundedRounds(ExitStack):
 
     def _plain_sums(self, centers: np.ndarray, pace: float) -> np.ndarray:
         """Measure all points, and on the way estimate the horizon, in steps of what the last round used up."""
-        sums_of, cells = summation(centers[None]), centers.size + len(centers)
-        search = center_search(centers) if 0 < pace < np.inf and len(live_clusters(centers)) > 1 else None
+        search, cells = center_search(centers), centers.size + len(centers)
+        sums_of, has_margins = summation(centers[None], [search]), 0 < pace < np.inf and len(live_clusters(centers)) > 1
 
         def add_sums(points: np.ndarray, _: int, totals: np.ndarray) -> None:
             totals[:cells] += sums_of(points).ravel()
-            if search:
+            if has_margins:
                 margins = _margins(points[::MARGIN_STRIDE], search)[1].clip(0, (MARGIN_BINS - 1) * pace)
                 totals[cells:] += np.bincount((margins / pace).astype(int), minlength=MARGIN_BINS)
 
         totals = self._points.for_work(len(centers)).accumulate(add_sums, (cells + MARGIN_BINS,))
-        if search:
+        if has_margins:
             lasting_less = np.cumsum(totals[cells:])
             self._horizon = pace * np.count_nonzero(lasting_less <= OPEN_SHARE * lasting_less[-1])
         return totals[:cells].reshape(len(centers), -1)

@@ -135,7 +135,7 @@ def fit_descent_by_group(
     """A descent of its own for each group: ``n``, ``weights``, ``iterations`` and the training ``mse``.
 
     Tasks descend on the groups' summaries, so groups may be many or huge. Each takes its number of features from its
-    samples, and one plan serves all numbers; a group with several gets a fit for each. Weights that overflow fail the job.
+    samples, and one plan serves all numbers; a group with several gets a fit for each. Overflow fails the job.
     """
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ that gets no points drops out for good. A run stops once no center has moved mor
 ``max_iter`` rounds.
 
 The points are cached once and each round is one pass, from which only a sum and a count per cluster come back. Once
-the centers move slowly, a round reads only the points near a border. Every point must be finite and of the right length.
+the centers move slowly, a round reads only those near a border. Every point must be finite and of the right length.
 """
 
 from __future__ import annotations

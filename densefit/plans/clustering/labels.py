@@ -35,7 +35,7 @@ def centers_from_stored_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_label_costs(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """How tight each stored cluster is by the labels of the first load and by the latest, to see what relabeling gained.
+    """How tight each stored cluster is by the labels of the first load and by the latest ones.
 
     The points go into a bucketed store once, unless they are there already. No pairing with labels moves them again.
     """

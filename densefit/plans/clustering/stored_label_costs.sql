@@ -7,8 +7,10 @@ WITH valid AS MATERIALIZED (
     WHERE labels = 'latest' OR assigned_at < TIMESTAMP '2025-02-01'
     QUALIFY row_number() OVER (PARTITION BY labels, point_id ORDER BY assigned_at DESC, cluster_no) = 1
 ), cells AS (
-    SELECT labels, cluster_no, unnest(range(16)) AS dim, unnest(features) AS value FROM valid JOIN stored USING (point_id)
+    SELECT labels, cluster_no, unnest(range(16)) AS dim, unnest(features) AS value
+    FROM valid JOIN stored USING (point_id)
 ), spreads AS (
-    SELECT labels, cluster_no, count(*) AS n_points, var_pop(value) AS variance FROM cells GROUP BY labels, cluster_no, dim
+    SELECT labels, cluster_no, count(*) AS n_points, var_pop(value) AS variance
+    FROM cells GROUP BY labels, cluster_no, dim
 )
 SELECT labels, cluster_no, n_points, n_points * sum(variance) AS cost FROM spreads GROUP BY labels, cluster_no, n_points

@@ -37,7 +37,11 @@ def test_mllib_opens_exported_models_and_every_name_comes_back(spark, tmp_path):
 
 def test_folders_that_mllib_saved_are_imported_and_unfit_ones_refused(spark, tmp_path):
     LinearRegressionModel(SparseVector(3, {1: 2.5}), 1.0).save(spark.sparkContext, f"{tmp_path}/day/ok")
-    changes = {"wrong_class": {"class": "Other"}, "wrong_version": {"version": "2.0"}, "wrong_feature_count": {"numFeatures": 9}}
+    changes = {
+        "wrong_class": {"class": "Other"},
+        "wrong_version": {"version": "2.0"},
+        "wrong_feature_count": {"numFeatures": 9},
+    }
     for name in [*changes, "unreadable"]:
         densefit.save_mllib_model(spark, densefit.LinearModel((1.0,)), f"{tmp_path}/{name}")
         file = tmp_path / name / "metadata" / "part-00000"
@@ -64,12 +68,14 @@ def test_many_tasks_write_one_file_and_a_later_merge_leaves_no_stale_byte(spark,
     (source / "cut").write_bytes(b"cut")
     orders = [*((name, big_endian) for name, (big_endian, _) in files.items()), ("cut", True), ("gone", True)]
 
-    index = merge_packed(spark, str(source), str(output), 2, 3, spark.createDataFrame(orders, ["file_name", "big_endian"]))
+    manifest = spark.createDataFrame(orders, ["file_name", "big_endian"])
+    index = merge_packed(spark, str(source), str(output), 2, 3, manifest)
     merged = values[np.isfinite(values).all(axis=1)].astype(">f8").tobytes()
     assert ((output / "points.bin").read_bytes(), (output / "centers.bin").read_bytes()) == (merged, merged[:48])
     b, d = (hashlib.sha256(own).hexdigest() for own in (merged[: 31 * 16], merged[31 * 16 :]))
     empty = [("a", "merged", 0, 2), ("c", "merged", 0, 0), ("cut", "rejected", 0, 0), ("gone", "rejected", 0, 0)]
-    assert_rows(index, [("b", "merged", 31, 2, 0, b), ("d", "merged", 5, 0, 31, d), *((*row, None, None) for row in empty)])
+    filled = [("b", "merged", 31, 2, 0, b), ("d", "merged", 5, 0, 31, d)]
+    assert_rows(index, filled + [(*row, None, None) for row in empty])
 
     with pytest.raises(densefit.InvalidInputError, match="1 centers from 0"):
         merge_packed(spark, str(source / "a"), str(output), 2, 1)

@@ -37,9 +37,9 @@ def test_cluster_tree_job(spark, data, tmp_path):
     nodes = brute.cluster_tree(points, leaves=12)
     is_leaf = [all(parent != number for parent, _ in nodes) for number in range(len(nodes))]
     expected = [
-        (number, dim, parent, is_leaf[number], len(members), coordinate, len(members) * points[members].var(axis=0).sum())
-        for number, (parent, members) in enumerate(nodes)
-        for dim, coordinate in enumerate(points[members].mean(axis=0))
+        (number, dim, parent, is_leaf[number], len(own), coordinate, len(own) * points[own].var(axis=0).sum())
+        for number, (parent, own) in enumerate(nodes)
+        for dim, coordinate in enumerate(points[own].mean(axis=0))
     ]
     assert_rows(structure.cluster_tree_job(spark, data.path, str(tmp_path)), expected)
     leaves = [(i, number) for number, (_, own) in enumerate(nodes) if is_leaf[number] for i in rows.point_id[own]]
@@ -51,6 +51,7 @@ def test_equal_costs_go_by_number_and_splitting_ends_at_copies(spark, tmp_path):
     points_frame(spark, [[value] for value in values], range(-(2**62), 9 - 2**62)).write.parquet(f"{tmp_path}/points")
     main(["cluster-tree", f"{tmp_path}/points", str(tmp_path), "--dim", "1", "--leaves", "9"])
     tree = spark.read.parquet(f"{tmp_path}/tree").selectExpr("node_no", "parent_no", "center[0]", "cost")
-    assert_rows(tree, [(0, None, 6, 208), (1, 0, 1, 4), (2, 0, 11, 4), *zip(range(3, 7), [1, 1, 2, 2], [0, 2, 10, 12], [0] * 4)])
+    leaves = [(3, 1, 0, 0), (4, 1, 2, 0), (5, 2, 10, 0), (6, 2, 12, 0)]
+    assert_rows(tree, [(0, None, 6, 208), (1, 0, 1, 4), (2, 0, 11, 4), *leaves])
     with pytest.raises(densefit.InvalidInputError, match="no points"):
         densefit.fit_cluster_tree(points_frame(spark, []), 1, leaves=2)

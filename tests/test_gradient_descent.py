@@ -114,5 +114,5 @@ def test_groups_of_any_number_of_widths_share_one_plan(spark, monkeypatch, confi
     samples = spark.createDataFrame(rows, "g string, features array<double>, label double")
     fits = gradient_descent.fit_descent_by_group(samples, ["g"], step=0.05)
     assert plan_of(fits).count("Exchange") == 2 and "Union" not in plan_of(fits)
-    expected = [(name, len(own), *brute.gradient_descent(own[:, :-1], own[:, -1], 0.05)) for name, own in groups.items()]
+    expected = [(g, len(own), *brute.gradient_descent(own[:, :-1], own[:, -1], 0.05)) for g, own in groups.items()]
     assert_rows(fits.drop("mse"), expected)

@@ -36,7 +36,8 @@ def test_ties_copies_far_points_and_any_ids_are_exact(spark):
     ids = random.integers(-(2**63), 2**63, len(candidates))
     frame, table = points_frame(spark, [*points.tolist(), None, [1.0]]), points_frame(spark, candidates, ids)
     found = densefit.nearest_neighbors(frame, table, 3, count=3, strict=False).drop("features")
-    assert_rows(found, [*nearest_by_brute_force(points, candidates, ids, 3), (300, None, None), (301, None, None)], rel=0)
+    expected = [*nearest_by_brute_force(points, candidates, ids, 3), (300, None, None), (301, None, None)]
+    assert_rows(found, expected, rel=0)
 
 
 def test_no_task_reads_every_page_and_a_hot_cell_is_shared(spark, monkeypatch, tmp_path):
