@@ -39,7 +39,7 @@ CHECKSUM_MODULUS = 1_000_000_007
 MANY_OBJECTS = 50_000
 
 # What it costs to start a task and to hand it a value, counted in multiplications.
-TASK_COST = 20_000_000
+TASK_COST = 6_000_000
 VALUE_COST = 30
 
 
