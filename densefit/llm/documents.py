@@ -101,11 +101,13 @@ def map_groups(
     compute: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
     ddl: str,
     in_turn_by: Column | None = None,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``compute`` to many whole groups at a time: it gets their rows and bounds, and yields result columns.
 
     For millions of small groups, where a call per group would cost more than the work. The caller bounds their size.
     Groups too few to spread evenly by hash can be dealt to the tasks in turn, by a number that follows from the key.
+    Within a group, rows are sorted by the columns in ``order``.
     """
     schema = arrow_schema(ddl)
 
@@ -120,7 +122,7 @@ def map_groups(
         dealt = rows.repartition(partitions, key)
     else:
         dealt = rows.repartitionById(partitions, in_turn_by.cast("int"))
-    return dealt.sortWithinPartitions(key).mapInArrow(grouped, ddl)
+    return dealt.sortWithinPartitions(key, *order).mapInArrow(grouped, ddl)
 
 
 def _chunk_rows(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:

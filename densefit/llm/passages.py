@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from densefit.functions.hashing import scramble
 from densefit.llm.documents import ROW_KEY, arrow_schema, keyed, map_groups, stored, text_chunks
 from densefit.llm.texts import Texts, equal_run_bounds, ranges, row_numbers, row_sums, rows_at, run_hashes
-from densefit.operators.partitioning import join_group_values
+from densefit.operators.partitioning import join_group_values, lane, needs_lanes
 
 MAX_BLOCK_PASSAGES = 1024
 # How many of an anchor's passages each batch sends to the anchor's task. Further ones are known to need an index.
@@ -88,12 +88,20 @@ def _shared_passages(pieces: DataFrame, rule: RepeatRule, anchor_length: int) ->
             passages = _sift(pa.concat_batches(chunks), rule)
             yield pa.record_batch([*passages.columns, _routes(passages, limit)], routed_schema)
 
+    def relay(routed: pa.RecordBatch, _: np.ndarray) -> Iterator[list]:
+        passages = _sift(routed.drop_columns("route"), rule)
+        yield [*passages.columns, _routes(passages, limit)]
+
     def shared(routed: pa.RecordBatch, _: np.ndarray) -> Iterator[list]:
         passages = _sift(routed.drop_columns("route"), rule)
         yield passages.filter(np.asarray(passages["repeated"]) | np.asarray(passages["contested"])).columns
 
     # Routes depend on what shares a batch. The sort lets a task that is run again send every row the same way.
     routed = pieces.sortWithinPartitions(*_PIECE_KEY).mapInArrow(fingerprint, routed_ddl)
+    if needs_lanes(pieces):
+        # A hot anchor is in every batch. Sifting each lane first leaves its task a few rows per lane instead.
+        in_lanes = routed.withColumn("route", F.xxhash64("route", lane()))
+        routed = map_groups(in_lanes, "route", relay, routed_ddl, order=schema.names)
     return map_groups(routed, "route", shared, _PASSAGES).drop("digest", "stands_in")
 
 

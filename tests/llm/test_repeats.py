@@ -13,6 +13,7 @@ from densefit.llm import bwt, passages
 from densefit.llm.substring_dedup import ReferenceBlock, remove_repeated_words
 from densefit.llm.suffix_dedup import remove_repeated_bytes
 from densefit.llm.texts import Texts
+from densefit.operators import partitioning
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, documents, edited, prose
 
@@ -52,6 +53,23 @@ def test_crowded_blocks_are_divided_without_losing_a_match(spark, monkeypatch, c
     check(spark, [(i // 2, " ".join(draw.choices("ab", k=draw.randint(5, 60)))) for i in range(60)], length)
 
 
+@pytest.mark.parametrize(("check", "length"), [(check_bytes, 200), (check_words, 50)])
+def test_a_hot_anchor_sends_its_task_a_few_rows_per_lane_and_not_per_batch(spark, monkeypatch, configure, check, length):
+    largest, map_groups = [], passages.map_groups
+
+    def measuring(rows, key, compute, ddl, **options):
+        if compute.__name__ == "shared":
+            largest.append(rows.groupBy(key).count().agg(F.max("count")).first()[0])
+        return map_groups(rows, key, compute, ddl, **options)
+
+    monkeypatch.setattr(passages, "map_groups", measuring)
+    monkeypatch.setattr(partitioning, "PARTITIONS_PER_LANE", 2)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [(i // 2, f"{prose(8, i)} {prose(70, 500)} {prose(8, -i % 7)}") for i in range(90)]
+    check(spark, rows + rows[:2], length)
+    assert max(largest) <= 2 * passages.MAX_ROUTED_PASSAGES
+
+
 @pytest.mark.parametrize("check", [check_bytes, check_words])
 def test_an_empty_table_gives_no_rows(spark, check):
     check(spark, [], 50)
