@@ -49,6 +49,11 @@ def binomial(trials: int, chance: float) -> np.ndarray:
     return np.array([math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(trials + 1)])
 
 
+def parts_for(load: Column, sets: Column) -> Column:
+    """Into how many parts so many sets of this total load are divided."""
+    return F.least(F.ceil(load / PART_LOAD), sets).cast("int")
+
+
 def leaf_buckets(sets: DataFrame, threshold: float, runs: int, seed: int) -> DataFrame:
     """For sets with ``tokens`` and ``load``: a row per set and final bucket, with its ``path`` and number of ``parts``.
 
@@ -63,7 +68,7 @@ def leaf_buckets(sets: DataFrame, threshold: float, runs: int, seed: int) -> Dat
         children = _children(members, threshold)
         children = children.drop("probe") if depth == 1 else stored(children, "path-children")
         is_dense = F.lit(False) if depth == 1 else _mean_similarity() >= DENSE_SHARE * threshold
-        parts = F.least(F.ceil(F.sum("load") / PART_LOAD), F.count("*")).cast("int")
+        parts = parts_for(F.sum("load"), F.count("*"))
         is_leaf = (parts == 1) | is_dense | F.lit(depth == MAX_DEPTH)
         buckets = children.groupBy("path").agg(F.count("*").alias("n"), parts.alias("parts"), is_leaf.alias("is_leaf"))
         placed = join_group_values(children.select(*ROW_KEY, "path"), buckets.where("n > 1"), ["path"]).drop("n")

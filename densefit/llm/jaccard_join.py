@@ -3,11 +3,13 @@
 Documents with equal shingle sets count as one set with a number of copies. The chosen-path recursion puts sets in
 buckets, and buckets are compared by brute force in tiles of bounded size: first on short sketches, then exactly. A pair
 belongs to the first bucket that holds both sets, so each link is counted once, in place, and no list of pairs is made.
+Heavy buckets of near copies are first reduced to the pairs that :mod:`densefit.llm.crowds` leaves open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from densefit.llm import chosen_path
+from densefit.llm import chosen_path, crowds
 from densefit.llm.components import component_roots
 from densefit.llm.documents import NO_ID, ROW_KEY, annotate, keyed, map_groups, row_key, stored
 from densefit.llm.shingles import overlaps, sample_multipliers, sample_tokens, shingle_sets
@@ -39,7 +41,7 @@ def jaccard_classes(
     like other copies. A null doc_id counts as the largest, so only a class without any doc_id has a null name.
     One task shingles a text of any length whole.
     """
-    classes = _classify(documents, threshold, shingle_words, recall, seed)
+    classes = _classify(documents, threshold, shingle_words, recall, seed, count_links=True)
     return classes.select("doc_id", F.nullif("root.row_id", F.lit(NO_ID)).alias("class_id"), "n_links")
 
 
@@ -50,15 +52,17 @@ def drop_near_duplicates(
 
     A tie goes to the lower hash of the text, and among repeated rows to the least other columns in JSON form.
     """
-    classes = _classify(documents, threshold, shingle_words, recall, seed)
+    classes = _classify(documents, threshold, shingle_words, recall, seed, count_links=False)
     surplus = stored(classes.where(F.col("root") != F.struct(*ROW_KEY)).select(*ROW_KEY), "surplus-documents")
     place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(F.to_json(F.col("row").dropFields("text"))))
     rows = documents.select(*row_key(), F.struct("*").alias("row"))
     return rows.withColumn("place", place).where("place = 1").join(surplus, ROW_KEY, "left_anti").select("row.*")
 
 
-def _classify(documents: DataFrame, threshold: float, shingle_words: int, recall: float, seed: int) -> DataFrame:
-    """Per row: its key, ``doc_id``, ``n_links``, and as ``root`` the least key of its class."""
+def _classify(
+    documents: DataFrame, threshold: float, shingle_words: int, recall: float, seed: int, count_links: bool
+) -> DataFrame:
+    """Per row: its key, ``doc_id``, if wanted ``n_links``, and as ``root`` the least key of its class."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1 and shingle_words >= 1")
     # Paths may lose nine tenths of the links that the recall allows to be lost, and sketches the rest.
@@ -72,9 +76,17 @@ def _classify(documents: DataFrame, threshold: float, shingle_words: int, recall
     sets = rows.where("size > 0").groupBy("digest").agg(F.count("*").alias("n"), first)
     sets = stored(sets.select("digest", "n", "first.*"), "shingle-sets")
 
-    tiles = _tiles(chosen_path.leaf_buckets(sets, threshold, runs, seed), sets)
-    candidates = stored(_screen(tiles, threshold, max_differences), "link-candidates")
-    links = _verify(candidates, texts, threshold, shingle_words).groupBy(*ROW_KEY)
+    leaves = chosen_path.leaf_buckets(sets, threshold, runs, seed)
+    places = leaves.where("parts = 1").select(*ROW_KEY, "path", F.lit(0).alias("own"), F.lit(1).alias("meets"))
+    heavy, members, settled = leaves.where("parts > 1"), sets.withColumn("core", F.lit(None).cast("long")), []
+    if not heavy.isEmpty():
+        heavy = stored(heavy.join(sets, ROW_KEY).select(*ROW_KEY, "path", "load"), "heavy-buckets")
+        cores = stored(crowds.crowd_cores(heavy, texts, threshold, shingle_words, cliques=count_links), "crowd-cores")
+        places = places.union(crowds.parts_around_cores(heavy.join(cores, ROW_KEY, "left")))
+        members = sets.join(cores, ROW_KEY, "left")
+        settled = [crowds.core_links(members)]
+    candidates = stored(_screen(_tiles(places, members), threshold, max_differences), "link-candidates")
+    links = reduce(DataFrame.union, settled, _verify(candidates, texts, threshold, shingle_words)).groupBy(*ROW_KEY)
     links = stored(links.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "link-counts")
 
     # Tiles have connected their own sets. What is left is the far smaller graph of roots that share a set.
@@ -86,7 +98,8 @@ def _classify(documents: DataFrame, threshold: float, shingle_words: int, recall
     classes = classes.select("digest", "n", n_links, F.coalesce("root", "node", node).alias("root"))
     linked = join_group_values(rows.where("size > 0").select(*ROW_KEY, "doc_id", "digest"), classes, ["digest"])
     wordless = rows.where("size = 0").select(*ROW_KEY, "doc_id", F.lit(0).alias("n_links"), node.alias("root"))
-    return linked.select(*wordless.columns).union(wordless)
+    classified = linked.select(*wordless.columns).union(wordless)
+    return classified if count_links else classified.drop("n_links")
 
 
 def _describe(texts: DataFrame, shingle_words: int, seed: int) -> DataFrame:
@@ -108,15 +121,15 @@ def _describe(texts: DataFrame, shingle_words: int, seed: int) -> DataFrame:
     return annotate(loaded, ddl, describe, source=F.col("text")).drop("text")
 
 
-def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(places: DataFrame, sets: DataFrame) -> DataFrame:
     """A row per set and tile, with the ``earlier`` buckets of the set.
 
-    A bucket has a tile for every two of its parts. ``side`` is -1 or 1 there, and 0 where a part meets itself.
+    A bucket has a tile for every two parts that meet. ``side`` is -1 or 1 there, and 0 where a part meets itself.
     """
-    buckets = leaves.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("path", "parts")).alias("buckets"))
+    buckets = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("path", "own", "meets")).alias("buckets"))
     members = buckets.join(sets, ROW_KEY).select("*", F.inline("buckets"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    own = F.pmod("row_hash", F.col("parts")).cast("int")
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    own = F.col("own")
     return members.select(
         F.xxhash64("path", F.least(own, "other"), F.greatest(own, "other")).alias("tile"),
         F.signum(own - F.col("other")).cast("byte").alias("side"),
@@ -125,6 +138,7 @@ def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
         "n",
         "size",
         "sketch",
+        "core",
     )
 
 
@@ -135,10 +149,13 @@ def _screen(tiles: DataFrame, threshold: float, max_differences: int) -> DataFra
         sides, sizes = members["side"].to_numpy(), members["size"].to_numpy()
         sketches = np.frombuffer(b"".join(members["sketch"].to_pylist()), np.uint64).reshape(len(members), 2, -1)
         earlier = members["earlier"].to_numpy(zero_copy_only=False)
+        cores, is_outside = members["core"].fill_null(0).to_numpy(), np.asarray(members["core"].is_null())
         rows, places, bitmaps = [], [], []
         for first, last in pairwise(bounds.tolist()):
             tile = slice(first, last)
             left, right = _close_pairs(sides[tile], sizes[tile], sketches[tile], threshold, max_differences)
+            is_open = is_outside[tile][left] | is_outside[tile][right] | (cores[tile][left] != cores[tile][right])
+            left, right = left[is_open], right[is_open]
             is_owned = overlaps(earlier[tile], left, right) == 0
             if is_owned.any():
                 partners = np.zeros((last - first,) * 2, bool)
