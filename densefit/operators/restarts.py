@@ -140,15 +140,19 @@ def run_to_end(
 def total_distances(trees: Blocks, center_sets: Sequence[np.ndarray]) -> list[list[float]]:
     """For each center set, the sum of all points' distances to its nearest center and of their squares.
 
-    Digits that depend on the order of addition are rounded away, so that runs that agree tie exactly.
+    Many runs end at the same centers in some order, and those are measured once. Digits that depend on the order of
+    addition are rounded away, so that runs that agree tie exactly.
     """
-    stack = _stacked(center_sets)
+    keys = [centers[np.lexsort(centers.T)].tobytes() for centers in center_sets]
+    distinct = dict(zip(keys, center_sets))
+    stack = _stacked(list(distinct.values()))
 
     def add_distances(block: np.ndarray, cells: int, totals: np.ndarray) -> None:
         totals += distance_totals(PointTree.from_matrix(block, cells).points, stack)
 
     totals = trees.for_work(stack.size // trees.dim).accumulate(add_distances, (len(stack), 2))
-    return [[float(f"{total:.12g}") for total in own] for own in totals]
+    by_key = dict(zip(distinct, totals))
+    return [[float(f"{total:.12g}") for total in by_key[key]] for key in keys]
 
 
 def _nearest_sums(trees: Blocks, stack: np.ndarray) -> np.ndarray:

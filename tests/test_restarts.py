@@ -78,3 +78,13 @@ def test_runs_with_very_many_centers_use_their_own_index(spark):
     for (model, _, cost), k in zip(finished, (800, 3), strict=True):
         np.testing.assert_allclose(model.centers, brute.kmeans(points, points[:k], max_iter=2).centers)
         assert cost == pytest.approx(brute.squared_cost(points, model.centers))
+
+
+def test_runs_that_end_at_the_same_centers_are_measured_once(spark, monkeypatch):
+    points, shapes, accumulate = blobs(300), [], Blocks.accumulate
+    monkeypatch.setattr(Blocks, "accumulate", lambda *call: shapes.append(call[-1]) or accumulate(*call))
+    center_sets = [points[:3], points[5:7], points[[2, 0, 1]], points[:2], points[:3]]
+    with restarts.point_trees(points_frame(spark, points), 2) as trees:
+        costs = [squared for _, squared in restarts.total_distances(trees, center_sets)]
+    assert shapes == [(3, 2)]
+    assert costs == pytest.approx([brute.squared_cost(points, centers) for centers in center_sets])
