@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from densefit.llm.documents import annotate, stored
 from densefit.llm.texts import Texts, row_numbers, row_sums, run_hashes, run_starts
-from densefit.operators.partitioning import join_group_values
+from densefit.operators.partitioning import join_group_values, lane, needs_lanes
 
 GROUP = ["lang", "source"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_digits"]
 REPEAT_WINDOW = 3
 SKETCH_ACCURACY = 2000
+QUARTILES = [0.25, 0.75]
+# A lane of partitions hands on its sketch as so many evenly spaced quantiles.
+LANE_QUANTILES = 500
 
 # Signal: the two counts whose ratio it is, the least interquartile range assumed, and whether too low is bad too.
 SIGNALS = {
@@ -88,17 +91,9 @@ def peer_quartiles(counts: DataFrame, min_peers: int) -> DataFrame:
 
     Tasks sketch their own rows at all three levels, so a huge source shuffles only sketches.
     """
-    is_peer = ~F.col("base_failed")
-    sketches = [
-        F.percentile_approx(F.when(is_peer, _signal(name)), [0.25, 0.75], SKETCH_ACCURACY).alias(name)
-        for name in SIGNALS
-    ]
-    levels = counts.rollup(*GROUP).agg(
-        F.grouping_id().alias("level"),
-        F.count("*").alias("n"),
-        F.when((F.count_if(is_peer) >= min_peers) | (F.grouping("lang") == 1), F.struct(*sketches)).alias("quartiles"),
-    )
-    levels = stored(levels, "quality-quartiles")
+    is_enough = (F.col("peers") >= min_peers) | (F.col("level") == 3)
+    levels = _sketched(counts).withColumn("quartiles", F.when(is_enough, F.struct(*SIGNALS)))
+    levels = stored(levels.select(*GROUP, "level", "n", "quartiles"), "quality-quartiles")
     groups, languages, corpus = (levels.where(F.col("level") == level) for level in (0, 1, 3))
     languages = languages.select(F.col("lang").alias("language"), F.col("quartiles").alias("of_language"))
     quartiles = F.coalesce("quartiles", "of_language", corpus.select("quartiles").scalar())
@@ -106,6 +101,29 @@ def peer_quartiles(counts: DataFrame, min_peers: int) -> DataFrame:
     return joined.select(*GROUP, "n", quartiles.alias("quartiles"))
 
 
+def _sketched(counts: DataFrame) -> DataFrame:
+    """Per ``level`` of the rollup and group: its ``n`` rows, its ``peers``, and their quartiles of each signal.
+
+    With very many partitions, no task merges the sketches of all. Each lane merges its own into quantiles, and those
+    are weighted by the lane's peers, which moves a quartile by about one more rank in a thousand.
+    """
+    is_peer = ~F.col("base_failed")
+
+    def summary(shares: list[float]) -> list[Column]:
+        sizes = [F.grouping_id().alias("level"), F.count("*").alias("n"), F.count_if(is_peer).alias("peers")]
+        signals = {name: F.when(is_peer, _signal(name)) for name in SIGNALS}
+        return sizes + [F.percentile_approx(own, shares, SKETCH_ACCURACY).alias(name) for name, own in signals.items()]
+
+    if not needs_lanes(counts):
+        return counts.rollup(*GROUP).agg(*summary(QUARTILES))
+    keys, shares = ["lane", *GROUP], [(place + 0.5) / LANE_QUANTILES for place in range(LANE_QUANTILES)]
+    lanes = counts.withColumn("lane", lane()).groupingSets([keys, keys[:2], keys[:1]], *keys).agg(*summary(shares))
+    points = lanes.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(LANE_QUANTILES - 1))))
+    totals = [F.sum(F.when(F.col("place") == 0, F.col(name))).alias(name) for name in ("n", "peers")]
+    quartiles = [F.percentile(F.get(name, "place"), QUARTILES, F.col("peers")).alias(name) for name in SIGNALS]
+    return points.groupBy(*GROUP, "level").agg(*totals, *quartiles)
+
+
 def _measured(documents: DataFrame, rules: QualityRules, carried: Column) -> DataFrame:
     counts = text_counts(documents.select(carried, *(F.col(name).cast("string") for name in GROUP), "text"))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

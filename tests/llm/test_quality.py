@@ -1,4 +1,11 @@
-from densefit.llm.quality import drop_low_quality, judge_quality, text_counts
+import random
+import re
+
+import numpy as np
+import pytest
+
+from densefit.llm.quality import SIGNALS, drop_low_quality, judge_quality, text_counts
+from densefit.operators import partitioning
 from tests.llm import brute_force
 from tests.llm.support import assert_same_rows, documents, prose, words
 
@@ -49,3 +56,39 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_value_exactly_on_a_fence_is_inside(spark):
     rows = [(i, prose(80, i) + "#" * {0: 8, 1: 9}.get(i, 0), "aa", "news") for i in range(40)]
     assert_same_rows(judge_quality(documents(spark, rows, SCHEMA)).where("NOT kept").select("doc_id"), [(1,)])
+
+
+def plain_signals(text: str | None) -> np.ndarray | None:
+    """The signals of a text in their order, or nothing if it fails the base rules."""
+    n_words, chars, symbols, duplicate_lines, repeated = brute_force.quality_counts(text)
+    if n_words < 50 or 2 * repeated > n_words:
+        return None
+    lines = sum(1 for line in text.split("\n") if line.strip())
+    capitals, digits = (len(re.findall(kind, text)) for kind in ("[A-Z]", "[0-9]"))
+    parts = np.array([chars, symbols, duplicate_lines, repeated, capitals, digits])
+    return parts / [n_words, n_words, lines, n_words, chars, chars]
+
+
+@pytest.mark.parametrize("partitions_per_lane", [2048, 1])
+def test_verdicts_equal_those_from_exact_quartiles(spark, monkeypatch, partitions_per_lane):
+    monkeypatch.setattr(partitioning, "PARTITIONS_PER_LANE", partitions_per_lane)
+    draw, rows = random.Random(0), [(-1, None, "cc", "void")]
+    rows += [(-2, prose(80, 1) + "#" * 100, "aa", "code"), (-3, prose(80, 1) + "#" * 100, "aa", "news")]
+    for i in range(600):
+        lang, source = draw.choices([("aa", "news"), ("aa", "code"), (None, None), ("aa", "rare")], [9, 9, 5, 1])[0]
+        symbols = draw.choice([30, 100, 400]) if i % 12 == 0 else draw.randrange(60 if source == "code" else 3)
+        rows.append((i, prose(draw.choice([40, 80, 80, 80]), i) + "#" * symbols, lang if i % 50 else "zz", source))
+
+    passing = [(row, signals) for row in rows if (signals := plain_signals(row[1])) is not None]
+    *_, least_ranges, two_sided = map(np.array, zip(*SIGNALS.values()))
+    kept = set()
+    for row, own in passing:
+        circles = ([signals for other, signals in passing if other[2:end] == row[2:end]] for end in (4, 3, 2))
+        peers = next(circle for circle in circles if len(circle) >= 30)
+        lower, upper = np.quantile(peers, [0.25, 0.75], axis=0, method="inverted_cdf")
+        margin = 4 * np.maximum(upper - lower, least_ranges)
+        if not ((own > upper + margin) | (two_sided & (own < lower - margin))).any():
+            kept.add(row[0])
+    assert kept & {-2, -3} == {-2}
+    judged = judge_quality(documents(spark, rows, SCHEMA))
+    assert_same_rows(judged.select("doc_id", "kept"), [(row[0], row[0] in kept) for row in rows])
