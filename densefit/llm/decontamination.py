@@ -9,9 +9,8 @@ align the passage around each hit with the item, unless it has too few of the it
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from densefit.functions.hashing import scramble
-from densefit.llm.documents import annotate, stored, text_chunks, whole_text
+from densefit.llm.documents import annotate, annotate_in_turns, text_chunks, whole_text
 from densefit.llm.texts import (
     HashIndex,
     bounds_of,
@@ -36,8 +35,6 @@ from densefit.llm.texts import (
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Tasks get a copy of about this much benchmark text at once. A larger benchmark is taken in turns.
 PAGE_BYTES = 1 << 22
-# The copies of one text are joined with their leaks in up to so many tasks.
-SALTS = 1 << 20
 
 # An n-gram is rare if chance puts it at no larger a share of the corpus's positions, or at no more than so many.
 RARE_SHARE, RARE_COUNT = 2e-7, 16
@@ -73,14 +70,17 @@ def find_contamination(
     pages = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / PAGE_BYTES)
     counts = WordCounts.of(documents, among=WordCounts.of(items).cells > 0)
 
-    def with_leaks(rows: DataFrame, page: int) -> DataFrame:
+    def index_of(page: int) -> _ItemIndex:
         on_page = (F.pmod(F.xxhash64("item_id", "text"), F.lit(pages)) == page) & (F.col("text") != "")
         index = _ItemIndex(items.where(on_page).distinct().toArrow(), seed_words, counts)
         index.require(min_similarity, min_words, enough_words)
-        return annotate(rows, f"leaks {_MATCHES}", index.search)
+        return index
 
     rows = documents.select(F.struct("*").alias("row"), "text")
-    found = with_leaks(rows, 0) if pages == 1 else _page_by_page(rows, pages, with_leaks)
+    if pages == 1:
+        found = annotate(rows, f"leaks {_MATCHES}", index_of(0).search)
+    else:
+        found = annotate_in_turns(rows, "leaks", _MATCHES, (index_of(page).search for page in range(pages)))
     return found.select(F.col("row").withField("leaks", F.array_sort("leaks")).alias("row")).select("row.*")
 
 
@@ -148,22 +148,6 @@ class WordCounts:
         return max(RARE_SHARE, RARE_COUNT / max(self.total, 1))
 
 
-def _page_by_page(rows: DataFrame, pages: int, with_leaks: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Add the ``leaks`` of all pages, with no more than one page in any plan.
-
-    Leaks find their rows again by the digest of the text. A salt from the other columns spreads much-copied texts.
-    """
-    no_leaks = F.array().cast(_MATCHES)
-    if not pages:
-        return rows.withColumn("leaks", no_leaks)
-    key = {"digest": F.sha2(whole_text(), 256), "salt": F.pmod(F.xxhash64(F.to_json("row")), F.lit(SALTS))}
-    rows = rows.withColumns(key)
-    found = (with_leaks(rows, page).select(*key, F.explode("leaks").alias("leak")) for page in range(pages))
-    leaks = reduce(DataFrame.union, (stored(page, "page-leaks") for page in found))
-    leaks = leaks.groupBy(*key).agg(F.collect_set("leak").alias("leaks"))
-    return rows.join(leaks, list(key), "left").withColumn("leaks", F.coalesce("leaks", no_leaks))
-
-
 def _gram_hashes(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
     """For the lengths from 1 on, the hash of the n-gram at each position."""
     yield (grams := words)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ LARGE_CHUNK_BYTES = 1 << 22
 ROW_KEY = ["row_id", "row_hash"]
 NO_ID = (1 << 63) - 1
 
+# The copies of one text are joined with what was found in it in up to so many tasks.
+SALTS = 1 << 20
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -88,6 +92,25 @@ def annotate(
     return annotated.withColumns({name: F.col(holder)[name] for name in schema.names})
 
 
+def annotate_in_turns(
+    rows: DataFrame, name: str, list_type: str, searches: Iterable[Callable[[pa.Array], Sequence]]
+) -> DataFrame:
+    """To a ``row`` struct and its ``text``, add the list of all that the searches find, with one search in any plan.
+
+    Each search reads the texts once and stores its finds. Those meet their rows again by the digest of the text, with a
+    salt from the other columns that spreads much-copied texts.
+    """
+    nothing = F.array().cast(list_type)
+    key = {"digest": F.sha2(whole_text(), 256), "salt": F.pmod(F.xxhash64(F.to_json("row")), F.lit(SALTS))}
+    rows = rows.withColumns(key)
+    searched = (annotate(rows, f"{name} {list_type}", search) for search in searches)
+    finds = [stored(turn.select(*key, F.explode(name).alias("find")), f"turn-{name}") for turn in searched]
+    if not finds:
+        return rows.withColumn(name, nothing)
+    lists = reduce(DataFrame.union, finds).groupBy(*key).agg(F.collect_set("find").alias(name))
+    return rows.join(lists, list(key), "left").withColumn(name, F.coalesce(name, nothing))
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = SMALL_CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows whose ``text`` comes to about ``size`` bytes."""
     for batch in batches:

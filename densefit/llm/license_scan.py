@@ -11,17 +11,18 @@ import re
 import string
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from densefit.errors import ModelTooLargeError
 from densefit.frames import MAX_MODEL_VALUES
 from densefit.functions.hashing import scramble
-from densefit.llm.documents import annotate
+from densefit.llm.documents import annotate, annotate_in_turns
 from densefit.llm.license_templates import standard_templates
 from densefit.llm.texts import (
     HashIndex,
@@ -44,6 +45,8 @@ BAND_ROWS = 3
 # Where the recall would take more bands than this, they get fewer rows: it is then reached with a smaller index.
 _MANY_BANDS = 64
 _WINDOWS_AT_ONCE = 512
+_NOTICES = "notices array<struct<license: string, containment: double, first_word: int, end_word: int>>"
+_MATCHES = "array<struct<rank: long, negated_containment: double, license: string, length: long, first_word: long>>"
 
 
 def scan_licenses(
@@ -62,11 +65,22 @@ def scan_licenses(
     those words in order, and the parts of a version number side by side.
 
     A null or empty text has no notices, and a text of any length is scanned whole by one task. Rows are scanned
-    independently, so repeated rows stay and agree. Templates of more than about 250,000 words in all are refused.
+    independently, so repeated rows stay and agree. Templates of more than about 250,000 words in all are taken in
+    turns, each of which reads the texts once; only a single template of that length is refused.
     """
-    scanner = _Scanner(standard_templates() if templates is None else templates, min_containment, recall)
-    ddl = "notices array<struct<license: string, containment: double, first_word: int, end_word: int>>"
-    return annotate(documents, ddl, scanner.scan)
+    templates = standard_templates() if templates is None else templates
+    scanners = _scanners(templates, min_containment, recall)
+    first = next(scanners)
+    if len(first.licenses) == len(templates):
+        return annotate(documents, _NOTICES, first.scan)
+
+    def settle(column: pa.Array) -> list[list]:
+        return [[_without_rivals(tuple(match.values()) for match in own) for own in column.to_pylist()]]
+
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    found = annotate_in_turns(rows, "matches", _MATCHES, (scanner.matches for scanner in chain([first], scanners)))
+    found = annotate(found, _NOTICES, settle, source=F.col("matches"))
+    return found.select(F.col("row").withField("notices", F.col("notices")).alias("row")).select("row.*")
 
 
 def bands_for_recall(similarity: float, recall: float, rows: int = BAND_ROWS) -> int:
@@ -74,6 +88,21 @@ def bands_for_recall(similarity: float, recall: float, rows: int = BAND_ROWS) ->
     return 1 if similarity == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(similarity**rows)))
 
 
+def _scanners(templates: Sequence[tuple[str, str]], min_containment: float, recall: float) -> Iterator[_Scanner]:
+    """Scanners for all templates, which are halved until each one's index may be copied to every task."""
+    pending = [templates]
+    while pending:
+        some = pending.pop()
+        try:
+            scanner = _Scanner(some, min_containment, recall)
+        except ModelTooLargeError:
+            if len(some) == 1:
+                raise
+            pending += [some[len(some) // 2 :], some[: len(some) // 2]]
+        else:
+            yield scanner
+
+
 def _longest_notice(length: int) -> int:
     """Over how many shingles a copy of a template of this length may be spread."""
     return length + 2 * (length // 4)
@@ -109,7 +138,7 @@ class _WindowIndex:
 
         starts, bounds = run_starts(bounds_of(sizes), width)
         if 2 * len(starts) * bands > MAX_MODEL_VALUES:
-            raise ModelTooLargeError("the license templates are too long to copy to every task; scan them in turns")
+            raise ModelTooLargeError("a license template is too long to copy to every task")
         owners = np.array(list(templates))[row_numbers(bounds)].repeat(bands)
         keys = np.concatenate([keys for _, keys in self._band_keys(np.concatenate(list(templates.values())), starts)])
         distinct = np.unique(keys + owners.view(np.uint64), return_index=True)[1]
@@ -170,6 +199,11 @@ class _Scanner:
         self.indexes = [_WindowIndex(width, some, min_containment, recall) for width, some in by_width.items()]
 
     def scan(self, column: pa.Array) -> list[list]:
+        """The notices of each text."""
+        return [list(map(_without_rivals, *self.matches(column)))]
+
+    def matches(self, column: pa.Array) -> list[list]:
+        """All verified matches of each text, rivals included."""
         # Filler words around each text let windows reach over its ends, but never into another text.
         words, filler = plain_words(column), max(WINDOW_WIDTHS)
         hashes = words.hashes()
@@ -193,7 +227,7 @@ class _Scanner:
                 own = hashes[words.bounds[row] : words.bounds[row + 1]]
                 text = shingles[bounds[row] : bounds[row + 1] - filler]
                 verified[row].update(self._verify(own, text, template, start, end))
-        return [list(map(_without_rivals, verified))]
+        return [list(map(list, verified))]
 
     def _verify(self, words: np.ndarray, text: np.ndarray, template: int, start: int, end: int) -> Iterator[tuple]:
         """The matches in all stretches that touch this range, led by the values that rank them against their rivals."""
@@ -239,7 +273,7 @@ def _shortest_extent(places: Sequence[int], shingles: Sequence[int], template: C
     return min(extents)
 
 
-def _without_rivals(matches: set[tuple]) -> list[tuple]:
+def _without_rivals(matches: Iterable[tuple]) -> list[tuple]:
     notices, taken = [], set()
     for _, negated_containment, name, length, first in sorted(matches):
         end = first + length

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from densefit.errors import ModelTooLargeError
+from densefit.llm import license_scan
 from densefit.llm.license_scan import BAND_ROWS, bands_for_recall, scan_licenses
 from densefit.llm.license_templates import PASSAGES, standard_templates
 from tests.llm.brute_force import windows
@@ -98,3 +100,19 @@ def test_a_notice_needs_the_name_of_its_license_and_another_version_gives_the_fa
         header.format("General", 9): ["GPL"],
     }
     assert [[notice.license for notice in own] for own in notices(spark, cases)] == list(cases.values())
+
+
+def test_templates_taken_in_turns_give_the_notices_of_a_single_scan(spark, monkeypatch):
+    templates = [(f"old {seed}", prose(60, seed)) for seed in range(4)]
+    templates += [(f"new {seed}", edited(prose(60, seed), 2, seed)) for seed in range(4)]
+    both = f"{templates[0][1]} {prose(30, 50)} {templates[7][1]}"
+    texts = [*(text for _, text in templates), both, both, None, "", prose(60, 51)]
+    at_once = notices(spark, texts, templates=templates)
+    assert [notice.license for notice in at_once[8]] == ["old 0", "new 3"]
+
+    monkeypatch.setattr(license_scan, "MAX_MODEL_VALUES", 16_000)
+    assert len(list(license_scan._scanners(templates, 0.8, 0.9999))) > 1
+    assert notices(spark, texts, templates=templates) == at_once
+    assert notices(spark, [], templates=templates) == []
+    with pytest.raises(ModelTooLargeError):
+        notices(spark, texts, templates=[("endless", prose(2000, 1))])
