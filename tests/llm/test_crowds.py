@@ -46,7 +46,8 @@ def test_templated_pages_are_all_linked_without_tiling_their_buckets(spark, smal
 
 def test_a_loose_crowd_with_a_fringe_and_a_neighbor_keeps_one_row_of_each_class(spark, small_parts):
     base, neighbor = prose(200, 1), edited(prose(200, 1), 12, 1000)
-    texts = [edited(base, 1 + seed % 6, seed) for seed in range(120)] + [edited(neighbor, 1, seed) for seed in range(40)]
+    texts = [edited(base, 1 + seed % 6, seed) for seed in range(120)]
+    texts += [edited(neighbor, 1, seed) for seed in range(40)]
     rows = list(enumerate([*texts, edited(texts[3], 2, 7), None]))
     expected = {(class_id,) for _, class_id, _ in brute_force.jaccard_classes(rows)}
     assert 10 < len(expected) < 100

@@ -54,7 +54,7 @@ def test_crowded_blocks_are_divided_without_losing_a_match(spark, monkeypatch, c
 
 
 @pytest.mark.parametrize(("check", "length"), [(check_bytes, 200), (check_words, 50)])
-def test_a_hot_anchor_sends_its_task_a_few_rows_per_lane_and_not_per_batch(spark, monkeypatch, configure, check, length):
+def test_a_hot_anchor_sends_its_task_only_a_few_rows_per_lane(spark, monkeypatch, configure, check, length):
     largest, map_groups = [], passages.map_groups
 
     def measuring(rows, key, compute, ddl, **options):

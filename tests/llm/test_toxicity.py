@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from densefit.llm import string_kernel
-from densefit.llm.toxicity import score_toxicity, train_toxicity_model
+from densefit.llm.toxicity import CLEAN_MARGIN, POOLED_WORDS, fit_sentences, score_toxicity, train_toxicity_model
 from tests.llm.support import documents, prose, words
 
 # The insulting sentences in this file are made up for the tests.
@@ -100,3 +100,20 @@ def test_oversized_texts_leave_the_model_intact_unless_a_class_has_no_other(spar
     assert scores(spark, bounded, texts) == scores(spark, model, texts)
     with pytest.raises(ValueError, match="one class"):
         train_toxicity_model(frame, spark.createDataFrame([(1, 0), (240, 1)], LABELS), max_bytes=100_000)
+
+
+def test_of_equally_bad_words_the_first_is_named(spark):
+    indifferent = fit_sentences(["dimwit"], np.array([True]))
+    rows = scores(spark, indifferent, ["zebra apple mango", "42 mango zebra"])
+    assert [row.worst_word for row in rows] == ["zebra", "mango"]
+
+
+def test_scores_equal_judging_each_text_word_by_word(spark, model):
+    texts = [text for _, text in corpus(range(600, 640))]
+    for text, row in zip(texts, scores(spark, model, texts), strict=True):
+        spelled = text.replace(".", "").split()
+        margins = [model.machine.margins(pa.array([word]))[0] for word in spelled]
+        highest = sorted(margins + [CLEAN_MARGIN] * POOLED_WORDS, reverse=True)[:POOLED_WORDS]
+        pooled = max(np.dot(highest, model.weights) + model.bias, highest[0] - model.lone_margin)
+        assert row.score == pytest.approx((1 + np.tanh(pooled)) / 2, abs=1e-4)
+        assert margins[spelled.index(row.worst_word)] == pytest.approx(max(margins), abs=1e-4)
