@@ -97,6 +97,21 @@ def distance_totals(points: np.ndarray, center_sets: np.ndarray) -> np.ndarray:
     return totals
 
 
+def least_margins(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """By how much each point's second-nearest center is at least farther than its nearest; 0 where that is in doubt."""
+    margins = np.empty(len(points))
+    with np.errstate(over="ignore", invalid="ignore"):
+        lifted, weights, norms = _scoring_terms(points, centers)
+        for chunk in _chunks(len(points), len(centers)):
+            scores, own = weights @ lifted[chunk].T, norms[chunk]
+            first, second = np.full((2, len(own)), UNREACHABLE_SCORE)
+            for score in scores:
+                np.minimum(second, np.maximum(first, score), out=second)
+                np.minimum(first, score, out=first)
+            margins[chunk] = np.sqrt(2 * second - _reach(second, own) + own) - np.sqrt(_reach(first, own) + own)
+    return np.where(np.isfinite(margins) & (margins > 0), margins, 0.0)
+
+
 def _pick(scores: np.ndarray, norms: np.ndarray, points: np.ndarray, centers: np.ndarray, count: int):
     """The positions of each point's nearest centers, from their scores where those leave no doubt."""
     rows = np.arange(len(scores))

@@ -46,8 +46,8 @@ class BoundedRounds(ExitStack):
 
     def advance(self, model: KMeansModel, tol: float, rounds_left: int) -> KMeansModel:
         """The state one round later, exactly as if every point had been measured."""
-        pace = _reach(model.assigned_by, model.centers).max()
-        if self._anchor is not None and _reach(self._anchor, model.centers).max() > self._horizon:
+        pace = used_margins(model.assigned_by, model.centers).max()
+        if self._anchor is not None and used_margins(self._anchor, model.centers).max() > self._horizon:
             self.close()
             self._anchor = None
         is_worth_it = rounds_left >= MIN_ROUNDS_PER_ANCHOR and MIN_ROUNDS_PER_ANCHOR * pace < self._horizon
@@ -100,7 +100,7 @@ class BoundedRounds(ExitStack):
         self._anchor, self._bounded = centers, self.enter_context(bounded)
 
     def _bounded_sums(self, centers: np.ndarray) -> tuple[np.ndarray, int]:
-        (k, dim), search, reach = centers.shape, center_search(centers), _reach(self._anchor, centers)
+        (k, dim), search, reach = centers.shape, center_search(centers), used_margins(self._anchor, centers)
 
         def add_sums(rows: np.ndarray, tag: int, totals: np.ndarray) -> None:
             labels = rows[:, -1].astype(int)
@@ -132,7 +132,7 @@ def _margins(points: np.ndarray, search: Callable) -> tuple[np.ndarray, np.ndarr
     return numbers[:, 0], distances[:, 1] * (1 - SCORE_ERROR) - distances[:, 0]
 
 
-def _reach(anchor: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def used_margins(anchor: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Per cluster, the margin that the centers' moves may have used up: all of it if the cluster has dropped out."""
     drift = paired_distances(anchor, centers)
     drift[np.isnan(anchor[:, 0])] = 0.0

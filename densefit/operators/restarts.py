@@ -2,6 +2,7 @@
 
 The points are cached once as k-d trees, which all runs share. Runs are taken in *waves* of bounded size: those of a
 wave advance in the same passes, so neither a task nor the application holds more than one wave, however many there are.
+The last runs of a wave take several rounds from each pass, through :mod:`densefit.operators.borders`.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from densefit.functions.nearest import distance_totals
 from densefit.functions.point_tree import PointTree
 from densefit.models import CENTERS_SCHEMA, KMeansModel, center_lists
 from densefit.operators.blocks import Blocks, cached_as_blocks
+from densefit.operators.borders import border_share, find_borders
 from densefit.operators.kmeans import check_stopping_rule
 from densefit.operators.partitioning import spread
 from densefit.operators.seeding import draw_points
@@ -130,9 +132,7 @@ def run_to_end(
     for wave in _waves(starts):
         models = dict(enumerate(map(KMeansModel.starting_at, wave)))
         while active := {number: model for number, model in models.items() if not model.is_finished(max_iter)}:
-            sums = _nearest_sums(trees, _stacked([model.centers for model in active.values()]))
-            for (number, model), own in zip(active.items(), sums):
-                models[number] = model.moved(own[: len(model.centers)], tol)
+            models.update(zip(active, _after_one_pass(trees, list(active.values()), tol, max_iter)))
         costs = total_distances(trees, [model.centers for model in models.values()])
         yield from ((model, *cost) for model, cost in zip(models.values(), costs))
 
@@ -155,6 +155,16 @@ def total_distances(trees: Blocks, center_sets: Sequence[np.ndarray]) -> list[li
     return [[float(f"{total:.12g}") for total in by_key[key]] for key in keys]
 
 
+def _after_one_pass(trees: Blocks, models: list[KMeansModel], tol: float, max_iter: int) -> list[KMeansModel]:
+    """Each run one round later, or as many more as its border allows."""
+    center_sets = [model.centers for model in models]
+    if share := border_share(trees, center_sets):
+        borders = find_borders(trees, center_sets, share)
+        return [border.advance(model, tol, max_iter) for border, model in zip(borders, models)]
+    sums = _nearest_sums(trees, _stacked(center_sets))
+    return [model.moved(own[: len(model.centers)], tol) for model, own in zip(models, sums)]
+
+
 def _nearest_sums(trees: Blocks, stack: np.ndarray) -> np.ndarray:
     """Among very many centers, an index of the centers rules out more than one of the points does."""
     sets, k, dim = stack.shape

@@ -9,7 +9,7 @@ import densefit
 from densefit.functions import point_tree
 from densefit.functions.nearest import sums_by_label
 from densefit.functions.point_tree import PointTree
-from densefit.operators import restarts
+from densefit.operators import borders, restarts
 from densefit.operators.blocks import Blocks
 from densefit.operators.seeding import draw_points
 from tests import brute_force as brute
@@ -52,8 +52,10 @@ def test_the_memory_of_a_pass_follows_the_wave_and_not_the_runs(monkeypatch):
     assert peak < totals_of_all_runs / 4
 
 
-def test_small_waves_and_deep_trees_give_the_best_of_plain_runs(spark, monkeypatch):
+@pytest.mark.parametrize("border_values", [0, 1000])
+def test_small_waves_and_deep_trees_give_the_best_of_plain_runs(spark, monkeypatch, border_values):
     points, shapes, accumulate = blobs(600), [], Blocks.accumulate
+    monkeypatch.setattr(borders, "MAX_BORDER_VALUES", border_values)
     monkeypatch.setattr(restarts, "MAX_WAVE_VALUES", 50)
     monkeypatch.setattr(point_tree, "LEAF_POINTS_PER_DIM", 2)
     monkeypatch.setattr(point_tree, "MIN_DISTANCES_TO_DESCEND", 0)
