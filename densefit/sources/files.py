@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from densefit.frames import local_frame
+from densefit.sources.outputs import SUPERSEDED
 from densefit.sources.workspace import materialize
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # What Spark and this library leave beside the data that they write.
-BOOKKEEPING = re.compile(r"_SUCCESS|_STATE|_temporary|_spark_metadata|_draft-[0-9a-f]{32}|\..+\.crc")
+BOOKKEEPING = re.compile(rf"_SUCCESS|_STATE|{SUPERSEDED}|_temporary|_spark_metadata|_draft-[0-9a-f]{{32}}|\..+\.crc")
 
 FILES_PER_TASK = 4096
 FILES_SCHEMA = "file_name string, size long"

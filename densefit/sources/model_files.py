@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from densefit.models import CENTERS_SCHEMA, LinearModel, centers_frame
+from densefit.sources.outputs import output_folder
 
 
 def save_linear_model(spark: SparkSession, model: LinearModel, path: str, overwrite: bool = False) -> None:
@@ -36,4 +37,5 @@ def load_centers(spark: SparkSession, path: str) -> DataFrame:
 def save_model_table(model: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write the rows that describe a model: as one file if the application holds them, and else in parallel."""
     parts = model if model.inputFiles() else model.coalesce(1)
-    parts.write.mode("overwrite" if overwrite else "error").parquet(path)
+    with output_folder(model.sparkSession, path, overwrite) as folder:
+        parts.write.parquet(folder)

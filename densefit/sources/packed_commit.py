@@ -24,6 +24,7 @@ from pyspark.sql.datasource import DataSourceArrowWriter, WriterCommitMessage
 from densefit.errors import InvalidInputError
 from densefit.functions.matrices import to_matrix
 from densefit.sources.files import data_files, locate, read_whole, write_whole
+from densefit.sources.outputs import superseded_folder
 from densefit.sources.packed_records import double_type
 
 PART_NAME = "part-{:09d}.bin"
@@ -94,15 +95,17 @@ class PackedWriter(DataSourceArrowWriter):
         return Draft(task, name)
 
     def commit(self, messages: list[Draft | None]) -> None:
-        """Drafts become parts in the order of their tasks. Older parts that are left over are emptied."""
+        """Drafts become parts in the order of their tasks. Older parts are kept in a hidden subfolder."""
         drafts = [draft.name for draft in sorted(messages, key=lambda draft: draft.task) if draft.name]
         for system, inner in map(locate, self._folders):
             parts = {f"{inner}/{PART_NAME.format(number)}": f"{inner}/{name}" for number, name in enumerate(drafts)}
+            older = [file.base_name for file in data_files(system, inner) if PART_PATTERN.fullmatch(file.base_name)]
+            kept = f"{inner}/{superseded_folder()}"
+            if older:
+                system.create_dir(kept)
             write_whole(system, inner, STATE_FILE, BEING_REPLACED)
-            for old in data_files(system, inner):
-                if old.size and old.path not in parts and PART_PATTERN.fullmatch(old.base_name):
-                    write_whole(system, inner, old.base_name, b"")
             with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+                list(pool.map(system.move, *([f"{folder}/{name}" for name in older] for folder in (inner, kept))))
                 list(pool.map(system.move, parts.values(), parts))
             write_whole(system, inner, STATE_FILE, b"")
         self._remove_own_drafts()

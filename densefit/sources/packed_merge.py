@@ -2,7 +2,7 @@
 
 Records have a fixed size, so once the finite ones are counted, every task knows where its bytes belong. All tasks then
 write to one hidden draft at the same time, and a retried task writes the same bytes again. The draft replaces the older
-file only when it is whole. Writing in the middle of a file needs a mounted file system.
+file only when it is whole, and that is kept in ``_superseded``. Writing in the middle of a file needs a mount.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from densefit.functions.matrices import positions_by_label
 from densefit.functions.vectors import OK
 from densefit.operators.ordering import running_total
 from densefit.sources.files import locate, qualify
+from densefit.sources.outputs import superseded_folder
 from densefit.sources.packed import PackedFolder
 from densefit.sources.packed_records import (
     MAX_BYTES_PER_CHUNK,
@@ -75,7 +76,10 @@ class PackedMerge:
             with open(draft, "xb") as file:
                 file.truncate(count * record_bytes(dim))
             wanted.mapInArrow(write_in_place, "first_row long").write.save(format="noop", mode="append")
-            os.replace(draft, target)
+            if os.path.lexists(target):
+                os.makedirs(kept := f"{os.path.dirname(target)}/{superseded_folder()}")
+                os.rename(target, f"{kept}/{os.path.basename(target)}")
+            os.rename(draft, target)
         finally:
             with suppress(FileNotFoundError):
                 os.remove(draft)

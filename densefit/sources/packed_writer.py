@@ -25,7 +25,7 @@ def write_binary_points(
     """Write ``features`` bit for bit as records of ``dim`` doubles, in id order. Ids aren't stored.
 
     ``presorted`` skips the sort for rows that already come in id order, partition after partition.
-    ``overwrite`` replaces the parts of an earlier write and empties those that are left over. A folder
+    ``overwrite`` replaces the parts of an earlier write, which are kept in the subfolder ``_superseded``. A folder
     that holds any other data file is refused.
     """
     write_binary_copies(points, {path: big_endian}, dim, id_col, presorted, overwrite)

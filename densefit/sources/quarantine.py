@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from densefit.errors import InvalidInputError
 from densefit.functions.vectors import OK
+from densefit.sources.outputs import output_folder
 
 VERDICT = "verdict"
 MAX_QUOTED_CHARACTERS = 500
@@ -54,8 +55,8 @@ def write_screened(rows: DataFrame, path: str, strict: bool = False, overwrite:
     """Store good and bad rows apart. In strict mode a bad row fails the job before anything is replaced."""
     if strict:
         fail_on_bad_rows(rows)
-    writer = with_verdict(rows).write.partitionBy(VERDICT)
-    writer.mode("overwrite" if overwrite else "error").option("partitionOverwriteMode", "static").parquet(path)
+    with output_folder(rows.sparkSession, path, overwrite) as folder:
+        with_verdict(rows).write.partitionBy(VERDICT).parquet(folder)
     return ScreenedTable.read(rows.sparkSession, path, rows.schema)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from densefit.functions.text import join_fixed_decimals, split_fields
 from densefit.operators.ordering import in_row_order, running_total
 from densefit.sources.files import is_hidden, is_reachable, list_files
+from densefit.sources.outputs import output_folder
 from densefit.sources.parsers import non_blank, parse_delimited, parse_labeled, parse_wide, parse_xy
 from densefit.sources.quarantine import good_rows_or_fail
 from densefit.sources.workspace import materialize
@@ -148,4 +149,5 @@ def _with_byte_order_marks(lines: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def _write_lines(rows: DataFrame, line: Column, path: str, overwrite: bool) -> None:
-    rows.select(line.alias("line")).write.mode("overwrite" if overwrite else "error").text(path, lineSep="\n")
+    with output_folder(rows.sparkSession, path, overwrite) as folder:
+        rows.select(line.alias("line")).write.text(folder, lineSep="\n")

@@ -10,6 +10,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from densefit.sources.outputs import output_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,8 +40,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write a Parquet table and return a scan of it."""
-    frame.write.mode("overwrite" if overwrite else "error").parquet(path)
+    """Write a Parquet table and return a scan of it. With ``overwrite`` it supersedes an earlier one."""
+    with output_folder(frame.sparkSession, path, overwrite) as folder:
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -81,4 +81,5 @@ def test_many_tasks_write_one_file_and_a_later_merge_leaves_no_stale_byte(spark,
         merge_packed(spark, str(source / "a"), str(output), 2, 1)
     main(["merge-packed", str(source / "d"), str(output), "--dim", "2", "--k", "1", "--little-endian-output"])
     assert (output / "points.bin").read_bytes() == struct.pack("<10d", *range(70, 80))
-    assert sorted(file.name for file in output.iterdir()) == ["centers.bin", "index", "points.bin"]
+    assert sorted(file.name for file in output.iterdir()) == ["_superseded", "centers.bin", "index", "points.bin"]
+    assert [file.read_bytes() for file in output.glob("_superseded/*/points.bin")] == [merged]
