@@ -15,11 +15,14 @@ from dataclasses import dataclass
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from densefit.llm.texts import Texts, bounds_of
 
-SEGMENT_ENTRIES = 1 << 17
+SEGMENT_ENTRIES = 1 << 19
 _SYMBOLS = np.arange(256, dtype=np.uint8)
+_NO_BYTES = pa.scalar(b"")
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,7 @@ def build_index(texts: Texts, max_common: int, folder: str | None) -> Collection
 
     The two working files are nameless ones in ``folder`` that vanish when closed, or else streams in memory.
     """
+    _keep_freed_memory()
     by_length = np.argsort(-np.diff(texts.bounds), kind="stable")
     lengths, starts = np.diff(texts.bounds)[by_length], texts.bounds[by_length]
     record = np.min_scalar_type(max_common << 8 | 0xFF)
@@ -97,6 +101,14 @@ class _Transform:
         self.size = sum(self.file.write(segment) for segment in segments) // self.record.itemsize
 
 
+def _keep_freed_memory() -> None:
+    """Once it has freed a block this large, glibc stops handing every segment's arrays back to the system.
+
+    Faulting their pages in again would otherwise take nearly as long as the construction itself.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def _working_file(folder: str | None) -> BinaryIO:
     return tempfile.TemporaryFile(dir=folder) if folder else io.BytesIO()
 
@@ -115,29 +127,30 @@ class _RunningCounts:
         # Per symbol: its count, the least since it occurred, and the new suffix that it belonged to, or the spare last.
         self._seen, (self._least_since, self._waiting) = np.zeros(256, np.int64), np.full((2, 256), -1)
 
-    def passed(self, segment: np.ndarray, is_old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    def passed(self, segment: np.ndarray, new: np.ndarray) -> np.ndarray:
         """Take in the next segment with the positions of its ``new`` suffixes, and hand it on."""
         symbols, common = segment.astype(np.uint8), np.empty(len(segment) + 1, segment.dtype)
         np.right_shift(segment, 8, out=common[:-1])
         common[-1] = self._max_common
-        occurrences = _piled(symbols)
-        piles = np.append(symbols.searchsorted(_SYMBOLS, sorter=occurrences), len(symbols))
-        own, at = symbols[new].astype(np.intp), np.empty(len(new), np.intp)
-        at[_piled(symbols[new])] = np.flatnonzero(~is_old.take(occurrences, mode="wrap"))
+        runs = _PiledRuns(symbols)
+        piles, own = runs.piles, symbols[new].astype(np.intp)
 
-        sizes = piles[1:] - piles[:-1]
+        sizes = np.diff(runs.counted[piles])
         present = np.flatnonzero(sizes)
-        firsts, lasts = occurrences[piles[present]], occurrences[piles[present + 1] - 1]
+        firsts, lasts = runs.starts(piles[present]), runs.ends(piles[present + 1] - 1) - 1
         self._least_since[present] = np.minimum(self._least_since[present], _minima_up_to(common, firsts))
         self._after[self._waiting[present]] = self._least_since[present]
 
-        here = slice(self._done, self._done + len(new))
-        opens_pile, closes_pile = at == piles[own], at + 1 == piles[own + 1]
-        since = _range_minima(common, np.where(opens_pile, new, occurrences[at - 1] + 1), new + 1)
-        until = _range_minima(common, new + 1, occurrences[at + ~closes_pile] + 1)
-        self._ranks[here] = self._seen[own] + at - piles[own]
-        self._before[here] = np.where(opens_pile, self._least_since[own], since)
-        self._after[here] = np.where(closes_pile, -1, until)
+        here, (at, earlier, later) = slice(self._done, self._done + len(new)), runs.locate(new)
+        self._ranks[here] = (self._seen - runs.counted[piles[:-1]])[own] + runs.counted[at] + earlier
+        # Inside a run, the symbol's last and next occurrences are the neighbors.
+        before, after = self._before[here], self._after[here]
+        before[:], after[:] = common[new], common[new + 1]
+        opens_pile, closes_pile = (earlier == 0) & (at == piles[own]), (later == 0) & (at + 1 == piles[1:][own])
+        heads, tails = np.flatnonzero((earlier == 0) & ~opens_pile), np.flatnonzero((later == 0) & ~closes_pile)
+        before[heads] = _range_minima(common, runs.ends(at[heads] - 1), new[heads] + 1)
+        after[tails] = _range_minima(common, new[tails] + 1, runs.starts(at[tails] + 1) + 1)
+        before[opens_pile], after[closes_pile] = self._least_since[own[opens_pile]], -1
 
         np.minimum(self._least_since, common.min(), out=self._least_since)
         self._least_since[present], self._waiting[present] = _minima_after(common, lasts), -1
@@ -154,8 +167,38 @@ class _RunningCounts:
         return _Suffixes(texts[order], places, *shared)
 
 
-def _merge(transform: _Transform, new: _Suffixes, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The segments of the next transform, each with flags for its old records and the positions of its new ones."""
+class _PiledRuns:
+    """The runs of equal symbols in a segment, numbered symbol by symbol.
+
+    Texts that resemble each other give long runs, so there are far fewer runs to count than symbols. The runs of symbol
+    ``s`` start at number ``piles[s]``, and those with numbers below ``r`` hold ``counted[r]`` symbols.
+    """
+
+    def __init__(self, symbols: np.ndarray):
+        is_edge = np.ones(len(symbols) + 1, bool)
+        np.not_equal(symbols[1:], symbols[:-1], out=is_edge[1:-1])
+        self._edges = np.flatnonzero(is_edge)
+        heads = symbols.take(self._edges[:-1], mode="wrap")
+        self._order = _piled(heads)
+        self.piles = np.append(heads.searchsorted(_SYMBOLS, sorter=self._order), len(heads))
+        self.counted = np.cumulative_sum(np.diff(self._edges).take(self._order, mode="wrap"), include_initial=True)
+
+    def starts(self, numbers: np.ndarray) -> np.ndarray:
+        return self._edges[self._order[numbers]]
+
+    def ends(self, numbers: np.ndarray) -> np.ndarray:
+        return self._edges[self._order[numbers] + 1]
+
+    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the run at each position, and how many of its symbols come earlier and later."""
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = np.arange(len(numbers), dtype=np.int32)
+        runs = self._edges.searchsorted(positions, "right") - 1
+        return numbers[runs].astype(np.intp), positions - self._edges[runs], self._edges[runs + 1] - 1 - positions
+
+
+def _merge(transform: _Transform, new: _Suffixes, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The segments of the next transform, each with the positions of its new records."""
     records, next_old = new.before << 8 | symbols, new.places - np.arange(len(symbols))
     precedes_old = next_old < np.append(next_old[1:], transform.size)
     changed, common = next_old[precedes_old], new.after[precedes_old] << 8
@@ -163,12 +206,20 @@ def _merge(transform: _Transform, new: _Suffixes, symbols: np.ndarray) -> Iterat
         here = slice(*np.searchsorted(changed, [first, first + SEGMENT_ENTRIES]))
         segment[changed[here] - first] = segment[changed[here] - first] & 0xFF | common[here]
         low, high = np.searchsorted(next_old, [first, first + SEGMENT_ENTRIES])
-        merged, positions = np.empty(len(segment) + high - low, segment.dtype), new.places[low:high] - first - low
-        is_old = np.ones(len(merged), bool)
-        is_old[positions] = False
-        merged[is_old], merged[positions] = segment, records[low:high]
-        if len(merged):
-            yield merged, is_old, positions
+        if len(segment) or low < high:
+            yield _inserted(segment, next_old[low:high] - first, records[low:high]), new.places[low:high] - first - low
+
+
+def _inserted(values: np.ndarray, before: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """``np.insert`` for ascending positions. Joining slices as strings copies them whole, with no mask to go through."""
+
+    def slices(whole: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        offsets = (np.concatenate([[0], cuts, [len(whole)]]) * whole.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(cuts) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(whole)])
+
+    singles = slices(added.astype(values.dtype), np.arange(1, len(added) + 1))
+    joined = pc.binary_join_element_wise(slices(values, before), singles, _NO_BYTES)
+    return np.frombuffer(joined.buffers()[2], values.dtype, len(values) + len(added))
 
 
 def _piled(symbols: np.ndarray) -> np.ndarray:
@@ -178,8 +229,7 @@ def _piled(symbols: np.ndarray) -> np.ndarray:
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least value in each of some ranges that go from left to right. Backwards, ``reduceat`` skips the gaps."""
-    edges = np.column_stack([firsts, ends])[::-1].ravel()
-    return np.minimum.reduceat(values, edges)[-2::-2].astype(np.int64)
+    return np.minimum.reduceat(values, np.column_stack([firsts, ends])[::-1].ravel())[-2::-2]
 
 
 def _minima_up_to(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
