@@ -1,6 +1,9 @@
-from itertools import pairwise, product
+import re
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from densefit.llm.language import best_labels, identify_languages, keep_identified, train_language_model
@@ -66,6 +69,39 @@ def test_the_viterbi_path_is_the_best_of_all_paths():
         assert totals[paths.index(tuple(labels[first:last]))] == pytest.approx(max(totals), abs=1e-4)
 
 
+def labelled_word_by_word(text: str, model, penalty: float = 10.0) -> tuple:
+    """Language, score and spans of a Latin and Cyrillic text, from the best whole path that ends in each language."""
+    words = [word for word in re.finditer(r"\S+", text) if any(map(str.isalpha, word[0]))]
+    spellings = ["".join(filter(str.isalpha, word[0].lower())) for word in words]
+    scores, paths = model.word_scores(pa.array(spellings)).astype(float), [(0.0, [])]
+    for own in scores:
+        paths = [
+            max((total + score - penalty * (path[-1:] not in ([], [label])), [*path, label]) for total, path in paths)
+            for label, score in enumerate(own)
+        ]
+    labels, held, believed = max(paths)[1], Counter(), Counter()
+    for spelling, own, label in zip(spellings, scores, labels):
+        held[label] += len(spelling)
+        believed[label] += len(spelling) * np.exp(own[label])
+    best = max(sorted(held), key=held.get)
+    runs = [list(run) for _, run in groupby(range(len(words)), labels.__getitem__)]
+    spans = [(model.languages[labels[run[0]]], words[run[0]].start(), words[run[-1]].end()) for run in runs]
+    return model.languages[best], pytest.approx(believed[best] / held.total(), abs=1e-5), spans
+
+
+def test_mixed_texts_get_the_result_of_labelling_word_by_word(spark, model):
+    random, languages = np.random.default_rng(0), list(SYLLABLES)
+
+    def passage() -> str:
+        words = prose(int(random.integers(1, 15)), int(random.integers(1000, 9999)), random.choice(languages))
+        return words.capitalize() + random.choice([".", " 42", ",\n", " -"])
+
+    texts = [" ".join(passage() for _ in range(random.integers(1, 7))) for _ in range(80)]
+    found = [(row.lang_pred, row.score, row.lang_spans) for row in identified(spark, model, texts)]
+    assert found == [labelled_word_by_word(text, model) for text in texts]
+    assert sum(len(spans) > 2 for *_, spans in found) > 20
+
+
 def test_a_name_inside_unspaced_text_is_a_span_of_its_own(spark):
     chinese = "今天的天气很好，我们一起去公园散步。" * 6
     model = train_language_model(documents(spark, [(1, chinese, "zh"), (2, prose(200, 1), "aa")], SCHEMA))
