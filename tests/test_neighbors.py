@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import densefit
 from densefit import frames, models
+from densefit.functions import cells, nearest
 from densefit.operators import neighbors
 from densefit.operators.neighbors import CellIndex
 from tests import brute_force as brute
@@ -74,6 +75,72 @@ def test_cells_are_balanced_and_only_their_pivots_are_fetched(spark):
     assert len(sizes) < 200 and sizes.max() < 1000
 
 
+def test_a_search_reads_no_page_more_than_twice(spark):
+    points, candidates = np.split(np.random.default_rng(4).normal(size=(3200, 16)), [200])
+    index, read = CellIndex(points_frame(spark, candidates), 16, "id"), []
+    read_page = index.page_reader()
+    ids, _ = index.nearest(points, 2, lambda page: read.append(page) or read_page(page))
+    assert np.array_equal(ids, brute.distances(points, candidates).argsort(axis=1)[:, :2])
+    assert np.bincount(read).max() <= 2
+
+
+def test_pivots_are_fitted_on_a_sample_but_every_vector_is_found(spark, monkeypatch):
+    cell_moments, fitted_on = neighbors._cell_moments, []
+
+    def counting_moments(blocks, pivots):
+        moments = cell_moments(blocks, pivots)
+        fitted_on.append(moments[:, -1].sum())
+        return moments
+
+    monkeypatch.setattr(neighbors, "_cell_moments", counting_moments)
+    monkeypatch.setattr(cells, "MIN_CENTERS_FOR_CELLS", 50)
+    vectors = np.random.default_rng(5).random((50_000, 2))
+    index = CellIndex(points_frame(spark, vectors), 2, "id")
+    ids, distances = index.nearest(vectors, 1, index.page_reader())
+    assert np.array_equal(ids[:, 0], np.arange(len(vectors))) and not distances.any()
+    assert max(fitted_on) < len(vectors) / 2
+
+
+def test_pages_keep_only_the_copies_that_a_search_can_return(spark):
+    index, sizes = CellIndex(points_frame(spark, np.ones((2000, 2))), 2, "id", max_copies=3), []
+    read_page = index.page_reader()
+    ids, _ = index.nearest(np.ones((1, 2)), 3, lambda page: sizes.append(len(read_page(page)[1])) or read_page(page))
+    assert ids.tolist() == [[0, 1, 2]] and max(sizes) == 3
+
+
+def test_remote_points_share_a_task(spark):
+    points, candidates = np.split(np.random.default_rng(6).normal(size=(4000, 8)), [1000])
+    points[::50] *= 100
+    found = densefit.nearest_neighbors(points_frame(spark, points), points_frame(spark, candidates), 8)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {row.task for row in rows if row.id % 50 == 0} == {0}
+
+
+def test_noise_among_the_candidates_opens_no_distant_blob(spark):
+    random = np.random.default_rng(8)
+    points, noise = np.split(random.uniform(-1, 1, (250, 16)), [50])
+    candidates = np.vstack([noise, random.normal(0, 0.01, (10_000, 16))])
+    index, sizes = CellIndex(points_frame(spark, candidates), 16, "id"), []
+    apart, read_page = brute.distances(points, candidates), index.page_reader()
+    points, apart = (values[apart.min(axis=1) < np.linalg.norm(points, axis=1) - 0.3] for values in (points, apart))
+    for point, expected in zip(points, apart.argmin(axis=1)):
+        ids, _ = index.nearest(point[None], 1, lambda page: sizes.append(len(read_page(page)[1])) or read_page(page))
+        assert ids[0, 0] == expected
+    assert sum(sizes) / len(points) < len(candidates) / 20
+
+
+@pytest.mark.parametrize("scale", [1e-170, 1e-22, 1e-12, 1.0, 1e14, 1e20, 1e160])
+@pytest.mark.parametrize("outlier", [1.0, 1e4, 1e25])
+def test_single_precision_never_hides_a_center_within_reach(scale, outlier):
+    points, centers = np.split(np.random.default_rng(7).normal(size=(1500, 16)) * scale, [200])
+    centers[0] *= outlier
+    apart = nearest.paired_distances(points[:, None], centers)
+    is_near, is_reached = nearest.within_reach(points, apart.min(axis=1), centers)
+    assert is_near.all() and is_reached[apart.argmin(axis=1)].all()
+    if scale == outlier == 1:
+        assert not any(flags.any() for flags in nearest.within_reach(points, 0.99 * apart.min(axis=1), centers))
+
+
 def test_a_stream_is_searched_too(spark, tmp_path):
     points, candidates = np.split(np.random.default_rng(3).random((60, 2)), [20])
     points_frame(spark, points).write.parquet(f"{tmp_path}/points")
