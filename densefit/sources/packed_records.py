@@ -69,16 +69,16 @@ def chunk_layout(rows: int, dim: int, cores: int, rows_per_file: float = math.in
 def with_payloads(pieces: pa.RecordBatch, folder: str, dim: int) -> pa.RecordBatch:
     """Read the bytes of some pieces of the files in a qualified folder, and no others."""
     system, inner = locate(folder)
-
-    def fetch(name: str, offset: int, records: int) -> bytes:
+    edges = np.cumulative_sum(pieces["records"].to_numpy(), include_initial=True) * record_bytes(dim)
+    content = np.empty(edges[-1], np.uint8)
+    places = pieces.select(["file_name", "offset"]).to_pydict().values()
+    for name, offset, payload in zip(*places, np.split(content, edges[1:-1])):
         with system.open_input_file(f"{inner}/{name}") as file:
-            payload = file.read_at(records * record_bytes(dim), offset)
-        if len(payload) != records * record_bytes(dim):
-            raise InvalidInputError(f"{name} has shrunk since it was listed")
-        return payload
-
-    wanted = pieces.select(["file_name", "offset", "records"]).to_pydict().values()
-    return pieces.append_column("payload", pa.array(map(fetch, *wanted), pa.binary()))
+            file.seek(offset)
+            if file.readinto(payload) != len(payload):
+                raise InvalidInputError(f"{name} has shrunk since it was listed")
+    payloads = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, *map(pa.py_buffer, (edges, content))])
+    return pieces.append_column("payload", payloads)
 
 
 def values_of(pieces: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def values_of(pieces: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.ndarray,
 
 def _points(batches: Batches, dim: int, finite: bool | None = None) -> Iterator[pa.RecordBatch]:
     """All records, or those that are or aren't ``finite``. The finite ones alone come without file names."""
-    for pieces in batches:
+    for pieces in _in_slices(batches, dim):
         ids, piece_of, values = values_of(pieces, dim)
         if finite is not None:
             wanted = np.isfinite(values).all(axis=1) == finite
@@ -110,12 +110,28 @@ def _blocks(batches: Batches, dim: int) -> Iterator[pa.RecordBatch]:
 
 
 def _records(batches: Batches, dim: int) -> Iterator[pa.RecordBatch]:
-    for pieces in batches:
+    for pieces in _in_slices(batches, dim):
         ids, _, content = _flatten(pieces)
         fixed = pa.Array.from_buffers(pa.binary(record_bytes(dim)), len(ids), [None, pa.py_buffer(content)])
         yield from pa.table({"id": ids, "record": fixed.cast(pa.binary())}).to_batches(ROWS_PER_BATCH)
 
 
+def _in_slices(batches: Batches, dim: int) -> Iterator[pa.RecordBatch]:
+    """The same pieces, cut into batches of at most ``ROWS_PER_BATCH`` records, as decoding copies them many times."""
+    size = record_bytes(dim)
+    for pieces in batches:
+        edges = np.cumulative_sum(pieces["records"].to_numpy(), include_initial=True)
+        for low in range(0, edges[-1], ROWS_PER_BATCH):
+            high = min(low + ROWS_PER_BATCH, edges[-1])
+            first, last = np.searchsorted(edges, low, "right") - 1, np.searchsorted(edges, high)
+            own, bounds = pieces[first:last], edges[first : last + 1].clip(low, high)
+            skipped, records = bounds[:-1] - edges[first:last], np.diff(bounds)
+            cuts = zip(own["payload"], skipped * size, records * size)
+            payloads = [payload.as_buffer().slice(start, length).to_pybytes() for payload, start, length in cuts]
+            extents = {"first_id": own["first_id"].to_numpy() + skipped, "records": records, "payload": payloads}
+            yield pa.record_batch({name: own[name] for name in ("file_name", "big_endian")} | extents)
+
+
 def _flatten(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bytes]:
     records = pieces["records"].to_numpy()
     piece_of = np.repeat(np.arange(len(records)), records)

@@ -3,8 +3,10 @@
 import math
 import struct
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
@@ -57,6 +59,34 @@ def test_adjacent_ranges_neither_overlap_nor_leave_a_gap(packed_set, monkeypatch
     assert [(row.id, row.features) for row in rows] == list(enumerate(VALUES.tolist()))
 
 
+@pytest.mark.parametrize("view", packed_records.VIEWS)
+def test_decoding_needs_little_memory_beyond_the_bytes_read(tmp_path, view):
+    size = (tmp_path / "a.bin").write_bytes(bytes(16 << 20))
+    piece = {"file_name": ["a.bin"], "big_endian": [True], "first_id": [0], "records": [size // 32], "offset": [0]}
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        pieces = packed_records.with_payloads(pa.record_batch(piece), f"file:{tmp_path}", 4)
+        in_arrow = [pa.total_allocated_bytes() - before for _ in packed_records.VIEWS[view].decode([pieces], 4)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak + max(in_arrow, default=0) < 1.5 * size
+
+
+@pytest.mark.parametrize("rows", [1, 3, 7, 58, 100])
+def test_batches_may_end_anywhere_within_and_between_files(tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(packed_records, "ROWS_PER_BATCH", rows)
+    names, orders, payloads = zip(FILES[0], *FILES[4:])
+    for name, payload in zip(names, payloads):
+        (tmp_path / name).write_bytes(payload)
+    extents = {"first_id": [0, 5, 58], "records": [3, 53, 2], "offset": [0, 32, 0]}
+    pieces = pa.record_batch({"file_name": names, "big_endian": orders} | extents)
+    batches = packed_records.VIEWS["points"].decode([packed_records.with_payloads(pieces, f"file:{tmp_path}", 2)], 2)
+    expected = [(row, names[(row >= 3) + (row >= 58)], VALUES[row].tolist()) for row in range(60) if row not in (3, 4)]
+    assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == expected
+
+
 def test_packed_points_are_never_mistaken_for_a_small_table(spark, tmp_path):
     (tmp_path / "a.bin").write_bytes(bytes(16))
     points = densefit.read_binary_points(spark, str(tmp_path), 2, True)

@@ -14,6 +14,7 @@ from densefit import frames
 from densefit.functions import factors
 from densefit.functions.cells import CenterCells
 from densefit.operators import ordering, partitioning
+from densefit.operators.blocks import cached_blocks
 from densefit.operators.quantiles import group_percentiles
 from densefit.plans import inputs
 from densefit.plans.clustering import assignment, labels, quality
@@ -36,6 +37,16 @@ def test_assignment_needs_no_shuffle_and_one_trip_to_python(spark, data):
     assert "ReadSchema: struct<features:array<double>,arrived_at:timestamp_ntz>" in plan
 
 
+def test_cached_blocks_reach_a_task_a_few_at_a_time(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    with cached_blocks(densefit.generate_points(spark, 500_000, 4, seed=0, partitions=1), 4) as blocks:
+        largest, total = blocks.frame.mapInArrow(sizes, "size long").agg(F.max("size"), F.sum("size")).first()
+    assert total >= 500_000 * 4 * 8 and largest < total / 4
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_a_simple_regression_is_one_aggregation_in_the_jvm(spark, data):
     plan = plan_of(series.chars_per_word_by_language(spark, data.path))
     assert (plan.count("Exchange"), plan.count("HashAggregate")) == (1, 2)
