categorical_regression_job: let the JVM compile the level encoding

Symptom: Most of the job's CPU went into turning category levels into indicator features, not into the joins or the fit.
Evidence: That stage took 7 of 8.2 JVM seconds on 150,000 orders. Spark copied the encoding into each validity check and fused it all into a method of 10,586 bytes; the JVM only interprets methods over 8,000.
Fix: fit_categorical sets spark.sql.codegen.hugeMethodLimit to 8000 for the fit, unless the session sets it, so Spark generates small methods instead. Results are unchanged.
Effect: at 1 GB of input CPU 1455 -> 458 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 103 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8281 -> 1318 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.92 GB, longest task 593 -> 37 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1359 -> 388 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 91 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,6 +16,7 @@ from densefit.errors import ModelTooLargeError
 from densefit.frames import local_frame
 from densefit.functions.vectors import is_finite
 from densefit.operators.least_squares import fit_multiple_ols
+from densefit.settings import preferring
 from densefit.sources.workspace import materialize
 
 INTERCEPT = "intercept"
@@ -24,6 +25,10 @@ TERMS_SCHEMA = "predictor string, level string, coefficient double, n long"
 # Each level is a feature. A predictor with more levels than this is a case for ``fit_fixed_effects``.
 MAX_LEVELS = 10_000
 
+# Spark copies the encoding into each of the fit's validity checks and fuses all copies into one method. The JVM only
+# interprets a method of over 8,000 bytes. Told that limit, Spark generates small methods that share the encoding.
+ENCODING_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 class Term(NamedTuple):
     """A coefficient and the samples that it rests on. The intercept and numeric predictors have no ``level``."""
@@ -79,7 +84,8 @@ def fit_categorical(
     features = F.concat(numbers, *(_indicators(name, list(levels)) for name, levels in sizes.items() if levels))
     dim = len(numeric) + sum(len(levels) - 1 for levels in sizes.values() if levels)
     encoded = samples.select(features.alias("features"), F.col(label).cast("double").alias("label"))
-    fit = fit_multiple_ols(encoded, dim, fit_intercept=True)
+    with preferring(rows.sparkSession, ENCODING_SETTINGS):
+        fit = fit_multiple_ols(encoded, dim, fit_intercept=True)
 
     weights = iter(fit.model.weights)
     terms = [Term(INTERCEPT, None, fit.model.intercept, fit.n)]

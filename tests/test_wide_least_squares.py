@@ -1,5 +1,7 @@
 """Least squares by column panels, and with a feature per level of a category."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ import densefit
 from densefit.cli import main
 from densefit.functions import panels
 from densefit.functions.matrices import to_vectors
-from densefit.operators import least_squares, wide_least_squares
+from densefit.operators import categorical, least_squares, wide_least_squares
 from tests import brute_force as brute
 from tests.support import assert_rows, samples_frame
 
@@ -95,3 +97,33 @@ def test_levels_come_from_the_data_and_a_saved_model_predicts(spark, tmp_path):
     assert_rows(model.predict(table).select("prediction"), [*(row[-1:] for row in rows[:5]), *[(None,)] * 3])
     with pytest.raises(densefit.NoUniqueFitError):
         densefit.fit_categorical(table.withColumn("twin", F.upper("kind")), "price", categorical=["kind", "twin"])
+
+
+@pytest.mark.parametrize("categories", [3, 6])
+def test_levels_are_never_encoded_by_a_method_too_long_for_the_jvm_to_compile(spark, monkeypatch, capsys, categories):
+    setting, longest = "spark.sql.codegen.hugeMethodLimit", []
+
+    def measured_fit(samples, dim, fit_intercept):
+        densefit.valid_samples(samples, dim).explain("codegen")
+        fused = max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+        longest.append(min(fused, int(spark.conf.get(setting))))
+        return densefit.fit_multiple_ols(samples, dim, fit_intercept)
+
+    monkeypatch.setattr(categorical, "fit_multiple_ols", measured_fit)
+    bits = {f"bit{place}": F.bit_get("id", F.lit(place)).cast("string") for place in range(categories)}
+    model = densefit.fit_categorical(spark.range(2**categories).withColumns(bits), "id", categorical=list(bits))
+    assert [term.coefficient for term in model.terms if term.level == "1"] == pytest.approx(2 ** np.arange(categories))
+    assert max(longest) <= 8000
+    assert spark.conf.get(setting, None) is None
+
+
+def test_several_categories_count_repeated_rows_and_skip_unusable_ones(spark):
+    rows = [(float(no % 5), "ab"[no % 2], "cd"[no // 2 % 2], "ef"[no // 4 % 2]) for no in range(8)] * 2
+    rows = [(*row, 1 + 2 * row[0] + 3 * ("b" in row) + 4 * ("d" in row) + 5 * ("f" in row)) for row in rows]
+    rows += [(1.0, "a", None, "e", 0.0), (np.nan, "a", "c", "new", 0.0), (1.0, "a", "c", "e", None)]
+    table = spark.createDataFrame(rows, "size double, u string, v string, w string, price double")
+    effects = [(name, level, effect, 8) for name, level, effect in zip("uuvvww", "abcdef", [0, 3, 0, 4, 0, 5])]
+    model = densefit.fit_categorical(table, "price", ["size"], ["u", "v", "w"])
+    assert_rows(model.terms, [("intercept", None, 1, 16), ("size", None, 2, 16), *effects])
+    with pytest.raises(densefit.NoUniqueFitError):
+        densefit.fit_categorical(table.limit(0), "price", ["size"], ["u", "v", "w"])
