@@ -27,6 +27,8 @@ def pair_moments(x: Column | str, y: Column | str) -> Column:
     A running mean of large values loses the digits in which they differ, so x is first reduced by the
     nearest point of a coarse grid. That is a plain shift if all of the group shares that point. Two
     staggered grids ensure that a narrow group does so on one of them; a wide group needs no shift.
+
+    Nor does a group with values near 0. Those stay out of the grids' sums, which then cost next to nothing to shuffle.
     """
     x, y = as_column(x).cast("double"), as_column(y).cast("double")
     min_x, max_x = F.min(x), F.max(x)
@@ -113,4 +115,6 @@ class Line:
 
 
 def _grid_point(x: Column, stagger: float) -> Column:
-    return (F.rint(x * (1 / GRID_STEP) - stagger) + stagger) * GRID_STEP
+    """The nearest point of a grid, or null if 0 is at least as near, so that a shift would save no digits."""
+    innermost = (1 - stagger) * GRID_STEP
+    return F.when(F.abs(x) > innermost / 2, (F.rint(x * (1 / GRID_STEP) - stagger) + stagger) * GRID_STEP)

@@ -1,8 +1,10 @@
 import math
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import densefit
 from densefit.operators.series import (
@@ -73,6 +75,33 @@ def test_a_large_offset_in_x_costs_no_digits(spark):
     assert_rows(densefit.centered_moments(series_frame(spark, series), by=["name"]), expected, rel=1e-10)
 
 
+def test_no_pair_is_lost_where_x_becomes_large_enough_to_be_shifted(spark):
+    edges = [sign * 2.0**power for sign in (-1, 1) for power in (15, 16, 17)]
+    ends, series, expected = sorted(edge + step for edge in [0.0, *edges] for step in (-1, 0, 1)), {}, []
+    for low, high in combinations(ends, 2):
+        x, y = np.linspace(low, high, 9), np.arange(9.0) ** 2
+        series[f"{low} to {high}"] = list(zip(x, y))
+        dx, dy = x - x.mean(), y - y.mean()
+        expected.append((f"{low} to {high}", 9, x.mean(), dx @ dx, dx @ dy))
+    result = line_statistics(series_frame(spark, series), ["mean_x", "sxx", "sxy"], by=["name"])
+    assert_rows(result, expected, rel=1e-10)
+
+
+def test_small_x_shuffles_no_shifted_sums(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def shuffled_bytes(offset: float) -> int:
+        values = {"g": F.col("id") % 1000, "x": F.rand(1) * 100 + offset, "y": F.rand(2)}
+        lines = densefit.fit_simple_ols(spark.range(0, 10_000, 1, 2).withColumns(values), by=["g"])
+        lines.collect()
+        node = lines._jdf.queryExecution().executedPlan()
+        while node.nodeName() != "Exchange":
+            node = node.children().head()
+        return node.longMetric("shuffleBytesWritten").value()
+
+    assert shuffled_bytes(0.0) < 0.75 * shuffled_bytes(1.7e9)
+
+
 def test_rolling_lines_span_seven_calendar_days(spark):
     first = date(2025, 1, 1)
     observations = [(0, 0.0, 0.0), (6, 1.0, 1.0), (7, 2.0, 3.0), (20, 3.0, 9.0), (21, 3.0, 8.0), (22, 4.0, None)]

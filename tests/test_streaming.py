@@ -80,6 +80,21 @@ def test_lines_ignore_pairs_repeated_in_later_batches(spark, data, feed):
     assert_matches_sql(table.read(), data, STATEMENTS["stream_series_regression"])
 
 
+def test_lines_take_odd_rows_and_an_x_that_grows_large_in_a_later_batch(spark, feed):
+    table = KeyedTable(spark, feed.output, ["series_id"])
+    schema = pa.schema({"pair_id": pa.int64(), "series_id": pa.int64(), "x": pa.float64(), "y": pa.float64()})
+
+    def start(stream):
+        return upsert_updates(running_lines(stream, ["series_id"], "pair_id"), table)
+
+    unusable = [(0, 1, None, 1.0), (9, 3, 1.0, np.inf)]
+    first = [(0, 1, 1.0, 3.0), (1, 1, 2.0, 5.0), (1, 1, 2.0, 5.0), (2, None, 0.0, 7.0), (None, None, 1.0, 7.0)]
+    later = [(3, 1, 70_000.0, 140_001.0), (0, 2, 5.0, 5.0), (None, 1, 9.0, 9.0)]
+    for rows in (unusable, first, later):
+        feed.deliver("xy_pairs", pa.table(list(zip(*rows)), schema=schema), start)
+    assert_rows(table.read(), [(1, 3, 2, 1, 1), (None, 2, 0, 7, None)])
+
+
 def test_late_points_revise_their_day(spark, data, feed):
     table = KeyedTable(spark, feed.output, ["measured_on", "cluster_no"])
     feed.run("points", lambda stream: upsert_updates(daily_cluster_drift(stream, data.centers("live")), table))
