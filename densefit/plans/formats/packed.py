export_packed_points: read both byte orders back without a join

Symptom: The export shuffled 245 MB for 47 MB of input.
Evidence: 165 MB of that fed a sort-merge join of the two written copies on the row number, although a row number is just a position in either copy's files. The other 81 MB are the sort by point id.
Fix: PackedFolder.records can read a second folder beside the first. Each task reads the same row range from both, with half as many rows so that its bytes stay bounded. Both copies are still read back from disk, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 499 -> 377 s, shuffle 2.47 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1576 -> 1249 s, shuffle 14.82 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 458 -> 410 s, shuffle 2.47 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -81,10 +81,8 @@ def export_packed_points(spark: SparkSession, data_dir: str, output_path: str |
     points = inputs.points(spark, data_dir)
     write_binary_copies(points, {big: True, little: False}, POINT_DIM, "point_id", overwrite=True)
 
-    def read_back(path: str, big_endian: bool, name: str) -> DataFrame:
-        return PackedFolder(spark, path, POINT_DIM, big_endian).records().toDF("row_no", name)
-
-    copies = read_back(big, True, "big").join(read_back(little, False, "little"), "row_no")
+    big_files, little_files = PackedFolder(spark, big, POINT_DIM, True), PackedFolder(spark, little, POINT_DIM, False)
+    copies = big_files.records(beside=little_files).toDF("row_no", "big", "little")
     return copies.select("row_no", *[F.lower(F.hex(name)).alias(f"{name}_hex") for name in ("big", "little")])
 
 

@@ -93,6 +93,15 @@ class PackedFolder(PackedSet):
         files, count = running_total(checked, ["file_name"], "records", "first_id", listing.count)
         super().__init__(files, dim, count)
 
+    def records(self, start: int = 0, count: int | None = None, beside: PackedFolder | None = None) -> DataFrame:
+        """``id`` and ``record``. ``beside`` keeps the ids that a second folder has too, and adds its ``other_record``.
+
+        Ids are positions, so each task reads the same range of both folders, and nothing is shuffled.
+        """
+        if beside and beside.dim != self.dim:
+            raise ValueError("both folders must have the same dim")
+        return self._scan("records", start, count, beside)
+
     def pieces(self, start: int = 0, count: int | None = None) -> DataFrame:
         """Where a range of rows lies, as pieces of bounded size. No file is opened."""
         return self._scan("pieces", start, count)
@@ -114,10 +123,12 @@ class PackedFolder(PackedSet):
         features = computed_once(fetch("file_name", "big_endian", offset)).alias("features")
         return self.pieces(start, count).withColumn("id", ids).select("id", "file_name", features)
 
-    def _scan(self, view: str, start: int, count: int | None) -> DataFrame:
-        spark, ids = self.files.sparkSession, row_range(start, count, self.count)
-        reader = PackedReader(self.folder, self.dim, self._index, ids, spark.sparkContext.defaultParallelism, view)
-        return reader.to_frame(spark)
+    def _scan(self, view: str, start: int, count: int | None, beside: PackedFolder | None = None) -> DataFrame:
+        spark, total, other = self.files.sparkSession, self.count, None
+        if beside:
+            total, other = min(total, beside.count), (beside.folder, beside._index)
+        ids, cores = row_range(start, count, total), spark.sparkContext.defaultParallelism
+        return PackedReader(self.folder, self.dim, self._index, ids, cores, view, other).to_frame(spark)
 
     @cached_property
     def _index(self) -> FileIndex:

@@ -126,22 +126,37 @@ class PackedPoints(DataSource):
 
 
 class PackedReader(DataSourceReader):
-    """Reads a range of ids from a qualified folder in one of the ``VIEWS``, or only lists its ``pieces``."""
+    """Reads a range of ids from a qualified folder in one of the ``VIEWS``, or only lists its ``pieces``.
 
-    def __init__(self, folder: str, dim: int, index: FileIndex, ids: range, cores: int, view: str = "points"):
-        self._folder, self._dim, self._index, self._ids, self._view = folder, dim, index, ids, view
-        self._chunk, chunks_per_task = chunk_layout(len(ids), dim, cores, index.records / max(index.files, 1))
+    The view ``records`` can be read ``beside`` a second folder with its index, whose bytes become ``other_record``.
+    Chunks and tasks then get half the rows, and so keep their bounds on bytes and files.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        dim: int,
+        index: FileIndex,
+        ids: range,
+        cores: int,
+        view: str = "points",
+        beside: tuple[str, FileIndex] | None = None,
+    ):
+        self._dim, self._ids, self._view = dim, ids, view
+        self._sides = [(folder, index), beside] if beside else [(folder, index)]
+        sides, rows_per_file = len(self._sides), min(own.records / max(own.files, 1) for _, own in self._sides)
+        self._chunk, chunks_per_task = chunk_layout(len(ids), dim * sides, cores * sides, rows_per_file / sides)
         self._firsts = ids[:: self._chunk * chunks_per_task] or range(ids.start, ids.start + 1)
 
     def partitions(self) -> list[InputPartition]:
         return list(map(InputPartition, self._firsts))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        end = min(partition.value + self._firsts.step, self._ids.stop)
-        chunks = self._index.chunks(range(partition.value, end, self._chunk), self._dim)
-        if self._view == "pieces":
-            return chunks
-        return VIEWS[self._view].decode((with_payloads(own, self._folder, self._dim) for own in chunks), self._dim)
+        sides = [self._read_side(partition, *side) for side in self._sides]
+        if len(sides) == 1:
+            return sides[0]
+        # Batches end at the same ids in both folders, wherever their files end.
+        return (own.append_column("other_record", other["record"]) for own, other in zip(*sides, strict=True))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The same scan as a plain DataFrame, with one row per task to start it off.
@@ -149,11 +164,19 @@ class PackedReader(DataSourceReader):
         Spark judges a plan's size by its source, and would broadcast the points in joins if that were tiny. So those
         rows are picked from a range with a number for each value that the tasks read.
         """
-        tasks, spacing = len(self._firsts), max(self._firsts.step * self._dim, MIN_STATED_VALUES)
+        tasks, spacing = len(self._firsts), max(self._firsts.step * self._dim * len(self._sides), MIN_STATED_VALUES)
 
         def read_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number in [number for batch in batches for number in batch["id"].to_pylist()]:
                 yield from self.read(InputPartition(self._firsts[number // spacing]))
 
         starters = spark.range(0, tasks * spacing, 1, tasks).where(F.col("id") % spacing == 0)
-        return starters.mapInArrow(read_own, PIECES_SCHEMA if self._view == "pieces" else VIEWS[self._view].schema)
+        schema = PIECES_SCHEMA if self._view == "pieces" else VIEWS[self._view].schema
+        return starters.mapInArrow(read_own, schema if len(self._sides) == 1 else f"{schema}, other_record binary")
+
+    def _read_side(self, partition: InputPartition, folder: str, index: FileIndex) -> Iterator[pa.RecordBatch]:
+        end = min(partition.value + self._firsts.step, self._ids.stop)
+        chunks = index.chunks(range(partition.value, end, self._chunk), self._dim)
+        if self._view == "pieces":
+            return chunks
+        return VIEWS[self._view].decode((with_payloads(own, folder, self._dim) for own in chunks), self._dim)

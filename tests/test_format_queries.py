@@ -7,7 +7,7 @@ import numpy as np
 
 from densefit.plans.formats import generated, packed
 from tests import brute_force as brute
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def assert_uniform(points: np.ndarray, data) -> None:
@@ -41,6 +41,20 @@ def test_export_packed_points(spark, data):
     assert_rows(packed.export_packed_points(spark, data.path), expected)
 
 
+def test_exported_copies_are_read_back_without_a_join(spark, data):
+    assert not re.search("Join|Exchange", plan_of(packed.export_packed_points(spark, data.path)))
+
+
+def test_an_export_keeps_null_and_repeated_ids_and_may_be_empty(spark, tmp_path):
+    invalid = [(1, None), (2, [1.0]), (3, [np.nan] * 16), (4, [None] * 16)]
+    valid = [(9, [2.0] * 16), (5, [-0.0] * 16), (None, [1.0] * 16), (5, [-0.0] * 16)]
+    for name, rows, values in (("odd", valid + invalid, [1.0, -0.0, -0.0, 2.0]), ("empty", invalid, [])):
+        points = spark.createDataFrame(rows, "point_id long, features array<double>")
+        points.write.parquet(f"{tmp_path}/{name}/points.parquet")
+        expected = [(i, struct.pack(">d", v).hex() * 16, struct.pack("<d", v).hex() * 16) for i, v in enumerate(values)]
+        assert_rows(packed.export_packed_points(spark, f"{tmp_path}/{name}", f"{tmp_path}/output"), expected)
+
+
 def test_compare_center_files(spark, data):
     _, records = brute.packed_records(data.rows("SELECT * FROM point_files"))
     points, expected = records[np.isfinite(records).all(axis=1)], []

@@ -87,6 +87,29 @@ def test_batches_may_end_anywhere_within_and_between_files(tmp_path, monkeypatch
     assert [tuple(row.values()) for batch in batches for row in batch.to_pylist()] == expected
 
 
+@pytest.mark.parametrize("max_fetched", [1000, 2])
+def test_folders_read_side_by_side_give_their_join_however_they_are_cut(spark, tmp_path, monkeypatch, max_fetched):
+    monkeypatch.setattr(packed, "MAX_FETCHED_ROWS", max_fetched)
+    monkeypatch.setattr(packed_records, "MAX_BYTES_PER_TASK", 20 * 16)
+    monkeypatch.setattr(packed_records, "MAX_BYTES_PER_CHUNK", 10 * 16)
+
+    def folder_of(name: str, values: np.ndarray, cuts: list[int]) -> PackedFolder:
+        (tmp_path / name).mkdir()
+        for number, part in enumerate(np.split(values, cuts)):
+            (tmp_path / name / f"{number}.bin").write_bytes(part.tobytes())
+        return PackedFolder(spark, str(tmp_path / name), values.shape[1], False)
+
+    long, short = folder_of("long", VALUES, [3, 3, 58]), folder_of("short", -VALUES[:47], [1, 21, 22, 40])
+    joined = sorted(long.records().join(short.records(), "id").collect())
+    rows = long.records(beside=short).withColumn("task", F.spark_partition_id()).collect()
+    assert [row[:3] for row in rows] == joined and len(rows) == 47
+    assert np.bincount([row.task for row in rows]).max() == 10
+    assert long.records(19, 5, beside=short).collect() == joined[19:24]
+    assert long.records(50, beside=short).collect() == []
+    with pytest.raises(ValueError, match="same dim"):
+        long.records(beside=folder_of("narrow", VALUES[:, :1], []))
+
+
 def test_packed_points_are_never_mistaken_for_a_small_table(spark, tmp_path):
     (tmp_path / "a.bin").write_bytes(bytes(16))
     points = densefit.read_binary_points(spark, str(tmp_path), 2, True)
